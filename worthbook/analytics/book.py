@@ -1,0 +1,117 @@
+"""Totals over the whole book."""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from worthbook.functions.money import AMOUNT, as_doubles, or_zero, to_cents
+from worthbook.model import ALL, ASSET_CLASSES, STOCKS, Book, Terms
+from worthbook.operators.exposures import (
+    aged_by,
+    class_basis_sums,
+    exposure_sums,
+    listings,
+    owned,
+    rated_total,
+    stock_total,
+    valued_assets,
+    weighted_assets,
+    with_current_value,
+)
+from worthbook.operators.holdings import with_quote
+from worthbook.operators.quotes import latest_price, price_array, price_history
+from worthbook.plans.joins import join_skewed
+from worthbook.plans.medians import mark_middles
+
+
+def daily_book_value(book: Book, first_day: date, terms: Terms) -> DataFrame:
+    """The book by class on every day from ``first_day`` to the valuation day.
+
+    A holding counts from its date on. It is summed once, under that day, and running sums over the
+    period's days carry it forward.
+    """
+    prices = price_history(book.stocks, first_day, terms.as_of)
+    asset, day = F.col("asset"), F.col("day")
+    held = book.assets.where(asset.isin(*ASSET_CLASSES) & (F.col("date_market_value") <= terms.as_of))
+    added = (
+        owned(weighted_assets(held, book.stocks, first_day), book.investors)
+        .groupBy("asset", F.greatest(-F.col("age_days"), F.lit(0)).alias("day"))
+        .agg(*exposure_sums(), *class_basis_sums())
+    )
+    calendar = book.assets.sparkSession.range(len(prices), numPartitions=1).select(
+        F.explode(F.lit(list(ASSET_CLASSES))).alias("asset"),
+        F.col("id").cast("int").alias("day"),
+        F.lit(True).alias("shown"),
+    )
+    so_far = Window.partitionBy("asset").orderBy("day")
+    running = {
+        each.name: or_zero(F.sum(each.name).over(so_far)).cast(each.dataType)
+        for each in added.drop("asset", "day").schema
+    }
+    totals = calendar.unionByName(added, allowMissingColumns=True).withColumns(running).where("shown")
+
+    price = price_array(prices)[day]
+    can_be_valued = (asset != STOCKS) | price.isNotNull()
+    current = rated_total(terms.rates.signed()) + or_zero(stock_total(price))
+    return aged_by(totals, day).select(
+        F.date_add(F.lit(first_day), day).alias("valuation_day"),
+        "asset",
+        or_zero(F.when(can_be_valued, F.col("holdings"))).alias("holdings"),
+        *as_doubles(
+            market_value=or_zero(F.when(can_be_valued, F.col("basis"))), current_market_value=current
+        ),
+    )
+
+
+def month_label(first_of_month: str) -> Column:
+    """A month as ``yyyy-MM``, or ``All`` in a subtotal."""
+    return F.coalesce(F.date_format(first_of_month, "yyyy-MM"), F.lit(ALL)).alias("valued_month")
+
+
+def book_rollup(book: Book, terms: Terms) -> DataFrame:
+    """Holdings, owners, value and change by class and month of the last valuation, with subtotals."""
+    sums = (
+        owned(valued_assets(book, terms.as_of), book.investors)
+        .withColumn("month", F.trunc("date_market_value", "month"))
+        .cube("asset", "month")
+        .agg(F.count_distinct("client_id").alias("owners"), *exposure_sums())
+    )
+    basis, current = F.col("basis"), F.col("current")
+    return with_current_value(sums, book.stocks, terms).select(
+        F.coalesce("asset", F.lit(ALL)).alias("asset"),
+        month_label("month"),
+        "holdings",
+        "owners",
+        *as_doubles(market_value=basis, current_market_value=current, value_change=current - basis),
+    )
+
+
+def news_day_outcomes(book: Book, as_of: date) -> DataFrame:
+    """How stock holdings with a positive basis have done, by the news of the day they date from."""
+    stock_holdings = join_skewed(
+        book.assets.where(F.col("asset") == STOCKS), listings(book.investors), "client_id"
+    )
+    per_date = stock_holdings.groupBy("date_market_value").agg(F.sum("listings").alias("units"))
+    quoted = with_quote(per_date, book.stocks).withColumn("basis", to_cents("stock_price").cast(AMOUNT))
+
+    units, basis, latest = F.col("units"), F.col("basis"), F.col("latest")
+    gain = 100 * (latest.cast("double") / basis.cast("double") - 1)
+    # Returns are monotone in the basis, so the middle bases have the middle returns.
+    return (
+        mark_middles(quoted.where(basis > 0), ["news"], "basis", "units")
+        .withColumn("latest", latest_price(book.stocks, as_of))
+        .groupBy("news")
+        .agg(
+            F.sum(units).alias("holdings"),
+            F.count_distinct("date_market_value").alias("quote_days"),
+            or_zero(F.sum(F.when(basis < latest, units))).alias("winners"),
+            *as_doubles(
+                value_change=F.sum((latest - basis) * units),
+                mean_return=F.sum(gain * units) / F.sum(units),
+                median_return=F.avg(F.when(F.col("is_middle"), gain)),
+            ),
+        )
+    )

@@ -12,11 +12,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from worthbook.functions.money import AMOUNT, TOTAL
-from worthbook.model import RATED_CLASSES, REPORT_SCHEMA, Book, Rates
-from worthbook.operators.exposures import class_basis_sums, exposure_sums, of_class
-from worthbook.operators.quotes import price_history
-from worthbook.operators.report import finish_report, named_totals, reported_assets
+from worthbook.model import REPORT_SCHEMA, Book, Rates
+from worthbook.operators.exposures import aged_by, class_basis_sums, exposure_sums
+from worthbook.operators.quotes import price_array, price_history
+from worthbook.operators.report import REPORT_KEY, finish_report, reported_assets, valued_totals
 from worthbook.sources import storage
 
 log = logging.getLogger(__name__)
@@ -59,15 +58,9 @@ def reports_on_days(book: Book, days: Iterable[date], rates: Rates) -> DataFrame
     ).select("client_id", F.explode("periods").alias("period"), *sums.names)
 
     period = F.col("period")
-    elapsed = F.lit(day_numbers)[period]
-    aged = {
-        of_class(name, "basis_days"): (
-            F.col(of_class(name, "basis_days")) + F.col(of_class(name, "basis")) * elapsed
-        ).cast(TOTAL)
-        for name in RATED_CLASSES
-    }
-    price = F.array(*[F.lit(prices[number]).cast(AMOUNT) for number in day_numbers])[period]
-    totals = named_totals(held.withColumns(aged), book.investors, price, rates, "period")
+    price = price_array(prices[number] for number in day_numbers)[period]
+    aged = aged_by(held, F.lit(day_numbers)[period])
+    totals = valued_totals(aged, book.investors.select(*REPORT_KEY), price, rates, "period")
     return finish_report(totals).select(F.lit(days)[period].alias("valuation_day"), *REPORT_SCHEMA.names)
 
 

@@ -128,5 +128,6 @@ class Terms:
 
 # The reporting dates of the ready-made queries: the register's close and the change log's.
 YEAR_START = date(2024, 1, 1)
+LAST_QUARTER_START = date(2024, 10, 1)
 YEAR_END = Terms(date(2024, 12, 31))
 HALF_YEAR_END = Terms(date(2025, 6, 30))

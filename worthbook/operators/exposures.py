@@ -155,6 +155,15 @@ def _class_sum(asset: str, measure: str, weight: str | None = None) -> Column:
     return or_zero(total).alias(of_class(asset, measure))
 
 
+def aged_by(exposures: DataFrame, days: Column) -> DataFrame:
+    """Exposures with class bases, as they stand ``days`` after the day they were summed for."""
+    aged = {}
+    for name in RATED_CLASSES:
+        basis_days = of_class(name, "basis_days")
+        aged[basis_days] = (F.col(basis_days) + F.col(of_class(name, "basis")) * days).cast(TOTAL)
+    return exposures.withColumns(aged)
+
+
 def _at_rates(measure: str, rates: SignedRates) -> Column:
     terms = [F.col(of_class(name, measure)) * F.lit(rate) for name, rate in rates.items()]
     return reduce(add, terms)

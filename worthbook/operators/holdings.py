@@ -55,16 +55,16 @@ def with_age(held: DataFrame, as_of: date) -> DataFrame:
     return held.withColumn("age_days", age_in_days(F.col("date_market_value"), as_of))
 
 
+def revalue(quoted: DataFrame, stocks: DataFrame, terms: Terms) -> DataFrame:
+    """Give quoted assets their basis, their age and ``current_market_value``, an exact decimal."""
+    price = latest_price(stocks, terms.as_of)
+    value = current_value(F.col("asset"), F.col("market_value"), F.col("age_days"), price, terms.rates)
+    return with_age(with_basis(quoted), terms.as_of).withColumn("current_market_value", value)
+
+
 def revalued_holdings(book: Book, terms: Terms) -> DataFrame:
-    """Every holding with its basis, its age and ``current_market_value``, an exact decimal."""
-    value = current_value(
-        F.col("asset"),
-        F.col("market_value"),
-        F.col("age_days"),
-        latest_price(book.stocks, terms.as_of),
-        terms.rates,
-    )
-    return with_age(with_basis(holdings(book)), terms.as_of).withColumn("current_market_value", value)
+    """Every holding revalued, including those without a basis or of an unknown class."""
+    return revalue(holdings(book), book.stocks, terms)
 
 
 def of_valued_classes(rows: DataFrame, stocks: DataFrame, as_of: date) -> DataFrame:

@@ -7,6 +7,7 @@ here is first reduced to one row per date, so its size is bounded by the calenda
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date, timedelta
 from decimal import Decimal
 
@@ -68,6 +69,12 @@ def price_history(stocks: DataFrame, first_day: date, last_day: date) -> list[De
     return prices
 
 
+def price_array(prices: Iterable[Decimal | None]) -> Column:
+    """Prices as one constant array, to look a day's price up without a join."""
+    listed = ", ".join("NULL" if price is None else f"{price:f}" for price in prices)
+    return F.expr(f"CAST(array({listed}) AS array<{AMOUNT.simpleString()}>)")
+
+
 def _exact(price: str) -> Column:
     """A float's digits beyond the cent are noise of its binary form."""
     return to_cents(price).cast(AMOUNT)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -34,11 +35,16 @@ def client_report(book: Book, terms: Terms | None = None) -> DataFrame:
     return finish_report(client_totals(book, terms or Terms()))
 
 
-def client_totals(book: Book, terms: Terms) -> DataFrame:
-    """The report's rows with the exact decimal sums of bases and current values."""
+def totals_by_client_id(book: Book, terms: Terms) -> DataFrame:
+    """The report's two totals per client id, which a change of name leaves alone."""
+    return shown(with_rounded_totals(client_totals(book, terms, ["client_id"])))
+
+
+def client_totals(book: Book, terms: Terms, key: Sequence[str] = REPORT_KEY) -> DataFrame:
+    """The exact decimal sums of bases and current values, by ``key`` of the client list."""
     exposures = report_exposures(book.assets, book.stocks, terms.as_of)
     price = latest_price(book.stocks, terms.as_of)
-    return named_totals(exposures, book.investors, price, terms.rates)
+    return valued_totals(exposures, book.investors.select(*key), price, terms.rates)
 
 
 def reported_assets(assets: DataFrame, stocks: DataFrame, as_of: date) -> DataFrame:
@@ -52,22 +58,22 @@ def report_exposures(assets: DataFrame, stocks: DataFrame, as_of: date) -> DataF
     return reported_assets(assets, stocks, as_of).groupBy("client_id").agg(*exposure_sums())
 
 
-def named_totals(
-    exposures: DataFrame, investors: DataFrame, price: Column, rates: Rates, *labels: str
+def valued_totals(
+    exposures: DataFrame, clients: DataFrame, price: Column, rates: Rates, *labels: str
 ) -> DataFrame:
-    """Value each owner's exposures under every name that the owner is listed with.
+    """Value each owner's exposures for each distinct row of ``clients``, once for every copy.
 
     ``labels`` are columns of ``exposures`` that are not sums; they lead the result.
     """
-    names = investors.groupBy(*REPORT_KEY).agg(F.count("*").alias("listings"))
+    listed = clients.groupBy(*clients.columns).agg(F.count("*").alias("listings"))
     sums = exposures.drop("client_id", *labels).columns
     rated, stock = F.col("rated"), F.col("stock")
     return (
-        times_listings(join_skewed(exposures, names, "client_id"), *sums)
+        times_listings(join_skewed(exposures, listed, "client_id"), *sums)
         .withColumns({"rated": rated_total(rates.signed()), "stock": stock_total(price)})
         .select(
             *labels,
-            *REPORT_KEY,
+            *clients.columns,
             F.col("basis").alias("market_value"),
             F.coalesce(rated + stock, rated, stock).alias("current_market_value"),
         )

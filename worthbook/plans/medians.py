@@ -16,12 +16,15 @@ _SKETCH_ACCURACY = 2_000
 _BRACKET = (0.5 - 10 / _SKETCH_ACCURACY, 0.5 + 10 / _SKETCH_ACCURACY)
 
 
-def weighted_medians(rows: DataFrame, keys: Sequence[str], value: str, weight: str) -> DataFrame:
-    """``keys`` and ``median`` of a non-null double, where a row stands for ``weight`` values."""
+def mark_middles(rows: DataFrame, keys: Sequence[str], value: str, weight: str) -> DataFrame:
+    """Add ``is_middle`` to rows that each stand for ``weight`` copies of a non-null ``value``.
+
+    It is true on the one or two rows of a group whose mean is the group's median.
+    """
     counted = SlicedGroups(keys, [value]).with_sums(rows, values=F.col(weight))
     reached, total = F.col("running_values"), F.col("total_values")
-    holds_a_middle = (2 * reached >= total) & (2 * (reached - F.col(weight)) <= total)
-    return counted.where(holds_a_middle).groupBy(*keys).agg(F.avg(value).alias("median"))
+    is_middle = (2 * reached >= total) & (2 * (reached - F.col(weight)) <= total)
+    return counted.select(*rows.columns, is_middle.alias("is_middle"))
 
 
 def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -43,8 +46,7 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
         .groupBy(*keys, collapsed.alias(value))
         .count()
     )
-    median = F.col("median")
     missed = F.raise_error("a median lies outside the bracket that its sketch guaranteed")
-    return weighted_medians(counts, keys, value, "count").withColumn(
-        "median", F.when(F.abs(median) < math.inf, median).otherwise(missed)
-    )
+    median = F.when(F.abs(F.avg(value)) < math.inf, F.avg(value)).otherwise(missed)
+    middles = mark_middles(counts, keys, value, "count").where("is_middle")
+    return middles.groupBy(*keys).agg(median.alias("median"))

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -63,19 +63,22 @@ class KeyedTable:
         if not self.has(0):
             self._commit(0, "snapshot", self._conform(rows))
 
-    def change(self, version: int, rows: DataFrame, replaced: DataFrame | None = None) -> None:
-        """Upsert ``rows``, and delete those rows of ``replaced`` whose keys do not come again."""
+    def change(self, version: int, rows: DataFrame, deleted: Column | None = None) -> None:
+        """Upsert ``rows``, except that those for which ``deleted`` holds delete their key."""
+        is_deleted = F.lit(False) if deleted is None else deleted
+        self._write_changes(version, self._conform(rows, is_deleted.alias("_deleted")))
+
+    def replace(self, version: int, old_rows: DataFrame, new_rows: DataFrame) -> None:
+        """Put ``new_rows`` in the place of some stored rows. What stays the same is not written."""
+        gone = self._conform(old_rows, F.lit(True).alias("_deleted"))
+        come = self._conform(new_rows, F.lit(False).alias("_deleted"))
+        sides = gone.unionByName(come).groupBy(*self.schema.names)
+        compared = sides.agg(F.every("_deleted").alias("_deleted"), F.count("*").alias("_sides"))
+        self._write_changes(version, compared.where(F.col("_sides") == 1).drop("_sides"))
+
+    def _write_changes(self, version: int, changes: DataFrame) -> None:
         if self.has(version):
             return
-        changes = self._conform(rows).withColumn("_deleted", F.lit(False))
-        if replaced is not None:
-            changes = (
-                changes.unionByName(self._conform(replaced).withColumn("_deleted", F.lit(True)))
-                .groupBy(*self.schema.names)
-                .agg(F.every("_deleted").alias("_deleted"), F.count("*").alias("_sides"))
-                .where(F.col("_sides") == 1)
-                .drop("_sides")
-            )
         changes = changes.withColumn("_version", F.lit(version).cast("long"))
         if sum(not commit.is_snapshot for commit in self._commits()) < self.max_change_sets:
             self._commit(version, "changes", changes)
@@ -89,8 +92,8 @@ class KeyedTable:
         upserted = newest.where(~F.col("_deleted")).select(*self.schema.names)
         return rows.join(changed_keys, same_key, "anti").unionByName(upserted)
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*[F.col(column.name).cast(column.dataType) for column in self.schema])
+    def _conform(self, rows: DataFrame, *more: Column) -> DataFrame:
+        return rows.select(*[F.col(each.name).cast(each.dataType) for each in self.schema], *more)
 
     def _commit(self, version: int, kind: str, rows: DataFrame) -> None:
         path = f"{self.folder}/{version:012d}-{kind}-{uuid.uuid4().hex}"

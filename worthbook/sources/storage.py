@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from worthbook.plans.workspace import scratch_folder
+
 # What Spark leaves in an output folder: part files, partition folders, markers and checksums.
 _SPARK_OUTPUT = re.compile(r"part-.*|\w+=.*|_.*|\..*\.crc|\.spark-staging-.*")
 
@@ -59,3 +63,15 @@ def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
     if foreign:
         raise FileExistsError(f"{folder} holds {foreign[0]}, which is not output of an earlier run")
     return rows.write.mode("overwrite")
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A folder on shared storage that is made here under a unique name and removed after the block."""
+    folder = scratch_folder(spark, label)
+    file_system, made_here = _locate(spark, folder)
+    file_system.mkdirs(made_here)
+    try:
+        yield folder
+    finally:
+        file_system.delete(made_here, True)

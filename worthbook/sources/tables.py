@@ -19,9 +19,14 @@ TABLE_SCHEMAS = {
 }
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a table lies; it may be one file or a folder of files."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table stored as the file or folder ``<name>.parquet`` in ``data_dir``."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """One of the tables of ``TABLE_SCHEMAS``."""
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
