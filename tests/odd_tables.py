@@ -18,7 +18,7 @@ from worthbook.sources.tables import TABLE_SCHEMAS
 
 HOT_CLIENT, HOT_ASSET = 7, 2**40
 
-NAMES = [None, "", " ", "Ada", "ada ", "Zoë", "Zoë", 'a "b", c', "back\\", "two\nlines", "c\rr"]
+NAMES = [None, "", " ", "Ada", "ada ", "Zoë", "Zoe\u0308", 'a "b", c', "b\\", "two\nlines", "c\rr"]
 SURNAMES = [None, "", "Lind", "Linds", "Lund", "LUNDE ", "Und", "Oak", "𠮷田", "吉田", "x" * 90, "x" * 91]
 CLASSES = 5 * ["Savings", "Cars", "Stocks", "Property"] + [None, "", " cars", "STOCKS", "Art, old"]
 AMOUNTS = [None, 0.0, -250.0, 0.01, 100.0, 100.0, 125.0, 125.01, 500.0, 1.005, 7.125, 12_977_686.5]

@@ -6,15 +6,21 @@ import math
 import os
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from datetime import datetime, timedelta
+from io import StringIO
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from worthbook.model import ASSET_SCHEMA, INVESTOR_SCHEMA, QUOTE_SCHEMA, Book
+from worthbook.sources import storage
 from worthbook.sources.tables import TABLE_SCHEMAS
 
 
@@ -50,6 +56,40 @@ def table(spark: SparkSession, schema: T.StructType | str, rows: Iterable[tuple]
     return spark.createDataFrame(arrow_table(schema, rows), schema)
 
 
+def small_book(spark: SparkSession, investors: list, assets: list, prices: list) -> Book:
+    """A book whose quotes are given as dates and prices."""
+    return Book(
+        table(spark, INVESTOR_SCHEMA, investors),
+        table(spark, ASSET_SCHEMA, assets),
+        table(spark, QUOTE_SCHEMA, [(day, price, None, None) for day, price in prices]),
+    )
+
+
+def update(
+    update_id: int,
+    asset_id: int,
+    minute: int,
+    value: float | None = 100.0,
+    client_id: int | None = 1,
+    removed: bool = False,
+) -> tuple:
+    """A row of the change log: a car's update, made and received some minutes into 2025."""
+    moment = at_minute(minute)
+    return (update_id, asset_id, client_id, "Cars", value, moment.date(), removed, moment, moment)
+
+
+def at_minute(minute: int) -> datetime:
+    return datetime(2025, 1, 1) + timedelta(minutes=minute)
+
+
+def final_plan(rows: DataFrame) -> str:
+    """Run a query and return the physical plan that adaptive execution ended with."""
+    rows.collect()
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue().split("\n+- == Initial Plan ==")[0]
+
+
 def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
     """Rows with their multiplicities, for comparing regardless of order."""
     return Counter(tuple(row) for row in (rows.collect() if isinstance(rows, DataFrame) else rows))
@@ -71,6 +111,21 @@ def settings(spark: SparkSession, changed: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def stop_before_commit(folder: str) -> Iterator[None]:
+    """Expect the block to die after writing data below ``folder``, just before marking it complete."""
+    write_text = storage.write_text
+
+    def fail_in_folder(spark: SparkSession, path: str, text: str) -> None:
+        if path.startswith(folder):
+            raise OSError("stopped by the test")
+        write_text(spark, path, text)
+
+    with patch.object(storage, "write_text", fail_in_folder):
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
+
+
 def run_sql(statement: str, folder: str) -> pa.Table:
     """The result of a statement in DuckDB, over the tables in ``folder``."""
     with duckdb.connect() as database:

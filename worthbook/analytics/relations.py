@@ -48,7 +48,7 @@ def duplicate_client_groups(investors: DataFrame) -> DataFrame:
     spellings = investors.select("client_id", name, surname).where(
         F.isnotnull("client_id") & (F.col("name") != "") & (F.col("surname") != "")
     )
-    patterns = _wildcard_patterns(spellings)
+    patterns = _wildcard_patterns(checkpoint(_with_a_near_spelling(spellings)))
     roots = connected_components(_links(patterns, _client_range(patterns, "pattern"), "pattern"))
     sizes = roots.groupBy("root").agg((F.count("*") + 1).alias("group_size"))
     leaders = sizes.select(F.col("root").alias("node"), "root", "group_size")
@@ -56,6 +56,21 @@ def duplicate_client_groups(investors: DataFrame) -> DataFrame:
     return members.toDF("client_id", "group_id", "group_size")
 
 
+def _with_a_near_spelling(spellings: DataFrame) -> DataFrame:
+    """A cheap first sieve, which may pass spellings that match nothing but never loses a match.
+
+    One edit leaves the first or the last half of the shorter surname as it is, so a spelling that
+    shares neither half with another client's cannot have a duplicate.
+    """
+    halves = []
+    for shorter in (F.length("surname"), F.length("surname") - 1):
+        size = F.shiftright(shorter, 1)
+        halves += [F.xxhash64("name", shorter, end("surname", size)) for end in (F.left, F.right)]
+    halved = spellings.withColumn("half", F.explode(F.array(*halves)))
+    shared = _client_range(halved, "half").where(F.col("lowest") != F.col("highest"))
+    return join_skewed(halved, shared.select("half"), "half", how="semi").drop("half").distinct()
+
+
 def _wildcard_patterns(spellings: DataFrame) -> DataFrame:
     """Each spelling with a wildcard put between any two letters of the surname, or in place of one.
 

@@ -55,7 +55,7 @@ def audit_sample(
     )
 
     def points_up_to(amount: Column) -> Column:
-        return F.call_function("div", amount + (interval - first_point), F.lit(interval))
+        return F.call_function("div", amount.cast("long") + interval - first_point, F.lit(interval))
 
     hits = points_up_to(running) - points_up_to(running - value)
     return (

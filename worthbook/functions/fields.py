@@ -27,6 +27,11 @@ def parse_field(text: Column, kind: T.DataType, pattern: str | None = None) -> C
     return F.when(text.rlike(rf"\A{pattern or _PATTERNS[kind]}\z"), text.try_cast(kind))
 
 
+def decoded_path(name: str) -> Column:
+    """A column of Spark's file metadata without its percent-encoding, in which a plus is a plus."""
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+
+
 def plain_number(name: str) -> Column:
     """The double column ``name`` as text that reads back exactly and has no exponent."""
     text = F.col(name).cast("string")

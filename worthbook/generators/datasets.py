@@ -31,7 +31,7 @@ PRICE_SPREAD_PER_DAY = (-1_000, 1_000)
 INTEREST_BASIS_POINTS = (-50, 450)
 RECORDED_VALUES = (100, 100_000)
 
-_ROWS_PER_TASK = 5_000_000
+ROWS_PER_TASK = 5_000_000
 
 
 def generate_clients(names: DataFrame, surnames: DataFrame, count: int, seed: int) -> DataFrame:
@@ -110,7 +110,7 @@ def generate_assets(
 def _numbers(spark: SparkSession, first: int, count: int) -> DataFrame:
     if count < 0:
         raise ValueError(f"cannot generate {count} rows")
-    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(count / _ROWS_PER_TASK))
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(count / ROWS_PER_TASK))
     return spark.range(first, first + count, numPartitions=tasks)
 
 

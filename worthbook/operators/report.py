@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -35,16 +34,20 @@ def client_report(book: Book, terms: Terms | None = None) -> DataFrame:
     return finish_report(client_totals(book, terms or Terms()))
 
 
-def totals_by_client_id(book: Book, terms: Terms) -> DataFrame:
-    """The report's two totals per client id, which a change of name leaves alone."""
-    return shown(with_rounded_totals(client_totals(book, terms, ["client_id"])))
+def client_totals(book: Book, terms: Terms) -> DataFrame:
+    """The report's rows with the exact decimal sums of bases and current values."""
+    exposures = report_exposures(book.assets, book.stocks, terms.as_of)
+    price = latest_price(book.stocks, terms.as_of)
+    return valued_totals(exposures, book.investors.select(*REPORT_KEY), price, terms.rates)
 
 
-def client_totals(book: Book, terms: Terms, key: Sequence[str] = REPORT_KEY) -> DataFrame:
-    """The exact decimal sums of bases and current values, by ``key`` of the client list."""
-    exposures = report_exposures(book.assets, book.stocks, terms.as_of)
+def totals_by_client_id(book: Book, terms: Terms) -> DataFrame:
+    """A digest for comparing runs: both totals per client id, with only the sums rounded."""
+    weighted = weighted_assets(book.assets, book.stocks, terms.as_of, any_basis)
+    exposures = weighted.groupBy("client_id").agg(*exposure_sums())
     price = latest_price(book.stocks, terms.as_of)
-    return valued_totals(exposures, book.investors.select(*key), price, terms.rates)
+    totals = valued_totals(exposures, book.investors.select("client_id"), price, terms.rates)
+    return shown(with_rounded_totals(totals))
 
 
 def reported_assets(assets: DataFrame, stocks: DataFrame, as_of: date) -> DataFrame:

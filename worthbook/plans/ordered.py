@@ -60,7 +60,7 @@ class WholeGroups:
         """Add the struct ``following``: ``columns`` of the row after, null for a group's last."""
         return rows.withColumn("following", F.lead(F.struct(*columns)).over(self._window))
 
-    def with_sums(self, rows: DataFrame, **terms: Column) -> DataFrame:
+    def with_sums(self, rows: DataFrame, /, **terms: Column) -> DataFrame:
         """Add ``running_<name>`` and ``total_<name>`` for each term, which must not be null."""
         so_far = self._window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         whole = self._window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -89,7 +89,7 @@ class SlicedGroups:
         lent = self._lend_edge_rows(self._slice(rows), F.min_by, F.lag)
         return _own_rows(self._within_slices.with_following(lent, *columns))
 
-    def with_sums(self, rows: DataFrame, **terms: Column) -> DataFrame:
+    def with_sums(self, rows: DataFrame, /, **terms: Column) -> DataFrame:
         expected = WholeGroups(self.keys, self.order).with_sums(rows, **terms).schema
         sliced, piece = self._slice(rows), ["_slice", *self.keys]
         piece_sums = sliced.groupBy(*piece).agg(
@@ -100,7 +100,6 @@ class SlicedGroups:
         whole = pieces.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         openings = piece_sums.select(
             *piece,
-            F.lit(True).alias("_lent"),
             *[F.sum(name).over(earlier).alias(f"running_{name}") for name in terms],
             *[F.sum(name).over(whole).alias(f"total_{name}") for name in terms],
         )
@@ -111,7 +110,7 @@ class SlicedGroups:
             .orderBy(F.desc_nulls_last("_lent"), *self.order)
             .rowsBetween(Window.unboundedPreceding, Window.currentRow)
         )
-        summed = entries.unionByName(openings, allowMissingColumns=True).withColumns(
+        summed = _with_lent_rows(entries, openings).withColumns(
             {f"running_{name}": F.sum(f"running_{name}").over(so_far) for name in terms}
             | {f"total_{name}": F.first(f"total_{name}").over(so_far) for name in terms}
         )
@@ -137,12 +136,18 @@ class SlicedGroups:
         position = F.struct(*self.keys, *self.order, "_origin")
         row = F.struct(*sliced.drop("_slice").columns)
         edges = sliced.groupBy("_slice").agg(edge_by(row, position).alias("row"))
-        lent = edges.select(
-            "row.*",
-            neighbour("_slice").over(Window.orderBy("_slice")).alias("_slice"),
-            F.lit(True).alias("_lent"),
-        )
-        return sliced.unionByName(lent, allowMissingColumns=True)
+        bordering = neighbour("_slice").over(Window.orderBy("_slice")).alias("_slice")
+        return _with_lent_rows(sliced, edges.select("row.*", bordering))
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _with_lent_rows(sliced: DataFrame, lent: DataFrame) -> DataFrame:
+    """Both kinds of rows with a task for each slice; hashing would put several slices in one."""
+    both = sliced.unionByName(lent.withColumn("_lent", F.lit(True)), allowMissingColumns=True)
+    return both.repartitionById(_shuffle_partitions(sliced), "_slice")
 
 
 def _own_rows(rows: DataFrame) -> DataFrame:
@@ -155,11 +160,11 @@ def ordered_groups(rows: DataFrame, keys: Sequence[str], order: Order) -> WholeG
     A sample of the keys tells whether any group would add half as much again to the work of an
     average task. Both ways give the same result, so the sample decides nothing but speed.
     """
-    settings = rows.sparkSession.conf
+    min_hot_rows = int(rows.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(_MIN_HOT_ROWS)))
+    if not min_hot_rows:
+        return SlicedGroups(keys, order)
     sampled = rows.select(*keys).sample(_PROBE_FRACTION, seed=0).groupBy(*keys).count()
-    largest, total = (
-        (count or 0) / _PROBE_FRACTION for count in sampled.agg(F.max("count"), F.sum("count")).first()
-    )
-    half_a_task = total / int(settings.get("spark.sql.shuffle.partitions")) / 2
-    hot_rows = max(half_a_task, int(settings.get(MIN_HOT_ROWS_SETTING, str(_MIN_HOT_ROWS))))
-    return SlicedGroups(keys, order) if largest >= hot_rows else WholeGroups(keys, order)
+    counts = sampled.agg(F.max("count"), F.sum("count")).first()
+    largest, total = ((count or 0) / _PROBE_FRACTION for count in counts)
+    is_hot = largest > max(min_hot_rows, total / _shuffle_partitions(rows) / 2)
+    return SlicedGroups(keys, order) if is_hot else WholeGroups(keys, order)

@@ -40,12 +40,16 @@ def store_expected(report: DataFrame, folder: str) -> None:
 def compare_with_stored(
     actual: DataFrame, folder: str, schema: T.StructType | None = None
 ) -> Comparison:
-    """Compare with the CSV report in ``folder``, which has ``schema`` or else a stored one."""
+    """Compare with the CSV report in ``folder``, which has ``schema`` or else a stored one.
+
+    CSV cannot tell an empty text from null, so the two count as equal.
+    """
     spark = actual.sparkSession
     schema = schema or _stored_schema(spark, folder)
     check_schema(schema, actual.schema)
     expected = read_written_csv(spark, folder, CsvLayout(schema, schema.names))
-    differences = checkpoint(differing_rows(expected, actual))
+    texts = {name: F.nullif(name, F.lit("")) for name, kind in actual.dtypes if kind == "string"}
+    differences = checkpoint(differing_rows(expected, actual.withColumns(texts)))
     count = differences.count()
     if count:
         log.warning("FAIL: %d rows differ from the report in %s", count, folder)

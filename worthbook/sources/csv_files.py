@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader
 
-from worthbook.functions.fields import parse_field, plain_number
+from worthbook.functions.fields import decoded_path, parse_field, plain_number
 from worthbook.model import ASSET_SCHEMA, INVESTOR_SCHEMA, REPORT_SCHEMA
 from worthbook.plans.ordered import SlicedGroups
 from worthbook.sources.storage import replacing
@@ -47,7 +47,7 @@ REPORT_FILES = CsvLayout(
 
 _DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
 # Unicode reserves this code point for internal use, so no line is split at it.
-_NO_SEPARATOR = "￿"
+_NO_SEPARATOR = "\uffff"
 _QUOTED_FIELD = r'(?<![^,])"(?:[^"]++|"")*+"'
 
 
@@ -88,7 +88,7 @@ def read_body_lines(reader: DataFrameReader | DataStreamReader, path: str) -> Da
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """``file_name``, ``line_no`` and ``raw_line`` for every line, even of a file that tasks share."""
     lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("file_name"),
+        decoded_path("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("read_order"),
         F.col("value").alias("raw_line"),

@@ -18,7 +18,7 @@ QUOTE_KEYS = {
 }
 
 _STRICT_JSON = {"allowSingleQuotes": "false"}
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def read_quotes(spark: SparkSession, path: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from worthbook.functions.fields import decoded_path
 from worthbook.functions.money import as_doubles, sum_amounts
 from worthbook.model import ASSET_SCHEMA, QUOTE_SCHEMA, STOCKS
 from worthbook.sources.csv_files import read_body_lines, typed_records
@@ -21,7 +22,7 @@ class AssetFileIntake(AppendingJob):
         self, spark: SparkSession, landing: str, store: str, file_name: Column | None = None
     ) -> None:
         super().__init__(spark, landing, store)
-        self._file_name = F.col("_metadata.file_name") if file_name is None else file_name
+        self._file_name = decoded_path("_metadata.file_name") if file_name is None else file_name
 
     def control_totals(self) -> DataFrame:
         """For each loaded file, the figures that its sender can check."""
