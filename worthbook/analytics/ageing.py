@@ -5,9 +5,10 @@ from __future__ import annotations
 import math
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from worthbook.functions.dates import month_of
 from worthbook.functions.money import as_doubles, or_zero, sum_amounts, sum_units, to_units
 from worthbook.model import CARS, SAVINGS, STOCKS, Terms
 from worthbook.operators.holdings import with_age
@@ -67,14 +68,14 @@ def car_write_offs(assets: DataFrame, terms: Terms) -> DataFrame:
         (F.col("asset") == CARS) & (F.col("market_value") > 0) & F.isnotnull("date_market_value")
     )
 
-    def worth(where: str | None = None):
+    def worth(where: str | None = None) -> Column:
         lost = sum_units("units", "age_days", where) * F.lit(depreciation)
         return or_zero(sum_units("units", where=where) - lost)
 
     return (
         with_age(cars, terms.as_of)
         .withColumn("units", to_units("market_value"))
-        .groupBy(F.trunc(F.date_add("date_market_value", life_days), "month").alias("zero_month"))
+        .groupBy(month_of(F.date_add("date_market_value", life_days)).alias("zero_month"))
         .agg(
             F.count("*").alias("cars"),
             F.count_distinct("client_id").alias("owners"),

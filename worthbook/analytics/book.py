@@ -3,19 +3,23 @@
 from __future__ import annotations
 
 from datetime import date
+from itertools import product
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from worthbook.functions.money import AMOUNT, as_doubles, or_zero, to_cents
+from worthbook.functions.dates import month_label, month_of
+from worthbook.functions.money import AMOUNT, VALUE, as_doubles, or_zero, to_cents
 from worthbook.model import ALL, ASSET_CLASSES, STOCKS, Book, Terms
 from worthbook.operators.exposures import (
-    aged_by,
     class_basis_sums,
+    daily_drift,
+    drift_over,
     exposure_sums,
     listings,
     owned,
     rated_total,
+    running_sums,
     stock_total,
     valued_assets,
     weighted_assets,
@@ -33,59 +37,80 @@ def daily_book_value(book: Book, first_day: date, terms: Terms) -> DataFrame:
     A holding counts from its date on. It is summed once, under that day, and running sums over the
     period's days carry it forward.
     """
-    prices = price_history(book.stocks, first_day, terms.as_of)
+    prices, rates = price_history(book.stocks, first_day, terms.as_of), terms.rates.signed()
     asset, day = F.col("asset"), F.col("day")
-    held = book.assets.where(asset.isin(*ASSET_CLASSES) & (F.col("date_market_value") <= terms.as_of))
+    held = book.assets.where(asset.isin(*ASSET_CLASSES))
+    held = held.where(F.col("date_market_value") <= terms.as_of)
     added = (
         owned(weighted_assets(held, book.stocks, first_day), book.investors)
         .groupBy("asset", F.greatest(-F.col("age_days"), F.lit(0)).alias("day"))
         .agg(*exposure_sums(), *class_basis_sums())
+        .withColumns({"rated": rated_total(rates).cast(VALUE), "drift": daily_drift(rates)})
     )
     calendar = book.assets.sparkSession.range(len(prices), numPartitions=1).select(
         F.explode(F.lit(list(ASSET_CLASSES))).alias("asset"),
         F.col("id").cast("int").alias("day"),
         F.lit(True).alias("shown"),
     )
+    days = calendar.unionByName(added, allowMissingColumns=True)
     so_far = Window.partitionBy("asset").orderBy("day")
-    running = {
-        each.name: or_zero(F.sum(each.name).over(so_far)).cast(each.dataType)
-        for each in added.drop("asset", "day").schema
-    }
-    totals = calendar.unionByName(added, allowMissingColumns=True).withColumns(running).where("shown")
+    totals = running_sums(days, so_far, "holdings", "basis", "stock_units", "rated", "drift")
 
     price = price_array(prices)[day]
     can_be_valued = (asset != STOCKS) | price.isNotNull()
-    current = rated_total(terms.rates.signed()) + or_zero(stock_total(price))
-    return aged_by(totals, day).select(
+    rated = F.col("rated") + drift_over(F.col("drift"), day)
+    return totals.where("shown").select(
         F.date_add(F.lit(first_day), day).alias("valuation_day"),
         "asset",
         or_zero(F.when(can_be_valued, F.col("holdings"))).alias("holdings"),
         *as_doubles(
-            market_value=or_zero(F.when(can_be_valued, F.col("basis"))), current_market_value=current
+            market_value=or_zero(F.when(can_be_valued, F.col("basis"))),
+            current_market_value=or_zero(F.coalesce(rated, stock_total(price))),
         ),
     )
 
 
-def month_label(first_of_month: str) -> Column:
-    """A month as ``yyyy-MM``, or ``All`` in a subtotal."""
-    return F.coalesce(F.date_format(first_of_month, "yyyy-MM"), F.lit(ALL)).alias("valued_month")
-
-
 def book_rollup(book: Book, terms: Terms) -> DataFrame:
-    """Holdings, owners, value and change by class and month of the last valuation, with subtotals."""
+    """Holdings, owners, value and change by class and month of valuation, with all subtotals.
+
+    Sums roll up from the finest cells. Owners do not add up, so they are counted apart.
+    """
+    cell = ["asset", "month"]
+    valued = valued_assets(book, terms.as_of).withColumn("month", month_of("date_market_value"))
+    cells = owned(valued, book.investors).groupBy(*cell).agg(*exposure_sums())
+    basis, current = F.col("basis"), F.col("current")
     sums = (
-        owned(valued_assets(book, terms.as_of), book.investors)
-        .withColumn("month", F.trunc("date_market_value", "month"))
-        .cube("asset", "month")
-        .agg(F.count_distinct("client_id").alias("owners"), *exposure_sums())
+        with_current_value(cells, book.stocks, terms)
+        .cube(*cell)
+        .agg(
+            F.sum("holdings").alias("holdings"),
+            F.sum(basis).alias("market_value"),
+            F.sum(current).alias("current_market_value"),
+            F.sum(current - basis).alias("value_change"),
+        )
+        .withColumn("cell", F.struct(*cell))
     )
-    basis, current = F.col("basis"), F.col("current")
-    return with_current_value(sums, book.stocks, terms).select(
+    return sums.join(_owners_per_cell(valued, book.investors), "cell").select(
         F.coalesce("asset", F.lit(ALL)).alias("asset"),
-        month_label("month"),
+        month_label("month").alias("valued_month"),
         "holdings",
         "owners",
-        *as_doubles(market_value=basis, current_market_value=current, value_change=current - basis),
+        *as_doubles("market_value", "current_market_value", "value_change"),
+    )
+
+
+def _owners_per_cell(valued: DataFrame, investors: DataFrame) -> DataFrame:
+    """The join brings a client's few cells together, so their subtotals need no further shuffle."""
+    levels = product([F.col("asset"), F.lit(None)], [F.col("month"), F.lit(None)])
+    cells = [F.struct(asset.alias("asset"), month.alias("month")) for asset, month in levels]
+    return (
+        valued.select("client_id", "asset", "month")
+        .distinct()
+        .join(listings(investors), "client_id")
+        .select("client_id", F.explode(F.array(*cells)).alias("cell"))
+        .distinct()
+        .groupBy("cell")
+        .agg(F.count("*").alias("owners"))
     )
 
 

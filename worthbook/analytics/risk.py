@@ -18,8 +18,13 @@ from pyspark.sql import functions as F
 
 from worthbook.functions.money import AMOUNT, TOTAL, VALUE, as_doubles
 from worthbook.model import Book, Terms
-from worthbook.operators.exposures import class_basis_sums, client_exposures, daily_drift
-from worthbook.operators.quotes import price_history
+from worthbook.operators.exposures import (
+    class_basis_sums,
+    client_exposures,
+    daily_drift,
+    drift_over,
+)
+from worthbook.operators.quotes import price_array, price_history
 
 
 class Fall(NamedTuple):
@@ -66,29 +71,36 @@ def drawdowns(book: Book, first_day: date, terms: Terms) -> DataFrame:
         # No stock holding can be valued on the first day, so none counts.
         prices = [Decimal(0)] * len(prices)
     held = book._replace(assets=book.assets.where(F.col("date_market_value") <= first_day))
-    units, drift = F.col("stock_units"), F.col("drift")
-    candidates = F.array(
-        *[
-            F.struct(
-                ((units * F.lit(fall.drop)).cast(TOTAL) - (drift * fall.days).cast(VALUE)).alias("loss"),
-                F.lit(-fall.trough).alias("early_trough"),
-                F.lit(-fall.peak).alias("early_peak"),
-                F.lit(prices[fall.peak] - prices[0]).cast(AMOUNT).alias("price_gain"),
-            )
-            for fall in decisive_falls(prices)
-        ]
-    )
-    peak, trough = -F.col("deepest.early_peak"), -F.col("deepest.early_trough")
-    gain = (drift * peak.cast("short")).cast(VALUE) + (units * F.col("deepest.price_gain")).cast(TOTAL)
+    falls = [
+        F.struct(
+            F.lit(fall.peak).alias("peak"),
+            F.lit(fall.trough).alias("trough"),
+            F.lit(fall.drop).cast(AMOUNT).alias("drop"),
+        )
+        for fall in decisive_falls(prices)
+    ]
+
+    def gain(price_rise: Column, days: Column) -> Column:
+        return (F.col("stock_units") * price_rise).cast(TOTAL) + drift_over(F.col("drift"), days)
+
+    def outcome(fall: Column) -> Column:
+        change = gain(-fall["drop"], fall["trough"] - fall["peak"]).alias("change")
+        return F.struct(change, fall["trough"].alias("trough"), fall["peak"].alias("peak"))
+
+    peak = F.col("deepest.peak")
+    until_peak = gain(price_array(price - prices[0] for price in prices)[peak], peak)
     return (
         client_exposures(held, Terms(first_day, terms.rates), *class_basis_sums())
         .withColumn("drift", daily_drift(terms.rates.signed()))
-        .withColumn("deepest", F.array_max(candidates))
+        .withColumn("deepest", F.array_min(F.transform(F.array(*falls), outcome)))
         .select(
             "client_id",
             F.date_add(F.lit(first_day), peak).alias("peak_day"),
-            F.date_add(F.lit(first_day), trough).alias("trough_day"),
-            *as_doubles(peak_value=F.col("current").cast(VALUE) + gain, drawdown=F.col("deepest.loss")),
+            F.date_add(F.lit(first_day), F.col("deepest.trough")).alias("trough_day"),
+            *as_doubles(
+                peak_value=F.col("current").cast(VALUE) + until_peak,
+                drawdown=-F.col("deepest.change"),
+            ),
         )
     )
 
@@ -119,7 +131,7 @@ def value_at_risk(
         "value_at_risk": tail[-1] if tail else None,
         "expected_shortfall": math.fsum(tail) / len(tail) if tail else None,
     }
-    certain_gain = (daily_drift(terms.rates.signed()) * horizon).cast("double")
+    certain_gain = drift_over(daily_drift(terms.rates.signed()), horizon).cast("double")
     return client_exposures(book, terms, *class_basis_sums()).select(
         "client_id",
         *[

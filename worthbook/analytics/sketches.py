@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from worthbook.analytics.book import month_label
+from worthbook.functions.dates import month_label, month_of
 from worthbook.functions.money import AMOUNT
 from worthbook.functions.valuation import asset_class
 from worthbook.model import ALL, Book, Terms
@@ -26,7 +26,7 @@ def distinct_holders(assets: DataFrame, log2_buckets: int = 14) -> DataFrame:
         assets.where(F.isnotnull("client_id") & F.isnotnull("date_market_value"))
         .groupBy(
             asset_class(F.col("asset")).alias("asset_class"),
-            F.trunc("date_market_value", "month").alias("month"),
+            month_of("date_market_value").alias("month"),
         )
         .agg(F.count("*").alias("rows"), F.hll_sketch_agg("client_id", log2_buckets).alias("sketch"))
     )
@@ -35,7 +35,7 @@ def distinct_holders(assets: DataFrame, log2_buckets: int = 14) -> DataFrame:
         .agg(F.sum("rows").alias("asset_rows"), F.hll_union_agg("sketch").alias("sketch"))
         .select(
             F.coalesce("asset_class", F.lit(ALL)).alias("asset_class"),
-            month_label("month"),
+            month_label("month").alias("valued_month"),
             "asset_rows",
             F.hll_sketch_estimate("sketch").alias("holders"),
         )

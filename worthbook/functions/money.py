@@ -71,6 +71,11 @@ def or_zero(number: Column | str) -> Column:
     return F.coalesce(number, F.lit(0))
 
 
+def add_known(one: Column, other: Column) -> Column:
+    """The sum of two columns as ``sum`` would take it: null only if both are null."""
+    return F.coalesce(one + other, one, other)
+
+
 def sum_amounts(amount: str, where: str | None = None) -> Column:
     """Aggregate: the exact sum of the non-null doubles as a TOTAL, zero if there are none."""
     return or_zero(sum_units(_units(amount), where=where))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Sequence
 from datetime import date
 
@@ -12,17 +13,13 @@ from pyspark.sql import functions as F
 from worthbook.functions.draws import draw, draw_between, draw_from
 from worthbook.functions.fields import four_places
 from worthbook.model import ASSET_CLASSES, STOCKS
-from worthbook.plans.joins import broadcast_if_small, join_skewed
+from worthbook.plans.joins import join_skewed
 from worthbook.plans.ordered import SlicedGroups
+from worthbook.plans.workspace import checkpoint
 
 # The default vocabularies of first names, surnames and news labels.
-NAMES = (
-    "Oliver", "Jack", "Harry", "Thomas", "Daniel", "Michael", "David", "George", "James", "Jorge",
-)
-SURNAMES = (
-    "Smith", "Jones", "Williams", "Brown", "Harris", "Johnson", "Taylor", "Murphy", "Simpson",
-    "Adams",
-)
+NAMES = "Oliver Jack Harry Thomas Daniel Michael David George James Jorge".split()
+SURNAMES = "Smith Jones Williams Brown Harris Johnson Taylor Murphy Simpson Adams".split()
 NEWS = ("Excellent", "Good", "Bad", "Awful")
 
 # The ranges of generated numbers, ends included.
@@ -40,8 +37,9 @@ def generate_clients(names: DataFrame, surnames: DataFrame, count: int, seed: in
     Both vocabularies are shuffled, and the clients walk along the diagonals of the grid that they
     span. That reaches every pair once without ever building the pairs, and uses all words evenly.
     """
-    names, surnames = _shuffled(names, "name", seed), _shuffled(surnames, "surname", seed)
-    name_count, surname_count = names.count(), surnames.count()
+    words = _shuffled(names, surnames, seed)
+    sizes = Counter(dict(words.groupBy("kind").count().head(2)))
+    name_count, surname_count = sizes["name"], sizes["surname"]
     if count > name_count * surname_count:
         raise ValueError(
             f"{name_count} names and {surname_count} surnames cannot tell {count} clients apart"
@@ -49,13 +47,15 @@ def generate_clients(names: DataFrame, surnames: DataFrame, count: int, seed: in
     step = F.col("id")
     diagonal_length = max(min(math.lcm(name_count, surname_count), count), 1)
     diagonal = F.call_function("div", step, F.lit(diagonal_length))
-    places = _numbers(names.sparkSession, 0, count).select(
+    clients = _numbers(names.sparkSession, 0, count).select(
         (step + 1).alias("client_id"),
         (step % name_count).alias("name_place"),
         ((step + diagonal) % surname_count).alias("surname_place"),
     )
-    named = join_skewed(join_skewed(places, names, "name_place"), surnames, "surname_place")
-    return named.select("client_id", "name", "surname")
+    for kind in ("name", "surname"):
+        own = words.where(F.col("kind") == kind).select("word", "place").toDF(kind, f"{kind}_place")
+        clients = join_skewed(clients, own, f"{kind}_place")
+    return clients.select("client_id", "name", "surname")
 
 
 def generate_quotes(
@@ -119,9 +119,10 @@ def _check_reach(as_of: date, days_back: int) -> None:
         raise ValueError(f"the calendar does not reach {days_back} days back from {as_of}")
 
 
-def _shuffled(vocabulary: DataFrame, name: str, seed: int) -> DataFrame:
-    """The distinct, non-empty words as ``name``, with their seeded ``<name>_place`` from 0."""
-    words = vocabulary.toDF(name).where(F.col(name) != "").distinct()
-    order = SlicedGroups([], [draw(seed, name, F.col(name)), name])
+def _shuffled(names: DataFrame, surnames: DataFrame, seed: int) -> DataFrame:
+    """The distinct, non-empty ``word``s of each ``kind``, with their seeded ``place`` from 0."""
+    both = names.select(F.lit("name"), "*").union(surnames.select(F.lit("surname"), "*"))
+    words = both.toDF("kind", "word").where(F.col("word") != "").distinct()
+    order = SlicedGroups(["kind"], [draw(seed, "order", F.struct("kind", "word")), "word"])
     placed = order.with_sums(words, words=F.lit(1))
-    return broadcast_if_small(placed.select(name, (placed.running_words - 1).alias(f"{name}_place")))
+    return checkpoint(placed.select("kind", "word", (F.col("running_words") - 1).alias("place")))

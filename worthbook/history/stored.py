@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 from worthbook.history.changelog import LOG_ORDER, last_updates, opening_register
 from worthbook.model import ASSET_SCHEMA, REPORT_SCHEMA, UPDATE_SCHEMA, Book, Terms
 from worthbook.operators.report import REPORT_KEY, client_report
-from worthbook.plans.joins import broadcast_if_small, join_skewed
+from worthbook.plans.joins import broadcast_if_small, join_skewed, matching
 from worthbook.sources.keyed_table import KeyedTable
 
 
 def _deciding_updates(table: KeyedTable, version: int, batch: DataFrame) -> DataFrame:
     """Those last updates of a batch that come after what the table knew of their asset."""
     position = F.struct(*LOG_ORDER)
-    known = join_skewed(table.read(before=version), batch.select("asset_id"), "asset_id", how="semi")
+    known = table.read(before=version, only=batch.select("asset_id").distinct())
     return (
         last_updates(batch)
         .join(known.select("asset_id", position.alias("known")), "asset_id", "left")
@@ -64,14 +64,17 @@ class UpdatedAssets:
         """Store a batch, and return the asset rows it adds, with ``sign`` 1, and takes, with -1."""
         deciding = broadcast_if_small(_deciding_updates(self._updates, version, batch))
         self._updates.change(version, deciding)
-        taken = join_skewed(self.read(version), deciding.select("asset_id"), "asset_id", how="semi")
-        return _live(deciding).withColumn("sign", F.lit(1)).unionByName(taken.withColumn("sign", F.lit(-1)))
+        added, taken = _live(deciding), self.read(before=version, only=deciding.select("asset_id"))
+        return added.withColumn("sign", F.lit(1)).unionByName(taken.withColumn("sign", F.lit(-1)))
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The asset rows now, or just before a batch."""
-        updates = self._updates.read(before)
-        untouched = join_skewed(self._assets, updates.select("asset_id"), "asset_id", how="anti")
-        return untouched.unionByName(_live(updates))
+    def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
+        """The asset rows now or just before a batch; ``only`` may list asset ids or client ids."""
+        # An update may change the owner, so only a list of assets can narrow the updates too.
+        of_assets = only if only is not None and only.columns == ["asset_id"] else None
+        updates = self._updates.read(before, of_assets)
+        at_rest = matching(self._assets, only)
+        untouched = join_skewed(at_rest, updates.select("asset_id"), "asset_id", how="anti")
+        return untouched.unionByName(matching(_live(updates), only))
 
 
 def _live(updates: DataFrame) -> DataFrame:
@@ -94,14 +97,14 @@ class StoredReport:
         """Revalue the new and former owners of the assets that ``batch`` changes, and no one else."""
         if self._table.has(version):
             return
-        touched = broadcast_if_small(self._assets.apply(version, batch).select("client_id").distinct())
-
-        def of_touched(rows: DataFrame) -> DataFrame:
-            return join_skewed(rows, touched, "client_id", how="semi")
-
-        their_book = self._book._replace(assets=of_touched(self._assets.read(version + 1)))
+        moved = self._assets.apply(version, batch)
+        touched = broadcast_if_small(moved.select("client_id").distinct())
+        their_book = self._book._replace(
+            investors=matching(self._book.investors, touched),
+            assets=self._assets.read(before=version + 1, only=touched),
+        )
         revalued = client_report(their_book, self._terms)
-        self._table.replace(version, of_touched(self._table.read()), revalued)
+        self._table.replace(version, self._table.read(only=touched), revalued)
 
     def read(self) -> DataFrame:
         return self._table.read()

@@ -12,10 +12,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from worthbook.functions.money import VALUE, add_known
 from worthbook.model import REPORT_SCHEMA, Book, Rates
-from worthbook.operators.exposures import aged_by, class_basis_sums, exposure_sums
+from worthbook.operators.exposures import (
+    class_basis_sums,
+    daily_drift,
+    drift_over,
+    exposure_sums,
+    rated_total,
+    running_sums,
+    stock_total,
+)
 from worthbook.operators.quotes import price_array, price_history
-from worthbook.operators.report import REPORT_KEY, finish_report, reported_assets, valued_totals
+from worthbook.operators.report import REPORT_KEY, finish_report, per_listing, reported_assets
 from worthbook.sources import storage
 
 log = logging.getLogger(__name__)
@@ -48,20 +57,28 @@ def reports_on_days(book: Book, days: Iterable[date], rates: Rates) -> DataFrame
         .groupBy("client_id", first_period.alias("period"))
         .agg(*exposure_sums(), *class_basis_sums())
     )
+    valued = per_listing(added, book.investors.select(*REPORT_KEY), "period").withColumns(
+        {"rated": rated_total(rates.signed()).cast(VALUE), "drift": daily_drift(rates.signed())}
+    )
 
-    in_order = Window.partitionBy("client_id").orderBy("period")
-    sums = added.drop("client_id", "period").schema
-    held = added.select(
-        "client_id",
-        F.sequence("period", F.lead("period", 1, len(days)).over(in_order) - 1).alias("periods"),
-        *[F.sum(each.name).over(in_order).cast(each.dataType).alias(each.name) for each in sums],
-    ).select("client_id", F.explode("periods").alias("period"), *sums.names)
-
-    period = F.col("period")
-    price = price_array(prices[number] for number in day_numbers)[period]
-    aged = aged_by(held, F.lit(day_numbers)[period])
-    totals = valued_totals(aged, book.investors.select(*REPORT_KEY), price, rates, "period")
-    return finish_report(totals).select(F.lit(days)[period].alias("valuation_day"), *REPORT_SCHEMA.names)
+    in_order, period = Window.partitionBy(*REPORT_KEY).orderBy("period"), F.col("period")
+    last_period = F.lead(period, 1, len(days)).over(in_order) - 1
+    held = (
+        running_sums(valued, in_order, "basis", "stock_units", "rated", "drift")
+        .withColumn("periods", F.sequence(period, last_period))
+        .withColumn("period", F.explode("periods"))
+    )
+    parts = {
+        "rated": F.col("rated") + drift_over(F.col("drift"), F.lit(day_numbers)[period]),
+        "stock": stock_total(price_array(prices[number] for number in day_numbers)[period]),
+    }
+    totals = held.withColumns(parts).select(
+        F.lit(days)[period].alias("valuation_day"),
+        *REPORT_KEY,
+        F.col("basis").alias("market_value"),
+        add_known(F.col("rated"), F.col("stock")).alias("current_market_value"),
+    )
+    return finish_report(totals)
 
 
 @dataclass(frozen=True)

@@ -14,7 +14,12 @@ from pyspark.sql import functions as F
 from worthbook.functions.money import VALUE, as_doubles, or_zero
 from worthbook.functions.valuation import by_class
 from worthbook.model import Book, Terms
-from worthbook.operators.exposures import class_basis_sums, client_exposures, daily_drift
+from worthbook.operators.exposures import (
+    class_basis_sums,
+    client_exposures,
+    daily_drift,
+    drift_over,
+)
 from worthbook.operators.quotes import carried_forward
 from worthbook.plans.workspace import checkpoint
 from worthbook.sources.storage import read_text, write_text
@@ -94,7 +99,7 @@ class PriceModel:
 def forecast_portfolios(book: Book, terms: Terms, model: PriceModel) -> DataFrame:
     """Each client's value now and a horizon later, with the bounds of a 90% interval."""
     outlook = model.predict(daily_signals(book.stocks, terms.as_of)).where(F.col("day") == terms.as_of)
-    drift = (daily_drift(terms.rates.signed()) * model.horizon).cast(VALUE)
+    drift = drift_over(daily_drift(terms.rates.signed()), model.horizon)
     certain = ((F.col("current") - F.col("stocks_value")).cast(VALUE) + drift).cast("double")
     units = F.col("stock_units")
     values = {"forecast_value": "expected", "lower_bound": "lower", "upper_bound": "upper"}

@@ -16,11 +16,12 @@ from decimal import Decimal
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from worthbook.functions.money import TOTAL, VALUE, or_zero, sum_units, to_cents, to_units
-from worthbook.functions.valuation import age_in_days, cost_basis
+from worthbook.functions.valuation import DAYS, age_in_days, cost_basis
 from worthbook.model import ASSET_CLASSES, RATED_CLASSES, STOCKS, Book, Terms
 from worthbook.operators.holdings import of_valued_classes
 from worthbook.operators.quotes import latest_price
@@ -29,6 +30,9 @@ from worthbook.plans.joins import join_skewed
 BasisRule = Callable[[Column], Column]
 SignedRates = Mapping[str, Decimal | Column]
 
+# Narrow enough to keep all its places when it is multiplied by a number of days.
+_DRIFT = T.DecimalType(37 - DAYS.precision, VALUE.scale)
+
 
 def any_basis(basis: Column) -> Column:
     """Every holding counts, even one without a basis."""
@@ -155,13 +159,12 @@ def _class_sum(asset: str, measure: str, weight: str | None = None) -> Column:
     return or_zero(total).alias(of_class(asset, measure))
 
 
-def aged_by(exposures: DataFrame, days: Column) -> DataFrame:
-    """Exposures with class bases, as they stand ``days`` after the day they were summed for."""
-    aged = {}
-    for name in RATED_CLASSES:
-        basis_days = of_class(name, "basis_days")
-        aged[basis_days] = (F.col(basis_days) + F.col(of_class(name, "basis")) * days).cast(TOTAL)
-    return exposures.withColumns(aged)
+def running_sums(exposures: DataFrame, over_days: WindowSpec, *measures: str) -> DataFrame:
+    """Turn what each day adds into what is held on it. The types stay as they are."""
+    kinds = dict(exposures.dtypes)
+    return exposures.withColumns(
+        {name: F.sum(name).over(over_days).cast(kinds[name]) for name in measures}
+    )
 
 
 def _at_rates(measure: str, rates: SignedRates) -> Column:
@@ -176,7 +179,12 @@ def rated_total(rates: SignedRates) -> Column:
 
 def daily_drift(rates: SignedRates) -> Column:
     """From class bases: what one more day adds to the value of the rated classes."""
-    return _at_rates("basis", rates).cast(VALUE)
+    return _at_rates("basis", rates).cast(_DRIFT)
+
+
+def drift_over(drift: Column, days: Column | int) -> Column:
+    """What a daily drift comes to over some days."""
+    return (drift * F.lit(days).cast(DAYS)).cast(VALUE)
 
 
 def stock_total(price: Column) -> Column:

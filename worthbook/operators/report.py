@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from worthbook.functions.money import as_doubles, percentage, round_to_cents, to_cents
-from worthbook.model import INVESTOR_SCHEMA, REPORT_SCHEMA, Book, Rates, Terms
+from worthbook.functions.money import add_known, as_doubles, percentage, round_to_cents, to_cents
+from worthbook.model import INVESTOR_SCHEMA, REPORT_SCHEMA, Book, Terms
 from worthbook.operators.exposures import (
     any_basis,
     exposure_sums,
@@ -37,16 +37,14 @@ def client_report(book: Book, terms: Terms | None = None) -> DataFrame:
 def client_totals(book: Book, terms: Terms) -> DataFrame:
     """The report's rows with the exact decimal sums of bases and current values."""
     exposures = report_exposures(book.assets, book.stocks, terms.as_of)
-    price = latest_price(book.stocks, terms.as_of)
-    return valued_totals(exposures, book.investors.select(*REPORT_KEY), price, terms.rates)
+    return valued_totals(exposures, book.investors.select(*REPORT_KEY), book.stocks, terms)
 
 
 def totals_by_client_id(book: Book, terms: Terms) -> DataFrame:
     """A digest for comparing runs: both totals per client id, with only the sums rounded."""
     weighted = weighted_assets(book.assets, book.stocks, terms.as_of, any_basis)
     exposures = weighted.groupBy("client_id").agg(*exposure_sums())
-    price = latest_price(book.stocks, terms.as_of)
-    totals = valued_totals(exposures, book.investors.select("client_id"), price, terms.rates)
+    totals = valued_totals(exposures, book.investors.select("client_id"), book.stocks, terms)
     return shown(with_rounded_totals(totals))
 
 
@@ -61,25 +59,29 @@ def report_exposures(assets: DataFrame, stocks: DataFrame, as_of: date) -> DataF
     return reported_assets(assets, stocks, as_of).groupBy("client_id").agg(*exposure_sums())
 
 
-def valued_totals(
-    exposures: DataFrame, clients: DataFrame, price: Column, rates: Rates, *labels: str
-) -> DataFrame:
-    """Value each owner's exposures for each distinct row of ``clients``, once for every copy.
+def per_listing(exposures: DataFrame, clients: DataFrame, *labels: str) -> DataFrame:
+    """Each owner's exposures under each distinct row of ``clients``, counted once per copy of it.
 
-    ``labels`` are columns of ``exposures`` that are not sums; they lead the result.
+    ``labels`` are the columns of ``exposures``, besides the owner, that are not sums.
     """
     listed = clients.groupBy(*clients.columns).agg(F.count("*").alias("listings"))
     sums = exposures.drop("client_id", *labels).columns
-    rated, stock = F.col("rated"), F.col("stock")
-    return (
-        times_listings(join_skewed(exposures, listed, "client_id"), *sums)
-        .withColumns({"rated": rated_total(rates.signed()), "stock": stock_total(price)})
-        .select(
-            *labels,
-            *clients.columns,
-            F.col("basis").alias("market_value"),
-            F.coalesce(rated + stock, rated, stock).alias("current_market_value"),
-        )
+    return times_listings(join_skewed(exposures, listed, "client_id"), *sums)
+
+
+def valued_totals(
+    exposures: DataFrame, clients: DataFrame, stocks: DataFrame, terms: Terms
+) -> DataFrame:
+    """The columns of ``clients`` with the sums of bases and of current values."""
+    parts = {
+        "rated": rated_total(terms.rates.signed()),
+        "stock": stock_total(latest_price(stocks, terms.as_of)),
+    }
+    valued = per_listing(exposures, clients).withColumns(parts)
+    return valued.select(
+        *clients.columns,
+        F.col("basis").alias("market_value"),
+        add_known(F.col("rated"), F.col("stock")).alias("current_market_value"),
     )
 
 

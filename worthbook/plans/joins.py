@@ -30,6 +30,11 @@ def join_skewed(rows: DataFrame, lookup: DataFrame, *keys: str, how: str = "inne
     return rows.join(lookup.withColumnsRenamed(twins), matches, how).drop(*twins.values())
 
 
+def matching(rows: DataFrame, keys: DataFrame | None) -> DataFrame:
+    """The rows that agree with one of the distinct ``keys`` in all its columns; all, without keys."""
+    return rows if keys is None else join_skewed(rows, keys, *keys.columns, how="semi")
+
+
 def broadcast_if_small(summary: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Compute a summary of narrow rows once, and mark it for broadcast if it turns out small.
 

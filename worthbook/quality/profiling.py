@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from worthbook.functions.dates import month_of
 from worthbook.functions.money import UNITS_PER_AMOUNT, or_zero, to_units
 from worthbook.model import ASSET_SCHEMA, RATED_CLASSES, Book
 from worthbook.plans.joins import broadcast_if_small, join_skewed
@@ -48,24 +49,23 @@ def book_profile(book: Book) -> DataFrame:
 
 
 def repeated_keys(table: DataFrame, key: str) -> DataFrame:
-    """The keys that occur in several rows, with the columns in which those rows disagree."""
+    """The keys that occur in several rows, with the columns in which those rows disagree.
+
+    The keys are counted on their own first, so that only the repeated rows are compared.
+    """
     others = sorted(set(table.columns) - {key})
-    variants = table.where(F.isnotnull(key)).groupBy(key, *others).agg(F.count("*").alias("_rows"))
+    repeated = table.groupBy(key).agg(F.count("*").alias("row_count")).where("row_count > 1")
 
     def name_if_conflicting(name: str) -> Column:
         partly_null = F.count(name).between(1, F.count("*") - 1)
         return F.when(partly_null | (F.min(name) != F.max(name)), name)
 
+    conflicting = F.array_compact(F.array(*map(name_if_conflicting, others)))
     return (
-        variants.groupBy(key)
-        .agg(
-            F.sum("_rows").alias("row_count"),
-            F.count("*").alias("distinct_rows"),
-            F.array_compact(F.array(*map(name_if_conflicting, others))).alias("conflicting_columns"),
-        )
-        .where(F.col("row_count") > 1)
-        .withColumn(key, F.col(key).cast("string"))
-        .withColumnRenamed(key, "key_value")
+        join_skewed(table, repeated, key)
+        .distinct()
+        .groupBy(F.col(key).cast("string").alias("key_value"), "row_count")
+        .agg(F.count("*").alias("distinct_rows"), conflicting.alias("conflicting_columns"))
     )
 
 
@@ -84,7 +84,7 @@ def value_outliers(assets: DataFrame, deviations: int = 15) -> DataFrame:
     values = (
         assets.where(F.col("asset").isin(*RATED_CLASSES))
         .dropna(subset=["market_value", "date_market_value"])
-        .withColumns({"month": F.trunc("date_market_value", "month"), "units": to_units("market_value")})
+        .withColumns({"month": month_of("date_market_value"), "units": to_units("market_value")})
     )
     centres = exact_medians(values, group, "units").withColumnRenamed("median", "centre")
     distances = join_skewed(values, broadcast_if_small(centres), *group).withColumn(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from worthbook.functions.valuation import asset_class
 from worthbook.model import ASSET_SCHEMA, LINE_SCHEMA, OTHER, STOCKS
+from worthbook.plans.fence import computed_once
 from worthbook.sources.csv_files import body_lines, field_count, typed_fields, with_fields
 from worthbook.sources.tables import store_table
 
@@ -22,9 +23,10 @@ class Verdicts(NamedTuple):
 
 def validate_asset_lines(numbered_lines: DataFrame) -> Verdicts:
     """The sound records as typed rows, and the other lines unchanged with their first failure."""
-    records = with_fields(body_lines(numbered_lines), len(ASSET_SCHEMA))
-    value_text = F.get("fields", ASSET_SCHEMA.names.index("market_value"))
-    needs_no_value = (F.col("asset") == STOCKS) & (F.coalesce(value_text, F.lit("")) == "")
+    records = with_fields(body_lines(numbered_lines), ASSET_SCHEMA.names).withColumns(
+        typed_fields(ASSET_SCHEMA) | {"value_text": F.coalesce("market_value", F.lit(""))}
+    )
+    needs_no_value = (F.col("asset") == STOCKS) & (F.col("value_text") == "")
     reason = (
         F.when(field_count(F.col("raw_line")) != len(ASSET_SCHEMA), "field_count")
         .when(F.isnull("asset_id"), "asset_id")
@@ -33,10 +35,7 @@ def validate_asset_lines(numbered_lines: DataFrame) -> Verdicts:
         .when(F.isnull("market_value") & ~needs_no_value, "market_value")
         .when(F.isnull("date_market_value"), "date_market_value")
     )
-    # Passing the verdict through a generator keeps Spark from copying the parsing into the filters.
-    judged = records.select("*", *typed_fields(ASSET_SCHEMA)).withColumn(
-        "reason", F.explode(F.array(reason))
-    )
+    judged = computed_once(records).withColumn("reason", reason)
     return Verdicts(
         judged.where(F.isnull("reason")).select(*ASSET_SCHEMA.names),
         judged.where(F.isnotnull("reason")).select(*LINE_SCHEMA.names, "reason"),

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from worthbook.functions.fields import decoded_path, parse_field, plain_number
 from worthbook.model import ASSET_SCHEMA, INVESTOR_SCHEMA, REPORT_SCHEMA
+from worthbook.plans.fence import computed_once
 from worthbook.plans.ordered import SlicedGroups
 from worthbook.sources.storage import replacing
 
@@ -102,21 +103,24 @@ def body_lines(numbered_lines: DataFrame) -> DataFrame:
     return numbered_lines.where((F.col("line_no") > 1) & F.col("raw_line").rlike(r"[^\x00-\x20]"))
 
 
-def with_fields(lines: DataFrame, count: int) -> DataFrame:
-    """Add ``fields``, the unquoted texts of ``raw_line``, of which the first ``count`` are needed."""
-    line, record = F.col("raw_line"), F.col("_record")
-    names = [f"field_{position}" for position in range(count)]
-    quoted = F.from_csv(record, ", ".join(f"{name} string" for name in names), {"escape": '"'})
-    unquoted = F.array(*[F.col("_quoted")[name] for name in names])
+def with_fields(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add the unquoted text of the first fields of ``raw_line`` as the columns ``names``.
+
+    Only lines with a double quote need the CSV parser; it is faster to split the others.
+    """
+    line, record, parsed = F.col("raw_line"), F.col("_record"), F.col("_parsed")
+    without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    parse = F.from_csv(record, ", ".join(f"{name} string" for name in names), {"escape": '"'})
+    fields = {
+        name: F.when(parsed.isNull(), F.get("_split", position)).otherwise(parsed[name])
+        for position, name in enumerate(names)
+    }
     return (
-        lines.withColumn(
-            "_record", F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-        )
-        .withColumn("_quoted", F.when(record.contains('"'), quoted))
-        .withColumn(
-            "fields", F.when(F.col("_quoted").isNull(), F.split(record, ",")).otherwise(unquoted)
-        )
-        .drop("_record", "_quoted")
+        lines.withColumn("_record", without_return)
+        .withColumn("_parsed", F.when(record.contains('"'), parse))
+        .withColumn("_split", F.split(record, ","))
+        .withColumns(fields)
+        .drop("_record", "_parsed", "_split")
     )
 
 
@@ -126,14 +130,12 @@ def field_count(line: Column) -> Column:
     return F.octet_length(bare) - F.octet_length(F.replace(bare, F.lit(","))) + 1
 
 
-def typed_fields(schema: T.StructType) -> list[Column]:
-    """The columns of ``schema`` from ``fields``; missing fields are null and extra ones ignored."""
-    return [
-        parse_field(F.get("fields", position), column.dataType).alias(column.name)
-        for position, column in enumerate(schema)
-    ]
+def typed_fields(schema: T.StructType) -> dict[str, Column]:
+    """For each column of ``schema``, its value from the text column of the same name."""
+    return {column.name: parse_field(F.col(column.name), column.dataType) for column in schema}
 
 
 def typed_records(lines: DataFrame, schema: T.StructType, *kept: str) -> DataFrame:
-    """One typed row per line, after the ``kept`` columns of ``lines``."""
-    return with_fields(lines, len(schema)).select(*kept, *typed_fields(schema))
+    """One typed row per line, after the ``kept`` columns; extra fields are ignored."""
+    typed = with_fields(lines, schema.names).withColumns(typed_fields(schema))
+    return computed_once(typed.select(*kept, *schema.names))

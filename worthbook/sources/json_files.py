@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from worthbook.functions.fields import JSON_NUMBER, four_places, parse_field
+from worthbook.plans.fence import computed_once
 from worthbook.sources.storage import replacing
 
 # The key under which each quote column stands in a file.
@@ -56,12 +57,13 @@ def raw_quotes(documents: DataFrame) -> DataFrame:
 
 def typed_quotes(raw: DataFrame) -> DataFrame:
     """Type the date, price and interest rate. A malformed value is null in its column only."""
-    return raw.select(
+    typed = raw.select(
         parse_field(F.col("quote_date"), T.DateType()).alias("quote_date"),
         parse_field(F.col("stock_price"), T.FloatType(), JSON_NUMBER).alias("stock_price"),
         "news",
         parse_field(F.col("interest_rate"), T.DoubleType(), JSON_NUMBER).alias("interest_rate"),
     )
+    return computed_once(typed)
 
 
 def write_quotes(stocks: DataFrame, folder: str) -> None:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from worthbook.plans.joins import matching
 from worthbook.plans.ordered import first_per_group
 from worthbook.sources import storage
 
@@ -45,18 +46,20 @@ class KeyedTable:
         """Whether the table has reached ``version``."""
         return any(commit.version >= version for commit in self._commits())
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The newest rows, or the rows as they were just before the version ``before``."""
+    def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
+        """The newest rows, or the rows as they were just before the version ``before``.
+
+        ``only`` holds distinct values of some key columns. Other rows are dropped right after the
+        scan, before any work goes into finding their newest version.
+        """
         commits = self._commits(before)
         snapshots = [commit.path for commit in commits if commit.is_snapshot]
         change_sets = [commit.path for commit in commits if not commit.is_snapshot]
-        snapshot = self.spark.read.schema(self.schema).parquet(*snapshots)
-        if not snapshots:
-            snapshot = snapshot.limit(0)
-        if not change_sets:
-            return snapshot
         stamped = T.StructType(list(self.schema)).add("_deleted", "boolean").add("_version", "long")
-        return self._apply(snapshot, self.spark.read.schema(stamped).parquet(*change_sets))
+        rows = matching(self._scan(snapshots, self.schema), only)
+        if change_sets:
+            rows = self._apply(rows, matching(self._scan(change_sets, stamped), only))
+        return rows
 
     def create(self, rows: DataFrame) -> None:
         """Store ``rows`` as version 0, unless the table exists."""
@@ -85,6 +88,12 @@ class KeyedTable:
         else:
             self._commit(version, "snapshot", self._apply(self.read(), changes))
 
+    def _scan(self, paths: list[str], schema: T.StructType) -> DataFrame:
+        if paths:
+            return self.spark.read.schema(schema).parquet(*paths)
+        nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
+        return self.spark.range(1).limit(0).select(*nulls)
+
     def _apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         changed_keys = changes.select(*[F.col(key).alias(f"_changed_{key}") for key in self.keys])
         same_key = [F.col(key).eqNullSafe(F.col(f"_changed_{key}")) for key in self.keys]

@@ -9,7 +9,6 @@ from pyspark.sql import types as T
 from worthbook.functions.money import to_units
 from worthbook.history.changelog import with_previous_update
 from worthbook.model import UPDATE_SCHEMA, schema
-from worthbook.plans.joins import join_skewed
 from worthbook.sources.keyed_table import KeyedTable
 from worthbook.streaming.job import UpsertingJob
 
@@ -68,12 +67,10 @@ class ValueJumpAlerts(UpsertingJob):
         return valued.select(*APPRAISAL_SCHEMA.names)
 
     def _apply(self, version: int, batch: DataFrame) -> None:
-        def earlier(table: KeyedTable) -> DataFrame:
-            return join_skewed(table.read(before=version), batch.select("asset_id").distinct(), "asset_id", how="semi")
-
+        touched = batch.select("asset_id").distinct()
         self._appraisals.change(version, batch.distinct())
-        alerts = value_jumps(earlier(self._appraisals).unionByName(batch))
-        self.table.replace(version, earlier(self.table), alerts)
+        alerts = value_jumps(self._appraisals.read(before=version, only=touched).unionByName(batch))
+        self.table.replace(version, self.table.read(before=version, only=touched), alerts)
 
 
 def bursts(updates: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
@@ -121,6 +118,5 @@ class ReviewSessions(UpsertingJob):
         return owned.select("update_id", "client_id", "changed_at", "removed").dropDuplicates(["update_id"])
 
     def _apply(self, version: int, batch: DataFrame) -> None:
-        clients = batch.select("client_id").distinct()
-        known = self.table.read(before=version).join(clients, "client_id", "semi")
+        known = self.table.read(before=version, only=batch.select("client_id").distinct())
         self.table.replace(version, known, united(known.unionByName(bursts(batch))))

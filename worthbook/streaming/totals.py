@@ -10,9 +10,8 @@ from worthbook.functions.money import TOTAL, as_doubles, sum_amounts
 from worthbook.functions.valuation import asset_class
 from worthbook.history.stored import UpdatedAssets
 from worthbook.model import ASSET_SCHEMA, REPORT_SCHEMA, UPDATE_SCHEMA, Terms, schema
-from worthbook.operators.quotes import latest_price
 from worthbook.operators.report import REPORT_KEY, finish_report, report_exposures, valued_totals
-from worthbook.plans.workspace import checkpoint
+from worthbook.plans.joins import broadcast_if_small
 from worthbook.sources.keyed_table import KeyedTable
 from worthbook.streaming.job import UpsertingJob
 
@@ -53,8 +52,8 @@ class LiveReport(UpsertingJob):
         return report_exposures(self._landed(ASSET_SCHEMA), self._stocks, self._terms.as_of)
 
     def _apply(self, version: int, batch: DataFrame) -> None:
-        price = latest_price(self._stocks, self._terms.as_of)
-        totals = valued_totals(batch, self._investors.select(*REPORT_KEY), price, self._terms.rates)
+        clients = self._investors.select(*REPORT_KEY)
+        totals = valued_totals(batch, clients, self._stocks, self._terms)
         self.table.change(version, finish_report(totals))
 
 
@@ -77,8 +76,8 @@ class ClientPositions(UpsertingJob):
         return self._landed(UPDATE_SCHEMA)
 
     def _apply(self, version: int, batch: DataFrame) -> None:
-        moved = checkpoint(_positions(self._assets.apply(version, batch)))
-        before = self.table.read(before=version).join(moved, POSITION_KEY, "semi")
+        moved = broadcast_if_small(_positions(self._assets.apply(version, batch)))
+        before = self.table.read(before=version, only=moved.select(*POSITION_KEY))
         after = (
             before.unionByName(moved)
             .groupBy(*POSITION_KEY)
