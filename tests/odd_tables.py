@@ -19,7 +19,8 @@ from worthbook.sources.tables import TABLE_SCHEMAS
 HOT_CLIENT, HOT_ASSET = 7, 2**40
 
 NAMES = [None, "", " ", "Ada", "ada ", "Zoë", "Zoe\u0308", 'a "b", c', "b\\", "two\nlines", "c\rr"]
-SURNAMES = [None, "", "Lind", "Linds", "Lund", "LUNDE ", "Und", "Oak", "𠮷田", "吉田", "x" * 90, "x" * 91]
+SURNAMES = [None, "", "Lind", "Linds", "Lund", "LUNDE ", "Und", "Oak", "𠮷田", "吉田"]
+SURNAMES += ["x" * 90, "x" * 91]
 CLASSES = 5 * ["Savings", "Cars", "Stocks", "Property"] + [None, "", " cars", "STOCKS", "Art, old"]
 AMOUNTS = [None, 0.0, -250.0, 0.01, 100.0, 100.0, 125.0, 125.01, 500.0, 1.005, 7.125, 12_977_686.5]
 PRICES = [None, 0.0, -1300.0, 19.99, 100.0, 100.0, 125.0, 250.0, 49_000.0, 50_000.0]
@@ -140,5 +141,6 @@ def _quote_files() -> list[tuple]:
         {},
     ]
     pretty = json.dumps(sound, indent=4)
-    bodies = [pretty, json.dumps([1, None, *sound[:2]]), pretty[:200], "[]", "", json.dumps(sound[0])]
+    mixed = json.dumps([1, None, *sound[:2]])
+    bodies = [pretty, mixed, pretty[:200], "[]", "", json.dumps(sound[0])]
     return [(f"quotes_{number}.json", body) for number, body in enumerate(bodies)]

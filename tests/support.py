@@ -113,7 +113,7 @@ def settings(spark: SparkSession, changed: dict[str, str]) -> Iterator[None]:
 
 @contextmanager
 def stop_before_commit(folder: str) -> Iterator[None]:
-    """Expect the block to die after writing data below ``folder``, just before marking it complete."""
+    """Expect the block to die after writing data below ``folder`` but before marking it done."""
     write_text = storage.write_text
 
     def fail_in_folder(spark: SparkSession, path: str, text: str) -> None:
@@ -136,8 +136,10 @@ def run_sql(statement: str, folder: str) -> pa.Table:
         return database.sql(statement).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, statement: str, folder: str, tolerance: float = 0) -> None:
-    """Same columns, types and rows. Doubles must be equal to the bit unless a tolerance is given."""
+def assert_matches_sql(
+    result: DataFrame, statement: str, folder: str, tolerance: float = 0
+) -> None:
+    """Same columns, types and rows. Without a tolerance, doubles must be equal to the bit."""
     actual, expected = result.toArrow(), run_sql(statement, folder)
     assert _columns(actual) == _columns(expected)
     assert actual.num_rows == expected.num_rows

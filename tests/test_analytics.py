@@ -11,7 +11,16 @@ from random import Random
 import pytest
 
 from tests.support import assert_matches_sql, bag, data_dir, run_sql, small_book, table
-from worthbook.analytics import queries, ranking, relations, returns, risk, sampling, scenarios, sketches
+from worthbook.analytics import (
+    queries,
+    ranking,
+    relations,
+    returns,
+    risk,
+    sampling,
+    scenarios,
+    sketches,
+)
 from worthbook.analytics.statements import statement_pages, write_statements
 from worthbook.definitions import sql_definition
 from worthbook.model import ASSET_CLASSES, ASSET_SCHEMA, INVESTOR_SCHEMA, YEAR_END
@@ -42,7 +51,10 @@ def test_the_decisive_falls_hold_every_deepest_one(seed):
     all_falls = [risk.Fall(peak, trough, prices[peak] - prices[trough]) for peak, trough in days]
 
     for units, drift in product([0, 1, 2, 6], range(-7, 8)):
-        ranks = {fall: (drift * fall.days - units * fall.drop, fall.trough, fall.peak) for fall in all_falls}
+        ranks = {
+            fall: (drift * fall.days - units * fall.drop, fall.trough, fall.peak)
+            for fall in all_falls
+        }
         assert min(risk.decisive_falls(prices), key=ranks.get) == min(all_falls, key=ranks.get)
 
 
@@ -86,7 +98,8 @@ def test_statement_pages_list_their_holdings(spark, tmp_path):
 def test_an_audit_point_on_a_boundary_hits_the_asset_that_reaches_it(spark):
     values = [5, 9.99, 0.004, 0.01, 25, -7]
     assets = table(spark, ASSET_SCHEMA, [(n, 1, "", value, None) for n, value in enumerate(values)])
-    assert bag(sampling.audit_sample(assets, interval=10)) == bag([(0, 5, 5, 1), (3, 0.01, 15, 1), (4, 25, 40, 2)])
+    drawn = sampling.audit_sample(assets, interval=10)
+    assert bag(drawn) == bag([(0, 5, 5, 1), (3, 0.01, 15, 1), (4, 25, 40, 2)])
 
 
 def test_duplicates_are_one_edit_apart_anywhere_in_the_surname(spark):
@@ -101,7 +114,7 @@ def test_duplicates_are_one_edit_apart_anywhere_in_the_surname(spark):
         (long + "xx", long + "yy", False),
         (long + long, long + "-" + long, True),
     ]
-    rows = [(2 * n + side, f"name {n}", pair[side]) for n, pair in enumerate(pairs) for side in (0, 1)]
+    rows = [(n, f"name {n // 2}", pairs[n // 2][n % 2]) for n in range(2 * len(pairs))]
     groups = relations.duplicate_client_groups(table(spark, INVESTOR_SCHEMA, rows))
     assert bag(groups) == bag((n, n - n % 2, 2) for n, *_ in rows if pairs[n // 2][2])
 
@@ -116,7 +129,7 @@ def test_distinct_holders_are_close(spark, folder):
 
     estimates = queries.approx_distinct_holders(spark, folder).collect()
 
-    assert bag(row[:3] for row in estimates) == bag((*cell, len(ids)) for cell, ids in owners.items())
+    assert bag(row[:3] for row in estimates) == bag((*cell, len(owners[cell])) for cell in owners)
     for row in estimates:
         assert row.holders == pytest.approx(len(set(owners[row[:2]])), rel=0.05, abs=2)
 
@@ -135,7 +148,10 @@ def test_change_quantiles_are_close_in_rank(spark, folder):
 
 
 def test_heavy_holders_are_found_among_many_light_ones(spark):
-    owner = "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 330 = 1 THEN -2 WHEN id % 1200 = 2 THEN -3 ELSE id END"
+    owner = """
+        CASE WHEN id % 3 = 0 THEN -1 WHEN id % 330 = 1 THEN -2 WHEN id % 1200 = 2 THEN -3
+        ELSE id END
+    """
     assets = spark.range(600_000, numPartitions=7).selectExpr(f"nullif({owner}, 5) AS client_id")
 
     heavy = sketches.heavy_holders(assets).collect()

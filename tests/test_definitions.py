@@ -11,7 +11,7 @@ from worthbook.definitions import sql_definition
 
 QUERIES = ready_made_queries()
 
-# The queries whose definition goes by another name, because it is shared or says nothing of streams.
+# The queries whose definition goes by another name.
 DEFINED_AS = {
     "scan_clients_csv": "loaded_investors",
     "load_investor_files": "loaded_investors",
@@ -107,7 +107,13 @@ def test_on_the_paths_of_large_tables(spark, odd_dir, as_if_large, name):
 
 @pytest.mark.parametrize(
     "name",
-    ["valuation_job", "input_profile", "quote_calendar_gaps", "stock_shock_stress", "transfer_groups"],
+    [
+        "valuation_job",
+        "input_profile",
+        "quote_calendar_gaps",
+        "stock_shock_stress",
+        "transfer_groups",
+    ],
 )
 def test_on_empty_tables(spark, tmp_path, name):
     check(spark, name, write_tables(tmp_path, {}))

@@ -41,7 +41,13 @@ def test_a_delivered_file_loses_its_first_line_and_nothing_else(spark, tmp_path)
     text = '\ufeffId,Name\r\n1,Ada,Lind\r\n\r\nId,Name\r\nx,"a,""b""",\r\n2, c\\ ,d\re,more\n3'
     (tmp_path / "clients.csv").write_bytes(text.encode())
     assert bag(csv_files.read_csv(spark, str(tmp_path), INVESTOR_FILES)) == bag(
-        [(1, "Ada", "Lind"), (None, "Name", None), (None, 'a,"b"', None), (2, " c\\ ", "d\re"), (3, None, None)]
+        [
+            (1, "Ada", "Lind"),
+            (None, "Name", None),
+            (None, 'a,"b"', None),
+            (2, " c\\ ", "d\re"),
+            (3, None, None),
+        ]
     )
 
 
@@ -82,7 +88,9 @@ def test_quotes_are_written_as_one_json_array_per_year(spark, tmp_path):
     assert undated == [{"Date": None, "Stock_Price": 19.99, "News": "", "Interest_Rate": None}]
 
 
-@pytest.mark.parametrize("body", ['[{"News": "a"}, {"News"', '{"News": "a"}', "[{'News': 'a'}]", '[{}] x'])
+@pytest.mark.parametrize(
+    "body", ['[{"News": "a"}, {"News"', '{"News": "a"}', "[{'News': 'a'}]", "[{}] x"]
+)
 def test_only_complete_json_arrays_give_quotes(spark, tmp_path, body):
     (tmp_path / "bad.json").write_text(body)
     (tmp_path / "good.json").write_text('\ufeff [{"News": "kept"}]\r\n', encoding="utf-8")

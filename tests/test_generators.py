@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter
-from datetime import date, timedelta
+from datetime import date
 from itertools import product
 
 import pytest
@@ -44,8 +44,9 @@ def test_assets_need_clients_and_quotes(spark, clients, quotes):
 
 
 def test_asset_draws_are_uniform_and_independent(spark):
-    assets = datasets.generate_assets(spark.range(3), spark.range(2), 24_000, AS_OF, seed=1).collect()
-    cells = Counter((row.client_id, row.asset, (AS_OF - row.date_market_value).days) for row in assets)
+    clients, quotes = spark.range(3), spark.range(2)
+    assets = datasets.generate_assets(clients, quotes, 24_000, AS_OF, seed=1).collect()
+    cells = Counter((owner, asset, (AS_OF - day).days) for _, owner, asset, _, day in assets)
     values = [row.market_value for row in assets if row.asset != "Stocks"]
 
     assert sorted(row.asset_id for row in assets) == list(range(1, 24_001))
@@ -86,7 +87,7 @@ def test_quotes_sized_like_a_book(spark, odd_dir):
     days = {row.quote_date for row in read_book(spark, odd_dir).stocks.collect()} - {None}
     quotes = sorted(queries.generate_stocks(spark, odd_dir).collect(), reverse=True)
 
-    assert [quote.quote_date for quote in quotes] == [AS_OF - timedelta(n) for n in range(len(days))]
+    assert [(AS_OF - quote.quote_date).days for quote in quotes] == list(range(len(days)))
     assert {quote.news for quote in quotes} == set(datasets.NEWS)
     for age, (_, price, _, rate) in enumerate(quotes):
         assert price in {50_000 + age * step for step in range(-1_000, 1_001)}
@@ -100,13 +101,16 @@ def test_a_generated_book_is_valued_as_a_loop_would(spark, odd_dir):
     sizes = spark.range(len(clients)), spark.range(len(prices))
     rates = {"Savings": -0.00003, "Cars": -0.004, "Property": 0.0015}
     bases, currents = Counter(), Counter()
-    for _, owner, asset, value, day in datasets.generate_assets(*sizes, count, AS_OF, queries.SEED).collect():
+    assets = datasets.generate_assets(*sizes, count, AS_OF, queries.SEED)
+    for _, owner, asset, value, day in assets.collect():
         if day in prices:
             bases[clients[owner]] += value or prices[day]
-            currents[clients[owner]] += value * (1 + rates[asset] * (AS_OF - day).days) if value else 50_000
+            worth = value * (1 + rates[asset] * (AS_OF - day).days) if value else 50_000
+            currents[clients[owner]] += worth
 
     report = queries.generate_and_value(spark, odd_dir).collect()
 
     assert count == read_book(spark, odd_dir).assets.count()
     assert {row[:3]: row.market_value for row in report} == bases
-    assert {row[:3]: row.current_market_value for row in report} == pytest.approx(currents, abs=0.0051)
+    reported = {row[:3]: row.current_market_value for row in report}
+    assert reported == pytest.approx(currents, abs=0.0051)

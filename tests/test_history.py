@@ -18,7 +18,8 @@ def batch(spark, *updates):
 def test_late_and_repeated_updates_change_nothing(spark, tmp_path):
     register = StoredRegister(spark, str(tmp_path))
     register.create(table(spark, ASSET_SCHEMA, [(n, 1, "Cars", 1, DAY) for n in (1, 2, 3)]))
-    newer = batch(spark, update(5, 1, 10, 50), update(6, 2, 10, removed=True), update(7, 4, 10, removed=True))
+    removals = [update(6, 2, 10, removed=True), update(7, 4, 10, removed=True)]
+    newer = batch(spark, update(5, 1, 10, 50), *removals)
     older = batch(spark, update(4, 1, 10, 40), update(8, 2, 9), update(9, 4, 9))
 
     for version, updates in [(1, newer), (2, older), (2, older), (3, newer)]:

@@ -74,9 +74,12 @@ def test_generated_files_survive_loading_and_exporting(spark, run, tmp_path):
 
 def test_quarantine_splits_the_records(spark, run, inputs, tmp_path):
     run(f"quarantine {inputs} --output @/out")
-    accepted, rejected = (spark.read.parquet(f"{tmp_path}/out/{name}") for name in ("accepted", "rejected"))
+    accepted = spark.read.parquet(f"{tmp_path}/out/accepted")
+    rejected = spark.read.parquet(f"{tmp_path}/out/rejected")
     assert accepted.collect() == [(1, 1, "Cars", 1000.0, date(2024, 12, 21))]
-    assert rejected.collect() == [(f"file:{tmp_path}/a.csv", 3, "2,1,Cars,n/a,2024-12-21", "market_value")]
+    assert rejected.collect() == [
+        (f"file:{tmp_path}/a.csv", 3, "2,1,Cars,n/a,2024-12-21", "market_value")
+    ]
 
 
 def test_commands_on_the_change_log(spark, run, odd_dir, tmp_path):
@@ -89,7 +92,7 @@ def test_commands_on_the_change_log(spark, run, odd_dir, tmp_path):
 
     assert StoredRegister(spark, f"{tmp_path}/register").read().where("asset_id = -5").count() == 1
     assert DailyActivity(spark, f"{tmp_path}/batch", f"{tmp_path}/activity").read().count() == 1
-    fitted = {row.asset: row.daily_rate for row in spark.read.parquet(f"{tmp_path}/fitted").collect()}
+    fitted = dict(spark.read.parquet(f"{tmp_path}/fitted").select("asset", "daily_rate").collect())
     assert json.loads((tmp_path / "rates.json").read_text()) == pytest.approx(
         {
             "inflation": -fitted["Savings"],

@@ -33,7 +33,8 @@ def test_every_version_matches_a_dictionary(spark, stored, tmp_path):
 
 def test_replacing_writes_only_the_difference(spark, stored, tmp_path):
     stored.create(table(spark, SCHEMA, [(1, 1), (2, 2), (3, 3), (4, 4)]))
-    stored.replace(1, stored.read().where("key < 4"), table(spark, SCHEMA, [(1, 1), (2, 20), (5, 5)]))
+    new_rows = table(spark, SCHEMA, [(1, 1), (2, 20), (5, 5)])
+    stored.replace(1, stored.read().where("key < 4"), new_rows)
 
     (written,) = tmp_path.glob("*-changes-*")
     assert bag(stored.read()) == bag([(1, 1), (2, 20), (4, 4), (5, 5)])
@@ -50,3 +51,9 @@ def test_a_version_counts_once_and_only_when_it_is_complete(spark, stored):
     stored.change(1, table(spark, SCHEMA, [(1, 4)]))
     stored.create(table(spark, SCHEMA, [(9, 9)]))
     assert stored.read().collect() == [(1, 3)]
+
+
+@pytest.mark.parametrize("version", [0, 2])
+def test_a_version_out_of_turn_is_refused(spark, stored, version):
+    with pytest.raises(ValueError, match="expects version 1"):
+        stored.change(version, table(spark, SCHEMA, [(1, 1)]))

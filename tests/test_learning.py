@@ -45,7 +45,8 @@ def test_a_saved_model_predicts_as_the_fitted_one(spark, tmp_path):
     AppraisalModel.fit(table(spark, columns, [("Cars", 10, 100, 90)])).save(str(tmp_path))
     later = table(spark, columns, [("Cars", 20, 100, None), ("Savings", 20, 100, None)])
     predicted = AppraisalModel.load(spark, str(tmp_path)).predict(later)
-    assert dict(predicted.select("asset", "predicted_value").collect()) == pytest.approx({"Cars": 81, "Savings": 100})
+    values = dict(predicted.select("asset", "predicted_value").collect())
+    assert values == pytest.approx({"Cars": 81, "Savings": 100})
 
 
 def test_appraisals_are_predicted_better_than_by_the_configured_rates(spark):
@@ -57,7 +58,8 @@ def test_appraisals_are_predicted_better_than_by_the_configured_rates(spark):
 
     assert len(rows) >= 1_000
     assert error(rows.predicted_value) <= 0.9 * error(rows.previous_value)
-    assert error(rows.predicted_value) <= 0.9 * error(rows.previous_value * (1 + rates * rows.elapsed_days))
+    configured = rows.previous_value * (1 + rates * rows.elapsed_days)
+    assert error(rows.predicted_value) <= 0.9 * error(configured)
 
 
 def test_classes_are_inferred_better_than_by_the_commonest(spark):
@@ -71,13 +73,16 @@ def test_classes_are_inferred_better_than_by_the_commonest(spark):
 def test_values_are_estimated_better_than_by_the_class_median(spark):
     rows = queries.impute_market_values(spark, data_dir("sf0.01")).toArrow().to_pandas()
     rows = rows[rows.market_value > 0]
-    training = sql_frame("SELECT DISTINCT * FROM assets WHERE market_value > 0 AND date_market_value < '2024-12-01'")
+    training = sql_frame(
+        "SELECT DISTINCT * FROM assets WHERE market_value > 0 AND date_market_value < '2024-12-01'"
+    )
+    medians = training.groupby("asset").market_value.median()
 
     def error(estimate):
         return np.log(estimate / rows.market_value).abs().mean()
 
     assert len(rows) >= 5_000
-    assert error(rows.estimated_value) <= 0.97 * error(rows.asset.map(training.groupby("asset").market_value.median()))
+    assert error(rows.estimated_value) <= 0.97 * error(rows.asset.map(medians))
 
 
 def test_disposals_are_ranked_better_than_by_class_alone(spark):
@@ -101,7 +106,8 @@ def test_disposals_are_ranked_better_than_by_class_alone(spark):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_segments_are_a_settled_clustering(spark, odd_dir, scale):
-    rows = queries.client_segments(spark, odd_dir if scale == "odd" else data_dir(scale)).toArrow().to_pandas()
+    folder = odd_dir if scale == "odd" else data_dir(scale)
+    rows = queries.client_segments(spark, folder).toArrow().to_pandas()
     shares = rows[list(SHARES)]
 
     def cost(groups):
@@ -114,12 +120,13 @@ def test_segments_are_a_settled_clustering(spark, odd_dir, scale):
 
 
 def test_segment_shares_are_those_of_the_positive_bases(spark, odd_dir):
-    shares = ", ".join(f"sum(if(asset = '{name}', basis, 0)) / sum(basis)" for name in ASSET_CLASSES)
+    shares = ",".join(f"sum(if(asset = '{name}', basis, 0)) / sum(basis)" for name in ASSET_CLASSES)
     expected = f"""
         SELECT client_id, {shares} FROM ({sql_definition("year_end_holdings")})
         WHERE basis > 0 AND asset IN {ASSET_CLASSES} GROUP BY client_id
     """
-    assert bag(queries.client_segments(spark, odd_dir).drop("segment")) == sql_rows(expected, odd_dir)
+    segmented = queries.client_segments(spark, odd_dir)
+    assert bag(segmented.drop("segment")) == sql_rows(expected, odd_dir)
 
 
 @pytest.fixture(scope="module")
@@ -139,11 +146,13 @@ def test_value_estimates_cover_odd_rows_and_ignore_the_answers(spark, odd_dir, o
         SELECT DISTINCT * FROM assets WHERE asset IN ('Savings', 'Cars', 'Property')
         AND (market_value > 0 AND date_market_value < '2024-12-01') IS NOT TRUE
     """
-    rows, other_rows = (queries.impute_market_values(spark, each).collect() for each in (odd_dir, other_answers_dir))
+    rows = queries.impute_market_values(spark, odd_dir).collect()
+    other_rows = queries.impute_market_values(spark, other_answers_dir).collect()
 
     assert bag(row[:-1] for row in rows) == sql_rows(asked, odd_dir)
     assert all(0 < row.estimated_value < math.inf for row in rows)
-    assert {row[:3]: row[-1] for row in rows} == pytest.approx({row[:3]: row[-1] for row in other_rows})
+    other_estimates = {row[:3]: row.estimated_value for row in other_rows}
+    assert {row[:3]: row.estimated_value for row in rows} == pytest.approx(other_estimates)
 
 
 def test_class_suggestions_cover_odd_rows_and_ignore_the_answers(spark, tmp_path):
@@ -171,9 +180,11 @@ def test_later_updates_affect_neither_scores_nor_appraisal_rates(spark, odd_dir,
     folders = odd_dir, write_tables(tmp_path, tables)
 
     scores, other_scores = (queries.disposal_propensity(spark, each).collect() for each in folders)
-    predictions, more_predictions = (bag(queries.predict_next_appraisal(spark, each)) for each in folders)
+    predictions, more_predictions = (
+        bag(queries.predict_next_appraisal(spark, each)) for each in folders
+    )
 
-    assert sum(row.removed_later for row in other_scores) == sum(row.removed_later for row in scores) + 1
+    assert sum(row[-1] for row in other_scores) == sum(row[-1] for row in scores) + 1
     assert dict(row[:2] for row in scores) == pytest.approx(dict(row[:2] for row in other_scores))
     assert predictions and predictions < more_predictions
 
@@ -196,7 +207,11 @@ def test_the_price_model_learns_mean_reversion_and_its_interval_holds(spark):
 
 
 def test_a_forecast_moves_rated_classes_by_their_rates_and_stocks_by_the_model(spark):
-    assets = [(1, 1, "Cars", 1_000, TODAY), (2, 1, "Stocks", None, TODAY), (3, 2, "Cars", 100, TODAY)]
+    assets = [
+        (1, 1, "Cars", 1_000, TODAY),
+        (2, 1, "Stocks", None, TODAY),
+        (3, 2, "Cars", 100, TODAY),
+    ]
     book = small_book(spark, [(1, "", ""), (2, "", "")], assets, [(TODAY, 50)])
     doubling = forecast.PriceModel(30, math.log(2), [0, 0, 0], [-math.log(4), math.log(3)])
 

@@ -19,7 +19,8 @@ def test_conversions_round_as_the_amount_is_written(spark):
     amounts += [round(random.uniform(-1, 1) * 10 ** (n % 14), n % 7) for n in range(3000)]
     rows = table(spark, "amount double", [(amount,) for amount in amounts])
 
-    for amount, cents, units in rows.select("amount", to_cents("amount"), to_units("amount")).collect():
+    converted = rows.select("amount", to_cents("amount"), to_units("amount"))
+    for amount, cents, units in converted.collect():
         assert cents == float(rounded(amount, 2))
         assert units == rounded(amount, 4) * 10_000
 
@@ -37,5 +38,5 @@ def test_sums_beyond_64_bits_are_exact(spark):
 
 def test_sums_over_nothing(spark):
     rows = table(spark, "amount double", [(None,), (0.1,)]).withColumn("units", to_units("amount"))
-    sums = [sum_units("units", where="amount > 1"), sum_amounts("amount", "amount > 1"), F.count("*")]
-    assert rows.agg(*sums).first() == (None, 0, 2)
+    sums = [sum_units("units", where="amount > 1"), sum_amounts("amount", "amount > 1")]
+    assert rows.agg(*sums, F.count("*")).first() == (None, 0, 2)

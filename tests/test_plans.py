@@ -30,7 +30,8 @@ def skewed(spark, rows=60_000):
 @pytest.mark.parametrize("groups", [WholeGroups, SlicedGroups])
 def test_windows_match_a_loop_over_each_group(spark, as_if_large, groups):
     random = Random(0)
-    rows = [(random.choice([1, 1, 1, None, 2, n + 9]), n, random.randint(-9, 9)) for n in range(500)]
+    keys = [random.choice([1, 1, 1, None, 2, n + 9]) for n in range(500)]
+    rows = [(key, n, random.randint(-9, 9)) for n, key in enumerate(keys)]
     expected = []
     for key in {key for key, *_ in rows}:
         own = [row for row in rows if row[0] == key]

@@ -8,7 +8,12 @@ from pyspark.sql import types as T
 from tests.support import bag, small_book, table
 from worthbook.model import Book
 from worthbook.quality.quarantine import validate_asset_lines
-from worthbook.quality.regression import SchemaMismatch, check_schema, compare_with_stored, store_expected
+from worthbook.quality.regression import (
+    SchemaMismatch,
+    check_schema,
+    compare_with_stored,
+    store_expected,
+)
 from worthbook.quality.repairs import cleansed_assets
 from worthbook.sources.tables import read_book, read_table
 
@@ -29,10 +34,13 @@ def test_changed_new_and_doubled_rows_fail(spark, tmp_path):
     comparison = compare_with_stored(table(spark, COLUMNS, ROWS[1:] + unexpected), str(tmp_path))
 
     assert not comparison.passed
-    assert bag(comparison.differences) == bag([(*ROWS[0], "expected"), *[(*row, "actual") for row in unexpected]])
+    sides = [(*ROWS[0], "expected"), *[(*row, "actual") for row in unexpected]]
+    assert bag(comparison.differences) == bag(sides)
 
 
-@pytest.mark.parametrize("columns", ["a int", "b int, a int", "a int, b long", "a int, b int NOT NULL"])
+@pytest.mark.parametrize(
+    "columns", ["a int", "b int, a int", "a int, b long", "a int, b int NOT NULL"]
+)
 def test_schemas_must_agree_in_everything(spark, columns):
     with pytest.raises(SchemaMismatch):
         check_schema(T.StructType.fromDDL("a int, b int"), T.StructType.fromDDL(columns))

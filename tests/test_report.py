@@ -62,7 +62,7 @@ def test_a_worked_book(spark):
 
 
 CASES = {
-    "unknown class is a total loss": ([("Art", 100, 0), ("Savings", 100, 0)], (200, 100, -100, -50)),
+    "an unknown class is lost": ([("Art", 100, 0), ("Savings", 100, 0)], (200, 100, -100, -50)),
     "classes match exactly": ([("savings", 100, 0), (None, 1, 0)], (101, None, None, None)),
     "a stock's own value is ignored": ([("Stocks", 1, 0)], (200, 200, 0, 0)),
     "a car reaches zero": ([("Cars", 1000, 250)], (1000, 0, -1000, -100)),
@@ -72,7 +72,10 @@ CASES = {
     "half a cent rounds up": ([("Savings", 500, 1)], (500, 499.99, -0.01, -0.002)),
     "half a cent rounds away from zero": ([("Savings", -500, 1)], (-500, -499.99, 0.01, -0.002)),
     "inputs round to cents": ([("Savings", 1.005, 0)] * 2, (2.02, 2.02, 0, 0)),
-    "a tied percentage": ([("Savings", 19500, 0), ("Savings", 500, 1)], (20000, 19999.99, -0.01, -0.0001)),
+    "a tied percentage rounds away from zero": (
+        [("Savings", 19500, 0), ("Savings", 500, 1)],
+        (20000, 19999.99, -0.01, -0.0001),
+    ),
     "zero basis": ([("Cars", 0, 5)], (0, 0, 0, None)),
     "no value": ([("Cars", None, 5)], (None, None, None, None)),
 }
@@ -85,7 +88,8 @@ def test_one_portfolio(spark, holdings, expected):
 
 def test_day_and_rates_are_parameters(spark):
     terms = Terms(ago(-20), Rates(property_revaluation=0.000000123456))
-    assert measures(spark, [("Property", 1e9, 0)], terms=terms) == [(1e9, 1000002469.12, 2469.12, 0.0002)]
+    found = measures(spark, [("Property", 1e9, 0)], terms=terms)
+    assert found == [(1e9, 1000002469.12, 2469.12, 0.0002)]
 
 
 def test_the_default_day_is_today():
@@ -93,7 +97,8 @@ def test_the_default_day_is_today():
 
 
 def test_the_latest_price_is_the_newest_known_and_the_highest(spark):
-    prices = [(ago(9), 100), (ago(-1), 999), (ago(2), 150), (ago(2), 160), (ago(1), None), (None, 5)]
+    prices = [(ago(9), 100), (ago(2), 150), (ago(2), 160)]
+    prices += [(ago(-1), 999), (ago(1), None), (None, 5)]
     assert measures(spark, [("Stocks", None, 9)], prices) == [(100, 160, 60, 60)]
 
 

@@ -1,5 +1,6 @@
 """What the streams' tables show between deliveries, and after a stop in the middle of a batch."""
 
+import os
 from datetime import date
 
 import pytest
@@ -50,6 +51,8 @@ def test_the_live_report_counts_every_asset_once(spark, folders, tmp_path):
     report = deliver(job, car, (2, 1, "Stocks", None, DAY), schema=ASSET_SCHEMA, with_stop=True)
 
     assert report.collect() == [(1, "Ada", None, 27, 27, 0, 0)]
+    with pytest.raises(ValueError, match="is valued on"):
+        LiveReport(spark, *folders, investors, stocks, Terms(date(2025, 1, 2))).catch_up()
 
 
 def test_positions_take_back_what_is_transferred_or_removed(spark, folders):
@@ -58,7 +61,8 @@ def test_positions_take_back_what_is_transferred_or_removed(spark, folders):
 
     moved = deliver(job, update(5, 1, 10, 7, client_id=2), with_stop=True)
     assert bag(moved) == bag([(2, "Cars", 1, 7), (3, "Other", 1, 0)])
-    assert deliver(job, update(6, 1, 9), update(7, 2, 9, removed=True)).collect() == [(2, "Cars", 1, 7)]
+    remaining = deliver(job, update(6, 1, 9), update(7, 2, 9, removed=True))
+    assert remaining.collect() == [(2, "Cars", 1, 7)]
 
 
 def test_activity_ignores_copies_across_deliveries(spark, folders):
@@ -70,7 +74,8 @@ def test_activity_ignores_copies_across_deliveries(spark, folders):
 
 def test_a_late_update_withdraws_or_corrects_an_alert(spark, folders):
     job, shown = ValueJumpAlerts(spark, *folders), ["previous_update_id", "update_id"]
-    first = [update(1, 1, 0, 100), update(2, 1, 20, 150), update(3, 2, 0, 100), update(4, 2, 20, 200)]
+    first = [update(1, 1, 0, 100), update(2, 1, 20, 150)]
+    first += [update(3, 2, 0, 100), update(4, 2, 20, 200)]
     assert bag(deliver(job, *first).select(*shown)) == bag([(1, 2), (3, 4)])
 
     alerts = deliver(job, update(5, 1, 10, 125), update(6, 2, 10, 110), first[1], with_stop=True)
@@ -84,19 +89,26 @@ def test_a_late_update_unites_two_sessions(spark, folders):
 
     sessions = deliver(job, update(4, 2, 40, removed=True), update(2, 1, 70), with_stop=True)
 
-    assert bag(sessions) == bag([(1, at_minute(10), at_minute(70), 3, 1), (1, at_minute(101), at_minute(101), 1, 0)])
+    assert sorted(sessions.collect()) == [
+        (1, at_minute(10), at_minute(70), 3, 1),
+        (1, at_minute(101), at_minute(101), 1, 0),
+    ]
 
 
-def test_each_file_is_loaded_once(spark, folders, tmp_path):
+def test_each_file_is_loaded_once_however_old_its_time_stamp(spark, folders, tmp_path):
     job = AssetFileIntake(spark, *folders)
     (tmp_path / "landing" / "a b+.csv").write_text("header\n1,1,Cars,2.5,2025-01-01\n,1,Cars,1,\n")
     job.catch_up()
     forget_last_batch(tmp_path)
     (tmp_path / "landing" / "empty.csv").write_text("header\n")
     (tmp_path / "landing" / "later.csv").write_text("header\n2,1,Stocks,,2025-01-01\n")
+    os.utime(tmp_path / "landing" / "later.csv", (86_400, 86_400))
     job.catch_up()
 
-    assert bag(job.control_totals()) == bag([("a b+.csv", 2, 1, 3.5, DAY, DAY), ("later.csv", 1, 0, 0, DAY, DAY)])
+    assert sorted(job.control_totals().collect()) == [
+        ("a b+.csv", 2, 1, 3.5, DAY, DAY),
+        ("later.csv", 1, 0, 0, DAY, DAY),
+    ]
 
 
 def test_a_holding_waits_for_its_quote_and_a_quote_for_its_holdings(spark, folders, tmp_path):
@@ -104,7 +116,8 @@ def test_a_holding_waits_for_its_quote_and_a_quote_for_its_holdings(spark, folde
     (tmp_path / "quotes").mkdir()
     assert deliver(job, (1, None, "Stocks", 9, DAY), schema=ASSET_SCHEMA).isEmpty()
 
-    table(spark, QUOTE_SCHEMA, [(DAY, 7, None, None)]).write.mode("append").parquet(job.quote_landing)
+    quote = table(spark, QUOTE_SCHEMA, [(DAY, 7, None, None)])
+    quote.write.mode("append").parquet(job.quote_landing)
     job.catch_up()
     assert job.read().collect() == [(1, None, DAY, 7)]
 

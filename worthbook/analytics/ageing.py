@@ -97,13 +97,14 @@ def stale_valuations(assets: DataFrame, as_of: date) -> DataFrame:
         subset=["asset_id", "client_id", "date_market_value"]
     )
     newest_first = [F.desc("date_market_value"), F.desc_nulls_last("market_value"), "client_id"]
+    value_by_age = {name: sum_amounts("market_value", ages) for name, ages in AGE_BANDS.items()}
     return (
         with_age(first_per_group(appraised, ["asset_id"], newest_first), as_of)
         .groupBy("client_id")
         .agg(
             F.count("*").alias("asset_count"),
             F.count_if(F.col("age_days") > STALE_AFTER_DAYS).alias("stale_count"),
-            *as_doubles(**{name: sum_amounts("market_value", ages) for name, ages in AGE_BANDS.items()}),
+            *as_doubles(**value_by_age),
             F.min(F.struct("date_market_value", "asset_id"))["asset_id"].alias("oldest_asset_id"),
             F.max("age_days").alias("oldest_days"),
         )

@@ -120,7 +120,9 @@ def news_day_outcomes(book: Book, as_of: date) -> DataFrame:
         book.assets.where(F.col("asset") == STOCKS), listings(book.investors), "client_id"
     )
     per_date = stock_holdings.groupBy("date_market_value").agg(F.sum("listings").alias("units"))
-    quoted = with_quote(per_date, book.stocks).withColumn("basis", to_cents("stock_price").cast(AMOUNT))
+    quoted = with_quote(per_date, book.stocks).withColumn(
+        "basis", to_cents("stock_price").cast(AMOUNT)
+    )
 
     units, basis, latest = F.col("units"), F.col("basis"), F.col("latest")
     gain = 100 * (latest.cast("double") / basis.cast("double") - 1)

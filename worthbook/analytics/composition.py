@@ -85,6 +85,7 @@ def largest_holdings(book: Book, terms: Terms, count: int = 3) -> DataFrame:
     best = top_per_group(valuable, ["client_id"], best_first, count)
     totals = valuable.groupBy("client_id").agg(F.sum(value).alias("total"))
     copy = F.explode(F.sequence(F.lit(1), F.least(times, F.lit(count))))
+    share = value.cast("double") / (F.col("total").cast("double") * times)
     return (
         best.join(totals.join(listings(book.investors), "client_id"), "client_id")
         .withColumn("copy", copy)
@@ -96,6 +97,6 @@ def largest_holdings(book: Book, terms: Terms, count: int = 3) -> DataFrame:
             "asset_id",
             "asset",
             *as_doubles("current_market_value"),
-            (value.cast("double") / (F.col("total").cast("double") * times)).alias("portfolio_share"),
+            share.alias("portfolio_share"),
         )
     )

@@ -22,29 +22,17 @@ def top_movers(book: Book, terms: Terms, count: int = 100) -> DataFrame:
         .withColumn("direction", F.when(change > 0, "gain").when(change < 0, "loss"))
     )
     biggest = top_per_group(movers, ["direction"], [F.abs(change).desc(), "client_id"], count)
-    return biggest.where(change != 0).select(
-        "direction", "place", "client_id", *as_doubles(market_value=F.col("basis"), value_change=change)
-    )
+    amounts = as_doubles(market_value=F.col("basis"), value_change=change)
+    return biggest.where(change != 0).select("direction", "place", "client_id", *amounts)
 
 
 def wealth_ranking(book: Book, terms: Terms) -> DataFrame:
     """Every client's rank by basis and by current value, in cents; equal amounts share a rank."""
-    totals = checkpoint(
-        client_exposures(book, terms).select(
-            "client_id", *[round_to_cents(F.col(name)).alias(name) for name in ("basis", "current")]
-        )
-    )
-    # Both rankings come from one sort of the distinct amounts, so mass ties cost nothing.
-    amounts = totals.unpivot([], ["basis", "current"], "measure", "amount").groupBy("measure", "amount")
-    ranks = SlicedGroups(["measure"], [F.desc("amount")]).with_sums(amounts.count(), clients=F.col("count"))
-    ranked = totals
-    for measure in ("basis", "current"):
-        rank = ranks.where(F.col("measure") == measure).select(
-            F.col("amount").alias(measure),
-            (F.col("running_clients") - F.col("count") + 1).alias(f"{measure}_rank"),
-        )
-        ranked = join_skewed(ranked, rank, measure)
-    return ranked.withColumn("clients", totals.agg(F.count("*")).scalar()).select(
+    measures = ["basis", "current"]
+    in_cents = [round_to_cents(F.col(name)).alias(name) for name in measures]
+    totals = checkpoint(client_exposures(book, terms).select("client_id", *in_cents))
+    ranked = _with_ranks(totals, measures).withColumn("clients", totals.agg(F.count("*")).scalar())
+    return ranked.select(
         "client_id",
         *as_doubles(market_value=F.col("basis"), current_market_value=F.col("current")),
         "basis_rank",
@@ -54,32 +42,41 @@ def wealth_ranking(book: Book, terms: Terms) -> DataFrame:
     )
 
 
+def _with_ranks(totals: DataFrame, measures: list[str]) -> DataFrame:
+    """Add ``<measure>_rank``. One sort of the distinct amounts serves all measures and all ties."""
+    amounts = totals.unpivot([], measures, "measure", "amount").groupBy("measure", "amount").count()
+    richest_first = SlicedGroups(["measure"], [F.desc("amount")])
+    counted = richest_first.with_sums(amounts, clients=F.col("count"))
+    rank = F.col("running_clients") - F.col("count") + 1
+    for measure in measures:
+        ranks = counted.where(F.col("measure") == measure).select("amount", rank)
+        totals = join_skewed(totals, ranks.toDF(measure, f"{measure}_rank"), measure)
+    return totals
+
+
 def wealth_concentration(book: Book, terms: Terms) -> DataFrame:
     """For each class and for all together: how unevenly positive wealth is spread over clients.
 
     The Gini coefficient is defined over all pairs of clients, but follows from their ranks.
     """
-    values = client_class_values(book, terms).select(
-        *[F.col(of_class(name, "value")).cast(VALUE).alias(name) for name in ASSET_CLASSES],
-        F.col("current").cast(VALUE).alias(ALL),
-    )
+    columns = {name: of_class(name, "value") for name in ASSET_CLASSES} | {ALL: "current"}
+    parts = [
+        F.struct(F.lit(asset).alias("asset"), F.col(column).cast(VALUE).alias("wealth"))
+        for asset, column in columns.items()
+    ]
     wealth, place, owners = F.col("wealth"), F.col("running_owners"), F.col("total_owners")
-    by_name = F.create_map(*[part for name in values.columns for part in (F.lit(name), F.col(name))])
-    positive = values.select(F.explode(by_name).alias("asset", "wealth")).where(wealth > 0)
+    positive = client_class_values(book, terms).select(F.inline(F.array(*parts))).where(wealth > 0)
+    placed = SlicedGroups(["asset"], [wealth.desc()]).with_sums(positive, owners=F.lit(1))
+
     total = F.sum(wealth).cast("double")
     top_percent = F.sum(F.when(100 * (place - 1) < owners, wealth))
     half_of_differences = F.sum(wealth * (owners + 1 - 2 * place))
-    return (
-        SlicedGroups(["asset"], [wealth.desc()])
-        .with_sums(positive, owners=F.lit(1))
-        .groupBy("asset")
-        .agg(
-            F.count("*").alias("owners"),
-            total.alias("total_value"),
-            (F.max(wealth).cast("double") / total).alias("largest_share"),
-            (top_percent.cast("double") / total).alias("top_percent_share"),
-            (half_of_differences.cast("double") / (F.count("*") * total)).alias("gini"),
-        )
+    return placed.groupBy("asset").agg(
+        F.count("*").alias("owners"),
+        total.alias("total_value"),
+        (F.max(wealth).cast("double") / total).alias("largest_share"),
+        (top_percent.cast("double") / total).alias("top_percent_share"),
+        (half_of_differences.cast("double") / (F.count("*") * total)).alias("gini"),
     )
 
 

@@ -53,7 +53,7 @@ def duplicate_client_groups(investors: DataFrame) -> DataFrame:
     sizes = roots.groupBy("root").agg((F.count("*") + 1).alias("group_size"))
     leaders = sizes.select(F.col("root").alias("node"), "root", "group_size")
     members = join_skewed(roots, sizes, "root").unionByName(leaders)
-    return members.toDF("client_id", "group_id", "group_size")
+    return members.selectExpr("node AS client_id", "root AS group_id", "group_size")
 
 
 def _with_a_near_spelling(spellings: DataFrame) -> DataFrame:

@@ -23,33 +23,43 @@ _TOLERANCE = 1e-13
 def implied_daily_returns(book: Book, terms: Terms) -> DataFrame:
     """For each client, the daily factor that compounds the bases into their current value.
 
-    Holdings count if their basis and age are positive. The factor is null if it is implausible. A
-    client's bases are summed by age first, so the calendar bounds what is gathered for one client.
+    Holdings count if their basis and age are positive. The factor is null if it is implausible.
     """
     aged = valued_assets(book, terms.as_of, positive_basis).where(F.col("age_days") > 0)
-    totals = with_current_value(sum_per_client(aged, book.investors, *exposure_sums()), book.stocks, terms)
-    deposits = (
-        aged.groupBy("client_id", "age_days")
-        .agg(F.sum(F.col("basis_units") / UNITS_PER_AMOUNT).alias("amount"))
-        .groupBy("client_id")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("age_days", "amount"))).alias("deposits"),
-            F.sum("amount").alias("deposited"),
-            (F.sum(F.col("amount") * F.col("age_days")) / F.sum("amount")).alias("mean_age"),
-        )
-    )
+    totals = sum_per_client(aged, book.investors, *exposure_sums())
     log_growth, factor = F.col("log_growth"), F.col("factor")
-    log_factor = _solve(F.col("deposits"), F.log("deposited") + log_growth, log_growth / F.col("mean_age"))
+    log_factor = _solve(
+        deposits=F.col("deposits"),
+        log_target=F.log("deposited") + log_growth,
+        start=log_growth / F.col("mean_age"),
+    )
     low, high = PLAUSIBLE_FACTORS
+    is_plausible = factor.between(low - _TOLERANCE, high + _TOLERANCE)
     return (
-        totals.join(deposits, "client_id")
-        .withColumn("log_growth", F.log(F.col("current").cast("double") / F.col("basis").cast("double")))
+        with_current_value(totals, book.stocks, terms)
+        .join(_deposits(aged), "client_id")
+        .withColumn("log_growth", F.expr("ln(double(current) / double(basis))"))
         .withColumn("factor", F.exp(log_factor))
         .select(
             "client_id",
             "holdings",
             *as_doubles(current_market_value=F.col("current")),
-            F.when(factor.between(low - _TOLERANCE, high + _TOLERANCE), factor).alias("daily_factor"),
+            F.when(is_plausible, factor).alias("daily_factor"),
+        )
+    )
+
+
+def _deposits(aged: DataFrame) -> DataFrame:
+    """Each owner's bases summed by age, so that the calendar bounds the length of the list."""
+    amount = F.col("amount")
+    return (
+        aged.groupBy("client_id", "age_days")
+        .agg(F.sum(F.col("basis_units") / UNITS_PER_AMOUNT).alias("amount"))
+        .groupBy("client_id")
+        .agg(
+            F.sort_array(F.collect_list(F.struct("age_days", amount))).alias("deposits"),
+            F.sum(amount).alias("deposited"),
+            (F.sum(amount * F.col("age_days")) / F.sum(amount)).alias("mean_age"),
         )
     )
 
@@ -58,7 +68,7 @@ def _solve(deposits: Column, log_target: Column, start: Column) -> Column:
     """The ``x`` with ``log(sum(amount * exp(x * age_days))) = log_target``; null for a null start.
 
     The left side rises and is convex, so Newton's method converges from anywhere, and fast from the
-    rate that the mean age suggests. Exponents are taken relative to the largest, lest they overflow.
+    rate that the mean age suggests. Taking exponents relative to the largest avoids overflow.
     """
     youngest, oldest = (F.element_at(deposits, end)["age_days"] for end in (1, -1))
 

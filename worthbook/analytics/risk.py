@@ -13,7 +13,7 @@ from datetime import date, timedelta
 from decimal import Decimal
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from worthbook.functions.money import AMOUNT, TOTAL, VALUE, as_doubles
@@ -48,8 +48,9 @@ def decisive_falls(prices: Sequence[Decimal]) -> list[Fall]:
     """
     hull: list[Fall] = []
     for days in range(len(prices)):
-        falls = (Fall(at, at + days, prices[at] - prices[at + days]) for at in range(len(prices) - days))
-        deepest = max(falls, key=lambda fall: fall.drop)
+        drops = [earlier - later for earlier, later in zip(prices, prices[days:])]
+        peak = drops.index(max(drops))
+        deepest = Fall(peak, peak + days, drops[peak])
         while len(hull) > 1 and _lies_below(hull[-1], hull[-2], deepest):
             hull.pop()
         hull.append(deepest)
@@ -62,9 +63,10 @@ def _lies_below(point: Fall, left: Fall, right: Fall) -> bool:
 
 
 def drawdowns(book: Book, first_day: date, terms: Terms) -> DataFrame:
-    """Each client's deepest fall from ``first_day`` to the valuation day, for what was held at first.
+    """Each client's deepest fall in value between ``first_day`` and the valuation day.
 
-    Of equal falls, the one with the earliest trough counts, then the one with the earliest peak.
+    Only what was held on the first day counts. Of equal falls, the one with the earliest trough is
+    taken, then the one with the earliest peak.
     """
     prices = price_history(book.stocks, first_day, terms.as_of)
     if prices[0] is None:
@@ -105,8 +107,10 @@ def drawdowns(book: Book, first_day: date, terms: Terms) -> DataFrame:
     )
 
 
-def worst_unit_losses(prices: Sequence[Decimal | None], horizon: int, tail_percent: int) -> list[float]:
-    """What one unit at the last price loses in the worst moves over ``horizon`` days, worst first."""
+def worst_unit_losses(
+    prices: Sequence[Decimal | None], horizon: int, tail_percent: int
+) -> list[float]:
+    """What a unit at the last price loses in the worst moves over the horizon, worst first."""
     moves = [
         later / earlier
         for earlier, later in zip(prices, prices[horizon:])

@@ -24,6 +24,7 @@ from worthbook.operators.exposures import (
     quote_days,
     rated_total,
     sum_per_client,
+    value_and_change,
     valued_assets,
     with_current_value,
 )
@@ -33,31 +34,25 @@ from worthbook.plans.joins import join_skewed
 SHOCK_PERCENTS = (-50, -30, -20, -10, 0, 10, 20)
 SCENARIOS_PER_PACK = 1_000
 
+_RATE = T.DecimalType(RATE_PLACES, RATE_PLACES)
+
 
 def rate_scenarios(
     book: Book, rate_configs: DataFrame, terms: Terms, per_pack: int = SCENARIOS_PER_PACK
 ) -> DataFrame:
     """Each client's totals under each set of rates. A null rate is taken from ``terms``."""
-    rate_type = T.DecimalType(RATE_PLACES, RATE_PLACES)
-    scenario = F.struct(
-        "config_name",
-        *[
-            F.coalesce(sign * F.col(name), F.lit(float(sign * getattr(terms.rates, name))))
-            .cast(rate_type)
-            .alias(of_class(asset, "rate"))
-            for asset, (name, sign) in RATED_CLASSES.items()
-        ],
-    )
-    rates = {asset: F.col(of_class(asset, "rate")) for asset in RATED_CLASSES}
-    basis, current = F.col("basis"), F.col("current")
+    columns = {asset: of_class(asset, "rate") for asset in RATED_CLASSES}
+    signed_rates = []
+    for asset, (name, sign) in RATED_CLASSES.items():
+        rate = F.coalesce(name, F.lit(float(getattr(terms.rates, name))))
+        signed_rates.append((sign * rate).cast(_RATE).alias(columns[asset]))
+    scenario = F.struct("config_name", *signed_rates)
+
+    rated = rated_total({asset: F.col(column) for asset, column in columns.items()})
     return (
         _with_each(client_exposures(book, terms), rate_configs, scenario, per_pack)
-        .withColumn("current", or_zero(rated_total(rates)).cast(VALUE) + F.col("stocks_value"))
-        .select(
-            "config_name",
-            "client_id",
-            *as_doubles(market_value=basis, current_market_value=current, value_change=current - basis),
-        )
+        .withColumn("current", or_zero(rated).cast(VALUE) + F.col("stocks_value"))
+        .select("config_name", "client_id", *value_and_change())
     )
 
 
@@ -129,20 +124,15 @@ def compound_valuation(book: Book, terms: Terms) -> DataFrame:
 
     ``negative_holdings`` counts the holdings that the straight line takes from above to below zero.
     """
-    asset, age, rates = F.col("asset"), F.col("age_days"), terms.rates.signed()
-    growth = F.pow(by_class(asset, {name: float(1 + rate) for name, rate in rates.items()}), age)
-    one = 10**RATE_PLACES
-    whole_rate = by_class(asset, {name: int(rate * one) for name, rate in rates.items()})
-    past_zero = (F.col("basis_units") > 0) & (one + whole_rate * age.cast("long") < 0)
-    turned_negative = F.when(past_zero, F.col("holdings")).when(
-        (asset == STOCKS) & (latest_price(book.stocks, terms.as_of) < 0), F.col("prices")
-    )
+    factors = {name: float(1 + rate) for name, rate in terms.rates.signed().items()}
+    growth = F.pow(by_class(F.col("asset"), factors), F.col("age_days"))
+    positive_prices = quote_days(book.stocks, positive_basis)
     totals = sum_per_client(
-        valued_assets(book, terms.as_of).join(quote_days(book.stocks, positive_basis), "date_market_value"),
+        valued_assets(book, terms.as_of).join(positive_prices, "date_market_value"),
         book.investors,
         *exposure_sums(),
         or_zero(F.sum(F.col("basis_units") * growth) / UNITS_PER_AMOUNT).alias("compounded"),
-        or_zero(F.sum(turned_negative)).alias("negative_holdings"),
+        or_zero(F.sum(_turned_negative(book.stocks, terms))).alias("negative_holdings"),
     )
     compound_value = F.col("compounded") + F.col("stocks_value")
     return with_current_value(totals, book.stocks, terms).select(
@@ -150,3 +140,13 @@ def compound_valuation(book: Book, terms: Terms) -> DataFrame:
         *as_doubles(linear_value=F.col("current"), compound_value=compound_value),
         "negative_holdings",
     )
+
+
+def _turned_negative(stocks: DataFrame, terms: Terms) -> Column:
+    """How many of a row's holdings have a positive basis and, exactly, a negative value."""
+    asset, one = F.col("asset"), 10**RATE_PLACES
+    whole_rates = {name: int(rate * one) for name, rate in terms.rates.signed().items()}
+    factor = one + by_class(asset, whole_rates) * F.col("age_days").cast("long")
+    line_past_zero = (F.col("basis_units") > 0) & (factor < 0)
+    price_past_zero = (asset == STOCKS) & (latest_price(stocks, terms.as_of) < 0)
+    return F.when(line_past_zero, F.col("holdings")).when(price_past_zero, F.col("prices"))

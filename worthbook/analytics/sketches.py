@@ -28,7 +28,10 @@ def distinct_holders(assets: DataFrame, log2_buckets: int = 14) -> DataFrame:
             asset_class(F.col("asset")).alias("asset_class"),
             month_of("date_market_value").alias("month"),
         )
-        .agg(F.count("*").alias("rows"), F.hll_sketch_agg("client_id", log2_buckets).alias("sketch"))
+        .agg(
+            F.count("*").alias("rows"),
+            F.hll_sketch_agg("client_id", log2_buckets).alias("sketch"),
+        )
     )
     return (
         cells.cube("asset_class", "month")
@@ -48,11 +51,12 @@ def change_quantiles(
     """Quantiles of the change per holding in each class, off by at most ``1/accuracy`` in rank."""
     change = (F.col("current_market_value") - F.col("market_value").cast(AMOUNT)).cast("double")
     quantiles = F.percentile_approx(change, [level / 100 for level in levels], accuracy)
+    by_level = F.map_from_arrays(F.lit(list(levels)), quantiles)
     return (
         valued_holdings(book, terms)
         .groupBy("asset")
-        .agg(F.count("*").alias("holdings"), F.map_from_arrays(F.lit(list(levels)), quantiles).alias("at"))
-        .select("*", F.explode("at").alias("percent_level", "value_change"))
+        .agg(F.count("*").alias("holdings"), by_level.alias("by_level"))
+        .select("*", F.explode("by_level").alias("percent_level", "value_change"))
         .select("asset", "percent_level", "holdings", "value_change")
     )
 

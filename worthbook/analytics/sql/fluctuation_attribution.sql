@@ -10,5 +10,6 @@ WITH classes AS (
 SELECT client_id, asset_class,
        paid::VARCHAR::DOUBLE AS market_value,
        change::VARCHAR::DOUBLE AS value_change,
-       100 * value_change / nullif(sum(paid) OVER (PARTITION BY client_id), 0) AS contribution_points
+       100 * value_change / nullif(sum(paid) OVER (PARTITION BY client_id), 0)
+           AS contribution_points
 FROM classes

@@ -12,7 +12,8 @@ WITH RECURSIVE clients AS MATERIALIZED (
                      AND list_sum([p.basis * pow(1.1 + 1e-13, p.days) FOR p IN parts])
     UNION ALL
     SELECT client_id,
-           middle + reach / 2 * sign(target - list_sum([p.basis * pow(middle, p.days) FOR p IN parts])),
+           middle + reach / 2
+               * sign(target - list_sum([p.basis * pow(middle, p.days) FOR p IN parts])),
            reach / 2, step + 1
     FROM halved JOIN clients USING (client_id)
     WHERE step < 50

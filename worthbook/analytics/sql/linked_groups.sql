@@ -1,4 +1,4 @@
--- The lowest id that each client reaches over the enclosing statement's symmetric table links(a, b).
+-- The lowest id that each client reaches over the enclosing statement's two-way links(a, b).
 WITH RECURSIVE reached(client_id, lowest) AS (
     SELECT a, a FROM links GROUP BY a HAVING a <= min(b)
     UNION

@@ -4,7 +4,8 @@ WITH accounts AS (
       AND date_market_value <= DATE '2024-12-31'
 ), rates AS (
     SELECT day, coalesce((
-               SELECT interest_rate FROM stocks WHERE interest_rate IS NOT NULL AND quote_date <= day
+               SELECT interest_rate FROM stocks
+               WHERE interest_rate IS NOT NULL AND quote_date <= day
                ORDER BY quote_date DESC, interest_rate DESC LIMIT 1), 0) AS rate
     FROM (SELECT unnest(generate_series(min(date_market_value), DATE '2024-12-31', INTERVAL 1 DAY))
           FROM accounts) AS days(day)

@@ -6,7 +6,8 @@ WITH held AS (
     SELECT DISTINCT one.client_id AS a, other.client_id AS b
     FROM held AS one JOIN held AS other USING (asset_id)
 ), members AS ${linked_groups}, sizes AS (
-    SELECT group_id, count(DISTINCT client_id) AS group_size, count(DISTINCT asset_id) AS group_assets
+    SELECT group_id, count(DISTINCT client_id) AS group_size,
+           count(DISTINCT asset_id) AS group_assets
     FROM members JOIN held USING (client_id)
     GROUP BY group_id
 )

@@ -1 +1,3 @@
-SELECT client_id, sum(basis) AS basis, sum(worth) AS worth FROM ${valued_holdings} GROUP BY client_id
+SELECT client_id, sum(basis) AS basis, sum(worth) AS worth
+FROM ${valued_holdings}
+GROUP BY client_id

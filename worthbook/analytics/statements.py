@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from worthbook.functions.money import as_doubles
@@ -12,6 +12,7 @@ from worthbook.plans.ordered import ordered_groups
 from worthbook.sources.storage import replacing
 
 PAGE_SIZE = 100
+PAGE_HEADING = ("client_id", "page_no", "page_count")
 
 
 def statement_pages(book: Book, terms: Terms, page_size: int = PAGE_SIZE) -> DataFrame:
@@ -24,7 +25,7 @@ def statement_pages(book: Book, terms: Terms, page_size: int = PAGE_SIZE) -> Dat
         "client_id", "asset_id", "asset", "date_market_value", "market_value", value
     )
     order = [F.asc_nulls_last("asset_id"), value, "asset", "date_market_value", "market_value"]
-    numbered = ordered_groups(held, ["client_id"], order).with_sums(held, lines=F.lit(1), value=value)
+    by_client = ordered_groups(held, ["client_id"], order)
     line = F.struct(
         F.col("running_lines").alias("line_no"),
         "asset_id",
@@ -32,12 +33,19 @@ def statement_pages(book: Book, terms: Terms, page_size: int = PAGE_SIZE) -> Dat
         "date_market_value",
         *as_doubles(basis=F.col("market_value"), current_value=value),
     )
-    page_no, page_count = (
-        F.ceil(F.col(lines) / page_size).cast("int") for lines in ("running_lines", "total_lines")
-    )
-    return numbered.groupBy("client_id", page_no.alias("page_no"), page_count.alias("page_count")).agg(
-        *as_doubles(page_value=F.sum(value), running_value=F.max_by("running_value", "running_lines")),
-        F.sort_array(F.collect_list(line)).alias("holdings"),
+
+    def page_of(line_no: str) -> Column:
+        return F.ceil(F.col(line_no) / page_size).cast("int")
+
+    carried_over = F.max_by("running_value", "running_lines")
+    return (
+        by_client.with_sums(held, lines=F.lit(1), value=value)
+        .withColumns({"page_no": page_of("running_lines"), "page_count": page_of("total_lines")})
+        .groupBy(*PAGE_HEADING)
+        .agg(
+            *as_doubles(page_value=F.sum(value), running_value=carried_over),
+            F.sort_array(F.collect_list(line)).alias("holdings"),
+        )
     )
 
 
@@ -50,4 +58,4 @@ def write_statements(pages: DataFrame, folder: str) -> DataFrame:
 def page_index(pages: DataFrame) -> DataFrame:
     """Which assets are on which page, with the pages' totals."""
     asset_ids = F.col("holdings.asset_id").alias("asset_ids")
-    return pages.select("client_id", "page_no", "page_count", asset_ids, "page_value", "running_value")
+    return pages.select(*PAGE_HEADING, asset_ids, "page_value", "running_value")

@@ -17,18 +17,22 @@ from pyspark.sql import types as T
 
 UNITS_PER_AMOUNT = 10_000
 
-# Spark drops decimal places from a result that could need more than 38 digits. These widths
-# leave room to multiply an AMOUNT by a growth factor, and a TOTAL by a rate, without that loss.
+# Spark drops decimal places from a result that could need more than 38 digits, so each kind of
+# figure has a width that leaves room for what is done with it next.
+# One holding's basis, to be multiplied by a growth factor:
 AMOUNT = T.DecimalType(18, 4)
+# A sum of amounts, to be multiplied by a rate:
 TOTAL = T.DecimalType(25, 4)
+# A total after rates have been applied, to be added and compared:
 VALUE = T.DecimalType(32, 12)
+# A rounded total, to be divided:
 CENTS = T.DecimalType(21, 2)
 
 _UNIT = Decimal(1) / UNITS_PER_AMOUNT
 _LOW_BITS = 20
 _LOW_MASK = (1 << _LOW_BITS) - 1
 # Below this size a double tells all amounts of four decimal places apart.
-_DOUBLE_IS_PRECISE = 1e10
+_PRECISE_BELOW = 1e10
 
 
 def to_cents(amount: str) -> Column:
@@ -45,7 +49,7 @@ def to_units(amount: str) -> Column:
 def _units(amount: str) -> str:
     """Only unusual amounts take the slow way through a decimal."""
     scaled = f"rint(({amount}) * {UNITS_PER_AMOUNT})"
-    is_exact = f"{scaled} / {UNITS_PER_AMOUNT} = ({amount}) AND abs({amount}) < {_DOUBLE_IS_PRECISE}"
+    is_exact = f"{scaled} / {UNITS_PER_AMOUNT} = ({amount}) AND abs({amount}) < {_PRECISE_BELOW}"
     by_decimal = f"CAST({amount} AS {AMOUNT.simpleString()}) * {UNITS_PER_AMOUNT}"
     return f"if({is_exact}, bigint({scaled}), bigint({by_decimal}))"
 

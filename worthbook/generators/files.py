@@ -19,7 +19,7 @@ log = logging.getLogger(__name__)
 def write_client_files(
     names: DataFrame, surnames: DataFrame, count: int, seed: int, folder: str
 ) -> int:
-    """Write ``count`` clients as CSV. A count beyond the possible names leaves ``folder`` as it is."""
+    """Write ``count`` clients as CSV. With too few names for that, ``folder`` is left as it is."""
     write_csv(datasets.generate_clients(names, surnames, count, seed), folder, INVESTOR_FILES)
     return _reported(count, "clients", folder)
 

@@ -41,7 +41,7 @@ def generate_assets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def generate_and_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The run from nothing: generate all three inputs at the book's size, then value those files."""
+    """The run from nothing: generate all three inputs at the book's size, then value them."""
     investors, assets, stocks = read_book(spark, data_dir)
     folder = scratch_folder(spark, "generated-book")
     inputs, report = InputFiles.within(folder, multiline_names=True), f"{folder}/report"
@@ -61,7 +61,8 @@ def generate_and_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _write_clients_like(investors: DataFrame, folder: str) -> None:
     count = _distinct_count(investors, "client_id")
-    files.write_client_files(investors.select("name"), investors.select("surname"), count, SEED, folder)
+    names, surnames = investors.select("name"), investors.select("surname")
+    files.write_client_files(names, surnames, count, SEED, folder)
 
 
 def _write_quotes_like(stocks: DataFrame, folder: str) -> None:

@@ -12,35 +12,42 @@ from worthbook.model import Rates
 from worthbook.plans.medians import exact_medians
 from worthbook.plans.workspace import checkpoint
 
+_GROUP = ["asset", "horizon"]
+
 
 def appraisal_backtest(updates: DataFrame, rates: Rates) -> DataFrame:
     """By class and by the time between appraisals: the median percentage error of the rates."""
-    group, days = ["asset", "horizon"], F.col("elapsed_days")
-    miss = (F.col("predicted") - F.col("market_value").cast(AMOUNT)).cast("double")
-    pairs = checkpoint(
-        appraisal_pairs(updates)
-        .withColumn("predicted", rated_value(F.col("asset"), F.col("previous_value"), days, rates))
-        .select(
-            "asset",
-            F.when(days <= 7, "week").when(days <= 30, "month").otherwise("longer").alias("horizon"),
-            "predicted",
-            "market_value",
-            (100 * miss / F.col("market_value")).alias("error"),
-        )
+    tested = checkpoint(_tested_pairs(updates, rates))
+    totals = tested.groupBy(*_GROUP).agg(
+        F.count("*").alias("pairs"),
+        F.sum("predicted").alias("predicted_value"),
+        sum_amounts("market_value").alias("appraised_value"),
     )
-    errors = pairs.select(*group, F.posexplode(F.array("error", F.abs("error"))).alias("absolute", "error"))
-    medians = (
-        exact_medians(errors, [*group, "absolute"], "error")
-        .groupBy(*group)
-        .agg(
-            F.min_by("median", "absolute").alias("median_error"),
-            F.max_by("median", "absolute").alias("median_absolute_error"),
-        )
+    return totals.join(_median_errors(tested), _GROUP).select(
+        *_GROUP,
+        "pairs",
+        "median_error",
+        "median_absolute_error",
+        *as_doubles("predicted_value", "appraised_value"),
     )
-    totals = pairs.groupBy(*group).agg(
-        F.count("*").alias("pairs"),
-        *as_doubles(predicted_value=F.sum("predicted"), appraised_value=sum_amounts("market_value")),
+
+
+def _tested_pairs(updates: DataFrame, rates: Rates) -> DataFrame:
+    days, appraised = F.col("elapsed_days"), F.col("market_value")
+    horizon = F.when(days <= 7, "week").when(days <= 30, "month").otherwise("longer")
+    error = 100 * (F.col("predicted") - appraised.cast(AMOUNT)).cast("double") / appraised
+    return (
+        appraisal_pairs(updates)
+        .withColumn("predicted", rated_value(F.col("asset"), F.col("previous_value"), days, rates))
+        .select("asset", horizon.alias("horizon"), "predicted", appraised, error.alias("error"))
     )
-    return totals.join(medians, group).select(
-        *group, "pairs", "median_error", "median_absolute_error", "predicted_value", "appraised_value"
+
+
+def _median_errors(tested: DataFrame) -> DataFrame:
+    """Both medians from one search, with the signed and the absolute errors as separate groups."""
+    both = F.posexplode(F.array("error", F.abs("error"))).alias("is_absolute", "error")
+    medians = exact_medians(tested.select(*_GROUP, both), [*_GROUP, "is_absolute"], "error")
+    return medians.groupBy(*_GROUP).agg(
+        F.min_by("median", "is_absolute").alias("median_error"),
+        F.max_by("median", "is_absolute").alias("median_absolute_error"),
     )

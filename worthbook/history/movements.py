@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from worthbook.functions.money import as_doubles, or_zero, sum_amounts, sum_units, to_units
-from worthbook.history.changelog import LOG_ORDER, last_updates, opening_register, with_previous_update
+from worthbook.history.changelog import (
+    LOG_ORDER,
+    last_updates,
+    opening_register,
+    with_previous_update,
+)
 from worthbook.plans.joins import join_skewed
 
 # Each line of the bridge: the units that it adds up, and the entries that it takes them from.
@@ -30,20 +35,19 @@ def client_roll_forward(assets: DataFrame, updates: DataFrame) -> DataFrame:
     state = F.struct("client_id", or_zero(to_units("market_value")).alias("units"))
     opening = opening_register(assets).select("asset_id", state.alias("opening"))
     last = last_updates(updates).select("asset_id", "removed", state.alias("updated"))
-    both_exist = F.isnotnull("opening") & F.isnotnull("closing")
+    removed = F.col("removed")
+    closing = F.when(removed.isNull(), F.col("opening")).when(~removed, F.col("updated"))
+    same_owner = F.equal_null("opening.client_id", "closing.client_id")
+    lines = {name: or_zero(sum_units(units, where=of)) for name, (units, of) in _BRIDGE.items()}
     return (
         opening.join(last, "asset_id", "full")
-        .withColumn("closing", F.expr("CASE WHEN removed IS NULL THEN opening WHEN NOT removed THEN updated END"))
-        .withColumn("changed_hands", both_exist & ~F.equal_null("opening.client_id", "closing.client_id"))
+        .withColumn("closing", closing)
+        .withColumn("changed_hands", F.isnotnull("opening") & F.isnotnull("closing") & ~same_owner)
         .withColumn("is_closing", F.explode(F.lit([False, True])))
         .withColumn("entry", F.expr("if(is_closing, closing, opening)"))
         .where(F.isnotnull("entry"))
         .groupBy("entry.client_id")
-        .agg(
-            *as_doubles(
-                **{line: or_zero(sum_units(units, where=taken)) for line, (units, taken) in _BRIDGE.items()}
-            )
-        )
+        .agg(*as_doubles(**lines))
     )
 
 

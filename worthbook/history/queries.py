@@ -28,7 +28,8 @@ def merge_asset_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored half-year report, refreshed for the clients that each batch of updates touches."""
-    report = StoredReport(read_book(spark, data_dir), HALF_YEAR_END, scratch_folder(spark, "report"))
+    book = read_book(spark, data_dir)
+    report = StoredReport(book, HALF_YEAR_END, scratch_folder(spark, "report"))
     report.create()
     for version, batch in _arrivals(spark, data_dir):
         report.refresh(version, batch)

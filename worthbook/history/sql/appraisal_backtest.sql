@@ -6,8 +6,8 @@ WITH tested AS (
     FROM ${appraisal_pairs}
 )
 SELECT asset,
-       CASE WHEN elapsed_days <= 7 THEN 'week' WHEN elapsed_days <= 30 THEN 'month' ELSE 'longer' END
-           AS horizon,
+       CASE WHEN elapsed_days <= 7 THEN 'week' WHEN elapsed_days <= 30 THEN 'month'
+            ELSE 'longer' END AS horizon,
        count(*) AS pairs, median(miss) AS median_error, median(abs(miss)) AS median_absolute_error,
        sum(predicted)::VARCHAR::DOUBLE AS predicted_value,
        sum(appraised)::VARCHAR::DOUBLE AS appraised_value

@@ -4,7 +4,8 @@ WITH counted AS (
 ), events AS (
     SELECT * FROM counted
     WINDOW log AS (PARTITION BY asset_id ORDER BY changed_at)
-    QUALIFY removed OR lag(removed, 1, true) OVER log OR fields IS DISTINCT FROM lag(fields) OVER log
+    QUALIFY removed OR lag(removed, 1, true) OVER log
+        OR fields IS DISTINCT FROM lag(fields) OVER log
 )
 SELECT asset_id, count(*) FILTER (NOT removed) OVER log::INTEGER AS version_no,
        client_id, asset, market_value, date_market_value,

@@ -14,6 +14,7 @@ from worthbook.history.changelog import LOG_ORDER, last_updates, opening_registe
 from worthbook.model import ASSET_SCHEMA, REPORT_SCHEMA, UPDATE_SCHEMA, Book, Terms
 from worthbook.operators.report import REPORT_KEY, client_report
 from worthbook.plans.joins import broadcast_if_small, join_skewed, matching
+from worthbook.sources.config import pin_terms
 from worthbook.sources.keyed_table import KeyedTable
 
 
@@ -38,10 +39,13 @@ class StoredRegister:
     def create(self, assets: DataFrame) -> None:
         """Store the opening register, unless that has been done."""
         never_updated = dict.fromkeys(["update_id", "changed_at", "received_at"], F.lit(None))
-        self._table.create(opening_register(assets).withColumns(never_updated | {"removed": F.lit(False)}))
+        opening = opening_register(assets).withColumn("removed", F.lit(False))
+        self._table.create(opening.withColumns(never_updated))
 
     def merge(self, version: int, batch: DataFrame) -> None:
         """Insert, replace and remove the assets whose newest update is in ``batch``."""
+        if not self._table.has(0):
+            raise ValueError(f"{self._table.folder} holds no register to merge into")
         self._table.change(version, _deciding_updates(self._table, version, batch))
 
     def read(self) -> DataFrame:
@@ -85,16 +89,20 @@ class StoredReport:
     """The client report of a book whose assets keep changing, on a fixed valuation day."""
 
     def __init__(self, book: Book, terms: Terms, folder: str) -> None:
-        self._book, self._terms = book, terms
+        self._book, self._terms, self._folder = book, terms, folder
+        self._spark = book.assets.sparkSession
         self._assets = UpdatedAssets(book.assets, f"{folder}/updates")
-        self._table = KeyedTable(book.assets.sparkSession, f"{folder}/report", REPORT_SCHEMA, REPORT_KEY)
+        self._table = KeyedTable(self._spark, f"{folder}/report", REPORT_SCHEMA, REPORT_KEY)
 
     def create(self) -> None:
         """Store the report of the register before any update, unless that has been done."""
-        self._table.create(client_report(self._book, self._terms))
+        pin_terms(self._spark, self._folder, self._terms)
+        if not self._table.has(0):
+            self._table.create(client_report(self._book, self._terms))
 
     def refresh(self, version: int, batch: DataFrame) -> None:
-        """Revalue the new and former owners of the assets that ``batch`` changes, and no one else."""
+        """Revalue only the new and the former owners of the assets that ``batch`` changes."""
+        self.create()
         if self._table.has(version):
             return
         moved = self._assets.apply(version, batch)

@@ -29,7 +29,9 @@ def version_history(updates: DataFrame) -> DataFrame:
     changes = by_asset.with_previous(lasting.drop("following"), "state").where(
         "previous.state IS DISTINCT FROM state"
     )
-    versions = by_asset.with_following(changes.drop("previous"), "changed_at").where(F.isnotnull("state"))
+    versions = by_asset.with_following(changes.drop("previous"), "changed_at").where(
+        "state IS NOT NULL"
+    )
     return by_asset.with_sums(versions, versions=F.lit(1)).select(
         "asset_id",
         F.col("running_versions").cast("int").alias("version_no"),
@@ -40,7 +42,7 @@ def version_history(updates: DataFrame) -> DataFrame:
 
 
 def late_restatements(updates: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
-    """At each cutoff, the assets whose true last update had not arrived, and what was known instead.
+    """At each cutoff, the assets whose last update had not arrived, and what was known instead.
 
     A cutoff is the midnight at which its day begins.
     """

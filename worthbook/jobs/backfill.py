@@ -109,7 +109,8 @@ class ReportHistory:
             partition = self._partition(day)
             # A marker that outlived the write shows a day without rows, which Spark passed over.
             if self._is_finished(day):
-                storage.replacing(reports.drop("valuation_day").limit(0), partition).parquet(partition)
+                no_rows = reports.drop("valuation_day").limit(0)
+                storage.replacing(no_rows, partition).parquet(partition)
             storage.write_text(self.spark, f"{partition}/_SUCCESS", "")
         log.info("stored the reports of %d days in %s", len(days), self.folder)
 

@@ -17,15 +17,16 @@ from worthbook.model import ASSET_CLASSES
 
 _INPUT_FILES = ("--input", "--clients", "--assets", "--stocks", "--multiline-names")
 _TERMS = ("--as-of", "--config")
+_GENERATED = ("count", "--output", "--seed")
 _BATCH = ("--tables", "--store", "--batch", "--number")
 _STREAM = ("--landing", "--store", "--every")
 
 _COMMANDS = {
     commands.value: (*_INPUT_FILES, "--output", *_TERMS),
     commands.check_report: (*_INPUT_FILES, "--expected", *_TERMS),
-    commands.generate_clients: ("count", "--output", "--names", "--surnames", "--seed"),
-    commands.generate_stocks: ("count", "--output", "--news", "--as-of", "--seed"),
-    commands.generate_assets: ("count", *_INPUT_FILES, "--output", "--classes", "--as-of", "--seed"),
+    commands.generate_clients: (*_GENERATED, "--names", "--surnames"),
+    commands.generate_stocks: (*_GENERATED, "--news", "--as-of"),
+    commands.generate_assets: (*_GENERATED, *_INPUT_FILES, "--classes", "--as-of"),
     commands.load: (*_INPUT_FILES, "--tables"),
     commands.export: ("--tables", "--output"),
     commands.quarantine: (*_INPUT_FILES, "--output"),

@@ -108,7 +108,6 @@ def merge_updates(spark: SparkSession, given: Namespace) -> None:
 def refresh_report(spark: SparkSession, given: Namespace) -> None:
     """Apply a numbered batch of updates to the stored report, creating it if need be."""
     report = StoredReport(read_book(spark, given.tables), _terms(spark, given), given.store)
-    report.create()
     report.refresh(given.number, spark.read.schema(UPDATE_SCHEMA).parquet(given.batch))
 
 

@@ -21,39 +21,54 @@ _MAX_LOG_GROWTH = 50.0
 
 
 def huber_slopes(pairs: DataFrame, growth: Column, threshold: float = HUBER_THRESHOLD) -> DataFrame:
-    """For each class, the ``daily_rate`` with the least Huber loss of ``growth - rate * elapsed_days``.
+    """Each class's ``daily_rate`` with the least Huber loss of ``growth - rate * elapsed_days``.
 
     A pair pulls the rate towards its own: in proportion to its residual while that is within the
-    threshold, and with a constant force beyond. So the total pull falls along straight lines that
-    bend where a pair enters or leaves its threshold. Running sums over those points give every line,
-    and the exact minimum is where the pull is zero. If that is a range, its middle is taken.
+    threshold, and with a constant force beyond. So as the rate rises, the total pull falls along
+    straight lines that bend where a pair enters or leaves its threshold. Running sums over those
+    bends give every line in one pass, and the exact minimum is where the pull is zero. If that is a
+    range, its middle is taken.
     """
-    days, point, turn = F.col("days"), F.col("point"), F.col("turn")
-    points = pairs.select(
-        "asset",
-        F.col("elapsed_days").cast("long").alias("days"),
-        growth.alias("growth"),
-        F.explode(F.lit([1, -1])).alias("turn"),
-    ).withColumn("point", (F.col("growth") - turn * threshold) / days)
-    # Decimals, so that a wild value which has entered and left again leaves no trace in the sum.
-    moment = turn * (days * F.col("growth")).cast("decimal(34, 16)")
-    lines = SlicedGroups(["asset"], ["point", turn.desc()]).with_sums(
-        points.withColumn("turn", turn.cast("byte")), days=days, stiffness=turn * days * days, moment=moment
+    days, rate, stiffness = F.col("days"), F.col("rate"), F.col("running_stiffness")
+    lines = SlicedGroups(["asset"], [rate, F.desc("enters")]).with_sums(
+        _bends(pairs, growth, threshold),
+        days=days,
+        stiffness=F.col("stiffness"),
+        moment=F.col("moment"),
     )
+    # Pairs yet to enter pull up and those that have left pull down. Each pair has two bends.
+    net_days = F.col("total_days") / 2 - F.col("running_days")
+    pull_at_zero = threshold * net_days + F.col("running_moment")
+
+    starts_tie = (stiffness == 0) & (net_days == 0)
+    ends_tie = (stiffness == F.col("stiffness")) & (net_days + days == 0)
+    middle_of_tie = F.avg(F.when(starts_tie | ends_tie, rate))
+    progress_while_pulled_up = F.when(pull_at_zero >= rate * stiffness, F.col("running_days"))
+    zero_of_last_line = F.max_by(F.try_divide(pull_at_zero, stiffness), progress_while_pulled_up)
+    best = F.coalesce(middle_of_tie, zero_of_last_line)
+    return lines.groupBy("asset").agg(best.alias("daily_rate"))
+
+
+def _bends(pairs: DataFrame, growth: Column, threshold: float) -> DataFrame:
+    """The two rates at which each pair ``enters`` and leaves, with what that does to the line."""
+    days, enters = F.col("elapsed_days").cast("long"), F.col("enters")
 
-    stiffness = F.col("running_stiffness")
-    constant_pull = F.col("total_days") / 2 - F.col("running_days")
-    pull_at_zero = threshold * constant_pull + F.col("running_moment")
-    is_balanced = (stiffness == 0) & (constant_pull == 0)
-    was_balanced = (stiffness == turn * days * days) & (constant_pull + days == 0)
-    still_pulling = pull_at_zero > point * stiffness
-    middle = F.avg(F.when(is_balanced | was_balanced, point))
-    crossing = F.max_by(F.try_divide(pull_at_zero, stiffness), F.when(still_pulling, F.col("running_days")))
-    return lines.groupBy("asset").agg(F.coalesce(middle, crossing).alias("daily_rate"))
+    def while_inside(term: Column) -> Column:
+        return F.when(enters, term).otherwise(-term)
+
+    return pairs.withColumn("enters", F.explode(F.lit([True, False]))).select(
+        "asset",
+        enters,
+        days.alias("days"),
+        ((growth - while_inside(F.lit(threshold))) / days).alias("rate"),
+        while_inside(days * days).alias("stiffness"),
+        # A decimal, so that a wild value leaves no trace in the sum once its pair has left.
+        while_inside((days * growth).cast("decimal(36, 16)")).alias("moment"),
+    )
 
 
 def fit_class_rates(pairs: DataFrame, threshold: float = HUBER_THRESHOLD) -> DataFrame:
-    """Each rated class's signed straight-line rate, with its number of pairs and their mean loss."""
+    """Each rated class's signed straight-line rate, its number of pairs and their mean loss."""
     growth = F.col("market_value") / F.col("previous_value") - 1
     miss = F.abs(growth - F.col("daily_rate") * F.col("elapsed_days"))
     loss = F.when(miss <= threshold, miss * miss / 2).otherwise(threshold * (miss - threshold / 2))
@@ -78,7 +93,7 @@ def as_rates(fitted: DataFrame, defaults: Rates) -> Rates:
         if abs(daily_rate) < 1:
             learned[name] = round(sign * daily_rate, RATE_PLACES)
         else:
-            log.warning("keeping the default %s, because %s a day is not credible", name, daily_rate)
+            log.warning("keeping the default %s: %s a day is not credible", name, daily_rate)
     return replace(defaults, **learned)
 
 

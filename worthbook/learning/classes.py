@@ -56,7 +56,8 @@ class ClassModel(TableModel):
                 F.broadcast(evidence), f"{trait}_level", "left"
             )
         owners = self.owner_counts.select("client_id", F.struct(*ASSET_CLASSES).alias("owned"))
-        known = join_skewed(known, owners, "client_id", how="left").withColumn("mix", self._book_mix())
+        known = join_skewed(known, owners, "client_id", how="left")
+        known = known.withColumn("mix", self._book_mix())
 
         def score(name: str) -> Column:
             prior = or_zero(F.col("owned")[name]) + OWNER_PRIOR_ASSETS * F.col("mix")[name]

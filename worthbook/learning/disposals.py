@@ -20,7 +20,7 @@ PRIOR_REMOVALS = 5.0
 
 
 def asset_lives(assets: DataFrame, updates: DataFrame) -> DataFrame:
-    """Each registered asset with its class and date, and the days of its first update and removal."""
+    """Each registered asset's class and date, and the days of its first update and removal."""
     day = F.to_date("changed_at")
     registered = (
         assets.where(F.isnotnull("asset_id"))
@@ -84,7 +84,7 @@ class DisposalModel(TableModel):
         )
 
     def predict(self, lives: DataFrame, cutoff: date) -> DataFrame:
-        """The assets still there at ``cutoff``, each with a ``score`` from what was known by then."""
+        """The assets still there at ``cutoff``, each with a ``score`` from what was known then."""
         traits = _traits(cutoff, cutoff)
         present = lives.where(~happened_before("removed_on", cutoff)).withColumns(traits)
         hazard = self.base.scalar()
@@ -97,6 +97,8 @@ class DisposalModel(TableModel):
 def _factors(cells: DataFrame, trait: str, removals: Column, exposure: Column) -> DataFrame:
     """For each level of a trait: its removals over those that its exposure would have led to."""
     overall = cells.agg(F.try_divide(F.sum(removals), F.sum(exposure))).scalar()
-    levels = cells.groupBy(trait).agg(F.sum(removals).alias("seen"), F.sum(exposure).alias("exposure"))
+    levels = cells.groupBy(trait).agg(
+        F.sum(removals).alias("seen"), F.sum(exposure).alias("exposure")
+    )
     factor = (F.col("seen") + PRIOR_REMOVALS) / (F.col("exposure") * overall + PRIOR_REMOVALS)
     return levels.select(trait, factor.alias(f"{trait}_factor"))

@@ -1,4 +1,4 @@
-"""Portfolio values some days ahead. Only the stock price is uncertain; the rest follows the rates."""
+"""Portfolio values some days ahead. The rates are taken as given; the price is forecast."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from datetime import date, timedelta
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from worthbook.functions.money import VALUE, as_doubles, or_zero
@@ -38,7 +38,11 @@ def daily_signals(stocks: DataFrame, through: date) -> DataFrame:
     """For each day: the logarithm of the last positive price, and the signals known on that day."""
     mood = by_class(F.lower(F.trim("news")), NEWS_MOODS)
     moods = stocks.groupBy(F.col("quote_date").alias("day")).agg(F.avg(mood).alias("mood"))
-    by_day, log_price = Window.orderBy("day"), F.log("stock_price")
+    log_price = F.log("stock_price")
+
+    def trailing_mean(signal: Column, days: int) -> Column:
+        return F.avg(signal).over(Window.orderBy("day").rowsBetween(1 - days, 0))
+
     return (
         carried_forward(stocks.where(F.col("stock_price") > 0), "stock_price", through)
         .join(carried_forward(stocks, "interest_rate", through), "day", "left")
@@ -46,8 +50,8 @@ def daily_signals(stocks: DataFrame, through: date) -> DataFrame:
         .select(
             "day",
             log_price.alias("log_price"),
-            (log_price - F.avg(log_price).over(by_day.rowsBetween(1 - _TREND_DAYS, 0))).alias("above_trend"),
-            or_zero(F.avg("mood").over(by_day.rowsBetween(1 - _MOOD_DAYS, 0))).alias("mood"),
+            (log_price - trailing_mean(log_price, _TREND_DAYS)).alias("above_trend"),
+            or_zero(trailing_mean(F.col("mood"), _MOOD_DAYS)).alias("mood"),
             or_zero("interest_rate").alias("interest_rate"),
         )
     )
@@ -98,21 +102,25 @@ class PriceModel:
 
 def forecast_portfolios(book: Book, terms: Terms, model: PriceModel) -> DataFrame:
     """Each client's value now and a horizon later, with the bounds of a 90% interval."""
-    outlook = model.predict(daily_signals(book.stocks, terms.as_of)).where(F.col("day") == terms.as_of)
+    today = daily_signals(book.stocks, terms.as_of).where(F.col("day") == terms.as_of)
     drift = drift_over(daily_drift(terms.rates.signed()), model.horizon)
-    certain = ((F.col("current") - F.col("stocks_value")).cast(VALUE) + drift).cast("double")
+    rated = (F.col("current") - F.col("stocks_value")).cast(VALUE) + drift
     units = F.col("stock_units")
-    values = {"forecast_value": "expected", "lower_bound": "lower", "upper_bound": "upper"}
+
+    def value_at(price: str) -> Column:
+        return rated + F.when(units > 0, units * F.col("prices")[price]).otherwise(0)
+
     return (
         client_exposures(book, terms, *class_basis_sums())
-        .withColumn("prices", outlook.select(F.struct("expected", "lower", "upper")).scalar())
+        .withColumn("prices", model.predict(today).select(F.struct("*")).scalar())
         .select(
             "client_id",
             F.lit(terms.as_of + timedelta(model.horizon)).alias("forecast_day"),
-            *as_doubles(current_market_value=F.col("current")),
-            *[
-                (certain + F.when(units > 0, units * F.col("prices")[price]).otherwise(0)).alias(name)
-                for name, price in values.items()
-            ],
+            *as_doubles(
+                current_market_value=F.col("current"),
+                forecast_value=value_at("expected"),
+                lower_bound=value_at("lower"),
+                upper_bound=value_at("upper"),
+            ),
         )
     )

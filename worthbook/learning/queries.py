@@ -49,14 +49,15 @@ def infer_asset_class(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_market_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimated value for the assets without a usable one, and for the newest ones as a test."""
-    assets = _distinct(read_table(spark, data_dir, "assets").where(F.col("asset").isin(*RATED_CLASSES)))
-    valued, rest = _split(assets, (F.col("market_value") > 0) & _is_old())
+    rated = read_table(spark, data_dir, "assets").where(F.col("asset").isin(*RATED_CLASSES))
+    valued, rest = _split(_distinct(rated), (F.col("market_value") > 0) & _is_old())
     return ValueModel.fit(valued).save(scratch_folder(spark, "value-model")).predict(rest)
 
 
 def disposal_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each asset left after the first quarter was to go, and whether it then did."""
-    lives = checkpoint(disposals.asset_lives(*read_tables(spark, data_dir, "assets", "asset_updates")))
+    assets, updates = read_tables(spark, data_dir, "assets", "asset_updates")
+    lives = checkpoint(disposals.asset_lives(assets, updates))
     fitted = disposals.DisposalModel.fit(lives, DISPOSAL_CUTOFF)
     scored = fitted.save(scratch_folder(spark, "disposal-model")).predict(lives, DISPOSAL_CUTOFF)
     return scored.select("asset_id", "score", F.isnotnull("removed_on").alias("removed_later"))

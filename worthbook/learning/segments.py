@@ -9,7 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from worthbook.model import ASSET_CLASSES, Book, Terms
-from worthbook.operators.exposures import class_basis_sums, of_class, positive_basis, weighted_assets
+from worthbook.operators.exposures import (
+    class_basis_sums,
+    client_ids,
+    of_class,
+    positive_basis,
+    weighted_assets,
+)
 from worthbook.sources.storage import read_text, write_text
 
 SHARES = tuple(of_class(name, "share") for name in ASSET_CLASSES)
@@ -25,12 +31,13 @@ def class_shares(book: Book, terms: Terms) -> DataFrame:
     known = book.assets.where(F.col("asset").isin(*ASSET_CLASSES))
     weighted = weighted_assets(known, book.stocks, terms.as_of, positive_basis)
     bases = [F.col(of_class(name, "basis")) for name in ASSET_CLASSES]
-    total = sum(bases).cast("double")
+    shares = [basis.cast("double") / sum(bases).cast("double") for basis in bases]
     return (
         weighted.groupBy("client_id")
         .agg(*class_basis_sums())
-        .join(book.investors.select("client_id").distinct(), "client_id", "semi")
-        .select("client_id", *[(basis.cast("double") / total).alias(name) for name, basis in zip(SHARES, bases)])
+        .join(client_ids(book.investors), "client_id")
+        .select("client_id", *shares)
+        .toDF("client_id", *SHARES)
     )
 
 
@@ -47,24 +54,31 @@ class Segments:
         The first step groups clients by their largest class and every later one improves on it, so
         the result needs no seed and is never worse than that grouping.
         """
-        fitted = cls([[float(name == own) for name in SHARES] for own in SHARES])
-        earlier = None
+        pure = cls([[float(name == own) for name in SHARES] for own in SHARES])
+        fitted, (improved, _) = pure, pure._step(shares, pure)
         while True:
-            moved = F.col("segment") != earlier.nearest() if earlier else F.lit(True)
-            segments = (
-                fitted.assign(shares)
-                .groupBy("segment")
-                .agg(
-                    F.array(*map(F.avg, SHARES)).alias("mean"),
-                    F.count("*").alias("clients"),
-                    F.count_if(moved).alias("moved"),
-                )
-                .take(len(SHARES))
+            further, moved = improved._step(shares, fitted)
+            if moved <= SETTLED:
+                return fitted
+            fitted, improved = improved, further
+
+    def _step(self, shares: DataFrame, earlier: Segments) -> tuple[Segments, float]:
+        """The means of these segments, and the share of clients that ``earlier`` put elsewhere."""
+        segments = (
+            self.assign(shares)
+            .groupBy("segment")
+            .agg(
+                F.array(*map(F.avg, SHARES)).alias("mean"),
+                F.count("*").alias("clients"),
+                F.count_if(F.col("segment") != earlier.nearest()).alias("moved"),
             )
-            if sum(row.moved for row in segments) <= SETTLED * sum(row.clients for row in segments):
-                return earlier or fitted
-            means = {row.segment: row.mean for row in segments}
-            earlier, fitted = fitted, cls([means.get(*entry) for entry in enumerate(fitted.centres)])
+            .collect()
+        )
+        means = list(self.centres)
+        for row in segments:
+            means[row.segment] = row.mean
+        clients = sum(row.clients for row in segments)
+        return Segments(means), sum(row.moved for row in segments) / max(clients, 1)
 
     def nearest(self) -> Column:
         """The number, from 0, of the centre that is nearest to a row's shares."""
@@ -84,4 +98,5 @@ class Segments:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Segments:
-        return cls([[centre[name] for name in SHARES] for centre in json.loads(read_text(spark, path))])
+        named = json.loads(read_text(spark, path))
+        return cls([[centre[name] for name in SHARES] for centre in named])

@@ -1,10 +1,10 @@
-"""Estimating a missing value from the asset's class and from how rich its owner's other assets are."""
+"""Estimating a missing value from the asset's class and from its owner's other assets."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from worthbook.functions.money import or_zero
@@ -32,32 +32,8 @@ class ValueModel(TableModel):
     @classmethod
     def fit(cls, valued: DataFrame) -> ValueModel:
         """Learn from assets that all have a positive value."""
-        low, middle, high = (F.col("quartiles")[position] for position in range(3))
-        classes = broadcast_if_small(
-            valued.groupBy("asset")
-            .agg(F.percentile_approx(F.log("market_value"), [0.25, 0.5, 0.75], 1_000).alias("quartiles"))
-            .select(
-                "asset",
-                middle.alias("class_level"),
-                F.greatest((high - low) / _NORMAL_IQR, F.lit(_SMALLEST_SPREAD)).alias("spread"),
-            )
-        )
-        spread = F.col("spread")
-        deviations = (F.log("market_value") - F.col("class_level")) / spread
-        signal, weight = F.greatest(F.least(deviations, F.lit(_CLIP)), F.lit(-_CLIP)) / spread, spread**-2
-        owners = checkpoint(
-            join_skewed(valued.where(F.isnotnull("client_id")), classes, "asset")
-            .groupBy("client_id")
-            .agg(
-                F.count("*").alias("assets"),
-                F.sum(signal).alias("signal"),
-                F.sum(weight).alias("weight"),
-                # The covariance between two different assets of this owner.
-                F.try_divide(
-                    F.sum(signal) ** 2 - F.sum(signal**2), F.sum(weight) ** 2 - F.sum(weight**2)
-                ).alias("covariance"),
-            )
-        )
+        classes = broadcast_if_small(_class_levels(valued))
+        owners = checkpoint(_owner_evidence(join_skewed(valued, classes, "asset")))
         between_owners = owners.where(F.col("assets") > 1).agg(F.avg("covariance")).scalar()
         variance = F.greatest(between_owners, F.lit(0.0))
         owner_level = variance * F.col("signal") / (1 + variance * F.col("weight"))
@@ -70,3 +46,34 @@ class ValueModel(TableModel):
         average_class = self.classes.agg(F.avg("class_level")).scalar()
         level = or_zero(F.coalesce("class_level", average_class)) + or_zero("owner_level")
         return levelled.select(*assets.columns, F.exp(level).alias("estimated_value"))
+
+
+def _class_levels(valued: DataFrame) -> DataFrame:
+    """Each class's median and spread of log values, from quartiles so that errors do not count."""
+    quartiles = F.percentile_approx(F.log("market_value"), [0.25, 0.5, 0.75], 1_000)
+    low, middle, high = (F.col("quartiles")[position] for position in range(3))
+    spread = F.greatest((high - low) / _NORMAL_IQR, F.lit(_SMALLEST_SPREAD))
+    by_class = valued.groupBy("asset").agg(quartiles.alias("quartiles"))
+    return by_class.select("asset", middle.alias("class_level"), spread.alias("spread"))
+
+
+def _owner_evidence(levelled: DataFrame) -> DataFrame:
+    """Each owner's precision-weighted residuals, and the covariance between two of their assets."""
+    spread = F.col("spread")
+    deviations = (F.log("market_value") - F.col("class_level")) / spread
+    signal = F.greatest(F.least(deviations, F.lit(_CLIP)), F.lit(-_CLIP)) / spread
+    weight = 1 / (spread * spread)
+
+    def over_pairs(term: Column) -> Column:
+        return F.sum(term) * F.sum(term) - F.sum(term * term)
+
+    return (
+        levelled.where(F.isnotnull("client_id"))
+        .groupBy("client_id")
+        .agg(
+            F.count("*").alias("assets"),
+            F.sum(signal).alias("signal"),
+            F.sum(weight).alias("weight"),
+            F.try_divide(over_pairs(signal), over_pairs(weight)).alias("covariance"),
+        )
+    )

@@ -114,7 +114,7 @@ def _checked_rate(name: str, given: object) -> Decimal:
         raise ValueError(f"{name} is a daily rate and must lie between -1 and 1, not at {given}")
     kept = exact.quantize(Decimal(1).scaleb(-RATE_PLACES), ROUND_HALF_UP).normalize()
     if kept != exact:
-        log.warning("%s has more than %d decimal places and is taken as %s", name, RATE_PLACES, kept)
+        log.warning("%s is rounded to %d decimal places: %s", name, RATE_PLACES, kept)
     return kept
 
 

@@ -20,7 +20,15 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from worthbook.functions.money import TOTAL, VALUE, or_zero, sum_units, to_cents, to_units
+from worthbook.functions.money import (
+    TOTAL,
+    VALUE,
+    as_doubles,
+    or_zero,
+    sum_units,
+    to_cents,
+    to_units,
+)
 from worthbook.functions.valuation import DAYS, age_in_days, cost_basis
 from worthbook.model import ASSET_CLASSES, RATED_CLASSES, STOCKS, Book, Terms
 from worthbook.operators.holdings import of_valued_classes
@@ -99,13 +107,18 @@ def valued_assets(book: Book, as_of: date, counts: BasisRule = known_basis) -> D
     return weighted_assets(assets, book.stocks, as_of, counts)
 
 
+def client_ids(investors: DataFrame) -> DataFrame:
+    """Each listed ``client_id`` once."""
+    return investors.select("client_id").dropna().distinct()
+
+
 def listings(investors: DataFrame) -> DataFrame:
     """``client_id`` and ``listings``, the number of rows that the client list has for it."""
     return investors.groupBy("client_id").agg(F.count("*").alias("listings"))
 
 
 def owned(weighted: DataFrame, investors: DataFrame) -> DataFrame:
-    """Weighted assets of listed clients, weighted by the listings too; for totals across clients."""
+    """The weighted assets of listed clients, times their listings; for totals across clients."""
     times = F.col("listings")
     return (
         join_skewed(weighted, listings(investors), "client_id")
@@ -207,9 +220,16 @@ def client_exposures(book: Book, terms: Terms, *more_sums: Column) -> DataFrame:
 
 
 def client_class_values(book: Book, terms: Terms) -> DataFrame:
-    """``client_exposures`` with a basis and a current value for each class, as in ``cars_value``."""
-    values = {
-        of_class(name, "value"): F.col(of_class(name, "basis")) + _at_rates("basis_days", {name: rate})
-        for name, rate in terms.rates.signed().items()
-    }
+    """``client_exposures`` with each class's basis and current value, as in ``cars_value``."""
+    values = {}
+    for name, rate in terms.rates.signed().items():
+        basis, basis_days = F.col(of_class(name, "basis")), F.col(of_class(name, "basis_days"))
+        values[of_class(name, "value")] = basis + basis_days * F.lit(rate)
     return client_exposures(book, terms, *class_basis_sums()).withColumns(values)
+
+
+def value_and_change() -> list[Column]:
+    """From ``basis`` and ``current``: the three figures that most results show."""
+    basis, current = F.col("basis"), F.col("current").cast(VALUE)
+    change = current - basis.cast(TOTAL)
+    return as_doubles(market_value=basis, current_market_value=current, value_change=change)

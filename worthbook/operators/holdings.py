@@ -57,8 +57,13 @@ def with_age(held: DataFrame, as_of: date) -> DataFrame:
 
 def revalue(quoted: DataFrame, stocks: DataFrame, terms: Terms) -> DataFrame:
     """Give quoted assets their basis, their age and ``current_market_value``, an exact decimal."""
-    price = latest_price(stocks, terms.as_of)
-    value = current_value(F.col("asset"), F.col("market_value"), F.col("age_days"), price, terms.rates)
+    value = current_value(
+        asset=F.col("asset"),
+        basis=F.col("market_value"),
+        days=F.col("age_days"),
+        latest_price=latest_price(stocks, terms.as_of),
+        rates=terms.rates,
+    )
     return with_age(with_basis(quoted), terms.as_of).withColumn("current_market_value", value)
 
 

@@ -31,7 +31,7 @@ def join_skewed(rows: DataFrame, lookup: DataFrame, *keys: str, how: str = "inne
 
 
 def matching(rows: DataFrame, keys: DataFrame | None) -> DataFrame:
-    """The rows that agree with one of the distinct ``keys`` in all its columns; all, without keys."""
+    """The rows that match a row of ``keys``, which must be distinct; all rows if it is None."""
     return rows if keys is None else join_skewed(rows, keys, *keys.columns, how="semi")
 
 

@@ -8,7 +8,7 @@ between the two by looking at the data.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -29,11 +29,11 @@ def top_per_group(
 ) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1 in the column ``place``.
 
-    Spark applies such a limit before the shuffle as well, so a hot group sends at most ``count``
-    rows from each task.
+    Spark applies a limit of up to 1,000 before the shuffle as well, so a hot group sends at most
+    ``count`` rows from each task.
     """
-    numbered = rows.withColumn(place, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    return numbered.where(F.col(place) <= count)
+    in_order = Window.partitionBy(*keys).orderBy(*order)
+    return rows.withColumn(place, F.row_number().over(in_order)).where(F.col(place) <= count)
 
 
 def first_per_group(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
@@ -131,7 +131,9 @@ class SlicedGroups:
         )
         return checkpoint(ranged.withColumn("_slice", F.spark_partition_id()))
 
-    def _lend_edge_rows(self, sliced: DataFrame, edge_by, neighbour) -> DataFrame:
+    def _lend_edge_rows(
+        self, sliced: DataFrame, edge_by: Callable[..., Column], neighbour: Callable[..., Column]
+    ) -> DataFrame:
         """Copy each slice's edge row into the slice that it borders on: one row per slice."""
         position = F.struct(*self.keys, *self.order, "_origin")
         row = F.struct(*sliced.drop("_slice").columns)
@@ -154,7 +156,9 @@ def _own_rows(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("_lent").isNull()).drop("_lent", "_slice", "_origin")
 
 
-def ordered_groups(rows: DataFrame, keys: Sequence[str], order: Order) -> WholeGroups | SlicedGroups:
+def ordered_groups(
+    rows: DataFrame, keys: Sequence[str], order: Order
+) -> WholeGroups | SlicedGroups:
     """The cheaper safe way to run windows over ``rows`` and over subsets of them.
 
     A sample of the keys tells whether any group would add half as much again to the work of an

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from worthbook.functions.money import as_doubles, or_zero, sum_amounts, sum_units
 from worthbook.functions.valuation import asset_class
 from worthbook.model import ASSET_SCHEMA, OTHER, STOCKS, Book
-from worthbook.operators.exposures import basis_units, listings, quote_days
-from worthbook.plans.joins import broadcast_if_small, join_skewed
+from worthbook.operators.exposures import basis_units, client_ids, listings, quote_days
+from worthbook.plans.joins import join_skewed
+from worthbook.plans.workspace import checkpoint
 
 
 def unvalued_assets(book: Book) -> DataFrame:
-    """The asset rows that the report drops or cannot fully value, with the first reason to apply."""
+    """The asset rows that the report drops or cannot fully value, with the first reason."""
     is_stock = F.col("asset") == STOCKS
     reason = (
         F.when(F.isnull("client_id"), "no_client")
@@ -63,9 +64,9 @@ def unreported_clients(book: Book) -> DataFrame:
             F.max("date_market_value").alias("newest_date"),
         )
     )
-    clients = book.investors.select("client_id").dropna().distinct()
     return (
-        clients.join(owners, "client_id", "left")
+        client_ids(book.investors)
+        .join(owners, "client_id", "left")
         .where(or_zero("quoted_rows") == 0)
         .select(
             "client_id",
@@ -81,36 +82,36 @@ def quote_calendar_gaps(assets: DataFrame, stocks: DataFrame) -> DataFrame:
 
     The calendar spans the dates of both tables, so it may begin and end with a gap.
     """
-    gaps = broadcast_if_small(_gaps(assets, stocks))
+    gaps = checkpoint(_gaps(assets, stocks))
+    each_day = F.explode(F.sequence("gap_start", "gap_end")).alias("date_market_value")
     # One row per unquoted day, so the calendar bounds this broadcast.
-    gap_days = F.broadcast(
-        gaps.select("gap_start", F.explode(F.sequence("gap_start", "gap_end")).alias("date_market_value"))
-    )
+    unquoted_days = F.broadcast(gaps.select("gap_start", each_day))
     costs = (
-        assets.join(gap_days, "date_market_value")
+        assets.join(unquoted_days, "date_market_value")
         .groupBy("gap_start")
         .agg(F.count("*").alias("asset_rows"), F.count_distinct("client_id").alias("owners"))
     )
-    return (
-        gaps.unionByName(costs, allowMissingColumns=True)
-        .groupBy("gap_start")
-        .agg(
-            F.max("gap_end").alias("gap_end"),
-            (F.datediff(F.max("gap_end"), "gap_start") + 1).alias("gap_days"),
-            or_zero(F.max("asset_rows")).alias("asset_rows"),
-            or_zero(F.max("owners")).alias("owners"),
-            *as_doubles(last_price=F.max("last_price")),
-        )
+    return gaps.join(costs, "gap_start", "left").select(
+        "gap_start",
+        "gap_end",
+        (F.datediff("gap_end", "gap_start") + 1).alias("gap_days"),
+        or_zero("asset_rows").alias("asset_rows"),
+        or_zero("owners").alias("owners"),
+        *as_doubles("last_price"),
     )
 
 
 def _gaps(assets: DataFrame, stocks: DataFrame) -> DataFrame:
-    """The stretches between neighbouring quote dates, with a fence post beyond each calendar end."""
+    """The stretches between fence posts: the quote dates, and a day beyond each calendar end."""
     quoted = stocks.select(F.col("quote_date").alias("day"), "stock_price")
-    all_days = quoted.select("day").union(assets.select("date_market_value"))
-    ends = all_days.agg(F.array(F.date_sub(F.min("day"), 1), F.date_add(F.max("day"), 1)).alias("ends"))
+    beyond_ends = (
+        quoted.select("day")
+        .union(assets.select("date_market_value"))
+        .agg(F.array(F.date_sub(F.min("day"), 1), F.date_add(F.max("day"), 1)).alias("days"))
+        .select(F.explode("days").alias("day"))
+    )
     posts = (
-        quoted.unionByName(ends.select(F.explode("ends").alias("day")), allowMissingColumns=True)
+        quoted.unionByName(beyond_ends, allowMissingColumns=True)
         .where(F.isnotnull("day"))
         .groupBy("day")
         .agg(F.max("stock_price").alias("stock_price"))

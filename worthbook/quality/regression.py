@@ -75,7 +75,7 @@ def check_schema(expected: T.StructType, actual: T.StructType) -> None:
 
 def differing_rows(expected: DataFrame, actual: DataFrame) -> DataFrame:
     """Each row that one side has more often than the other, with that ``side``. Nulls are equal."""
-    votes = expected.withColumn("_vote", F.lit(-1)).unionByName(actual.withColumn("_vote", F.lit(1)))
+    votes = expected.withColumn("_vote", F.lit(-1)).union(actual.withColumn("_vote", F.lit(1)))
     balance = F.sum("_vote")
     side = F.when(balance < 0, "expected").when(balance > 0, "actual")
     return votes.groupBy(*actual.columns).agg(side.alias("side")).where(F.isnotnull("side"))

@@ -7,13 +7,19 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from worthbook.functions.money import as_doubles, to_units
+from worthbook.functions.money import to_units
 from worthbook.functions.valuation import by_class
 from worthbook.model import ASSET_CLASSES, ASSET_SCHEMA, Book, Terms
-from worthbook.operators.exposures import exposure_sums, quote_days, with_current_value
+from worthbook.operators.exposures import (
+    client_ids,
+    exposure_sums,
+    quote_days,
+    value_and_change,
+    with_current_value,
+)
 from worthbook.operators.holdings import of_valued_classes, with_age, with_basis
 from worthbook.operators.quotes import carried_forward, highest_per_date
-from worthbook.plans.joins import join_skewed
+from worthbook.plans.joins import matching
 from worthbook.plans.ordered import first_per_group
 
 
@@ -35,14 +41,16 @@ def cleansed_assets(book: Book) -> DataFrame:
         highest_per_date(book.stocks, "stock_price").toDF("date_market_value", "stock_price")
     )
     repaired = book.assets.withColumn("asset", repaired_class(F.col("asset")))
-    valuable = with_basis(repaired.join(prices, "date_market_value")).select(*ASSET_SCHEMA.names).dropna()
+    priced = with_basis(repaired.join(prices, "date_market_value")).select(*ASSET_SCHEMA.names)
+    valuable = matching(priced.dropna(), client_ids(book.investors))
     best_first = [F.desc("date_market_value"), F.desc("market_value"), "client_id", "asset"]
-    return first_per_group(_of_listed_owners(valuable, book.investors), ["asset_id"], best_first)
+    return first_per_group(valuable, ["asset_id"], best_first)
 
 
 def cleansed_fluctuation(cleansed: DataFrame, stocks: DataFrame, terms: Terms) -> DataFrame:
     """Each owner's totals over the result of ``cleansed_assets``."""
-    return _valued_totals(_owner_exposures(cleansed, terms), stocks, terms)
+    totals = with_current_value(_owner_exposures(cleansed, terms), stocks, terms)
+    return totals.select("client_id", F.col("holdings").alias("asset_count"), *value_and_change())
 
 
 def carried_quote_fluctuation(book: Book, terms: Terms) -> DataFrame:
@@ -57,8 +65,10 @@ def carried_quote_fluctuation(book: Book, terms: Terms) -> DataFrame:
         terms,
         F.count_if(F.isnull("quotes")).alias("rescued_count"),
     )
-    listed = exposures.join(book.investors.select("client_id").distinct(), "client_id", "semi")
-    return _valued_totals(listed, book.stocks, terms, "rescued_count")
+    listed = exposures.join(client_ids(book.investors), "client_id")
+    return with_current_value(listed, book.stocks, terms).select(
+        "client_id", F.col("holdings").alias("asset_count"), "rescued_count", *value_and_change()
+    )
 
 
 def _with_carried_price(assets: DataFrame, stocks: DataFrame) -> DataFrame:
@@ -72,22 +82,8 @@ def _with_carried_price(assets: DataFrame, stocks: DataFrame) -> DataFrame:
     )
 
 
-def _of_listed_owners(assets: DataFrame, investors: DataFrame) -> DataFrame:
-    return join_skewed(assets, investors.select("client_id").distinct(), "client_id", how="semi")
-
-
 def _owner_exposures(assets: DataFrame, terms: Terms, *more_sums: Column) -> DataFrame:
     """Exposures over rows that count once each and whose ``market_value`` is their basis."""
     weights = {"holdings": F.lit(1), "basis_units": to_units("market_value")}
     weighted = with_age(assets, terms.as_of).withColumns(weights)
     return weighted.groupBy("client_id").agg(*exposure_sums(), *more_sums)
-
-
-def _valued_totals(exposures: DataFrame, stocks: DataFrame, terms: Terms, *counts: str) -> DataFrame:
-    basis, current = F.col("basis"), F.col("current")
-    return with_current_value(exposures, stocks, terms).select(
-        "client_id",
-        F.col("holdings").alias("asset_count"),
-        *counts,
-        *as_doubles(market_value=basis, current_market_value=current, value_change=current - basis),
-    )

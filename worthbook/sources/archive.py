@@ -35,7 +35,8 @@ def restore_csv_files(
         .sortWithinPartitions("file", "part", "line_no")
         .drop("line_no")
     )
-    parts.write.mode("append").option("maxRecordsPerFile", 0).partitionBy("file", "part").text(folder)
+    writer = parts.write.mode("append").option("maxRecordsPerFile", 0)
+    writer.partitionBy("file", "part").text(folder)
 
 
 def restored_file_name() -> Column:

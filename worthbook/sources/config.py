@@ -1,4 +1,4 @@
-"""The JSON file of daily rates."""
+"""The JSON file of daily rates, and the record of the terms that a stored table was valued on."""
 
 from __future__ import annotations
 
@@ -8,8 +8,8 @@ from decimal import Decimal
 
 from pyspark.sql import SparkSession
 
-from worthbook.model import Rates
-from worthbook.sources.storage import read_text, write_text
+from worthbook.model import Rates, Terms
+from worthbook.sources.storage import exists, read_text, write_text
 
 
 def read_rates(spark: SparkSession, path: str) -> Rates:
@@ -29,3 +29,17 @@ def read_rates(spark: SparkSession, path: str) -> Rates:
 def write_rates(spark: SparkSession, rates: Rates, path: str) -> None:
     """Write a file that ``read_rates`` reads."""
     write_text(spark, path, json.dumps(asdict(rates), default=float, indent=2) + "\n")
+
+
+def pin_terms(spark: SparkSession, folder: str, terms: Terms) -> None:
+    """Note the terms of the table in ``folder``, and refuse other terms from then on.
+
+    A table that is updated client by client would otherwise mix values of different days.
+    """
+    path = f"{folder}/terms.json"
+    stated = json.dumps({"as_of": terms.as_of.isoformat(), **asdict(terms.rates)}, default=float)
+    pinned = read_text(spark, path) if exists(spark, path) else ""
+    if not pinned:
+        write_text(spark, path, stated)
+    elif pinned != stated:
+        raise ValueError(f"{folder} is valued on {pinned} and cannot be updated on {stated}")

@@ -64,7 +64,7 @@ def write_csv(rows: DataFrame, folder: str, layout: CsvLayout) -> None:
 
 
 def read_written_csv(spark: SparkSession, folder: str, layout: CsvLayout) -> DataFrame:
-    """Read back what ``write_csv`` wrote. Fields may hold line breaks, so a task reads whole files."""
+    """Read what ``write_csv`` wrote. Fields may hold line breaks, so files are not split."""
     return spark.read.options(**_DIALECT, multiLine=True).csv(folder, layout.schema)
 
 
@@ -87,7 +87,7 @@ def read_body_lines(reader: DataFrameReader | DataStreamReader, path: str) -> Da
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file_name``, ``line_no`` and ``raw_line`` for every line, even of a file that tasks share."""
+    """``file_name``, ``line_no`` and ``raw_line`` of every line, even if tasks share a file."""
     lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
         decoded_path("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),

@@ -80,10 +80,14 @@ class KeyedTable:
         self._write_changes(version, compared.where(F.col("_sides") == 1).drop("_sides"))
 
     def _write_changes(self, version: int, changes: DataFrame) -> None:
-        if self.has(version):
+        commits = self._commits()
+        reached = commits[0].version if commits else 0
+        if not 1 <= version <= reached + 1:
+            raise ValueError(f"{self.folder} expects version {reached + 1} next, not {version}")
+        if version <= reached:
             return
         changes = changes.withColumn("_version", F.lit(version).cast("long"))
-        if sum(not commit.is_snapshot for commit in self._commits()) < self.max_change_sets:
+        if sum(not commit.is_snapshot for commit in commits) < self.max_change_sets:
             self._commit(version, "changes", changes)
         else:
             self._commit(version, "snapshot", self._apply(self.read(), changes))

@@ -32,7 +32,8 @@ def scan_stocks_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cast_stock_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived quotes typed in place, without the way through files."""
-    return json_files.typed_quotes(json_files.raw_quotes(read_table(spark, data_dir, "stock_files")))
+    documents = read_table(spark, data_dir, "stock_files")
+    return json_files.typed_quotes(json_files.raw_quotes(documents))
 
 
 def load_investor_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,7 +67,7 @@ def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
 
 @contextmanager
 def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
-    """A folder on shared storage that is made here under a unique name and removed after the block."""
+    """Make a uniquely named folder on shared storage, and remove it after the block."""
     folder = scratch_folder(spark, label)
     file_system, made_here = _locate(spark, folder)
     file_system.mkdirs(made_here)

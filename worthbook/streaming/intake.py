@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from worthbook import model
 from worthbook.functions.fields import decoded_path
 from worthbook.functions.money import as_doubles, sum_amounts
 from worthbook.model import ASSET_SCHEMA, QUOTE_SCHEMA, STOCKS
@@ -18,6 +20,8 @@ DATE_SPREAD = 64
 class AssetFileIntake(AppendingJob):
     """Loads each asset CSV file once, as typed records with the name of their file."""
 
+    schema = T.StructType([T.StructField("file_name", T.StringType()), *ASSET_SCHEMA])
+
     def __init__(
         self, spark: SparkSession, landing: str, store: str, file_name: Column | None = None
     ) -> None:
@@ -37,35 +41,41 @@ class AssetFileIntake(AppendingJob):
         )
 
     def _stream(self) -> DataFrame:
-        lines = read_body_lines(self.spark.readStream, self.landing)
-        return typed_records(lines.withColumn("file_name", self._file_name), ASSET_SCHEMA, "file_name")
+        lines = read_body_lines(self._reader(), self.landing)
+        named = lines.withColumn("file_name", self._file_name)
+        return typed_records(named, ASSET_SCHEMA, "file_name")
 
 
 class QuoteMatch(AppendingJob):
     """Gives each stock holding its basis as soon as both it and its date's quote have landed.
 
-    Holdings crowd on month ends, so each date's are spread over ``spread`` keys by their place in
-    their file, and its few quotes are offered to all of those.
+    Holdings crowd on month ends, so each date's are spread over ``DATE_SPREAD`` keys by their place
+    in their file, and its few quotes are offered to all of those. Both sides are kept for good,
+    because a second quote for a date matches its holdings again.
     """
 
-    def __init__(
-        self, spark: SparkSession, landing: str, store: str, quote_landing: str, spread: int = DATE_SPREAD
-    ) -> None:
+    schema = model.schema(
+        asset_id=T.LongType(),
+        client_id=T.LongType(),
+        date_market_value=T.DateType(),
+        basis=T.DoubleType(),
+    )
+
+    def __init__(self, spark: SparkSession, landing: str, store: str, quote_landing: str) -> None:
         super().__init__(spark, landing, store)
-        self.quote_landing, self._spread = quote_landing, spread
+        self.quote_landing = quote_landing
 
     def _stream(self) -> DataFrame:
         place = F.hash("_metadata.file_path", "_metadata.row_index")
         holdings = (
             self._landed(ASSET_SCHEMA)
-            .withColumn("salt", F.pmod(place, F.lit(self._spread)))
+            .withColumn("salt", F.pmod(place, F.lit(DATE_SPREAD)))
             .where(F.col("asset") == STOCKS)
         )
-        quotes = self.spark.readStream.schema(QUOTE_SCHEMA).parquet(self.quote_landing)
+        quotes = self._reader().schema(QUOTE_SCHEMA).parquet(self.quote_landing)
         offers = quotes.select(
             F.col("quote_date").alias("date_market_value"),
-            F.explode(F.sequence(F.lit(0), F.lit(self._spread - 1))).alias("salt"),
+            F.explode(F.sequence(F.lit(0), F.lit(DATE_SPREAD - 1))).alias("salt"),
             *as_doubles(basis=F.col("stock_price")),
         )
-        matched = holdings.join(offers, ["date_market_value", "salt"])
-        return matched.select("asset_id", "client_id", "date_market_value", "basis")
+        return holdings.join(offers, ["date_market_value", "salt"]).select(*self.schema.names)

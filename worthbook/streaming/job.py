@@ -6,11 +6,18 @@ from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from worthbook.sources.keyed_table import KeyedTable
 from worthbook.sources.storage import temporary_folder
 
+_SOURCE_OPTIONS = {
+    # By default Spark passes over a file whose time stamp is a week older than the newest one.
+    "maxFileAge": "36500d",
+    # A backlog is worked off in pieces, so that a stop loses little.
+    "maxBytesPerTrigger": str(256 * 2**30),
+}
+
 
 class StreamJob(ABC):
     """A job that reads the folder ``landing`` and keeps its table and its progress in ``store``.
@@ -40,15 +47,20 @@ class StreamJob(ABC):
     def _writer(self) -> DataStreamWriter:
         """The stream and its sink."""
 
+    def _reader(self) -> DataStreamReader:
+        return self.spark.readStream.options(**_SOURCE_OPTIONS)
+
     def _landed(self, schema: T.StructType) -> DataFrame:
-        return self.spark.readStream.schema(schema).parquet(self.landing)
+        return self._reader().schema(schema).parquet(self.landing)
 
 
 class AppendingJob(StreamJob):
     """A job whose rows never change once written. Spark's file sink writes each exactly once."""
 
+    schema: T.StructType
+
     def read(self) -> DataFrame:
-        return self.spark.read.schema(self._stream().schema).parquet(self.table_folder)
+        return self.spark.read.schema(self.schema).parquet(self.table_folder)
 
     @abstractmethod
     def _stream(self) -> DataFrame:

@@ -15,6 +15,7 @@ from worthbook.streaming.job import UpsertingJob
 JUMP_PERCENT = 25
 SESSION_GAP = "30 minutes"
 
+APPRAISAL_KEY = ("asset_id", "update_id")
 APPRAISAL_SCHEMA = schema(
     update_id=T.LongType(),
     asset_id=T.LongType(),
@@ -25,6 +26,7 @@ APPRAISAL_SCHEMA = schema(
 ALERT_SCHEMA = T.StructType(
     [*APPRAISAL_SCHEMA, *schema(previous_update_id=T.LongType(), previous_value=T.DoubleType())]
 )
+SESSION_KEY = ("client_id", "session_start")
 SESSION_SCHEMA = schema(
     client_id=T.LongType(),
     session_start=T.TimestampNTZType(),
@@ -57,10 +59,8 @@ class ValueJumpAlerts(UpsertingJob):
 
     def __init__(self, spark: SparkSession, landing: str, store: str) -> None:
         super().__init__(spark, landing, store)
-        self._appraisals = KeyedTable(
-            spark, f"{store}/appraisals", APPRAISAL_SCHEMA, ["asset_id", "update_id"]
-        )
-        self.table = KeyedTable(spark, self.table_folder, ALERT_SCHEMA, ["asset_id", "update_id"])
+        self._appraisals = KeyedTable(spark, f"{store}/appraisals", APPRAISAL_SCHEMA, APPRAISAL_KEY)
+        self.table = KeyedTable(spark, self.table_folder, ALERT_SCHEMA, APPRAISAL_KEY)
 
     def _stream(self) -> DataFrame:
         valued = self._landed(UPDATE_SCHEMA).where("NOT removed AND market_value > 0")
@@ -111,11 +111,15 @@ class ReviewSessions(UpsertingJob):
 
     def __init__(self, spark: SparkSession, landing: str, store: str) -> None:
         super().__init__(spark, landing, store)
-        self.table = KeyedTable(spark, self.table_folder, SESSION_SCHEMA, ["client_id", "session_start"])
+        self.table = KeyedTable(spark, self.table_folder, SESSION_SCHEMA, SESSION_KEY)
 
     def _stream(self) -> DataFrame:
-        owned = self._landed(UPDATE_SCHEMA).where(F.isnotnull("client_id"))
-        return owned.select("update_id", "client_id", "changed_at", "removed").dropDuplicates(["update_id"])
+        return (
+            self._landed(UPDATE_SCHEMA)
+            .where(F.isnotnull("client_id"))
+            .select("update_id", "client_id", "changed_at", "removed")
+            .dropDuplicates(["update_id"])
+        )
 
     def _apply(self, version: int, batch: DataFrame) -> None:
         known = self.table.read(before=version, only=batch.select("client_id").distinct())

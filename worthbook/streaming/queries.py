@@ -62,7 +62,7 @@ def stream_asset_file_intake(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_quote_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stock holdings with their basis. Quotes land newest first, so each side waits for the other."""
+    """Stock holdings with their basis. Quotes land newest first, so both sides have to wait."""
     assets, stocks = read_tables(spark, data_dir, "assets", "stocks")
     job = QuoteMatch(spark, *_folders(spark), scratch_folder(spark, "landing"))
     for holdings, quotes in zip(

@@ -3,7 +3,8 @@ WITH spaced AS (
                   + INTERVAL 30 MINUTES AS after_gap
     FROM (SELECT DISTINCT * FROM asset_updates WHERE client_id IS NOT NULL)
 ), numbered AS (
-    SELECT *, count(*) FILTER (after_gap) OVER (PARTITION BY client_id ORDER BY changed_at) AS sitting
+    SELECT *, count(*) FILTER (after_gap) OVER (PARTITION BY client_id ORDER BY changed_at)
+                  AS sitting
     FROM spaced
 )
 SELECT client_id, min(changed_at) AS session_start, max(changed_at) AS session_end,

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from worthbook.functions.money import TOTAL, as_doubles, sum_amounts
 from worthbook.functions.valuation import asset_class
@@ -12,13 +13,18 @@ from worthbook.history.stored import UpdatedAssets
 from worthbook.model import ASSET_SCHEMA, REPORT_SCHEMA, UPDATE_SCHEMA, Terms, schema
 from worthbook.operators.report import REPORT_KEY, finish_report, report_exposures, valued_totals
 from worthbook.plans.joins import broadcast_if_small
+from worthbook.sources.config import pin_terms
 from worthbook.sources.keyed_table import KeyedTable
 from worthbook.streaming.job import UpsertingJob
 
-POSITION_KEY = ["client_id", "asset_class"]
+POSITION_KEY = ("client_id", "asset_class")
 POSITION_SCHEMA = schema(
-    client_id=T.LongType(), asset_class=T.StringType(), asset_rows=T.LongType(), recorded_value=TOTAL
+    client_id=T.LongType(),
+    asset_class=T.StringType(),
+    asset_rows=T.LongType(),
+    recorded_value=TOTAL,
 )
+ACTIVITY_KEY = ("activity_day", "asset_class")
 ACTIVITY_SCHEMA = schema(
     activity_day=T.DateType(),
     asset_class=T.StringType(),
@@ -48,6 +54,10 @@ class LiveReport(UpsertingJob):
         self._investors, self._stocks, self._terms = investors, stocks, terms
         self.table = KeyedTable(spark, self.table_folder, REPORT_SCHEMA, REPORT_KEY)
 
+    def start(self, every: str | None = None) -> StreamingQuery:
+        pin_terms(self.spark, self.store, self._terms)
+        return super().start(every)
+
     def _stream(self) -> DataFrame:
         return report_exposures(self._landed(ASSET_SCHEMA), self._stocks, self._terms.as_of)
 
@@ -67,7 +77,11 @@ class ClientPositions(UpsertingJob):
         super().__init__(spark, landing, store)
         self._assets = UpdatedAssets(assets, f"{store}/updates")
         self.table = KeyedTable(spark, self.table_folder, POSITION_SCHEMA, POSITION_KEY)
-        self.table.create(_positions(assets.withColumn("sign", F.lit(1))))
+
+    def start(self, every: str | None = None) -> StreamingQuery:
+        opening = self._assets.read(before=1).withColumn("sign", F.lit(1))
+        self.table.create(_positions(opening))
+        return super().start(every)
 
     def read(self) -> DataFrame:
         return self.table.read().select(*POSITION_KEY, "asset_rows", *as_doubles("recorded_value"))
@@ -90,7 +104,10 @@ def _positions(signed_assets: DataFrame) -> DataFrame:
     return (
         signed_assets.where(F.isnotnull("client_id"))
         .groupBy("client_id", asset_class(F.col("asset")).alias("asset_class"))
-        .agg(F.sum("sign").alias("asset_rows"), sum_amounts("sign * market_value").alias("recorded_value"))
+        .agg(
+            F.sum("sign").alias("asset_rows"),
+            sum_amounts("sign * market_value").alias("recorded_value"),
+        )
     )
 
 
@@ -99,7 +116,7 @@ class DailyActivity(UpsertingJob):
 
     def __init__(self, spark: SparkSession, landing: str, store: str) -> None:
         super().__init__(spark, landing, store)
-        self.table = KeyedTable(spark, self.table_folder, ACTIVITY_SCHEMA, ["activity_day", "asset_class"])
+        self.table = KeyedTable(spark, self.table_folder, ACTIVITY_SCHEMA, ACTIVITY_KEY)
 
     def _stream(self) -> DataFrame:
         return (
