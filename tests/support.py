@@ -36,6 +36,7 @@ def start_session(folder: Path, cores: str = "*") -> SparkSession:
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.checkpoint.dir", str(folder / "checkpoints"))
         .config("spark.sql.warehouse.dir", str(folder / "warehouse"))

@@ -77,14 +77,10 @@ def check(spark, name, folder):
     assert_matches_sql(QUERIES[name](spark, folder), statement, folder, tolerance)
 
 
+@pytest.mark.parametrize("tables", ["sample", "odd"])
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_the_sample_tables(spark, name):
-    check(spark, name, data_dir("sf0.001"))
-
-
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_odd_rows(spark, odd_dir, name):
-    check(spark, name, odd_dir)
+def test_on_sample_and_odd_tables(spark, odd_dir, name, tables):
+    check(spark, name, odd_dir if tables == "odd" else data_dir("sf0.001"))
 
 
 @pytest.mark.parametrize(

@@ -2,6 +2,7 @@
 
 import os
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 
@@ -9,6 +10,7 @@ from tests.support import at_minute, bag, small_book, stop_before_commit, table,
 from worthbook.model import ASSET_SCHEMA, QUOTE_SCHEMA, UPDATE_SCHEMA, Terms
 from worthbook.streaming.intake import AssetFileIntake, QuoteMatch
 from worthbook.streaming.notices import ReviewSessions, ValueJumpAlerts
+from worthbook.streaming.settings import STATE_ON_DISK
 from worthbook.streaming.totals import ClientPositions, DailyActivity, LiveReport
 
 DAY = date(2025, 1, 1)
@@ -72,6 +74,13 @@ def test_activity_ignores_copies_across_deliveries(spark, folders):
     assert days.collect() == [(DAY, "Cars", 2, 1, 0, 100)]
 
 
+def test_on_a_cluster_state_goes_to_disk_and_the_session_stays_as_it_was(spark, folders, tmp_path):
+    with patch("worthbook.streaming.settings.is_single_machine", return_value=False):
+        assert deliver(DailyActivity(spark, *folders), update(1, 1, 0)).count() == 1
+    assert "RocksDBStateStoreProvider" in (tmp_path / "store/progress/offsets/0").read_text()
+    assert not any(spark.conf.get(name, None) for name in STATE_ON_DISK)
+
+
 def test_a_late_update_withdraws_or_corrects_an_alert(spark, folders):
     job, shown = ValueJumpAlerts(spark, *folders), ["previous_update_id", "update_id"]
     first = [update(1, 1, 0, 100), update(2, 1, 20, 150)]

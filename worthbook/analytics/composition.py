@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from worthbook.functions.money import as_doubles, or_zero
-from worthbook.functions.valuation import asset_class
-from worthbook.model import ASSET_CLASSES, Book, Terms
+from worthbook.functions.valuation import asset_class, factor_sign
+from worthbook.model import ASSET_CLASSES, STOCKS, Book, Terms
 from worthbook.operators.exposures import (
     any_basis,
     client_class_values,
+    counted_once,
     exposure_sums,
     listings,
     of_class,
@@ -22,6 +23,7 @@ from worthbook.operators.exposures import (
     with_current_value,
 )
 from worthbook.operators.holdings import revalue, with_quote
+from worthbook.operators.quotes import latest_price
 from worthbook.plans.ordered import top_per_group
 
 
@@ -78,17 +80,16 @@ def largest_holdings(book: Book, terms: Terms, count: int = 3) -> DataFrame:
     A client who is listed twice holds everything twice, so each holding then takes two places.
     """
     value, times = F.col("current_market_value"), F.col("listings")
-    valuable = revalue(with_quote(book.assets, book.stocks), book.stocks, terms).where(
-        F.isnotnull("market_value") & (value > 0)
-    )
+    valuable = _with_positive_value(book, terms)
     best_first = [value.desc(), F.asc_nulls_last("asset_id"), "asset"]
     best = top_per_group(valuable, ["client_id"], best_first, count)
-    totals = valuable.groupBy("client_id").agg(F.sum(value).alias("total"))
-    copy = F.explode(F.sequence(F.lit(1), F.least(times, F.lit(count))))
-    share = value.cast("double") / (F.col("total").cast("double") * times)
+    exposures = valuable.groupBy("client_id").agg(*exposure_sums())
+    totals = with_current_value(exposures, book.stocks, terms).select("client_id", "current")
+    share = value.cast("double") / (F.col("current").cast("double") * times)
     return (
-        best.join(totals.join(listings(book.investors), "client_id"), "client_id")
-        .withColumn("copy", copy)
+        best.join(totals, "client_id")
+        .join(listings(book.investors), "client_id")
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.least(times, F.lit(count)))))
         .withColumn("place", (F.col("place") - 1) * times + F.col("copy"))
         .where(F.col("place") <= count)
         .select(
@@ -96,7 +97,17 @@ def largest_holdings(book: Book, terms: Terms, count: int = 3) -> DataFrame:
             F.col("place").cast("int"),
             "asset_id",
             "asset",
-            *as_doubles("current_market_value"),
-            share.alias("portfolio_share"),
+            *as_doubles("current_market_value", portfolio_share=share),
         )
     )
+
+
+def _with_positive_value(book: Book, terms: Terms) -> DataFrame:
+    """Quoted and revalued assets worth more than zero. Signs decide that without the value."""
+    asset = F.col("asset")
+    rated_sign = F.col("basis_units") * factor_sign(asset, F.col("age_days"), terms.rates)
+    is_positive = F.when(asset == STOCKS, latest_price(book.stocks, terms.as_of) > 0).otherwise(
+        rated_sign > 0
+    )
+    revalued = revalue(with_quote(book.assets, book.stocks), book.stocks, terms)
+    return counted_once(revalued, terms.as_of).where(F.isnotnull("market_value") & is_positive)

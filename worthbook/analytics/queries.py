@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from worthbook.analytics import (
     ageing,
-    book,
     composition,
     ranking,
     relations,
@@ -16,6 +15,7 @@ from worthbook.analytics import (
     scenarios,
     sketches,
     statements,
+    totals,
 )
 from worthbook.model import LAST_QUARTER_START, YEAR_END, YEAR_START
 from worthbook.plans.workspace import scratch_folder
@@ -84,17 +84,17 @@ def client_statements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_book_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole book by class on every day of the year."""
-    return book.daily_book_value(read_book(spark, data_dir), YEAR_START, YEAR_END)
+    return totals.daily_book_value(read_book(spark, data_dir), YEAR_START, YEAR_END)
 
 
 def book_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The book by class and month of the last valuation, with all subtotals."""
-    return book.book_rollup(read_book(spark, data_dir), YEAR_END)
+    return totals.book_rollup(read_book(spark, data_dir), YEAR_END)
 
 
 def news_day_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The returns of stock holdings by the news of their date."""
-    return book.news_day_outcomes(read_book(spark, data_dir), YEAR_END.as_of)
+    return totals.news_day_outcomes(read_book(spark, data_dir), YEAR_END.as_of)
 
 
 def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,3 +166,10 @@ def transfer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_client_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that probably belong to one person, whose portfolio the report would split."""
     return relations.duplicate_client_groups(read_table(spark, data_dir, "investors"))
+
+
+def consolidated_fluctuation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each person's totals, with the portfolios of their probable duplicate ids put together."""
+    book = read_book(spark, data_dir)
+    persons = relations.duplicate_client_groups(book.investors)
+    return relations.consolidated_fluctuation(book, persons, YEAR_END)

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from worthbook.functions.money import or_zero
+from worthbook.model import Book, Terms
+from worthbook.operators.exposures import client_exposures, value_and_change
 from worthbook.plans.components import connected_components
 from worthbook.plans.joins import broadcast_if_small, join_skewed
 from worthbook.plans.workspace import checkpoint
@@ -56,6 +58,20 @@ def duplicate_client_groups(investors: DataFrame) -> DataFrame:
     return members.selectExpr("node AS client_id", "root AS group_id", "group_size")
 
 
+def consolidated_fluctuation(book: Book, groups: DataFrame, terms: Terms) -> DataFrame:
+    """The totals of each group of clients, from either grouping above; others stand alone."""
+    totals = (
+        client_exposures(book, terms)
+        .join(groups.select("client_id", "group_id"), "client_id", "left")
+        .groupBy(F.coalesce("group_id", "client_id").alias("group_id"))
+        .agg(
+            F.count("*").alias("portfolios"),
+            *[F.sum(name).alias(name) for name in ("holdings", "basis", "current")],
+        )
+    )
+    return totals.select("group_id", "portfolios", "holdings", *value_and_change())
+
+
 def _with_a_near_spelling(spellings: DataFrame) -> DataFrame:
     """A cheap first sieve, which may pass spellings that match nothing but never loses a match.
 

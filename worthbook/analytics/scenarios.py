@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from worthbook.functions.money import UNITS_PER_AMOUNT, VALUE, as_doubles, or_zero
-from worthbook.functions.valuation import by_class
+from worthbook.functions.valuation import by_class, factor_sign
 from worthbook.model import CARS, PROPERTY, RATE_PLACES, RATED_CLASSES, SAVINGS, STOCKS, Book, Terms
 from worthbook.operators.exposures import (
     client_exposures,
@@ -144,9 +144,8 @@ def compound_valuation(book: Book, terms: Terms) -> DataFrame:
 
 def _turned_negative(stocks: DataFrame, terms: Terms) -> Column:
     """How many of a row's holdings have a positive basis and, exactly, a negative value."""
-    asset, one = F.col("asset"), 10**RATE_PLACES
-    whole_rates = {name: int(rate * one) for name, rate in terms.rates.signed().items()}
-    factor = one + by_class(asset, whole_rates) * F.col("age_days").cast("long")
-    line_past_zero = (F.col("basis_units") > 0) & (factor < 0)
+    asset = F.col("asset")
+    sign = factor_sign(asset, F.col("age_days"), terms.rates)
+    line_past_zero = (F.col("basis_units") > 0) & (sign < 0)
     price_past_zero = (asset == STOCKS) & (latest_price(stocks, terms.as_of) < 0)
     return F.when(line_past_zero, F.col("holdings")).when(price_past_zero, F.col("prices"))

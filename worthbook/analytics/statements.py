@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from worthbook.functions.money import as_doubles
 from worthbook.model import Book, Terms
 from worthbook.operators.holdings import valued_holdings
-from worthbook.plans.ordered import ordered_groups
+from worthbook.plans.ordered import SlicedGroups
 from worthbook.sources.storage import replacing
 
 PAGE_SIZE = 100
@@ -25,7 +25,6 @@ def statement_pages(book: Book, terms: Terms, page_size: int = PAGE_SIZE) -> Dat
         "client_id", "asset_id", "asset", "date_market_value", "market_value", value
     )
     order = [F.asc_nulls_last("asset_id"), value, "asset", "date_market_value", "market_value"]
-    by_client = ordered_groups(held, ["client_id"], order)
     line = F.struct(
         F.col("running_lines").alias("line_no"),
         "asset_id",
@@ -39,7 +38,8 @@ def statement_pages(book: Book, terms: Terms, page_size: int = PAGE_SIZE) -> Dat
 
     carried_over = F.max_by("running_value", "running_lines")
     return (
-        by_client.with_sums(held, lines=F.lit(1), value=value)
+        SlicedGroups(["client_id"], order)
+        .with_sums(held, lines=F.lit(1), value=value)
         .withColumns({"page_no": page_of("running_lines"), "page_count": page_of("total_lines")})
         .groupBy(*PAGE_HEADING)
         .agg(

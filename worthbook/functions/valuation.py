@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from worthbook.functions.money import AMOUNT
-from worthbook.model import ASSET_CLASSES, OTHER, STOCKS, Rates
+from worthbook.model import ASSET_CLASSES, OTHER, RATE_PLACES, STOCKS, Rates
 
 # Wide enough for the days between any two dates with four-digit years.
 DAYS = T.DecimalType(7, 0)
@@ -54,6 +54,13 @@ def rated_value(asset: Column, basis: Column, days: Column, rates: Rates) -> Col
     return by_class(asset, lines)
 
 
+def factor_sign(asset: Column, days: Column, rates: Rates) -> Column:
+    """The exact sign of ``1 + rate * days``, without decimals; null for a class without a rate."""
+    one = 10**RATE_PLACES
+    whole_rates = {name: int(rate * one) for name, rate in rates.signed().items()}
+    return F.signum(one + by_class(asset, whole_rates) * days.cast("long"))
+
+
 def current_value(
     asset: Column, basis: Column, days: Column, latest_price: Column, rates: Rates
 ) -> Column:

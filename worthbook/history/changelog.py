@@ -11,7 +11,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from worthbook.model import RATED_CLASSES
+from worthbook.model import ASSET_SCHEMA, RATED_CLASSES
+from worthbook.plans.joins import join_skewed
 from worthbook.plans.ordered import first_per_group, ordered_groups
 
 LOG_ORDER = ("changed_at", "update_id")
@@ -33,6 +34,17 @@ def last_updates(updates: DataFrame) -> DataFrame:
     return first_per_group(updates, ["asset_id"], [F.desc(name) for name in LOG_ORDER])
 
 
+def live_assets(updates: DataFrame) -> DataFrame:
+    """The updates that are not removals, as rows of the register."""
+    return updates.where(~F.col("removed")).select(*ASSET_SCHEMA.names)
+
+
+def updated_register(assets: DataFrame, deciding: DataFrame) -> DataFrame:
+    """The register with each deciding update in place of all rows of its asset; other rows stay."""
+    untouched = join_skewed(assets, deciding.select("asset_id"), "asset_id", how="anti")
+    return untouched.unionByName(live_assets(deciding))
+
+
 def with_previous_update(updates: DataFrame, *columns: str) -> DataFrame:
     """Each update once, with the struct ``previous`` of the asset's update before it.
 

@@ -1,21 +1,33 @@
-"""How recorded value has moved into, out of and between portfolios."""
+"""How value has moved into, out of and between portfolios."""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from worthbook.functions.money import as_doubles, or_zero, sum_amounts, sum_units, to_units
+from worthbook.functions.money import VALUE, as_doubles, or_zero, sum_amounts, sum_units, to_units
 from worthbook.history.changelog import (
     LOG_ORDER,
     last_updates,
     opening_register,
+    updated_register,
     with_previous_update,
 )
+from worthbook.model import Book, Terms
+from worthbook.operators.exposures import (
+    class_basis_sums,
+    client_exposures,
+    daily_drift,
+    drift_over,
+    stock_total,
+)
+from worthbook.operators.quotes import latest_price
 from worthbook.plans.joins import join_skewed
 
-# Each line of the bridge: the units that it adds up, and the entries that it takes them from.
-_BRIDGE = {
+# Each line of the roll-forward: the units that it adds up, and the entries that it takes them from.
+_ROLL_FORWARD = {
     "opening_value": ("opening.units", "NOT is_closing"),
     "added": ("closing.units", "is_closing AND opening IS NULL"),
     "disposed": ("opening.units", "NOT is_closing AND closing IS NULL"),
@@ -38,7 +50,10 @@ def client_roll_forward(assets: DataFrame, updates: DataFrame) -> DataFrame:
     removed = F.col("removed")
     closing = F.when(removed.isNull(), F.col("opening")).when(~removed, F.col("updated"))
     same_owner = F.equal_null("opening.client_id", "closing.client_id")
-    lines = {name: or_zero(sum_units(units, where=of)) for name, (units, of) in _BRIDGE.items()}
+    lines = {
+        name: or_zero(sum_units(units, where=entries))
+        for name, (units, entries) in _ROLL_FORWARD.items()
+    }
     return (
         opening.join(last, "asset_id", "full")
         .withColumn("closing", closing)
@@ -51,6 +66,39 @@ def client_roll_forward(assets: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
+def valuation_bridge(book: Book, updates: DataFrame, opening_day: date, terms: Terms) -> DataFrame:
+    """Why each client's current value differs between ``opening_day`` and the valuation day.
+
+    The opening holdings are first aged at the daily rates, which is ``time_effect``, and marked to
+    the new price, which is ``price_effect``. What the updates do beyond that is ``update_effect``.
+    """
+    current, stocks_value = F.col("current").cast(VALUE), F.col("stocks_value")
+    time_effect = drift_over(daily_drift(terms.rates.signed()), (terms.as_of - opening_day).days)
+    opening_stocks_value = or_zero(stock_total(latest_price(book.stocks, opening_day)))
+    kept = client_exposures(book, terms, *class_basis_sums()).select(
+        "client_id",
+        current.alias("kept_value"),
+        time_effect.alias("time_effect"),
+        (stocks_value - opening_stocks_value).alias("price_effect"),
+    )
+    updated = book._replace(assets=updated_register(book.assets, last_updates(updates)))
+    closing = client_exposures(updated, terms).select("client_id", current.alias("closing_value"))
+
+    kept_value, by_time, by_price, closing_value = map(
+        or_zero, ("kept_value", "time_effect", "price_effect", "closing_value")
+    )
+    return kept.join(closing, "client_id", "full").select(
+        "client_id",
+        *as_doubles(
+            opening_value=kept_value - by_time - by_price,
+            time_effect=by_time,
+            price_effect=by_price,
+            update_effect=closing_value - kept_value,
+            closing_value=closing_value,
+        ),
+    )
+
+
 def ownership_transfers(assets: DataFrame, updates: DataFrame) -> DataFrame:
     """The updates that passed an asset to another client, totalled by giver and receiver.
 

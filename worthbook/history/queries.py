@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from worthbook.history import backtest, movements, timeline
 from worthbook.history.changelog import split_by_day
 from worthbook.history.stored import StoredRegister, StoredReport
-from worthbook.model import HALF_YEAR_END
+from worthbook.model import HALF_YEAR_END, YEAR_END
 from worthbook.plans.workspace import scratch_folder
 from worthbook.sources.tables import read_book, read_table, read_tables, store_table
 
@@ -52,6 +52,12 @@ def client_roll_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     return movements.client_roll_forward(*read_tables(spark, data_dir, "assets", "asset_updates"))
 
 
+def valuation_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each client's change in value over the half year, split into time, price and updates."""
+    book, updates = read_book(spark, data_dir), read_table(spark, data_dir, "asset_updates")
+    return movements.valuation_bridge(book, updates, YEAR_END.as_of, HALF_YEAR_END)
+
+
 def ownership_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The assets that passed from one client to another, by giver and receiver."""
     return movements.ownership_transfers(*read_tables(spark, data_dir, "assets", "asset_updates"))

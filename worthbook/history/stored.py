@@ -10,10 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from worthbook.history.changelog import LOG_ORDER, last_updates, opening_register
+from worthbook.history.changelog import (
+    LOG_ORDER,
+    last_updates,
+    live_assets,
+    opening_register,
+    updated_register,
+)
 from worthbook.model import ASSET_SCHEMA, REPORT_SCHEMA, UPDATE_SCHEMA, Book, Terms
 from worthbook.operators.report import REPORT_KEY, client_report
-from worthbook.plans.joins import broadcast_if_small, join_skewed, matching
+from worthbook.plans.joins import broadcast_if_small, matching
 from worthbook.sources.config import pin_terms
 from worthbook.sources.keyed_table import KeyedTable
 
@@ -55,34 +61,27 @@ class StoredRegister:
 
 
 class UpdatedAssets:
-    """A register at rest, seen through a stored table of last updates; it is never copied.
-
-    An update takes the place of all rows with its asset id. Other rows stay, repeats included.
-    """
+    """A register at rest, seen through a stored table of last updates; it is never copied."""
 
     def __init__(self, assets: DataFrame, folder: str) -> None:
-        self._assets = assets
+        self.at_rest = assets
         self._updates = KeyedTable(assets.sparkSession, folder, UPDATE_SCHEMA, ["asset_id"])
 
     def apply(self, version: int, batch: DataFrame) -> DataFrame:
         """Store a batch, and return the asset rows it adds, with ``sign`` 1, and takes, with -1."""
         deciding = broadcast_if_small(_deciding_updates(self._updates, version, batch))
         self._updates.change(version, deciding)
-        added, taken = _live(deciding), self.read(before=version, only=deciding.select("asset_id"))
+        changed = deciding.select("asset_id")
+        superseded = self._updates.read(before=version, only=changed)
+        taken = updated_register(matching(self.at_rest, changed), superseded)
+        added = live_assets(deciding)
         return added.withColumn("sign", F.lit(1)).unionByName(taken.withColumn("sign", F.lit(-1)))
 
-    def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
-        """The asset rows now or just before a batch; ``only`` may list asset ids or client ids."""
-        # An update may change the owner, so only a list of assets can narrow the updates too.
-        of_assets = only if only is not None and only.columns == ["asset_id"] else None
-        updates = self._updates.read(before, of_assets)
-        at_rest = matching(self._assets, only)
-        untouched = join_skewed(at_rest, updates.select("asset_id"), "asset_id", how="anti")
-        return untouched.unionByName(matching(_live(updates), only))
-
-
-def _live(updates: DataFrame) -> DataFrame:
-    return updates.where(~F.col("removed")).select(*ASSET_SCHEMA.names)
+    def of_clients(self, clients: DataFrame, version: int) -> DataFrame:
+        """The rows that the distinct ``client_id``s own after a batch."""
+        updates = self._updates.read(before=version + 1)
+        # Narrowed before, to spare the shuffle, and after, as updates bring in other owners.
+        return matching(updated_register(matching(self.at_rest, clients), updates), clients)
 
 
 class StoredReport:
@@ -109,7 +108,7 @@ class StoredReport:
         touched = broadcast_if_small(moved.select("client_id").distinct())
         their_book = self._book._replace(
             investors=matching(self._book.investors, touched),
-            assets=self._assets.read(before=version + 1, only=touched),
+            assets=self._assets.of_clients(touched, version),
         )
         revalued = client_report(their_book, self._terms)
         self._table.replace(version, self._table.read(only=touched), revalued)

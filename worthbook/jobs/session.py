@@ -5,29 +5,16 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark import SparkConf, SparkFiles
+from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
 # Recording the Python call site of every expression makes a plan several times slower to build.
 _STARTUP_SETTINGS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
 
-# Stream state grows with the clients and the updates, so it belongs on disk and not on the heap.
-_DEFAULT_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def start_session(name: str) -> SparkSession:
     """A session for a job. The master and all other settings come from ``spark-submit``."""
-    spark = SparkSession.builder.appName(name).config(map=_STARTUP_SETTINGS).getOrCreate()
-    submitted = SparkConf()
-    for setting, value in _DEFAULT_SETTINGS.items():
-        if not submitted.contains(setting):
-            spark.conf.set(setting, value)
-    return spark
+    return SparkSession.builder.appName(name).config(map=_STARTUP_SETTINGS).getOrCreate()
 
 
 def locate_file(path: str) -> str:

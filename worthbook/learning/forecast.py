@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 from dataclasses import asdict, dataclass
 from datetime import date, timedelta
 
@@ -35,7 +36,10 @@ _RIDGE = 0.01
 
 
 def daily_signals(stocks: DataFrame, through: date) -> DataFrame:
-    """For each day: the logarithm of the last positive price, and the signals known on that day."""
+    """For each day: the logarithm of the last positive price, and the signals known on that day.
+
+    With one row per day, these are few enough for windows without a partition.
+    """
     mood = by_class(F.lower(F.trim("news")), NEWS_MOODS)
     moods = stocks.groupBy(F.col("quote_date").alias("day")).agg(F.avg(mood).alias("mood"))
     log_price = F.log("stock_price")
@@ -61,8 +65,9 @@ def daily_signals(stocks: DataFrame, through: date) -> DataFrame:
 class PriceModel:
     """A ridge regression of the log return over the horizon on the day's ``SIGNALS``.
 
-    The interval comes from the quantiles of its errors. With too short a history the model expects
-    no change and gives no interval.
+    The interval comes from the quantiles of its errors, widened by Akaike's final prediction error
+    because they were measured on the training days. With too short a history the model expects no
+    change and gives no interval.
     """
 
     horizon: int
@@ -77,11 +82,15 @@ class PriceModel:
         examples = checkpoint(
             daily_signals(stocks, as_of).withColumn("label", later - F.col("log_price")).dropna()
         )
-        if examples.count() < horizon * (len(SIGNALS) + 1):
+        # Returns over the horizon overlap, so there are far fewer independent ones than days.
+        independent, parameters = examples.count() / horizon, len(SIGNALS) + 1
+        if independent < 2 * parameters:
             return cls(horizon, 0.0, [0.0] * len(SIGNALS), [None, None])
         vectors = VectorAssembler(inputCols=list(SIGNALS), outputCol="features").transform(examples)
         fitted = LinearRegression(regParam=_RIDGE).fit(vectors)
-        bounds = fitted.summary.residuals.approxQuantile("residuals", list(INTERVAL), 0.001)
+        errors = fitted.summary.residuals.approxQuantile("residuals", list(INTERVAL), 0.001)
+        widening = math.sqrt((independent + parameters) / (independent - parameters))
+        bounds = [widening * error for error in errors]
         return cls(horizon, fitted.intercept, fitted.coefficients.toArray().tolist(), bounds)
 
     def predict(self, signals: DataFrame) -> DataFrame:

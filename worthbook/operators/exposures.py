@@ -31,7 +31,7 @@ from worthbook.functions.money import (
 )
 from worthbook.functions.valuation import DAYS, age_in_days, cost_basis
 from worthbook.model import ASSET_CLASSES, RATED_CLASSES, STOCKS, Book, Terms
-from worthbook.operators.holdings import of_valued_classes
+from worthbook.operators.holdings import of_valued_classes, with_age
 from worthbook.operators.quotes import latest_price
 from worthbook.plans.joins import join_skewed
 
@@ -101,6 +101,12 @@ def weighted_assets(
     )
 
 
+def counted_once(based: DataFrame, as_of: date) -> DataFrame:
+    """As weighted assets: rows that are one holding each, with the basis in ``market_value``."""
+    weights = {"holdings": F.lit(1), "basis_units": to_units("market_value")}
+    return with_age(based, as_of).withColumns(weights)
+
+
 def valued_assets(book: Book, as_of: date, counts: BasisRule = known_basis) -> DataFrame:
     """The weighted assets that also have a current value on ``as_of``."""
     assets = of_valued_classes(book.assets, book.stocks, as_of)

@@ -47,6 +47,7 @@ def carried_forward(stocks: DataFrame, column: str, through: date | None = None)
     last_day = F.col("quote_date")
     if through is not None:
         known, last_day = known.where(F.col("quote_date") <= through), F.lit(through)
+    # This window has no partition, but only one row per date.
     next_date = F.lead("quote_date").over(Window.orderBy("quote_date"))
     spans = known.withColumn("until", F.coalesce(F.date_sub(next_date, 1), last_day))
     return spans.select(F.explode(F.sequence("quote_date", "until")).alias("day"), column)

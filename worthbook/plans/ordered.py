@@ -95,6 +95,7 @@ class SlicedGroups:
         piece_sums = sliced.groupBy(*piece).agg(
             *[F.sum(term).alias(name) for name, term in terms.items()]
         )
+        # A group has at most one row per slice here.
         pieces = Window.partitionBy(*self.keys).orderBy("_slice")
         earlier = pieces.rowsBetween(Window.unboundedPreceding, -1)
         whole = pieces.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

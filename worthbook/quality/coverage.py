@@ -116,6 +116,7 @@ def _gaps(assets: DataFrame, stocks: DataFrame) -> DataFrame:
         .groupBy("day")
         .agg(F.max("stock_price").alias("stock_price"))
     )
+    # This window has no partition, but only one row per date.
     by_day = Window.orderBy("day")
     return posts.select(
         F.date_add("day", 1).alias("gap_start"),

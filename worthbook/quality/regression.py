@@ -52,9 +52,9 @@ def compare_with_stored(
     differences = checkpoint(differing_rows(expected, actual.withColumns(texts)))
     count = differences.count()
     if count:
-        log.warning("FAIL: %d rows differ from the report in %s", count, folder)
+        log.warning("check failed: %d rows differ from the report in %s", count, folder)
     else:
-        log.info("PASS: the report equals the one in %s", folder)
+        log.info("check passed: the report equals the one in %s", folder)
     return Comparison(differences, passed=not count)
 
 

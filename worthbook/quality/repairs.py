@@ -7,17 +7,17 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from worthbook.functions.money import to_units
 from worthbook.functions.valuation import by_class
 from worthbook.model import ASSET_CLASSES, ASSET_SCHEMA, Book, Terms
 from worthbook.operators.exposures import (
     client_ids,
+    counted_once,
     exposure_sums,
     quote_days,
     value_and_change,
     with_current_value,
 )
-from worthbook.operators.holdings import of_valued_classes, with_age, with_basis
+from worthbook.operators.holdings import of_valued_classes, with_basis
 from worthbook.operators.quotes import carried_forward, highest_per_date
 from worthbook.plans.joins import matching
 from worthbook.plans.ordered import first_per_group
@@ -49,7 +49,8 @@ def cleansed_assets(book: Book) -> DataFrame:
 
 def cleansed_fluctuation(cleansed: DataFrame, stocks: DataFrame, terms: Terms) -> DataFrame:
     """Each owner's totals over the result of ``cleansed_assets``."""
-    totals = with_current_value(_owner_exposures(cleansed, terms), stocks, terms)
+    exposures = counted_once(cleansed, terms.as_of).groupBy("client_id").agg(*exposure_sums())
+    totals = with_current_value(exposures, stocks, terms)
     return totals.select("client_id", F.col("holdings").alias("asset_count"), *value_and_change())
 
 
@@ -60,13 +61,14 @@ def carried_quote_fluctuation(book: Book, terms: Terms) -> DataFrame:
     """
     priced = with_basis(_with_carried_price(book.assets, book.stocks))
     counted = of_valued_classes(priced.where(F.isnotnull("market_value")), book.stocks, terms.as_of)
-    exposures = _owner_exposures(
-        counted.join(quote_days(book.stocks), "date_market_value", "left"),
-        terms,
-        F.count_if(F.isnull("quotes")).alias("rescued_count"),
+    exposures = (
+        counted_once(counted, terms.as_of)
+        .join(quote_days(book.stocks), "date_market_value", "left")
+        .groupBy("client_id")
+        .agg(*exposure_sums(), F.count_if(F.isnull("quotes")).alias("rescued_count"))
+        .join(client_ids(book.investors), "client_id")
     )
-    listed = exposures.join(client_ids(book.investors), "client_id")
-    return with_current_value(listed, book.stocks, terms).select(
+    return with_current_value(exposures, book.stocks, terms).select(
         "client_id", F.col("holdings").alias("asset_count"), "rescued_count", *value_and_change()
     )
 
@@ -80,10 +82,3 @@ def _with_carried_price(assets: DataFrame, stocks: DataFrame) -> DataFrame:
     return dated.withColumn("day", F.least("date_market_value", last_day)).join(
         F.broadcast(calendar), "day", "left"
     )
-
-
-def _owner_exposures(assets: DataFrame, terms: Terms, *more_sums: Column) -> DataFrame:
-    """Exposures over rows that count once each and whose ``market_value`` is their basis."""
-    weights = {"holdings": F.lit(1), "basis_units": to_units("market_value")}
-    weighted = with_age(assets, terms.as_of).withColumns(weights)
-    return weighted.groupBy("client_id").agg(*exposure_sums(), *more_sums)

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 
 from worthbook.sources.keyed_table import KeyedTable
 from worthbook.sources.storage import temporary_folder
+from worthbook.streaming.settings import stream_defaults
 
 _SOURCE_OPTIONS = {
     # By default Spark passes over a file whose time stamp is a week older than the newest one.
@@ -33,7 +34,8 @@ class StreamJob(ABC):
         """Process what has landed and stop, or keep looking at intervals such as ``"1 minute"``."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self._writer().option("checkpointLocation", f"{self.store}/progress")
-        return writer.trigger(**trigger).start()
+        with stream_defaults(self.spark):
+            return writer.trigger(**trigger).start()
 
     def catch_up(self) -> None:
         """Process what has landed, and wait for that."""

@@ -79,7 +79,7 @@ class ClientPositions(UpsertingJob):
         self.table = KeyedTable(spark, self.table_folder, POSITION_SCHEMA, POSITION_KEY)
 
     def start(self, every: str | None = None) -> StreamingQuery:
-        opening = self._assets.read(before=1).withColumn("sign", F.lit(1))
+        opening = self._assets.at_rest.withColumn("sign", F.lit(1))
         self.table.create(_positions(opening))
         return super().start(every)
 
