@@ -125,6 +125,7 @@ def test_a_stopped_backfill_finishes_only_the_missing_days(spark, tmp_path):
     days = [date(2023, 12, 31), JANUARY, FEBRUARY, MARCH]
     with stop_before_commit(f"{tmp_path}/valuation_day={FEBRUARY}"):
         history.backfill(book, days, Rates())
+    assert bases(history) == bag([(JANUARY, 10)])
 
     assert history.backfill(book, days, Rates()) == [FEBRUARY, MARCH]
     assert history.backfill(book, days, Rates()) == []

@@ -12,18 +12,20 @@ from worthbook.functions.money import as_doubles, or_zero
 from worthbook.functions.valuation import asset_class, factor_sign
 from worthbook.model import ASSET_CLASSES, STOCKS, Book, Terms
 from worthbook.operators.exposures import (
-    any_basis,
     client_class_values,
-    counted_once,
     exposure_sums,
-    listings,
     of_class,
-    times_listings,
-    weighted_assets,
     with_current_value,
 )
 from worthbook.operators.holdings import revalue, with_quote
 from worthbook.operators.quotes import latest_price
+from worthbook.operators.weights import (
+    any_basis,
+    counted_once,
+    listings,
+    times_listings,
+    weighted_assets,
+)
 from worthbook.plans.ordered import top_per_group
 
 

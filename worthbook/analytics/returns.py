@@ -7,13 +7,8 @@ from pyspark.sql import functions as F
 
 from worthbook.functions.money import UNITS_PER_AMOUNT, as_doubles
 from worthbook.model import Book, Terms
-from worthbook.operators.exposures import (
-    exposure_sums,
-    positive_basis,
-    sum_per_client,
-    valued_assets,
-    with_current_value,
-)
+from worthbook.operators.exposures import exposure_sums, with_current_value
+from worthbook.operators.weights import positive_basis, sum_per_client, valued_assets
 
 PLAUSIBLE_FACTORS = (0.9, 1.1)
 _MAX_STEPS = 64

@@ -20,15 +20,12 @@ from worthbook.operators.exposures import (
     client_exposures,
     exposure_sums,
     of_class,
-    positive_basis,
-    quote_days,
     rated_total,
-    sum_per_client,
     value_and_change,
-    valued_assets,
     with_current_value,
 )
 from worthbook.operators.quotes import latest_price
+from worthbook.operators.weights import positive_basis, quote_days, sum_per_client, valued_assets
 from worthbook.plans.joins import join_skewed
 
 SHOCK_PERCENTS = (-50, -30, -20, -10, 0, 10, 20)

@@ -16,17 +16,14 @@ from worthbook.operators.exposures import (
     daily_drift,
     drift_over,
     exposure_sums,
-    listings,
-    owned,
     rated_total,
     running_sums,
     stock_total,
-    valued_assets,
-    weighted_assets,
     with_current_value,
 )
 from worthbook.operators.holdings import with_quote
 from worthbook.operators.quotes import latest_price, price_array, price_history
+from worthbook.operators.weights import listings, owned, valued_assets, weighted_assets
 from worthbook.plans.joins import join_skewed
 from worthbook.plans.medians import mark_middles
 

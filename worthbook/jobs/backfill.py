@@ -31,6 +31,9 @@ log = logging.getLogger(__name__)
 
 HISTORY_SCHEMA = T.StructType([T.StructField("valuation_day", T.DateType()), *REPORT_SCHEMA])
 
+_PARTITION = "valuation_day="
+_MARKER = "_SUCCESS"
+
 
 def month_ends(year: int) -> list[date]:
     """The last day of each month of a year."""
@@ -88,34 +91,38 @@ class ReportHistory:
     spark: SparkSession
     folder: str
 
+    def finished_days(self) -> list[date]:
+        partitions = storage.list_names(self.spark, self.folder)
+        return [
+            date.fromisoformat(name.removeprefix(_PARTITION))
+            for name in partitions
+            if name.startswith(_PARTITION)
+            and storage.exists(self.spark, f"{self.folder}/{name}/{_MARKER}")
+        ]
+
     def read(self) -> DataFrame:
+        """The reports of the finished days."""
         stored = self.spark.read.schema(HISTORY_SCHEMA).parquet(self.folder)
-        return stored.select(*HISTORY_SCHEMA.names)
+        finished = stored.where(F.col("valuation_day").isin(self.finished_days()))
+        return finished.select(*HISTORY_SCHEMA.names)
 
     def backfill(self, book: Book, days: Iterable[date], rates: Rates) -> list[date]:
         """Build those of ``days`` that are not finished, and return them."""
-        missing = [day for day in days if not self._is_finished(day)]
+        missing = sorted(set(days) - set(self.finished_days()))
         if missing:
             self.rebuild(book, missing, rates)
         return missing
 
     def rebuild(self, book: Book, days: Iterable[date], rates: Rates) -> None:
         """Replace the reports of ``days`` and leave all other days as they are."""
-        days = sorted(set(days))
-        reports = reports_on_days(book, days, rates)
+        partitions = {day: f"{self.folder}/{_PARTITION}{day}" for day in days}
+        old_files = {path: storage.list_names(self.spark, path) for path in partitions.values()}
+        reports = reports_on_days(book, partitions.keys(), rates)
         writer = storage.replacing(reports, self.folder).option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("valuation_day").parquet(self.folder)
-        for day in days:
-            partition = self._partition(day)
-            # A marker that outlived the write shows a day without rows, which Spark passed over.
-            if self._is_finished(day):
-                no_rows = reports.drop("valuation_day").limit(0)
-                storage.replacing(no_rows, partition).parquet(partition)
-            storage.write_text(self.spark, f"{partition}/_SUCCESS", "")
-        log.info("stored the reports of %d days in %s", len(days), self.folder)
-
-    def _partition(self, day: date) -> str:
-        return f"{self.folder}/valuation_day={day}"
-
-    def _is_finished(self, day: date) -> bool:
-        return storage.exists(self.spark, f"{self._partition(day)}/_SUCCESS")
+        for path, files in old_files.items():
+            # Spark leaves a partition as it was if the day has no rows any more.
+            if files and files == storage.list_names(self.spark, path):
+                storage.replacing(reports.drop("valuation_day").limit(0), path).parquet(path)
+            storage.write_text(self.spark, f"{path}/{_MARKER}", "")
+        log.info("stored the reports of %d days in %s", len(partitions), self.folder)

@@ -9,13 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from worthbook.model import ASSET_CLASSES, Book, Terms
-from worthbook.operators.exposures import (
-    class_basis_sums,
-    client_ids,
-    of_class,
-    positive_basis,
-    weighted_assets,
-)
+from worthbook.operators.exposures import class_basis_sums, of_class
+from worthbook.operators.weights import client_ids, positive_basis, weighted_assets
 from worthbook.sources.storage import read_text, write_text
 
 SHARES = tuple(of_class(name, "share") for name in ASSET_CLASSES)

@@ -1,17 +1,13 @@
-"""Totals over holdings, computed without ever making the holdings.
+"""The few sums that determine the value of any set of holdings.
 
-Valuation is linear, so the value of any set of holdings, under any rates and on any day, follows
-from a few sums: its *exposures*. They are the bases, the bases times their ages for each rated
-class, and the number of stock units. The register is reduced to them in one partial aggregate.
-
-Repeated quotes and repeated client rows multiply holdings. Here they become weights instead of
-rows, so no repeated key can inflate a join, and names never travel with the assets.
+Valuation is linear, so a value under any rates and on any day follows from the *exposures*: the
+bases, the bases times their ages for each rated class, and the number of stock units. Weighted
+assets are reduced to them in one partial aggregate.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from datetime import date
+from collections.abc import Mapping
 from decimal import Decimal
 from functools import reduce
 from operator import add
@@ -20,135 +16,18 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from worthbook.functions.money import (
-    TOTAL,
-    VALUE,
-    as_doubles,
-    or_zero,
-    sum_units,
-    to_cents,
-    to_units,
-)
-from worthbook.functions.valuation import DAYS, age_in_days, cost_basis
+from worthbook.functions.money import TOTAL, VALUE, as_doubles, or_zero, sum_units
+from worthbook.functions.valuation import DAYS
 from worthbook.model import ASSET_CLASSES, RATED_CLASSES, STOCKS, Book, Terms
-from worthbook.operators.holdings import of_valued_classes, with_age
 from worthbook.operators.quotes import latest_price
-from worthbook.plans.joins import join_skewed
+from worthbook.operators.weights import sum_per_client, valued_assets
 
-BasisRule = Callable[[Column], Column]
 SignedRates = Mapping[str, Decimal | Column]
 
 # Narrow enough to keep all its places when it is multiplied by a number of days.
 _DRIFT = T.DecimalType(37 - DAYS.precision, VALUE.scale)
 
 
-def any_basis(basis: Column) -> Column:
-    """Every holding counts, even one without a basis."""
-    return F.lit(True)
-
-
-def known_basis(basis: Column) -> Column:
-    """Holdings count if they have a basis."""
-    return basis.isNotNull()
-
-
-def positive_basis(basis: Column) -> Column:
-    """Holdings count if their basis is above zero."""
-    return basis > 0
-
-
-def quote_days(stocks: DataFrame, counts: BasisRule = known_basis) -> DataFrame:
-    """For each ``date_market_value``: its ``quotes``, and the number and sum of prices that count.
-
-    With one row per date, the calendar bounds this broadcast however many quotes there are.
-    """
-    prices = stocks.select("quote_date", to_cents("stock_price")).toDF("date_market_value", "price")
-    price_counts = counts(F.col("price"))
-    days = prices.groupBy("date_market_value").agg(
-        F.count("*").alias("quotes"),
-        F.count_if(price_counts).alias("prices"),
-        F.sum(F.when(price_counts, to_units("price"))).alias("price_units"),
-    )
-    return F.broadcast(days)
-
-
-def basis_units() -> Column:
-    """For an asset row joined to its quote day: the sum of its bases over that day's quotes."""
-    recorded = to_units("market_value") * F.col("quotes")
-    return cost_basis(F.col("asset"), recorded, F.col("price_units"))
-
-
-def weighted_assets(
-    assets: DataFrame, stocks: DataFrame, as_of: date, counts: BasisRule = known_basis
-) -> DataFrame:
-    """The asset rows that have a quote, each standing for all its matches with quotes.
-
-    Adds ``holdings``, the number of matches whose basis ``counts``, ``basis_units``, the sum of
-    those bases, and ``age_days``. ``assets`` may be a stream.
-    """
-    matches = F.when(F.col("asset") == STOCKS, F.col("prices")).when(
-        counts(F.col("market_value")), F.col("quotes")
-    )
-    return (
-        assets.join(quote_days(stocks, counts), "date_market_value")
-        .select(
-            *assets.columns,
-            matches.alias("holdings"),
-            basis_units().alias("basis_units"),
-            age_in_days(F.col("date_market_value"), as_of).alias("age_days"),
-        )
-        .where(F.col("holdings") > 0)
-    )
-
-
-def counted_once(based: DataFrame, as_of: date) -> DataFrame:
-    """As weighted assets: rows that are one holding each, with the basis in ``market_value``."""
-    weights = {"holdings": F.lit(1), "basis_units": to_units("market_value")}
-    return with_age(based, as_of).withColumns(weights)
-
-
-def valued_assets(book: Book, as_of: date, counts: BasisRule = known_basis) -> DataFrame:
-    """The weighted assets that also have a current value on ``as_of``."""
-    assets = of_valued_classes(book.assets, book.stocks, as_of)
-    return weighted_assets(assets, book.stocks, as_of, counts)
-
-
-def client_ids(investors: DataFrame) -> DataFrame:
-    """Each listed ``client_id`` once."""
-    return investors.select("client_id").dropna().distinct()
-
-
-def listings(investors: DataFrame) -> DataFrame:
-    """``client_id`` and ``listings``, the number of rows that the client list has for it."""
-    return investors.groupBy("client_id").agg(F.count("*").alias("listings"))
-
-
-def owned(weighted: DataFrame, investors: DataFrame) -> DataFrame:
-    """The weighted assets of listed clients, times their listings; for totals across clients."""
-    times = F.col("listings")
-    return (
-        join_skewed(weighted, listings(investors), "client_id")
-        .withColumns({name: F.col(name) * times for name in ("holdings", "basis_units")})
-        .drop("listings")
-    )
-
-
-def times_listings(totals: DataFrame, *measures: str) -> DataFrame:
-    """Multiply sums by the column ``listings``, which is dropped. Their types stay as they are."""
-    multiplied = {
-        name: F.expr(f"if(listings = 1, {name}, CAST({name} * listings AS {kind}))")
-        for name, kind in totals.dtypes
-        if name in measures
-    }
-    return totals.withColumns(multiplied).drop("listings")
-
-
-def sum_per_client(weighted: DataFrame, investors: DataFrame, *sums: Column) -> DataFrame:
-    """One row of ``sums`` per listed client; they are counts or TOTALs over weighted assets."""
-    totals = weighted.groupBy("client_id").agg(*sums)
-    return times_listings(totals.join(listings(investors), "client_id"), *totals.columns[1:])
-
-
 def of_class(asset: str, measure: str) -> str:
     """The name of the column that holds ``measure`` for one class, such as ``cars_basis``."""
     return f"{asset.lower()}_{measure}"

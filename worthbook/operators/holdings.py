@@ -2,7 +2,7 @@
 
 A *holding* is an asset row matched to a row of its owner and to a quote of its date. Null and
 unmatched keys drop out, and repeated owners or quotes multiply the asset. Totals never need these
-rows: see ``exposures``.
+rows: see ``weights`` and ``exposures``.
 """
 
 from __future__ import annotations

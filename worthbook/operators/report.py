@@ -9,15 +9,9 @@ from pyspark.sql import functions as F
 
 from worthbook.functions.money import add_known, as_doubles, percentage, round_to_cents, to_cents
 from worthbook.model import INVESTOR_SCHEMA, REPORT_SCHEMA, Book, Terms
-from worthbook.operators.exposures import (
-    any_basis,
-    exposure_sums,
-    rated_total,
-    stock_total,
-    times_listings,
-    weighted_assets,
-)
+from worthbook.operators.exposures import exposure_sums, rated_total, stock_total
 from worthbook.operators.quotes import latest_price
+from worthbook.operators.weights import any_basis, times_listings, weighted_assets
 from worthbook.plans.joins import join_skewed
 
 REPORT_KEY = tuple(INVESTOR_SCHEMA.names)

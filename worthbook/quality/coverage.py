@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from worthbook.functions.money import as_doubles, or_zero, sum_amounts, sum_units
 from worthbook.functions.valuation import asset_class
 from worthbook.model import ASSET_SCHEMA, OTHER, STOCKS, Book
-from worthbook.operators.exposures import basis_units, client_ids, listings, quote_days
+from worthbook.operators.weights import basis_units, client_ids, listings, quote_days
 from worthbook.plans.joins import join_skewed
 from worthbook.plans.workspace import checkpoint
 

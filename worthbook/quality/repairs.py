@@ -9,16 +9,10 @@ from pyspark.sql import functions as F
 
 from worthbook.functions.valuation import by_class
 from worthbook.model import ASSET_CLASSES, ASSET_SCHEMA, Book, Terms
-from worthbook.operators.exposures import (
-    client_ids,
-    counted_once,
-    exposure_sums,
-    quote_days,
-    value_and_change,
-    with_current_value,
-)
+from worthbook.operators.exposures import exposure_sums, value_and_change, with_current_value
 from worthbook.operators.holdings import of_valued_classes, with_basis
 from worthbook.operators.quotes import carried_forward, highest_per_date
+from worthbook.operators.weights import client_ids, counted_once, quote_days
 from worthbook.plans.joins import matching
 from worthbook.plans.ordered import first_per_group
 
