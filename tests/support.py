@@ -33,6 +33,7 @@ def start_session(folder: Path, cores: str = "*") -> SparkSession:
     """A local session that keeps its files in ``folder``."""
     session = (
         SparkSession.builder.master(f"local[{cores}]")
+        .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")

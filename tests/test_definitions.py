@@ -1,6 +1,8 @@
 """Every query that SQL can state returns exactly what its SQL definition does."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from itertools import product
 
 import pytest
 
@@ -8,6 +10,7 @@ from tests.odd_tables import odd_tables, write_tables
 from tests.support import assert_matches_sql, data_dir, settings
 from worthbook.catalog import ready_made_queries
 from worthbook.definitions import sql_definition
+from worthbook.model import YEAR_END
 
 QUERIES = ready_made_queries()
 
@@ -70,6 +73,29 @@ FLOATING_POINT = {
 
 DEFINED = sorted(QUERIES.keys() - UNDEFINED)
 
+ON_EMPTY_TABLES = [
+    "valuation_job",
+    "input_profile",
+    "quote_calendar_gaps",
+    "stock_shock_stress",
+    "transfer_groups",
+]
+ON_ODD_PRICES = [
+    "portfolio_fluctuation",
+    "compound_valuation",
+    "largest_holdings",
+    "daily_book_value",
+    "portfolio_drawdown",
+    "portfolio_value_at_risk",
+    "news_day_outcomes",
+    "valuation_bridge",
+]
+CASES = [
+    *product(DEFINED, ["sample", "odd"]),
+    *product(ON_EMPTY_TABLES, ["empty"]),
+    *product(ON_ODD_PRICES, ["no_price", "negative_price"]),
+]
+
 
 def check(spark, name, folder):
     statement = sql_definition(DEFINED_AS.get(name, name))
@@ -77,10 +103,47 @@ def check(spark, name, folder):
     assert_matches_sql(QUERIES[name](spark, folder), statement, folder, tolerance)
 
 
-@pytest.mark.parametrize("tables", ["sample", "odd"])
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_sample_and_odd_tables(spark, odd_dir, name, tables):
-    check(spark, name, odd_dir if tables == "odd" else data_dir("sf0.001"))
+def priced_at(price, since):
+    """Odd tables in which all quotes from one day to the year's end have the same price."""
+    tables, year_end = odd_tables(seed=2), YEAR_END.as_of
+    tables["stocks"] = [
+        (day, price if day and since <= day <= year_end else quoted, *rest)
+        for day, quoted, *rest in [*tables["stocks"], (year_end, None, None, None)]
+    ]
+    return tables
+
+
+@pytest.fixture(scope="module")
+def folders(tmp_path_factory, odd_dir):
+    made = {
+        "empty": {},
+        "no_price": priced_at(None, since=date.min),
+        "negative_price": priced_at(-40.0, since=YEAR_END.as_of),
+    }
+    written = {name: write_tables(tmp_path_factory.mktemp(name), made[name]) for name in made}
+    return {"sample": data_dir("sf0.001"), "odd": odd_dir, **written}
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, folders):
+    """Runs the selected cases side by side, because a small query leaves most cores idle."""
+    selected = [
+        (item.callspec.params["name"], item.callspec.params["tables"])
+        for item in request.session.items
+        if request.fixturename in item.fixturenames
+    ]
+    futures = {}
+    # Streams take turns, as PySpark's set-up for the first of them is not safe across threads.
+    with ThreadPoolExecutor(max_workers=4) as batches, ThreadPoolExecutor(max_workers=1) as streams:
+        for name, tables in selected:
+            pool = streams if name.startswith("stream_") else batches
+            futures[name, tables] = pool.submit(check, spark, name, folders[tables])
+    return futures
+
+
+@pytest.mark.parametrize("name, tables", CASES)
+def test_query_matches_its_definition(outcomes, name, tables):
+    outcomes[name, tables].result()
 
 
 @pytest.mark.parametrize(
@@ -101,42 +164,6 @@ def test_on_the_paths_of_large_tables(spark, odd_dir, as_if_large, name):
     check(spark, name, odd_dir)
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "valuation_job",
-        "input_profile",
-        "quote_calendar_gaps",
-        "stock_shock_stress",
-        "transfer_groups",
-    ],
-)
-def test_on_empty_tables(spark, tmp_path, name):
-    check(spark, name, write_tables(tmp_path, {}))
-
-
-@pytest.mark.parametrize("price", [None, -40.0])
-@pytest.mark.parametrize(
-    "name",
-    [
-        "portfolio_fluctuation",
-        "compound_valuation",
-        "daily_book_value",
-        "portfolio_drawdown",
-        "portfolio_value_at_risk",
-        "news_day_outcomes",
-    ],
-)
-def test_with_no_or_a_negative_latest_price(spark, tmp_path, name, price):
-    tables, year_end = odd_tables(seed=2), date(2024, 12, 31)
-    first_changed = date.min if price is None else year_end
-    tables["stocks"] = [
-        (day, price if day and first_changed <= day <= year_end else quoted, *rest)
-        for day, quoted, *rest in [*tables["stocks"], (year_end, None, None, None)]
-    ]
-    check(spark, name, write_tables(tmp_path, tables))
-
-
 @pytest.mark.parametrize("name", ["valuation_job", "book_rollup", "late_update_restatement"])
 def test_with_other_session_settings(spark, odd_dir, name):
     changed = {"spark.sql.ansi.enabled": "false", "spark.sql.session.timeZone": "America/Santiago"}
