@@ -179,6 +179,15 @@ def test_the_sampled_estimate_is_within_its_error(spark, folder):
         assert abs(estimate - sum(values[asset])) <= 6 * math.sqrt(19 * squares)
 
 
+def test_the_holdings_of_a_client_listed_twice_are_drawn_independently(spark):
+    assets = [(n, 1, "Cars", 1, TODAY) for n in range(4_000)] + [(-1, 2, "Cars", 1, TODAY)] * 50
+    book = small_book(spark, [(1, "Ada", "Lind")] * 2, assets, [(TODAY, 1)])
+
+    drawn = bag(sampling.sample_holdings(book, YEAR_END, seed=1, one_in=2).select("asset_id"))
+
+    assert Counter(drawn.values()) == pytest.approx({1: 2_000, 2: 1_000}, rel=0.1)
+
+
 def test_the_estimate_follows_from_the_sample(spark):
     sample = table(spark, "asset string, current_market_value double", [("Cars", 3), ("Cars", -4)])
     estimates = {row.asset: row[1:] for row in sampling.estimate_book(sample).collect()}

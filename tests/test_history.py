@@ -50,6 +50,19 @@ def test_a_refresh_writes_only_the_touched_clients_and_survives_a_stop(spark, tm
     assert {row.client_id for row in written.collect()} == {1, 2}
 
 
+def test_a_refresh_tells_a_total_of_zero_from_no_total(spark, tmp_path):
+    assets = [(1, 1, "Cars", 10, DAY), (2, 2, "Cars", 10, DAY), (3, 3, "Cars", 10, DAY)]
+    assets += [(4, 3, "Art", 5, DAY)]
+    book = small_book(spark, [(n, None, None) for n in (1, 2, 3)], assets, [(DAY, 1)])
+    report = StoredReport(book, Terms(DAY), str(tmp_path))
+
+    revalued = [update(1, 1, 0, value=None, client_id=1), update(2, 2, 0, value=0, client_id=2)]
+    report.refresh(1, batch(spark, *revalued, update(3, 3, 0, removed=True)))
+
+    totals = report.read().select("client_id", "market_value", "current_market_value")
+    assert bag(totals) == bag([(1, None, None), (2, 0, 0), (3, 5, None)])
+
+
 def test_batches_hold_every_row_once_and_in_order(spark, odd_dir):
     assets = read_table(spark, odd_dir, "assets")
     batches = [rows.collect() for rows in split_by_day(assets, "date_market_value", 3)]

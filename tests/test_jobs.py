@@ -7,10 +7,10 @@ from datetime import date
 import pytest
 
 from tests.support import bag, small_book, stop_before_commit, table, update
-from worthbook.history.stored import StoredRegister
+from worthbook.history.stored import StoredRegister, StoredReport
 from worthbook.jobs.backfill import ReportHistory
 from worthbook.jobs.cli import main
-from worthbook.model import UPDATE_SCHEMA, Rates
+from worthbook.model import UPDATE_SCHEMA, YEAR_END, Rates
 from worthbook.sources.tables import read_book
 from worthbook.streaming.totals import DailyActivity
 
@@ -102,6 +102,37 @@ def test_commands_on_the_change_log(spark, run, odd_dir, tmp_path):
     )
 
 
+def test_commands_that_store_reports(spark, run, inputs, tmp_path):
+    table(spark, UPDATE_SCHEMA, [update(1, 1, 0, removed=True)]).write.parquet(f"{tmp_path}/batch")
+    run(f"load {inputs} --tables @/tables")
+
+    run("backfill 2024 --tables @/tables --output @/days")
+    run("rebuild-day --tables @/tables --output @/days --as-of 2024-12-22")
+    run("refresh-report --tables @/tables --store @/live --batch @/batch --number 1")
+
+    days = ReportHistory(spark, f"{tmp_path}/days").read()
+    assert sorted(row.current_market_value for row in days.collect()) == [960, 996]
+    refreshed = StoredReport(read_book(spark, f"{tmp_path}/tables"), YEAR_END, f"{tmp_path}/live")
+    assert refreshed.read().collect() == [(1, "Ada", "Lind", None, None, None, None)]
+
+
+@pytest.mark.parametrize(
+    "command",
+    [
+        "stream-intake",
+        "stream-quote-match --quote-landing @/landing",
+        "stream-report --tables {tables}",
+        "stream-positions --tables {tables}",
+        "stream-alerts",
+        "stream-sessions",
+    ],
+)
+def test_a_stream_with_nothing_landed_starts_and_stops(run, odd_dir, tmp_path, command):
+    (tmp_path / "landing").mkdir()
+    assert run(f"{command.format(tables=odd_dir)} --landing @/landing --store @/store") == 0
+    assert (tmp_path / "store" / "progress").is_dir()
+
+
 def car_book(spark, *dated_values):
     assets = [(1, 1, "Cars", value, day) for day, value in dated_values]
     return small_book(spark, [(1, "Ada", "Lind")], assets, [(JANUARY, 1), (MARCH, 1)])

@@ -6,7 +6,7 @@ from unittest.mock import patch
 
 import pytest
 
-from tests.support import at_minute, bag, small_book, stop_before_commit, table, update
+from tests.support import at_minute, bag, settings, small_book, stop_before_commit, table, update
 from worthbook.model import ASSET_SCHEMA, QUOTE_SCHEMA, UPDATE_SCHEMA, Terms
 from worthbook.streaming.intake import AssetFileIntake, QuoteMatch
 from worthbook.streaming.notices import ReviewSessions, ValueJumpAlerts
@@ -130,5 +130,7 @@ def test_a_holding_waits_for_its_quote_and_a_quote_for_its_holdings(spark, folde
     job.catch_up()
     assert job.read().collect() == [(1, None, DAY, 7)]
 
-    matches = deliver(job, (2, 1, "Stocks", None, DAY), (3, 1, "Cars", 1, DAY), schema=ASSET_SCHEMA)
-    assert bag(matches) == bag([(1, None, DAY, 7), (2, 1, DAY, 7)])
+    later = [(2, 1, "Stocks", None, DAY)] * 20 + [(3, 1, "Cars", 1, DAY)]
+    with settings(spark, {"spark.sql.shuffle.partitions": "50"}):
+        matches = deliver(job, *later, schema=ASSET_SCHEMA)
+    assert bag(matches) == bag([(1, None, DAY, 7)] + [(2, 1, DAY, 7)] * 20)

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from random import Random
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from worthbook.functions.money import as_doubles, or_zero, round_to_cents
 from worthbook.model import ASSET_CLASSES, Book, Terms
-from worthbook.operators.holdings import valued_holdings
+from worthbook.operators.holdings import only_valued, revalue, with_quote
+from worthbook.operators.weights import client_ids, listings
+from worthbook.plans.joins import broadcast_if_small, join_skewed, matching
 from worthbook.plans.ordered import SlicedGroups
 
 SAMPLE_ONE_IN = 20
@@ -15,8 +19,22 @@ AUDIT_INTERVAL = 5_000_000
 
 
 def sample_holdings(book: Book, terms: Terms, seed: int, one_in: int = SAMPLE_ONE_IN) -> DataFrame:
-    """Each valued holding with probability ``1/one_in``. Store the sample before using it twice."""
-    return valued_holdings(book, terms).drop("name", "surname").sample(1 / one_in, seed)
+    """Each valued holding with probability ``1/one_in``. Store the sample before using it twice.
+
+    Assets are drawn before they meet the client list, so only the sample is shuffled. The further
+    holdings of the few clients who are listed more than once get draws of their own.
+    """
+    revalued = revalue(with_quote(book.assets, book.stocks), book.stocks, terms)
+    valued = only_valued(revalued, book.stocks, terms.as_of).drop("news", "interest_rate")
+    repeats = listings(book.investors).where(F.col("listings") > 1)
+    further = (
+        join_skewed(valued, broadcast_if_small(repeats), "client_id")
+        .withColumn("listings", F.explode(F.sequence(F.lit(2), "listings")))
+        .drop("listings")
+    )
+    first_seed, further_seed = Random(seed).sample(range(2**62), 2)
+    drawn = matching(valued.sample(1 / one_in, first_seed), client_ids(book.investors))
+    return drawn.unionByName(further.sample(1 / one_in, further_seed))
 
 
 def estimate_book(sample: DataFrame, one_in: int = SAMPLE_ONE_IN) -> DataFrame:

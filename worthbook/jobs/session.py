@@ -8,8 +8,12 @@ from pathlib import Path
 from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
-# Recording the Python call site of every expression makes a plan several times slower to build.
-_STARTUP_SETTINGS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
+_STARTUP_SETTINGS = {
+    # Recording the Python call site of every expression makes a plan several times slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A stream that runs for months would otherwise leave the checkpoints of every batch behind.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
 
 
 def start_session(name: str) -> SparkSession:

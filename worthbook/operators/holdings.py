@@ -79,7 +79,11 @@ def of_valued_classes(rows: DataFrame, stocks: DataFrame, as_of: date) -> DataFr
     return rows.where(asset.isin(*RATED_CLASSES) | ((asset == STOCKS) & is_priced))
 
 
+def only_valued(revalued: DataFrame, stocks: DataFrame, as_of: date) -> DataFrame:
+    """The revalued rows that have both a basis and a current value."""
+    return of_valued_classes(revalued.where(F.isnotnull("market_value")), stocks, as_of)
+
+
 def valued_holdings(book: Book, terms: Terms) -> DataFrame:
-    """The revalued holdings that have both a basis and a current value."""
-    with_a_basis = revalued_holdings(book, terms).where(F.col("market_value").isNotNull())
-    return of_valued_classes(with_a_basis, book.stocks, terms.as_of)
+    """The holdings that analyses count, revalued."""
+    return only_valued(revalued_holdings(book, terms), book.stocks, terms.as_of)

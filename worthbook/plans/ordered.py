@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from worthbook.plans.workspace import checkpoint
+from worthbook.plans.workspace import checkpoint, shuffle_partitions
 
 # Groups up to this size are never worth slicing. Zero slices every window.
 MIN_HOT_ROWS_SETTING = "spark.worthbook.minHotGroupRows"
@@ -143,14 +143,10 @@ class SlicedGroups:
         return _with_lent_rows(sliced, edges.select("row.*", bordering))
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _with_lent_rows(sliced: DataFrame, lent: DataFrame) -> DataFrame:
     """Both kinds of rows with a task for each slice; hashing would put several slices in one."""
     both = sliced.unionByName(lent.withColumn("_lent", F.lit(True)), allowMissingColumns=True)
-    return both.repartitionById(_shuffle_partitions(sliced), "_slice")
+    return both.repartitionById(shuffle_partitions(sliced.sparkSession), "_slice")
 
 
 def _own_rows(rows: DataFrame) -> DataFrame:
@@ -171,5 +167,5 @@ def ordered_groups(
     sampled = rows.select(*keys).sample(_PROBE_FRACTION, seed=0).groupBy(*keys).count()
     counts = sampled.agg(F.max("count"), F.sum("count")).first()
     largest, total = ((count or 0) / _PROBE_FRACTION for count in counts)
-    is_hot = largest > max(min_hot_rows, total / _shuffle_partitions(rows) / 2)
+    is_hot = largest > max(min_hot_rows, total / shuffle_partitions(rows.sparkSession) / 2)
     return SlicedGroups(keys, order) if is_hot else WholeGroups(keys, order)

@@ -1,4 +1,4 @@
-"""Where intermediate results live: on shared storage, so that they outlast any executor."""
+"""What the cluster offers: its tasks, and shared storage on which results outlast any executor."""
 
 from __future__ import annotations
 
@@ -22,6 +22,11 @@ def is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that share a shuffle, before any are merged."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a single-machine session may go without one."""
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()

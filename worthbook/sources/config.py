@@ -9,7 +9,7 @@ from decimal import Decimal
 from pyspark.sql import SparkSession
 
 from worthbook.model import Rates, Terms
-from worthbook.sources.storage import exists, read_text, write_text
+from worthbook.sources.storage import first_written, read_text, write_text
 
 
 def read_rates(spark: SparkSession, path: str) -> Rates:
@@ -36,10 +36,7 @@ def pin_terms(spark: SparkSession, folder: str, terms: Terms) -> None:
 
     A table that is updated client by client would otherwise mix values of different days.
     """
-    path = f"{folder}/terms.json"
     stated = json.dumps({"as_of": terms.as_of.isoformat(), **asdict(terms.rates)}, default=float)
-    pinned = read_text(spark, path) if exists(spark, path) else ""
-    if not pinned:
-        write_text(spark, path, stated)
-    elif pinned != stated:
+    pinned = first_written(spark, f"{folder}/terms.json", stated)
+    if pinned != stated:
         raise ValueError(f"{folder} is valued on {pinned} and cannot be updated on {stated}")

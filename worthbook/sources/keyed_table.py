@@ -49,8 +49,8 @@ class KeyedTable:
     def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The newest rows, or the rows as they were just before the version ``before``.
 
-        ``only`` holds distinct values of some key columns. Other rows are dropped right after the
-        scan, before any work goes into finding their newest version.
+        ``only`` holds distinct, non-null values of some key columns. Other rows are dropped right
+        after the scan, before any work goes into finding their newest version.
         """
         commits = self._commits(before)
         snapshots = [commit.path for commit in commits if commit.is_snapshot]

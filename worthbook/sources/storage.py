@@ -53,6 +53,14 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def first_written(spark: SparkSession, path: str, text: str) -> str:
+    """What an earlier run noted at ``path``; if none did, ``text`` is noted and returned."""
+    noted = read_text(spark, path) if exists(spark, path) else ""
+    if not noted:
+        write_text(spark, path, text)
+    return noted or text
+
+
 def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
     """A writer in overwrite mode, after checking that ``folder`` holds nothing but earlier output.
 

@@ -10,12 +10,11 @@ from worthbook import model
 from worthbook.functions.fields import decoded_path
 from worthbook.functions.money import as_doubles, sum_amounts
 from worthbook.model import ASSET_SCHEMA, QUOTE_SCHEMA, STOCKS
+from worthbook.plans.workspace import shuffle_partitions
 from worthbook.sources.csv_files import read_body_lines, typed_records
+from worthbook.sources.storage import first_written
 from worthbook.streaming.job import AppendingJob
 
-# The join's state is keyed by this, so it must stay the same for as long as a store is in use.
-DATE_SPREAD = 64
-
 
 class AssetFileIntake(AppendingJob):
     """Loads each asset CSV file once, as typed records with the name of their file."""
@@ -49,9 +48,9 @@ class AssetFileIntake(AppendingJob):
 class QuoteMatch(AppendingJob):
     """Gives each stock holding its basis as soon as both it and its date's quote have landed.
 
-    Holdings crowd on month ends, so each date's are spread over ``DATE_SPREAD`` keys by their place
-    in their file, and its few quotes are offered to all of those. Both sides are kept for good,
-    because a second quote for a date matches its holdings again.
+    Holdings crowd on month ends, so each date's are spread over all partitions by their place in
+    their file, and its few quotes are offered everywhere. Both sides are kept for good, because a
+    second quote for a date matches its holdings again.
     """
 
     schema = model.schema(
@@ -65,17 +64,22 @@ class QuoteMatch(AppendingJob):
         super().__init__(spark, landing, store)
         self.quote_landing = quote_landing
 
+    def _salts(self) -> int:
+        """Keys per date. The join's state depends on the number, so the first start fixes it."""
+        wanted = 2 * shuffle_partitions(self.spark)
+        return int(first_written(self.spark, f"{self.store}/salts", str(wanted)))
+
     def _stream(self) -> DataFrame:
-        place = F.hash("_metadata.file_path", "_metadata.row_index")
+        salts, place = self._salts(), F.hash("_metadata.file_path", "_metadata.row_index")
         holdings = (
             self._landed(ASSET_SCHEMA)
-            .withColumn("salt", F.pmod(place, F.lit(DATE_SPREAD)))
+            .withColumn("salt", F.pmod(place, F.lit(salts)))
             .where(F.col("asset") == STOCKS)
         )
         quotes = self._reader().schema(QUOTE_SCHEMA).parquet(self.quote_landing)
         offers = quotes.select(
             F.col("quote_date").alias("date_market_value"),
-            F.explode(F.sequence(F.lit(0), F.lit(DATE_SPREAD - 1))).alias("salt"),
+            F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt"),
             *as_doubles(basis=F.col("stock_price")),
         )
         return holdings.join(offers, ["date_market_value", "salt"]).select(*self.schema.names)
