@@ -6,7 +6,7 @@ from itertools import product
 
 import pytest
 
-from tests.odd_tables import odd_tables, write_tables
+from tests.odd_tables import HOT_ASSET, HOT_CLIENT, odd_tables, write_tables
 from tests.support import assert_matches_sql, data_dir, settings
 from worthbook.catalog import ready_made_queries
 from worthbook.definitions import sql_definition
@@ -90,10 +90,19 @@ ON_ODD_PRICES = [
     "news_day_outcomes",
     "valuation_bridge",
 ]
+ON_MASS_COPIES = [
+    "portfolio_fluctuation",
+    "report_control_totals",
+    "repeated_keys",
+    "largest_holdings",
+    "client_statements",
+    "asset_version_history",
+]
 CASES = [
     *product(DEFINED, ["sample", "odd"]),
     *product(ON_EMPTY_TABLES, ["empty"]),
     *product(ON_ODD_PRICES, ["no_price", "negative_price"]),
+    *product(ON_MASS_COPIES, ["copies"]),
 ]
 
 
@@ -113,10 +122,26 @@ def priced_at(price, since):
     return tables
 
 
+def with_mass_copies():
+    """Odd tables in which a third of the rows are copies of one."""
+    tables = odd_tables(seed=3)
+    day = date(2024, 11, 30)
+    copied = {
+        "investors": (HOT_CLIENT, "Ada", "Lind"),
+        "assets": (HOT_ASSET, 1, "Cars", 99.5, day),
+        "stocks": (day, 120.0, "Good", 0.01),
+        "asset_updates": tables["asset_updates"][0],
+    }
+    for name, row in copied.items():
+        tables[name] += [row] * (len(tables[name]) // 2)
+    return tables
+
+
 @pytest.fixture(scope="module")
 def folders(tmp_path_factory, odd_dir):
     made = {
         "empty": {},
+        "copies": with_mass_copies(),
         "no_price": priced_at(None, since=date.min),
         "negative_price": priced_at(-40.0, since=YEAR_END.as_of),
     }
