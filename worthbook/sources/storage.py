@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -53,6 +54,19 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def change_extensions(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the part files that Spark has just written the extension of what they really hold."""
+    file_system, _ = _locate(spark, folder)
+    path = spark._jvm.org.apache.hadoop.fs.Path
+
+    def rename(name: str) -> None:
+        if not file_system.rename(path(folder, name), path(folder, name.removesuffix(old) + new)):
+            raise OSError(f"could not rename {name} in {folder}")
+
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(rename, [name for name in list_names(spark, folder) if name.endswith(old)]))
+
+
 def first_written(spark: SparkSession, path: str, text: str) -> str:
     """What an earlier run noted at ``path``; if none did, ``text`` is noted and returned."""
     noted = read_text(spark, path) if exists(spark, path) else ""
