@@ -5,11 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from worthbook.llm import exact_dedup, mixing, packing, simhash, warc
+from worthbook.llm import (
+    exact_dedup,
+    mixing,
+    neighbours,
+    packing,
+    prefix_free,
+    quality,
+    quotations,
+    simhash,
+    suffix_tree,
+    warc,
+)
 from worthbook.plans.workspace import checkpoint, scratch_folder
 from worthbook.sources.tables import table_path
 
 TRAINING_MIX = mixing.Recipe(weights=(3, 1, 2), budget=1.5, epochs=2)
+# Every vector whose id is a multiple of this is searched for.
+QUERY_STRIDE = 50
+NEIGHBOURS = 5
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -29,12 +43,58 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return marked.select("doc_id", "keep_id", "group_size", "kept", digest.alias("text_sha256"))
 
 
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's perplexity under a model of the trusted ones, and whether it is kept."""
+    documents, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return quality.classify_quality(documents, labels).drop("row_key")
+
+
+def threaded_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message without its quotes, with its place in the order of replies."""
+    return quotations.thread_conversations(read_corpus_table(spark, data_dir, "conversations"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats earlier text, and the digest of what remains."""
+    return prefix_free.remove_repeats(read_corpus_table(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the training mix takes from every document."""
     mix = mixing.mix_sources(read_corpus_table(spark, data_dir), TRAINING_MIX)
     return mix.documents.drop("row_key")
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest among all embeddings for each of the query set."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    queries = embeddings.where(F.col("vec_id") % QUERY_STRIDE == 0)
+    return neighbours.nearest_neighbours(neighbours.build_index(embeddings), queries, NEIGHBOURS)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log probability under a suffix tree learned from six sevenths of them."""
+    documents = read_corpus_table(spark, data_dir)
+    # A document without an id has no remainder, and is learned from.
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 7).eqNullSafe(2)
+    model = suffix_tree.fit_suffix_tree(documents.where(~held_out))
+    return suffix_tree.score_documents(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(int(model.shard_tokens.sum())).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the pages as deduplicated archives, and describe each page as it is read back."""
     folder = scratch_folder(spark, "archives")

@@ -76,13 +76,17 @@ def lower_case(texts: Ragged) -> Ragged:
     return Ragged(texts.values | is_capital.view(np.uint8) * np.uint8(32), texts.offsets)
 
 
+def run_edges(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each byte, whether it opens and whether it closes a run of marked bytes in its text."""
+    joined = np.zeros(len(inside) + 1, bool)
+    joined[1:-1] = inside[1:] & inside[:-1]
+    joined[offsets] = False
+    return inside & ~joined[:-1], inside & ~joined[1:]
+
+
 def _word_edges(texts: Ragged) -> tuple[np.ndarray, np.ndarray]:
-    """For each byte, whether it is the first and whether it is the last of a word."""
     in_word = (texts.values != 0x20) & (texts.values - np.uint8(0x09) > 0x0D - 0x09)
-    joined = np.zeros(len(in_word) + 1, bool)
-    joined[1:-1] = in_word[1:] & in_word[:-1]
-    joined[texts.offsets] = False
-    return in_word & ~joined[:-1], in_word & ~joined[1:]
+    return run_edges(in_word, texts.offsets)
 
 
 def word_count(column: str) -> Column:
