@@ -21,11 +21,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from worthbook.model import ASSET_SCHEMA, INVESTOR_SCHEMA, QUOTE_SCHEMA, Book
 from worthbook.sources import storage
-from worthbook.sources.tables import TABLE_SCHEMAS
 
 
 def data_dir(scale: str) -> str:
     """The folder of test tables at one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
@@ -131,10 +132,9 @@ def stop_before_commit(folder: str) -> Iterator[None]:
 def run_sql(statement: str, folder: str) -> pa.Table:
     """The result of a statement in DuckDB, over the tables in ``folder``."""
     with duckdb.connect() as database:
-        for name in TABLE_SCHEMAS:
-            path = Path(folder, f"{name}.parquet")
+        for path in Path(folder).glob("*.parquet"):
             files = f"{path}/*.parquet" if path.is_dir() else path
-            database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+            database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         return database.sql(statement).to_arrow_table()
 
 
