@@ -30,7 +30,9 @@ def test_sources_come_near_their_targets(spark, as_if_large):
         sizes[source] += len(words(text))
 
     result = mix_sources(documents(spark, rows), TRAINING_MIX).documents.collect()
-    assert bag((row.doc_id, row.size) for row in result) == bag((r[0], len(words(r[1]))) for r in rows)
+    assert bag((row.doc_id, row.size) for row in result) == bag(
+        (r[0], len(words(r[1]))) for r in rows
+    )
     assert {row.source: row.source_size for row in result} == sizes
     assert {row.source: row.target for row in result} == pytest.approx(plain_targets(sizes))
     assert all(row.taken in (0, row.size, 2 * row.size) for row in result)

@@ -19,14 +19,18 @@ def test_recall_over_several_shards_and_exact_scores(spark):
     exact = {(q, other) for q in range(0, len(units), 50) for other in np.argsort(-cosines[q])[:5]}
     assert index.count() == 3 and len(found) == len(exact)
     assert len(exact & {(row.query_id, row.vec_id) for row in found}) >= 0.9 * len(exact)
-    assert all(row.score == pytest.approx(cosines[row.query_id, row.vec_id], abs=1e-14) for row in found)
+    assert all(
+        row.score == pytest.approx(cosines[row.query_id, row.vec_id], abs=1e-14) for row in found
+    )
 
 
 def test_odd_vectors_and_ties(spark, tmp_path):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("inf"), 1.0]]
     rows = [(1000 + 50 * place, vector) for place, vector in enumerate(unusable)]
     rows += [(vec_id, [3.0, 4.0]) for vec_id in [*range(47, 99), 48, None]]
-    rows += [(1, [6.0, 8.0]), (2, [4.0, 3.0]), (0, [1.0, 0.0, 0.0]), (3, [-1e30, 0.0, 0.0]), (100, [1.0])]
+    rows += [
+        (1, [6.0, 8.0]), (2, [4.0, 3.0]), (0, [1.0, 0.0, 0.0]), (3, [-1e30, 0.0, 0.0]), (100, [1.0])
+    ]
     embeddings = with_clashing_columns(table(spark, "vec_id long, embedding array<float>", rows))
     embeddings.write.parquet(f"{tmp_path}/embeddings.parquet")
     assert sorted(queries.nearest_embeddings(spark, str(tmp_path)).collect()) == [

@@ -13,7 +13,10 @@ def padded_size(histogram, boundaries):
     return sum(n * min(b for b in boundaries if b >= length) for length, n in histogram.items())
 
 
-@given(st.dictionaries(st.integers(1, 50), st.integers(1, 99), min_size=1, max_size=9), st.integers(1, 5))
+@given(
+    st.dictionaries(st.integers(1, 50), st.integers(1, 99), min_size=1, max_size=9),
+    st.integers(1, 5),
+)
 def test_no_other_boundaries_pad_less(histogram, buckets):
     chosen = optimal_boundaries(histogram, buckets)
     others = combinations(histogram, min(buckets, len(histogram)) - 1)
@@ -35,7 +38,9 @@ def test_batches_hold_every_token_once_and_fill_the_budget(spark, as_if_large):
         batches[sequence.batch_id].append(sequence)
     lengths = [(doc_id, len(words(text))) for doc_id, text in rows]
     assert bag((doc_id, length) for (doc_id, _), length in covered.items()) == bag(lengths)
-    assert {(each.n_tokens, each.bucket, each.slot) for each in batches.pop(None)} == {(0, None, None)}
+    assert {
+        (each.n_tokens, each.bucket, each.slot) for each in batches.pop(None)
+    } == {(0, None, None)}
 
     histogram = Counter(each.n_tokens for each in sequences if each.n_tokens)
     boundaries, unfilled = optimal_boundaries(histogram, 4), []

@@ -26,11 +26,15 @@ def plain_removal(rows, length):
 def assert_removes_the_same(given, parsing):
     result = remove_repeats(given, parsing).collect()
     actual = [(r.doc_id, r.n_bytes, tuple(map(tuple, r.removed)), bytes(r.kept)) for r in result]
-    assert bag(actual) == bag(plain_removal(given.select("doc_id", "text").collect(), parsing.min_length))
+    assert bag(actual) == bag(
+        plain_removal(given.select("doc_id", "text").collect(), parsing.min_length)
+    )
 
 
 def test_on_the_sample_tables(spark):
-    assert_removes_the_same(read_corpus_table(spark, data_dir("sf0.001")), Parsing(shard_bytes=200_000))
+    assert_removes_the_same(
+        read_corpus_table(spark, data_dir("sf0.001")), Parsing(shard_bytes=200_000)
+    )
 
 
 @pytest.mark.parametrize("parsing", [Parsing(), Parsing(shard_bytes=50_000, crowded_trigger=2)])

@@ -23,7 +23,9 @@ class PlainKneserNey:
         for length in range(order, 0, -1):
             seen, shorter = Counter(counts.values()), Counter()
             ratio = seen[1] / (seen[1] + 2 * seen[2])
-            self.discounts[length] = [0] + [k - (k + 1) * ratio * seen[k + 1] / seen[k] for k in (1, 2, 3)]
+            self.discounts[length] = [0] + [
+                k - (k + 1) * ratio * seen[k + 1] / seen[k] for k in (1, 2, 3)
+            ]
             for ngram, count in counts.items():
                 self.followers[ngram[:-1]][ngram[-1]] = count
                 shorter[ngram[1:]] += count if ngram[1:2] == ("start",) else 1
@@ -41,7 +43,9 @@ class PlainKneserNey:
         return self.discounts[len(context) + 1][min(count, 3)]
 
     def probability(self, context, word):
-        lower = self.probability(context[1:], word) if context else 1 / (len(self.followers[()]) + 1)
+        lower = self.probability(context[1:], word) if context else 1 / (
+            len(self.followers[()]) + 1
+        )
         if context not in self.totals:
             return lower
         (total, given_up), count = self.totals[context], self.followers[context].get(word, 0)
@@ -56,7 +60,9 @@ def test_sharded_scores_equal_the_textbook_estimate(spark, order):
     training = [prose(seed, 40, vocabulary=900) for seed in range(100)] + [None, ""]
     settings = NgramSettings(order, shard_tokens=1500)
     model = fit_ngram_model(documents(spark, list(enumerate(training))), settings)
-    rows = documents(spark, odd_texts()).select(F.col("text").alias("own"), "text", row_key("doc_id", "text"))
+    rows = documents(spark, odd_texts()).select(
+        F.col("text").alias("own"), "text", row_key("doc_id", "text")
+    )
     scored, plain = with_log_probability(rows, model).collect(), PlainKneserNey(training, order)
     assert len(scored) == len(odd_texts())
     for row in scored:
@@ -68,7 +74,9 @@ def test_each_language_has_its_own_limit(spark):
     plain = [(n, prose(n, 80, vocabulary=20), "plain") for n in range(100)]
     rich = [(n, prose(n, 80, vocabulary=2000).replace("w", "v"), None) for n in range(100, 200)]
     misfiled, blank = (200, rich[0][1][::-1], "plain"), (201, " ", "plain")
-    labels = [(n, 1, None) for n in range(200)] + [(None, 1, 0), (200, 1, 0), (200, 0, 0), (5, None, None)]
+    labels = [(n, 1, None) for n in range(200)] + [
+        (None, 1, 0), (200, 1, 0), (200, 0, 0), (5, None, None)
+    ]
     result = classify_quality(
         documents(spark, [*plain, *rich, misfiled, misfiled, blank]),
         with_clashing_columns(table(spark, LABELS, labels)),
@@ -80,8 +88,13 @@ def test_each_language_has_its_own_limit(spark):
 
 
 def test_verdicts_agree_with_labels_that_the_filter_never_saw(spark):
-    docs, labels = (queries.read_corpus_table(spark, data_dir("sf0.1"), name) for name in ("documents", "labels"))
+    docs, labels = (
+        queries.read_corpus_table(spark, data_dir("sf0.1"), name)
+        for name in ("documents", "labels")
+    )
     is_unseen = F.col("doc_id") % 3 == 0
-    judged = classify_quality(docs, labels.where(~is_unseen)).join(labels.where(is_unseen), "doc_id")
+    judged = classify_quality(docs, labels.where(~is_unseen)).join(
+        labels.where(is_unseen), "doc_id"
+    )
     share_kept = dict(judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert share_kept[1] > 0.97 and share_kept[0] < 0.4

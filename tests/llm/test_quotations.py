@@ -9,7 +9,7 @@ MESSAGES = "conv_id long, turn long, role string, text string"
 # These chat turns are made up for the test.
 THREAD = [
     (1, 0, "ann", "Which pan suits\npancakes?\n\nAnd which flour?"),
-    (1, 1, "bob", "On Monday, ann wrote:\r\n\r\n> which  pan\r\n> suits pancakes?\r\n\r\nCast iron."),
+    (1, 1, "bob", "Today, ann wrote:\r\n\r\n> which  pan\r\n> suits pancakes?\r\n\r\nCast iron."),
     (1, 2, "cem", "> And which flour?\nSpelt.\nOr rye."),
     (1, 3, "ann", "Too heavy.\n\nbob wrote:\n> ann wrote:\n> > And which flour?\n>\n> Cast iron."),
     (1, 4, "bob", "Then steel."),
@@ -55,7 +55,9 @@ def test_reply_order_equals_a_recursive_walk(spark, as_if_large):
             if parent == number:
                 yield from walk(parents, reply, depth + 1)
 
-    rows = [(t, n, parent) for t, parents in enumerate(threads) for n, parent in enumerate(parents, 1)]
+    rows = [
+        (t, n, parent) for t, parents in enumerate(threads) for n, parent in enumerate(parents, 1)
+    ]
     ordered = with_reply_order(table(spark, "thread long, number long, parent long", rows))
     assert bag(ordered.select("thread", "position", "number", "depth")) == bag(
         (thread, position, *visit)

@@ -6,8 +6,12 @@ from worthbook.llm.rows import row_key, with_copies
 
 
 def test_equal_rows_appear_as_often_as_their_decisions_add_up_to(spark):
-    decided = [(1, "a", 2), (1, "a", 1), (1, "b", 0), (None, None, 1), (None, None, 0), (0, None, 1)]
-    rows, key = table(spark, "doc_id long, text string, times int", decided), row_key("doc_id", "text")
+    decided = [
+        (1, "a", 2), (1, "a", 1), (1, "b", 0), (None, None, 1), (None, None, 0), (0, None, 1)
+    ]
+    rows, key = table(
+        spark, "doc_id long, text string, times int", decided
+    ), row_key("doc_id", "text")
     given = with_clashing_columns(rows.drop("times"))
     result = with_copies(given, key, rows.select(key, "times"), F.col("times"))
     assert result.columns == given.columns

@@ -53,6 +53,10 @@ def test_the_index_finds_every_close_pair(spark, method):
         for centre in centres * 60
     }
     signed = table(spark, "fingerprint long", [(own - (own >> 63 << 64),) for own in prints])
-    found = {frozenset(own % 2**64 for own in pair) for pair in close_pairs(signed, method).collect()}
-    close = [(a, b) for a, b in combinations(prints, 2) if (a ^ b).bit_count() <= method.max_distance]
+    found = {
+        frozenset(own % 2**64 for own in pair) for pair in close_pairs(signed, method).collect()
+    }
+    close = [
+        (a, b) for a, b in combinations(prints, 2) if (a ^ b).bit_count() <= method.max_distance
+    ]
     assert found == set(map(frozenset, close))

@@ -7,7 +7,12 @@ import pytest
 
 from tests.llm.corpus import documents, nulls_last, odd_texts
 from worthbook.llm import queries
-from worthbook.llm.suffix_tree import MIXTURE_WEIGHTS, TreeSettings, fit_suffix_tree, score_documents
+from worthbook.llm.suffix_tree import (
+    MIXTURE_WEIGHTS,
+    TreeSettings,
+    fit_suffix_tree,
+    score_documents,
+)
 
 SETTINGS = TreeSettings(max_depth=3, min_share=0.004, min_count=5, shard_tokens=2500)
 
@@ -34,15 +39,21 @@ class PlainTree:
                 self.counts[context][word] += 1
         self.totals = {context: after.total() for context, after in self.counts.items()}
         for context in sorted(self.counts, key=len)[1:]:
-            if self.totals[context] >= max(SETTINGS.min_count, SETTINGS.min_share * self.totals[()]):
-                gain, weight = max((self.gain(context, weight), weight) for weight in MIXTURE_WEIGHTS)
+            if self.totals[context] >= max(
+                SETTINGS.min_count, SETTINGS.min_share * self.totals[()]
+            ):
+                gain, weight = max(
+                    (self.gain(context, weight), weight) for weight in MIXTURE_WEIGHTS
+                )
                 if gain > SETTINGS.min_divergence * self.totals[context]:
                     self.weights[context] = weight
 
     def gain(self, context, weight):
         total = 0
         for word, count in self.counts[context].items():
-            own, shorter = (count - 1) / (self.totals[context] - 1), self.probability(context[1:], word, 1)
+            own, shorter = (count - 1) / (
+                self.totals[context] - 1
+            ), self.probability(context[1:], word, 1)
             total += count * math.log(weight * own / shorter + 1 - weight)
         return total
 
@@ -66,15 +77,22 @@ def sayings(seed):
 def test_sharded_scores_equal_those_of_a_plain_tree(spark):
     training = [sayings(seed) for seed in range(150)] + [None, "a"]
     rows = odd_texts() + [(seed, sayings(seed)) for seed in range(1000, 1600)]
-    model, plain = fit_suffix_tree(documents(spark, list(enumerate(training))), SETTINGS), PlainTree(training)
+    model, plain = fit_suffix_tree(
+        documents(spark, list(enumerate(training))), SETTINGS
+    ), PlainTree(training)
     assert sorted(model.tree.weights[model.tree.weights > 0]) == sorted(plain.weights.values())
     assert (b"red", b"big", b"old") in plain.weights and (b"a", b"b") not in plain.weights
     everything = [*plain.counts[()], "unknown"]
-    assert sum(plain.probability((b"red", b"big", b"old"), w) for w in everything) == pytest.approx(1)
+    assert sum(
+        plain.probability((b"red", b"big", b"old"), w) for w in everything
+    ) == pytest.approx(1)
 
     scored = score_documents(documents(spark, rows), model).collect()
     expected = [
-        (nulls_last(doc_id), sum(math.log10(plain.probability(c[-1], w)) for w, c in with_contexts(text)))
+        (
+            nulls_last(doc_id),
+            sum(math.log10(plain.probability(c[-1], w)) for w, c in with_contexts(text)),
+        )
         for doc_id, text in rows
     ]
     actual = [(nulls_last(row.doc_id), row.score) for row in scored]
@@ -84,13 +102,17 @@ def test_sharded_scores_equal_those_of_a_plain_tree(spark):
 def test_held_out_texts_are_likelier_than_under_the_unigram_base(spark, tmp_path):
     rows = [(seed, sayings(seed)) for seed in range(300)] + [(300, None), (301, "É é")]
     held_out = {doc_id for doc_id, _ in rows if zlib.crc32(str(doc_id).encode()) % 7 == 2}
-    counts = Counter(word for doc_id, text in rows if doc_id not in held_out for word in tokens(text))
+    counts = Counter(
+        word for doc_id, text in rows if doc_id not in held_out for word in tokens(text)
+    )
     documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
     result = sorted(queries.language_model_scores(spark, str(tmp_path)).collect())
     for row, (doc_id, text) in zip(result, rows, strict=True):
         seen = [counts[word] for word in tokens(text)]
         base = sum(math.log10((count + 1) / (counts.total() + len(counts) + 1)) for count in seen)
         known = sum(count > 0 for count in seen)
-        assert row[:6] == (doc_id, doc_id in held_out, len(seen), known, counts.total(), pytest.approx(base))
+        assert row[:6] == (
+            doc_id, doc_id in held_out, len(seen), known, counts.total(), pytest.approx(base)
+        )
     unseen = [row for row in result if row.held_out]
     assert sum(row.score for row in unseen) > 0.7 * sum(row.base_score for row in unseen)

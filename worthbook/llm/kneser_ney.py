@@ -145,7 +145,7 @@ def fit_ngram_model(texts: DataFrame, settings: NgramSettings = NgramSettings())
 
 
 def with_log_probability(documents: DataFrame, model: NgramModel) -> DataFrame:
-    """Rows with a ``row_key``, their ``text`` replaced by ``n_tokens`` and ``log10_probability``."""
+    """Replace ``text`` by ``n_tokens`` and ``log10_probability``, in rows with a ``row_key``."""
     coding = model.coding
 
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -109,7 +109,9 @@ def nearest_neighbours(
     visits = checkpoint(
         index.select("dimension", "shard").join(blocks.select("dimension", "block"), "dimension")
     )
-    loaded = join_skewed(join_skewed(visits, blocks, "dimension", "block"), index, "dimension", "shard")
+    loaded = join_skewed(
+        join_skewed(visits, blocks, "dimension", "block"), index, "dimension", "shard"
+    )
     tasks = max(visits.count(), 1)
     spread = loaded.repartitionById(tasks, F.col("shard") * n_blocks + F.col("block"))
     proposed = spread.mapInArrow(search_shards, "query_id long, vec_id long, score double")

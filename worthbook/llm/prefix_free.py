@@ -153,7 +153,9 @@ def _triggers(data: np.ndarray, parsing: Parsing) -> Arrays:
     while covered <= last:
         step = min(covered, last + 1 - covered)
         least, covered = np.minimum(least[:-step], least[step:]), covered + step
-    starts = np.flatnonzero(np.minimum(rolled[:count], rolled[last : last + count]) == least[:count])
+    starts = np.flatnonzero(
+        np.minimum(rolled[:count], rolled[last : last + count]) == least[:count]
+    )
     hashes = span_hashes(data, starts, parsing.trigger_length) >> np.uint64(64 - _CENSUS_BITS)
     return starts, hashes.view(np.int64)
 
@@ -218,7 +220,7 @@ def _parse(
 def _dealt_without_copies(
     phrases: _Phrases, shard_of: np.ndarray, relay: int, parsing: Parsing
 ) -> pa.RecordBatch:
-    """Parcels of the distinct phrases. The copies are settled, and pass through ``relay`` as cuts."""
+    """Parcels of the distinct phrases. Copies are settled, and pass through ``relay`` as cuts."""
     originals, copies = _originals_and_copies(phrases)
     cuts = copies.cuts(copies.first, copies.last, parsing)
     settled = dealt(np.full(len(copies.block), relay), *cuts)

@@ -58,7 +58,9 @@ def classify_quality(
     ``kept`` and ``row_key``. Other columns of the input are ignored.
     """
     trusted = checkpoint(_trusted_ids(labels, settings))
-    sample = trusted.where(~F.col("held_out")).orderBy("draw").limit(settings.max_training_documents)
+    sample = trusted.where(~F.col("held_out")).orderBy("draw").limit(
+        settings.max_training_documents
+    )
     training = documents.join(F.broadcast(sample.select("doc_id")), "doc_id", "semi")
     model = fit_ngram_model(training, settings.ngrams)
 

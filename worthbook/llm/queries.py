@@ -45,7 +45,9 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's perplexity under a model of the trusted ones, and whether it is kept."""
-    documents, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    documents, labels = (
+        read_corpus_table(spark, data_dir, name) for name in ("documents", "labels")
+    )
     return quality.classify_quality(documents, labels).drop("row_key")
 
 

@@ -45,7 +45,9 @@ def thread_conversations(messages: DataFrame) -> DataFrame:
             {"parent": F.coalesce("parent", previous), "linked_by_quote": F.isnotnull("parent")}
         )
     )
-    turns = replies.select("thread", F.col("number").alias("parent"), F.col("turn").alias("answered"))
+    turns = replies.select(
+        "thread", F.col("number").alias("parent"), F.col("turn").alias("answered")
+    )
     ordered = join_skewed(with_reply_order(replies), turns, "thread", "parent", how="left")
     return parsed.join(ordered.drop("thread", "turn"), "serial").select(
         "thread.conv_id",

@@ -42,7 +42,7 @@ def with_reply_order(replies: DataFrame) -> DataFrame:
 
 
 def _euler_tour(replies: DataFrame) -> DataFrame:
-    """Step ``n`` enters message ``n`` and step ``-n`` leaves it; ``before`` is the previous step."""
+    """Step ``n`` enters message ``n`` and step ``-n`` leaves it; each knows the one ``before``."""
     siblings = ordered_groups(replies, ["thread", "parent"], ["number"])
     latest = replies.groupBy("thread", F.col("parent").alias("answered")).agg(
         F.max("number").alias("last_reply")
@@ -74,11 +74,15 @@ def _ranked(tour: DataFrame, largest: int) -> DataFrame:
 def _doubled(tour: DataFrame) -> DataFrame:
     """Every step takes over the sums of the step that it points to, and points on from there."""
     earlier = tour.select(
-        "thread", F.col("step").alias("target"), F.struct("before", "entered", "descent").alias("to")
+        "thread", F.col("step").alias("target"), F.struct(
+            "before", "entered", "descent"
+        ).alias("to")
     )
     is_summed = F.isnull("before")
     # A summed step looks itself up, since a null key would gather all of them in one task.
-    joined = tour.withColumn("target", F.coalesce("before", "step")).join(earlier, ["thread", "target"])
+    joined = tour.withColumn("target", F.coalesce("before", "step")).join(
+        earlier, ["thread", "target"]
+    )
     sums = {
         name: F.col(name) + F.when(is_summed, 0).otherwise(F.col(f"to.{name}"))
         for name in ("entered", "descent")

@@ -61,4 +61,5 @@ def with_copies(rows: DataFrame, key: Column, decisions: DataFrame, copies: Colu
 
 
 def _repeated(rows: DataFrame, times: Column) -> DataFrame:
-    return rows.select("row", F.explode(F.array_repeat(F.lit(0), times.cast("int")))).select("row.*")
+    copies = F.explode(F.array_repeat(F.lit(0), times.cast("int")))
+    return rows.select("row", copies).select("row.*")

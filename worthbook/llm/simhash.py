@@ -133,7 +133,9 @@ def close_pairs(prints: DataFrame, method: SimHash = SimHash()) -> DataFrame:
     if not crowded.isEmpty():
         into_crowds = join_skewed(probes, crowded, "segment", "value", how="semi")
         guesses = reduce(DataFrame.union, [segment.guesses(into_crowds) for segment in segments])
-        found = found.unionByName(join_skewed(guesses, prints.toDF("partner"), "partner", how="semi"))
+        found = found.unionByName(
+            join_skewed(guesses, prints.toDF("partner"), "partner", how="semi")
+        )
     own, partner = F.col("fingerprint"), F.col("partner")
     is_close = F.bit_count(own.bitwiseXOR(partner)) <= method.max_distance
     return found.where(is_close & ((F.col("flips") != 0) | (partner < own))).select(own, partner)

@@ -90,7 +90,9 @@ def _search_layer(
         order = _nearest_first(pooled, width)
         nearness[active] = np.take_along_axis(pooled, order, axis=1)
         found[active] = np.take_along_axis(np.hstack([found[active], fresh]), order, axis=1)
-        is_open[active] = np.take_along_axis(np.hstack([is_open[active], fresh >= 0]), order, axis=1)
+        is_open[active] = np.take_along_axis(
+            np.hstack([is_open[active], fresh >= 0]), order, axis=1
+        )
     return found, nearness
 
 
@@ -109,7 +111,9 @@ def _insert(
     """Link new nodes both ways. Those of a batch cannot find each other, so they are compared."""
     among_new = np.where(new[:, None] > new, units[new] @ units[new].T, -np.inf)
     mates = new[_nearest_first(among_new, links)]
-    chosen = _select(units, new, np.hstack([found, np.where(mates < new[:, None], mates, -1)]), links)
+    chosen = _select(
+        units, new, np.hstack([found, np.where(mates < new[:, None], mates, -1)]), links
+    )
     layer[new, : chosen.shape[1]] = chosen
 
     sources, slots = np.nonzero(chosen >= 0)

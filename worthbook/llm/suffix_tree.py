@@ -157,7 +157,9 @@ def score_documents(documents: DataFrame, model: SuffixTreeModel) -> DataFrame:
     replicas = (expected // (2 * model.settings.shard_tokens)).astype(np.int64) + 1
     counts, scores = ["n_tokens", "n_known"], ["base_score", "score"]
     scored = join_and_sum(
-        keyed.drop("text"), requests, model.tables, replicas, partial(_scorer, tree), counts + scores
+        keyed.drop("text"), requests, model.tables, replicas, partial(
+            _scorer, tree
+        ), counts + scores
     )
     return scored.select("doc_id", *[F.col(name).cast("long") for name in counts], *scores)
 
@@ -165,7 +167,7 @@ def score_documents(documents: DataFrame, model: SuffixTreeModel) -> DataFrame:
 def _lengthen_contexts(words: Ragged, max_depth: int, goes_on: Callable[..., np.ndarray]) -> None:
     """Extend the context of every token backwards, a word at a time, while ``goes_on`` says so.
 
-    That gets the depth, the tokens' positions, their contexts' hashes and the hashes a word shorter.
+    That gets the depth, the tokens' positions, and the hashes of their new and former contexts.
     """
     places, at = words.places(), np.arange(len(words.values))
     shorter = np.zeros(len(at), np.uint64)

@@ -37,7 +37,9 @@ MIN_REVISIT_BYTES = 100
 RECORDS_PER_FILE = 5000
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+)
 _BLANK_LINE = b"\r\n\r\n"
 _UNSAFE_IN_URL = re.compile(r"[\x00-\x20\x7f]")
 _RECORD = pa.schema(
@@ -78,7 +80,9 @@ def write_archives(
     responses = (
         with_copies(pages, key, headers, F.isnull("original"))
         .withColumns(header)
-        .withColumn("record_id", F.when(is_shareable, _record_id(date, "row_key")).otherwise(own_id))
+        .withColumn(
+            "record_id", F.when(is_shareable, _record_id(date, "row_key")).otherwise(own_id)
+        )
     )
     revisits = headers.where(F.isnotnull("original")).withColumns(
         {
@@ -118,7 +122,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                     pending, size = [], 0
         yield pa.RecordBatch.from_pylist(pending, _RECORD)
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(folder)
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.{warc,warc.gz}")
     return files.select("content").mapInArrow(parse, from_arrow_schema(_RECORD))
 
 
@@ -152,7 +156,9 @@ def _with_originals(headers: DataFrame, is_shareable: Column) -> DataFrame:
 def _record_id(date: str, key: str, *more: str) -> Column:
     """A name-based UUID."""
     digits = F.md5(F.concat_ws(" ", F.lit(date), f"{key}.id", f"{key}.hash", *more))
-    return F.regexp_replace(digits, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    return F.regexp_replace(
+        digits, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>"
+    )
 
 
 def _target(url: str | None) -> str:
