@@ -23,7 +23,8 @@ SURNAMES = [None, "", "Lind", "Linds", "Lund", "LUNDE ", "Und", "Oak", "𠮷田"
 SURNAMES += ["x" * 90, "x" * 91]
 CLASSES = 5 * ["Savings", "Cars", "Stocks", "Property"] + [None, "", " cars", "STOCKS", "Art, old"]
 AMOUNTS = [None, 0.0, -250.0, 0.01, 100.0, 100.0, 125.0, 125.01, 500.0, 1.005, 7.125, 12_977_686.5]
-PRICES = [None, 0.0, -1300.0, 19.99, 100.0, 100.0, 125.0, 250.0, 49_000.0, 50_000.0]
+AMOUNTS += [0.00004, 1.23456, 125.00004, 25e9]
+PRICES = [None, 0.0, -1300.0, 0.0039, 10.125, 19.99, 100.0, 100.0, 125.0, 250.0, 49_000.0, 50_000.0]
 NEWS = [None, "", "Good", "good", "Bad ", "Awful", 'say "é"']
 INTEREST = [None, 0.0, -0.00004, -0.00125, 0.02, 0.03335]
 

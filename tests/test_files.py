@@ -7,7 +7,7 @@ from datetime import date
 import pytest
 
 from tests.odd_tables import NAMES
-from tests.support import bag, settings, table
+from tests.support import bag, final_plan, settings, table
 from worthbook.model import ASSET_SCHEMA, INVESTOR_SCHEMA, LINE_SCHEMA, QUOTE_SCHEMA, Rates
 from worthbook.sources import archive, csv_files, json_files, queries
 from worthbook.sources.config import read_rates, write_rates
@@ -51,6 +51,26 @@ def test_a_delivered_file_loses_its_first_line_and_nothing_else(spark, tmp_path)
     )
 
 
+def test_blank_headers_and_unusual_characters_cost_no_record(spark, tmp_path):
+    (tmp_path / "blank.csv").write_text("\n1,a,b\n \t\r\n2,c,d\n")
+    unusual = 'header\n3,a\uffffb,Lind\n4,"a,\uffffb",\x00\n\x01\n'
+    (tmp_path / "unusual.csv").write_text(unusual, encoding="utf-8")
+    with settings(spark, {"spark.sql.files.maxPartitionNum": "1"}):
+        records = bag(csv_files.read_csv(spark, str(tmp_path), INVESTOR_FILES))
+    named = [(1, "a", "b"), (2, "c", "d"), (3, "a\uffffb", "Lind"), (4, "a,\uffffb", "\x00")]
+    assert records == bag([*named, (None, None, None)])
+
+
+def test_a_large_file_is_split_over_tasks_without_a_shuffle(spark, tmp_path):
+    (tmp_path / "long.csv").write_text("".join(f"{number},a,b\n" for number in range(1_000)))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        records = csv_files.read_csv(spark, str(tmp_path), INVESTOR_FILES)
+        read = records.selectExpr("client_id", "spark_partition_id()")
+        assert "Exchange" not in final_plan(read)
+        ids, tasks = zip(*sorted(read.collect()))
+    assert ids == tuple(range(1, 1_000)) and len(set(tasks)) == 4
+
+
 def test_lines_keep_their_numbers_when_tasks_share_a_file(spark, tmp_path, as_if_large):
     lines = ["" if number % 50 == 0 else f"line {number}\r" for number in range(1, 2_001)]
     (tmp_path / "long.csv").write_bytes("".join(f"{line}\n" for line in lines).encode())
@@ -63,12 +83,12 @@ def test_a_long_archived_file_is_restored_in_parts(spark, tmp_path):
     lines = [("ü/a.csv", number, f"{number},a,b") for number in range(1, 26)]
     archive.restore_csv_files(table(spark, LINE_SCHEMA, lines), str(tmp_path), INVESTOR_FILES, 10)
 
-    restored = csv_files.read_body_lines(spark.read, str(tmp_path))
+    file_name = archive.restored_file_name().alias("file_name")
+    restored = csv_files.read_body_lines(spark.read, str(tmp_path), file_name)
 
     assert len(list(tmp_path.rglob("part-*"))) == 3
-    assert bag(restored.select(archive.restored_file_name(), "raw_line")) == bag(
-        (name, line) for name, _, line in lines[1:]
-    )
+    assert min(tmp_path.rglob("part-*")).read_text().startswith("1,a,b\n2,a,b")
+    assert bag(restored) == bag((name, line) for name, _, line in lines[1:])
 
 
 def test_quotes_are_written_as_one_json_array_per_year(spark, tmp_path):
@@ -89,7 +109,17 @@ def test_quotes_are_written_as_one_json_array_per_year(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "body", ['[{"News": "a"}, {"News"', '{"News": "a"}', "[{'News': 'a'}]", "[{}] x"]
+    "body",
+    [
+        '[{"News": "a"}, {"News"',
+        '{"News": "a"}',
+        "[{'News': 'a'}]",
+        "[{}] x",
+        '[{"News": "a"}] [{"News": "b"}]',
+        '[{}], ["end"]]',
+        '[{}]]',
+        '["{\\"News\\": \\"a\\"}", null, 1, [{}]]',
+    ],
 )
 def test_only_complete_json_arrays_give_quotes(spark, tmp_path, body):
     (tmp_path / "bad.json").write_text(body)
@@ -97,6 +127,14 @@ def test_only_complete_json_arrays_give_quotes(spark, tmp_path, body):
     assert json_files.read_quotes(spark, str(tmp_path)).collect() == [(None, None, "kept", None)]
 
 
+def test_a_number_beyond_its_type_is_null(spark, tmp_path):
+    (tmp_path / "quotes.json").write_text('[{"Stock_Price": 1e39, "Interest_Rate": "-1e999"}]')
+    (tmp_path / "assets.csv").write_text(f"header\n1,1,Cars,{'9' * 400},\n")
+    assert json_files.read_quotes(spark, f"{tmp_path}/quotes.json").collect() == [(None,) * 4]
+    assets = csv_files.read_csv(spark, f"{tmp_path}/assets.csv", ASSET_FILES)
+    assert assets.collect() == [(1, 1, "Cars", None, None)]
+
+
 def test_the_raw_scan_keeps_malformed_values_as_text(spark, odd_dir):
     raw = bag(queries.scan_stocks_json(spark, odd_dir))
     assert raw.total() == 8

@@ -46,10 +46,22 @@ def test_a_refresh_writes_only_the_touched_clients_and_survives_a_stop(spark, tm
     report.refresh(1, transfer)
     report.refresh(2, transfer)
     assert bases() == bag([(2, 31), (3, 30)])
-    written = spark.read.parquet(*map(str, tmp_path.glob("report/*-changes-*")))
+    written = spark.read.parquet(*map(str, tmp_path.glob("report/*-changes-*/*/*.parquet")))
     assert {row.client_id for row in written.collect()} == {1, 2}
 
 
+def test_a_refresh_does_not_read_the_opening_register_again(spark, tmp_path):
+    assets = [(1, 1, "Cars", 10, DAY), (2, 1, "Cars", 20, DAY), (None, 1, "Cars", 40, DAY)]
+    book = small_book(spark, [(1, "Ada", None)], assets, [(DAY, 1)])
+    StoredReport(book, Terms(DAY), str(tmp_path)).create()
+
+    unreadable = book.assets.where("raise_error('the register was read') IS NULL")
+    report = StoredReport(book._replace(assets=unreadable), Terms(DAY), str(tmp_path))
+    report.refresh(1, batch(spark, update(1, asset_id=1, minute=0, value=11)))
+
+    assert report.read().collect() == [(1, "Ada", None, 71, 71, 0, 0)]
+
+
 def test_a_refresh_tells_a_total_of_zero_from_no_total(spark, tmp_path):
     assets = [(1, 1, "Cars", 10, DAY), (2, 2, "Cars", 10, DAY), (3, 3, "Cars", 10, DAY)]
     assets += [(4, 3, "Art", 5, DAY)]

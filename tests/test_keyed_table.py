@@ -8,14 +8,14 @@ from pyspark.sql import types as T
 
 from tests.support import bag, stop_before_commit, table
 from worthbook.model import schema
-from worthbook.sources.keyed_table import KeyedTable
+from worthbook.sources.keyed_table import KeyedTable, KeySet
 
 SCHEMA = schema(key=T.LongType(), value=T.LongType())
 
 
 @pytest.fixture
 def stored(spark, tmp_path):
-    return KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], max_change_sets=2)
+    return KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], buckets=2, max_pieces=2)
 
 
 def test_every_version_matches_a_dictionary(spark, stored, tmp_path):
@@ -26,7 +26,7 @@ def test_every_version_matches_a_dictionary(spark, stored, tmp_path):
         stored.change(version, table(spark, SCHEMA, changes.items()), deleted=F.isnull("value"))
         versions.append({key: value for key, value in (versions[-1] | changes).items() if value})
 
-    assert len(list(tmp_path.glob("*-snapshot-*"))) == 2
+    assert len(list(tmp_path.glob("*-rows-*"))) >= 2
     for version, expected in enumerate(versions):
         assert bag(stored.read(before=version + 1)) == bag(expected.items())
 
@@ -57,3 +57,23 @@ def test_a_version_counts_once_and_only_when_it_is_complete(spark, stored):
 def test_a_version_out_of_turn_is_refused(spark, stored, version):
     with pytest.raises(ValueError, match="expects version 1"):
         stored.change(version, table(spark, SCHEMA, [(1, 1)]))
+
+
+def test_one_key_costs_only_its_own_bucket(spark, tmp_path):
+    stored = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], buckets=8, max_pieces=2)
+    stored.create(table(spark, SCHEMA, [(key, 0) for key in range(100)]))
+    for version in (1, 2, 3):
+        stored.change(version, table(spark, SCHEMA, [(7, version)]))
+
+    own = stored.read(only=KeySet.of(table(spark, SCHEMA, [(7, None)]), "key"))
+    (bucket,) = {file.split("/")[-2] for file in own.inputFiles()}
+    rewritten = tmp_path.glob("*2-rows-*/bucket=*")
+    assert own.collect() == [(7, 3)] and len(own.inputFiles()) == 2
+    assert [folder.name for folder in rewritten] == [bucket]
+    assert bag(stored.read()) == bag((key, 3 * (key == 7)) for key in range(100))
+
+
+def test_appended_rows_all_stay(spark, stored):
+    for version in (1, 2, 2, 3):
+        stored.append(version, table(spark, SCHEMA, [(1, 1), (1, 1), (None, version)]))
+    assert bag(stored.read()) == bag([(1, 1)] * 6 + [(None, 1), (None, 2), (None, 3)])

@@ -12,9 +12,17 @@ from tests.odd_tables import odd_tables, write_tables
 from tests.support import bag, data_dir, run_sql, small_book, table
 from worthbook.definitions import sql_definition
 from worthbook.learning import forecast, queries
-from worthbook.learning.appraisals import AppraisalModel, huber_slopes
-from worthbook.learning.segments import SHARES
-from worthbook.model import ASSET_CLASSES, ASSET_SCHEMA, QUOTE_SCHEMA, YEAR_END
+from worthbook.learning.appraisals import AppraisalModel, as_rates, huber_slopes
+from worthbook.learning.segments import SHARES, Segments
+from worthbook.model import (
+    ASSET_CLASSES,
+    ASSET_SCHEMA,
+    HALF_YEAR_END,
+    QUOTE_SCHEMA,
+    YEAR_END,
+    Rates,
+)
+from worthbook.sources.tables import read_table
 
 TODAY = YEAR_END.as_of
 
@@ -119,6 +127,21 @@ def test_segments_are_a_settled_clustering(spark, odd_dir, scale):
     assert (means.index[distances.argmin(axis=1)] == rows.segment).mean() >= 0.99
 
 
+def test_the_saved_centres_are_the_means_of_their_segments(spark, tmp_path):
+    rows = [(0.75, 0.25, 0.0, 0.0), (1.0, 0.0, 0.0, 0.0), (0.0, 0.0, 0.25, 0.75)]
+    shares = table(spark, ", ".join(f"{name} double" for name in SHARES), rows)
+    Segments.fit(shares).save(spark, f"{tmp_path}/centres.json")
+    centres = Segments.load(spark, f"{tmp_path}/centres.json").centres
+    assert centres[0] == [0.875, 0.125, 0, 0] and centres[3] == [0, 0, 0.25, 0.75]
+
+
+def test_fitted_rates_are_passed_on_as_they_are(spark):
+    fitted = table(
+        spark, "asset string, daily_rate double", [("Cars", -1.5), ("Savings", 1e-4 / 3)]
+    )
+    assert as_rates(fitted, Rates()) == Rates(inflation=-1e-4 / 3, depreciation=1.5)
+
+
 def test_segment_shares_are_those_of_the_positive_bases(spark, odd_dir):
     shares = ",".join(f"sum(if(asset = '{name}', basis, 0)) / sum(basis)" for name in ASSET_CLASSES)
     expected = f"""
@@ -220,7 +243,32 @@ def test_a_forecast_moves_rated_classes_by_their_rates_and_stocks_by_the_model(s
     assert first.forecast_day == date(2025, 1, 30)
     assert first[2:] == pytest.approx((1_050, 980, 905, 1_180))
     assert second[2:] == (100, 88, 88, 88)
-    assert forecast.PriceModel.fit(book.stocks, TODAY).error_bounds == [None, None]
+    unfounded = forecast.PriceModel.fit(book.stocks, TODAY)
+    with pytest.raises(Exception, match="needs over 30 days of prices"):
+        forecast.forecast_portfolios(book, YEAR_END, unfounded).collect()
+
+
+def test_a_short_price_history_still_gives_an_interval(spark):
+    quotes = [(TODAY - timedelta(ago), 100 + ago % 7, None, None) for ago in range(40)]
+    lower, upper = forecast.PriceModel.fit(table(spark, QUOTE_SCHEMA, quotes), TODAY).error_bounds
+    assert -0.1 < lower < 0 < upper < 0.1
+
+
+def test_the_interval_covers_prices_that_came_after_the_fit(spark):
+    stocks = read_table(spark, data_dir("sf0.001"), "stocks")
+    signals = forecast.daily_signals(stocks, HALF_YEAR_END.as_of)
+    outcomes = signals.select(F.date_sub("day", 30).alias("day"), F.exp("log_price").alias("price"))
+
+    def coverage(fitted_on):
+        following = signals.where(F.col("day").between(fitted_on, fitted_on + timedelta(151)))
+        predicted = forecast.PriceModel.fit(stocks, fitted_on).predict(following)
+        rows = predicted.join(outcomes, "day").toArrow().to_pandas()
+        return rows.price.between(rows["lower"], rows["upper"]).mean()
+
+    half_years = [coverage(TODAY - timedelta(183 * back)) for back in range(5)]
+    assert np.mean(half_years) >= 0.9
+    # The days of 2025 make only five independent horizons, so they get two standard errors.
+    assert half_years[0] >= 0.9 - 2 * math.sqrt(0.9 * 0.1 / 5)
 
 
 def test_every_valued_client_gets_a_forecast(spark, odd_dir):

@@ -1,42 +1,137 @@
-"""The integer arithmetic agrees with Python's decimals, even where 64 bits would overflow."""
+"""Money agrees with Python's decimals, for usual amounts and for very fine and very large ones."""
 
-from decimal import ROUND_HALF_UP, Decimal
+from datetime import date, timedelta
+from decimal import ROUND_HALF_UP, Decimal, localcontext
 from random import Random
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from tests.support import table
-from worthbook.functions.money import sum_amounts, sum_units, to_cents, to_units
+from tests.support import bag, settings, small_book, table, update
+from worthbook import Rates, Terms, client_report, revalued_holdings
+from worthbook.analytics import returns
+from worthbook.analytics.composition import largest_holdings
+from worthbook.analytics.scenarios import rate_scenarios
+from worthbook.functions.money import as_written, sum_amounts, to_cents, to_double, to_money
+from worthbook.model import RATE_CONFIG_SCHEMA, UPDATE_SCHEMA
+from worthbook.streaming.notices import value_jumps
 
+TODAY = date(2024, 12, 31)
+EARLIER, LAST_YEAR = TODAY - timedelta(10), TODAY - timedelta(365)
 
-def rounded(amount, places):
-    return Decimal(repr(amount)).quantize(Decimal(1).scaleb(-places), ROUND_HALF_UP)
 
+@pytest.fixture(params=["true", "false"])
+def either_ansi_mode(request, spark):
+    with settings(spark, {"spark.sql.ansi.enabled": request.param}):
+        yield
 
-def test_conversions_round_as_the_amount_is_written(spark):
+
+def amounts_of_all_sizes():
     random = Random(0)
-    amounts = [0.0, 1.005, -1.005, 2.675, 0.00005, -0.00005, 1e-30, 10_000_000_000_000.01]
-    amounts += [round(random.uniform(-1, 1) * 10 ** (n % 14), n % 7) for n in range(3000)]
-    rows = table(spark, "amount double", [(amount,) for amount in amounts])
+    amounts = [0.0, 1.005, -1.005, 2.675, 0.00004, -0.00005, 1e14, 10_000_000_000_000.01, 100 / 3]
+    return amounts + [round(random.uniform(-1, 1) * 10 ** (n % 15), n % 11) for n in range(3000)]
+
+
+def book_of(spark, assets, prices=((TODAY, 1), (EARLIER, 1), (LAST_YEAR, 1))):
+    """Each asset belongs to a client of its own."""
+    rows = [(number, number, *asset) for number, asset in enumerate(assets, start=1)]
+    return small_book(spark, [(row[0], None, None) for row in rows], rows, prices)
+
+
+def test_conversions_keep_the_digits_that_an_amount_is_written_with(spark):
+    rows = table(spark, "amount double", [(amount,) for amount in amounts_of_all_sizes()])
+    money = to_money("amount")
+    converted = rows.select("amount", to_cents("amount"), money, to_double(money))
+    for amount, cents, exact, again in converted.collect():
+        assert cents == float(Decimal(repr(amount)).quantize(Decimal("0.01"), ROUND_HALF_UP))
+        assert exact == Decimal(repr(amount)).scaleb(10) and again == amount
+
+
+def test_a_float_price_is_taken_at_its_shortest_text(spark):
+    random = Random(2)
+    prices = [19.99, 10.125, 0.0039, 0.0, -1300.0, 131072.1, 3e38]
+    prices += [round(random.random() * 10 ** (n % 7), n % 5) for n in range(1000)]
+    rows = table(spark, "price float", [(price,) for price in prices])
+    for price, written in rows.selectExpr("price", as_written("price")).collect():
+        shortest = float(str(np.float32(price)))
+        assert np.float32(written) == np.float32(price)
+        assert len(repr(written)) == len(repr(shortest))
+
+
+def test_sums_are_exact_beyond_64_bits(spark):
+    terms = [(amount, n % 4000 - 99) for n, amount in enumerate(amounts_of_all_sizes())]
+    terms += [(9_999_999_999.99, 3_000_000)] * 99
+    rows = table(spark, "amount double, weight int", [*terms, (None, 1), (1e-9, None)])
+    sums = sum_amounts("amount"), sum_amounts("amount", weight="weight")
+
+    plain, weighted, none = rows.repartition(4).agg(*sums, sum_amounts("amount", "false")).first()
+
+    with localcontext(prec=50):
+        exact = [(Decimal(repr(amount)).scaleb(10), weight) for amount, weight in terms]
+        assert plain == sum(amount for amount, _ in exact) + 10
+        assert weighted == sum(amount * weight for amount, weight in exact)
+    assert none == 0
+
+
+def test_holdings_are_revalued_without_rounding(spark, either_ansi_mode):
+    cars = [("Cars", amount, EARLIER) for amount in (0.00004, 1.23456, 1e14)]
+    book = book_of(spark, [*cars, ("Stocks", None, EARLIER)], [(EARLIER, 10.125), (TODAY, 0.0039)])
+    expected = [(0.00004, 0.0000384), (1.23456, 1.1851776), (1e14, 9.6e13), (10.125, 0.0039)]
+
+    revalued = revalued_holdings(book, Terms(TODAY))
+    assert bag(revalued.select("market_value", "current_market_value")) == bag(expected)
+    largest = largest_holdings(book, Terms(TODAY)).select("current_market_value", "portfolio_share")
+    assert bag(largest) == bag((value, 1) for _, value in expected)
+
+
+def test_only_the_report_rounds_its_inputs(spark, either_ansi_mode):
+    assets = [("Cars", 1.23456, EARLIER), ("Cars", 1e14, EARLIER), ("Stocks", None, EARLIER)]
+    book = book_of(spark, assets, [(EARLIER, 10.125), (TODAY, 0.0039)])
+    assert [row[3:] for row in sorted(client_report(book, Terms(TODAY)).collect())] == [
+        (1.23, 1.18, -0.05, -4.065),
+        (1e14, 9.6e13, -4e12, -4),
+        (10.13, 0, -10.13, -100),
+    ]
+
+
+def test_rates_of_any_size_apply_as_given(spark, either_ansi_mode):
+    book = book_of(spark, [("Cars", 100, EARLIER), ("Savings", 1e12, LAST_YEAR)])
+    configs = table(spark, RATE_CONFIG_SCHEMA, [("extreme", 0.02 / 365, 1.0, 1e-300)])
+    expected = bag([(-900,), (9.8e11,)])
+
+    scenario = rate_scenarios(book, configs, Terms(TODAY))
+    assert bag(scenario.select("current_market_value")) == expected
+    for valuation in (client_report, revalued_holdings):
+        valued = valuation(book, Terms(TODAY, Rates(0.02 / 365, 1.0, 1e-300)))
+        assert bag(valued.select("current_market_value")) == expected
 
-    converted = rows.select("amount", to_cents("amount"), to_units("amount"))
-    for amount, cents, units in converted.collect():
-        assert cents == float(rounded(amount, 2))
-        assert units == rounded(amount, 4) * 10_000
 
+def test_an_amount_out_of_range_fails_only_if_it_counts(spark, either_ansi_mode):
+    book = book_of(spark, [("Cars", 5, TODAY), ("Cars", 1e300, EARLIER)])
+    with pytest.raises(Exception, match="cannot be held exactly"):
+        client_report(book, Terms(TODAY)).collect()
+    without_owner = book._replace(investors=book.investors.where("client_id = 1"))
+    assert client_report(without_owner, Terms(TODAY)).collect() == [(1, None, None, 5, 5, 0, 0)]
 
-def test_sums_beyond_64_bits_are_exact(spark):
-    random = Random(1)
-    terms = [(random.randint(-(10**17), 9 * 10**17), random.randint(-99, 4000)) for _ in range(999)]
-    rows = table(spark, "units long, weight int", [*terms, (None, 1), (5, None)]).repartition(4)
 
-    plain, weighted = rows.agg(sum_units("units"), sum_units("units", "weight")).first()
+def test_a_jump_is_judged_on_unrounded_values(spark, either_ansi_mode):
+    pairs = [(100, 125.00004), (100, 125), (0.08, 0.1), (100, 125.00000000000001), (1, 1e300)]
+    updates = [
+        update(2 * asset + step, asset, step, value)
+        for asset, pair in enumerate(pairs)
+        for step, value in enumerate(pair)
+    ]
+    alerts = value_jumps(table(spark, UPDATE_SCHEMA, updates))
+    assert sorted(row.asset_id for row in alerts.collect()) == [0, 3, 4]
 
-    assert plain * 10_000 == sum(units for units, _ in terms) + 5 > 2**63
-    assert weighted * 10_000 == sum(units * weight for units, weight in terms)
 
+def test_an_implied_return_is_found_for_a_tiny_holding_or_not_given_at_all(spark, monkeypatch):
+    book = book_of(spark, [("Cars", 0.00004, EARLIER), ("Property", 5, LAST_YEAR)])
+    factors = returns.implied_daily_returns(book, Terms(TODAY)).orderBy("client_id")
+    assert factors.first().daily_factor == pytest.approx(0.96**0.1)
 
-def test_sums_over_nothing(spark):
-    rows = table(spark, "amount double", [(None,), (0.1,)]).withColumn("units", to_units("amount"))
-    sums = [sum_units("units", where="amount > 1"), sum_amounts("amount", "amount > 1")]
-    assert rows.agg(*sums, F.count("*")).first() == (None, 0, 2)
+    monkeypatch.setattr(returns, "_MAX_STEPS", 1)
+    one_owner = book._replace(assets=book.assets.withColumn("client_id", F.lit(1)))
+    with pytest.raises(Exception, match="has not converged"):
+        returns.implied_daily_returns(one_owner, Terms(TODAY)).collect()

@@ -5,16 +5,22 @@ from collections import defaultdict
 from itertools import accumulate
 from random import Random
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, final_plan, settings, table
+from tests.support import bag, data_dir, final_plan, settings, table
+from worthbook.analytics import totals
+from worthbook.model import YEAR_END, YEAR_START
 from worthbook.plans.components import connected_components
 from worthbook.plans.joins import broadcast_if_small, join_skewed
 from worthbook.plans.medians import exact_medians
 from worthbook.plans.ordered import SlicedGroups, WholeGroups, first_per_group, ordered_groups
 from worthbook.plans.workspace import scratch_folder, shared_folder
+from worthbook.quality.coverage import control_totals
+from worthbook.quality.profiling import value_outliers
+from worthbook.sources.tables import read_book
 
 SKEW_AT_SMALL_SIZES = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
@@ -130,3 +136,38 @@ def test_only_a_single_machine_may_go_without_a_shared_folder(master):
     else:
         with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
             shared_folder(session)
+
+
+def register_scans(spark, query):
+    """For each scan of the register, checkpoints included: the steps above it, nearest first."""
+    book, plans = read_book(spark, data_dir("sf0.001")), []
+    checkpoint = type(book.assets).checkpoint
+
+    def noting_plan(rows):
+        plans.append(final_plan(rows))
+        return checkpoint(rows)
+
+    with patch.object(type(book.assets), "checkpoint", noting_plan):
+        plans.append(final_plan(query(book)))
+    lines = "\n".join(plans).splitlines()
+    scans = [at for at, line in enumerate(lines) if "FileScan" in line and "asset#" in line]
+    return [lines[at - 1 :: -1] for at in scans]
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        control_totals,
+        lambda book: totals.daily_book_value(book, YEAR_START, YEAR_END),
+        lambda book: totals.book_rollup(book, YEAR_END),
+        lambda book: totals.news_day_outcomes(book, YEAR_END.as_of),
+    ],
+)
+def test_totals_read_the_register_once_and_sum_it_before_any_shuffle(spark, as_if_large, query):
+    (steps,) = register_scans(spark, query)
+    first_shuffle = next(at for at, step in enumerate(steps) if "Exchange" in step)
+    assert "partial_" in steps[first_shuffle - 1]
+
+
+def test_outliers_read_the_register_twice(spark, as_if_large):
+    assert len(register_scans(spark, lambda book: value_outliers(book.assets))) == 2

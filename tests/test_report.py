@@ -8,6 +8,7 @@ import pytest
 from tests.support import bag, data_dir, final_plan, small_book
 from worthbook import Rates, Terms, client_report, read_book
 from worthbook.model import REPORT_SCHEMA
+from worthbook.operators.report import totals_by_client_id
 
 TODAY = date(2022, 12, 12)
 
@@ -120,10 +121,11 @@ def test_null_and_unknown_owners_and_idle_clients_are_absent(spark):
 
 def test_rates_keep_the_digits_they_are_written_with():
     assert Rates(inflation=0.00003) == Rates()
-    assert Rates(inflation=0.02 / 365).inflation == Decimal("0.000054794521")
+    assert Rates(inflation=0.02 / 365).inflation == Decimal("0.00005479452054794521")
+    assert Rates(inflation=1.0, depreciation=-350).signed()["Cars"] == 350
 
 
-@pytest.mark.parametrize("rate", [1, -3.5, float("nan"), "0.1", None, True])
+@pytest.mark.parametrize("rate", [1e21, float("inf"), float("nan"), "0.1", None, True])
 def test_senseless_rates_are_refused(rate):
     with pytest.raises(ValueError, match="depreciation"):
         Rates(depreciation=rate)
@@ -135,3 +137,10 @@ def test_the_register_is_read_once_and_summed_before_it_meets_the_clients(spark,
     assert "asset_id" not in scan and "PushedFilters: [IsNotNull(client_id)" in scan
     assert plan.index("SortMergeJoin") < plan.index("partial_sum") < plan.index(scan)
     assert not any(slow in plan for slow in ("Python", "Cartesian", "NestedLoop"))
+
+
+def test_totals_by_client_id_round_only_the_sums_and_ignore_names(spark):
+    assets = [(n, 1, "Savings", 1.004, TODAY) for n in (1, 2)] + [(3, 2, "Art", 5, TODAY)]
+    clients = [(1, "Ada", "Lind"), (1, "Ada", "Lund"), (2, None, None), (3, None, None)]
+    totals = totals_by_client_id(small_book(spark, clients, assets, [(TODAY, 1)]), Terms(TODAY))
+    assert sorted(totals.collect()) == [(1, 4.02, 4.02), (2, 5, None)]

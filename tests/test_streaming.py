@@ -42,6 +42,10 @@ def forget_last_batch(tmp_path):
         entry.unlink(missing_ok=True)
 
 
+def keeps_no_state(tmp_path):
+    return not (tmp_path / "store" / "progress" / "state").exists()
+
+
 def test_the_live_report_counts_every_asset_once(spark, folders, tmp_path):
     investors, _, stocks = small_book(spark, [(1, "Ada", None)], [], [(DAY, 7)])
     job = LiveReport(spark, *folders, investors, stocks, Terms(DAY))
@@ -67,16 +71,20 @@ def test_positions_take_back_what_is_transferred_or_removed(spark, folders):
     assert remaining.collect() == [(2, "Cars", 1, 7)]
 
 
-def test_activity_ignores_copies_across_deliveries(spark, folders):
+def test_activity_ignores_copies_across_deliveries(spark, folders, tmp_path):
     job = DailyActivity(spark, *folders)
     deliver(job, update(1, 1, 0))
     days = deliver(job, update(1, 1, 0), update(2, 1, 5, removed=True), with_stop=True)
     assert days.collect() == [(DAY, "Cars", 2, 1, 0, 100)]
+    assert keeps_no_state(tmp_path)
 
 
 def test_on_a_cluster_state_goes_to_disk_and_the_session_stays_as_it_was(spark, folders, tmp_path):
+    investors, _, stocks = small_book(spark, [(1, "Ada", None)], [], [(DAY, 7)])
+    job = LiveReport(spark, *folders, investors, stocks, Terms(DAY))
     with patch("worthbook.streaming.settings.is_single_machine", return_value=False):
-        assert deliver(DailyActivity(spark, *folders), update(1, 1, 0)).count() == 1
+        assert deliver(job, (1, 1, "Cars", 10, DAY), schema=ASSET_SCHEMA).count() == 1
+    assert not keeps_no_state(tmp_path)
     assert "RocksDBStateStoreProvider" in (tmp_path / "store/progress/offsets/0").read_text()
     assert not any(spark.conf.get(name, None) for name in STATE_ON_DISK)
 
@@ -92,7 +100,7 @@ def test_a_late_update_withdraws_or_corrects_an_alert(spark, folders):
     assert alerts.select(*shown).collect() == [(6, 4)]
 
 
-def test_a_late_update_unites_two_sessions(spark, folders):
+def test_a_late_update_unites_two_sessions(spark, folders, tmp_path):
     job = ReviewSessions(spark, *folders)
     assert deliver(job, update(1, 1, 10), update(2, 1, 70), update(3, 1, 101)).count() == 3
 
@@ -102,6 +110,7 @@ def test_a_late_update_unites_two_sessions(spark, folders):
         (1, at_minute(10), at_minute(70), 3, 1),
         (1, at_minute(101), at_minute(101), 1, 0),
     ]
+    assert keeps_no_state(tmp_path)
 
 
 def test_each_file_is_loaded_once_however_old_its_time_stamp(spark, folders, tmp_path):
@@ -132,5 +141,15 @@ def test_a_holding_waits_for_its_quote_and_a_quote_for_its_holdings(spark, folde
 
     later = [(2, 1, "Stocks", None, DAY)] * 20 + [(3, 1, "Cars", 1, DAY)]
     with settings(spark, {"spark.sql.shuffle.partitions": "50"}):
-        matches = deliver(job, *later, schema=ASSET_SCHEMA)
+        matches = deliver(job, *later, schema=ASSET_SCHEMA, with_stop=True)
     assert bag(matches) == bag([(1, None, DAY, 7)] + [(2, 1, DAY, 7)] * 20)
+    assert keeps_no_state(tmp_path)
+
+
+def test_blank_headers_and_unusual_characters_cost_no_record(spark, folders, tmp_path):
+    # Damaged files, made up for the test.
+    (tmp_path / "landing" / "a.csv").write_text("\n1,1,Ca\uffffrs,2,\n", encoding="utf-8")
+    (tmp_path / "landing" / "b.csv").write_text("header\n\x01\n \n")
+    job = AssetFileIntake(spark, *folders)
+    job.catch_up()
+    assert bag(job.read()) == bag([("a.csv", 1, 1, "Ca\uffffrs", 2, None), ("b.csv", *[None] * 5)])

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from worthbook.functions.dates import month_of
-from worthbook.functions.money import as_doubles, or_zero, sum_amounts, sum_units, to_units
+from worthbook.functions.money import as_amounts, sum_amounts, times
 from worthbook.model import CARS, SAVINGS, STOCKS, Terms
 from worthbook.operators.holdings import with_age
 from worthbook.operators.quotes import carried_forward, highest_per_date
@@ -48,7 +48,7 @@ def savings_interest(assets: DataFrame, stocks: DataFrame, terms: Terms) -> Data
         .groupBy("client_id")
         .agg(
             F.count("*").alias("accounts"),
-            *as_doubles(deposited=sum_amounts("market_value")),
+            *as_amounts(deposited=sum_amounts("market_value")),
             F.sum(balance).alias("balance"),
             F.sum(balance * purchasing_power).alias("real_balance"),
         )
@@ -69,18 +69,17 @@ def car_write_offs(assets: DataFrame, terms: Terms) -> DataFrame:
     )
 
     def worth(where: str | None = None) -> Column:
-        lost = sum_units("units", "age_days", where) * F.lit(depreciation)
-        return or_zero(sum_units("units", where=where) - lost)
+        lost = times(sum_amounts("market_value", where, weight="age_days"), depreciation)
+        return sum_amounts("market_value", where) - lost
 
     return (
         with_age(cars, terms.as_of)
-        .withColumn("units", to_units("market_value"))
         .groupBy(month_of(F.date_add("date_market_value", life_days)).alias("zero_month"))
         .agg(
             F.count("*").alias("cars"),
             F.count_distinct("client_id").alias("owners"),
-            *as_doubles(
-                market_value=sum_units("units"),
+            *as_amounts(
+                market_value=sum_amounts("market_value"),
                 current_market_value=worth(),
                 floored_value=worth(f"age_days < {life_days}"),
             ),
@@ -104,7 +103,7 @@ def stale_valuations(assets: DataFrame, as_of: date) -> DataFrame:
         .agg(
             F.count("*").alias("asset_count"),
             F.count_if(F.col("age_days") > STALE_AFTER_DAYS).alias("stale_count"),
-            *as_doubles(**value_by_age),
+            *as_amounts(**value_by_age),
             F.min(F.struct("date_market_value", "asset_id"))["asset_id"].alias("oldest_asset_id"),
             F.max("age_days").alias("oldest_days"),
         )

@@ -8,7 +8,7 @@ from operator import add
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from worthbook.functions.money import as_doubles, or_zero
+from worthbook.functions.money import as_amounts, in_range, or_zero, to_double
 from worthbook.functions.valuation import asset_class, factor_sign
 from worthbook.model import ASSET_CLASSES, STOCKS, Book, Terms
 from worthbook.operators.exposures import (
@@ -37,7 +37,7 @@ def class_allocation(book: Book, terms: Terms) -> DataFrame:
     values = {name: F.col(of_class(name, "value")) for name in ASSET_CLASSES}
     largest = F.col("largest")
     main_class = F.coalesce(*[F.when(values[name] == largest, name) for name in sorted(values)])
-    positive = [F.greatest(value.cast("double"), F.lit(0.0)) for value in values.values()]
+    positive = [F.greatest(to_double(value), F.lit(0.0)) for value in values.values()]
     wealth = reduce(add, positive)
     squares = reduce(add, [value * value for value in positive])
     return (
@@ -45,9 +45,9 @@ def class_allocation(book: Book, terms: Terms) -> DataFrame:
         .withColumn("largest", F.greatest(*values.values()))
         .select(
             "client_id",
-            *as_doubles(*[of_class(name, "value") for name in ASSET_CLASSES]),
+            *as_amounts(*[of_class(name, "value") for name in ASSET_CLASSES]),
             F.when(largest > 0, main_class).alias("main_class"),
-            F.try_divide(largest.cast("double"), wealth).alias("main_share"),
+            F.try_divide(to_double(largest), wealth).alias("main_share"),
             F.try_divide(squares, wealth * wealth).alias("concentration"),
         )
     )
@@ -68,11 +68,12 @@ def fluctuation_attribution(book: Book, terms: Terms) -> DataFrame:
     change = F.col("current") - basis
     # A client has at most five rows here.
     whole_basis = F.sum(basis).over(Window.partitionBy("client_id"))
-    points = F.try_divide(100 * change.cast("double"), whole_basis.cast("double"))
+    points = F.try_divide(100 * to_double(change), to_double(whole_basis))
     return with_current_value(listed, book.stocks, terms).select(
         "client_id",
         "asset_class",
-        *as_doubles(market_value=basis, value_change=change, contribution_points=points),
+        *as_amounts(market_value=basis, value_change=change),
+        points.alias("contribution_points"),
     )
 
 
@@ -83,14 +84,16 @@ def largest_holdings(book: Book, terms: Terms, count: int = 3) -> DataFrame:
     """
     value, times = F.col("current_market_value"), F.col("listings")
     valuable = _with_positive_value(book, terms)
-    best_first = [value.desc(), F.asc_nulls_last("asset_id"), "asset"]
+    best_first = [F.desc("current"), F.asc_nulls_last("asset_id"), "asset"]
     best = top_per_group(valuable, ["client_id"], best_first, count)
     exposures = valuable.groupBy("client_id").agg(*exposure_sums())
-    totals = with_current_value(exposures, book.stocks, terms).select("client_id", "current")
-    share = value.cast("double") / (F.col("current").cast("double") * times)
+    listed = in_range(exposures.join(listings(book.investors), "client_id"))
+    totals = with_current_value(listed, book.stocks, terms).select(
+        "client_id", "listings", to_double("current").alias("wealth")
+    )
+    share = F.try_divide(value, F.col("wealth") * times)
     return (
         best.join(totals, "client_id")
-        .join(listings(book.investors), "client_id")
         .withColumn("copy", F.explode(F.sequence(F.lit(1), F.least(times, F.lit(count)))))
         .withColumn("place", (F.col("place") - 1) * times + F.col("copy"))
         .where(F.col("place") <= count)
@@ -99,7 +102,8 @@ def largest_holdings(book: Book, terms: Terms, count: int = 3) -> DataFrame:
             F.col("place").cast("int"),
             "asset_id",
             "asset",
-            *as_doubles("current_market_value", portfolio_share=share),
+            value,
+            share.alias("portfolio_share"),
         )
     )
 
@@ -107,7 +111,7 @@ def largest_holdings(book: Book, terms: Terms, count: int = 3) -> DataFrame:
 def _with_positive_value(book: Book, terms: Terms) -> DataFrame:
     """Quoted and revalued assets worth more than zero. Signs decide that without the value."""
     asset = F.col("asset")
-    rated_sign = F.col("basis_units") * factor_sign(asset, F.col("age_days"), terms.rates)
+    rated_sign = F.col("market_value") * factor_sign(asset, F.col("age_days"), terms.rates)
     is_positive = F.when(asset == STOCKS, latest_price(book.stocks, terms.as_of) > 0).otherwise(
         rated_sign > 0
     )

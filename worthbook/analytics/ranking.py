@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from worthbook.functions.money import VALUE, as_doubles, percentage, round_to_cents
+from worthbook.functions.money import as_amounts, percentage, round_to_cents, sum_money, to_double
 from worthbook.model import ALL, ASSET_CLASSES, Book, Terms
 from worthbook.operators.exposures import client_class_values, client_exposures, of_class
 from worthbook.plans.joins import join_skewed
@@ -22,7 +22,7 @@ def top_movers(book: Book, terms: Terms, count: int = 100) -> DataFrame:
         .withColumn("direction", F.when(change > 0, "gain").when(change < 0, "loss"))
     )
     biggest = top_per_group(movers, ["direction"], [F.abs(change).desc(), "client_id"], count)
-    amounts = as_doubles(market_value=F.col("basis"), value_change=change)
+    amounts = as_amounts(market_value=F.col("basis"), value_change=change)
     return biggest.where(change != 0).select("direction", "place", "client_id", *amounts)
 
 
@@ -34,7 +34,7 @@ def wealth_ranking(book: Book, terms: Terms) -> DataFrame:
     ranked = _with_ranks(totals, measures).withColumn("clients", totals.agg(F.count("*")).scalar())
     return ranked.select(
         "client_id",
-        *as_doubles(market_value=F.col("basis"), current_market_value=F.col("current")),
+        *as_amounts(market_value=F.col("basis"), current_market_value=F.col("current")),
         "basis_rank",
         "current_rank",
         (F.col("basis_rank") - F.col("current_rank")).alias("places_gained"),
@@ -61,22 +61,22 @@ def wealth_concentration(book: Book, terms: Terms) -> DataFrame:
     """
     columns = {name: of_class(name, "value") for name in ASSET_CLASSES} | {ALL: "current"}
     parts = [
-        F.struct(F.lit(asset).alias("asset"), F.col(column).cast(VALUE).alias("wealth"))
+        F.struct(F.lit(asset).alias("asset"), F.col(column).alias("wealth"))
         for asset, column in columns.items()
     ]
     wealth, place, owners = F.col("wealth"), F.col("running_owners"), F.col("total_owners")
     positive = client_class_values(book, terms).select(F.inline(F.array(*parts))).where(wealth > 0)
     placed = SlicedGroups(["asset"], [wealth.desc()]).with_sums(positive, owners=F.lit(1))
 
-    total = F.sum(wealth).cast("double")
+    total = to_double(sum_money(wealth))
     top_percent = F.sum(F.when(100 * (place - 1) < owners, wealth))
-    half_of_differences = F.sum(wealth * (owners + 1 - 2 * place))
+    half_of_differences = F.sum(to_double(wealth) * (owners + 1 - 2 * place))
     return placed.groupBy("asset").agg(
         F.count("*").alias("owners"),
         total.alias("total_value"),
-        (F.max(wealth).cast("double") / total).alias("largest_share"),
-        (top_percent.cast("double") / total).alias("top_percent_share"),
-        (half_of_differences.cast("double") / (F.count("*") * total)).alias("gini"),
+        (to_double(F.max(wealth)) / total).alias("largest_share"),
+        (to_double(top_percent) / total).alias("top_percent_share"),
+        (half_of_differences / (F.count("*") * total)).alias("gini"),
     )
 
 
@@ -91,7 +91,7 @@ def fluctuation_histogram(book: Book, terms: Terms, band_width: int = 5) -> Data
         .groupBy(band_start.alias("band_start"))
         .agg(
             F.count("*").alias("client_count"),
-            *as_doubles(market_value=F.sum(basis), value_change=F.sum(change)),
+            *as_amounts(market_value=sum_money(basis), value_change=sum_money(change)),
         )
     )
     cumulated = SlicedGroups([], ["band_start"]).with_sums(bands, clients=F.col("client_count"))

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from worthbook.functions.money import sum_money
 from worthbook.functions.money import or_zero
 from worthbook.model import Book, Terms
 from worthbook.operators.exposures import client_exposures, value_and_change
@@ -66,7 +67,8 @@ def consolidated_fluctuation(book: Book, groups: DataFrame, terms: Terms) -> Dat
         .groupBy(F.coalesce("group_id", "client_id").alias("group_id"))
         .agg(
             F.count("*").alias("portfolios"),
-            *[F.sum(name).alias(name) for name in ("holdings", "basis", "current")],
+            F.sum("holdings").alias("holdings"),
+            *[sum_money(name).alias(name) for name in ("basis", "current")],
         )
     )
     return totals.select("group_id", "portfolios", "holdings", *value_and_change())

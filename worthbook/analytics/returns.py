@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from worthbook.functions.money import UNITS_PER_AMOUNT, as_doubles
+from worthbook.functions.money import as_amounts
 from worthbook.model import Book, Terms
 from worthbook.operators.exposures import exposure_sums, with_current_value
 from worthbook.operators.weights import positive_basis, sum_per_client, valued_assets
@@ -38,7 +38,7 @@ def implied_daily_returns(book: Book, terms: Terms) -> DataFrame:
         .select(
             "client_id",
             "holdings",
-            *as_doubles(current_market_value=F.col("current")),
+            *as_amounts(current_market_value=F.col("current")),
             F.when(is_plausible, factor).alias("daily_factor"),
         )
     )
@@ -49,7 +49,7 @@ def _deposits(aged: DataFrame) -> DataFrame:
     amount = F.col("amount")
     return (
         aged.groupBy("client_id", "age_days")
-        .agg(F.sum(F.col("basis_units") / UNITS_PER_AMOUNT).alias("amount"))
+        .agg(F.sum("rough_basis").alias("amount"))
         .groupBy("client_id")
         .agg(
             F.sort_array(F.collect_list(F.struct("age_days", amount))).alias("deposits"),
@@ -88,5 +88,9 @@ def _solve(deposits: Column, log_target: Column, start: Column) -> Column:
         better = F.aggregate(deposits, sums(F.lit(0.0), F.lit(0.0)), add, newton_step)
         return F.when(F.abs(last["step"]) > _TOLERANCE, better).otherwise(last)
 
+    def solution(last: Column) -> Column:
+        failure = F.raise_error(f"an implied return has not converged in {_MAX_STEPS} steps")
+        return F.when(F.abs(last["step"]) > _TOLERANCE, failure).otherwise(last["x"])
+
     steps = F.sequence(F.lit(1), F.lit(_MAX_STEPS))
-    return F.aggregate(steps, guess(start, F.lit(1.0)), improve)["x"]
+    return F.aggregate(steps, guess(start, F.lit(1.0)), improve, solution)

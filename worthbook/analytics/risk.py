@@ -16,14 +16,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from worthbook.functions.money import AMOUNT, TOTAL, VALUE, as_doubles
+from worthbook.functions.money import as_amounts, money_literal, times, to_double
 from worthbook.model import Book, Terms
-from worthbook.operators.exposures import (
-    class_basis_sums,
-    client_exposures,
-    daily_drift,
-    drift_over,
-)
+from worthbook.operators.exposures import class_basis_sums, client_exposures, daily_drift
 from worthbook.operators.quotes import price_array, price_history
 
 
@@ -77,13 +72,13 @@ def drawdowns(book: Book, first_day: date, terms: Terms) -> DataFrame:
         F.struct(
             F.lit(fall.peak).alias("peak"),
             F.lit(fall.trough).alias("trough"),
-            F.lit(fall.drop).cast(AMOUNT).alias("drop"),
+            F.expr(money_literal(fall.drop)).alias("drop"),
         )
         for fall in decisive_falls(prices)
     ]
 
     def gain(price_rise: Column, days: Column) -> Column:
-        return (F.col("stock_units") * price_rise).cast(TOTAL) + drift_over(F.col("drift"), days)
+        return times(price_rise, F.col("stock_units")) + times("drift", days)
 
     def outcome(fall: Column) -> Column:
         change = gain(-fall["drop"], fall["trough"] - fall["peak"]).alias("change")
@@ -99,8 +94,8 @@ def drawdowns(book: Book, first_day: date, terms: Terms) -> DataFrame:
             "client_id",
             F.date_add(F.lit(first_day), peak).alias("peak_day"),
             F.date_add(F.lit(first_day), F.col("deepest.trough")).alias("trough_day"),
-            *as_doubles(
-                peak_value=F.col("current").cast(VALUE) + until_peak,
+            *as_amounts(
+                peak_value=F.col("current") + until_peak,
                 drawdown=-F.col("deepest.change"),
             ),
         )
@@ -135,7 +130,7 @@ def value_at_risk(
         "value_at_risk": tail[-1] if tail else None,
         "expected_shortfall": math.fsum(tail) / len(tail) if tail else None,
     }
-    certain_gain = drift_over(daily_drift(terms.rates.signed()), horizon).cast("double")
+    certain_gain = to_double(times(daily_drift(terms.rates.signed()), horizon))
     return client_exposures(book, terms, *class_basis_sums()).select(
         "client_id",
         *[

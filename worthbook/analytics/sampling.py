@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
 from random import Random
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from worthbook.functions.money import as_doubles, or_zero, round_to_cents
+from worthbook.functions.money import as_amounts, money_literal, or_zero, round_to_cents, to_money
 from worthbook.model import ASSET_CLASSES, Book, Terms
 from worthbook.operators.holdings import only_valued, revalue, with_quote
 from worthbook.operators.weights import client_ids, listings
@@ -25,7 +26,9 @@ def sample_holdings(book: Book, terms: Terms, seed: int, one_in: int = SAMPLE_ON
     holdings of the few clients who are listed more than once get draws of their own.
     """
     revalued = revalue(with_quote(book.assets, book.stocks), book.stocks, terms)
-    valued = only_valued(revalued, book.stocks, terms.as_of).drop("news", "interest_rate")
+    valued = only_valued(
+        revalued.drop("news", "interest_rate", "current"), book.stocks, terms.as_of
+    )
     repeats = listings(book.investors).where(F.col("listings") > 1)
     further = (
         join_skewed(valued, broadcast_if_small(repeats), "client_id")
@@ -46,7 +49,7 @@ def estimate_book(sample: DataFrame, one_in: int = SAMPLE_ONE_IN) -> DataFrame:
         return F.struct(
             F.lit(asset).alias("asset"),
             F.count(value).alias("sampled"),
-            (one_in * or_zero(F.sum(value)).cast("double")).alias("estimated_value"),
+            (one_in * or_zero(F.sum(value))).alias("estimated_value"),
             F.sqrt(one_in * (one_in - 1) * squares).alias("standard_error"),
         )
 
@@ -69,16 +72,17 @@ def audit_sample(
     values = (
         assets.where(F.isnotnull("asset_id") & (value > 0))
         .groupBy("asset_id")
-        .agg(round_to_cents(F.max(value)).alias("market_value"))
+        .agg(round_to_cents(to_money("max(market_value)")).alias("market_value"))
     )
 
     def points_up_to(amount: Column) -> Column:
-        return F.call_function("div", amount.cast("long") + interval - first_point, F.lit(interval))
+        lead, step = (F.expr(money_literal(Decimal(n))) for n in (interval - first_point, interval))
+        return F.call_function("div", amount + lead, step)
 
     hits = points_up_to(running) - points_up_to(running - value)
     return (
         SlicedGroups([], ["asset_id"])
         .with_sums(values, value=value)
-        .select("asset_id", *as_doubles("market_value", "running_value"), hits.alias("hits"))
+        .select("asset_id", *as_amounts("market_value", "running_value"), hits.alias("hits"))
         .where(F.col("hits") > 0)
     )

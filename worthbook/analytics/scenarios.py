@@ -11,16 +11,14 @@ from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from worthbook.functions.money import UNITS_PER_AMOUNT, VALUE, as_doubles, or_zero
+from worthbook.functions.money import as_amounts, or_zero, sum_money, times, to_double
 from worthbook.functions.valuation import by_class, factor_sign
-from worthbook.model import CARS, PROPERTY, RATE_PLACES, RATED_CLASSES, SAVINGS, STOCKS, Book, Terms
+from worthbook.model import CARS, PROPERTY, RATED_CLASSES, SAVINGS, STOCKS, Book, Terms
 from worthbook.operators.exposures import (
     client_exposures,
     exposure_sums,
     of_class,
-    rated_total,
     value_and_change,
     with_current_value,
 )
@@ -31,28 +29,34 @@ from worthbook.plans.joins import join_skewed
 SHOCK_PERCENTS = (-50, -30, -20, -10, 0, 10, 20)
 SCENARIOS_PER_PACK = 1_000
 
-_RATE = T.DecimalType(RATE_PLACES, RATE_PLACES)
-
 
 def rate_scenarios(
     book: Book, rate_configs: DataFrame, terms: Terms, per_pack: int = SCENARIOS_PER_PACK
 ) -> DataFrame:
     """Each client's totals under each set of rates. A null rate is taken from ``terms``."""
-    columns = {asset: of_class(asset, "rate") for asset in RATED_CLASSES}
-    signed_rates = []
+    signed_rates, current = [], or_zero("rated_basis") + F.col("stocks_value")
     for asset, (name, sign) in RATED_CLASSES.items():
-        rate = F.coalesce(name, F.lit(float(getattr(terms.rates, name))))
-        signed_rates.append((sign * rate).cast(_RATE).alias(columns[asset]))
+        rate = sign * F.coalesce(name, F.lit(float(getattr(terms.rates, name))))
+        signed_rates.append(_as_decimals(rate).alias(name))
+        basis_days, stored = of_class(asset, "basis_days"), F.col(name)
+        current += F.coalesce(
+            times(basis_days, stored["small"]), times(basis_days, stored["large"])
+        )
     scenario = F.struct("config_name", *signed_rates)
-
-    rated = rated_total({asset: F.col(column) for asset, column in columns.items()})
     return (
         _with_each(client_exposures(book, terms), rate_configs, scenario, per_pack)
-        .withColumn("current", or_zero(rated).cast(VALUE) + F.col("stocks_value"))
+        .withColumn("current", current)
         .select("config_name", "client_id", *value_and_change())
     )
 
 
+def _as_decimals(rate: Column) -> Column:
+    """No one decimal type has room for all rates: ``small`` holds those below 1, else ``large``."""
+    too_large = F.raise_error("a daily rate of 1e21 or more cannot be applied exactly")
+    large = F.coalesce(rate.try_cast("decimal(37, 16)"), too_large)
+    return F.struct(rate.try_cast("decimal(38, 38)").alias("small"), large.alias("large"))
+
+
 def _with_each(rows: DataFrame, configs: DataFrame, scenario: Column, per_pack: int) -> DataFrame:
     """Repeat each row for every scenario, unpacking an array where the row lies.
 
@@ -73,19 +77,19 @@ def _with_each(rows: DataFrame, configs: DataFrame, scenario: Column, per_pack:
 
 def stock_shocks(book: Book, terms: Terms, percents: Sequence[int] = SHOCK_PERCENTS) -> DataFrame:
     """For each move of the stock price: the book's value, and the clients it puts below basis."""
-    current, stocks = F.col("current").cast(VALUE), F.col("stocks_value")
+    current, stocks = F.col("current"), F.col("stocks_value")
     unshocked_loss = F.col("basis") - current
 
     def outcome(percent: int) -> Column:
-        move = F.lit(Decimal(percent) / 100)
-        loss = unshocked_loss.cast(VALUE) - stocks * move
-        book_value = F.sum(current).cast(VALUE) + F.sum(stocks).cast(VALUE) * move
+        move = Decimal(percent) / 100
+        loss = unshocked_loss - times(stocks, move)
+        book_value = sum_money(current) + times(sum_money(stocks), move)
         return F.struct(
             F.lit(percent).alias("shock_percent"),
-            *as_doubles(book_value=or_zero(book_value)),
+            *as_amounts(book_value=book_value),
             F.count_if(loss > 0).alias("clients_in_loss"),
             F.count_if((loss > 0) & (unshocked_loss <= 0)).alias("newly_in_loss"),
-            *as_doubles(total_loss=or_zero(F.sum(F.when(loss > 0, loss)))),
+            *as_amounts(total_loss=sum_money(F.when(loss > 0, loss))),
         )
 
     outcomes = F.array(*map(outcome, percents)).alias("outcomes")
@@ -102,16 +106,16 @@ def rate_sensitivity(
 
     def effect(asset: str) -> Column:
         _, sign = RATED_CLASSES[asset]
-        return F.col(of_class(asset, "basis_days")) * F.lit(sign * rate_step)
+        return times(of_class(asset, "basis_days"), sign * rate_step)
 
     return client_exposures(book, terms).select(
         "client_id",
-        *as_doubles(
+        *as_amounts(
             current_market_value=F.col("current"),
             inflation_effect=effect(SAVINGS),
             depreciation_effect=effect(CARS),
             revaluation_effect=effect(PROPERTY),
-            stock_effect=F.col("stocks_value") * F.lit(price_step),
+            stock_effect=times("stocks_value", price_step),
         ),
     )
 
@@ -128,13 +132,14 @@ def compound_valuation(book: Book, terms: Terms) -> DataFrame:
         valued_assets(book, terms.as_of).join(positive_prices, "date_market_value"),
         book.investors,
         *exposure_sums(),
-        or_zero(F.sum(F.col("basis_units") * growth) / UNITS_PER_AMOUNT).alias("compounded"),
+        or_zero(F.sum(F.col("rough_basis") * growth)).alias("compounded"),
         or_zero(F.sum(_turned_negative(book.stocks, terms))).alias("negative_holdings"),
     )
-    compound_value = F.col("compounded") + F.col("stocks_value")
+    compound_value = F.col("compounded") + to_double("stocks_value")
     return with_current_value(totals, book.stocks, terms).select(
         "client_id",
-        *as_doubles(linear_value=F.col("current"), compound_value=compound_value),
+        to_double("current").alias("linear_value"),
+        compound_value.alias("compound_value"),
         "negative_holdings",
     )
 
@@ -143,6 +148,6 @@ def _turned_negative(stocks: DataFrame, terms: Terms) -> Column:
     """How many of a row's holdings have a positive basis and, exactly, a negative value."""
     asset = F.col("asset")
     sign = factor_sign(asset, F.col("age_days"), terms.rates)
-    line_past_zero = (F.col("basis_units") > 0) & (sign < 0)
+    line_past_zero = (F.col("rough_basis") > 0) & (sign < 0)
     price_past_zero = (asset == STOCKS) & (latest_price(stocks, terms.as_of) < 0)
     return F.when(line_past_zero, F.col("holdings")).when(price_past_zero, F.col("prices"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from worthbook.functions.dates import month_label, month_of
-from worthbook.functions.money import AMOUNT
+from worthbook.functions.money import to_double, to_money
 from worthbook.functions.valuation import asset_class
 from worthbook.model import ALL, Book, Terms
 from worthbook.operators.holdings import valued_holdings
@@ -49,7 +49,7 @@ def change_quantiles(
     book: Book, terms: Terms, levels: Sequence[int] = PERCENT_LEVELS, accuracy: int = 4_000
 ) -> DataFrame:
     """Quantiles of the change per holding in each class, off by at most ``1/accuracy`` in rank."""
-    change = (F.col("current_market_value") - F.col("market_value").cast(AMOUNT)).cast("double")
+    change = to_double(F.col("current") - to_money("market_value"))
     quantiles = F.percentile_approx(change, [level / 100 for level in levels], accuracy)
     by_level = F.map_from_arrays(F.lit(list(levels)), quantiles)
     return (

@@ -1,5 +1,5 @@
 WITH amounts AS (
-    SELECT asset_id, round(max(market_value)::DECIMAL(20, 4), 2) AS amount
+    SELECT asset_id, round(max(market_value)::VARCHAR::DECIMAL(22, 6), 2) AS amount
     FROM assets
     WHERE asset_id IS NOT NULL
     GROUP BY asset_id

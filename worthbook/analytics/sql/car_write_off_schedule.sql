@@ -1,5 +1,5 @@
 WITH cars AS (
-    SELECT *, market_value::DECIMAL(20, 4) AS basis,
+    SELECT *, market_value::VARCHAR::DECIMAL(22, 6) AS basis,
            basis * (1 - 0.004 * (DATE '2024-12-31' - date_market_value)::INTEGER) AS worth
     FROM assets
     WHERE asset = 'Cars' AND market_value > 0 AND date_market_value IS NOT NULL

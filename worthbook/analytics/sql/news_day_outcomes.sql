@@ -1,6 +1,6 @@
 WITH held AS (
-    SELECT news, date_market_value, stock_price::DOUBLE::DECIMAL(18, 2) AS basis,
-           (SELECT stock_price::DOUBLE::DECIMAL(18, 2) FROM ${latest_stock_price}) AS latest
+    SELECT news, date_market_value, stock_price::VARCHAR::DECIMAL(22, 6) AS basis,
+           (SELECT stock_price::VARCHAR::DECIMAL(22, 6) FROM ${latest_stock_price}) AS latest
     FROM ${join_valuation_quote}
     WHERE asset = 'Stocks' AND stock_price > 0
 )

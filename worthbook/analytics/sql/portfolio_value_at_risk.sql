@@ -1,6 +1,6 @@
 WITH prices AS (
     SELECT number,
-           (SELECT stock_price::DOUBLE::DECIMAL(18, 2) FROM stocks
+           (SELECT stock_price::VARCHAR::DECIMAL(22, 6) FROM stocks
             WHERE stock_price IS NOT NULL AND quote_date <= DATE '2024-01-01' + number::INTEGER
             ORDER BY quote_date DESC, stock_price DESC LIMIT 1) AS price
     FROM range(-10, 366) AS days(number)

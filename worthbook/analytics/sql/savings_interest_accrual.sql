@@ -15,7 +15,7 @@ WITH accounts AS (
     FROM accounts
 )
 SELECT client_id, count(*) AS accounts,
-       sum(market_value::DECIMAL(20, 4))::VARCHAR::DOUBLE AS deposited,
+       sum(market_value::VARCHAR::DECIMAL(22, 6))::VARCHAR::DOUBLE AS deposited,
        sum(worth) AS balance,
        sum(worth * (1 - 0.00003 * (DATE '2024-12-31' - date_market_value))) AS real_balance
 FROM grown

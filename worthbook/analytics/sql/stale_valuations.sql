@@ -1,5 +1,5 @@
 WITH kept AS (
-    SELECT *, market_value::DECIMAL(20, 4) AS amount,
+    SELECT *, market_value::VARCHAR::DECIMAL(22, 6) AS amount,
            (DATE '2024-12-31' - date_market_value)::INTEGER AS age
     FROM assets
     WHERE asset_id IS NOT NULL AND client_id IS NOT NULL AND date_market_value IS NOT NULL

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from worthbook.functions.money import as_doubles
+from worthbook.functions.money import as_amounts
 from worthbook.model import Book, Terms
 from worthbook.operators.holdings import valued_holdings
 from worthbook.plans.ordered import SlicedGroups
@@ -20,7 +20,7 @@ def statement_pages(book: Book, terms: Terms, page_size: int = PAGE_SIZE) -> Dat
 
     A page is the largest thing ever gathered, so many tasks can share one client's statement.
     """
-    value = F.col("current_market_value")
+    value = F.col("current")
     held = valued_holdings(book, terms).select(
         "client_id", "asset_id", "asset", "date_market_value", "market_value", value
     )
@@ -30,7 +30,8 @@ def statement_pages(book: Book, terms: Terms, page_size: int = PAGE_SIZE) -> Dat
         "asset_id",
         "asset",
         "date_market_value",
-        *as_doubles(basis=F.col("market_value"), current_value=value),
+        F.col("market_value").alias("basis"),
+        *as_amounts(current_value=value),
     )
 
     def page_of(line_no: str) -> Column:
@@ -43,7 +44,7 @@ def statement_pages(book: Book, terms: Terms, page_size: int = PAGE_SIZE) -> Dat
         .withColumns({"page_no": page_of("running_lines"), "page_count": page_of("total_lines")})
         .groupBy(*PAGE_HEADING)
         .agg(
-            *as_doubles(page_value=F.sum(value), running_value=carried_over),
+            *as_amounts(page_value=F.sum(value), running_value=carried_over),
             F.sort_array(F.collect_list(line)).alias("holdings"),
         )
     )

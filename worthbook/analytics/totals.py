@@ -5,27 +5,21 @@ from __future__ import annotations
 from datetime import date
 from itertools import product
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from worthbook.functions.dates import month_label, month_of
-from worthbook.functions.money import AMOUNT, VALUE, as_doubles, or_zero, to_cents
+from worthbook.functions.money import as_amounts, or_zero, sum_money, times, to_double, to_money
+from worthbook.functions.valuation import by_class
 from worthbook.model import ALL, ASSET_CLASSES, STOCKS, Book, Terms
-from worthbook.operators.exposures import (
-    class_basis_sums,
-    daily_drift,
-    drift_over,
-    exposure_sums,
-    rated_total,
-    running_sums,
-    stock_total,
-    with_current_value,
-)
+from worthbook.operators.exposures import SignedRates, running_sums, value_and_change
 from worthbook.operators.holdings import with_quote
-from worthbook.operators.quotes import latest_price, price_array, price_history
-from worthbook.operators.weights import listings, owned, valued_assets, weighted_assets
-from worthbook.plans.joins import join_skewed
+from worthbook.operators.quotes import PRICE, latest_price, price_array, price_history
+from worthbook.operators.weights import sum_bases, sum_per_client, valued_assets, weighted_assets
 from worthbook.plans.medians import mark_middles
+from worthbook.plans.workspace import checkpoint
+
+_CLASS_SUMS = ("holdings", "basis", "basis_days")
 
 
 def daily_book_value(book: Book, first_day: date, terms: Terms) -> DataFrame:
@@ -38,12 +32,10 @@ def daily_book_value(book: Book, first_day: date, terms: Terms) -> DataFrame:
     asset, day = F.col("asset"), F.col("day")
     held = book.assets.where(asset.isin(*ASSET_CLASSES))
     held = held.where(F.col("date_market_value") <= terms.as_of)
-    added = (
-        owned(weighted_assets(held, book.stocks, first_day), book.investors)
-        .groupBy("asset", F.greatest(-F.col("age_days"), F.lit(0)).alias("day"))
-        .agg(*exposure_sums(), *class_basis_sums())
-        .withColumns({"rated": rated_total(rates).cast(VALUE), "drift": daily_drift(rates)})
-    )
+    counts_from = F.greatest(-F.col("age_days"), F.lit(0))
+    weighted = weighted_assets(held, book.stocks, first_day).withColumn("day", counts_from)
+    per_client = _class_sums(weighted, book.investors, "day")
+    added = per_client.groupBy("asset", "day").agg(*_across_clients())
     calendar = book.assets.sparkSession.range(len(prices), numPartitions=1).select(
         F.explode(F.lit(list(ASSET_CLASSES))).alias("asset"),
         F.col("id").cast("int").alias("day"),
@@ -51,22 +43,39 @@ def daily_book_value(book: Book, first_day: date, terms: Terms) -> DataFrame:
     )
     days = calendar.unionByName(added, allowMissingColumns=True)
     so_far = Window.partitionBy("asset").orderBy("day")
-    totals = running_sums(days, so_far, "holdings", "basis", "stock_units", "rated", "drift")
+    totals = running_sums(days, so_far, *_CLASS_SUMS)
 
     price = price_array(prices)[day]
     can_be_valued = (asset != STOCKS) | price.isNotNull()
-    rated = F.col("rated") + drift_over(F.col("drift"), day)
-    return totals.where("shown").select(
+    aged = totals.withColumn("basis_days", F.col("basis_days") + times("basis", day))
+    return aged.where("shown").select(
         F.date_add(F.lit(first_day), day).alias("valuation_day"),
         "asset",
         or_zero(F.when(can_be_valued, F.col("holdings"))).alias("holdings"),
-        *as_doubles(
+        *as_amounts(
             market_value=or_zero(F.when(can_be_valued, F.col("basis"))),
-            current_market_value=or_zero(F.coalesce(rated, stock_total(price))),
+            current_market_value=or_zero(_class_value(price, rates)),
         ),
     )
 
 
+def _class_sums(weighted: DataFrame, investors: DataFrame, period: str) -> DataFrame:
+    """What determines the value of one class, for each listed client and ``period``."""
+    sums = F.sum("holdings"), sum_bases(), sum_bases(weight="age_days")
+    named = [column.alias(name) for column, name in zip(sums, _CLASS_SUMS)]
+    return sum_per_client(weighted, investors, *named, by=["asset", period])
+
+
+def _across_clients() -> list[Column]:
+    count, *amounts = _CLASS_SUMS
+    return [F.sum(count).alias(count), *[sum_money(name).alias(name) for name in amounts]]
+
+
+def _class_value(price: Column, rates: SignedRates) -> Column:
+    values = {name: F.col("basis") + times("basis_days", rate) for name, rate in rates.items()}
+    return by_class(F.col("asset"), values | {STOCKS: times(price, F.col("holdings"))})
+
+
 def book_rollup(book: Book, terms: Terms) -> DataFrame:
     """Holdings, owners, value and change by class and month of valuation, with all subtotals.
 
@@ -74,37 +83,30 @@ def book_rollup(book: Book, terms: Terms) -> DataFrame:
     """
     cell = ["asset", "month"]
     valued = valued_assets(book, terms.as_of).withColumn("month", month_of("date_market_value"))
-    cells = owned(valued, book.investors).groupBy(*cell).agg(*exposure_sums())
-    basis, current = F.col("basis"), F.col("current")
+    per_client = checkpoint(_class_sums(valued, book.investors, "month"))
+    current = _class_value(latest_price(book.stocks, terms.as_of), terms.rates.signed())
     sums = (
-        with_current_value(cells, book.stocks, terms)
+        per_client.groupBy(*cell)
+        .agg(*_across_clients())
+        .withColumn("current", current)
         .cube(*cell)
-        .agg(
-            F.sum("holdings").alias("holdings"),
-            F.sum(basis).alias("market_value"),
-            F.sum(current).alias("current_market_value"),
-            F.sum(current - basis).alias("value_change"),
-        )
+        .agg(*_across_clients(), sum_money("current").alias("current"))
         .withColumn("cell", F.struct(*cell))
     )
-    return sums.join(_owners_per_cell(valued, book.investors), "cell").select(
+    return sums.join(_owners_per_cell(per_client), "cell").select(
         F.coalesce("asset", F.lit(ALL)).alias("asset"),
         month_label("month").alias("valued_month"),
         "holdings",
         "owners",
-        *as_doubles("market_value", "current_market_value", "value_change"),
+        *value_and_change(),
     )
 
 
-def _owners_per_cell(valued: DataFrame, investors: DataFrame) -> DataFrame:
-    """The join brings a client's few cells together, so their subtotals need no further shuffle."""
+def _owners_per_cell(per_client: DataFrame) -> DataFrame:
     levels = product([F.col("asset"), F.lit(None)], [F.col("month"), F.lit(None)])
     cells = [F.struct(asset.alias("asset"), month.alias("month")) for asset, month in levels]
     return (
-        valued.select("client_id", "asset", "month")
-        .distinct()
-        .join(listings(investors), "client_id")
-        .select("client_id", F.explode(F.array(*cells)).alias("cell"))
+        per_client.select("client_id", F.explode(F.array(*cells)).alias("cell"))
         .distinct()
         .groupBy("cell")
         .agg(F.count("*").alias("owners"))
@@ -113,16 +115,13 @@ def _owners_per_cell(valued: DataFrame, investors: DataFrame) -> DataFrame:
 
 def news_day_outcomes(book: Book, as_of: date) -> DataFrame:
     """How stock holdings with a positive basis have done, by the news of the day they date from."""
-    stock_holdings = join_skewed(
-        book.assets.where(F.col("asset") == STOCKS), listings(book.investors), "client_id"
-    )
-    per_date = stock_holdings.groupBy("date_market_value").agg(F.sum("listings").alias("units"))
-    quoted = with_quote(per_date, book.stocks).withColumn(
-        "basis", to_cents("stock_price").cast(AMOUNT)
-    )
+    stock_rows, count = book.assets.where(F.col("asset") == STOCKS), F.count("*").alias("units")
+    per_client = sum_per_client(stock_rows, book.investors, count, by=["date_market_value"])
+    per_date = per_client.groupBy("date_market_value").agg(F.sum("units").alias("units"))
+    quoted = with_quote(per_date, book.stocks).withColumn("basis", to_money(PRICE))
 
     units, basis, latest = F.col("units"), F.col("basis"), F.col("latest")
-    gain = 100 * (latest.cast("double") / basis.cast("double") - 1)
+    gain = 100 * (to_double(latest) / to_double(basis) - 1)
     # Returns are monotone in the basis, so the middle bases have the middle returns.
     return (
         mark_middles(quoted.where(basis > 0), ["news"], "basis", "units")
@@ -132,10 +131,8 @@ def news_day_outcomes(book: Book, as_of: date) -> DataFrame:
             F.sum(units).alias("holdings"),
             F.count_distinct("date_market_value").alias("quote_days"),
             or_zero(F.sum(F.when(basis < latest, units))).alias("winners"),
-            *as_doubles(
-                value_change=F.sum((latest - basis) * units),
-                mean_return=F.sum(gain * units) / F.sum(units),
-                median_return=F.avg(F.when(F.col("is_middle"), gain)),
-            ),
+            *as_amounts(value_change=F.sum(times(latest - basis, units))),
+            (F.sum(gain * units) / F.sum(units)).alias("mean_return"),
+            F.avg(F.when(F.col("is_middle"), gain)).alias("median_return"),
         )
     )

@@ -6,6 +6,8 @@ amount. Here a field is well formed or it is null, whatever the session's ANSI s
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,6 +18,7 @@ JSON_NUMBER = DECIMAL_NUMBER + r"(?:[eE][-+]?[0-9]+)?"
 ISO_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 _PATTERNS = {T.LongType(): WHOLE_NUMBER, T.DoubleType(): DECIMAL_NUMBER, T.DateType(): ISO_DATE}
+_FLOAT_DIGITS = 38
 # Enough optional places for every digit of the smallest double.
 _ALL_PLACES = "0.0" + "#" * 340
 
@@ -24,7 +27,12 @@ def parse_field(text: Column, kind: T.DataType, pattern: str | None = None) -> C
     """``text`` as a value of type ``kind``; null if it is empty, malformed or out of range."""
     if kind == T.StringType():
         return F.nullif(text, F.lit(""))
-    return F.when(text.rlike(rf"\A{pattern or _PATTERNS[kind]}\z"), text.try_cast(kind))
+    is_valid, value = text.rlike(rf"\A{pattern or _PATTERNS[kind]}\z"), text.try_cast(kind)
+    if isinstance(kind, (T.FloatType, T.DoubleType)):
+        # Without an exponent, only a very long number can overflow.
+        is_short = F.octet_length(text) < (0 if pattern else _FLOAT_DIGITS)
+        is_valid &= is_short | (F.abs(value) < math.inf)
+    return F.when(is_valid, value)
 
 
 def decoded_path(name: str) -> Column:

@@ -1,8 +1,16 @@
 """Exact arithmetic on amounts that are stored as doubles.
 
 Adding doubles gives totals that depend on the order of the rows and that land on the wrong side
-of half a cent. Adding decimals is exact but about ten times as slow. So the rows of large tables
-are added as whole *units* of 0.0001 in 64-bit integers, and only the totals become decimals.
+of half a cent. So an amount is taken at the decimal digits it is written with, as ``MONEY``.
+
+``MONEY`` is a ``decimal(38, 6)`` that counts ten-billionths. Spark takes decimal places away from
+any result that could need more than 38 digits, but never the last six, so this type keeps 16 places
+of an amount through every sum and product. That is every digit of any double from 1 upwards. A
+figure of 1e21 or more raises an error, whatever the session's ANSI setting.
+
+Adding decimals is about ten times as slow as adding integers. In the rows of large tables an amount
+is therefore *split*: a usual one is a 64-bit number of *units* of 0.0001, and only one that is too
+fine or too large for that has a decimal *rest* instead.
 
 Arguments of type ``str`` are column names or SQL expressions.
 """
@@ -11,28 +19,26 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+MONEY = T.DecimalType(38, 6)
+# The smallest double that is not zero as MONEY.
+LEAST_AMOUNT = 5e-17
 UNITS_PER_AMOUNT = 10_000
 
-# Spark drops decimal places from a result that could need more than 38 digits, so each kind of
-# figure has a width that leaves room for what is done with it next.
-# One holding's basis, to be multiplied by a growth factor:
-AMOUNT = T.DecimalType(18, 4)
-# A sum of amounts, to be multiplied by a rate:
-TOTAL = T.DecimalType(25, 4)
-# A total after rates have been applied, to be added and compared:
-VALUE = T.DecimalType(32, 12)
-# A rounded total, to be divided:
-CENTS = T.DecimalType(21, 2)
-
-_UNIT = Decimal(1) / UNITS_PER_AMOUNT
+_SHIFT = 10
+_PER_UNIT = 10**_SHIFT // UNITS_PER_AMOUNT
+# One digit is kept free, so that a few figures can be added without a further check.
+_IN_RANGE = "decimal(37, 6)"
+# Stands for any figure that is out of range, until it is known whether that figure counts.
+_BEYOND = f"{'9' * 32}.000000"
+_FAILURE = "raise_error('an amount or a total of 1e21 or more cannot be held exactly')"
 _LOW_BITS = 20
 _LOW_MASK = (1 << _LOW_BITS) - 1
-# Below this size a double tells all amounts of four decimal places apart.
-_PRECISE_BELOW = 1e10
+# Below this size a double tells all amounts of four decimal places apart, and a float all cents.
+_PRECISE_BELOW, _FLOAT_PRECISE_BELOW = 1e10, 1e5
 
 
 def to_cents(amount: str) -> Column:
@@ -41,33 +47,116 @@ def to_cents(amount: str) -> Column:
     return F.expr(f"if(rint({wide} * 100) / 100 = {wide}, {wide}, round({wide}, 2))")
 
 
-def to_units(amount: str) -> Column:
-    """A double as a whole number of units."""
-    return F.expr(_units(amount))
+def as_written(price: str) -> str:
+    """A float as the double of its shortest decimal text, so that 19.99 stays 19.99."""
+    wide = f"double({price})"
+    cents = f"if(abs({price}) < {_FLOAT_PRECISE_BELOW}, rint({wide} * 100) / 100, NULL)"
+    forms = [cents, *[f"double(format_string('%.{places}e', {wide}))" for places in range(5, 9)]]
+    shortest = " ".join(f"WHEN float({form}) = {price} THEN {form}" for form in forms)
+    return f"CASE WHEN typeof({price}) != 'float' OR {price} IS NULL THEN {wide} {shortest} END"
+
+
+def whole_units(amount: str, copies: str = "1") -> str:
+    """The units in some copies of a usual amount, as a double; null for an unusual amount."""
+    units = f"rint(({amount}) * {UNITS_PER_AMOUNT})"
+    is_small = f"abs({amount}) * {copies} < {_PRECISE_BELOW}"
+    return f"if({units} / {UNITS_PER_AMOUNT} = ({amount}) AND {is_small}, {units} * {copies}, NULL)"
+
+
+def _by_digits(amount: str) -> str:
+    return f"try_cast({amount} AS decimal(37, 16)) * {10**_SHIFT}BD"
+
+
+def split(amount: str, copies: str = "1") -> tuple[str, str]:
+    """The units and the rest of some copies of a double. A usual amount has a null rest."""
+    units, is_known = whole_units(amount, copies), f"({amount}) * {copies} IS NOT NULL"
+    rest = f"coalesce(try_multiply({_by_digits(amount)}, {copies}), {_BEYOND})"
+    return (
+        f"coalesce(bigint({units}), if({is_known}, 0, NULL))",
+        f"if({units} IS NULL AND {is_known}, {rest}, NULL)",
+    )
 
 
-def _units(amount: str) -> str:
-    """Only unusual amounts take the slow way through a decimal."""
-    scaled = f"rint(({amount}) * {UNITS_PER_AMOUNT})"
-    is_exact = f"{scaled} / {UNITS_PER_AMOUNT} = ({amount}) AND abs({amount}) < {_PRECISE_BELOW}"
-    by_decimal = f"CAST({amount} AS {AMOUNT.simpleString()}) * {UNITS_PER_AMOUNT}"
-    return f"if({is_exact}, bigint({scaled}), bigint({by_decimal}))"
+def to_money(amount: str) -> Column:
+    """A double as MONEY."""
+    usual = f"bigint({whole_units(amount)}) * {_PER_UNIT}BD"
+    return F.expr(
+        f"coalesce({usual}, {_by_digits(amount)}, if(isnull({amount}), NULL, {_FAILURE}))"
+    )
 
 
-def sum_units(units: str, weight: str | None = None, where: str | None = None) -> Column:
-    """Aggregate: the exact sum of ``units``, each times a whole ``weight``, as a TOTAL.
+def money_literal(amount: Decimal | None) -> str:
+    """A constant as MONEY."""
+    digits = "NULL" if amount is None else f"'{amount:f}E{_SHIFT}'"
+    return f"CAST({digits} AS {MONEY.simpleString()})"
 
-    A whole book would overflow one 64-bit sum, so the low 20 bits of each term and the rest are
-    added apart. That holds totals of 9e20 over 8e12 rows. Like ``sum``, it skips nulls and gives
-    null if nothing is left.
+
+def to_double(money: Column | str) -> Column:
+    """The double that is nearest to an amount of MONEY."""
+    return F.concat(_column(money).cast("string"), F.lit(f"E-{_SHIFT}")).cast("double")
+
+
+def sum_split(units: str, rest: str, weight: str | None = None, where: str | None = None) -> Column:
+    """Aggregate: the exact sum of split amounts, each times a whole ``weight``, as MONEY.
+
+    Like ``sum``, it skips nulls and gives null if nothing is left. A whole book would overflow one
+    64-bit sum, so the low 20 bits of each term and the others are added apart. A total that is out
+    of range raises no error before it passes ``in_range``, since it may yet be dropped.
     """
     high, low = f"shiftright({units}, {_LOW_BITS})", f"(({units}) & {_LOW_MASK})"
     if weight:
         high = f"{high} * ({weight}) + shiftright({low} * ({weight}), {_LOW_BITS})"
         low = f"({low} * ({weight})) & {_LOW_MASK}"
+        weighted = f"coalesce(try_multiply({rest}, {weight}), {_BEYOND})"
+        rest = f"if({rest} IS NULL OR ({weight}) IS NULL, NULL, {weighted})"
     only = f" FILTER (WHERE {where})" if where else ""
-    total = f"sum({high}){only} * {_UNIT * (1 << _LOW_BITS)} + sum({low}){only} * {_UNIT}"
-    return F.expr(f"CAST({total} AS {TOTAL.simpleString()})")
+    usual = f"sum({high}){only} * {_PER_UNIT << _LOW_BITS}BD + sum({low}){only} * {_PER_UNIT}BD"
+    usual = f"CAST({usual} AS {MONEY.simpleString()})"
+    with_rests = f"coalesce(try_add({usual}, try_sum({rest}){only}), {_BEYOND})"
+    return F.expr(f"if(count({rest}){only} = 0, {usual}, {with_rests})")
+
+
+def sum_rests(rest: str) -> Column:
+    """Aggregate: the rests of split amounts added up to a single rest."""
+    return F.expr(f"if(count({rest}) = 0, NULL, coalesce(try_sum({rest}), {_BEYOND}))")
+
+
+def sum_amounts(amount: str, where: str | None = None, weight: str | None = None) -> Column:
+    """Aggregate: the exact sum of the non-null doubles as MONEY, zero if there are none."""
+    return _or_failure(or_zero(sum_split(*split(amount), weight, where)))
+
+
+def sum_money(money: Column | str) -> Column:
+    """Aggregate: the sum of MONEY, zero if there is none. For rows that are sums already."""
+    return F.when(F.count(money) > 0, _or_failure(F.try_sum(money))).otherwise(0)
+
+
+def times(money: Column | str, factor: Column | Decimal | int) -> Column:
+    """MONEY times a whole or decimal number."""
+    money, factor = _column(money), F.lit(factor)
+    return F.when(
+        money.isNotNull() & factor.isNotNull(), _or_failure(F.try_multiply(money, factor))
+    )
+
+
+def _or_failure(money: Column) -> Column:
+    return F.coalesce(money.try_cast(_IN_RANGE), F.expr(_FAILURE)).cast(MONEY)
+
+
+def in_range(totals: DataFrame, factor: str | None = None) -> DataFrame:
+    """Raise an error for a row whose MONEY is out of range, if need be after a whole ``factor``."""
+
+    def checked(name: str) -> Column:
+        money = f"if({factor} = 1, {name}, try_multiply({name}, {factor}))" if factor else name
+        kept = f"coalesce(try_cast({money} AS {_IN_RANGE}), if({name} IS NULL, NULL, {_FAILURE}))"
+        return F.expr(f"CAST({kept} AS {MONEY.simpleString()})")
+
+    names = [column.name for column in totals.schema if column.dataType == MONEY]
+    return totals.withColumns({name: checked(name) for name in names})
+
+
+def _column(given: Column | str) -> Column:
+    return F.expr(given) if isinstance(given, str) else given
 
 
 def or_zero(number: Column | str) -> Column:
@@ -80,22 +169,17 @@ def add_known(one: Column, other: Column) -> Column:
     return F.coalesce(one + other, one, other)
 
 
-def sum_amounts(amount: str, where: str | None = None) -> Column:
-    """Aggregate: the exact sum of the non-null doubles as a TOTAL, zero if there are none."""
-    return or_zero(sum_units(_units(amount), where=where))
-
-
-def round_to_cents(total: Column) -> Column:
-    """A decimal rounded to cents, halves away from zero."""
-    return total.cast(CENTS)
+def round_to_cents(money: Column) -> Column:
+    """MONEY rounded to cents, halves away from zero."""
+    return F.round(money, 2 - _SHIFT).cast(MONEY)
 
 
 def percentage(part: Column, whole: Column) -> Column:
-    """One decimal as a percentage of another, to four places; null where the whole is zero."""
-    return F.round(F.try_divide(part.cast(T.DecimalType(31, 12)), whole), 6) * 100
+    """MONEY as a percentage of other MONEY, to four places; null where the whole is zero."""
+    return F.try_divide(part, whole) * 100
 
 
-def as_doubles(*names: str, **columns: Column) -> list[Column]:
-    """The named columns, then the given expressions, as the doubles that reports show."""
+def as_amounts(*names: str, **columns: Column) -> list[Column]:
+    """The named MONEY columns, then the given ones, as the doubles that reports show."""
     shown = {name: F.col(name) for name in names} | columns
-    return [column.cast("double").alias(name) for name, column in shown.items()]
+    return [to_double(column).alias(name) for name, column in shown.items()]

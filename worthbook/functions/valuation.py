@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from datetime import date
 from decimal import Decimal
+from fractions import Fraction
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from worthbook.functions.money import AMOUNT
-from worthbook.model import ASSET_CLASSES, OTHER, RATE_PLACES, STOCKS, Rates
+from worthbook.functions.money import UNITS_PER_AMOUNT, times, to_double, to_money, whole_units
+from worthbook.model import ASSET_CLASSES, OTHER, STOCKS, Rates
 
-# Wide enough for the days between any two dates with four-digit years.
-DAYS = T.DecimalType(7, 0)
+# Doubles hold every whole number below this one, and powers of ten well beyond it.
+_EXACT_WHOLE_NUMBERS = 2**53
 
 
 def asset_class(asset: Column) -> Column:
@@ -41,29 +42,37 @@ def cost_basis(asset: Column, recorded_value: Column, quoted_price: Column) -> C
     return F.when(asset == STOCKS, quoted_price).otherwise(recorded_value)
 
 
-def straight_line_value(basis: Column, daily_rate: Decimal, days: Column) -> Column:
-    """``basis * (1 + daily_rate * days)`` as an exact decimal, with no floor at zero."""
-    places = max(-daily_rate.as_tuple().exponent, 0)
-    factor = (1 + F.lit(daily_rate) * days).cast(T.DecimalType(DAYS.precision + places, places))
-    return basis.cast(AMOUNT) * factor
+def rated_value(asset: Column, basis: str, days: Column, rates: Rates) -> Column:
+    """``basis * (1 + rate * days)`` as MONEY, with no floor; null for a class without a rate."""
+    factors = {name: 1 + F.lit(rate) * days for name, rate in rates.signed().items()}
+    return times(to_money(basis), by_class(asset, factors))
 
 
-def rated_value(asset: Column, basis: Column, days: Column, rates: Rates) -> Column:
-    """The straight-line value at the rate of the row's class; null for a class without a rate."""
-    lines = {name: straight_line_value(basis, rate, days) for name, rate in rates.signed().items()}
-    return by_class(asset, lines)
+def rated_amount(asset: Column, basis: str, days: Column, rates: Rates) -> Column:
+    """The double that is nearest to ``rated_value``.
+
+    Most values are a quotient of two whole numbers that doubles hold exactly, and need no decimals.
+    """
+    by_decimals = to_double(rated_value(asset, basis, days, rates))
+    scale = 10 ** max(-rate.as_tuple().exponent for rate in rates.signed().values())
+    if scale >= _EXACT_WHOLE_NUMBERS:
+        return by_decimals
+    steps = by_class(asset, {name: float(rate * scale) for name, rate in rates.signed().items()})
+    units, growth = F.expr(whole_units(basis)), steps * days
+    is_exact = F.abs(units) * (scale + F.abs(growth)) < _EXACT_WHOLE_NUMBERS
+    # Adding zero turns a negative zero into a plain one.
+    by_doubles = units * (scale + growth) / float(scale * UNITS_PER_AMOUNT) + 0.0
+    return F.when(is_exact, by_doubles).otherwise(by_decimals)
 
 
 def factor_sign(asset: Column, days: Column, rates: Rates) -> Column:
     """The exact sign of ``1 + rate * days``, without decimals; null for a class without a rate."""
-    one = 10**RATE_PLACES
-    whole_rates = {name: int(rate * one) for name, rate in rates.signed().items()}
-    return F.signum(one + by_class(asset, whole_rates) * days.cast("long"))
 
+    def sign(rate: Decimal) -> Column:
+        if not rate:
+            return F.lit(1.0)
+        zero_day = -1 / Fraction(rate)
+        crossing = (math.floor(zero_day) + math.ceil(zero_day)) / 2
+        return F.signum((days - crossing) * math.copysign(1, rate))
 
-def current_value(
-    asset: Column, basis: Column, days: Column, latest_price: Column, rates: Rates
-) -> Column:
-    """A holding's value on the valuation day as an exact decimal; null for an unknown class."""
-    rated = rated_value(asset, basis, days, rates)
-    return F.when(asset == STOCKS, latest_price).otherwise(rated)
+    return by_class(asset, {name: sign(rate) for name, rate in rates.signed().items()})

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from worthbook.functions.money import AMOUNT, as_doubles, sum_amounts
+from worthbook.functions.money import as_amounts, sum_amounts, sum_money, to_double, to_money
 from worthbook.functions.valuation import rated_value
 from worthbook.history.changelog import appraisal_pairs
 from worthbook.model import Rates
@@ -20,7 +20,7 @@ def appraisal_backtest(updates: DataFrame, rates: Rates) -> DataFrame:
     tested = checkpoint(_tested_pairs(updates, rates))
     totals = tested.groupBy(*_GROUP).agg(
         F.count("*").alias("pairs"),
-        F.sum("predicted").alias("predicted_value"),
+        sum_money("predicted").alias("predicted_value"),
         sum_amounts("market_value").alias("appraised_value"),
     )
     return totals.join(_median_errors(tested), _GROUP).select(
@@ -28,17 +28,17 @@ def appraisal_backtest(updates: DataFrame, rates: Rates) -> DataFrame:
         "pairs",
         "median_error",
         "median_absolute_error",
-        *as_doubles("predicted_value", "appraised_value"),
+        *as_amounts("predicted_value", "appraised_value"),
     )
 
 
 def _tested_pairs(updates: DataFrame, rates: Rates) -> DataFrame:
     days, appraised = F.col("elapsed_days"), F.col("market_value")
     horizon = F.when(days <= 7, "week").when(days <= 30, "month").otherwise("longer")
-    error = 100 * (F.col("predicted") - appraised.cast(AMOUNT)).cast("double") / appraised
+    error = 100 * to_double(F.col("predicted") - to_money("market_value")) / appraised
     return (
         appraisal_pairs(updates)
-        .withColumn("predicted", rated_value(F.col("asset"), F.col("previous_value"), days, rates))
+        .withColumn("predicted", rated_value(F.col("asset"), "previous_value", days, rates))
         .select("asset", horizon.alias("horizon"), "predicted", appraised, error.alias("error"))
     )
 

@@ -29,9 +29,9 @@ def opening_register(assets: DataFrame) -> DataFrame:
     return first_per_group(assets.where(F.isnotnull("asset_id")), ["asset_id"], best_first)
 
 
-def last_updates(updates: DataFrame) -> DataFrame:
-    """Each asset's deciding update."""
-    return first_per_group(updates, ["asset_id"], [F.desc(name) for name in LOG_ORDER])
+def last_updates(updates: DataFrame, *then_by: str) -> DataFrame:
+    """Each asset's deciding update; of its copies, the one that is highest in ``then_by``."""
+    return first_per_group(updates, ["asset_id"], [F.desc(name) for name in (*LOG_ORDER, *then_by)])
 
 
 def live_assets(updates: DataFrame) -> DataFrame:

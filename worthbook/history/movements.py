@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from worthbook.functions.money import VALUE, as_doubles, or_zero, sum_amounts, sum_units, to_units
+from worthbook.functions.money import as_amounts, or_zero, sum_amounts, times
 from worthbook.history.changelog import (
     LOG_ORDER,
     last_updates,
@@ -20,21 +20,20 @@ from worthbook.operators.exposures import (
     class_basis_sums,
     client_exposures,
     daily_drift,
-    drift_over,
     stock_total,
 )
 from worthbook.operators.quotes import latest_price
 from worthbook.plans.joins import join_skewed
 
-# Each line of the roll-forward: the units that it adds up, and the entries that it takes them from.
+# Each line of the roll-forward: the value that it adds up, and the entries that it takes it from.
 _ROLL_FORWARD = {
-    "opening_value": ("opening.units", "NOT is_closing"),
-    "added": ("closing.units", "is_closing AND opening IS NULL"),
-    "disposed": ("opening.units", "NOT is_closing AND closing IS NULL"),
-    "transferred_in": ("opening.units", "is_closing AND changed_hands"),
-    "transferred_out": ("opening.units", "NOT is_closing AND changed_hands"),
-    "reappraised": ("closing.units - opening.units", "is_closing"),
-    "closing_value": ("closing.units", "is_closing"),
+    "opening_value": ("opening.value", "NOT is_closing"),
+    "added": ("closing.value", "is_closing AND opening IS NULL"),
+    "disposed": ("opening.value", "NOT is_closing AND closing IS NULL"),
+    "transferred_in": ("opening.value", "is_closing AND changed_hands"),
+    "transferred_out": ("opening.value", "NOT is_closing AND changed_hands"),
+    "reappraised": ("closing.value", "is_closing AND opening IS NOT NULL"),
+    "closing_value": ("closing.value", "is_closing"),
 }
 
 
@@ -44,16 +43,14 @@ def client_roll_forward(assets: DataFrame, updates: DataFrame) -> DataFrame:
     Every asset makes one entry with its opening owner and one with its closing owner. A transfer
     moves the opening value, and a new appraisal is the closing owner's. Null is an owner too.
     """
-    state = F.struct("client_id", or_zero(to_units("market_value")).alias("units"))
+    state = F.struct("client_id", or_zero("market_value").alias("value"))
     opening = opening_register(assets).select("asset_id", state.alias("opening"))
     last = last_updates(updates).select("asset_id", "removed", state.alias("updated"))
     removed = F.col("removed")
     closing = F.when(removed.isNull(), F.col("opening")).when(~removed, F.col("updated"))
     same_owner = F.equal_null("opening.client_id", "closing.client_id")
-    lines = {
-        name: or_zero(sum_units(units, where=entries))
-        for name, (units, entries) in _ROLL_FORWARD.items()
-    }
+    lines = {name: sum_amounts(value, entries) for name, (value, entries) in _ROLL_FORWARD.items()}
+    lines["reappraised"] -= sum_amounts("opening.value", "is_closing")
     return (
         opening.join(last, "asset_id", "full")
         .withColumn("closing", closing)
@@ -62,7 +59,7 @@ def client_roll_forward(assets: DataFrame, updates: DataFrame) -> DataFrame:
         .withColumn("entry", F.expr("if(is_closing, closing, opening)"))
         .where(F.isnotnull("entry"))
         .groupBy("entry.client_id")
-        .agg(*as_doubles(**lines))
+        .agg(*as_amounts(**lines))
     )
 
 
@@ -72,8 +69,8 @@ def valuation_bridge(book: Book, updates: DataFrame, opening_day: date, terms: T
     The opening holdings are first aged at the daily rates, which is ``time_effect``, and marked to
     the new price, which is ``price_effect``. What the updates do beyond that is ``update_effect``.
     """
-    current, stocks_value = F.col("current").cast(VALUE), F.col("stocks_value")
-    time_effect = drift_over(daily_drift(terms.rates.signed()), (terms.as_of - opening_day).days)
+    current, stocks_value = F.col("current"), F.col("stocks_value")
+    time_effect = times(daily_drift(terms.rates.signed()), (terms.as_of - opening_day).days)
     opening_stocks_value = or_zero(stock_total(latest_price(book.stocks, opening_day)))
     kept = client_exposures(book, terms, *class_basis_sums()).select(
         "client_id",
@@ -89,7 +86,7 @@ def valuation_bridge(book: Book, updates: DataFrame, opening_day: date, terms: T
     )
     return kept.join(closing, "client_id", "full").select(
         "client_id",
-        *as_doubles(
+        *as_amounts(
             opening_value=kept_value - by_time - by_price,
             time_effect=by_time,
             price_effect=by_price,
@@ -116,7 +113,7 @@ def ownership_transfers(assets: DataFrame, updates: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("transfers"),
             F.count_distinct("asset_id").alias("asset_count"),
-            *as_doubles(recorded_value=sum_amounts("market_value")),
+            *as_amounts(recorded_value=sum_amounts("market_value")),
             F.min("changed_at").alias("first_at"),
             F.max("changed_at").alias("last_at"),
         )

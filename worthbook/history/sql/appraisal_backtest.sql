@@ -1,6 +1,6 @@
 WITH tested AS (
-    SELECT *, market_value::DECIMAL(20, 4) AS appraised,
-           previous_value::DECIMAL(20, 4) * (1 + elapsed_days * CASE asset
+    SELECT *, market_value::VARCHAR::DECIMAL(22, 6) AS appraised,
+           previous_value::VARCHAR::DECIMAL(22, 6) * (1 + elapsed_days * CASE asset
                WHEN 'Savings' THEN -0.00003 WHEN 'Cars' THEN -0.004 ELSE 0.0015 END) AS predicted,
            100 * (predicted - appraised)::DOUBLE / market_value AS miss
     FROM ${appraisal_pairs}

@@ -1,8 +1,8 @@
 WITH opening AS (
-    SELECT asset_id, client_id, coalesce(market_value, 0)::DECIMAL(20, 4) AS amount
+    SELECT asset_id, client_id, coalesce(market_value, 0)::VARCHAR::DECIMAL(22, 6) AS amount
     FROM ${opening_register}
 ), closing AS (
-    SELECT asset_id, client_id, coalesce(market_value, 0)::DECIMAL(20, 4) AS amount
+    SELECT asset_id, client_id, coalesce(market_value, 0)::VARCHAR::DECIMAL(22, 6) AS amount
     FROM ${merge_asset_updates}
 ), kept AS (
     SELECT opening.client_id AS giver, closing.client_id AS receiver,

@@ -10,7 +10,7 @@ WITH owners AS (
 )
 SELECT from_client, client_id AS to_client, count(*) AS transfers,
        count(DISTINCT asset_id) AS asset_count,
-       coalesce(sum(market_value::DECIMAL(20, 4)), 0)::VARCHAR::DOUBLE AS recorded_value,
+       coalesce(sum(market_value::VARCHAR::DECIMAL(22, 6)), 0)::VARCHAR::DOUBLE AS recorded_value,
        min(changed_at) AS first_at, max(changed_at) AS last_at
 FROM steps
 WHERE from_client <> client_id

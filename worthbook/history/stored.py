@@ -1,4 +1,4 @@
-"""Stored tables that follow the change log batch by batch.
+"""Stored tables that follow the change log batch by batch, at a cost that follows the batch.
 
 Batches are numbered from 1. Every step reads the tables as they were before its batch, and writes
 a numbered version, so a batch can be run again after a stop at any point and changes nothing twice.
@@ -9,109 +9,147 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from worthbook.history.changelog import (
-    LOG_ORDER,
-    last_updates,
-    live_assets,
-    opening_register,
-    updated_register,
+from pyspark.sql import types as T
+
+from worthbook.functions.money import MONEY, in_range
+from worthbook.history.changelog import last_updates, live_assets, opening_register
+from worthbook.model import (
+    ASSET_SCHEMA,
+    RATED_CLASSES,
+    REPORT_SCHEMA,
+    UPDATE_SCHEMA,
+    Book,
+    Terms,
+    schema,
+)
+from worthbook.operators.exposures import exposure_sums, of_class
+from worthbook.operators.report import (
+    REPORT_KEY,
+    finish_report,
+    per_listing,
+    reported_assets,
+    reported_quotes,
+    valued_totals,
 )
-from worthbook.model import ASSET_SCHEMA, REPORT_SCHEMA, UPDATE_SCHEMA, Book, Terms
-from worthbook.operators.report import REPORT_KEY, client_report
-from worthbook.plans.joins import broadcast_if_small, matching
+from worthbook.plans.joins import join_skewed
+from worthbook.plans.workspace import checkpoint, side_by_side
 from worthbook.sources.config import pin_terms
-from worthbook.sources.keyed_table import KeyedTable
+from worthbook.sources.keyed_table import KeyedTable, KeySet
 
+# A total is null without terms but may be zero with them, so each has a count of its terms.
+_TERMS = {"basis": "basis_terms", "rated_basis": "rated_terms"}
+_EXPOSURES = schema(
+    **dict.fromkeys(["holdings", "stock_units", *_TERMS.values()], T.LongType()),
+    **dict.fromkeys([*_TERMS, *[of_class(name, "basis_days") for name in RATED_CLASSES]], MONEY),
+)
 
-def _deciding_updates(table: KeyedTable, version: int, batch: DataFrame) -> DataFrame:
-    """Those last updates of a batch that come after what the table knew of their asset."""
-    position = F.struct(*LOG_ORDER)
-    known = table.read(before=version, only=batch.select("asset_id").distinct())
-    return (
-        last_updates(batch)
-        .join(known.select("asset_id", position.alias("known")), "asset_id", "left")
-        .where(F.isnull("known") | (position > F.col("known")))
-        .drop("known")
-    )
 
-
-class StoredRegister:
-    """The asset register with one row per asset id."""
+class StoredAssets:
+    """Asset rows by id. The rows that share an id stay until an update replaces them all."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._table = KeyedTable(spark, folder, UPDATE_SCHEMA, ["asset_id"])
 
     def create(self, assets: DataFrame) -> None:
-        """Store the opening register, unless that has been done."""
+        """Store the rows that have an id, unless that has been done."""
         never_updated = dict.fromkeys(["update_id", "changed_at", "received_at"], F.lit(None))
-        opening = opening_register(assets).withColumn("removed", F.lit(False))
+        opening = assets.where(F.isnotnull("asset_id")).withColumn("removed", F.lit(False))
         self._table.create(opening.withColumns(never_updated))
 
     def merge(self, version: int, batch: DataFrame) -> None:
         """Insert, replace and remove the assets whose newest update is in ``batch``."""
-        if not self._table.has(0):
-            raise ValueError(f"{self._table.folder} holds no register to merge into")
-        self._table.change(version, _deciding_updates(self._table, version, batch))
+        self._table.change(version, _deciding_updates(self._known(version, batch), batch))
+
+    def apply(self, version: int, batch: DataFrame) -> DataFrame:
+        """Merge a batch, and return the asset rows it adds, with ``sign`` 1, and takes, with -1."""
+        known = self._known(version, batch)
+        deciding = checkpoint(_deciding_updates(known, batch))
+        self._table.change(version, deciding)
+        taken = join_skewed(live_assets(known), deciding.select("asset_id"), "asset_id", how="semi")
+        added = live_assets(deciding)
+        return added.withColumn("sign", F.lit(1)).unionByName(taken.withColumn("sign", F.lit(-1)))
 
     def read(self) -> DataFrame:
         """The assets, each with ``last_update_id``, which is null if it was never updated."""
         live = self._table.read().where(~F.col("removed"))
         return live.select(*ASSET_SCHEMA.names, F.col("update_id").alias("last_update_id"))
 
+    def _known(self, version: int, batch: DataFrame) -> DataFrame:
+        if not self._table.has(0):
+            raise ValueError(f"{self._table.folder} holds no register to merge into")
+        return self._table.read(before=version, only=KeySet.of(batch, "asset_id"))
 
-class UpdatedAssets:
-    """A register at rest, seen through a stored table of last updates; it is never copied."""
 
-    def __init__(self, assets: DataFrame, folder: str) -> None:
-        self.at_rest = assets
-        self._updates = KeyedTable(assets.sparkSession, folder, UPDATE_SCHEMA, ["asset_id"])
+def _deciding_updates(known: DataFrame, batch: DataFrame) -> DataFrame:
+    """Those last updates of a batch that come after what was known of their asset."""
+    earlier = known.where(F.isnotnull("update_id")).withColumn("is_known", F.lit(True))
+    both = batch.select(*UPDATE_SCHEMA.names, F.lit(False).alias("is_known")).unionByName(earlier)
+    return last_updates(both, "is_known").where(~F.col("is_known")).drop("is_known")
 
-    def apply(self, version: int, batch: DataFrame) -> DataFrame:
-        """Store a batch, and return the asset rows it adds, with ``sign`` 1, and takes, with -1."""
-        deciding = broadcast_if_small(_deciding_updates(self._updates, version, batch))
-        self._updates.change(version, deciding)
-        changed = deciding.select("asset_id")
-        superseded = self._updates.read(before=version, only=changed)
-        taken = updated_register(matching(self.at_rest, changed), superseded)
-        added = live_assets(deciding)
-        return added.withColumn("sign", F.lit(1)).unionByName(taken.withColumn("sign", F.lit(-1)))
 
-    def of_clients(self, clients: DataFrame, version: int) -> DataFrame:
-        """The rows that the distinct ``client_id``s own after a batch."""
-        updates = self._updates.read(before=version + 1)
-        # Narrowed before, to spare the shuffle, and after, as updates bring in other owners.
-        return matching(updated_register(matching(self.at_rest, clients), updates), clients)
+class StoredRegister(StoredAssets):
+    """The asset register with one row per asset id."""
+
+    def create(self, assets: DataFrame) -> None:
+        """Store the opening register, unless that has been done."""
+        super().create(opening_register(assets))
 
 
 class StoredReport:
-    """The client report of a book whose assets keep changing, on a fixed valuation day."""
+    """The client report of a book whose assets keep changing, on a fixed valuation day.
+
+    Each row also keeps its exposures. They add up, so a batch only adds what it brings and takes
+    off what it replaces, and a client's other assets are never read again.
+    """
 
     def __init__(self, book: Book, terms: Terms, folder: str) -> None:
         self._book, self._terms, self._folder = book, terms, folder
         self._spark = book.assets.sparkSession
-        self._assets = UpdatedAssets(book.assets, f"{folder}/updates")
-        self._table = KeyedTable(self._spark, f"{folder}/report", REPORT_SCHEMA, REPORT_KEY)
+        self._assets = StoredAssets(self._spark, f"{folder}/assets")
+        columns = T.StructType([*REPORT_SCHEMA, *_EXPOSURES])
+        self._table = KeyedTable(self._spark, f"{folder}/report", columns, REPORT_KEY)
 
     def create(self) -> None:
-        """Store the report of the register before any update, unless that has been done."""
+        """Store the register before any update and its report, unless that has been done."""
         pin_terms(self._spark, self._folder, self._terms)
-        if not self._table.has(0):
-            self._table.create(client_report(self._book, self._terms))
+        investors, assets, _ = self._book
+
+        def store_report() -> None:
+            if not self._table.has(0):
+                exposures = self._exposures(assets.withColumn("sign", F.lit(1)))
+                self._table.create(
+                    self._valued(per_listing(exposures, investors[list(REPORT_KEY)]))
+                )
+
+        side_by_side(self._spark, lambda: self._assets.create(assets), store_report)
 
     def refresh(self, version: int, batch: DataFrame) -> None:
         """Revalue only the new and the former owners of the assets that ``batch`` changes."""
         self.create()
         if self._table.has(version):
             return
-        moved = self._assets.apply(version, batch)
-        touched = broadcast_if_small(moved.select("client_id").distinct())
-        their_book = self._book._replace(
-            investors=matching(self._book.investors, touched),
-            assets=self._assets.of_clients(touched, version),
+        moved = checkpoint(self._exposures(self._assets.apply(version, batch)))
+        touched = KeySet.of(moved, "client_id")
+        changes = per_listing(moved, touched.select(self._book.investors.select(*REPORT_KEY)))
+        exposures = (
+            changes.unionByName(self._table.read(only=touched).select(*changes.columns))
+            .groupBy(*REPORT_KEY)
+            .agg(*[F.sum(name).alias(name) for name in _EXPOSURES.names])
         )
-        revalued = client_report(their_book, self._terms)
-        self._table.replace(version, self._table.read(only=touched), revalued)
+        revalued = self._valued(in_range(exposures))
+        self._table.change(version, revalued, deleted=F.col("holdings") == 0)
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self._table.read().select(*REPORT_SCHEMA.names)
+
+    def _exposures(self, signed_assets: DataFrame) -> DataFrame:
+        terms = F.when(F.isnotnull("basis_units"), F.col("sign"))
+        rated_terms = F.when(F.col("asset").isin(*RATED_CLASSES), terms)
+        counts = F.sum(terms).alias("basis_terms"), F.sum(rated_terms).alias("rated_terms")
+        weighted = reported_assets(signed_assets, self._book.stocks, self._terms.as_of)
+        return weighted.groupBy("client_id").agg(*exposure_sums("sign"), *counts)
+
+    def _valued(self, exposures: DataFrame) -> DataFrame:
+        known = {total: F.when(F.col(terms) > 0, F.col(total)) for total, terms in _TERMS.items()}
+        quotes, kept = reported_quotes(self._book.stocks), exposures.columns
+        return finish_report(valued_totals(exposures.withColumns(known), quotes, self._terms, kept))

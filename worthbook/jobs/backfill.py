@@ -12,19 +12,24 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from worthbook.functions.money import VALUE, add_known
+from worthbook.functions.money import add_known, times
 from worthbook.model import REPORT_SCHEMA, Book, Rates
 from worthbook.operators.exposures import (
     class_basis_sums,
     daily_drift,
-    drift_over,
     exposure_sums,
     rated_total,
     running_sums,
     stock_total,
 )
 from worthbook.operators.quotes import price_array, price_history
-from worthbook.operators.report import REPORT_KEY, finish_report, per_listing, reported_assets
+from worthbook.operators.report import (
+    REPORT_KEY,
+    finish_report,
+    per_listing,
+    reported_assets,
+    reported_quotes,
+)
 from worthbook.sources import storage
 
 log = logging.getLogger(__name__)
@@ -49,7 +54,7 @@ def reports_on_days(book: Book, days: Iterable[date], rates: Rates) -> DataFrame
     days = sorted(set(days))
     first_day, last_day = days[0], days[-1]
     day_numbers = [(day - first_day).days for day in days]
-    prices = price_history(book.stocks, first_day, last_day)
+    prices = price_history(reported_quotes(book.stocks), first_day, last_day)
 
     dated = F.col("date_market_value")
     first_period = F.when(dated <= first_day, 0)
@@ -61,7 +66,7 @@ def reports_on_days(book: Book, days: Iterable[date], rates: Rates) -> DataFrame
         .agg(*exposure_sums(), *class_basis_sums())
     )
     valued = per_listing(added, book.investors.select(*REPORT_KEY), "period").withColumns(
-        {"rated": rated_total(rates.signed()).cast(VALUE), "drift": daily_drift(rates.signed())}
+        {"rated": rated_total(rates.signed()), "drift": daily_drift(rates.signed())}
     )
 
     in_order, period = Window.partitionBy(*REPORT_KEY).orderBy("period"), F.col("period")
@@ -72,7 +77,7 @@ def reports_on_days(book: Book, days: Iterable[date], rates: Rates) -> DataFrame
         .withColumn("period", F.explode("periods"))
     )
     parts = {
-        "rated": F.col("rated") + drift_over(F.col("drift"), F.lit(day_numbers)[period]),
+        "rated": F.col("rated") + times("drift", F.lit(day_numbers)[period]),
         "stock": stock_total(price_array(prices[number] for number in day_numbers)[period]),
     }
     totals = held.withColumns(parts).select(

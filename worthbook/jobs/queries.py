@@ -7,20 +7,26 @@ from pyspark.sql import DataFrame, SparkSession
 from worthbook.jobs.backfill import ReportHistory, month_ends
 from worthbook.jobs.valuation import InputFiles, run_valuation
 from worthbook.model import YEAR_END
-from worthbook.plans.workspace import scratch_folder
+from worthbook.plans.workspace import scratch_folder, side_by_side
 from worthbook.sources.archive import restore_csv_files, restore_documents
 from worthbook.sources.config import write_rates
 from worthbook.sources.csv_files import ASSET_FILES, INVESTOR_FILES, REPORT_FILES, read_written_csv
-from worthbook.sources.tables import read_book, read_table
+from worthbook.sources.tables import read_book, read_tables
 
 
 def valuation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The year-end report of the archived deliveries, from files to files."""
     folder = scratch_folder(spark, "valuation")
     inputs, config, report = InputFiles.within(folder), f"{folder}/rates.json", f"{folder}/report"
-    restore_csv_files(read_table(spark, data_dir, "investor_lines"), inputs.clients, INVESTOR_FILES)
-    restore_csv_files(read_table(spark, data_dir, "asset_lines"), inputs.assets, ASSET_FILES)
-    restore_documents(read_table(spark, data_dir, "stock_files"), inputs.stocks)
+    clients, assets, quotes = read_tables(
+        spark, data_dir, "investor_lines", "asset_lines", "stock_files"
+    )
+    side_by_side(
+        spark,
+        lambda: restore_csv_files(assets, inputs.assets, ASSET_FILES),
+        lambda: restore_csv_files(clients, inputs.clients, INVESTOR_FILES),
+        lambda: restore_documents(quotes, inputs.stocks),
+    )
     write_rates(spark, YEAR_END.rates, config)
     run_valuation(spark, inputs, report, YEAR_END.as_of, config)
     return read_written_csv(spark, report, REPORT_FILES)

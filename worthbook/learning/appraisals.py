@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-import logging
+import math
+import sys
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -10,14 +11,10 @@ from pyspark.sql import functions as F
 
 from worthbook.functions.money import or_zero
 from worthbook.learning.tables import TableModel
-from worthbook.model import RATE_PLACES, RATED_CLASSES, Rates
+from worthbook.model import RATED_CLASSES, Rates
 from worthbook.plans.ordered import SlicedGroups
 
-log = logging.getLogger(__name__)
-
 HUBER_THRESHOLD = 0.05
-# Keeps a prediction finite and positive over any number of days.
-_MAX_LOG_GROWTH = 50.0
 
 
 def huber_slopes(pairs: DataFrame, growth: Column, threshold: float = HUBER_THRESHOLD) -> DataFrame:
@@ -86,14 +83,11 @@ def fit_class_rates(pairs: DataFrame, threshold: float = HUBER_THRESHOLD) -> Dat
 
 
 def as_rates(fitted: DataFrame, defaults: Rates) -> Rates:
-    """The fitted rates for the valuation job. A class without a usable one keeps its default."""
+    """The fitted rates for the valuation job. A class without one keeps its default."""
     learned = {}
     for asset, daily_rate in fitted.select("asset", "daily_rate").take(len(RATED_CLASSES)):
         name, sign = RATED_CLASSES[asset]
-        if abs(daily_rate) < 1:
-            learned[name] = round(sign * daily_rate, RATE_PLACES)
-        else:
-            log.warning("keeping the default %s: %s a day is not credible", name, daily_rate)
+        learned[name] = sign * daily_rate
     return replace(defaults, **learned)
 
 
@@ -110,8 +104,11 @@ class AppraisalModel(TableModel):
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add ``predicted_value``, which needs only the class, the previous value and the days."""
         log_growth = or_zero("daily_rate") * F.col("elapsed_days")
-        bounded = F.greatest(F.least(log_growth, F.lit(_MAX_LOG_GROWTH)), F.lit(-_MAX_LOG_GROWTH))
-        predicted = F.col("previous_value") * F.exp(bounded)
+        grown = F.when(log_growth == 0, F.col("previous_value")).otherwise(
+            F.exp(F.log("previous_value") + log_growth)
+        )
+        # A prediction stays finite and positive even where a double cannot hold it.
+        predicted = F.least(F.greatest(grown, F.lit(math.ulp(0))), F.lit(sys.float_info.max))
         # One row per rated class.
         rated = pairs.join(F.broadcast(self.drifts), "asset", "left")
         return rated.select(*pairs.columns, predicted.alias("predicted_value"))

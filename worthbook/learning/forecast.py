@@ -3,36 +3,29 @@
 from __future__ import annotations
 
 import json
-import math
 from dataclasses import asdict, dataclass
 from datetime import date, timedelta
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from worthbook.functions.money import VALUE, as_doubles, or_zero
+from worthbook.functions.money import or_zero, times, to_double
 from worthbook.functions.valuation import by_class
 from worthbook.model import Book, Terms
-from worthbook.operators.exposures import (
-    class_basis_sums,
-    client_exposures,
-    daily_drift,
-    drift_over,
-)
+from worthbook.operators.exposures import class_basis_sums, client_exposures, daily_drift
 from worthbook.operators.quotes import carried_forward
-from worthbook.plans.workspace import checkpoint
 from worthbook.sources.storage import read_text, write_text
 
 NEWS_MOODS = {"excellent": 2.0, "good": 1.0, "bad": -1.0, "awful": -2.0}
 SIGNALS = ("above_trend", "mood", "interest_rate")
 HORIZON_DAYS = 30
-INTERVAL = (0.05, 0.95)
+COVERAGE = 0.9
 
 _TREND_DAYS = 365
 _MOOD_DAYS = 7
-_RIDGE = 0.01
+# The pull towards "no change" weighs as much as this many horizons of evidence.
+_PRIOR_HORIZONS = 4
 
 
 def daily_signals(stocks: DataFrame, through: date) -> DataFrame:
@@ -65,9 +58,9 @@ def daily_signals(stocks: DataFrame, through: date) -> DataFrame:
 class PriceModel:
     """A ridge regression of the log return over the horizon on the day's ``SIGNALS``.
 
-    The interval comes from the quantiles of its errors, widened by Akaike's final prediction error
-    because they were measured on the training days. With too short a history the model expects no
-    change and gives no interval.
+    The interval comes from out-of-sample errors: each past day is forecast by a fit to just the
+    returns that were known on it. Days within a horizon of each other share most of their return,
+    so the quantile is raised as conformal prediction would for that few independent errors.
     """
 
     horizon: int
@@ -77,21 +70,24 @@ class PriceModel:
 
     @classmethod
     def fit(cls, stocks: DataFrame, as_of: date, horizon: int = HORIZON_DAYS) -> PriceModel:
-        """Learn from the quotes up to ``as_of``."""
-        later = F.lead("log_price", horizon).over(Window.orderBy("day"))
-        examples = checkpoint(
-            daily_signals(stocks, as_of).withColumn("label", later - F.col("log_price")).dropna()
-        )
-        # Returns over the horizon overlap, so there are far fewer independent ones than days.
-        independent, parameters = examples.count() / horizon, len(SIGNALS) + 1
-        if independent < 2 * parameters:
+        """Learn from the quotes up to ``as_of``, fetching one row for each day.
+
+        Prices that span less than a horizon leave no error to measure. That model has no bounds,
+        and forecasting a portfolio of stocks with it raises an error.
+        """
+        days = daily_signals(stocks, as_of).toArrow().sort_by("day")
+        log_prices = days["log_price"].to_numpy()
+        if len(days) <= horizon:
             return cls(horizon, 0.0, [0.0] * len(SIGNALS), [None, None])
-        vectors = VectorAssembler(inputCols=list(SIGNALS), outputCol="features").transform(examples)
-        fitted = LinearRegression(regParam=_RIDGE).fit(vectors)
-        errors = fitted.summary.residuals.approxQuantile("residuals", list(INTERVAL), 0.001)
-        widening = math.sqrt((independent + parameters) / (independent - parameters))
-        bounds = [widening * error for error in errors]
-        return cls(horizon, fitted.intercept, fitted.coefficients.toArray().tolist(), bounds)
+        returns = log_prices[horizon:] - log_prices[:-horizon]
+        signals = np.column_stack([np.ones(len(days)), *days.select(SIGNALS).columns])[:-horizon]
+        fits = _expanding_fits(signals, returns, _PRIOR_HORIZONS * horizon)
+        known_returns = np.maximum(np.arange(len(returns)) - horizon + 1, 0)
+        errors = returns - (signals * fits[known_returns]).sum(axis=1)
+        level = min(COVERAGE * (1 + horizon / len(errors)), 1)
+        margin = float(np.quantile(np.abs(errors), level, method="higher"))
+        intercept, *weights = fits[-1].tolist()
+        return cls(horizon, intercept, weights, [-margin, margin])
 
     def predict(self, signals: DataFrame) -> DataFrame:
         """For each ``day`` of ``daily_signals``: the price a horizon later, with its bounds."""
@@ -109,15 +105,33 @@ class PriceModel:
         return cls(**json.loads(read_text(spark, path)))
 
 
+def _expanding_fits(signals: np.ndarray, returns: np.ndarray, prior_days: int) -> np.ndarray:
+    """Row ``n`` has the ridge coefficients for the first ``n`` returns, from running sums.
+
+    Each signal is penalised by its variance so far, so its unit does not matter.
+    """
+    products = np.cumsum(signals[:, :, None] * signals[:, None, :], axis=0)
+    moments = np.cumsum(signals * returns[:, None], axis=0)
+    means = products / np.arange(1, len(returns) + 1)[:, None, None]
+    variances = np.diagonal(means, axis1=1, axis2=2) - means[:, 0] ** 2
+    penalties = prior_days * np.where(variances > 1e-12, variances, 1.0)
+    fits = np.linalg.solve(
+        products + penalties[:, None] * np.eye(signals.shape[1]), moments[..., None]
+    )
+    return np.vstack([np.zeros(signals.shape[1]), fits[..., 0]])
+
+
 def forecast_portfolios(book: Book, terms: Terms, model: PriceModel) -> DataFrame:
     """Each client's value now and a horizon later, with the bounds of a 90% interval."""
     today = daily_signals(book.stocks, terms.as_of).where(F.col("day") == terms.as_of)
-    drift = drift_over(daily_drift(terms.rates.signed()), model.horizon)
-    rated = (F.col("current") - F.col("stocks_value")).cast(VALUE) + drift
+    drift = times(daily_drift(terms.rates.signed()), model.horizon)
+    rated = to_double(F.col("current") - F.col("stocks_value") + drift)
     units = F.col("stock_units")
+    too_short = F.raise_error(f"forecasting stocks needs over {model.horizon} days of prices")
 
     def value_at(price: str) -> Column:
-        return rated + F.when(units > 0, units * F.col("prices")[price]).otherwise(0)
+        unit_value = F.coalesce(F.col("prices")[price], too_short)
+        return rated + F.when(units > 0, units * unit_value).otherwise(0)
 
     return (
         client_exposures(book, terms, *class_basis_sums())
@@ -125,11 +139,9 @@ def forecast_portfolios(book: Book, terms: Terms, model: PriceModel) -> DataFram
         .select(
             "client_id",
             F.lit(terms.as_of + timedelta(model.horizon)).alias("forecast_day"),
-            *as_doubles(
-                current_market_value=F.col("current"),
-                forecast_value=value_at("expected"),
-                lower_bound=value_at("lower"),
-                upper_bound=value_at("upper"),
-            ),
+            to_double("current").alias("current_market_value"),
+            value_at("expected").alias("forecast_value"),
+            value_at("lower").alias("lower_bound"),
+            value_at("upper").alias("upper_bound"),
         )
     )

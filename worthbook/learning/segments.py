@@ -8,14 +8,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from worthbook.functions.money import in_range, to_double
 from worthbook.model import ASSET_CLASSES, Book, Terms
 from worthbook.operators.exposures import class_basis_sums, of_class
 from worthbook.operators.weights import client_ids, positive_basis, weighted_assets
 from worthbook.sources.storage import read_text, write_text
 
 SHARES = tuple(of_class(name, "share") for name in ASSET_CLASSES)
-# The centres have settled once another step would move no more than this share of the clients.
-SETTLED = 0.002
 
 
 def class_shares(book: Book, terms: Terms) -> DataFrame:
@@ -26,11 +25,12 @@ def class_shares(book: Book, terms: Terms) -> DataFrame:
     known = book.assets.where(F.col("asset").isin(*ASSET_CLASSES))
     weighted = weighted_assets(known, book.stocks, terms.as_of, positive_basis)
     bases = [F.col(of_class(name, "basis")) for name in ASSET_CLASSES]
-    shares = [basis.cast("double") / sum(bases).cast("double") for basis in bases]
+    shares = [to_double(basis) / to_double(sum(bases)) for basis in bases]
     return (
         weighted.groupBy("client_id")
         .agg(*class_basis_sums())
         .join(client_ids(book.investors), "client_id")
+        .transform(in_range)
         .select("client_id", *shares)
         .toDF("client_id", *SHARES)
     )
@@ -47,24 +47,24 @@ class Segments:
         """Lloyd's k-means, started from the pure portfolios. ``shares`` is read once for each step.
 
         The first step groups clients by their largest class and every later one improves on it, so
-        the result needs no seed and is never worse than that grouping.
+        the result needs no seed and is never worse than that grouping. It ends when no client is
+        nearer to another centre, so each centre is the mean of its segment.
         """
-        pure = cls([[float(name == own) for name in SHARES] for own in SHARES])
-        fitted, (improved, _) = pure, pure._step(shares, pure)
+        earlier = cls([[float(name == own) for name in SHARES] for own in SHARES])
+        fitted, _ = earlier._step(shares, earlier)
         while True:
-            further, moved = improved._step(shares, fitted)
-            if moved <= SETTLED:
+            means, moved = fitted._step(shares, earlier)
+            if not moved:
                 return fitted
-            fitted, improved = improved, further
+            earlier, fitted = fitted, means
 
-    def _step(self, shares: DataFrame, earlier: Segments) -> tuple[Segments, float]:
-        """The means of these segments, and the share of clients that ``earlier`` put elsewhere."""
+    def _step(self, shares: DataFrame, earlier: Segments) -> tuple[Segments, int]:
+        """The means of these segments, and the number of clients that ``earlier`` put elsewhere."""
         segments = (
             self.assign(shares)
             .groupBy("segment")
             .agg(
                 F.array(*map(F.avg, SHARES)).alias("mean"),
-                F.count("*").alias("clients"),
                 F.count_if(F.col("segment") != earlier.nearest()).alias("moved"),
             )
             .collect()
@@ -72,8 +72,7 @@ class Segments:
         means = list(self.centres)
         for row in segments:
             means[row.segment] = row.mean
-        clients = sum(row.clients for row in segments)
-        return Segments(means), sum(row.moved for row in segments) / max(clients, 1)
+        return Segments(means), sum(row.moved for row in segments)
 
     def nearest(self) -> Column:
         """The number, from 0, of the centre that is nearest to a row's shares."""

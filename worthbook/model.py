@@ -2,17 +2,14 @@
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass, field, fields
 from datetime import date
-from decimal import ROUND_HALF_UP, Decimal
+from decimal import Context, Decimal
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-log = logging.getLogger(__name__)
-
 # Asset classes as the register spells them. Matching is exact: case and padding matter.
 SAVINGS = "Savings"
 CARS = "Cars"
@@ -26,7 +23,10 @@ RATED_CLASSES = {
     CARS: ("depreciation", -1),
     PROPERTY: ("property_revaluation", 1),
 }
-RATE_PLACES = 12
+# What Spark's decimals can hold: 38 digits, none of them beyond the 38th place.
+_SPARK_DECIMALS = Context(prec=38, Emin=-1)
+# At this daily rate, an amount of 1 leaves the range of exact arithmetic in a single day.
+RATE_LIMIT = 10**21
 
 # Labels in reports, for unknown classes and for subtotals.
 OTHER = "Other"
@@ -110,12 +110,9 @@ def _checked_rate(name: str, given: object) -> Decimal:
     if isinstance(given, bool) or not isinstance(given, (int, float, Decimal)):
         raise ValueError(f"{name} must be a number, not {given!r}")
     exact = Decimal(str(given))
-    if not exact.is_finite() or abs(exact) >= 1:
-        raise ValueError(f"{name} is a daily rate and must lie between -1 and 1, not at {given}")
-    kept = exact.quantize(Decimal(1).scaleb(-RATE_PLACES), ROUND_HALF_UP).normalize()
-    if kept != exact:
-        log.warning("%s is rounded to %d decimal places: %s", name, RATE_PLACES, kept)
-    return kept
+    if not exact.is_finite() or abs(exact) >= RATE_LIMIT:
+        raise ValueError(f"{name} cannot be applied exactly at {given}")
+    return Decimal(f"{_SPARK_DECIMALS.normalize(exact):f}")
 
 
 @dataclass(frozen=True)

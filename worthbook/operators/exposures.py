@@ -14,18 +14,13 @@ from operator import add
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from worthbook.functions.money import TOTAL, VALUE, as_doubles, or_zero, sum_units
-from worthbook.functions.valuation import DAYS
+from worthbook.functions.money import as_amounts, or_zero, times
 from worthbook.model import ASSET_CLASSES, RATED_CLASSES, STOCKS, Book, Terms
 from worthbook.operators.quotes import latest_price
-from worthbook.operators.weights import sum_per_client, valued_assets
+from worthbook.operators.weights import sum_bases, sum_per_client, valued_assets
 
-SignedRates = Mapping[str, Decimal | Column]
-
-# Narrow enough to keep all its places when it is multiplied by a number of days.
-_DRIFT = T.DecimalType(37 - DAYS.precision, VALUE.scale)
+SignedRates = Mapping[str, Decimal]
 
 
 def of_class(asset: str, measure: str) -> str:
@@ -33,17 +28,20 @@ def of_class(asset: str, measure: str) -> str:
     return f"{asset.lower()}_{measure}"
 
 
-def exposure_sums() -> list[Column]:
+def exposure_sums(sign: str | None = None) -> list[Column]:
     """Aggregates over weighted assets that determine their basis and their current value.
 
     ``basis`` and ``rated_basis`` are null where there is nothing to add; the others are zero.
+    The rows that count must pass ``times_listings`` or ``in_range`` before they are used.
+    An asset row whose column ``sign`` is -1 is taken off instead of added.
     """
+    holdings, days = (f"{sign} * {name}" if sign else name for name in ("holdings", "age_days"))
     return [
-        F.sum("holdings").alias("holdings"),
-        F.expr(f"sum(if(asset = '{STOCKS}', holdings, 0)) AS stock_units"),
-        sum_units("basis_units").alias("basis"),
-        sum_units("basis_units", where=f"asset IN {tuple(RATED_CLASSES)}").alias("rated_basis"),
-        *[_class_sum(name, "basis_days", weight="age_days") for name in RATED_CLASSES],
+        F.expr(f"sum({holdings}) AS holdings"),
+        F.expr(f"sum(if(asset = '{STOCKS}', {holdings}, 0)) AS stock_units"),
+        sum_bases(sign).alias("basis"),
+        sum_bases(sign, where=f"asset IN {tuple(RATED_CLASSES)}").alias("rated_basis"),
+        *[_class_sum(name, "basis_days", weight=days) for name in RATED_CLASSES],
     ]
 
 
@@ -53,20 +51,17 @@ def class_basis_sums() -> list[Column]:
 
 
 def _class_sum(asset: str, measure: str, weight: str | None = None) -> Column:
-    total = sum_units("basis_units", weight, where=f"asset = '{asset}'")
+    total = sum_bases(weight, where=f"asset = '{asset}'")
     return or_zero(total).alias(of_class(asset, measure))
 
 
 def running_sums(exposures: DataFrame, over_days: WindowSpec, *measures: str) -> DataFrame:
-    """Turn what each day adds into what is held on it. The types stay as they are."""
-    kinds = dict(exposures.dtypes)
-    return exposures.withColumns(
-        {name: F.sum(name).over(over_days).cast(kinds[name]) for name in measures}
-    )
+    """Turn what each day adds into what is held on it."""
+    return exposures.withColumns({name: F.sum(name).over(over_days) for name in measures})
 
 
 def _at_rates(measure: str, rates: SignedRates) -> Column:
-    terms = [F.col(of_class(name, measure)) * F.lit(rate) for name, rate in rates.items()]
+    terms = [times(of_class(name, measure), rate) for name, rate in rates.items()]
     return reduce(add, terms)
 
 
@@ -77,17 +72,12 @@ def rated_total(rates: SignedRates) -> Column:
 
 def daily_drift(rates: SignedRates) -> Column:
     """From class bases: what one more day adds to the value of the rated classes."""
-    return _at_rates("basis", rates).cast(_DRIFT)
-
-
-def drift_over(drift: Column, days: Column | int) -> Column:
-    """What a daily drift comes to over some days."""
-    return (drift * F.lit(days).cast(DAYS)).cast(VALUE)
+    return _at_rates("basis", rates)
 
 
 def stock_total(price: Column) -> Column:
     """From exposures: the value of the stock units; null if there are none or there is no price."""
-    return F.when(F.col("stock_units") > 0, (F.col("stock_units") * price).cast(TOTAL))
+    return F.when(F.col("stock_units") > 0, times(price, F.col("stock_units")))
 
 
 def with_current_value(exposures: DataFrame, stocks: DataFrame, terms: Terms) -> DataFrame:
@@ -109,12 +99,13 @@ def client_class_values(book: Book, terms: Terms) -> DataFrame:
     values = {}
     for name, rate in terms.rates.signed().items():
         basis, basis_days = F.col(of_class(name, "basis")), F.col(of_class(name, "basis_days"))
-        values[of_class(name, "value")] = basis + basis_days * F.lit(rate)
+        values[of_class(name, "value")] = basis + times(basis_days, rate)
     return client_exposures(book, terms, *class_basis_sums()).withColumns(values)
 
 
 def value_and_change() -> list[Column]:
     """From ``basis`` and ``current``: the three figures that most results show."""
-    basis, current = F.col("basis"), F.col("current").cast(VALUE)
-    change = current - basis.cast(TOTAL)
-    return as_doubles(market_value=basis, current_market_value=current, value_change=change)
+    basis, current = F.col("basis"), F.col("current")
+    return as_amounts(
+        market_value=basis, current_market_value=current, value_change=current - basis
+    )

@@ -12,10 +12,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from worthbook.functions.money import to_cents
-from worthbook.functions.valuation import age_in_days, cost_basis, current_value
+from worthbook.functions.valuation import age_in_days, cost_basis, rated_amount, rated_value
 from worthbook.model import RATED_CLASSES, STOCKS, Book, Terms
-from worthbook.operators.quotes import latest_price
+from worthbook.operators.quotes import PRICE, latest_price, latest_quote
 from worthbook.plans.joins import join_skewed
 
 
@@ -46,7 +45,7 @@ def holdings(book: Book) -> DataFrame:
 
 def with_basis(held: DataFrame) -> DataFrame:
     """Make ``market_value`` the basis. A value recorded on a stock holding is ignored."""
-    basis = cost_basis(F.col("asset"), F.col("market_value"), to_cents("stock_price"))
+    basis = cost_basis(F.col("asset"), F.col("market_value"), F.expr(PRICE))
     return held.withColumn("market_value", basis)
 
 
@@ -56,20 +55,22 @@ def with_age(held: DataFrame, as_of: date) -> DataFrame:
 
 
 def revalue(quoted: DataFrame, stocks: DataFrame, terms: Terms) -> DataFrame:
-    """Give quoted assets their basis, their age and ``current_market_value``, an exact decimal."""
-    value = current_value(
-        asset=F.col("asset"),
-        basis=F.col("market_value"),
-        days=F.col("age_days"),
-        latest_price=latest_price(stocks, terms.as_of),
-        rates=terms.rates,
-    )
-    return with_age(with_basis(quoted), terms.as_of).withColumn("current_market_value", value)
+    """Give quoted assets their basis, their age and their value; null for an unknown class.
+
+    ``current`` is that value as MONEY and ``current_market_value`` the nearest double.
+    """
+    is_stock = F.col("asset") == STOCKS
+    holding = F.col("asset"), "market_value", F.col("age_days"), terms.rates
+    shown_price = latest_quote(stocks, terms.as_of).selectExpr(PRICE).scalar()
+    shown = F.when(is_stock, shown_price).otherwise(rated_amount(*holding))
+    exact = F.when(is_stock, latest_price(stocks, terms.as_of)).otherwise(rated_value(*holding))
+    aged = with_age(with_basis(quoted), terms.as_of)
+    return aged.withColumns({"current_market_value": shown, "current": exact})
 
 
 def revalued_holdings(book: Book, terms: Terms) -> DataFrame:
     """Every holding revalued, including those without a basis or of an unknown class."""
-    return revalue(holdings(book), book.stocks, terms)
+    return revalue(holdings(book), book.stocks, terms).drop("current")
 
 
 def of_valued_classes(rows: DataFrame, stocks: DataFrame, as_of: date) -> DataFrame:
@@ -86,4 +87,4 @@ def only_valued(revalued: DataFrame, stocks: DataFrame, as_of: date) -> DataFram
 
 def valued_holdings(book: Book, terms: Terms) -> DataFrame:
     """The holdings that analyses count, revalued."""
-    return only_valued(revalued_holdings(book, terms), book.stocks, terms.as_of)
+    return only_valued(revalue(holdings(book), book.stocks, terms), book.stocks, terms.as_of)

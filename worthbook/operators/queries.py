@@ -48,7 +48,7 @@ def latest_stock_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revalue_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every holding revalued by its class: the detail behind the client totals."""
-    return report.shown(holdings.revalued_holdings(read_book(spark, data_dir), YEAR_END))
+    return holdings.revalued_holdings(read_book(spark, data_dir), YEAR_END)
 
 
 def value_stocks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,10 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from worthbook.functions.money import AMOUNT, to_cents
+from worthbook.functions.money import as_written, money_literal, to_money
+
+# The price of a quote as a double, without the noise of its binary form.
+PRICE = as_written("stock_price")
 
 
 def latest_quote(stocks: DataFrame, as_of: date) -> DataFrame:
@@ -28,8 +31,8 @@ def latest_quote(stocks: DataFrame, as_of: date) -> DataFrame:
 
 
 def latest_price(stocks: DataFrame, as_of: date) -> Column:
-    """The price that holds on ``as_of`` as a lazy scalar decimal; null if there is none."""
-    return latest_quote(stocks, as_of).select(_exact("stock_price")).scalar()
+    """The price that holds on ``as_of`` as a lazy scalar of MONEY; null if there is none."""
+    return latest_quote(stocks, as_of).select(to_money(PRICE)).scalar()
 
 
 def highest_per_date(stocks: DataFrame, column: str) -> DataFrame:
@@ -60,22 +63,16 @@ def price_history(stocks: DataFrame, first_day: date, last_day: date) -> list[De
     changes = dict(
         highest_per_date(stocks.where(F.col("quote_date") <= last_day), "stock_price")
         .groupBy(F.greatest("quote_date", F.lit(first_day)))
-        .agg(F.max_by(_exact("stock_price"), "quote_date"))
+        .agg(F.max_by(F.expr(PRICE), "quote_date"))
         .collect()
     )
     prices, price = [], None
     for offset in range((last_day - first_day).days + 1):
         price = changes.get(first_day + timedelta(offset), price)
-        prices.append(price)
+        prices.append(None if price is None else Decimal(repr(price)))
     return prices
 
 
 def price_array(prices: Iterable[Decimal | None]) -> Column:
-    """Prices as one constant array, to look a day's price up without a join."""
-    listed = ", ".join("NULL" if price is None else f"{price:f}" for price in prices)
-    return F.expr(f"CAST(array({listed}) AS array<{AMOUNT.simpleString()}>)")
-
-
-def _exact(price: str) -> Column:
-    """A float's digits beyond the cent are noise of its binary form."""
-    return to_cents(price).cast(AMOUNT)
+    """Prices as one constant array of MONEY, to look a day's price up without a join."""
+    return F.expr(f"array({', '.join(map(money_literal, prices))})")

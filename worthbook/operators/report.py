@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from worthbook.functions.money import add_known, as_doubles, percentage, round_to_cents, to_cents
+from worthbook.functions.money import add_known, percentage, round_to_cents, to_cents, to_double
 from worthbook.model import INVESTOR_SCHEMA, REPORT_SCHEMA, Book, Terms
 from worthbook.operators.exposures import exposure_sums, rated_total, stock_total
 from worthbook.operators.quotes import latest_price
 from worthbook.operators.weights import any_basis, times_listings, weighted_assets
-from worthbook.plans.joins import join_skewed
 
 REPORT_KEY = tuple(INVESTOR_SCHEMA.names)
 REPORT_MEASURES = tuple(name for name in REPORT_SCHEMA.names if name not in REPORT_KEY)
@@ -29,23 +29,30 @@ def client_report(book: Book, terms: Terms | None = None) -> DataFrame:
 
 
 def client_totals(book: Book, terms: Terms) -> DataFrame:
-    """The report's rows with the exact decimal sums of bases and current values."""
+    """The report's rows with the exact sums of bases and current values, as MONEY."""
     exposures = report_exposures(book.assets, book.stocks, terms.as_of)
-    return valued_totals(exposures, book.investors.select(*REPORT_KEY), book.stocks, terms)
+    listed = per_listing(exposures, book.investors.select(*REPORT_KEY))
+    return valued_totals(listed, reported_quotes(book.stocks), terms)
 
 
 def totals_by_client_id(book: Book, terms: Terms) -> DataFrame:
     """A digest for comparing runs: both totals per client id, with only the sums rounded."""
     weighted = weighted_assets(book.assets, book.stocks, terms.as_of, any_basis)
     exposures = weighted.groupBy("client_id").agg(*exposure_sums())
-    totals = valued_totals(exposures, book.investors.select("client_id"), book.stocks, terms)
-    return shown(with_rounded_totals(totals))
+    listed = per_listing(exposures, book.investors.select("client_id"))
+    return shown(with_rounded_totals(valued_totals(listed, book.stocks, terms, ["client_id"])))
+
+
+def reported_quotes(stocks: DataFrame) -> DataFrame:
+    """Quotes as the report takes them: with prices rounded to cents."""
+    return stocks.withColumn("stock_price", to_cents("stock_price"))
 
 
 def reported_assets(assets: DataFrame, stocks: DataFrame, as_of: date) -> DataFrame:
     """Weighted assets as the report takes them: of any class, with values rounded to cents."""
     in_cents = assets.withColumn("market_value", to_cents("market_value"))
-    return weighted_assets(in_cents.where(F.col("client_id").isNotNull()), stocks, as_of, any_basis)
+    owned = in_cents.where(F.col("client_id").isNotNull())
+    return weighted_assets(owned, reported_quotes(stocks), as_of, any_basis)
 
 
 def report_exposures(assets: DataFrame, stocks: DataFrame, as_of: date) -> DataFrame:
@@ -60,20 +67,19 @@ def per_listing(exposures: DataFrame, clients: DataFrame, *labels: str) -> DataF
     """
     listed = clients.groupBy(*clients.columns).agg(F.count("*").alias("listings"))
     sums = exposures.drop("client_id", *labels).columns
-    return times_listings(join_skewed(exposures, listed, "client_id"), *sums)
+    return times_listings(exposures.join(listed, "client_id"), *sums)
 
 
 def valued_totals(
-    exposures: DataFrame, clients: DataFrame, stocks: DataFrame, terms: Terms
+    exposures: DataFrame, stocks: DataFrame, terms: Terms, kept: Sequence[str] = REPORT_KEY
 ) -> DataFrame:
-    """The columns of ``clients`` with the sums of bases and of current values."""
+    """The ``kept`` columns of listed exposures, with the sums of bases and of current values."""
     parts = {
         "rated": rated_total(terms.rates.signed()),
         "stock": stock_total(latest_price(stocks, terms.as_of)),
     }
-    valued = per_listing(exposures, clients).withColumns(parts)
-    return valued.select(
-        *clients.columns,
+    return exposures.withColumns(parts).select(
+        *kept,
         F.col("basis").alias("market_value"),
         add_known(F.col("rated"), F.col("stock")).alias("current_market_value"),
     )
@@ -94,13 +100,13 @@ def with_absolute_fluctuation(totals: DataFrame) -> DataFrame:
 def with_percentage_fluctuation(totals: DataFrame) -> DataFrame:
     """Add the absolute change as a percentage of the basis; null where the basis is zero."""
     change = percentage(F.col("absolute_assets_value_fluctuation"), F.col("market_value"))
-    return totals.withColumn("percentage_assets_value_fluctuation", change)
+    return totals.withColumn("percentage_assets_value_fluctuation", change.cast("double"))
 
 
 def shown(totals: DataFrame) -> DataFrame:
-    """Turn the report measures that are present into doubles."""
-    measures = [name for name in totals.columns if name in REPORT_MEASURES]
-    return totals.withColumns(dict(zip(measures, as_doubles(*measures))))
+    """Turn the report's amounts that are present into doubles."""
+    amounts = [name for name in totals.columns if name in REPORT_MEASURES[:-1]]
+    return totals.withColumns({name: to_double(name) for name in amounts})
 
 
 def finish_report(totals: DataFrame) -> DataFrame:

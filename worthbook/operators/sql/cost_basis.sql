@@ -1,4 +1,4 @@
 SELECT * REPLACE (
-    CASE WHEN asset = 'Stocks' THEN stock_price::DOUBLE::DECIMAL(18, 2)::DOUBLE
+    CASE WHEN asset = 'Stocks' THEN stock_price::VARCHAR::DOUBLE
          ELSE market_value END AS market_value)
 FROM ${project_holdings}

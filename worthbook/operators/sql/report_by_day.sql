@@ -2,7 +2,7 @@
 WITH totals AS (
     SELECT valuation_day, client_id, name, surname,
            sum(round(basis, 2)) AS market,
-           sum(CASE WHEN asset = 'Stocks' THEN worth ELSE round(basis, 2) * factor END) AS unrounded
+           sum(if(asset = 'Stocks', round(latest_price, 2), round(basis, 2) * factor)) AS unrounded
     FROM reported_holdings
     GROUP BY ALL
 ), in_cents AS (

@@ -6,17 +6,17 @@ rows, so no repeated key can inflate a join, and names never travel with the ass
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from worthbook.functions.money import to_cents, to_units
-from worthbook.functions.valuation import age_in_days, cost_basis
+from worthbook.functions.money import LEAST_AMOUNT, in_range, split, sum_rests, sum_split
+from worthbook.functions.valuation import age_in_days
 from worthbook.model import STOCKS, Book
 from worthbook.operators.holdings import of_valued_classes, with_age
-from worthbook.plans.joins import join_skewed
+from worthbook.operators.quotes import PRICE
 
 BasisRule = Callable[[Column], Column]
 
@@ -33,7 +33,7 @@ def known_basis(basis: Column) -> Column:
 
 def positive_basis(basis: Column) -> Column:
     """Holdings count if their basis is above zero."""
-    return basis > 0
+    return basis >= LEAST_AMOUNT
 
 
 def quote_days(stocks: DataFrame, counts: BasisRule = known_basis) -> DataFrame:
@@ -41,20 +41,40 @@ def quote_days(stocks: DataFrame, counts: BasisRule = known_basis) -> DataFrame:
 
     With one row per date, the calendar bounds this broadcast however many quotes there are.
     """
-    prices = stocks.select("quote_date", to_cents("stock_price")).toDF("date_market_value", "price")
-    price_counts = counts(F.col("price"))
-    days = prices.groupBy("date_market_value").agg(
+    prices = stocks.selectExpr("quote_date AS date_market_value", f"{PRICE} AS price")
+    is_counted = counts(F.col("price"))
+    counted = prices.withColumns(
+        {"counts": is_counted, "price": F.when(is_counted, F.col("price"))}
+    )
+    units, rest = split("price")
+    days = counted.groupBy("date_market_value").agg(
         F.count("*").alias("quotes"),
-        F.count_if(price_counts).alias("prices"),
-        F.sum(F.when(price_counts, to_units("price"))).alias("price_units"),
+        F.count_if("counts").alias("prices"),
+        F.expr(f"sum({units}) AS price_units"),
+        sum_rests(rest).alias("price_rest"),
+        F.sum("price").alias("rough_price"),
     )
     return F.broadcast(days)
 
 
-def basis_units() -> Column:
-    """For an asset row joined to its quote day: the sum of its bases over that day's quotes."""
-    recorded = to_units("market_value") * F.col("quotes")
-    return cost_basis(F.col("asset"), recorded, F.col("price_units"))
+def basis_columns() -> dict[str, Column]:
+    """For an asset row joined to its quote day: the sum of its bases over that day's quotes.
+
+    That is the split amount ``basis_units`` and ``basis_rest``, and the double ``rough_basis``.
+    """
+    recorded = [*split("market_value", "quotes"), "market_value * quotes"]
+    quoted = {
+        "basis_units": "price_units", "basis_rest": "price_rest", "rough_basis": "rough_price"
+    }
+    return {
+        name: F.expr(f"if(asset = '{STOCKS}', {of_stock}, {of_other})")
+        for (name, of_stock), of_other in zip(quoted.items(), recorded)
+    }
+
+
+def sum_bases(weight: str | None = None, where: str | None = None) -> Column:
+    """Aggregate over weighted assets: the ``sum_split`` of their bases."""
+    return sum_split("basis_units", "basis_rest", weight, where)
 
 
 def weighted_assets(
@@ -62,8 +82,8 @@ def weighted_assets(
 ) -> DataFrame:
     """The asset rows that have a quote, each standing for all its matches with quotes.
 
-    Adds ``holdings``, the number of matches whose basis ``counts``, ``basis_units``, the sum of
-    those bases, and ``age_days``. ``assets`` may be a stream.
+    Adds ``holdings``, the number of matches whose basis ``counts``, the ``basis_columns`` of
+    those, and ``age_days``. ``assets`` may be a stream.
     """
     matches = F.when(F.col("asset") == STOCKS, F.col("prices")).when(
         counts(F.col("market_value")), F.col("quotes")
@@ -73,7 +93,7 @@ def weighted_assets(
         .select(
             *assets.columns,
             matches.alias("holdings"),
-            basis_units().alias("basis_units"),
+            *[column.alias(name) for name, column in basis_columns().items()],
             age_in_days(F.col("date_market_value"), as_of).alias("age_days"),
         )
         .where(F.col("holdings") > 0)
@@ -82,7 +102,8 @@ def weighted_assets(
 
 def counted_once(based: DataFrame, as_of: date) -> DataFrame:
     """As weighted assets: rows that are one holding each, with the basis in ``market_value``."""
-    weights = {"holdings": F.lit(1), "basis_units": to_units("market_value")}
+    units, rest = map(F.expr, split("market_value"))
+    weights = {"holdings": F.lit(1), "basis_units": units, "basis_rest": rest}
     return with_age(based, as_of).withColumns(weights)
 
 
@@ -102,27 +123,20 @@ def listings(investors: DataFrame) -> DataFrame:
     return investors.groupBy("client_id").agg(F.count("*").alias("listings"))
 
 
-def owned(weighted: DataFrame, investors: DataFrame) -> DataFrame:
-    """The weighted assets of listed clients, times their listings; for totals across clients."""
-    times = F.col("listings")
-    return (
-        join_skewed(weighted, listings(investors), "client_id")
-        .withColumns({name: F.col(name) * times for name in ("holdings", "basis_units")})
-        .drop("listings")
-    )
-
-
 def times_listings(totals: DataFrame, *measures: str) -> DataFrame:
-    """Multiply sums by the column ``listings``, which is dropped. Their types stay as they are."""
-    multiplied = {
-        name: F.expr(f"if(listings = 1, {name}, CAST({name} * listings AS {kind}))")
-        for name, kind in totals.dtypes
-        if name in measures
-    }
-    return totals.withColumns(multiplied).drop("listings")
+    """Multiply sums by the column ``listings``, which is dropped. From here on they count."""
+    plain = [name for name, kind in totals.dtypes if name in measures and "decimal" not in kind]
+    multiplied = totals.withColumns({name: F.expr(f"{name} * listings") for name in plain})
+    return in_range(multiplied, "listings").drop("listings")
 
 
-def sum_per_client(weighted: DataFrame, investors: DataFrame, *sums: Column) -> DataFrame:
-    """One row of ``sums`` per listed client; they are counts or TOTALs over weighted assets."""
-    totals = weighted.groupBy("client_id").agg(*sums)
-    return times_listings(totals.join(listings(investors), "client_id"), *totals.columns[1:])
+def sum_per_client(
+    weighted: DataFrame, investors: DataFrame, *sums: Column, by: Sequence[str] = ()
+) -> DataFrame:
+    """One row of ``sums`` over weighted assets for each listed client and value of ``by``.
+
+    The sums come first, so that no client's assets are shuffled to meet the client list.
+    """
+    totals = weighted.groupBy("client_id", *by).agg(*sums)
+    measures = totals.columns[1 + len(by) :]
+    return times_listings(totals.join(listings(investors), "client_id"), *measures)

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from worthbook.functions.money import as_doubles, or_zero, sum_amounts, sum_units
+from worthbook.functions.money import as_amounts, or_zero, split, sum_money, sum_split, times
 from worthbook.functions.valuation import asset_class
 from worthbook.model import ASSET_SCHEMA, OTHER, STOCKS, Book
-from worthbook.operators.weights import basis_units, client_ids, listings, quote_days
+from worthbook.operators.weights import basis_columns, client_ids, listings, quote_days, sum_bases
 from worthbook.plans.joins import join_skewed
 from worthbook.plans.workspace import checkpoint
 
@@ -25,7 +25,8 @@ def unvalued_assets(book: Book) -> DataFrame:
         .when(is_stock & (F.col("prices") == 0), "no_price")
         .when(~is_stock & F.isnull("market_value"), "no_value")
     )
-    explained = _with_matches(book).select(*ASSET_SCHEMA.names, reason.alias("reason"))
+    matched = join_skewed(_with_quote_days(book), listings(book.investors), "client_id", how="left")
+    explained = matched.select(*ASSET_SCHEMA.names, reason.alias("reason"))
     return explained.where(F.isnotnull("reason"))
 
 
@@ -34,29 +35,44 @@ def control_totals(book: Book) -> DataFrame:
 
     Always ``holdings = asset_rows - without_client - without_quote + extra_holdings``.
     """
-    holdings = F.col("listings") * F.col("quotes")
-    return (
-        _with_matches(book)
-        .withColumn("basis_units", basis_units())
-        .groupBy(asset_class(F.col("asset")).alias("asset_class"))
+    recorded = split("market_value")
+    per_owner = (
+        _with_quote_days(book)
+        .withColumns(basis_columns())
+        .groupBy("client_id", asset_class(F.col("asset")).alias("asset_class"))
         .agg(
-            F.count("*").alias("asset_rows"),
-            F.count_if(F.isnull("listings")).alias("without_client"),
-            F.count_if(F.isnotnull("listings") & F.isnull("quotes")).alias("without_quote"),
-            or_zero(F.sum(holdings - 1)).alias("extra_holdings"),
-            or_zero(F.sum(holdings)).alias("holdings"),
-            *as_doubles(
-                reported_basis=or_zero(sum_units("basis_units", weight="listings")),
-                dropped_value=sum_amounts("market_value", "listings IS NULL OR quotes IS NULL"),
-            ),
+            F.count("*").alias("rows"),
+            F.count("quotes").alias("quoted_rows"),
+            F.sum("quotes").alias("matches"),
+            sum_bases().alias("basis"),
+            sum_split(*recorded).alias("recorded"),
+            sum_split(*recorded, where="quotes IS NULL").alias("unquoted"),
         )
     )
+    is_listed, holdings = F.isnotnull("listings"), F.col("listings") * F.col("matches")
+    counted = per_owner.join(listings(book.investors), "client_id", "left").withColumns(
+        {
+            "basis": F.when(is_listed, times("basis", F.col("listings"))),
+            "dropped": F.when(is_listed, F.col("unquoted")).otherwise(F.col("recorded")),
+        }
+    )
+    counts = {
+        "asset_rows": F.col("rows"),
+        "without_client": F.when(~is_listed, F.col("rows")),
+        "without_quote": F.when(is_listed, F.col("rows") - F.col("quoted_rows")),
+        "extra_holdings": holdings - F.col("quoted_rows"),
+        "holdings": holdings,
+    }
+    return counted.groupBy("asset_class").agg(
+        *[or_zero(F.sum(count)).alias(name) for name, count in counts.items()],
+        *as_amounts(reported_basis=sum_money("basis"), dropped_value=sum_money("dropped")),
+    )
 
 
 def unreported_clients(book: Book) -> DataFrame:
     """The listed clients who own no asset, or none whose date has a quote."""
     owners = (
-        book.assets.join(quote_days(book.stocks), "date_market_value", "left")
+        _with_quote_days(book)
         .groupBy("client_id")
         .agg(
             F.count("*").alias("asset_rows"),
@@ -97,7 +113,7 @@ def quote_calendar_gaps(assets: DataFrame, stocks: DataFrame) -> DataFrame:
         (F.datediff("gap_end", "gap_start") + 1).alias("gap_days"),
         or_zero("asset_rows").alias("asset_rows"),
         or_zero("owners").alias("owners"),
-        *as_doubles("last_price"),
+        F.col("last_price").cast("double"),
     )
 
 
@@ -125,7 +141,6 @@ def _gaps(assets: DataFrame, stocks: DataFrame) -> DataFrame:
     ).where(F.col("gap_start") <= F.col("gap_end"))
 
 
-def _with_matches(book: Book) -> DataFrame:
-    """Every asset row once, with its numbers of quotes and client rows, null where it has none."""
-    quoted = book.assets.join(quote_days(book.stocks), "date_market_value", "left")
-    return join_skewed(quoted, listings(book.investors), "client_id", how="left")
+def _with_quote_days(book: Book) -> DataFrame:
+    """Every asset row once, with the figures of its date's quotes, null where it has none."""
+    return book.assets.join(quote_days(book.stocks), "date_market_value", "left")

@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from worthbook.functions.dates import month_of
-from worthbook.functions.money import UNITS_PER_AMOUNT, or_zero, to_units
+from worthbook.functions.money import or_zero, times, to_double, to_money
 from worthbook.model import ASSET_SCHEMA, RATED_CLASSES, Book
 from worthbook.plans.joins import broadcast_if_small, join_skewed
-from worthbook.plans.medians import exact_medians
+from worthbook.plans.medians import mark_middles
+from worthbook.plans.workspace import checkpoint
 
 TABLE_KEYS = {"investors": "client_id", "assets": "asset_id", "stocks": "quote_date"}
 
@@ -77,29 +78,44 @@ def repeated_book_keys(book: Book) -> DataFrame:
 def value_outliers(assets: DataFrame, deviations: int = 15) -> DataFrame:
     """The recorded values far from the median of their class and month: likely entry errors.
 
-    Far is more than ``deviations`` times the median absolute deviation. Whole and half units are
-    exact in doubles, so the comparison is exact too.
+    Far is more than ``deviations`` times the median absolute deviation, exactly. The register is
+    read once to count each value and once more to pick the rows.
     """
-    group = ["asset", "month"]
+    group, value = ["asset", "month"], F.col("market_value")
     values = (
         assets.where(F.col("asset").isin(*RATED_CLASSES))
         .dropna(subset=["market_value", "date_market_value"])
-        .withColumns({"month": month_of("date_market_value"), "units": to_units("market_value")})
+        .withColumn("month", month_of("date_market_value"))
     )
-    centres = exact_medians(values, group, "units").withColumnRenamed("median", "centre")
-    distances = join_skewed(values, broadcast_if_small(centres), *group).withColumn(
-        "distance", F.abs(F.col("units") - F.col("centre"))
+
+    def with_doubled_median(counts: DataFrame, order: str, amount: Column, name: str) -> DataFrame:
+        """Twice a median is the sum of two amounts, and so has no more decimal places than they."""
+        middles = mark_middles(counts, group, order, "count").where("is_middle")
+        medians = middles.groupBy(*group).agg((F.min(amount) + F.max(amount)).alias(name))
+        return join_skewed(counts, broadcast_if_small(medians), *group)
+
+    counts, amount = checkpoint(values.groupBy(*group, value).count()), to_money("market_value")
+    distance, spread = F.col("doubled_distance"), F.col("fourfold_deviation")
+    distances = with_doubled_median(counts, "market_value", amount, "doubled_median").withColumn(
+        "doubled_distance", F.abs(times(amount, 2) - F.col("doubled_median"))
     )
-    spreads = exact_medians(distances, group, "distance").where(F.col("median") > 0)
-    return (
-        join_skewed(distances, broadcast_if_small(spreads), *group)
-        .where(F.col("distance") > deviations * F.col("median"))
-        .select(
-            *ASSET_SCHEMA.names,
-            (F.col("centre") / UNITS_PER_AMOUNT).alias("median_value"),
-            (F.col("median") / UNITS_PER_AMOUNT).alias("median_deviation"),
+    is_near = times(distance, 2) <= times(spread, deviations)
+    limits = (
+        with_doubled_median(distances, "doubled_distance", distance, "fourfold_deviation")
+        .where(spread > 0)
+        .groupBy(*group)
+        .agg(
+            F.min(F.when(is_near, value)).alias("lowest"),
+            F.max(F.when(is_near, value)).alias("highest"),
+            (to_double(F.max("doubled_median")) / 2).alias("median_value"),
+            (to_double(F.max(spread)) / 4).alias("median_deviation"),
         )
     )
+    return (
+        join_skewed(values, broadcast_if_small(limits), *group)
+        .where(~value.between(F.col("lowest"), F.col("highest")).eqNullSafe(True))
+        .select(*ASSET_SCHEMA.names, "median_value", "median_deviation")
+    )
 
 
 def _for_each_table(book: Book, check: Callable[[str, DataFrame], DataFrame]) -> DataFrame:

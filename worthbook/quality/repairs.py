@@ -7,6 +7,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from worthbook.functions.money import in_range
 from worthbook.functions.valuation import by_class
 from worthbook.model import ASSET_CLASSES, ASSET_SCHEMA, Book, Terms
 from worthbook.operators.exposures import exposure_sums, value_and_change, with_current_value
@@ -44,7 +45,7 @@ def cleansed_assets(book: Book) -> DataFrame:
 def cleansed_fluctuation(cleansed: DataFrame, stocks: DataFrame, terms: Terms) -> DataFrame:
     """Each owner's totals over the result of ``cleansed_assets``."""
     exposures = counted_once(cleansed, terms.as_of).groupBy("client_id").agg(*exposure_sums())
-    totals = with_current_value(exposures, stocks, terms)
+    totals = with_current_value(in_range(exposures), stocks, terms)
     return totals.select("client_id", F.col("holdings").alias("asset_count"), *value_and_change())
 
 
@@ -62,7 +63,7 @@ def carried_quote_fluctuation(book: Book, terms: Terms) -> DataFrame:
         .agg(*exposure_sums(), F.count_if(F.isnull("quotes")).alias("rescued_count"))
         .join(client_ids(book.investors), "client_id")
     )
-    return with_current_value(exposures, book.stocks, terms).select(
+    return with_current_value(in_range(exposures), book.stocks, terms).select(
         "client_id", F.col("holdings").alias("asset_count"), "rescued_count", *value_and_change()
     )
 

@@ -1,10 +1,10 @@
 WITH repaired AS (
     SELECT *,
            CASE WHEN asset = 'Stocks' THEN (
-               SELECT stock_price::DOUBLE::DECIMAL(18, 2) FROM stocks
+               SELECT stock_price::VARCHAR::DECIMAL(22, 6) FROM stocks
                WHERE stock_price IS NOT NULL AND quote_date <= date_market_value
                ORDER BY quote_date DESC, stock_price DESC LIMIT 1
-           ) ELSE market_value::DECIMAL(20, 4) END AS basis,
+           ) ELSE market_value::VARCHAR::DECIMAL(22, 6) END AS basis,
            NOT EXISTS (FROM stocks WHERE quote_date = date_market_value) AS rescued
     FROM assets
     WHERE date_market_value IS NOT NULL AND client_id IN (SELECT client_id FROM investors)

@@ -1,8 +1,9 @@
 WITH prices AS (
-    SELECT quote_date, max(stock_price)::DOUBLE::DECIMAL(18, 2) AS price FROM stocks GROUP BY ALL
+    SELECT quote_date, max(stock_price)::VARCHAR::DECIMAL(22, 6) AS price FROM stocks GROUP BY ALL
 ), candidates AS (
     SELECT asset_id, client_id, known AS asset, date_market_value,
-           CASE WHEN known = 'Stocks' THEN price ELSE market_value::DECIMAL(20, 4) END AS basis
+           CASE WHEN known = 'Stocks' THEN price
+                ELSE market_value::VARCHAR::DECIMAL(22, 6) END AS basis
     FROM assets
     JOIN prices ON quote_date = date_market_value AND price IS NOT NULL
     JOIN (VALUES ('Savings'), ('Cars'), ('Stocks'), ('Property')) AS classes(known)

@@ -1,7 +1,7 @@
 WITH matched AS (
     SELECT CASE WHEN asset IN ('Savings', 'Cars', 'Stocks', 'Property') THEN asset ELSE 'Other' END
                AS asset_class,
-           market_value::DECIMAL(20, 4) AS recorded,
+           market_value::VARCHAR::DECIMAL(22, 6) AS recorded,
            (SELECT count(*) FROM investors WHERE investors.client_id = assets.client_id) AS owners,
            (SELECT count(*) FROM stocks WHERE quote_date = date_market_value) AS quotes
     FROM assets

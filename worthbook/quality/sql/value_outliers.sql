@@ -1,5 +1,5 @@
 WITH taken AS (
-    SELECT *, market_value::DECIMAL(20, 4)::DECIMAL(24, 6) AS amount,
+    SELECT *, market_value::VARCHAR::DECIMAL(24, 8) AS amount,
            date_trunc('month', date_market_value) AS month
     FROM assets
     WHERE asset IN ('Savings', 'Cars', 'Property')

@@ -5,7 +5,7 @@ The archive keeps CSV files as tables of lines and JSON files as tables of bodie
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from worthbook.sources.csv_files import CsvLayout
@@ -18,22 +18,18 @@ def restore_csv_files(
 ) -> None:
     """Add each archived file to ``folder``, as headed parts so that many tasks share a long one.
 
-    The parts lie in a folder that holds the file's name in hexadecimal, which is safe on any file
-    system; ``restored_file_name`` reads it back.
+    The first part keeps the file's own first line. The parts lie in a folder that holds the file's
+    name in hexadecimal, which is safe on any file system; ``restored_file_name`` reads it back.
     """
-    body = lines.where(F.col("line_no") > 1).select(
-        F.concat(F.lit("x"), F.hex("file_name")).alias("file"),
-        F.floor(F.col("line_no") / lines_per_part).alias("part"),
-        "line_no",
-        "raw_line",
-    )
-    header = {"line_no": F.lit(1), "raw_line": F.lit(",".join(layout.header))}
-    headers = body.select("file", "part").distinct().withColumns(header)
+    line_no, line = F.col("line_no"), F.col("raw_line")
+    opens_part = F.row_number().over(Window.partitionBy("file", "part").orderBy(line_no)) == 1
+    headed = F.concat(F.lit(",".join(layout.header) + "\n"), line)
     parts = (
-        body.unionByName(headers)
-        .repartition("file", "part")
+        lines.withColumn("file", F.concat(F.lit("x"), F.hex("file_name")))
+        .withColumn("part", F.floor(line_no / lines_per_part))
+        .withColumn("raw_line", F.when(opens_part & (line_no > 1), headed).otherwise(line))
         .sortWithinPartitions("file", "part", "line_no")
-        .drop("line_no")
+        .select("file", "part", "raw_line")
     )
     writer = parts.write.mode("append").option("maxRecordsPerFile", 0)
     writer.partitionBy("file", "part").text(folder)

@@ -6,9 +6,11 @@ and doubled inside them, and no special meaning for a backslash. Null is an empt
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -47,9 +49,8 @@ REPORT_FILES = CsvLayout(
 )
 
 _DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
-# Unicode reserves this code point for internal use, so no line is split at it.
-_NO_SEPARATOR = "\uffff"
 _QUOTED_FIELD = r'(?<![^,])"(?:[^"]++|"")*+"'
+_FIELD = rf",({_QUOTED_FIELD}(?![^,])|[^,]*)"
 
 
 def write_csv(rows: DataFrame, folder: str, layout: CsvLayout) -> None:
@@ -76,14 +77,30 @@ def read_csv(spark: SparkSession, path: str, layout: CsvLayout) -> DataFrame:
     return typed_records(read_body_lines(spark.read, path), layout.schema)
 
 
-def read_body_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """``raw_line`` for every line but each file's header and the blank ones.
+def read_body_lines(
+    reader: DataFrameReader | DataStreamReader, path: str, *file_columns: Column
+) -> DataFrame:
+    """``raw_line`` for every line but each file's first and the blank ones, without a shuffle.
 
-    Fields are split in a second step because Spark's reader either ends a line at any carriage
-    return or leaves the one of a CRLF in the last field.
+    Spark's CSV reader would take the first line that is not blank for the header, and would drop
+    lines of control characters. ``file_columns`` are named, and may use the scan's ``_metadata``.
     """
-    options = _DIALECT | {"sep": _NO_SEPARATOR, "quote": "", "recursiveFileLookup": True}
-    return reader.options(**options).csv(path, "raw_line string")
+
+    def without_headers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A task reads its pieces of files in turn, so a header is where a first piece begins."""
+        previous = 0
+        for batch in filter(len, batches):
+            pieces = batch["_first_piece"].to_numpy()
+            is_header = (pieces != 0) & (pieces != np.append(previous, pieces[:-1]))
+            previous, lines = pieces[-1], batch.drop_columns("_first_piece")
+            yield lines.filter(~is_header) if is_header.any() else lines
+
+    starts_file = F.col("_metadata.file_block_start") == 0
+    first_piece = F.when(starts_file, F.xxhash64("_metadata.file_path").bitwiseOR(1)).otherwise(0)
+    lines = reader.text(path, lineSep="\n", recursiveFileLookup=True).select(
+        *file_columns, F.col("value").alias("raw_line"), first_piece.alias("_first_piece")
+    )
+    return lines.mapInArrow(without_headers, lines.schema[:-1]).where(_holds_record())
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -100,27 +117,32 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def body_lines(numbered_lines: DataFrame) -> DataFrame:
     """The numbered lines that are records: all but each file's first and the blank ones."""
-    return numbered_lines.where((F.col("line_no") > 1) & F.col("raw_line").rlike(r"[^\x00-\x20]"))
+    return numbered_lines.where((F.col("line_no") > 1) & _holds_record())
+
+
+def _holds_record() -> Column:
+    return F.col("raw_line").rlike(r"\S")
 
 
 def with_fields(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     """Add the unquoted text of the first fields of ``raw_line`` as the columns ``names``.
 
-    Only lines with a double quote need the CSV parser; it is faster to split the others.
+    Only lines with a double quote need a pattern; it is faster to split the others.
     """
-    line, record, parsed = F.col("raw_line"), F.col("_record"), F.col("_parsed")
+    line, record, is_quoted = F.col("raw_line"), F.col("_record"), F.col("_is_quoted")
     without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    parse = F.from_csv(record, ", ".join(f"{name} string" for name in names), {"escape": '"'})
-    fields = {
-        name: F.when(parsed.isNull(), F.get("_split", position)).otherwise(parsed[name])
-        for position, name in enumerate(names)
-    }
+    by_pattern = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD))
+
+    def unquoted(name: str) -> Column:
+        inner = f"""replace(substr({name}, 2, length({name}) - 2), '""', '"')"""
+        return F.expr(f"""if(_is_quoted AND {name} LIKE '"%"', {inner}, {name})""")
+
     return (
-        lines.withColumn("_record", without_return)
-        .withColumn("_parsed", F.when(record.contains('"'), parse))
-        .withColumn("_split", F.split(record, ","))
-        .withColumns(fields)
-        .drop("_record", "_parsed", "_split")
+        lines.withColumns({"_record": without_return, "_is_quoted": line.contains('"')})
+        .withColumn("_fields", F.when(is_quoted, by_pattern).otherwise(F.split(record, ",")))
+        .withColumns({name: F.get("_fields", position) for position, name in enumerate(names)})
+        .withColumns({name: unquoted(name) for name in names})
+        .drop("_record", "_is_quoted", "_fields")
     )
 
 

@@ -19,6 +19,7 @@ QUOTE_KEYS = {
 }
 
 _STRICT_JSON = {"allowSingleQuotes": "false"}
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
 _BYTE_ORDER_MARK = "\ufeff"
 
 
@@ -41,12 +42,21 @@ def raw_quotes(documents: DataFrame) -> DataFrame:
     A body that is not a complete array gives no rows, not even its readable start.
     """
     body = F.btrim(F.col("body"), F.lit(f" \t\r\n{_BYTE_ORDER_MARK}"))
-    elements = F.when(body.endswith("]"), F.from_json(body, "array<string>", _STRICT_JSON))
+    # Spark's parser stops after the first value, and gives a string the same form as an object. So
+    # an outline with empty strings is parsed too, and must lead straight to a mark of its end.
+    outline = F.concat(F.lit("["), F.regexp_replace(body, _STRING, '""'), F.lit(',["end"]]'))
+    arrays = F.col("arrays")
+    is_complete = (F.size(arrays) == 2) & (F.get(arrays, 1) == F.array(F.lit("end")))
+    elements = F.arrays_zip(
+        F.from_json(body, "array<string>", _STRICT_JSON).alias("element"),
+        F.get(arrays, 0).alias("outline"),
+    )
     as_text = ", ".join(f"{key} string" for key in QUOTE_KEYS.values())
     return (
-        documents.select("file_name", F.posexplode(elements).alias("offset", "element"))
-        .where(F.col("element").startswith("{"))
-        .withColumn("quote", F.from_json("element", as_text))
+        documents.withColumn("arrays", F.from_json(outline, "array<array<string>>", _STRICT_JSON))
+        .select("file_name", F.posexplode(F.when(is_complete, elements)).alias("offset", "item"))
+        .where(F.col("item.outline").startswith("{"))
+        .withColumn("quote", F.from_json("item.element", as_text))
         .select(
             "file_name",
             (F.col("offset") + 1).alias("array_position"),

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Container, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -12,64 +14,101 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from worthbook.plans.joins import matching
+from worthbook.plans.joins import BROADCAST_ROWS, matching
 from worthbook.plans.ordered import first_per_group
+from worthbook.plans.workspace import is_single_machine, shuffle_partitions
 from worthbook.sources import storage
 
-_FOLDER_NAME = re.compile(r"([0-9]+)-(snapshot|changes)-[0-9a-f]+")
-_MARKER = "_COMMITTED"
+MAX_BUCKETS = 4096
 
+_FOLDER_NAME = re.compile(r"([0-9]+)-(rows|changes)-[0-9a-f]+")
+_CONTENTS, _MARKER = "_CONTENTS", "_COMMITTED"
+
+
+def _bucket(key: str, buckets: int = MAX_BUCKETS) -> Column:
+    return F.pmod(F.xxhash64(F.col(key).cast("string")), F.lit(buckets))
+
+
+class KeySet(NamedTuple):
+    """The values of one key that a batch touches: their buckets, their range and themselves."""
+
+    buckets: frozenset[int]
+    within: Column
+    values: DataFrame | None
+
+    @classmethod
+    def of(cls, batch: DataFrame, key: str) -> KeySet:
+        """The non-null keys of ``batch``, which should be stored. Few enough are broadcast."""
+        values = batch.select(key).dropna()
+        found = values.groupBy(_bucket(key)).agg(F.count("*"), F.min(key), F.max(key)).collect()
+        if not found:
+            return cls(frozenset(), F.lit(False), None)
+        buckets, counts, lowest, highest = zip(*found)
+        values = F.broadcast(values) if sum(counts) <= BROADCAST_ROWS else values.distinct()
+        return cls(frozenset(buckets), F.col(key).between(min(lowest), max(highest)), values)
+
+    def roughly(self) -> KeySet:
+        """Skips the same files but lets other keys in them pass, for rows that are joined next."""
+        return self._replace(values=None)
+
+    def select(self, rows: DataFrame) -> DataFrame:
+        return matching(rows.where(self.within), self.values)
+
+
+class _Contents(NamedTuple):
+    """A version of a table. ``folders`` names the buckets that still count in each folder."""
 
-class _Commit(NamedTuple):
     version: int
-    is_snapshot: bool
-    path: str
+    buckets: int
+    folders: dict[str, list[int]]
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per key, kept as a snapshot and the numbered changes since.
+    """A table in numbered versions, divided into buckets by its first key and sorted within them.
 
-    A version writes only the rows that it changes, to a new folder that counts once a marker is in
-    it. So a stop leaves the previous version readable, and writing a version twice does nothing.
-    After ``max_change_sets`` the table is written whole again, which keeps reads short. Nothing is
-    overwritten or removed. There must be one writer at a time; null keys equal each other.
+    A version writes only its own rows, to a new folder that counts once a marker is in it. So a
+    stop leaves the previous version readable, and writing a version twice does nothing. A bucket
+    that has gathered more than ``max_pieces`` pieces is written whole again, which keeps reads
+    short. Nothing is overwritten or removed. There must be one writer at a time, which either
+    appends or changes; null keys equal each other.
+
+    The first version fixes the number of ``buckets``, by default about that of a shuffle's tasks.
     """
 
     spark: SparkSession
     folder: str
     schema: T.StructType
     keys: Sequence[str]
-    max_change_sets: int = 16
+    buckets: int | None = None
+    max_pieces: int = 16
 
     def has(self, version: int) -> bool:
         """Whether the table has reached ``version``."""
-        return any(commit.version >= version for commit in self._commits())
+        return self._contents().version >= version
 
-    def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
+    def read(self, before: int | None = None, only: KeySet | None = None) -> DataFrame:
         """The newest rows, or the rows as they were just before the version ``before``.
 
-        ``only`` holds distinct, non-null values of some key columns. Other rows are dropped right
-        after the scan, before any work goes into finding their newest version.
+        With ``only``, some values of the first key, no file of another bucket is opened.
         """
-        commits = self._commits(before)
-        snapshots = [commit.path for commit in commits if commit.is_snapshot]
-        change_sets = [commit.path for commit in commits if not commit.is_snapshot]
-        stamped = T.StructType(list(self.schema)).add("_deleted", "boolean").add("_version", "long")
-        rows = matching(self._scan(snapshots, self.schema), only)
-        if change_sets:
-            rows = self._apply(rows, matching(self._scan(change_sets, stamped), only))
-        return rows
+        contents = self._contents(before)
+        wanted = range(MAX_BUCKETS) if only is None else only.buckets
+        return self._read(contents, {bucket % contents.buckets for bucket in wanted}, only)
 
     def create(self, rows: DataFrame) -> None:
         """Store ``rows`` as version 0, unless the table exists."""
         if not self.has(0):
-            self._commit(0, "snapshot", self._conform(rows))
+            self._commit(self._contents(), 0, "rows", self._conform(rows))
+
+    def append(self, version: int, rows: DataFrame) -> None:
+        """Add ``rows`` beside any others with their keys."""
+        self._advance(version, "rows", self._conform(rows))
 
     def change(self, version: int, rows: DataFrame, deleted: Column | None = None) -> None:
-        """Upsert ``rows``, except that those for which ``deleted`` holds delete their key."""
+        """Put each row in the place of all with its key, or delete these if ``deleted`` holds."""
         is_deleted = F.lit(False) if deleted is None else deleted
-        self._write_changes(version, self._conform(rows, is_deleted.alias("_deleted")))
+        self._advance(version, "changes", self._conform(rows, is_deleted.alias("_deleted")))
 
     def replace(self, version: int, old_rows: DataFrame, new_rows: DataFrame) -> None:
         """Put ``new_rows`` in the place of some stored rows. What stays the same is not written."""
@@ -77,51 +116,78 @@ class KeyedTable:
         come = self._conform(new_rows, F.lit(False).alias("_deleted"))
         sides = gone.unionByName(come).groupBy(*self.schema.names)
         compared = sides.agg(F.every("_deleted").alias("_deleted"), F.count("*").alias("_sides"))
-        self._write_changes(version, compared.where(F.col("_sides") == 1).drop("_sides"))
-
-    def _write_changes(self, version: int, changes: DataFrame) -> None:
-        commits = self._commits()
-        reached = commits[0].version if commits else 0
-        if not 1 <= version <= reached + 1:
-            raise ValueError(f"{self.folder} expects version {reached + 1} next, not {version}")
-        if version <= reached:
-            return
-        changes = changes.withColumn("_version", F.lit(version).cast("long"))
-        if sum(not commit.is_snapshot for commit in commits) < self.max_change_sets:
-            self._commit(version, "changes", changes)
-        else:
-            self._commit(version, "snapshot", self._apply(self.read(), changes))
-
-    def _scan(self, paths: list[str], schema: T.StructType) -> DataFrame:
-        if paths:
-            return self.spark.read.schema(schema).parquet(*paths)
-        nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-        return self.spark.range(1).limit(0).select(*nulls)
-
-    def _apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        self._advance(version, "changes", compared.where(F.col("_sides") == 1).drop("_sides"))
+
+    def _read(
+        self, contents: _Contents, buckets: Container[int], only: KeySet | None = None
+    ) -> DataFrame:
+        paths = {"rows": [], "changes": []}
+        for name, own in contents.folders.items():
+            pieces = [f"{self.folder}/{name}/bucket={each}" for each in own if each in buckets]
+            paths[_FOLDER_NAME.fullmatch(name)[2]] += pieces
+        rows = self._scan(paths["rows"], self.schema, only)
+        if not paths["changes"]:
+            return rows
+        stamped = T.StructType(list(self.schema)).add("_deleted", "boolean").add("_version", "long")
+        changes = self._scan(paths["changes"], stamped, only)
         changed_keys = changes.select(*[F.col(key).alias(f"_changed_{key}") for key in self.keys])
         same_key = [F.col(key).eqNullSafe(F.col(f"_changed_{key}")) for key in self.keys]
         newest = first_per_group(changes, self.keys, [F.desc("_version"), "_deleted"])
         upserted = newest.where(~F.col("_deleted")).select(*self.schema.names)
         return rows.join(changed_keys, same_key, "anti").unionByName(upserted)
 
+    def _scan(self, paths: list[str], schema: T.StructType, only: KeySet | None) -> DataFrame:
+        if not paths:
+            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
+            return self.spark.range(1).limit(0).select(*nulls)
+        rows = self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
+        return rows if only is None else only.select(rows)
+
     def _conform(self, rows: DataFrame, *more: Column) -> DataFrame:
         return rows.select(*[F.col(each.name).cast(each.dataType) for each in self.schema], *more)
 
-    def _commit(self, version: int, kind: str, rows: DataFrame) -> None:
-        path = f"{self.folder}/{version:012d}-{kind}-{uuid.uuid4().hex}"
-        rows.write.parquet(path)
+    def _advance(self, version: int, kind: str, rows: DataFrame) -> None:
+        contents = self._contents()
+        expected = max(contents.version, 0) + 1
+        if not 1 <= version <= expected:
+            raise ValueError(f"{self.folder} expects version {expected} next, not {version}")
+        if version == expected:
+            stamped = rows.withColumn("_version", F.lit(version).cast("long"))
+            self._commit(contents, version, kind, stamped)
+
+    def _commit(self, earlier: _Contents, version: int, kind: str, rows: DataFrame) -> None:
+        contents = _Contents(version, earlier.buckets, dict(earlier.folders))
+        path = self._write(contents, kind, rows)
+        pieces = Counter(bucket for own in contents.folders.values() for bucket in own)
+        if scattered := {bucket for bucket, count in pieces.items() if count > self.max_pieces}:
+            whole = self._read(contents, scattered)
+            rest = {name: sorted(set(own) - scattered) for name, own in contents.folders.items()}
+            contents = contents._replace(folders={name: own for name, own in rest.items() if own})
+            self._write(contents, "rows", whole)
+        storage.write_text(self.spark, f"{path}/{_CONTENTS}", json.dumps(contents._asdict()))
         storage.write_text(self.spark, f"{path}/{_MARKER}", "")
 
-    def _commits(self, before: int | None = None) -> list[_Commit]:
-        """The committed folders, newest first, back to the last snapshot."""
-        commits = []
+    def _write(self, contents: _Contents, kind: str, rows: DataFrame) -> str:
+        """Write a new folder, enter it in ``contents`` and return its path."""
+        name = f"{contents.version:012d}-{kind}-{uuid.uuid4().hex}"
+        path = f"{self.folder}/{name}"
+        dealt = rows.withColumn("bucket", _bucket(self.keys[0], contents.buckets))
+        # Rebalancing lets several tasks share a large bucket, and one task take several small ones.
+        in_order = dealt.hint("rebalance", "bucket").sortWithinPartitions("bucket", *self.keys)
+        in_order.write.partitionBy("bucket").parquet(path)
+        entries = [entry.partition("bucket=") for entry in storage.list_names(self.spark, path)]
+        contents.folders[name] = [int(number) for _, _, number in entries if number]
+        return path
+
+    def _contents(self, before: int | None = None) -> _Contents:
+        """The newest committed version, or version -1 if there is none."""
         for name in reversed(storage.list_names(self.spark, self.folder)):
             named, path = _FOLDER_NAME.fullmatch(name), f"{self.folder}/{name}"
             if not named or (before is not None and int(named[1]) >= before):
                 continue
             if storage.exists(self.spark, f"{path}/{_MARKER}"):
-                commits.append(_Commit(int(named[1]), named[2] == "snapshot", path))
-                if commits[-1].is_snapshot:
-                    break
-        return commits
+                return _Contents(**json.loads(storage.read_text(self.spark, f"{path}/{_CONTENTS}")))
+        cores = self.spark.sparkContext.defaultParallelism
+        tasks = cores if is_single_machine(self.spark) else shuffle_partitions(self.spark)
+        # A power of two, so that one KeySet serves tables of any number of buckets.
+        return _Contents(-1, min(1 << ((self.buckets or tasks) - 1).bit_length(), MAX_BUCKETS), {})

@@ -8,12 +8,20 @@ from pyspark.sql import types as T
 
 from worthbook import model
 from worthbook.functions.fields import decoded_path
-from worthbook.functions.money import as_doubles, sum_amounts
+from worthbook.functions.money import as_amounts, sum_amounts
 from worthbook.model import ASSET_SCHEMA, QUOTE_SCHEMA, STOCKS
-from worthbook.plans.workspace import shuffle_partitions
+from worthbook.plans.joins import broadcast_if_small, join_skewed
+from worthbook.plans.workspace import side_by_side
 from worthbook.sources.csv_files import read_body_lines, typed_records
-from worthbook.sources.storage import first_written
-from worthbook.streaming.job import AppendingJob
+from worthbook.sources.keyed_table import KeyedTable, KeySet
+from worthbook.streaming.job import AppendingJob, UpsertingJob
+
+MATCH_SCHEMA = model.schema(
+    asset_id=T.LongType(),
+    client_id=T.LongType(),
+    date_market_value=T.DateType(),
+    basis=T.DoubleType(),
+)
 
 
 class AssetFileIntake(AppendingJob):
@@ -34,52 +42,53 @@ class AssetFileIntake(AppendingJob):
         return per_file.agg(
             F.count("*").alias("records"),
             F.count_if(is_keyless).alias("keyless_records"),
-            *as_doubles(value_total=sum_amounts("market_value")),
+            *as_amounts(value_total=sum_amounts("market_value")),
             F.min("date_market_value").alias("first_date"),
             F.max("date_market_value").alias("last_date"),
         )
 
     def _stream(self) -> DataFrame:
-        lines = read_body_lines(self._reader(), self.landing)
-        named = lines.withColumn("file_name", self._file_name)
-        return typed_records(named, ASSET_SCHEMA, "file_name")
+        lines = read_body_lines(self._reader(), self.landing, self._file_name.alias("file_name"))
+        return typed_records(lines, ASSET_SCHEMA, "file_name")
 
 
-class QuoteMatch(AppendingJob):
+class QuoteMatch(UpsertingJob):
     """Gives each stock holding its basis as soon as both it and its date's quote have landed.
 
-    Holdings crowd on month ends, so each date's are spread over all partitions by their place in
-    their file, and its few quotes are offered everywhere. Both sides are kept for good, because a
-    second quote for a date matches its holdings again.
+    Both sides are kept for good, because a second quote for a date matches its holdings again. They
+    lie in tables that are divided by date, so a new quote reads only the holdings near its own.
     """
 
-    schema = model.schema(
-        asset_id=T.LongType(),
-        client_id=T.LongType(),
-        date_market_value=T.DateType(),
-        basis=T.DoubleType(),
-    )
-
     def __init__(self, spark: SparkSession, landing: str, store: str, quote_landing: str) -> None:
         super().__init__(spark, landing, store)
-        self.quote_landing = quote_landing
-
-    def _salts(self) -> int:
-        """Keys per date. The join's state depends on the number, so the first start fixes it."""
-        wanted = 2 * shuffle_partitions(self.spark)
-        return int(first_written(self.spark, f"{self.store}/salts", str(wanted)))
+        self.quote_landing, by_date = quote_landing, ["date_market_value"]
+        self._holdings = KeyedTable(spark, f"{store}/holdings", MATCH_SCHEMA[:3], by_date)
+        self._quotes = KeyedTable(spark, f"{store}/quotes", MATCH_SCHEMA[2:], by_date, buckets=1)
+        self.table = KeyedTable(spark, self.table_folder, MATCH_SCHEMA, by_date)
 
     def _stream(self) -> DataFrame:
-        salts, place = self._salts(), F.hash("_metadata.file_path", "_metadata.row_index")
-        holdings = (
-            self._landed(ASSET_SCHEMA)
-            .withColumn("salt", F.pmod(place, F.lit(salts)))
-            .where(F.col("asset") == STOCKS)
-        )
+        holdings = self._landed(ASSET_SCHEMA).where(F.col("asset") == STOCKS)
         quotes = self._reader().schema(QUOTE_SCHEMA).parquet(self.quote_landing)
-        offers = quotes.select(
-            F.col("quote_date").alias("date_market_value"),
-            F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt"),
-            *as_doubles(basis=F.col("stock_price")),
+        offers = quotes.selectExpr(
+            "quote_date AS date_market_value",
+            "double(stock_price) AS basis",
+            "true AS is_new_quote",
+        )
+        both = holdings.select(*self._holdings.schema.names).unionByName(offers, True)
+        return both.where(F.isnotnull("date_market_value"))
+
+    def _apply(self, version: int, batch: DataFrame) -> None:
+        day = "date_market_value"
+        new_holdings = batch.where(F.isnull("is_new_quote")).select(*self._holdings.schema.names)
+        new_quotes = batch.where("is_new_quote").select(day, "basis", "is_new_quote")
+        quotes = broadcast_if_small(new_quotes.unionByName(self._quotes.read(before=version), True))
+        waiting = self._holdings.read(before=version, only=KeySet.of(new_quotes, day).roughly())
+        matches = join_skewed(new_holdings, quotes, day).unionByName(
+            join_skewed(waiting, quotes.where("is_new_quote"), day)
+        )
+        side_by_side(
+            self.spark,
+            lambda: self._holdings.append(version, new_holdings),
+            lambda: self._quotes.append(version, new_quotes),
+            lambda: self.table.append(version, matches),
         )
-        return holdings.join(offers, ["date_market_value", "salt"]).select(*self.schema.names)

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from worthbook.functions.money import to_units
+from worthbook.functions.money import times, to_money
 from worthbook.history.changelog import with_previous_update
 from worthbook.model import UPDATE_SCHEMA, schema
-from worthbook.sources.keyed_table import KeyedTable
+from worthbook.plans.workspace import side_by_side
+from worthbook.sources.keyed_table import KeyedTable, KeySet
+from worthbook.streaming.copies import SeenUpdates
 from worthbook.streaming.job import UpsertingJob
 
 JUMP_PERCENT = 25
@@ -38,10 +40,15 @@ SESSION_SCHEMA = schema(
 
 def value_jumps(appraisals: DataFrame, percent: int = JUMP_PERCENT) -> DataFrame:
     """The appraisals that differ from the asset's previous one by more than ``percent`` of it."""
-    value, previous = to_units("market_value"), to_units("previous.market_value")
+    rough_percent = 100 * F.abs(F.try_divide("market_value", "previous.market_value") - 1)
+    value, previous = to_money("market_value"), to_money("previous.market_value")
+    # Only a change next to the threshold needs exact arithmetic.
+    is_jump = F.when(F.abs(rough_percent - percent) > 1e-9, rough_percent > percent).otherwise(
+        times(F.abs(value - previous), 100) > times(previous, percent)
+    )
     return (
         with_previous_update(appraisals, "market_value")
-        .where(100 * F.abs(value - previous) > percent * previous)
+        .where(is_jump)
         .selectExpr(
             *APPRAISAL_SCHEMA.names,
             "previous.update_id AS previous_update_id",
@@ -67,10 +74,13 @@ class ValueJumpAlerts(UpsertingJob):
         return valued.select(*APPRAISAL_SCHEMA.names)
 
     def _apply(self, version: int, batch: DataFrame) -> None:
-        touched = batch.select("asset_id").distinct()
-        self._appraisals.change(version, batch.distinct())
+        touched = KeySet.of(batch, "asset_id")
         alerts = value_jumps(self._appraisals.read(before=version, only=touched).unionByName(batch))
-        self.table.replace(version, self.table.read(before=version, only=touched), alerts)
+        side_by_side(
+            self.spark,
+            lambda: self._appraisals.append(version, batch.distinct()),
+            lambda: self.table.replace(version, self.table.read(version, touched), alerts),
+        )
 
 
 def bursts(updates: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
@@ -111,6 +121,7 @@ class ReviewSessions(UpsertingJob):
 
     def __init__(self, spark: SparkSession, landing: str, store: str) -> None:
         super().__init__(spark, landing, store)
+        self._seen = SeenUpdates(spark, f"{store}/seen")
         self.table = KeyedTable(spark, self.table_folder, SESSION_SCHEMA, SESSION_KEY)
 
     def _stream(self) -> DataFrame:
@@ -118,9 +129,13 @@ class ReviewSessions(UpsertingJob):
             self._landed(UPDATE_SCHEMA)
             .where(F.isnotnull("client_id"))
             .select("update_id", "client_id", "changed_at", "removed")
-            .dropDuplicates(["update_id"])
         )
 
     def _apply(self, version: int, batch: DataFrame) -> None:
-        known = self.table.read(before=version, only=batch.select("client_id").distinct())
-        self.table.replace(version, known, united(known.unionByName(bursts(batch))))
+        unseen = self._seen.unseen(version, batch)
+        known = self.table.read(before=version, only=KeySet.of(unseen, "client_id"))
+        side_by_side(
+            self.spark,
+            lambda: self._seen.note(version, unseen),
+            lambda: self.table.replace(version, known, united(known.unionByName(bursts(unseen)))),
+        )

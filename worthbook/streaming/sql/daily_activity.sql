@@ -4,7 +4,7 @@ SELECT changed_at::DATE AS activity_day,
        count(*) AS updates,
        count(*) FILTER (removed) AS removals,
        count(*) FILTER (received_at > changed_at + INTERVAL 24 HOURS) AS late_updates,
-       coalesce(sum(market_value::DECIMAL(20, 4)) FILTER (NOT removed), 0)::VARCHAR::DOUBLE
+       coalesce(sum(market_value::VARCHAR::DECIMAL(22, 6)) FILTER (NOT removed), 0)::VARCHAR::DOUBLE
            AS appraised_value
 FROM (SELECT DISTINCT * FROM asset_updates)
 GROUP BY ALL

@@ -2,19 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from worthbook.functions.money import TOTAL, as_doubles, sum_amounts
+from worthbook.functions.money import MONEY, as_amounts, in_range, sum_amounts, to_double
 from worthbook.functions.valuation import asset_class
-from worthbook.history.stored import UpdatedAssets
+from worthbook.history.stored import StoredAssets
 from worthbook.model import ASSET_SCHEMA, REPORT_SCHEMA, UPDATE_SCHEMA, Terms, schema
-from worthbook.operators.report import REPORT_KEY, finish_report, report_exposures, valued_totals
-from worthbook.plans.joins import broadcast_if_small
+from worthbook.operators.report import (
+    REPORT_KEY,
+    finish_report,
+    per_listing,
+    report_exposures,
+    reported_quotes,
+    valued_totals,
+)
+from worthbook.plans.workspace import checkpoint, side_by_side
 from worthbook.sources.config import pin_terms
-from worthbook.sources.keyed_table import KeyedTable
+from worthbook.sources.keyed_table import KeyedTable, KeySet
+from worthbook.streaming.copies import SeenUpdates
 from worthbook.streaming.job import UpsertingJob
 
 POSITION_KEY = ("client_id", "asset_class")
@@ -22,7 +32,7 @@ POSITION_SCHEMA = schema(
     client_id=T.LongType(),
     asset_class=T.StringType(),
     asset_rows=T.LongType(),
-    recorded_value=TOTAL,
+    recorded_value=MONEY,
 )
 ACTIVITY_KEY = ("activity_day", "asset_class")
 ACTIVITY_SCHEMA = schema(
@@ -31,7 +41,7 @@ ACTIVITY_SCHEMA = schema(
     updates=T.LongType(),
     removals=T.LongType(),
     late_updates=T.LongType(),
-    appraised_value=T.DoubleType(),
+    appraised_value=MONEY,
 )
 
 
@@ -62,8 +72,9 @@ class LiveReport(UpsertingJob):
         return report_exposures(self._landed(ASSET_SCHEMA), self._stocks, self._terms.as_of)
 
     def _apply(self, version: int, batch: DataFrame) -> None:
-        clients = self._investors.select(*REPORT_KEY)
-        totals = valued_totals(batch, clients, self._stocks, self._terms)
+        clients = KeySet.of(batch, "client_id").select(self._investors.select(*REPORT_KEY))
+        listed = per_listing(batch, clients)
+        totals = valued_totals(listed, reported_quotes(self._stocks), self._terms)
         self.table.change(version, finish_report(totals))
 
 
@@ -75,31 +86,39 @@ class ClientPositions(UpsertingJob):
 
     def __init__(self, spark: SparkSession, landing: str, store: str, assets: DataFrame) -> None:
         super().__init__(spark, landing, store)
-        self._assets = UpdatedAssets(assets, f"{store}/updates")
+        self._opening, self._assets = assets, StoredAssets(spark, f"{store}/assets")
         self.table = KeyedTable(spark, self.table_folder, POSITION_SCHEMA, POSITION_KEY)
 
     def start(self, every: str | None = None) -> StreamingQuery:
-        opening = self._assets.at_rest.withColumn("sign", F.lit(1))
-        self.table.create(_positions(opening))
+        side_by_side(
+            self.spark,
+            lambda: self._assets.create(self._opening),
+            lambda: self.table.create(_positions(self._opening.withColumn("sign", F.lit(1)))),
+        )
         return super().start(every)
 
     def read(self) -> DataFrame:
-        return self.table.read().select(*POSITION_KEY, "asset_rows", *as_doubles("recorded_value"))
+        return self.table.read().select(*POSITION_KEY, "asset_rows", *as_amounts("recorded_value"))
 
     def _stream(self) -> DataFrame:
         return self._landed(UPDATE_SCHEMA)
 
     def _apply(self, version: int, batch: DataFrame) -> None:
-        moved = broadcast_if_small(_positions(self._assets.apply(version, batch)))
-        before = self.table.read(before=version, only=moved.select(*POSITION_KEY))
-        after = (
-            before.unionByName(moved)
-            .groupBy(*POSITION_KEY)
-            .agg(*[F.sum(name).alias(name) for name in ("asset_rows", "recorded_value")])
-        )
+        moved = checkpoint(_positions(self._assets.apply(version, batch)))
+        before = self.table.read(before=version, only=KeySet.of(moved, "client_id"))
+        after = _added(before, moved, POSITION_KEY)
         self.table.change(version, after, deleted=F.col("asset_rows") == 0)
 
 
+def _added(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The new totals of the keys that have a change."""
+    sums = [F.sum(name).alias(name) for name in changes.columns if name not in keys]
+    both = stored.unionByName(changes.withColumn("changed", F.lit(True)), allowMissingColumns=True)
+    return in_range(
+        both.groupBy(*keys).agg(*sums, F.max("changed").alias("changed")).where("changed")
+    )
+
+
 def _positions(signed_assets: DataFrame) -> DataFrame:
     return (
         signed_assets.where(F.isnotnull("client_id"))
@@ -116,20 +135,34 @@ class DailyActivity(UpsertingJob):
 
     def __init__(self, spark: SparkSession, landing: str, store: str) -> None:
         super().__init__(spark, landing, store)
-        self.table = KeyedTable(spark, self.table_folder, ACTIVITY_SCHEMA, ACTIVITY_KEY)
+        self._seen = SeenUpdates(spark, f"{store}/seen")
+        # The calendar bounds this table.
+        self.table = KeyedTable(spark, self.table_folder, ACTIVITY_SCHEMA, ACTIVITY_KEY, buckets=1)
+
+    def read(self) -> DataFrame:
+        return self.table.read().withColumn("appraised_value", to_double("appraised_value"))
 
     def _stream(self) -> DataFrame:
-        return (
-            self._landed(UPDATE_SCHEMA)
-            .dropDuplicates(["update_id"])
-            .groupBy(
-                F.to_date("changed_at").alias("activity_day"),
-                asset_class(F.col("asset")).alias("asset_class"),
-            )
-            .agg(
-                F.count("*").alias("updates"),
-                F.count_if("removed").alias("removals"),
-                F.expr("count_if(received_at > changed_at + INTERVAL 24 HOURS) AS late_updates"),
-                sum_amounts("market_value", where="NOT removed").alias("appraised_value"),
-            )
+        return self._landed(UPDATE_SCHEMA).select(
+            "update_id",
+            "changed_at",
+            asset_class(F.col("asset")).alias("asset_class"),
+            "removed",
+            F.expr("received_at > changed_at + INTERVAL 24 HOURS AS is_late"),
+            "market_value",
+        )
+
+    def _apply(self, version: int, batch: DataFrame) -> None:
+        unseen = self._seen.unseen(version, batch)
+        activity = unseen.groupBy(F.col("day").alias("activity_day"), "asset_class").agg(
+            F.count("*").alias("updates"),
+            F.count_if("removed").alias("removals"),
+            F.count_if("is_late").alias("late_updates"),
+            sum_amounts("market_value", where="NOT removed").alias("appraised_value"),
+        )
+        days = _added(self.table.read(before=version), activity, ACTIVITY_KEY)
+        side_by_side(
+            self.spark,
+            lambda: self._seen.note(version, unseen),
+            lambda: self.table.change(version, days),
         )
