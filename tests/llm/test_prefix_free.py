@@ -53,8 +53,8 @@ def test_on_odd_rows_and_at_the_edges_of_a_window(spark, parsing):
 
 
 @pytest.mark.parametrize("length", [8, 21])
-def test_on_highly_repetitive_text(spark, length):
+def test_on_highly_repetitive_text(spark, as_if_many_shards, length):
     draws = random.Random(length)
     rows = [(n, "".join(draws.choices("ab", [4, 1], k=draws.randrange(400)))) for n in range(60)]
-    parsing = Parsing(length, shard_bytes=4000, crowded_trigger=40)
+    parsing = Parsing(length, shard_bytes=2500, crowded_trigger=40)
     assert_removes_the_same(documents(spark, rows), parsing)

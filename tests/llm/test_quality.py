@@ -9,7 +9,6 @@ from tests.support import data_dir, table
 from worthbook.llm import queries
 from worthbook.llm.kneser_ney import NgramSettings, fit_ngram_model, with_log_probability
 from worthbook.llm.quality import classify_quality
-from worthbook.llm.rows import row_key
 
 LABELS = "doc_id long, quality int, toxic int"
 
@@ -60,9 +59,7 @@ def test_sharded_scores_equal_the_textbook_estimate(spark, order):
     training = [prose(seed, 40, vocabulary=900) for seed in range(100)] + [None, ""]
     settings = NgramSettings(order, shard_tokens=1500)
     model = fit_ngram_model(documents(spark, list(enumerate(training))), settings)
-    rows = documents(spark, odd_texts()).select(
-        F.col("text").alias("own"), "text", row_key("doc_id", "text")
-    )
+    rows = documents(spark, odd_texts()).selectExpr("doc_id", "text", "text AS own")
     scored, plain = with_log_probability(rows, model).collect(), PlainKneserNey(training, order)
     assert len(scored) == len(odd_texts())
     for row in scored:

@@ -74,7 +74,7 @@ def sayings(seed):
     return " ".join(random.Random(seed).choices(parts, k=20))
 
 
-def test_sharded_scores_equal_those_of_a_plain_tree(spark):
+def test_sharded_scores_equal_those_of_a_plain_tree(spark, as_if_many_shards):
     training = [sayings(seed) for seed in range(150)] + [None, "a"]
     rows = odd_texts() + [(seed, sayings(seed)) for seed in range(1000, 1600)]
     model, plain = fit_suffix_tree(

@@ -29,7 +29,6 @@ from worthbook.llm.shards import (
     Arrays,
     dealt,
     empty_parcels,
-    join_and_sum,
     looked_up,
     map_shards,
     opened,
@@ -38,11 +37,11 @@ from worthbook.llm.shards import (
     run_starts,
     summed,
     summed_stream,
-    token_requests,
 )
 from worthbook.llm.text import END, Ragged, text_blocks, tokens, utf8
+from worthbook.llm.token_join import ShardedCounts, with_token_sums
 
-# Word numbers with a fixed meaning. The vocabulary follows, commonest word first.
+# Word numbers with a fixed meaning. The vocabulary follows: the end token, then the commonest.
 _UNKNOWN, _START, _FIRST_WORD = 0, 1, 2
 # The discounts for counts of 1, 2, and 3 or more, where the text is too small to estimate them.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
@@ -120,13 +119,11 @@ class _Coding(NamedTuple):
 class NgramModel(NamedTuple):
     """Sharded n-gram counts, with the discounts by order and count and each word's probability."""
 
-    tables: DataFrame
+    counts: ShardedCounts
     coding: _Coding
     discounts: np.ndarray
     unigrams: np.ndarray
     unknown_words: int
-    shard_tokens: np.ndarray
-    texts: int
 
 
 def fit_ngram_model(texts: DataFrame, settings: NgramSettings = NgramSettings()) -> NgramModel:
@@ -141,26 +138,23 @@ def fit_ngram_model(texts: DataFrame, settings: NgramSettings = NgramSettings())
     discounts = np.array([_discounts(*spectrum) for spectrum in spectra])
     kept = (counts - discounts[1][np.minimum(counts, 3)]) / max(counts.sum(), 1)
     unigrams = kept + (1 - kept.sum()) / (len(vocabulary) + 1)
-    return NgramModel(tables, coding, discounts, unigrams, unknown_words, loads, texts.count())
+    sharded = ShardedCounts(tables, loads, texts.count())
+    return NgramModel(sharded, coding, discounts, unigrams, unknown_words)
 
 
 def with_log_probability(documents: DataFrame, model: NgramModel) -> DataFrame:
-    """Replace ``text`` by ``n_tokens`` and ``log10_probability``, in rows with a ``row_key``."""
+    """Replace ``text`` by ``n_tokens`` and ``log10_probability``, in rows with a ``doc_id``."""
     coding = model.coding
 
-    def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in text_blocks(batches):
-            words = tokens(texts)
-            ngrams = coding.ngrams(words)
-            yield token_requests(rows, words, coding.shard_of(ngrams), *ngrams)
+    def ask(texts: Ragged) -> tuple[Ragged, Arrays]:
+        words = tokens(texts)
+        ngrams = coding.ngrams(words)
+        return Ragged(coding.shard_of(ngrams), words.offsets), ngrams
 
-    requests = documents.select("row_key", utf8("text")).mapInArrow(ask, PARCELS)
-    expected = model.shard_tokens * (documents.count() / max(model.texts, 1))
     per_task = _REQUESTS_PER_TRAINED_TOKEN * coding.settings.shard_tokens
-    replicas = (expected // per_task).astype(np.int64) + 1
     scorer = partial(_scorer, coding, model.discounts, model.unigrams, model.unknown_words)
     names = ["n_tokens", "log10_probability"]
-    scored = join_and_sum(documents.drop("text"), requests, model.tables, replicas, scorer, names)
+    scored = with_token_sums(documents, model.counts, ask, scorer, names, per_task)
     return scored.withColumn("n_tokens", F.col("n_tokens").cast("long"))
 
 
@@ -187,7 +181,7 @@ def _counted_ngrams(texts: DataFrame, coding: _Coding) -> DataFrame:
         for _, block in text_blocks(batches):
             keys, counts = np.unique(coding.keys(coding.ngrams(tokens(block))), return_counts=True)
             ngrams = coding.words(keys)
-            yield dealt(coding.shard_of(ngrams), *ngrams, counts)
+            yield dealt(coding.shards, coding.shard_of(ngrams), *ngrams, counts)
 
     def merge(shard: int, parcels: Iterator[Arrays]) -> Iterator[pa.RecordBatch]:
         keys, counts = summed_stream((coding.keys(ngrams), counts) for *ngrams, counts in parcels)
@@ -249,7 +243,7 @@ def _scorer(
     unknown_words: int,
     *table: np.ndarray,
 ) -> Callable[..., Arrays]:
-    """From a shard's counts, a function that gives each n-gram a one and its log probability."""
+    """From a shard's counts, a function that counts and scores tokens given their n-grams."""
     bits, levels = coding.settings.bits, []
     for length, keys, counts in coding.adjusted_counts(*table):
         if length == 1:
@@ -268,6 +262,6 @@ def _scorer(
             probability *= looked_up(passed_on, contexts.get_indexer(tails >> bits), missing=1)
             probability += looked_up(own, seen.get_indexer(tails))
         probability[ngrams[-1] == _UNKNOWN] /= unknown_words + 1
-        return np.ones(len(keys)), np.log10(probability)
+        return ngrams[-1] == _FIRST_WORD, np.ones(len(keys)), np.log10(probability)
 
     return score

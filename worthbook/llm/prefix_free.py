@@ -114,9 +114,9 @@ def remove_repeats(documents: DataFrame, parsing: Parsing = Parsing()) -> DataFr
     n_blocks, shards = max(n_blocks, 1), (n_bytes or 0) // parsing.shard_bytes + 1
 
     triggers = blocks.mapInArrow(partial(_report_triggers, parsing, shards), PARCELS)
-    repeated = map_shards(triggers, shards, _count_triggers, PARCELS)
+    repeated = map_shards(triggers, shards, partial(_count_triggers, n_blocks), PARCELS)
     phrases = map_shards(repeated, n_blocks, partial(_parse, parsing, shards), PARCELS, blocks)
-    cuts = map_shards(phrases, shards, partial(_find_repeats, parsing), PARCELS)
+    cuts = map_shards(phrases, shards, partial(_find_repeats, parsing, n_blocks), PARCELS)
     return map_shards(cuts, n_blocks, _cut_out, _RESULT, blocks)
 
 
@@ -165,15 +165,15 @@ def _report_triggers(
 ) -> Iterator[pa.RecordBatch]:
     for block, (*_, data) in opened(blocks):
         hashes, counts = np.unique(_triggers(data, parsing)[1], return_counts=True)
-        yield dealt(hashes % shards, hashes, counts, np.full(len(hashes), block, np.int32))
+        yield dealt(shards, hashes % shards, hashes, counts, np.full(len(hashes), block, np.int32))
 
 
-def _count_triggers(_: int, reports: Iterator[Arrays]) -> Iterator[pa.RecordBatch]:
+def _count_triggers(n_blocks: int, _: int, reports: Iterator[Arrays]) -> Iterator[pa.RecordBatch]:
     """Tell each block which of its triggers occur more than once in the corpus, and how often."""
     hashes, counts, blocks = map(np.concatenate, zip(*reports))
     codes = pd.factorize(hashes)[0]
     totals = np.bincount(codes, counts).astype(np.int64)[codes]
-    yield dealt(blocks[totals > 1], hashes[totals > 1], totals[totals > 1])
+    yield dealt(n_blocks, blocks[totals > 1], hashes[totals > 1], totals[totals > 1])
 
 
 def _parse(
@@ -214,17 +214,11 @@ def _parse(
         route[alone] = span_hashes(data, (position + low)[alone], length)
         blocks = np.full(len(at), block, np.int32)
         phrases = _Phrases(text, low, high, ids[document[at]], blocks, position)
-        yield _dealt_without_copies(phrases, route % np.uint64(shards), block % shards, parsing)
-
-
-def _dealt_without_copies(
-    phrases: _Phrases, shard_of: np.ndarray, relay: int, parsing: Parsing
-) -> pa.RecordBatch:
-    """Parcels of the distinct phrases. Copies are settled, and pass through ``relay`` as cuts."""
-    originals, copies = _originals_and_copies(phrases)
-    cuts = copies.cuts(copies.first, copies.last, parsing)
-    settled = dealt(np.full(len(copies.block), relay), *cuts)
-    return pa.concat_batches([dealt(shard_of[originals], *phrases.take(originals)), settled])
+        originals, copies = _originals_and_copies(phrases)
+        yield dealt(shards, route[originals] % shards, *phrases.take(originals))
+        # Copies within the block are settled here. Their cuts merely pass through some shard.
+        cuts = copies.cuts(copies.first, copies.last, parsing)
+        yield dealt(shards, copies.block % shards, *cuts)
 
 
 def _as_strings(rows: np.ndarray) -> np.ndarray:
@@ -243,7 +237,9 @@ def _originals_and_copies(phrases: _Phrases) -> tuple[np.ndarray, _Phrases]:
     return order[~is_copy], phrases.take(order[is_copy])
 
 
-def _find_repeats(parsing: Parsing, _: int, parcels: Iterator[Arrays]) -> Iterator[pa.RecordBatch]:
+def _find_repeats(
+    parsing: Parsing, n_blocks: int, _: int, parcels: Iterator[Arrays]
+) -> Iterator[pa.RecordBatch]:
     """Cuts for a shard's repeated windows. Copies are shed on arrival, and take no memory."""
     held: list[Arrays] = []
 
@@ -252,12 +248,12 @@ def _find_repeats(parsing: Parsing, _: int, parcels: Iterator[Arrays]) -> Iterat
         held.clear()
         originals, copies = _originals_and_copies(phrases)
         held.append(phrases.take(originals))
-        return dealt(*copies.cuts(copies.first, copies.last, parsing))
+        return dealt(n_blocks, *copies.cuts(copies.first, copies.last, parsing))
 
     fresh = 0
     for columns in parcels:
         if len(columns) != len(_Phrases._fields):
-            yield dealt(*columns)
+            yield dealt(n_blocks, *columns)
             continue
         held.append(columns)
         fresh += len(columns[0])
@@ -266,7 +262,7 @@ def _find_repeats(parsing: Parsing, _: int, parcels: Iterator[Arrays]) -> Iterat
             fresh = 0
     if held:
         yield shed_copies()
-        yield dealt(*_later_windows(held.pop(), parsing))
+        yield dealt(n_blocks, *_later_windows(held.pop(), parsing))
 
 
 class _SortedStrings(NamedTuple):

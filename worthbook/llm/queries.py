@@ -91,7 +91,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         held_out.alias("held_out"),
         "n_tokens",
         "n_known",
-        F.lit(int(model.shard_tokens.sum())).cast("long").alias("train_tokens"),
+        F.lit(int(model.counts.tokens.sum())).cast("long").alias("train_tokens"),
         "base_score",
         "score",
     )

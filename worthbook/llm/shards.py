@@ -4,13 +4,19 @@ A Spark row per token costs several times the text it came from. The operators t
 therefore send *parcels*: one row for each block of text and shard of the key space, holding that
 shard's columns as compressed arrays. Spark shuffles, sorts and spills parcels like any other rows,
 and a task reads those of a shard as a stream.
+
+A block is never cut into more than ``FAN_OUT`` parcels, or they would shrink to single tokens as
+the corpus grows. With more shards than that, a parcel first goes to a range of them and is dealt
+again there, together with those of other blocks.
 """
 
 from __future__ import annotations
 
 import json
 import math
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
@@ -21,10 +27,10 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from worthbook.llm.text import Ragged
-from worthbook.plans.joins import join_skewed
+from worthbook.llm.text import BLOCK_BYTES
 
 PARCELS = "shard int, payload binary"
+FAN_OUT = 1024
 
 Arrays = Sequence[np.ndarray]
 ShardWork = Callable[[int, Iterator[Arrays]], Iterable[pa.RecordBatch]]
@@ -105,30 +111,66 @@ def run_starts(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_new)
 
 
-def dealt(
-    shard_of: np.ndarray, *columns: np.ndarray, packer: Callable[..., bytes] = pack
-) -> pa.RecordBatch:
-    """A parcel for each shard that gets any of the rows. Rows keep their order."""
-    order = np.argsort(shard_of.astype(np.min_scalar_type(shard_of.max(initial=0))), kind="stable")
-    firsts = run_starts(shard_of[order])
-    shares = np.split(order, firsts)[1:]
-    payloads = [packer(*[column[rows] for column in columns]) for rows in shares]
-    return parcel_batch(shard_of[order[firsts]].tolist(), payloads)
+def gathered(parcels: Iterable[Arrays]) -> Iterator[list[np.ndarray]]:
+    """Parcels with the same number of columns, joined end to end to a few blocks' size."""
+    held, sizes = defaultdict(list), Counter()
+    for columns in parcels:
+        kind = len(columns)
+        held[kind].append(columns)
+        sizes[kind] += sum(column.nbytes for column in columns)
+        if sizes[kind] > 4 * BLOCK_BYTES:
+            del sizes[kind]
+            yield list(map(np.concatenate, zip(*held.pop(kind))))
+    for rest in held.values():
+        yield list(map(np.concatenate, zip(*rest)))
+
+
+def _stride(shards: int) -> int:
+    """How many of the shards one parcel is meant for."""
+    return 1 if shards <= FAN_OUT else FAN_OUT * _stride(-(-shards // FAN_OUT))
+
+
+def dealt(shards: int, shard_of: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+    """Parcels that take each row of the columns towards its own among so many shards."""
+    stride, shard_of = _stride(shards), shard_of.astype(np.int32)
+    columns = columns if stride == 1 else (shard_of, *columns)
+    ranges = shard_of // stride
+    order = np.argsort((ranges % FAN_OUT).astype(np.uint16), kind="stable")
+    firsts = run_starts(ranges[order])
+    payloads = [pack(*[column[rows] for column in columns]) for rows in np.split(order, firsts)[1:]]
+    return parcel_batch(ranges[order[firsts]] * stride, payloads)
+
+
+def delivered(parcels: DataFrame, shards: int) -> DataFrame:
+    """Deal the parcels of ranges again, until each parcel belongs to a single shard."""
+
+    def deal_again(stride: int, _: int, own: Iterator[Arrays]) -> Iterator[pa.RecordBatch]:
+        return (dealt(stride, *columns) for columns in gathered(own))
+
+    stride, first = shards, F.col("shard")
+    while (stride := _stride(stride)) > 1:
+        task = first + F.spark_partition_id() % F.least(F.lit(stride), shards - first)
+        spread = parcels.select(task.alias("shard"), "payload")
+        parcels = _by_shard(spread, shards, partial(deal_again, stride), PARCELS)
+    return parcels
 
 
 def map_shards(
     parcels: DataFrame, shards: int, work: ShardWork, schema: str, heads: DataFrame | None = None
 ) -> DataFrame:
     """Call ``work`` with each shard's number and parcels, its parcel from ``heads`` first."""
+    rows = delivered(parcels, shards).withColumn("turn", F.lit(1))
+    if heads is not None:
+        rows = rows.union(heads.select("shard", "payload", F.lit(0)))
+    return _by_shard(rows, shards, work, schema, "turn")
+
 
+def _by_shard(rows: DataFrame, shards: int, work: ShardWork, schema: str, *order: str) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, group in groupby(opened(batches), itemgetter(0)):
             yield from work(shard, map(itemgetter(1), group))
 
-    rows = parcels.select("shard", "payload", F.lit(1).alias("turn"))
-    if heads is not None:
-        rows = rows.union(heads.select("shard", "payload", F.lit(0)))
-    grouped = rows.repartitionById(shards, "shard").sortWithinPartitions("shard", "turn")
+    grouped = rows.repartitionById(shards, "shard").sortWithinPartitions("shard", *order)
     return grouped.mapInArrow(run, schema)
 
 
@@ -137,7 +179,7 @@ def summed(*columns: np.ndarray) -> list[np.ndarray]:
     order = np.lexsort(columns[-2::-1])
     *keys, counts = [column[order] for column in columns]
     firsts = run_starts(*keys)
-    return [*[key[firsts] for key in keys], np.add.reduceat(counts, firsts, dtype=np.int64)]
+    return [*[key[firsts] for key in keys], np.add.reduceat(counts, firsts)]
 
 
 def summed_stream(parcels: Iterable[Arrays]) -> list[np.ndarray]:
@@ -155,63 +197,3 @@ def summed_stream(parcels: Iterable[Arrays]) -> list[np.ndarray]:
 def looked_up(values: np.ndarray, places: np.ndarray, missing: float = 0) -> np.ndarray:
     """The values at the places that an index gave, and ``missing`` where it gave -1."""
     return np.where(places >= 0, values[places] if len(values) else missing, missing)
-
-
-def token_requests(
-    rows: pa.RecordBatch, tokens: Ragged, shard_of: np.ndarray, *keys: np.ndarray
-) -> pa.RecordBatch:
-    """Parcels that ask the shards of a model about every token of some rows with a ``row_key``."""
-    ids, hashes = (field.to_numpy() for field in rows["row_key"].flatten())
-
-    def pack_request(owners: np.ndarray, *own_keys: np.ndarray) -> bytes:
-        firsts = run_starts(owners)
-        lengths = np.diff(firsts, append=len(owners))
-        return pack(ids[owners[firsts]], hashes[owners[firsts]], lengths, *own_keys)
-
-    return dealt(shard_of, tokens.owners(), *keys, packer=pack_request)
-
-
-def join_and_sum(
-    documents: DataFrame,
-    requests: DataFrame,
-    tables: DataFrame,
-    replicas: np.ndarray,
-    scorer: Callable[..., Callable[..., Arrays]],
-    names: Sequence[str],
-) -> DataFrame:
-    """Join ``token_requests`` to a model's sharded tables, and add up the values by document.
-
-    ``scorer`` turns a shard's table into a function from token keys to one array per name. Shard
-    ``i`` is served by ``replicas[i]`` tasks, which splits the shards of frequent words. The result
-    is ``documents``, which must be the rows that asked, with a sum for each name.
-    """
-    first_tasks = np.cumsum(replicas) - replicas
-    # One row per shard, and so never more rows than the stage has tasks.
-    layout = pa.table({"shard": np.arange(len(replicas)), "first": first_tasks, "tasks": replicas})
-    layout = F.broadcast(documents.sparkSession.createDataFrame(layout))
-    first, tasks = F.col("first").cast("int"), F.col("tasks").cast("int")
-    copies = tables.join(layout, "shard").withColumn(
-        "shard", F.explode(F.sequence(first, first + tasks - 1))
-    )
-    routed = requests.join(layout, "shard").withColumn(
-        "shard", first + F.spark_partition_id() % tasks
-    )
-
-    def answer(_: int, parcels: Iterator[Arrays]) -> Iterator[pa.RecordBatch]:
-        score = scorer(*next(parcels))
-        for ids, hashes, lengths, *keys in parcels:
-            firsts = np.cumsum(lengths) - lengths
-            sums = [np.add.reduceat(values, firsts, dtype=np.float64) for values in score(*keys)]
-            stepped = [np.rint(values / _SCORE_STEP) * _SCORE_STEP for values in sums]
-            yield pa.record_batch([ids, hashes, *stepped], ["id", "hash", *names])
-
-    schema = ", ".join(["id long", "hash long", *[f"{name} double" for name in names]])
-    totals = (
-        map_shards(routed, int(replicas.sum()), answer, schema, heads=copies)
-        .unionByName(documents.select("row_key.*", F.lit(1).alias("rows")), True)
-        .groupBy("id", "hash")
-        # Repeated rows have asked under the same key, and share the sum.
-        .agg(*[(F.sum(name) / F.sum("rows")).alias(name) for name in names])
-        .select(F.struct("id", "hash").alias("row_key"), *names)
-    )
-    return join_skewed(documents, totals, "row_key")

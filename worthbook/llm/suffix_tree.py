@@ -32,13 +32,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from worthbook.llm.rows import row_key, stored
+from worthbook.llm.rows import stored
 from worthbook.llm.shards import (
     PARCELS,
     Arrays,
     dealt,
     empty_parcels,
-    join_and_sum,
     looked_up,
     map_shards,
     opened,
@@ -46,9 +45,9 @@ from worthbook.llm.shards import (
     parcel_batch,
     summed,
     summed_stream,
-    token_requests,
 )
 from worthbook.llm.text import END, GOLDEN, Ragged, lower_case, mixed, text_blocks, tokens, utf8
+from worthbook.llm.token_join import ShardedCounts, with_token_sums
 
 _ROOT = 0
 # The weights that a context's own counts may have against the distribution of its suffix.
@@ -108,12 +107,10 @@ class Tree(NamedTuple):
 
 
 class SuffixTreeModel(NamedTuple):
-    """The tree, the sharded counts of the words after its contexts, and each shard's tokens."""
+    """The tree, and the counts of the words that follow its contexts."""
 
     tree: Tree
-    tables: DataFrame
-    shard_tokens: np.ndarray
-    texts: int
+    counts: ShardedCounts
     settings: TreeSettings
 
 
@@ -134,7 +131,8 @@ def fit_suffix_tree(texts: DataFrame, settings: TreeSettings = TreeSettings()) -
         retained = is_frequent & diverges & (tree.depths == depth)
         best = np.take(MIXTURE_WEIGHTS, gains.argmax(axis=1))
         tree = tree._replace(weights=np.where(retained, best, tree.weights))
-    return SuffixTreeModel(tree, tables, sizes["n_tokens"].to_numpy(), texts.count(), settings)
+    counts = ShardedCounts(tables, sizes["n_tokens"].to_numpy(), texts.count())
+    return SuffixTreeModel(tree, counts, settings)
 
 
 def score_documents(documents: DataFrame, model: SuffixTreeModel) -> DataFrame:
@@ -142,24 +140,21 @@ def score_documents(documents: DataFrame, model: SuffixTreeModel) -> DataFrame:
 
     ``score`` is the tree's and ``base_score`` that of its root alone. Other columns are ignored.
     """
-    tree, shards = model.tree, len(model.shard_tokens)
-
-    def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        state_of = tree.states()
-        for rows, texts in text_blocks(batches):
-            words = tokens(lower_case(texts))
-            states = state_of[tree.deepest_nodes(words)]
-            yield token_requests(rows, words, words.values % shards, words.values, states)
-
-    keyed = documents.select("doc_id", row_key("doc_id", "text"), utf8("text"))
-    requests = keyed.drop("doc_id").mapInArrow(ask, PARCELS)
-    expected = model.shard_tokens * (documents.count() / max(model.texts, 1))
-    replicas = (expected // (2 * model.settings.shard_tokens)).astype(np.int64) + 1
+    tree, state_of, shards = model.tree, model.tree.states(), len(model.counts.tokens)
+
+    def ask(texts: Ragged) -> tuple[Ragged, Arrays]:
+        words = tokens(lower_case(texts))
+        states = state_of[tree.deepest_nodes(words)]
+        return Ragged(words.values % shards, words.offsets), [words.values, states]
+
     counts, scores = ["n_tokens", "n_known"], ["base_score", "score"]
-    scored = join_and_sum(
-        keyed.drop("text"), requests, model.tables, replicas, partial(
-            _scorer, tree
-        ), counts + scores
+    scored = with_token_sums(
+        documents.select("doc_id", "text"),
+        model.counts,
+        ask,
+        partial(_scorer, tree),
+        counts + scores,
+        task_tokens=model.settings.shard_tokens * 3 // 2,
     )
     return scored.select("doc_id", *[F.col(name).cast("long") for name in counts], *scores)
 
@@ -230,7 +225,7 @@ def _next_word_counts(texts: DataFrame, tree: Tree, shards: int) -> DataFrame:
             codes, distinct = pd.factorize(words.values)
             pairs, counts = np.unique(codes << 32 | tree.deepest_nodes(words), return_counts=True)
             followers = distinct[pairs >> 32]
-            yield dealt(followers % shards, followers, pairs.astype(np.int32), counts)
+            yield dealt(shards, followers % shards, followers, pairs.astype(np.int32), counts)
 
     def merge(shard: int, parcels: Iterator[Arrays]) -> Iterator[pa.RecordBatch]:
         # A token was counted under its longest context only, and also belongs to the shorter ones.
@@ -301,6 +296,7 @@ def _scorer(
             probability[at] += share[at] * tree.weights[state] * seen / tree.totals[state]
             share[at] *= 1 - tree.weights[state]
             states[at] = fallbacks[state]
-        return np.ones(len(asked)), known >= 0, np.log10(base), np.log10(probability + share * base)
+        scores = np.log10([base, probability + share * base])
+        return asked == END, np.ones(len(asked)), known >= 0, *scores
 
     return score
