@@ -5,7 +5,7 @@ from tests.support import bag, table
 from worthbook.llm.rows import row_key, with_copies
 
 
-def test_equal_rows_appear_as_often_as_their_decisions_add_up_to(spark):
+def test_equal_rows_appear_as_often_as_their_decisions_add_up_to(spark, as_if_large):
     decided = [
         (1, "a", 2), (1, "a", 1), (1, "b", 0), (None, None, 1), (None, None, 0), (0, None, 1)
     ]

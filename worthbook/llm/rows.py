@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from worthbook.plans.joins import broadcast_if_small, join_skewed
-from worthbook.plans.ordered import first_per_group
+from worthbook.plans.ordered import ordered_groups
 from worthbook.plans.workspace import scratch_folder
 
 
@@ -51,15 +51,12 @@ def with_copies(rows: DataFrame, key: Column, decisions: DataFrame, copies: Colu
     )
     keyed = rows.select(F.struct("*").alias("row"), key)
     decided = join_skewed(keyed, changes, "row_key", how="left")
-    result = _repeated(decided, F.coalesce("each", F.lit(1)))
+    repeats = F.explode(F.array_repeat(F.lit(0), F.coalesce("each", F.lit(1)).cast("int")))
+    result = decided.select("row", repeats).select("row.*")
     uneven = changes.where(F.col("left_over") > 0)
     if uneven.isEmpty():
         return result
     twins = join_skewed(keyed, uneven, "row_key")
-    one_of_each = first_per_group(twins, ["row_key"], [F.xxhash64(F.col("row").cast("string"))])
-    return result.union(_repeated(one_of_each, F.col("left_over")))
-
-
-def _repeated(rows: DataFrame, times: Column) -> DataFrame:
-    copies = F.explode(F.array_repeat(F.lit(0), times.cast("int")))
-    return rows.select("row", copies).select("row.*")
+    by_content = ordered_groups(twins, ["row_key"], [F.xxhash64(F.col("row").cast("string"))])
+    numbered = by_content.with_sums(twins, twins=F.lit(1))
+    return result.union(numbered.where("running_twins <= left_over").select("row.*"))
