@@ -33,12 +33,16 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from worthbook.llm.rows import stored
 from worthbook.llm.shards import (
     PARCELS,
     Arrays,
+    ShardWork,
     dealt,
+    delivered,
     looked_up,
     map_shards,
     opened,
@@ -112,12 +116,13 @@ def remove_repeats(documents: DataFrame, parsing: Parsing = Parsing()) -> DataFr
     blocks = _stored_blocks(documents)
     n_blocks, n_bytes = blocks.agg(F.count("*"), F.sum("n_bytes")).first()
     n_blocks, shards = max(n_blocks, 1), (n_bytes or 0) // parsing.shard_bytes + 1
+    map_blocks = partial(_map_blocks, blocks.drop("n_bytes"), n_blocks)
 
     triggers = blocks.mapInArrow(partial(_report_triggers, parsing, shards), PARCELS)
     repeated = map_shards(triggers, shards, partial(_count_triggers, n_blocks), PARCELS)
-    phrases = map_shards(repeated, n_blocks, partial(_parse, parsing, shards), PARCELS, blocks)
+    phrases = map_blocks(repeated, partial(_parse, parsing, shards), PARCELS)
     cuts = map_shards(phrases, shards, partial(_find_repeats, parsing, n_blocks), PARCELS)
-    return map_shards(cuts, n_blocks, _cut_out, _RESULT, blocks)
+    return map_blocks(cuts, _cut_out, _RESULT)
 
 
 def _stored_blocks(documents: DataFrame) -> DataFrame:
@@ -143,6 +148,23 @@ def _stored_blocks(documents: DataFrame) -> DataFrame:
     return blocks.join(F.broadcast(shifts), "task").select(number, "payload", "n_bytes")
 
 
+def _map_blocks(
+    blocks: DataFrame, n_blocks: int, parcels: DataFrame, work: ShardWork, schema: str
+) -> DataFrame:
+    """Call ``work`` with each block, followed by the parcels that are addressed to it.
+
+    The block's size bounds those. All such groupings in a plan share one shuffle of the text.
+    """
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(key: tuple[pa.Scalar, ...], block: pa.Table, addressed: pa.Table) -> pa.Table:
+        own = (arrays for _, arrays in opened(block.to_batches() + addressed.to_batches()))
+        return pa.Table.from_batches(work(key[0].as_py(), own), arrow_schema)
+
+    by_block = delivered(parcels, n_blocks).groupBy("shard")
+    return blocks.groupBy("shard").cogroup(by_block).applyInArrow(run, schema)
+
+
 def _triggers(data: np.ndarray, parsing: Parsing) -> Arrays:
     """The start and the hash of every trigger. Those that span two documents are harmless."""
     count, last = len(data) - parsing.trigger_length + 1, parsing.trigger_length - _ROLLED_BYTES

@@ -51,7 +51,9 @@ def pack(*arrays: np.ndarray) -> bytes:
             planes += _byte_planes(distinct)
         layout.append((array.dtype.str, array.shape, hashes))
         planes += _byte_planes(array)
-    stream = zstandard.ZstdCompressor(level=1).compressobj(sum(map(len, planes)))
+    # Plain bytes are text, which repays a longer search for matches; numbers do not.
+    level = 5 if any(array.dtype == np.uint8 for array in arrays) else 1
+    stream = zstandard.ZstdCompressor(level).compressobj(sum(map(len, planes)))
     blocks = [
         stream.compress(plane) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes
     ]
