@@ -17,7 +17,8 @@ def plain_fingerprint(text):
     return sum((2 * sum(h >> bit & 1 for h in hashes) > len(hashes)) << bit for bit in range(64))
 
 
-def test_groups_equal_those_of_comparing_all_pairs(spark, tmp_path):
+def test_groups_equal_those_of_comparing_all_pairs(spark, tmp_path, as_if_large, monkeypatch):
+    monkeypatch.setattr("worthbook.llm.simhash._LINKS_PER_TASK", 10)
     drifting, rows = prose(9, 600).split(), odd_texts()
     for step in range(40):
         drifting[15 * step] = "changed"

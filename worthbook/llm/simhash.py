@@ -13,7 +13,7 @@ gives an empty result.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations, islice, repeat
@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from worthbook.llm.rows import id_order, row_key, with_copies
+from worthbook.llm.shards import gathered
 from worthbook.llm.text import utf8
 from worthbook.plans.components import connected_components
 from worthbook.plans.joins import broadcast_if_small, join_skewed
@@ -32,6 +33,7 @@ from worthbook.plans.workspace import checkpoint
 
 HASH_SEED = 42
 _SHINGLES_AT_ONCE = 1 << 15
+_LINKS_PER_TASK = 500_000
 
 
 @dataclass(frozen=True)
@@ -91,7 +93,7 @@ def near_duplicate_groups(documents: DataFrame, method: SimHash = SimHash()) ->
             F.min(id_order("doc_id", "row_key", "serial")).alias("first")
         )
     )
-    roots = connected_components(close_pairs(distinct.select("fingerprint"), method))
+    roots = connected_components(_contracted(close_pairs(distinct.select("fingerprint"), method)))
     rooted = join_skewed(
         distinct, roots.withColumnRenamed("node", "fingerprint"), "fingerprint", how="left"
     ).withColumn("root", F.coalesce("root", "fingerprint"))
@@ -141,6 +143,27 @@ def close_pairs(prints: DataFrame, method: SimHash = SimHash()) -> DataFrame:
     return found.where(is_close & ((F.col("flips") != 0) | (partner < own))).select(own, partner)
 
 
+def _contracted(links: DataFrame) -> DataFrame:
+    """Links with the same components, each task's share of them shortened to stars.
+
+    That leaves fewer links, and far shorter chains, to the passes over the whole graph.
+    """
+
+    def contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ends in gathered([end.to_numpy() for end in batch.columns] for batch in batches):
+            nodes, numbered = np.unique(ends, return_inverse=True)
+            pairs, roots = numbered.reshape(2, -1), np.arange(len(nodes))
+            while np.diff(roots[pairs], axis=0).any():
+                np.minimum.at(roots, roots[pairs].max(axis=0), roots[pairs].min(axis=0))
+                while (roots != roots[roots]).any():
+                    roots = roots[roots]
+            yield pa.record_batch({"node": nodes, "root": nodes[roots]})
+
+    links = checkpoint(links)
+    tasks = links.count() // _LINKS_PER_TASK + 1
+    return links.coalesce(tasks).mapInArrow(contract, "node long, root long")
+
+
 @dataclass(frozen=True)
 class _Segment:
     """A range of a fingerprint's bits, and how many of them a lookup flips at most."""
