@@ -46,7 +46,7 @@ _UNKNOWN, _START, _FIRST_WORD = 0, 1, 2
 # The discounts for counts of 1, 2, and 3 or more, where the text is too small to estimate them.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 # A task answers up to this many tokens for each token of training text in its shard.
-_REQUESTS_PER_TRAINED_TOKEN = 16
+_REQUESTS_PER_TRAINED_TOKEN = 8
 
 
 @dataclass(frozen=True)
