@@ -1,22 +1,23 @@
 """A quality filter: documents that a model of trusted text finds too surprising are rejected.
 
 Perplexities are not comparable between languages, so each language has its own limit. It is the
-higher of two quantiles of that language: one over all its documents, which bounds how much can be
-rejected, and one over its trusted documents that the model has not seen, which protects clean text
-in a corpus that has little junk. Both come from histograms of every score, not from samples.
+higher of two quantiles of that language. One is over all its documents, and bounds how much can be
+rejected. The other is over its trusted documents that the model has not seen, plus a margin, and
+protects clean text in a corpus that has little junk. Both come from histograms of every score.
 
 A document without words, or with a null text, is rejected and enters no quantile. A null language
-is a language of its own. A null id has no label. A document is trusted if all its labels say good
+is a language of its own. A language without unseen trusted text has no limit, since nothing shows
+how its clean text scores. A null id has no label. A document is trusted if all its labels say good
 quality and none says toxic; null labels say nothing. Repeated rows get the same verdict, and a
-document at the limit is kept. Without trusted text all perplexities are equal, so every document
-with words is kept. An empty table gives an empty result.
+document at the limit is kept. An empty table gives an empty result.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from worthbook.llm.kneser_ney import NgramSettings, fit_ngram_model, with_log_probability
@@ -32,20 +33,22 @@ _BINS_PER_DECADE = 1000
 class QualityFilter:
     """The model, the two quantiles, and the text to learn from.
 
-    One trusted document in ``hold_out_one_in`` is never learned from. Of the others, a seeded
-    sample of at most ``max_training_documents`` trains the model.
+    ``margin`` multiplies the trusted quantile. One trusted document in ``hold_out_one_in`` is never
+    learned from. Of the others, a seeded sample of at most ``max_training_documents`` trains the
+    model.
     """
 
     ngrams: NgramSettings = NgramSettings()
     corpus_quantile: float = 0.8
     trusted_quantile: float = 0.99
+    margin: float = 1.5
     max_training_documents: int = 20_000
     hold_out_one_in: int = 4
     seed: int = 0
 
     def __post_init__(self) -> None:
         quantiles = (self.corpus_quantile, self.trusted_quantile)
-        if not all(0 <= quantile <= 1 for quantile in quantiles) or self.hold_out_one_in < 2:
+        if min(quantiles) < 0 or max(quantiles) > 1 or self.margin <= 0 or self.hold_out_one_in < 2:
             raise ValueError(f"{self} is out of range")
 
 
@@ -83,8 +86,8 @@ def classify_quality(
         "language.lang",
         "n_tokens",
         "perplexity",
-        F.pow(F.lit(10), F.col("limit") / _BINS_PER_DECADE).alias("max_perplexity"),
-        F.coalesce(F.col("bin") <= F.col("limit"), F.lit(False)).alias("kept"),
+        F.pow(F.lit(10), F.col("max_bin") / _BINS_PER_DECADE).alias("max_perplexity"),
+        F.expr("bin IS NOT NULL AND (max_bin IS NULL OR bin <= max_bin) AS kept"),
         "row_key",
     )
 
@@ -112,20 +115,13 @@ def _trusted_ids(labels: DataFrame, settings: QualityFilter) -> DataFrame:
 
 
 def _limits(binned: DataFrame, trusted: DataFrame, settings: QualityFilter) -> DataFrame:
-    """The highest bin that each language keeps. A window sees a few thousand bins at most."""
-    histogram = (
-        join_skewed(binned.where(F.isnotnull("bin")), trusted, "doc_id", how="left")
-        .groupBy("language", "bin")
-        .agg(F.count("*").alias("documents"), F.count_if("held_out").alias("unseen_trusted"))
-    )
-    language = Window.partitionBy("language")
-
-    def reaches(counts: str, quantile: float) -> Column:
-        so_far = F.sum(counts).over(language.orderBy("bin"))
-        return so_far >= quantile * F.sum(counts).over(language)
+    """The highest bin that each language keeps.
 
-    is_enough = reaches("documents", settings.corpus_quantile) & reaches(
-        "unseen_trusted", settings.trusted_quantile
-    )
-    enough = histogram.withColumn("is_enough", is_enough).where("is_enough")
-    return enough.groupBy("language").agg(F.min("bin").alias("limit"))
+    An exact percentile counts the distinct values in each task, and these are a few thousand bins.
+    """
+    of_corpus = F.percentile("bin", settings.corpus_quantile)
+    of_trusted = F.percentile(F.when(F.col("held_out"), F.col("bin")), settings.trusted_quantile)
+    with_margin = of_trusted + math.log10(settings.margin) * _BINS_PER_DECADE
+    limit = F.when(of_trusted.isNotNull(), F.greatest(of_corpus, with_margin))
+    labelled = join_skewed(binned, trusted, "doc_id", how="left")
+    return labelled.groupBy("language").agg(limit.alias("max_bin"))
