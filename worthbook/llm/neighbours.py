@@ -28,7 +28,6 @@ from worthbook.llm.small_world import build, draw_levels, search
 from worthbook.llm.text import Ragged
 from worthbook.plans.joins import broadcast_if_small, join_skewed
 from worthbook.plans.ordered import top_per_group
-from worthbook.plans.workspace import checkpoint
 
 # Node i has the ids from id_offsets[i] up to id_offsets[i + 1]. The layers follow one another in
 # neighbours, lowest first, each with layer_nodes rows of layer_links entries.
@@ -101,20 +100,15 @@ def nearest_neighbours(
             for row in range(len(batch)):
                 yield from _search_shard(batch.slice(row, 1), count, settings.search_beam)
 
-    dealt, n_blocks = _dealt(queries, "block", settings.block_queries)
+    dealt, _ = _dealt(queries, "block", settings.block_queries)
     blocks = dealt.groupBy("dimension", "block").agg(
         F.sort_array(F.collect_list(F.struct("vec_id", "embedding"))).alias("queries")
     )
-    # The visits are spread over tasks as bare numbers, before the bulky arrays are attached.
-    visits = checkpoint(
-        index.select("dimension", "shard").join(blocks.select("dimension", "block"), "dimension")
+    # Blocks are copied to the shards, and a graph moves only once.
+    visits = join_skewed(blocks, index.select("dimension", "shard"), "dimension")
+    proposed = join_skewed(visits, index.hint("merge"), "dimension", "shard").mapInArrow(
+        search_shards, "query_id long, vec_id long, score double"
     )
-    loaded = join_skewed(
-        join_skewed(visits, blocks, "dimension", "block"), index, "dimension", "shard"
-    )
-    tasks = max(visits.count(), 1)
-    spread = loaded.repartitionById(tasks, F.col("shard") * n_blocks + F.col("block"))
-    proposed = spread.mapInArrow(search_shards, "query_id long, vec_id long, score double")
     scored = proposed.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     best = top_per_group(scored, ["query_id"], [F.desc("score"), "vec_id"], count, "rank")
     return best.select("query_id", "rank", "vec_id", "score")
