@@ -50,6 +50,19 @@ def test_a_refresh_writes_only_the_touched_clients_and_survives_a_stop(spark, tm
     assert {row.client_id for row in written.collect()} == {1, 2}
 
 
+def test_a_stop_between_the_report_and_the_register_counts_nothing_twice(spark, tmp_path):
+    book = small_book(spark, [(1, "Ada", None)], [(1, 1, "Cars", 10, DAY)], [(DAY, 1)])
+    report, first = StoredReport(book, Terms(DAY), str(tmp_path)), batch(spark, update(1, 1, 0, 11))
+    report.create()
+    with stop_before_commit(f"{tmp_path}/assets"):
+        report.refresh(1, first)
+
+    report.refresh(1, first)
+    report.refresh(2, batch(spark, update(2, 1, 5, 13)))
+
+    assert report.read().collect() == [(1, "Ada", None, 13, 13, 0, 0)]
+
+
 def test_a_refresh_does_not_read_the_opening_register_again(spark, tmp_path):
     assets = [(1, 1, "Cars", 10, DAY), (2, 1, "Cars", 20, DAY), (None, 1, "Cars", 40, DAY)]
     book = small_book(spark, [(1, "Ada", None)], assets, [(DAY, 1)])

@@ -37,8 +37,8 @@ _BEYOND = f"{'9' * 32}.000000"
 _FAILURE = "raise_error('an amount or a total of 1e21 or more cannot be held exactly')"
 _LOW_BITS = 20
 _LOW_MASK = (1 << _LOW_BITS) - 1
-# Below this size a double tells all amounts of four decimal places apart, and a float all cents.
-_PRECISE_BELOW, _FLOAT_PRECISE_BELOW = 1e10, 1e5
+# Below this size a double tells all amounts of four decimal places apart.
+_PRECISE_BELOW = 1e10
 
 
 def to_cents(amount: str) -> Column:
@@ -49,11 +49,8 @@ def to_cents(amount: str) -> Column:
 
 def as_written(price: str) -> str:
     """A float as the double of its shortest decimal text, so that 19.99 stays 19.99."""
-    wide = f"double({price})"
-    cents = f"if(abs({price}) < {_FLOAT_PRECISE_BELOW}, rint({wide} * 100) / 100, NULL)"
-    forms = [cents, *[f"double(format_string('%.{places}e', {wide}))" for places in range(5, 9)]]
-    shortest = " ".join(f"WHEN float({form}) = {price} THEN {form}" for form in forms)
-    return f"CASE WHEN typeof({price}) != 'float' OR {price} IS NULL THEN {wide} {shortest} END"
+    is_plain = f"{price} = rint({price}) AND abs({price}) < {2**24}"
+    return f"if({is_plain}, double({price}), double(string({price})))"
 
 
 def whole_units(amount: str, copies: str = "1") -> str:
@@ -104,16 +101,17 @@ def sum_split(units: str, rest: str, weight: str | None = None, where: str | Non
     of range raises no error before it passes ``in_range``, since it may yet be dropped.
     """
     high, low = f"shiftright({units}, {_LOW_BITS})", f"(({units}) & {_LOW_MASK})"
+    only = f" FILTER (WHERE {where})" if where else ""
+    unusual = [f"{term} IS NOT NULL" for term in (rest, weight) if term] + [f"({where or True})"]
+    only_unusual = f" FILTER (WHERE {' AND '.join(unusual)})"
     if weight:
         high = f"{high} * ({weight}) + shiftright({low} * ({weight}), {_LOW_BITS})"
         low = f"({low} * ({weight})) & {_LOW_MASK}"
-        weighted = f"coalesce(try_multiply({rest}, {weight}), {_BEYOND})"
-        rest = f"if({rest} IS NULL OR ({weight}) IS NULL, NULL, {weighted})"
-    only = f" FILTER (WHERE {where})" if where else ""
+        rest = f"coalesce(try_multiply({rest}, {weight}), {_BEYOND})"
     usual = f"sum({high}){only} * {_PER_UNIT << _LOW_BITS}BD + sum({low}){only} * {_PER_UNIT}BD"
-    usual = f"CAST({usual} AS {MONEY.simpleString()})"
-    with_rests = f"coalesce(try_add({usual}, try_sum({rest}){only}), {_BEYOND})"
-    return F.expr(f"if(count({rest}){only} = 0, {usual}, {with_rests})")
+    no_rests = f"count(*){only_unusual} = 0"
+    total = f"try_add({usual}, if({no_rests}, 0, try_sum({rest}){only_unusual}))"
+    return F.expr(f"coalesce({total}, if({no_rests}, NULL, {_BEYOND}))")
 
 
 def sum_rests(rest: str) -> Column:
@@ -133,10 +131,16 @@ def sum_money(money: Column | str) -> Column:
 
 def times(money: Column | str, factor: Column | Decimal | int) -> Column:
     """MONEY times a whole or decimal number."""
+    if isinstance(money, str) and not isinstance(factor, Column):
+        return F.expr(_checked(f"try_multiply({money}, {Decimal(factor):f}BD)", money))
     money, factor = _column(money), F.lit(factor)
-    return F.when(
-        money.isNotNull() & factor.isNotNull(), _or_failure(F.try_multiply(money, factor))
-    )
+    product = _or_failure(F.try_multiply(money, factor))
+    return F.when(money.isNotNull() & factor.isNotNull(), product)
+
+
+def _checked(result: str, operand: str) -> str:
+    kept = f"coalesce(try_cast({result} AS {_IN_RANGE}), if({operand} IS NULL, NULL, {_FAILURE}))"
+    return f"CAST({kept} AS {MONEY.simpleString()})"
 
 
 def _or_failure(money: Column) -> Column:
@@ -146,13 +150,13 @@ def _or_failure(money: Column) -> Column:
 def in_range(totals: DataFrame, factor: str | None = None) -> DataFrame:
     """Raise an error for a row whose MONEY is out of range, if need be after a whole ``factor``."""
 
-    def checked(name: str) -> Column:
+    def checked(name: str) -> str:
         money = f"if({factor} = 1, {name}, try_multiply({name}, {factor}))" if factor else name
-        kept = f"coalesce(try_cast({money} AS {_IN_RANGE}), if({name} IS NULL, NULL, {_FAILURE}))"
-        return F.expr(f"CAST({kept} AS {MONEY.simpleString()})")
+        return f"{_checked(money, name)} AS {name}"
 
-    names = [column.name for column in totals.schema if column.dataType == MONEY]
-    return totals.withColumns({name: checked(name) for name in names})
+    return totals.selectExpr(
+        *[checked(each.name) if each.dataType == MONEY else each.name for each in totals.schema]
+    )
 
 
 def _column(given: Column | str) -> Column:

@@ -7,6 +7,9 @@ A removed asset stays in the table as a marked row, so that an older update cann
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -60,14 +63,23 @@ class StoredAssets:
         """Insert, replace and remove the assets whose newest update is in ``batch``."""
         self._table.change(version, _deciding_updates(self._known(version, batch), batch))
 
-    def apply(self, version: int, batch: DataFrame) -> DataFrame:
-        """Merge a batch, and return the asset rows it adds, with ``sign`` 1, and takes, with -1."""
+    def merge_and_follow(
+        self, version: int, batch: DataFrame, follow: Callable[[DataFrame], None]
+    ) -> None:
+        """Merge a batch while ``follow`` gets the rows it adds, with ``sign`` 1, and takes, -1."""
         known = self._known(version, batch)
         deciding = checkpoint(_deciding_updates(known, batch))
-        self._table.change(version, deciding)
         taken = join_skewed(live_assets(known), deciding.select("asset_id"), "asset_id", how="semi")
-        added = live_assets(deciding)
-        return added.withColumn("sign", F.lit(1)).unionByName(taken.withColumn("sign", F.lit(-1)))
+        added = live_assets(deciding).withColumn("sign", F.lit(1))
+        side_by_side(
+            batch.sparkSession,
+            lambda: self._table.change(version, deciding),
+            lambda: follow(added.unionByName(taken.withColumn("sign", F.lit(-1)))),
+        )
+
+    def has(self, version: int) -> bool:
+        """Whether the batch ``version`` has been merged."""
+        return self._table.has(version)
 
     def read(self) -> DataFrame:
         """The assets, each with ``last_update_id``, which is null if it was never updated."""
@@ -126,22 +138,24 @@ class StoredReport:
     def refresh(self, version: int, batch: DataFrame) -> None:
         """Revalue only the new and the former owners of the assets that ``batch`` changes."""
         self.create()
-        if self._table.has(version):
-            return
-        moved = checkpoint(self._exposures(self._assets.apply(version, batch)))
+        if not (self._table.has(version) and self._assets.has(version)):
+            self._assets.merge_and_follow(version, batch, partial(self._add, version))
+
+    def read(self) -> DataFrame:
+        return self._table.read().select(*REPORT_SCHEMA.names)
+
+    def _add(self, version: int, signed_assets: DataFrame) -> None:
+        moved = checkpoint(self._exposures(signed_assets))
         touched = KeySet.of(moved, "client_id")
         changes = per_listing(moved, touched.select(self._book.investors.select(*REPORT_KEY)))
         exposures = (
-            changes.unionByName(self._table.read(only=touched).select(*changes.columns))
+            changes.unionByName(self._table.read(version, touched).select(*changes.columns))
             .groupBy(*REPORT_KEY)
             .agg(*[F.sum(name).alias(name) for name in _EXPOSURES.names])
         )
         revalued = self._valued(in_range(exposures))
         self._table.change(version, revalued, deleted=F.col("holdings") == 0)
 
-    def read(self) -> DataFrame:
-        return self._table.read().select(*REPORT_SCHEMA.names)
-
     def _exposures(self, signed_assets: DataFrame) -> DataFrame:
         terms = F.when(F.isnotnull("basis_units"), F.col("sign"))
         rated_terms = F.when(F.col("asset").isin(*RATED_CLASSES), terms)

@@ -32,7 +32,8 @@ def latest_quote(stocks: DataFrame, as_of: date) -> DataFrame:
 
 def latest_price(stocks: DataFrame, as_of: date) -> Column:
     """The price that holds on ``as_of`` as a lazy scalar of MONEY; null if there is none."""
-    return latest_quote(stocks, as_of).select(to_money(PRICE)).scalar()
+    latest = latest_quote(stocks, as_of).selectExpr(f"{PRICE} AS price")
+    return latest.select(to_money("price")).scalar()
 
 
 def highest_per_date(stocks: DataFrame, column: str) -> DataFrame:

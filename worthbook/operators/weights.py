@@ -42,9 +42,8 @@ def quote_days(stocks: DataFrame, counts: BasisRule = known_basis) -> DataFrame:
     With one row per date, the calendar bounds this broadcast however many quotes there are.
     """
     prices = stocks.selectExpr("quote_date AS date_market_value", f"{PRICE} AS price")
-    is_counted = counts(F.col("price"))
-    counted = prices.withColumns(
-        {"counts": is_counted, "price": F.when(is_counted, F.col("price"))}
+    counted = prices.withColumn("counts", counts(F.col("price"))).selectExpr(
+        "date_market_value", "counts", "if(counts, price, NULL) AS price"
     )
     units, rest = split("price")
     days = counted.groupBy("date_market_value").agg(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -104,7 +105,10 @@ class ClientPositions(UpsertingJob):
         return self._landed(UPDATE_SCHEMA)
 
     def _apply(self, version: int, batch: DataFrame) -> None:
-        moved = checkpoint(_positions(self._assets.apply(version, batch)))
+        self._assets.merge_and_follow(version, batch, partial(self._add, version))
+
+    def _add(self, version: int, signed_assets: DataFrame) -> None:
+        moved = checkpoint(_positions(signed_assets))
         before = self.table.read(before=version, only=KeySet.of(moved, "client_id"))
         after = _added(before, moved, POSITION_KEY)
         self.table.change(version, after, deleted=F.col("asset_rows") == 0)
