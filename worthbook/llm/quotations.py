@@ -88,7 +88,7 @@ def _parsed(messages: DataFrame) -> DataFrame:
     def passage(start: Column, place: Column) -> Column:
         stop = F.coalesce(F.get("starts", place + 1), F.size(lines))
         normal = F.trim(F.array_join(F.slice(lines, start + 1, stop - start)["normal"], " "))
-        return _hashed(lines[start]["level"], normal)
+        return F.when(stop - start > 1, _hashed(lines[start]["level"], normal))
 
     content = computed_once(split.withColumn("lines", F.filter(lines, is_content)))
     starts = F.array_compact(F.transform(lines, passage_start))
