@@ -36,6 +36,8 @@ _INDEX = (
     "layer_nodes array<long>, layer_links array<long>, neighbours array<int>"
 )
 _QUERIES_AT_ONCE = 512
+# A shard or a block of very long vectors holds fewer of them, and about this many components.
+_MAX_COMPONENTS = 1 << 23
 
 
 @dataclass(frozen=True)
@@ -122,9 +124,8 @@ def _dealt(vectors: DataFrame, part: str, size: int) -> tuple[DataFrame, int]:
     usable = vectors.where(takes_part).select(
         F.col("vec_id").cast("long"), "embedding", F.size("embedding").alias("dimension")
     )
-    sizes = broadcast_if_small(
-        usable.groupBy("dimension").agg(F.ceil(F.count("*") / size).alias("parts"))
-    )
+    parts = F.ceil(F.count("*") / F.least(F.lit(size), _MAX_COMPONENTS / F.col("dimension")))
+    sizes = broadcast_if_small(usable.groupBy("dimension").agg(parts.alias("parts")))
     number = F.pmod(F.xxhash64("vec_id", "embedding"), F.col("parts")).cast("int")
     numbered = join_skewed(usable.distinct(), sizes, "dimension").withColumn(part, number)
     return numbered.drop("parts"), sizes.agg(F.sum("parts")).first()[0] or 1
