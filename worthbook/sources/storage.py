@@ -13,10 +13,11 @@ from worthbook.plans.workspace import scratch_folder
 
 # What Spark leaves in an output folder: part files, partition folders, markers and checksums.
 _SPARK_OUTPUT = re.compile(r"part-.*|\w+=.*|_.*|\..*\.crc|\.spark-staging-.*")
+_PATH_CLASS = "org.apache.hadoop.fs.Path"
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, _PATH_CLASS)(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
@@ -57,7 +58,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 def change_extensions(spark: SparkSession, folder: str, old: str, new: str) -> None:
     """Give the part files that Spark has just written the extension of what they really hold."""
     file_system, _ = _locate(spark, folder)
-    path = spark._jvm.org.apache.hadoop.fs.Path
+    path = getattr(spark._jvm, _PATH_CLASS)
 
     def rename(name: str) -> None:
         if not file_system.rename(path(folder, name), path(folder, name.removesuffix(old) + new)):
