@@ -48,6 +48,20 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
     assert sum(row.n_tokens for row in kept[4]) == sum(len(words(row.text)) for row in kept[3])
 
 
+@pytest.mark.parametrize(
+    "stage, rows_left",
+    [
+        (corpus_pipeline.filter_quality, 0),
+        (corpus_pipeline.drop_exact_copies, 1),
+        (corpus_pipeline.drop_near_copies, 1),
+        (corpus_pipeline.mix_sources, 6),
+        (corpus_pipeline.pack_batches, 3),
+    ],
+)
+def test_each_stage_on_repeated_rows_of_nulls(spark, empty_dir, stage, rows_left):
+    assert stage(spark, documents(spark, [(None, None)] * 3), empty_dir).count() == rows_left
+
+
 @pytest.mark.parametrize(
     "query",
     [

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, odd_texts, prose, with_clashing_columns, words
-from tests.support import data_dir, table
+from tests.support import bag, data_dir, table
 from worthbook.llm import queries
 from worthbook.llm.kneser_ney import NgramSettings, fit_ngram_model, with_log_probability
 from worthbook.llm.quality import classify_quality
@@ -84,6 +84,12 @@ def test_each_language_has_its_own_limit(spark):
     assert all(row.kept for row in result if row.doc_id < 200)
 
 
+def test_a_language_without_trusted_text_is_left_alone(spark):
+    verdicts = classify_quality(documents(spark, odd_texts()), table(spark, LABELS, []))
+    expected = [(doc_id, None, bool(words(text))) for doc_id, text in odd_texts()]
+    assert bag(verdicts.select("doc_id", "max_perplexity", "kept")) == bag(expected)
+
+
 def test_verdicts_agree_with_labels_that_the_filter_never_saw(spark):
     docs, labels = (
         queries.read_corpus_table(spark, data_dir("sf0.1"), name)
