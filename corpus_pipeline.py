@@ -1,9 +1,8 @@
 """From raw documents to training batches: filter, deduplicate twice, mix and pack.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables.
-All but the last return documents with the columns that they were given. What a stage does with
-nulls, empty texts, ties and repeated rows is stated in the module of its operator; an empty table
-passes through every stage as an empty table.
+All but the last return documents with the columns that they were given, whatever these are called.
+An empty table passes through every stage as an empty table, and a text of any length is used whole.
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUTPUT
 """
@@ -21,27 +20,45 @@ from worthbook.llm.rows import stored
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a language model of the trusted ones rejects."""
+    """Drop the documents that a language model of the trusted ones rejects.
+
+    Null and blank texts go. A null language has its own limit, a document at the limit stays, and
+    repeated rows stay or go together.
+    """
     return quality.drop_low_quality(docs, read_corpus_table(spark, sf_dir, "labels"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id among texts that are equal but for their white space."""
+    """Keep the smallest id among texts that are equal but for their white space.
+
+    A null text equals an empty one, a null id ranks last, and one of repeated rows stays.
+    """
     return exact_dedup.drop_duplicates(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of linked SimHash fingerprints."""
+    """Keep the smallest id of each group of linked SimHash fingerprints.
+
+    Null and blank texts form one group, a null id ranks last, and one of repeated rows stays.
+    """
     return simhash.drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until the sources have their target weights."""
+    """Repeat or leave out documents until the sources have their target weights.
+
+    A null source is a source of its own. Null and blank texts weigh nothing, repeated rows count
+    apart, and documents that finish at the same time go in the order of their sources.
+    """
     return mixing.mixed_documents(docs, TRAINING_MIX)
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents into sequences, and give each a place in a batch of similar lengths."""
+    """Cut the documents into sequences, and give each a place in a batch of similar lengths.
+
+    A null or blank text gives one row outside all batches. Rows that share an id, null included,
+    are numbered as copies, and equal lengths share a bucket.
+    """
     return packing.pack_documents(docs)
 
 
