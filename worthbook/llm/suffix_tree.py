@@ -159,6 +159,11 @@ def score_documents(documents: DataFrame, model: SuffixTreeModel) -> DataFrame:
     return scored.select("doc_id", *[F.col(name).cast("long") for name in counts], *scores)
 
 
+def _lengthened(contexts: np.ndarray, earlier_words: np.ndarray) -> np.ndarray:
+    """The hashes of contexts with one more word in front. The empty context has the hash zero."""
+    return mixed((contexts + np.uint64(1)) * GOLDEN ^ earlier_words)
+
+
 def _lengthen_contexts(words: Ragged, max_depth: int, goes_on: Callable[..., np.ndarray]) -> None:
     """Extend the context of every token backwards, a word at a time, while ``goes_on`` says so.
 
@@ -168,7 +173,7 @@ def _lengthen_contexts(words: Ragged, max_depth: int, goes_on: Callable[..., np.
     shorter = np.zeros(len(at), np.uint64)
     for depth in range(1, max_depth + 1):
         earlier = np.where(places[at] < depth, END, words.values[at - depth])
-        contexts = mixed((shorter + np.uint64(1)) * GOLDEN ^ earlier)
+        contexts = _lengthened(shorter, earlier)
         going = goes_on(depth, at, contexts, shorter) & (places[at] >= depth)
         at, shorter = at[going], contexts[going]
 
@@ -217,15 +222,27 @@ def _candidates(texts: DataFrame, settings: TreeSettings) -> Tree:
 
 
 def _next_word_counts(texts: DataFrame, tree: Tree, shards: int) -> DataFrame:
-    """For every shard, a parcel of words, nodes and counts, and its tokens and distinct words."""
+    """For every shard, a parcel of words, nodes and counts, and its tokens and distinct words.
+
+    A word that would take a quarter of a shard is first spread over all shards by its context, and
+    reaches its own shard only as sums.
+    """
+    hot_contexts = tree.contexts[4 * shards * tree.totals > tree.totals[_ROOT]]
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, block in text_blocks(batches):
             words = tokens(lower_case(block))
             codes, distinct = pd.factorize(words.values)
             pairs, counts = np.unique(codes << 32 | tree.deepest_nodes(words), return_counts=True)
-            followers = distinct[pairs >> 32]
-            yield dealt(shards, followers % shards, followers, pairs.astype(np.int32), counts)
+            followers, nodes = distinct[pairs >> 32], pairs.astype(np.int32)
+            # A word is as frequent as the context that consists of it.
+            is_hot = hot_contexts.get_indexer(_lengthened(np.zeros_like(distinct), distinct)) >= 0
+            salted = followers + np.where(is_hot[pairs >> 32], nodes, 0).astype(np.uint64)
+            yield dealt(shards, salted % shards, followers, nodes, counts)
+
+    def combine(_: int, parcels: Iterator[Arrays]) -> Iterator[pa.RecordBatch]:
+        words, nodes, counts = summed_stream(parcels)
+        yield dealt(shards, words % shards, words, nodes, counts)
 
     def merge(shard: int, parcels: Iterator[Arrays]) -> Iterator[pa.RecordBatch]:
         # A token was counted under its longest context only, and also belongs to the shorter ones.
@@ -240,7 +257,8 @@ def _next_word_counts(texts: DataFrame, tree: Tree, shards: int) -> DataFrame:
 
     every_shard = empty_parcels(texts.sparkSession, shards, np.uint64, np.int32, np.int64)
     schema = f"{PARCELS}, n_tokens long, n_words long"
-    return map_shards(texts.mapInArrow(count, PARCELS), shards, merge, schema, every_shard)
+    combined = map_shards(texts.mapInArrow(count, PARCELS), shards, combine, PARCELS)
+    return map_shards(combined, shards, merge, schema, every_shard)
 
 
 def _sum_by_node(
