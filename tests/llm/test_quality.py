@@ -42,9 +42,8 @@ class PlainKneserNey:
         return self.discounts[len(context) + 1][min(count, 3)]
 
     def probability(self, context, word):
-        lower = self.probability(context[1:], word) if context else 1 / (
-            len(self.followers[()]) + 1
-        )
+        uniform = 1 / (len(self.followers[()]) + 1)
+        lower = self.probability(context[1:], word) if context else uniform
         if context not in self.totals:
             return lower
         (total, given_up), count = self.totals[context], self.followers[context].get(word, 0)
@@ -71,9 +70,8 @@ def test_each_language_has_its_own_limit(spark):
     plain = [(n, prose(n, 80, vocabulary=20), "plain") for n in range(100)]
     rich = [(n, prose(n, 80, vocabulary=2000).replace("w", "v"), None) for n in range(100, 200)]
     misfiled, blank = (200, rich[0][1][::-1], "plain"), (201, " ", "plain")
-    labels = [(n, 1, None) for n in range(200)] + [
-        (None, 1, 0), (200, 1, 0), (200, 0, 0), (5, None, None)
-    ]
+    labels = [(n, 1, None) for n in range(200)]
+    labels += [(None, 1, 0), (200, 1, 0), (200, 0, 0), (5, None, None)]
     result = classify_quality(
         documents(spark, [*plain, *rich, misfiled, misfiled, blank]),
         with_clashing_columns(table(spark, LABELS, labels)),
@@ -84,6 +82,22 @@ def test_each_language_has_its_own_limit(spark):
     assert all(row.kept for row in result if row.doc_id < 200)
 
 
+def test_runs_of_one_word_go_unless_their_language_is_written_so(spark):
+    def doubled(text):
+        return " ".join(f"{word} {word}" for word in text.split())
+
+    plain = [(n, prose(n, 80), "plain") for n in range(100)]
+    doubling = [(n, doubled(prose(n, 40)), "doubling") for n in range(100, 200)]
+    # Deliberately corrupted text, made up for the test.
+    runs = [(200, "w1 " * 80, "plain"), (201, doubled("w1 w2 w3 w4 " * 10), "plain")]
+    labels = table(spark, LABELS, [(n, 1, 0) for n in range(200)])
+    verdicts = classify_quality(documents(spark, plain + doubling + runs), labels)
+    rejected = verdicts.where("NOT kept").selectExpr(
+        "doc_id", "echo_percent", "perplexity < max_perplexity"
+    )
+    assert bag(rejected) == bag([(200, 97, True), (201, 49, True)])
+
+
 def test_a_language_without_trusted_text_is_left_alone(spark):
     verdicts = classify_quality(documents(spark, odd_texts()), table(spark, LABELS, []))
     expected = [(doc_id, None, bool(words(text))) for doc_id, text in odd_texts()]
@@ -100,4 +114,4 @@ def test_verdicts_agree_with_labels_that_the_filter_never_saw(spark):
         labels.where(is_unseen), "doc_id"
     )
     share_kept = dict(judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
-    assert share_kept[1] > 0.97 and share_kept[0] < 0.4
+    assert share_kept[1] > 0.97 and share_kept[0] < 0.05

@@ -1,8 +1,11 @@
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
+from tests.llm.corpus import documents, odd_texts, words
 from worthbook.llm import shards, text
 
 BYTES = st.lists(st.sampled_from([b" ", b"\n", b"a", b"Z", b"\x00", b"\xc3\x89", b"x" * 70]))
@@ -18,6 +21,12 @@ def test_tokens_are_equal_exactly_where_words_are(texts):
     assert len(set(zip(expected, hashes.values))) == len(set(expected)) == len(set(hashes.values))
 
 
+def test_echoes_are_counted_within_each_text(spark):
+    rows = documents(spark, [*odd_texts(), (12, "a a\na A a, b"), (13, "b"), (14, "b b")])
+    for own, echoes in rows.coalesce(1).select("text", text.echo_count("text")).collect():
+        assert echoes == sum(one == other for one, other in pairwise(words(own)))
+
+
 def test_blocks_hold_every_row_once(monkeypatch):
     monkeypatch.setattr(text, "BLOCK_BYTES", 10)
     texts = [b"", b"a" * 35, b"", b"bb", b"c" * 9, b"d" * 9, b""]

@@ -5,8 +5,12 @@ higher of two quantiles of that language. One is over all its documents, and bou
 rejected. The other is over its trusted documents that the model has not seen, plus a margin, and
 protects clean text in a corpus that has little junk. Both come from histograms of every score.
 
+Perplexity has one blind spot. A run of one word backs off to that word's own probability, which is
+as high as that of ordinary prose. So the share of *echoes*, words that equal the one before them,
+is held to the trusted quantile of its language too.
+
 A document without words, or with a null text, is rejected and enters no quantile. A null language
-is a language of its own. A language without unseen trusted text has no limit, since nothing shows
+is a language of its own. A language without unseen trusted text has no limits, as nothing shows
 how its clean text scores. A null id has no label. A document is trusted if all its labels say good
 quality and none says toxic; null labels say nothing. Repeated rows get the same verdict, and a
 document at the limit is kept. An empty table gives an empty result.
@@ -22,6 +26,7 @@ from pyspark.sql import functions as F
 
 from worthbook.llm.kneser_ney import NgramSettings, fit_ngram_model, with_log_probability
 from worthbook.llm.rows import row_key, with_copies
+from worthbook.llm.text import echo_count
 from worthbook.plans.joins import broadcast_if_small, join_skewed
 from worthbook.plans.workspace import checkpoint
 
@@ -33,15 +38,16 @@ _BINS_PER_DECADE = 1000
 class QualityFilter:
     """The model, the two quantiles, and the text to learn from.
 
-    ``margin`` multiplies the trusted quantile. One trusted document in ``hold_out_one_in`` is never
-    learned from. Of the others, a seeded sample of at most ``max_training_documents`` trains the
-    model.
+    ``margin`` multiplies the trusted quantile, and ``harmless_echo_percent`` is allowed in every
+    language. One trusted document in ``hold_out_one_in`` is never learned from. Of the others, a
+    seeded sample of at most ``max_training_documents`` trains the model.
     """
 
     ngrams: NgramSettings = NgramSettings()
     corpus_quantile: float = 0.8
     trusted_quantile: float = 0.99
     margin: float = 1.5
+    harmless_echo_percent: int = 25
     max_training_documents: int = 20_000
     hold_out_one_in: int = 4
     seed: int = 0
@@ -58,16 +64,16 @@ def classify_quality(
     """A verdict on every document, given ``labels`` with ``doc_id``, ``quality`` and ``toxic``.
 
     The columns are ``doc_id``, ``lang``, ``n_tokens``, ``perplexity``, ``max_perplexity``,
-    ``kept`` and ``row_key``. Other columns of the input are ignored.
+    ``echo_percent``, ``max_echo_percent``, ``kept`` and ``row_key``. Other columns of the input are
+    ignored.
     """
     trusted = checkpoint(_trusted_ids(labels, settings))
-    sample = trusted.where(~F.col("held_out")).orderBy("draw").limit(
-        settings.max_training_documents
-    )
+    sample = trusted.where("NOT held_out").orderBy("draw").limit(settings.max_training_documents)
     training = documents.join(F.broadcast(sample.select("doc_id")), "doc_id", "semi")
     model = fit_ngram_model(training, settings.ngrams)
 
-    scored = with_log_probability(documents.select("doc_id", "lang", "text", _key()), model)
+    echoes = echo_count("text").alias("echoes")
+    scored = with_log_probability(documents.select("doc_id", "lang", "text", echoes, _key()), model)
     surprise = -F.col("log10_probability") / F.col("n_tokens")
     binned = checkpoint(
         scored.select(
@@ -78,16 +84,20 @@ def classify_quality(
             F.struct("lang").alias("language"),
             F.pow(F.lit(10), surprise).alias("perplexity"),
             F.when(F.col("n_tokens") > 1, F.ceil(surprise * _BINS_PER_DECADE)).alias("bin"),
+            F.expr("100 * echoes div n_tokens AS echo_percent"),
         )
     )
     limits = broadcast_if_small(_limits(binned, trusted.drop("draw"), settings))
+    is_within_limits = F.expr("bin <= max_bin AND echo_percent <= max_echo_percent")
     return join_skewed(binned, limits, "language", how="left").select(
         "doc_id",
         "language.lang",
         "n_tokens",
         "perplexity",
         F.pow(F.lit(10), F.col("max_bin") / _BINS_PER_DECADE).alias("max_perplexity"),
-        F.expr("bin IS NOT NULL AND (max_bin IS NULL OR bin <= max_bin) AS kept"),
+        "echo_percent",
+        "max_echo_percent",
+        (F.isnotnull("bin") & (F.isnull("max_bin") | is_within_limits)).alias("kept"),
         "row_key",
     )
 
@@ -115,13 +125,25 @@ def _trusted_ids(labels: DataFrame, settings: QualityFilter) -> DataFrame:
 
 
 def _limits(binned: DataFrame, trusted: DataFrame, settings: QualityFilter) -> DataFrame:
-    """The highest bin that each language keeps.
+    """The highest bin and the largest share of echoes that each language keeps.
 
     An exact percentile counts the distinct values in each task, and these are a few thousand bins.
     """
-    of_corpus = F.percentile("bin", settings.corpus_quantile)
-    of_trusted = F.percentile(F.when(F.col("held_out"), F.col("bin")), settings.trusted_quantile)
-    with_margin = of_trusted + math.log10(settings.margin) * _BINS_PER_DECADE
-    limit = F.when(of_trusted.isNotNull(), F.greatest(of_corpus, with_margin))
-    labelled = join_skewed(binned, trusted, "doc_id", how="left")
-    return labelled.groupBy("language").agg(limit.alias("max_bin"))
+
+    def of_trusted(name: str) -> Column:
+        return F.percentile(F.when(F.col("held_out"), F.col(name)), settings.trusted_quantile)
+
+    def at_least(floor: Column, limit: Column) -> Column:
+        return F.when(limit.isNotNull(), F.greatest(floor, limit))
+
+    max_bin = at_least(
+        F.percentile("bin", settings.corpus_quantile),
+        of_trusted("bin") + math.log10(settings.margin) * _BINS_PER_DECADE,
+    )
+    max_echo_percent = at_least(
+        F.lit(settings.harmless_echo_percent), of_trusted("echo_percent") * settings.margin
+    )
+    labelled = join_skewed(binned.where(F.isnotnull("bin")), trusted, "doc_id", how="left")
+    return labelled.groupBy("language").agg(
+        max_bin.alias("max_bin"), max_echo_percent.alias("max_echo_percent")
+    )

@@ -6,7 +6,7 @@ return. A null text counts as empty everywhere.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -92,14 +92,33 @@ def _word_edges(texts: Ragged) -> tuple[np.ndarray, np.ndarray]:
 def word_count(column: str) -> Column:
     """The number of words in a text column."""
 
-    def count(texts: pa.Array) -> pa.Array:
+    def count(texts: Ragged) -> np.ndarray:
+        return np.diff(np.searchsorted(np.flatnonzero(_word_edges(texts)[0]), texts.offsets))
+
+    return _counted(column, count)
+
+
+def echo_count(column: str) -> Column:
+    """The number of words in a text column that equal the word just before them."""
+
+    def count(texts: Ragged) -> np.ndarray:
+        words, offsets = tokens(texts)
+        echoes = np.flatnonzero((words[:-1] == words[1:]) & (words[:-1] != END))
+        return np.diff(np.searchsorted(echoes, offsets))
+
+    return _counted(column, count)
+
+
+def _counted(column: str, count: Callable[[Ragged], np.ndarray]) -> Column:
+    """A text column's counts, from a function that gives one for each text of a block."""
+
+    def count_blocks(texts: pa.Array) -> pa.Array:
         counts = np.zeros(len(texts), np.int64)
         for first, block in _byte_blocks(texts):
-            earlier = np.searchsorted(np.flatnonzero(_word_edges(block)[0]), block.offsets)
-            counts[first : first + len(earlier) - 1] = np.diff(earlier)
+            counts[first : first + len(block.offsets) - 1] = count(block)
         return pa.array(counts)
 
-    return F.arrow_udf(count, "long")(utf8(column))
+    return F.arrow_udf(count_blocks, "long")(utf8(column))
 
 
 def tokens(texts: Ragged) -> Ragged:
