@@ -1,9 +1,11 @@
 import random
 
+import pytest
+
 from tests.llm.corpus import with_clashing_columns
 from tests.support import bag, table
 from worthbook.llm.quotations import thread_conversations
-from worthbook.llm.reply_order import with_reply_order
+from worthbook.llm.reply_order import SHORT_THREAD, with_reply_order
 
 MESSAGES = "conv_id long, turn long, role string, text string"
 # These chat turns are made up for the test.
@@ -44,7 +46,8 @@ def test_replies_follow_what_they_quote(spark):
     )
 
 
-def test_reply_order_equals_a_recursive_walk(spark, as_if_large):
+@pytest.mark.parametrize("short_thread", [0, 5, SHORT_THREAD])
+def test_reply_order_equals_a_recursive_walk(spark, as_if_large, short_thread):
     draws = random.Random(3)
     threads = [[None] + [draws.randint(1, n) for n in range(1, size)] for size in range(1, 10)]
     threads += [[None] + [1] * 8, [None, *range(1, 8), 1], [None, *range(1, 30)]]
@@ -58,7 +61,8 @@ def test_reply_order_equals_a_recursive_walk(spark, as_if_large):
     rows = [
         (t, n, parent) for t, parents in enumerate(threads) for n, parent in enumerate(parents, 1)
     ]
-    ordered = with_reply_order(table(spark, "thread long, number long, parent long", rows))
+    replies = table(spark, "thread long, number long, parent long", rows)
+    ordered = with_reply_order(replies, short_thread)
     assert bag(ordered.select("thread", "position", "number", "depth")) == bag(
         (thread, position, *visit)
         for thread, parents in enumerate(threads)

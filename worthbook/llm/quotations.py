@@ -23,7 +23,6 @@ from worthbook.llm.text import WHITE_SPACE
 from worthbook.plans.fence import computed_once
 from worthbook.plans.joins import join_skewed
 from worthbook.plans.ordered import ordered_groups
-from worthbook.plans.workspace import checkpoint
 
 _QUOTE_MARKS = r"^[> \t]*"
 _ATTRIBUTION = r"(wrote|writes|said|schrieb|a écrit ?|escribió):$"
@@ -37,14 +36,13 @@ def thread_conversations(messages: DataFrame) -> DataFrame:
     ``linked_by_quote``, and its ``quoted_lines`` and deepest ``quote_level``.
     """
     parsed = stored(_parsed(messages), "messages")
-    numbered = checkpoint(_numbered(parsed))
+    numbered = stored(_numbered(parsed), "numbered-messages")
     passages = parsed.select("serial", "passages").join(numbered, "serial")
     previous = F.nullif(F.col("number") - 1, F.lit(0))
-    replies = checkpoint(
-        numbered.join(_quoted_parents(passages), ["thread", "number"], "left").withColumns(
-            {"parent": F.coalesce("parent", previous), "linked_by_quote": F.isnotnull("parent")}
-        )
+    linked = numbered.join(_quoted_parents(passages), ["thread", "number"], "left").withColumns(
+        {"parent": F.coalesce("parent", previous), "linked_by_quote": F.isnotnull("parent")}
     )
+    replies = stored(linked, "replies")
     turns = replies.select(
         "thread", F.col("number").alias("parent"), F.col("turn").alias("answered")
     )
@@ -122,9 +120,8 @@ def _hashed(level: Column, normal: Column) -> Column:
 
 def _numbered(parsed: DataFrame) -> DataFrame:
     """One ``serial`` for each distinct message, with its ``number`` in its thread, from 1."""
-    distinct = checkpoint(
-        parsed.groupBy("thread", "turn", "role", "text_hash").agg(F.min("serial").alias("serial"))
-    )
+    copies = parsed.groupBy("thread", "turn", "role", "text_hash")
+    distinct = stored(copies.agg(F.min("serial").alias("serial")), "distinct-messages")
     order = [F.asc_nulls_last("turn"), F.asc_nulls_last("role"), "text_hash"]
     counted = ordered_groups(distinct, ["thread"], order).with_sums(distinct, messages=F.lit(1))
     return counted.select("serial", "thread", "turn", F.col("running_messages").alias("number"))

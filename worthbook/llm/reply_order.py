@@ -1,25 +1,59 @@
-"""Depth-first order in reply trees of any size and depth, by ranking their Euler tours.
+"""Depth-first order in reply trees of any size and depth.
 
-A tour enters a message, visits its replies oldest first, and leaves it. Each step knows the step
-before it, and pointer doubling adds up what lies before each step in a logarithmic number of
-joins. No step has two successors, so no key is hot, and no thread is ever held in one task.
+A short thread is gathered into one row, where the paths from its root to its messages are sorted.
+A long one gets the same order from its Euler tour, which enters a message, visits its replies
+oldest first, and leaves it. Each step knows the step before it, and pointer doubling adds up what
+lies before each step in a logarithmic number of joins. No step has two successors, so no key is
+hot, and a long thread is never held in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from worthbook.plans.joins import join_skewed
+from worthbook.plans.joins import broadcast_if_small, join_skewed
 from worthbook.plans.ordered import ordered_groups
 from worthbook.plans.workspace import checkpoint
 
+# The most messages that are ever gathered into one row.
+SHORT_THREAD = 256
 
-def with_reply_order(replies: DataFrame) -> DataFrame:
+
+def with_reply_order(replies: DataFrame, short_thread: int = SHORT_THREAD) -> DataFrame:
     """Add ``position`` and ``depth``, both from 0, given ``thread``, ``number`` and ``parent``.
 
     Numbers run from 1 in each thread, and all messages but the first have a lower one as parent.
     """
+    # Every long thread, and no other, has exactly one message with this number.
+    long_threads = broadcast_if_small(
+        replies.where(F.col("number") == short_thread + 1).select("thread")
+    )
+    short = join_skewed(replies, long_threads, "thread", how="anti")
+    long = join_skewed(replies, long_threads, "thread", how="semi")
+    return _ordered_by_paths(short).unionByName(_ordered_by_tour(long))
+
+
+def _ordered_by_paths(replies: DataFrame) -> DataFrame:
+    def with_path(paths: Column, message: Column) -> Column:
+        above = F.coalesce(F.get(paths, (message["parent"] - 1).cast("int")), F.array())
+        return F.array_append(paths, F.array_append(above, message["number"].cast("int")))
+
+    message = F.struct("number", *replies.drop("thread", "number").columns)
+    threads = replies.groupBy("thread").agg(F.sort_array(F.collect_list(message)).alias("messages"))
+    paths = F.aggregate("messages", F.array().cast("array<array<int>>"), with_path)
+
+    def placed(path: Column, position: Column) -> Column:
+        return (
+            F.element_at("messages", F.element_at(path, -1))
+            .withField("position", position.cast("long"))
+            .withField("depth", F.size(path).cast("long") - 1)
+        )
+
+    return threads.select("thread", F.inline(F.transform(F.sort_array(paths), placed)))
+
+
+def _ordered_by_tour(replies: DataFrame) -> DataFrame:
     number = F.col("number")
     shapes = replies.groupBy("thread").agg(
         F.max(number).alias("size"), F.bool_or(F.col("parent") != number - 1).alias("branches")
@@ -73,11 +107,8 @@ def _ranked(tour: DataFrame, largest: int) -> DataFrame:
 
 def _doubled(tour: DataFrame) -> DataFrame:
     """Every step takes over the sums of the step that it points to, and points on from there."""
-    earlier = tour.select(
-        "thread", F.col("step").alias("target"), F.struct(
-            "before", "entered", "descent"
-        ).alias("to")
-    )
+    handed_over = F.struct("before", "entered", "descent").alias("to")
+    earlier = tour.select("thread", F.col("step").alias("target"), handed_over)
     is_summed = F.isnull("before")
     # A summed step looks itself up, since a null key would gather all of them in one task.
     joined = tour.withColumn("target", F.coalesce("before", "step")).join(
