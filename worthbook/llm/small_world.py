@@ -14,6 +14,10 @@ import numpy as np
 
 _SEARCHES_AT_ONCE = 512
 _EXPANDED_PER_STEP = 4
+# Vectors are gathered in pieces of this size, which stay in the processor's cache.
+_CACHED_COMPONENTS = 1 << 15
+# The lowest bit of a beam's entry, and the entry for the node -1, which sorts last.
+_EXPANDED, _NO_ENTRY = 1, np.iinfo(np.int64).max
 
 
 def draw_levels(count: int, links: int, seed: int) -> np.ndarray:
@@ -30,7 +34,7 @@ def build(units: np.ndarray, levels: np.ndarray, links: int, beam: int) -> list[
     done = 1
     while done < len(units):
         new = np.arange(done, min(len(units), done + min(done // 4 + 1, _SEARCHES_AT_ONCE)))
-        for layer, found, _ in _descend(units, layers, units[new], beam, levels[done]):
+        for layer, found in _descend(units, layers, units[new], beam, levels[done]):
             members = new[new < len(layer)]
             if len(members):
                 _insert(units, layer, members, found[: len(members)], links)
@@ -45,60 +49,82 @@ def search(
     found = np.empty((len(queries), beam), np.int32)
     for first in range(0, len(queries), _SEARCHES_AT_ONCE):
         chunk = slice(first, first + _SEARCHES_AT_ONCE)
-        *_, (_, found[chunk], _) = _descend(units, layers, queries[chunk], beam, wide_from=0)
+        *_, (_, found[chunk]) = _descend(units, layers, queries[chunk], beam, wide_from=0)
     return found
 
 
 def _descend(
     units: np.ndarray, layers: list[np.ndarray], queries: np.ndarray, beam: int, wide_from: int
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Each layer from the top with the nodes found in it: greedily at first, then with a beam."""
-    found, nearness = np.zeros((len(queries), 1), np.int32), queries @ units[:1].T
+    entries = _entries(units, queries, np.zeros((len(queries), 1), np.int32))
     for level in reversed(range(len(layers))):
         width = beam if level <= wide_from else 1
-        found, nearness = _search_layer(units, layers[level], queries, found, nearness, width)
-        yield layers[level], found, nearness
+        entries = _search_layer(units, layers[level], queries, entries, width)
+        yield layers[level], _nodes(entries)
 
 
 def _search_layer(
-    units: np.ndarray,
-    layer: np.ndarray,
-    queries: np.ndarray,
-    found: np.ndarray,
-    nearness: np.ndarray,
-    width: int,
-) -> tuple[np.ndarray, np.ndarray]:
-    """Best-first search from the given nodes, until the ``width`` best have all been expanded."""
-    padding = [(0, 0), (0, width - found.shape[1])]
-    found = np.pad(found, padding, constant_values=-1)
-    nearness = np.pad(nearness, padding, constant_values=-np.inf)
-    is_open = found >= 0
+    units: np.ndarray, layer: np.ndarray, queries: np.ndarray, entries: np.ndarray, width: int
+) -> np.ndarray:
+    """Best-first search from the given entries, until the ``width`` best have all been expanded."""
+    entries = np.pad(entries, [(0, 0), (0, width - entries.shape[1])], constant_values=_NO_ENTRY)
     # The extra column is where -1 points.
     visited = np.zeros((len(queries), len(layer) + 1), bool)
     visited[:, -1] = True
-    np.put_along_axis(visited, found, True, axis=1)
-    while len(active := np.flatnonzero(is_open.any(axis=1))):
-        reached = []
+    np.put_along_axis(visited, _nodes(entries), True, axis=1)
+    active = np.arange(len(queries))
+    while len(active):
+        beams, rows, reached = entries[active], np.arange(len(active)), []
+        is_open = beams & _EXPANDED == 0
         for _ in range(min(width, _EXPANDED_PER_STEP)):
-            best = is_open[active].argmax(axis=1)
-            is_open[active, best] = False
-            neighbours = layer[found[active, best]]
-            reached.append(np.where(visited[active[:, None], neighbours], -1, neighbours))
-            visited[active[:, None], neighbours] = True
-        fresh = np.hstack(reached)
-        pooled = np.hstack([nearness[active], _nearness(units, queries[active], fresh)])
-        order = _nearest_first(pooled, width)
-        nearness[active] = np.take_along_axis(pooled, order, axis=1)
-        found[active] = np.take_along_axis(np.hstack([found[active], fresh]), order, axis=1)
-        is_open[active] = np.take_along_axis(
-            np.hstack([is_open[active], fresh >= 0]), order, axis=1
-        )
-    return found, nearness
+            best = rows, is_open.argmax(axis=1)
+            is_open[best] = False
+            beams[best] |= _EXPANDED
+            neighbours = layer.take(_nodes(beams[best]), axis=0)
+            cells = active[:, None] * visited.shape[1] + neighbours
+            reached.append(np.where(visited.take(cells), -1, neighbours))
+            visited.put(cells, True)
+        fresh = _entries(units, queries[active], np.hstack(reached))
+        entries[active] = beams = np.sort(np.hstack([beams, fresh]), axis=1)[:, :width]
+        active = active[(beams & _EXPANDED == 0).any(axis=1)]
+    return np.where(entries == _NO_ENTRY, entries, entries ^ _EXPANDED)
+
+
+def _entries(units: np.ndarray, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    """Each node as one number that sorts by its distance from the query of its row.
+
+    The high half is the distance, whose bits sort like its value, and the low half twice the node.
+    """
+    places, cosines = _cosines(units, queries, nodes)
+    distances = np.maximum(1 - cosines, 0).view(np.int32).astype(np.int64)
+    entries = np.full(nodes.shape, _NO_ENTRY)
+    entries.put(places, distances << 32 | nodes.take(places) << 1)
+    return entries
+
+
+def _nodes(entries: np.ndarray) -> np.ndarray:
+    return entries.astype(np.int32) >> 1
 
 
 def _nearness(units: np.ndarray, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
     """The cosine of each query with each node in its row, and minus infinity for -1."""
-    return np.where(nodes >= 0, (units[nodes] @ queries[:, :, None])[:, :, 0], -np.inf)
+    nearness = np.full(nodes.shape, -np.inf, np.float32)
+    nearness.put(*_cosines(units, queries, nodes))
+    return nearness
+
+
+def _cosines(
+    units: np.ndarray, queries: np.ndarray, nodes: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The flat places in ``nodes`` that are not -1, and their cosines with their rows' queries."""
+    places = np.flatnonzero(nodes >= 0)
+    own, rows = nodes.take(places), places // nodes.shape[1]
+    cosines, step = np.empty(len(places), np.float32), _CACHED_COMPONENTS // units.shape[1] + 1
+    for first in range(0, len(places), step):
+        part = slice(first, first + step)
+        np.vecdot(units.take(own[part], 0), queries.take(rows[part], 0), out=cosines[part])
+    return places, cosines
 
 
 def _nearest_first(nearness: np.ndarray, count: int) -> np.ndarray:
