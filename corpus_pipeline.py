@@ -22,8 +22,8 @@ from worthbook.llm.rows import stored
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a language model of the trusted ones rejects.
 
-    Null and blank texts go. A null language has its own limit, a document at the limit stays, and
-    repeated rows stay or go together.
+    Null and blank texts go, and so do runs of one word. A null language has its own limits, a
+    document at a limit stays, and repeated rows stay or go together.
     """
     return quality.drop_low_quality(docs, read_corpus_table(spark, sf_dir, "labels"))
 

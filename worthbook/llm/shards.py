@@ -36,8 +36,6 @@ Arrays = Sequence[np.ndarray]
 ShardWork = Callable[[int, Iterator[Arrays]], Iterable[pa.RecordBatch]]
 
 _ROWS_BEFORE_FOLDING = 1 << 20
-# Partial scores are multiples of this step, so that their sum does not depend on their order.
-_SCORE_STEP = 2.0**-32
 
 
 def pack(*arrays: np.ndarray) -> bytes:
