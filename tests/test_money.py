@@ -13,6 +13,7 @@ from worthbook import Rates, Terms, client_report, revalued_holdings
 from worthbook.analytics import returns
 from worthbook.analytics.composition import largest_holdings
 from worthbook.analytics.scenarios import rate_scenarios
+from worthbook.analytics.totals import daily_book_value
 from worthbook.functions.money import as_written, sum_amounts, to_cents, to_double, to_money
 from worthbook.model import RATE_CONFIG_SCHEMA, UPDATE_SCHEMA
 from worthbook.streaming.notices import value_jumps
@@ -115,6 +116,14 @@ def test_an_amount_out_of_range_fails_only_if_it_counts(spark, either_ansi_mode)
     assert client_report(without_owner, Terms(TODAY)).collect() == [(1, None, None, 5, 5, 0, 0)]
 
 
+def test_a_running_total_out_of_range_fails(spark, either_ansi_mode):
+    days = [EARLIER + timedelta(offset) for offset in range(2)]
+    book = book_of(spark, [("Cars", 9e20, day) for day in days], [(day, 1) for day in days])
+    terms = Terms(days[-1], Rates(0, 0, 0))
+    with pytest.raises(Exception, match="cannot be held exactly"):
+        daily_book_value(book, EARLIER, terms).select("market_value").collect()
+
+
 def test_a_jump_is_judged_on_unrounded_values(spark, either_ansi_mode):
     pairs = [(100, 125.00004), (100, 125), (0.08, 0.1), (100, 125.00000000000001), (1, 1e300)]
     updates = [

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -129,6 +129,11 @@ def sum_money(money: Column | str) -> Column:
     return F.when(F.count(money) > 0, _or_failure(F.try_sum(money))).otherwise(0)
 
 
+def running_money(money: str, window: WindowSpec) -> Column:
+    """The sum of MONEY over a window, null if there is none."""
+    return F.when(F.count(money).over(window) > 0, _or_failure(F.try_sum(money).over(window)))
+
+
 def times(money: Column | str, factor: Column | Decimal | int) -> Column:
     """MONEY times a whole or decimal number."""
     if isinstance(money, str) and not isinstance(factor, Column):

@@ -15,7 +15,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from worthbook.functions.money import as_amounts, or_zero, times
+from worthbook.functions.money import MONEY, as_amounts, or_zero, running_money, times
 from worthbook.model import ASSET_CLASSES, RATED_CLASSES, STOCKS, Book, Terms
 from worthbook.operators.quotes import latest_price
 from worthbook.operators.weights import sum_bases, sum_per_client, valued_assets
@@ -57,7 +57,12 @@ def _class_sum(asset: str, measure: str, weight: str | None = None) -> Column:
 
 def running_sums(exposures: DataFrame, over_days: WindowSpec, *measures: str) -> DataFrame:
     """Turn what each day adds into what is held on it."""
-    return exposures.withColumns({name: F.sum(name).over(over_days) for name in measures})
+
+    def so_far(name: str) -> Column:
+        is_money = exposures.schema[name].dataType == MONEY
+        return running_money(name, over_days) if is_money else F.sum(name).over(over_days)
+
+    return exposures.withColumns({name: so_far(name) for name in measures})
 
 
 def _at_rates(measure: str, rates: SignedRates) -> Column:
