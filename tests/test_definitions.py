@@ -67,6 +67,7 @@ FLOATING_POINT = {
     "news_day_outcomes",
     "wealth_concentration",
     "savings_interest_accrual",
+    "time_weighted_return",
     "appraisal_backtest",
     "fit_class_rates",
 }
@@ -79,6 +80,8 @@ ON_EMPTY_TABLES = [
     "quote_calendar_gaps",
     "stock_shock_stress",
     "transfer_groups",
+    "realised_gains",
+    "time_weighted_return",
 ]
 ON_ODD_PRICES = [
     "portfolio_fluctuation",
@@ -89,6 +92,8 @@ ON_ODD_PRICES = [
     "portfolio_value_at_risk",
     "news_day_outcomes",
     "valuation_bridge",
+    "realised_gains",
+    "time_weighted_return",
 ]
 ON_MASS_COPIES = [
     "portfolio_fluctuation",
@@ -97,6 +102,8 @@ ON_MASS_COPIES = [
     "largest_holdings",
     "client_statements",
     "asset_version_history",
+    "realised_gains",
+    "time_weighted_return",
 ]
 CASES = [
     *product(DEFINED, ["sample", "odd"]),
@@ -182,6 +189,7 @@ def test_query_matches_its_definition(outcomes, name, tables):
         "news_day_outcomes",
         "asset_version_history",
         "ownership_transfers",
+        "realised_gains",
         "fit_class_rates",
     ],
 )

@@ -16,6 +16,8 @@ from worthbook.model import ASSET_CLASSES, OTHER, STOCKS, Rates
 
 # Doubles hold every whole number below this one, and powers of ten well beyond it.
 _EXACT_WHOLE_NUMBERS = 2**53
+# More days than lie between any two dates.
+_FOREVER = 2**40
 
 
 def asset_class(asset: Column) -> Column:
@@ -76,3 +78,19 @@ def factor_sign(asset: Column, days: Column, rates: Rates) -> Column:
         return F.signum((days - crossing) * math.copysign(1, rate))
 
     return by_class(asset, {name: sign(rate) for name, rate in rates.signed().items()})
+
+
+def positive_ages(asset: Column, basis: Column, rates: Rates) -> tuple[Column, Column]:
+    """The least and the greatest age at which ``rated_value`` is above zero; nulls if it never is."""
+
+    def ages(rate: Decimal) -> Column:
+        if not rate:
+            return F.when(basis > 0, F.lit([-_FOREVER, _FOREVER]))
+        zero_day = max(-_FOREVER, min(_FOREVER, -1 / Fraction(rate)))
+        trend = basis if rate > 0 else -basis
+        return F.when(trend > 0, F.lit([math.floor(zero_day) + 1, _FOREVER])).when(
+            trend < 0, F.lit([-_FOREVER, math.ceil(zero_day) - 1])
+        )
+
+    bounds = by_class(asset, {name: ages(rate) for name, rate in rates.signed().items()})
+    return bounds[0], bounds[1]

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from worthbook.history import backtest, movements, timeline
+from worthbook.history import backtest, movements, performance, timeline
 from worthbook.history.changelog import split_by_day
 from worthbook.history.stored import StoredRegister, StoredReport
 from worthbook.model import HALF_YEAR_END, YEAR_END
@@ -63,6 +63,18 @@ def ownership_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     return movements.ownership_transfers(*read_tables(spark, data_dir, "assets", "asset_updates"))
 
 
+def realised_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gain or loss on every asset that left a client, which the report no longer shows."""
+    tables = read_tables(spark, data_dir, "assets", "asset_updates", "stocks")
+    return performance.realised_gains(*tables, HALF_YEAR_END.rates)
+
+
+def time_weighted_return(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each client's growth over the half year, free of assets that came, left or changed hands."""
+    tables = read_tables(spark, data_dir, "assets", "asset_updates", "stocks")
+    return performance.time_weighted_returns(*tables, YEAR_END.as_of, HALF_YEAR_END)
+
+
 def appraisal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default daily rates, tested against the values that later appraisals found."""
     updates = read_table(spark, data_dir, "asset_updates")

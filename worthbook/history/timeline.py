@@ -8,9 +8,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from worthbook.history.changelog import LOG_ORDER
+from worthbook.history.changelog import LOG_ORDER, opening_register
 from worthbook.model import ASSET_FIELDS
-from worthbook.plans.ordered import ordered_groups
+from worthbook.plans.ordered import first_per_group, ordered_groups
 
 
 def version_history(updates: DataFrame) -> DataFrame:
@@ -41,6 +41,39 @@ def version_history(updates: DataFrame) -> DataFrame:
     )
 
 
+def day_end_states(
+    assets: DataFrame, updates: DataFrame, first_day: date, last_day: date
+) -> DataFrame:
+    """The ``state`` of each asset at the end of the days ``since`` to ``until`` of a period.
+
+    Days count from 0 on ``first_day``. ``previous`` is the state that this one replaced. Either is
+    null while the asset is not in the register.
+    """
+    days, state = (last_day - first_day).days + 1, F.struct(*ASSET_FIELDS)
+    since = F.greatest(F.datediff(F.col("changed_at").cast("date"), F.lit(first_day)), F.lit(0))
+    in_period = updates.withColumn("since", since).where(F.col("since") < days)
+    lasting = first_per_group(in_period, ["asset_id", "since"], [*map(F.desc, LOG_ORDER)])
+    change = F.struct("since", F.when(~F.col("removed"), state).alias("state"))
+    # The list has at most one entry per day, however often the asset changed.
+    changes = lasting.groupBy("asset_id").agg(F.sort_array(F.collect_list(change)).alias("changes"))
+    opening = opening_register(assets).select("asset_id", state.alias("state"))
+    history = F.concat(
+        F.array(F.struct(F.lit(0).alias("since"), "state")), F.coalesce("changes", F.array())
+    )
+    return (
+        opening.join(changes, "asset_id", "full")
+        .select("asset_id", history.alias("history"))
+        .select("*", F.posexplode("history").alias("place", "entry"))
+        .selectExpr(
+            "asset_id",
+            "entry.*",
+            f"coalesce(get(history, place + 1).since, {days}) - 1 AS until",
+            "get(history, place - 1).state AS previous",
+        )
+        .where("since <= until")
+    )
+
+
 def late_restatements(updates: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
     """At each cutoff, the assets whose last update had not arrived, and what was known instead.
 

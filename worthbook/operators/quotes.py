@@ -56,6 +56,16 @@ def carried_forward(stocks: DataFrame, column: str, through: date | None = None)
     return spans.select(F.explode(F.sequence("quote_date", "until")).alias("day"), column)
 
 
+def with_prices_on(rows: DataFrame, stocks: DataFrame, /, **days: Column) -> DataFrame:
+    """Add, under each name, the price that holds on that day as MONEY; null if there is none."""
+    prices = F.broadcast(carried_forward(stocks, "stock_price").select("day", to_money(PRICE)))
+    newest = highest_per_date(stocks, "stock_price").agg(F.max("quote_date")).scalar()
+    for name, day in days.items():
+        dated = rows.withColumn("_day", F.when(day.isNotNull(), F.least(day, newest)))
+        rows = dated.join(prices.toDF("_day", name), "_day", "left").drop("_day")
+    return rows
+
+
 def price_history(stocks: DataFrame, first_day: date, last_day: date) -> list[Decimal | None]:
     """The price that holds on each day of a period. At most one row per day is fetched."""
     if last_day < first_day:
