@@ -16,23 +16,24 @@ import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import combinations, islice, repeat
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from worthbook.llm.rows import id_order, row_key, with_copies
 from worthbook.llm.shards import gathered
-from worthbook.llm.text import utf8
+from worthbook.llm.shingles import shingle_hashes
+from worthbook.llm.text import Ragged, lower_case, per_text
 from worthbook.plans.components import connected_components
 from worthbook.plans.joins import broadcast_if_small, join_skewed
 from worthbook.plans.workspace import checkpoint
 
 HASH_SEED = 42
-_SHINGLES_AT_ONCE = 1 << 15
+_VOTES_PER_BYTE = 255
+_LOWEST_BITS = 0x0101010101010101
 _LINKS_PER_TASK = 500_000
 
 
@@ -58,21 +59,26 @@ class SimHash:
 def fingerprint(column: str, shingle_words: int) -> Column:
     """The bits set in over half of the XXH64 hashes of a text's lower-cased word shingles."""
 
-    def of_text(text: bytes) -> bytes:
-        words = text.lower().split()
-        width = min(shingle_words, len(words))
-        shingles = map(b" ".join, zip(*[islice(words, skip, None) for skip in range(width)]))
-        hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), np.uint64)
-        ones = np.zeros(64, np.int64)
-        for first in range(0, len(hashes), _SHINGLES_AT_ONCE):
-            bits = np.unpackbits(hashes[first : first + _SHINGLES_AT_ONCE].view(np.uint8))
-            ones += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
-        return np.packbits(2 * ones > len(hashes)).tobytes()
-
-    def of_texts(texts: pa.Array) -> pa.Array:
-        return pa.array(np.frombuffer(b"".join(of_text(text.as_py()) for text in texts), np.int64))
-
-    return F.arrow_udf(of_texts, "long")(utf8(column))
+    def of_block(texts: Ragged) -> np.ndarray:
+        return _majority_bits(shingle_hashes(lower_case(texts), shingle_words, HASH_SEED))
+
+    return per_text(column, of_block)
+
+
+def _majority_bits(hashes: Ragged) -> np.ndarray:
+    """For each sequence, the bits set in over half of its hashes.
+
+    Within a short run, eight bits are counted at once, each in its own byte of one sum.
+    """
+    values, offsets = hashes
+    bounds = np.union1d(offsets, np.arange(0, len(values), _VOTES_PER_BYTE))
+    sums = [np.add.reduceat(values >> bit & _LOWEST_BITS, bounds[:-1]) for bit in range(8)]
+    votes = np.stack([each.view(np.uint8) for each in sums], axis=1).reshape(-1, 64)
+    counts = np.diff(offsets)
+    voting, prints = np.flatnonzero(counts), np.zeros(len(counts), np.int64)
+    ones = np.add.reduceat(votes, np.searchsorted(bounds, offsets[voting]), dtype=np.int64)
+    prints[voting] = np.packbits(2 * ones > counts[voting, None], bitorder="little").view(np.int64)
+    return prints
 
 
 def near_duplicate_groups(documents: DataFrame, method: SimHash = SimHash()) -> DataFrame:

@@ -84,9 +84,22 @@ def run_edges(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return inside & ~joined[:-1], inside & ~joined[1:]
 
 
+def _in_word(data: np.ndarray) -> np.ndarray:
+    return (data != 0x20) & (data - np.uint8(0x09) > 0x0D - 0x09)
+
+
 def _word_edges(texts: Ragged) -> tuple[np.ndarray, np.ndarray]:
-    in_word = (texts.values != 0x20) & (texts.values - np.uint8(0x09) > 0x0D - 0x09)
-    return run_edges(in_word, texts.offsets)
+    return run_edges(_in_word(texts.values), texts.offsets)
+
+
+def spaced_words(texts: Ragged) -> tuple[Ragged, np.ndarray]:
+    """All words, each followed by one space, and how many come before each of the texts' offsets."""
+    starts, lasts = map(np.flatnonzero, _word_edges(texts))
+    offsets = np.append(0, np.cumsum(lasts - starts + 2))
+    spaced, is_letter = np.full(offsets[-1], 0x20, np.uint8), np.ones(offsets[-1], bool)
+    is_letter[offsets[1:] - 1] = False
+    spaced[is_letter] = texts.values[_in_word(texts.values)]
+    return Ragged(spaced, offsets), np.searchsorted(starts, texts.offsets)
 
 
 def word_count(column: str) -> Column:
@@ -95,7 +108,7 @@ def word_count(column: str) -> Column:
     def count(texts: Ragged) -> np.ndarray:
         return np.diff(np.searchsorted(np.flatnonzero(_word_edges(texts)[0]), texts.offsets))
 
-    return _counted(column, count)
+    return per_text(column, count)
 
 
 def echo_count(column: str) -> Column:
@@ -106,19 +119,19 @@ def echo_count(column: str) -> Column:
         echoes = np.flatnonzero((words[:-1] == words[1:]) & (words[:-1] != END))
         return np.diff(np.searchsorted(echoes, offsets))
 
-    return _counted(column, count)
+    return per_text(column, count)
 
 
-def _counted(column: str, count: Callable[[Ragged], np.ndarray]) -> Column:
-    """A text column's counts, from a function that gives one for each text of a block."""
+def per_text(column: str, measure: Callable[[Ragged], np.ndarray]) -> Column:
+    """A 64-bit number for each text of a column, from a function that gives those of a block."""
 
-    def count_blocks(texts: pa.Array) -> pa.Array:
-        counts = np.zeros(len(texts), np.int64)
+    def measure_blocks(texts: pa.Array) -> pa.Array:
+        numbers = np.zeros(len(texts), np.int64)
         for first, block in _byte_blocks(texts):
-            counts[first : first + len(block.offsets) - 1] = count(block)
-        return pa.array(counts)
+            numbers[first : first + len(block.offsets) - 1] = measure(block)
+        return pa.array(numbers)
 
-    return F.arrow_udf(count_blocks, "long")(utf8(column))
+    return F.arrow_udf(measure_blocks, "long")(utf8(column))
 
 
 def tokens(texts: Ragged) -> Ragged:
