@@ -93,7 +93,7 @@ def _word_edges(texts: Ragged) -> tuple[np.ndarray, np.ndarray]:
 
 
 def spaced_words(texts: Ragged) -> tuple[Ragged, np.ndarray]:
-    """All words, each followed by one space, and how many come before each of the texts' offsets."""
+    """All words, each followed by one space, and how many precede each of the texts' offsets."""
     starts, lasts = map(np.flatnonzero, _word_edges(texts))
     offsets = np.append(0, np.cumsum(lasts - starts + 2))
     spaced, is_letter = np.full(offsets[-1], 0x20, np.uint8), np.ones(offsets[-1], bool)
