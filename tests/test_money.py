@@ -13,7 +13,8 @@ from worthbook import Rates, Terms, client_report, revalued_holdings
 from worthbook.analytics import returns
 from worthbook.analytics.composition import largest_holdings
 from worthbook.analytics.scenarios import rate_scenarios
-from worthbook.analytics.totals import daily_book_value
+from worthbook.analytics.statements import statement_pages
+from worthbook.analytics.totals import daily_book_value, news_day_outcomes
 from worthbook.functions.money import as_written, sum_amounts, to_cents, to_double, to_money
 from worthbook.model import RATE_CONFIG_SCHEMA, UPDATE_SCHEMA
 from worthbook.streaming.notices import value_jumps
@@ -124,6 +125,17 @@ def test_a_running_total_out_of_range_fails(spark, either_ansi_mode):
         daily_book_value(book, EARLIER, terms).select("market_value").collect()
 
 
+def test_statements_and_news_totals_out_of_range_fail(spark, either_ansi_mode):
+    days = [LAST_YEAR + timedelta(offset) for offset in range(12)]
+    prices = [*[(day, 1) for day in days], (TODAY, 9e20)]
+    book = book_of(spark, [("Stocks", None, day) for day in days], prices)
+    one_owner = book._replace(assets=book.assets.withColumn("client_id", F.lit(1)))
+    with pytest.raises(Exception, match="cannot be held exactly"):
+        statement_pages(one_owner, Terms(TODAY), page_size=1).collect()
+    with pytest.raises(Exception, match="cannot be held exactly"):
+        news_day_outcomes(book, TODAY).collect()
+
+
 def test_a_jump_is_judged_on_unrounded_values(spark, either_ansi_mode):
     pairs = [(100, 125.00004), (100, 125), (0.08, 0.1), (100, 125.00000000000001), (1, 1e300)]
     updates = [

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from worthbook.functions.money import as_amounts
+from worthbook.functions.money import as_amounts, in_range, sum_money
 from worthbook.model import Book, Terms
 from worthbook.operators.holdings import valued_holdings
 from worthbook.plans.ordered import SlicedGroups
@@ -39,12 +39,13 @@ def statement_pages(book: Book, terms: Terms, page_size: int = PAGE_SIZE) -> Dat
 
     carried_over = F.max_by("running_value", "running_lines")
     return (
-        SlicedGroups(["client_id"], order)
+        SlicedGroups(["client_id"], order, add_up=F.try_sum)
         .with_sums(held, lines=F.lit(1), value=value)
+        .transform(in_range)
         .withColumns({"page_no": page_of("running_lines"), "page_count": page_of("total_lines")})
         .groupBy(*PAGE_HEADING)
         .agg(
-            *as_amounts(page_value=F.sum(value), running_value=carried_over),
+            *as_amounts(page_value=sum_money(value), running_value=carried_over),
             F.sort_array(F.collect_list(line)).alias("holdings"),
         )
     )

@@ -122,6 +122,7 @@ def news_day_outcomes(book: Book, as_of: date) -> DataFrame:
 
     units, basis, latest = F.col("units"), F.col("basis"), F.col("latest")
     gain = 100 * (to_double(latest) / to_double(basis) - 1)
+    change = F.when(F.count(latest) > 0, sum_money(times(latest - basis, units)))
     # Returns are monotone in the basis, so the middle bases have the middle returns.
     return (
         mark_middles(quoted.where(basis > 0), ["news"], "basis", "units")
@@ -131,7 +132,7 @@ def news_day_outcomes(book: Book, as_of: date) -> DataFrame:
             F.sum(units).alias("holdings"),
             F.count_distinct("date_market_value").alias("quote_days"),
             or_zero(F.sum(F.when(basis < latest, units))).alias("winners"),
-            *as_amounts(value_change=F.sum(times(latest - basis, units))),
+            *as_amounts(value_change=change),
             (F.sum(gain * units) / F.sum(units)).alias("mean_return"),
             F.avg(F.when(F.col("is_middle"), gain)).alias("median_return"),
         )

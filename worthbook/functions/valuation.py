@@ -81,7 +81,7 @@ def factor_sign(asset: Column, days: Column, rates: Rates) -> Column:
 
 
 def positive_ages(asset: Column, basis: Column, rates: Rates) -> tuple[Column, Column]:
-    """The least and the greatest age at which ``rated_value`` is above zero; nulls if it never is."""
+    """The least and greatest age at which ``rated_value`` is positive; nulls if it never is."""
 
     def ages(rate: Decimal) -> Column:
         if not rate:

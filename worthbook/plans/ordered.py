@@ -75,11 +75,13 @@ class SlicedGroups:
     """The methods of ``WholeGroups`` for groups that may be too large for a task.
 
     With no keys, the whole table is one group. To look at neighbouring rows, ``order`` must be
-    plain column names; sums take any sort order.
+    plain column names; sums take any sort order. A caller that checks the range of its running
+    sums itself can have them made by ``try_sum``.
     """
 
     keys: Sequence[str]
     order: Order
+    add_up: Callable[[Column | str], Column] = F.sum
 
     def with_previous(self, rows: DataFrame, *columns: str) -> DataFrame:
         lent = self._lend_edge_rows(self._slice(rows), F.max_by, F.lead)
@@ -93,7 +95,7 @@ class SlicedGroups:
         expected = WholeGroups(self.keys, self.order).with_sums(rows, **terms).schema
         sliced, piece = self._slice(rows), ["_slice", *self.keys]
         piece_sums = sliced.groupBy(*piece).agg(
-            *[F.sum(term).alias(name) for name, term in terms.items()]
+            *[self.add_up(term).alias(name) for name, term in terms.items()]
         )
         # A group has at most one row per slice here.
         pieces = Window.partitionBy(*self.keys).orderBy("_slice")
@@ -101,8 +103,8 @@ class SlicedGroups:
         whole = pieces.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         openings = piece_sums.select(
             *piece,
-            *[F.sum(name).over(earlier).alias(f"running_{name}") for name in terms],
-            *[F.sum(name).over(whole).alias(f"total_{name}") for name in terms],
+            *[self.add_up(name).over(earlier).alias(f"running_{name}") for name in terms],
+            *[self.add_up(name).over(whole).alias(f"total_{name}") for name in terms],
         )
         # A group's piece of each slice opens with a row that carries the sums of earlier pieces.
         entries = sliced.withColumns({f"running_{name}": term for name, term in terms.items()})
@@ -112,7 +114,7 @@ class SlicedGroups:
             .rowsBetween(Window.unboundedPreceding, Window.currentRow)
         )
         summed = _with_lent_rows(entries, openings).withColumns(
-            {f"running_{name}": F.sum(f"running_{name}").over(so_far) for name in terms}
+            {f"running_{name}": self.add_up(f"running_{name}").over(so_far) for name in terms}
             | {f"total_{name}": F.first(f"total_{name}").over(so_far) for name in terms}
         )
         return _own_rows(summed).select(*[F.col(c.name).cast(c.dataType) for c in expected])
