@@ -6,7 +6,8 @@ from collections import Counter, defaultdict
 import pytest
 
 from tests.llm.corpus import documents, nulls_last, odd_texts
-from worthbook.llm import queries
+from worthbook.llm import queries, sieve
+from worthbook.llm.shards import unpack
 from worthbook.llm.suffix_tree import (
     MIXTURE_WEIGHTS,
     TreeSettings,
@@ -14,7 +15,7 @@ from worthbook.llm.suffix_tree import (
     score_documents,
 )
 
-SETTINGS = TreeSettings(max_depth=3, min_share=0.004, min_count=5, shard_tokens=2500)
+SETTINGS = TreeSettings(max_depth=3, min_count=5, shard_tokens=2500)
 
 
 def tokens(text):
@@ -39,9 +40,7 @@ class PlainTree:
                 self.counts[context][word] += 1
         self.totals = {context: after.total() for context, after in self.counts.items()}
         for context in sorted(self.counts, key=len)[1:]:
-            if self.totals[context] >= max(
-                SETTINGS.min_count, SETTINGS.min_share * self.totals[()]
-            ):
+            if self.totals[context] >= SETTINGS.min_count:
                 gain, weight = max(
                     (self.gain(context, weight), weight) for weight in MIXTURE_WEIGHTS
                 )
@@ -74,13 +73,20 @@ def sayings(seed):
     return " ".join(random.Random(seed).choices(parts, k=20))
 
 
-def test_sharded_scores_equal_those_of_a_plain_tree(spark, as_if_many_shards):
+def retained_weights(model):
+    in_branches = [unpack(row.payload)[1] for row in model.branches.tables.collect()]
+    return sorted(weight for own in (model.trunk.weights, *in_branches) for weight in own if weight)
+
+
+@pytest.mark.parametrize("slots", [sieve.MAX_SLOTS, 1])
+def test_sharded_scores_equal_those_of_a_plain_tree(spark, as_if_many_shards, monkeypatch, slots):
+    monkeypatch.setattr(sieve, "MAX_SLOTS", slots)
     training = [sayings(seed) for seed in range(150)] + [None, "a"]
     rows = odd_texts() + [(seed, sayings(seed)) for seed in range(1000, 1600)]
     model, plain = fit_suffix_tree(
         documents(spark, list(enumerate(training))), SETTINGS
     ), PlainTree(training)
-    assert sorted(model.tree.weights[model.tree.weights > 0]) == sorted(plain.weights.values())
+    assert retained_weights(model) == sorted(plain.weights.values())
     assert (b"red", b"big", b"old") in plain.weights and (b"a", b"b") not in plain.weights
     everything = [*plain.counts[()], "unknown"]
     assert sum(
@@ -99,6 +105,17 @@ def test_sharded_scores_equal_those_of_a_plain_tree(spark, as_if_many_shards):
     assert sorted(actual) == [(doc_id, pytest.approx(score)) for doc_id, score in sorted(expected)]
 
 
+def test_a_passage_is_learned_however_small_its_share_of_the_corpus(spark):
+    often, seldom = (" ".join(f"{letter}{n}" for n in range(20)) for letter in "pq")
+    least = TreeSettings().min_count
+    training = ["a b " * 25_000] * 40 + [often] * least + [seldom] * (least - 1)
+    model = fit_suffix_tree(documents(spark, list(enumerate(training))))
+    asked = documents(spark, [(0, often), (1, seldom)])
+    learned, too_rare = sorted(score_documents(asked, model).collect())
+    assert learned.base_score < -90 and learned.score > -2
+    assert too_rare.score < -90
+
+
 def test_held_out_texts_are_likelier_than_under_the_unigram_base(spark, tmp_path):
     rows = [(seed, sayings(seed)) for seed in range(300)] + [(300, None), (301, "É é")]
     held_out = {doc_id for doc_id, _ in rows if zlib.crc32(str(doc_id).encode()) % 7 == 2}

@@ -2,16 +2,20 @@
 
 It follows Ron, Singer and Tishby, "The Power of Amnesia" (1996):
 
-1. A context is a candidate if it precedes at least ``min_share`` of all tokens. So the tree has at
-   most ``2 * max_depth / min_share`` nodes however large the corpus is, and every task gets it.
-2. The words that follow each candidate are counted over the whole corpus. These counts grow with
-   it and are sharded by word.
+1. Every context that occurs ``min_count`` times is a candidate, however large the corpus is.
+2. The words that follow each candidate are counted over the whole corpus.
 3. A context's distribution is smoothed by mixing it with that of its next shorter suffix. The
    context is retained if the mixture diverges enough from the suffix's. The divergence is
    estimated leave-one-out, because the plain estimate is large for any context once most words
    are rare. The same estimate chooses the weight of the mixture.
 4. A token is scored in the state of the longest retained suffix of the words before it.
 
+The tree grows with the corpus, so it is kept in sharded tables. Its *trunk* is the few contexts
+that are too frequent for one shard; their counts are spread by the word that follows. Any other
+context lies in a *branch*: its shortest suffix outside the trunk, mostly its last word, with all
+that end in it. A branch is learned and kept whole in one shard, where tokens join it to find their
+state. Where the trunk ends has no bearing on the scores.
+
 The root is the add-one unigram distribution over all training words and one unknown word. Texts
 are lower-cased from A to Z, and each ends with an end token, which also stands for the start of a
 text in contexts. A null text is empty, and so has just that token. Null ids and repeated rows are
@@ -21,7 +25,7 @@ one. An empty table gives an empty result.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -45,11 +49,25 @@ from worthbook.llm.shards import (
     parcel_batch,
     summed,
     summed_stream,
+    unpack,
+)
+from worthbook.llm.sieve import Sieve
+from worthbook.llm.text import (
+    END,
+    GOLDEN,
+    Ragged,
+    lower_case,
+    mixed,
+    text_blocks,
+    tokens,
+    utf8,
+    word_count,
 )
-from worthbook.llm.text import END, GOLDEN, Ragged, lower_case, mixed, text_blocks, tokens, utf8
-from worthbook.llm.token_join import ShardedCounts, with_token_sums
+from worthbook.llm.token_join import Detour, ShardedCounts, with_token_sums
 
 _ROOT = 0
+# A shard has room for this many of the largest branches, which keeps the shards even.
+_BRANCHES_PER_SHARD = 16
 # The weights that a context's own counts may have against the distribution of its suffix.
 MIXTURE_WEIGHTS = (0.01, 0.03, 0.1, 0.2, 0.4, 0.6, 0.8, 0.95)
 
@@ -58,23 +76,22 @@ MIXTURE_WEIGHTS = (0.01, 0.03, 0.1, 0.2, 0.4, 0.6, 0.8, 0.95)
 class TreeSettings:
     """Which contexts are retained, and the training tokens that make one shard.
 
-    A context has up to ``max_depth`` words and must occur ``min_count`` times and before
-    ``min_share`` of all tokens. ``min_divergence`` is in nats per occurrence.
+    A context has up to ``max_depth`` words and must occur ``min_count`` times.
+    ``min_divergence`` is in nats per occurrence.
     """
 
     max_depth: int = 4
-    min_share: float = 2e-5
     min_count: int = 32
     min_divergence: float = 0.05
     shard_tokens: int = 4_000_000
 
     def __post_init__(self) -> None:
-        if self.max_depth < 0 or not 0 < self.min_share <= 1 or self.min_count < 2:
+        if self.max_depth < 0 or self.min_count < 2:
             raise ValueError(f"{self} is out of range")
 
 
-class Tree(NamedTuple):
-    """Candidate contexts by node number, shortest first. A retained one has a positive weight."""
+class Trunk(NamedTuple):
+    """The commonest contexts by node number, shortest first. Retained ones have a weight."""
 
     contexts: pd.Index
     parents: np.ndarray
@@ -83,18 +100,6 @@ class Tree(NamedTuple):
     weights: np.ndarray
     n_words: int
 
-    def deepest_nodes(self, words: Ragged) -> np.ndarray:
-        """For each token, the longest suffix of the tokens before it that is in the tree."""
-        nodes = np.full(len(words.values), _ROOT, np.int32)
-
-        def is_node(_: int, at: np.ndarray, contexts: np.ndarray, __: np.ndarray) -> np.ndarray:
-            found = self.contexts.get_indexer(contexts)
-            nodes[at[found >= 0]] = found[found >= 0]
-            return found >= 0
-
-        _lengthen_contexts(words, int(self.depths.max()), is_node)
-        return nodes
-
     def states(self) -> np.ndarray:
         """For each node, its longest suffix that is retained, or else the root."""
         states = np.arange(len(self.parents), dtype=np.int32)
@@ -107,32 +112,40 @@ class Tree(NamedTuple):
 
 
 class SuffixTreeModel(NamedTuple):
-    """The tree, and the counts of the words that follow its contexts."""
+    """The trunk with the counts of the words that follow it, and the branches.
 
-    tree: Tree
+    ``frequent`` passes the candidates of each depth, and ``retained`` the states in branches.
+    """
+
+    trunk: Trunk
     counts: ShardedCounts
+    branches: ShardedCounts
+    frequent: Sequence[Sieve]
+    retained: Sieve
     settings: TreeSettings
 
 
 def fit_suffix_tree(texts: DataFrame, settings: TreeSettings = TreeSettings()) -> SuffixTreeModel:
     """Learn from the column ``text`` of all rows."""
     texts = texts.select(utf8("text"))
-    tree = _candidates(texts, settings)
-    shards = max(1, -(-int(tree.totals[_ROOT]) // settings.shard_tokens))
-    tables = stored(_next_word_counts(texts, tree, shards), "next-word-counts")
-    sizes = tables.select("shard", "n_tokens", "n_words").toArrow().sort_by("shard").to_pandas()
-    totals = _sum_by_node(tables, tree, 1, lambda words, nodes, counts: (nodes, [counts]))[:, 0]
-    tree = tree._replace(totals=totals, n_words=int(sizes["n_words"].sum()))
-
-    is_frequent = totals >= max(settings.min_count, settings.min_share * totals[_ROOT])
-    for depth in range(1, int(tree.depths[is_frequent].max(initial=0)) + 1):
-        gains = _sum_by_node(tables, tree, len(MIXTURE_WEIGHTS), partial(_gains, tree, depth))
-        diverges = gains.max(axis=1) > settings.min_divergence * totals
-        retained = is_frequent & diverges & (tree.depths == depth)
-        best = np.take(MIXTURE_WEIGHTS, gains.argmax(axis=1))
-        tree = tree._replace(weights=np.where(retained, best, tree.weights))
-    counts = ShardedCounts(tables, sizes["n_tokens"].to_numpy(), texts.count())
-    return SuffixTreeModel(tree, counts, settings)
+    lengths = texts.select(word_count("text").alias("words"))
+    n_texts, n_tokens = lengths.agg(F.count("*"), F.sum(F.col("words") + 1)).first()
+    shards = max(1, -(-(n_tokens or 0) // settings.shard_tokens))
+    trunk, frequent = _candidates(texts, n_tokens or 0, shards, settings)
+    tables = stored(_next_word_counts(texts, trunk, frequent, shards), "next-word-counts")
+    trunk = trunk._replace(n_words=int(_by_shard(tables, "n_words").sum()))
+
+    for depth in range(1, int(trunk.depths.max()) + 1):
+        gains = _sum_by_node(tables, trunk, len(MIXTURE_WEIGHTS), partial(_gains, trunk, depth))
+        best = _best_weights(gains, trunk.totals, settings)
+        trunk = trunk._replace(weights=np.where(trunk.depths == depth, best, trunk.weights))
+    grown = stored(_branches(texts, tables, trunk, frequent, shards, settings), "branches")
+    retained = Sieve.of(grown.select(F.explode("states").alias("context")), "context")
+    counts, branches = (
+        ShardedCounts(own.select("shard", "payload"), _by_shard(own, "n_tokens"), n_texts)
+        for own in (tables, grown)
+    )
+    return SuffixTreeModel(trunk, counts, branches, frequent, retained, settings)
 
 
 def score_documents(documents: DataFrame, model: SuffixTreeModel) -> DataFrame:
@@ -140,25 +153,37 @@ def score_documents(documents: DataFrame, model: SuffixTreeModel) -> DataFrame:
 
     ``score`` is the tree's and ``base_score`` that of its root alone. Other columns are ignored.
     """
-    tree, state_of, shards = model.tree, model.tree.states(), len(model.counts.tokens)
+    trunk, frequent, retained = model.trunk, model.frequent, model.retained
+    state_of, shards = trunk.states(), len(model.counts.tokens)
 
-    def ask(texts: Ragged) -> tuple[Ragged, Arrays]:
+    def ask(of_branches: bool, texts: Ragged) -> tuple[Ragged, Arrays]:
         words = tokens(lower_case(texts))
-        states = state_of[tree.deepest_nodes(words)]
-        return Ragged(words.values % shards, words.offsets), [words.values, states]
+        nodes, paths = _paths(words, trunk, frequent)
+        may_be_state = paths != 0
+        may_be_state[paths != 0] = retained.passes(paths[may_be_state])
+        at = np.flatnonzero(may_be_state.any(axis=0) == of_branches)
+        keys, offsets = [words.values[at], state_of[nodes[at]]], np.searchsorted(at, words.offsets)
+        if not of_branches:
+            return Ragged(keys[0] % shards, offsets), keys
+        return Ragged(paths[0, at] % shards, offsets), [*keys, *paths[:, at] * may_be_state[:, at]]
 
     counts, scores = ["n_tokens", "n_known"], ["base_score", "score"]
     scored = with_token_sums(
         documents.select("doc_id", "text"),
         model.counts,
-        ask,
-        partial(_scorer, tree),
+        partial(ask, False),
+        partial(_scorer, trunk),
         counts + scores,
         task_tokens=model.settings.shard_tokens * 3 // 2,
+        detour=Detour(model.branches, partial(ask, True), partial(_branch_relay, shards)),
     )
     return scored.select("doc_id", *[F.col(name).cast("long") for name in counts], *scores)
 
 
+def _by_shard(tables: DataFrame, column: str) -> np.ndarray:
+    return tables.select("shard", column).toArrow().sort_by("shard")[column].to_numpy()
+
+
 def _lengthened(contexts: np.ndarray, earlier_words: np.ndarray) -> np.ndarray:
     """The hashes of contexts with one more word in front. The empty context has the hash zero."""
     return mixed((contexts + np.uint64(1)) * GOLDEN ^ earlier_words)
@@ -167,102 +192,147 @@ def _lengthened(contexts: np.ndarray, earlier_words: np.ndarray) -> np.ndarray:
 def _lengthen_contexts(words: Ragged, max_depth: int, goes_on: Callable[..., np.ndarray]) -> None:
     """Extend the context of every token backwards, a word at a time, while ``goes_on`` says so.
 
-    That gets the depth, the tokens' positions, and the hashes of their new and former contexts.
+    That gets the depth, the tokens' positions, and the hashes of their new contexts.
     """
     places, at = words.places(), np.arange(len(words.values))
     shorter = np.zeros(len(at), np.uint64)
     for depth in range(1, max_depth + 1):
         earlier = np.where(places[at] < depth, END, words.values[at - depth])
         contexts = _lengthened(shorter, earlier)
-        going = goes_on(depth, at, contexts, shorter) & (places[at] >= depth)
+        going = goes_on(depth, at, contexts) & (places[at] >= depth)
         at, shorter = at[going], contexts[going]
 
 
-def _candidates(texts: DataFrame, settings: TreeSettings) -> Tree:
-    """A tree that is sure to hold every frequent context, found in one pass.
+def _sifted_contexts(words: Ragged, sieves: Sequence[Sieve]) -> np.ndarray:
+    """Row ``n`` has each token's context of ``n`` words, or zero once a sieve has stopped it."""
+    rows = np.zeros((len(sieves) + 1, len(words.values)), np.uint64)
+
+    def passes(depth: int, at: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+        going = sieves[depth - 1].passes(contexts)
+        rows[depth][at] = contexts * going
+        return going
+
+    _lengthen_contexts(words, len(sieves), passes)
+    return rows
+
+
+def _paths(words: Ragged, trunk: Trunk, frequent: Sequence[Sieve]) -> tuple[np.ndarray, np.ndarray]:
+    """Each token's deepest node in the trunk, and in rows its longer contexts, then zeros."""
+    nodes = np.full(len(words.values), _ROOT, np.int32)
+    paths = np.zeros((max(len(frequent), 1), len(nodes)), np.uint64)
+
+    def follow(depth: int, at: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+        going = frequent[depth - 1].passes(contexts)
+        at, contexts = at[going], contexts[going]
+        found = trunk.contexts.get_indexer(contexts)
+        nodes[at[found >= 0]] = found[found >= 0]
+        beyond = at[found < 0]
+        paths[depth - 1 - trunk.depths[nodes[beyond]], beyond] = contexts[found < 0]
+        return going
+
+    _lengthen_contexts(words, len(frequent), follow)
+    return nodes, paths
+
+
+def _candidates(
+    texts: DataFrame, n_tokens: int, shards: int, settings: TreeSettings
+) -> tuple[Trunk, list[Sieve]]:
+    """The trunk, and for each depth a sieve that passes all contexts that occur often enough."""
+    columns = [np.array([value], np.int64) for value in (0, _ROOT, 0, n_tokens)]
+    index, frequent = pd.Index(columns[0].view(np.uint64)), []
+    for depth in range(1, settings.max_depth + 1):
+        totals = _context_totals(texts, index, tuple(frequent), shards, settings.min_count)
+        totals = stored(totals, "contexts")
+        frequent.append(Sieve.of(totals, "context"))
+        hot = totals.where(F.col("total") > settings.shard_tokens // _BRANCHES_PER_SHARD)
+        found = hot.select("context", "parent", F.lit(depth), "total").toArrow().sort_by("context")
+        columns = [np.append(old, new.to_numpy()) for old, new in zip(columns, found.columns)]
+        index = pd.Index(columns[0].view(np.uint64))
+    _, parents, depths, counts = columns
+    weights = np.zeros(len(index))
+    return Trunk(index, parents.astype(np.int32), depths, counts, weights, n_words=0), frequent
+
+
+def _context_totals(
+    texts: DataFrame, trunk: pd.Index, frequent: Sequence[Sieve], shards: int, min_count: int
+) -> DataFrame:
+    """The candidates of the next depth, each with its suffix's node in the trunk, or -1."""
 
-    A block reports the contexts that reach half the required share within it. What goes unreported
-    is less than half that share overall, so a frequent context is reported for the other half.
-    """
-    half_share, max_depth = settings.min_share / 2, settings.max_depth
-
-    def in_block(words: Ragged) -> list[Arrays]:
-        reports = [[[0], [0], [0], [len(words.values)]]]
-
-        def report(depth: int, _: np.ndarray, contexts: np.ndarray, shorter: np.ndarray):
-            codes, distinct = pd.factorize(contexts)
-            counts, parents = np.bincount(codes), np.zeros_like(distinct)
-            parents[codes] = shorter
-            often = counts >= half_share * len(words.values)
-            columns = distinct.view(np.int64), parents.view(np.int64), np.full(len(counts), depth)
-            reports.append([column[often] for column in (*columns, counts)])
-            return often[codes]
-
-        _lengthen_contexts(words, max_depth, report)
-        return reports
-
-    names = ["context", "parent", "depth", "count"]
-
-    def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, block in text_blocks(batches):
-            for columns in in_block(tokens(lower_case(block))):
-                yield pa.record_batch(columns, names)
-
-    reported = texts.mapInArrow(find, ", ".join(f"{name} long" for name in names))
-    sums = stored(reported.groupBy(*names[:3]).agg(F.sum("count").alias("count")), "contexts")
-    n_tokens = sums.where(F.col("depth") == 0).agg(F.sum("count")).first()[0] or 0
-    least = max(half_share * n_tokens, settings.min_count - half_share * n_tokens)
-    found = sums.where((F.col("depth") > 0) & (F.col("count") >= least)).toArrow()
-    found = found.sort_by([("depth", "ascending"), ("context", "ascending")])
-    contexts, parents, depths, counts = (np.insert(found[name].to_numpy(), 0, 0) for name in names)
-    counts[_ROOT] = n_tokens
-    index = pd.Index(contexts.view(np.uint64))
-    parents = index.get_indexer(parents.view(np.uint64)).astype(np.int32)
-    return Tree(index, parents, depths, counts, np.zeros(len(index)), n_words=0)
-
-
-def _next_word_counts(texts: DataFrame, tree: Tree, shards: int) -> DataFrame:
+            *_, shorter, longer = _sifted_contexts(tokens(lower_case(block)), [*frequent, Sieve()])
+            at = np.flatnonzero(longer)
+            # Without its last word, a candidate is a candidate of the token before.
+            at = at[shorter[at - 1] != 0] if frequent else at
+            codes, contexts = pd.factorize(longer[at])
+            suffixes = np.zeros_like(contexts)
+            suffixes[codes] = shorter[at]
+            parents = trunk.get_indexer(suffixes).astype(np.int32)
+            yield dealt(shards, contexts % shards, contexts, parents, np.bincount(codes))
+
+    def merge(_: int, parcels: Iterator[Arrays]) -> Iterator[pa.RecordBatch]:
+        contexts, parents, totals = summed_stream(parcels)
+        columns = {"context": contexts.view(np.int64), "parent": parents, "total": totals}
+        yield pa.record_batch(columns).filter(totals >= min_count)
+
+    schema = "context long, parent int, total long"
+    return map_shards(texts.mapInArrow(count, PARCELS), shards, merge, schema)
+
+
+def _next_word_counts(
+    texts: DataFrame, trunk: Trunk, frequent: Sequence[Sieve], shards: int
+) -> DataFrame:
     """For every shard, a parcel of words, nodes and counts, and its tokens and distinct words.
 
-    A word that would take a quarter of a shard is first spread over all shards by its context, and
-    reaches its own shard only as sums.
+    ``wanted`` pairs rows of that parcel with the shards whose branches build on them. A word that
+    would take a quarter of a shard is first spread over all shards by its context, and reaches its
+    own shard only as sums.
     """
-    hot_contexts = tree.contexts[4 * shards * tree.totals > tree.totals[_ROOT]]
+    hot_contexts = trunk.contexts[4 * shards * trunk.totals > trunk.totals[_ROOT]]
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, block in text_blocks(batches):
             words = tokens(lower_case(block))
+            nodes, paths = _paths(words, trunk, frequent)
+            # A fork is a node and the shard of a branch, which is ``shards`` if there is none.
+            branch_shards = np.where(paths[0] != 0, paths[0] % shards, shards).astype(np.int64)
+            fork_codes, forks = pd.factorize(nodes * np.int64(shards + 1) + branch_shards)
             codes, distinct = pd.factorize(words.values)
-            pairs, counts = np.unique(codes << 32 | tree.deepest_nodes(words), return_counts=True)
-            followers, nodes = distinct[pairs >> 32], pairs.astype(np.int32)
+            pairs, counts = np.unique(codes << 32 | fork_codes, return_counts=True)
+            followers, forks = distinct[pairs >> 32], forks[pairs.astype(np.int32)]
             # A word is as frequent as the context that consists of it.
             is_hot = hot_contexts.get_indexer(_lengthened(np.zeros_like(distinct), distinct)) >= 0
-            salted = followers + np.where(is_hot[pairs >> 32], nodes, 0).astype(np.uint64)
-            yield dealt(shards, salted % shards, followers, nodes, counts)
+            salted = followers + np.where(is_hot[pairs >> 32], forks, 0).astype(np.uint64)
+            yield dealt(shards, salted % shards, followers, forks, counts)
 
     def combine(_: int, parcels: Iterator[Arrays]) -> Iterator[pa.RecordBatch]:
-        words, nodes, counts = summed_stream(parcels)
-        yield dealt(shards, words % shards, words, nodes, counts)
+        words, forks, counts = summed_stream(parcels)
+        yield dealt(shards, words % shards, words, forks, counts)
 
     def merge(shard: int, parcels: Iterator[Arrays]) -> Iterator[pa.RecordBatch]:
+        words, forks, counts = summed_stream(parcels)
+        nodes, askers = (part.astype(np.int32) for part in np.divmod(forks, shards + 1))
+        asked = (pd.factorize(words)[0] << 32 | nodes)[askers < shards]
         # A token was counted under its longest context only, and also belongs to the shorter ones.
-        levels = [summed_stream(parcels)]
+        levels = [summed(words, nodes, counts)]
         while (below_root := levels[-1][1] != _ROOT).any():
             words, nodes, counts = (column[below_root] for column in levels[-1])
-            levels.append(summed(words, tree.parents[nodes], counts))
+            levels.append(summed(words, trunk.parents[nodes], counts))
         words, nodes, counts = summed_stream(levels)
+        wanted = np.searchsorted(pd.factorize(words)[0] << 32 | nodes, asked)
         row = parcel_batch([shard], [pack(words, nodes, counts)])
+        row = row.append_column("wanted", [pack(wanted, askers[askers < shards])])
         row = row.append_column("n_tokens", [int(counts[nodes == _ROOT].sum())])
         yield row.append_column("n_words", [int(np.count_nonzero(nodes == _ROOT))])
 
-    every_shard = empty_parcels(texts.sparkSession, shards, np.uint64, np.int32, np.int64)
-    schema = f"{PARCELS}, n_tokens long, n_words long"
+    every_shard = empty_parcels(texts.sparkSession, shards, np.uint64, np.int64, np.int64)
+    schema = f"{PARCELS}, wanted binary, n_tokens long, n_words long"
     combined = map_shards(texts.mapInArrow(count, PARCELS), shards, combine, PARCELS)
     return map_shards(combined, shards, merge, schema, every_shard)
 
 
 def _sum_by_node(
-    tables: DataFrame, tree: Tree, width: int, terms: Callable[..., tuple[np.ndarray, Arrays]]
+    tables: DataFrame, trunk: Trunk, width: int, terms: Callable[..., tuple[np.ndarray, Arrays]]
 ) -> np.ndarray:
     """A row of ``width`` sums for each node. ``terms`` maps a shard's table to nodes and values."""
     names = [f"sum_{column}" for column in range(width)]
@@ -274,45 +344,190 @@ def _sum_by_node(
             sums = [np.bincount(codes, column).astype(np.float64) for column in columns]
             yield pa.record_batch([distinct, *sums], ["node", *names])
 
-    parts = tables.mapInArrow(add_up, ", ".join(["node int", *[f"{n} double" for n in names]]))
+    schema = ", ".join(["node int", *[f"{name} double" for name in names]])
+    parts = tables.select("shard", "payload").mapInArrow(add_up, schema)
     found = parts.groupBy("node").agg(*map(F.sum, names)).toArrow().to_pandas().set_index("node")
-    return found.reindex(range(len(tree.parents)), fill_value=0.0).to_numpy()
+    return found.reindex(range(len(trunk.parents)), fill_value=0.0).to_numpy()
 
 
-def _gains(
-    tree: Tree, depth: int, words: np.ndarray, nodes: np.ndarray, counts: np.ndarray
-) -> tuple[np.ndarray, Arrays]:
-    """What each count at ``depth`` adds to the left-out log likelihood, for each mixture weight."""
+def _left_out(
+    trunk: Trunk, depth: int, words: np.ndarray, nodes: np.ndarray, counts: np.ndarray
+) -> np.ndarray:
+    """The probability of each word after its node with one occurrence left out, up to ``depth``."""
     codes = pd.factorize(words)[0] << 32
-    own = (counts - 1) / np.maximum(tree.totals[nodes] - 1, 1)
-    probability = tree.root_probability(counts, left_out=1)
+    probability = trunk.root_probability(counts, left_out=1)
     for level in range(1, depth + 1):
-        rows = np.flatnonzero(tree.depths[nodes] == level)
-        suffix_rows = np.searchsorted(codes | nodes, codes[rows] | tree.parents[nodes[rows]])
-        in_suffix = probability[suffix_rows]
-        weight = tree.weights[nodes[rows]]
-        probability[rows] = weight * own[rows] + (1 - weight) * in_suffix
-    excess = own[rows] / in_suffix - 1
-    return nodes[rows], [counts[rows] * np.log1p(weight * excess) for weight in MIXTURE_WEIGHTS]
+        rows = np.flatnonzero(trunk.depths[nodes] == level)
+        suffix_rows = np.searchsorted(codes | nodes, codes[rows] | trunk.parents[nodes[rows]])
+        own = _own_share(counts[rows], trunk.totals[nodes[rows]])
+        weight = trunk.weights[nodes[rows]]
+        probability[rows] = weight * own + (1 - weight) * probability[suffix_rows]
+    return probability
+
+
+def _own_share(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    return (counts - 1) / np.maximum(totals - 1, 1)
+
+
+def _mixture_gains(counts: np.ndarray, own: np.ndarray, suffix: np.ndarray) -> Iterator[np.ndarray]:
+    """What each count adds to the left-out log likelihood, for each mixture weight."""
+    excess = own / suffix - 1
+    return (counts * np.log1p(weight * excess) for weight in MIXTURE_WEIGHTS)
+
+
+def _best_weights(gains: np.ndarray, totals: np.ndarray, settings: TreeSettings) -> np.ndarray:
+    """The mixture weight of each context, or zero if it is not retained."""
+    diverges = gains.max(axis=1) > settings.min_divergence * totals
+    best = np.take(MIXTURE_WEIGHTS, gains.argmax(axis=1))
+    return np.where(diverges & (totals >= settings.min_count), best, 0.0)
+
+
+def _gains(
+    trunk: Trunk, depth: int, words: np.ndarray, nodes: np.ndarray, counts: np.ndarray
+) -> tuple[np.ndarray, Arrays]:
+    """The mixture gains of the trunk's counts at ``depth``, where no node has a weight yet."""
+    rows = np.flatnonzero(trunk.depths[nodes] == depth)
+    in_suffix = _left_out(trunk, depth, words, nodes, counts)[rows]
+    own = _own_share(counts[rows], trunk.totals[nodes[rows]])
+    return nodes[rows], list(_mixture_gains(counts[rows], own, in_suffix))
+
+
+def _branches(
+    texts: DataFrame,
+    tables: DataFrame,
+    trunk: Trunk,
+    frequent: Sequence[Sieve],
+    shards: int,
+    settings: TreeSettings,
+) -> DataFrame:
+    """For every shard, a parcel of what its branches retain, its states and the tokens in these."""
+
+    def from_trunk(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for (_, table), wanted in zip(opened([batch]), batch["wanted"]):
+                (rows, askers), (words, nodes, _) = unpack(wanted.as_py()), table
+                left_out = _left_out(trunk, int(trunk.depths.max()), *table)[rows]
+                # Probabilities repeat, and packed like hashes each is stored once.
+                yield dealt(shards, askers, words[rows], nodes[rows], left_out.view(np.uint64))
+
+    def from_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, block in text_blocks(batches):
+            words = tokens(lower_case(block))
+            nodes, paths = _paths(words, trunk, frequent)
+            at = np.flatnonzero(paths[0])
+            paths = paths.take(at, axis=1)
+            lengths = np.count_nonzero(paths, axis=0).astype(np.int32)
+            yield dealt(shards, paths[0] % shards, words.values[at], nodes[at], lengths, *paths)
+
+    def grow(shard: int, parcels: Iterator[Arrays]) -> Iterator[pa.RecordBatch]:
+        given, seen = [], []
+        for words, nodes, values, *paths in parcels:
+            paths = [contexts[contexts != 0] for contexts in paths]
+            (seen if paths else given).append([words, nodes, values, *paths])
+        words, nodes, lengths, *paths = map(np.concatenate, zip(*seen))
+        known, known_nodes, left_out = map(np.concatenate, zip(*given or [(words, nodes, words)]))
+        del given, seen
+        known_codes, vocabulary = pd.factorize(known)
+        codes = pd.Index(vocabulary).get_indexer(words)
+        rows = pd.Index(_pair_keys(known_nodes, known_codes)).get_indexer(_pair_keys(nodes, codes))
+        probability = left_out.view(np.float64)[rows]
+        del words, nodes, known, known_nodes, known_codes, left_out, rows
+        table, n_tokens = _retained(settings, vocabulary, codes, probability, lengths, paths)
+        row = parcel_batch([shard], [pack(*table)]).append_column("n_tokens", [n_tokens])
+        yield row.append_column("states", pa.array([table[0].view(np.int64)], pa.list_(pa.int64())))
+
+    types = [np.uint64, np.int32, np.int32, *[np.uint64] * max(len(frequent), 1)]
+    every_shard = empty_parcels(texts.sparkSession, shards, *types)
+    parcels = texts.mapInArrow(from_texts, PARCELS).union(tables.mapInArrow(from_trunk, PARCELS))
+    schema = f"{PARCELS}, n_tokens long, states array<long>"
+    return map_shards(parcels, shards, grow, schema, every_shard)
+
+
+def _pair_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """One well-spread key for each pair of a context's number and a word's number."""
+    return mixed((contexts.astype(np.int64) << 32 | words).view(np.uint64))
+
+
+def _retained(
+    settings: TreeSettings,
+    vocabulary: np.ndarray,
+    words: np.ndarray,
+    probability: np.ndarray,
+    lengths: np.ndarray,
+    paths: Arrays,
+) -> tuple[Arrays, int]:
+    """Learn whole branches from their tokens, given each one's left-out probability in the trunk.
+
+    The result is the table for ``_branch_relay``, and the number of tokens with a state in it.
+    """
+    levels, n_tokens, has_state = [], 0, np.zeros(len(words), bool)
+    for level, contexts in enumerate(paths):
+        words, probability, has_state, lengths = [
+            column[lengths > level] for column in (words, probability, has_state, lengths)
+        ]
+        context_of, distinct = pd.factorize(contexts)
+        pair_of = pd.factorize(_pair_keys(context_of, words))[0]
+        totals, counts = np.bincount(context_of), np.bincount(pair_of)
+        examples = np.zeros(len(counts), np.int64)
+        examples[pair_of] = np.arange(len(pair_of))
+        owners, in_suffix = context_of[examples], probability[examples]
+        own = _own_share(counts, totals[owners])
+        gains = [np.bincount(owners, gain) for gain in _mixture_gains(counts, own, in_suffix)]
+        weights = _best_weights(np.column_stack(gains), totals, settings)
+
+        weight = weights[owners]
+        probability, kept = (weight * own + (1 - weight) * in_suffix)[pair_of], weight > 0
+        n_tokens += int(np.count_nonzero(kept[pair_of] & ~has_state))
+        has_state |= kept[pair_of]
+        states = [column[weights > 0] for column in (distinct, weights, totals)]
+        followers = vocabulary[words[examples[kept]]]
+        levels.append([*states, distinct[owners[kept]], followers, counts[kept]])
+    return list(map(np.concatenate, zip(*levels))), n_tokens
+
+
+def _branch_relay(shards: int, *table: np.ndarray) -> Callable[..., tuple[np.ndarray, Arrays]]:
+    """From a shard's branches, a function that sends tokens on to the shards of their words.
+
+    Each takes along the probability that its branch gives it, and the share left to the trunk.
+    """
+    contexts, weights, totals, owners, words, counts = table
+    codes, distinct = pd.factorize(words)
+    vocabulary, states = pd.Index(distinct), pd.Index(contexts)
+    pairs = pd.Index(_pair_keys(states.get_indexer(owners), codes))
+
+    def relay(asked: np.ndarray, nodes: np.ndarray, *path: np.ndarray) -> tuple[np.ndarray, Arrays]:
+        known = vocabulary.get_indexer(asked)
+        probability, share = np.zeros(len(asked)), np.ones(len(asked))
+        for found in map(states.get_indexer, reversed(path)):
+            at = np.flatnonzero(found >= 0)
+            state = found[at]
+            seen = looked_up(counts, pairs.get_indexer(_pair_keys(state, known[at])))
+            probability[at] += share[at] * weights[state] * seen / totals[state]
+            share[at] *= 1 - weights[state]
+        return asked % shards, [asked, nodes, probability.view(np.uint64), share.view(np.uint64)]
+
+    return relay
 
 
 def _scorer(
-    tree: Tree, words: np.ndarray, nodes: np.ndarray, counts: np.ndarray
+    trunk: Trunk, words: np.ndarray, nodes: np.ndarray, counts: np.ndarray
 ) -> Callable[..., Arrays]:
     """From a shard's counts, a function that scores tokens given their words and states."""
     codes, distinct = pd.factorize(words)
     vocabulary, pairs = pd.Index(distinct), pd.Index(codes << 32 | nodes)
-    word_counts, fallbacks = counts[nodes == _ROOT], tree.states()[tree.parents]
+    word_counts, fallbacks = counts[nodes == _ROOT], trunk.states()[trunk.parents]
 
-    def score(asked: np.ndarray, states: np.ndarray) -> Arrays:
+    def score(asked: np.ndarray, states: np.ndarray, *from_branch: np.ndarray) -> Arrays:
         known = vocabulary.get_indexer(asked)
-        base = tree.root_probability(looked_up(word_counts, known))
+        base = trunk.root_probability(looked_up(word_counts, known))
         probability, share = np.zeros(len(asked)), np.ones(len(asked))
+        if from_branch:
+            probability, share = (column.view(np.float64) for column in from_branch)
         while len(at := np.flatnonzero(states != _ROOT)):
             state = states[at]
             seen = looked_up(counts, pairs.get_indexer(known[at] << 32 | state))
-            probability[at] += share[at] * tree.weights[state] * seen / tree.totals[state]
-            share[at] *= 1 - tree.weights[state]
+            probability[at] += share[at] * trunk.weights[state] * seen / trunk.totals[state]
+            share[at] *= 1 - trunk.weights[state]
             states[at] = fallbacks[state]
         scores = np.log10([base, probability + share * base])
         return asked == END, np.ones(len(asked)), known >= 0, *scores

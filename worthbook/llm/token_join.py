@@ -19,6 +19,7 @@ from worthbook.llm.rows import row_key
 from worthbook.llm.shards import (
     PARCELS,
     Arrays,
+    ShardWork,
     dealt,
     gathered,
     map_shards,
@@ -42,6 +43,45 @@ class ShardedCounts(NamedTuple):
     texts: int
 
 
+class Detour(NamedTuple):
+    """A second table, with other keys, that some tokens visit on the way to their own shard.
+
+    ``ask`` gives those tokens' shards and keys in it. ``relay`` turns a shard's table into a
+    function from such keys to the shards and keys with which the tokens go on.
+    """
+
+    counts: ShardedCounts
+    ask: Callable[[Ragged], tuple[Ragged, Arrays]]
+    relay: Callable[..., Callable[..., tuple[np.ndarray, Arrays]]]
+
+
+class _Servers:
+    """The tasks that serve each shard: more of them where more tokens are expected."""
+
+    def __init__(self, counts: ShardedCounts, n_rows: int, task_tokens: int) -> None:
+        self.expected = counts.tokens * (n_rows / max(counts.texts, 1))
+        self.replicas = (self.expected // task_tokens).astype(np.int32) + 1
+        self.first_tasks = np.cumsum(self.replicas, dtype=np.int32) - self.replicas
+        self.tasks = int(self.replicas.sum())
+
+    def parcels(self, shard_of: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+        task_of = self.first_tasks + TaskContext.get().partitionId() % self.replicas
+        return dealt(self.tasks, task_of[shard_of], *columns)
+
+    def requests(self, texts: DataFrame, ask: Callable[..., tuple[Ragged, Arrays]]) -> DataFrame:
+        def request(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows, block in text_blocks(batches):
+                shard_of, keys = ask(block)
+                ids, hashes = (rows[name].to_numpy()[shard_of.owners()] for name in ("id", "hash"))
+                yield self.parcels(shard_of.values, ids, hashes.view(np.uint64), *keys)
+
+        return texts.mapInArrow(request, PARCELS)
+
+    def serve(self, requests: DataFrame, tables: DataFrame, work: ShardWork) -> DataFrame:
+        heads = _replicated(tables, self.first_tasks, self.replicas)
+        return map_shards(requests, self.tasks, work, PARCELS, heads)
+
+
 def with_token_sums(
     documents: DataFrame,
     counts: ShardedCounts,
@@ -49,29 +89,28 @@ def with_token_sums(
     scorer: Callable[..., Callable[..., Arrays]],
     names: Sequence[str],
     task_tokens: int,
+    detour: Detour | None = None,
 ) -> DataFrame:
     """Rows with a ``doc_id``, their ``text`` replaced by a sum over its tokens for each name.
 
     ``ask`` gives the shard and the keys of each token of some texts. ``scorer`` turns a shard's
     table into a function of such keys, which tells whether each token ends its text, and then its
     value for each name. A shard that can expect over ``task_tokens`` is served by several tasks,
-    which splits the shards of frequent words.
+    which splits the shards of frequent words. ``ask`` leaves out the tokens of a ``detour``.
     """
     n_rows, n_ids = documents.agg(F.count("*"), F.count_distinct("doc_id")).first()
     # Ids that tell all rows apart need no hash beside them, and compress far better.
     key = row_key("doc_id", "text")
     key = key.withField("hash", F.lit(0).cast("long")) if n_ids == n_rows else key
-    expected = counts.tokens * (n_rows / max(counts.texts, 1))
-    replicas = (expected // task_tokens).astype(np.int32) + 1
-    first_tasks, tasks = np.cumsum(replicas, dtype=np.int32) - replicas, int(replicas.sum())
-    document_shards = int(np.minimum(expected, n_rows).sum() + n_rows) // _ANSWERS_PER_TASK + 1
-
-    def request(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task_of = first_tasks + TaskContext.get().partitionId() % replicas
-        for rows, texts in text_blocks(batches):
-            shard_of, keys = ask(texts)
-            ids, hashes = (rows[name].to_numpy()[shard_of.owners()] for name in ("id", "hash"))
-            yield dealt(tasks, task_of[shard_of.values], ids, hashes.view(np.uint64), *keys)
+    servers = _Servers(counts, n_rows, task_tokens)
+    texts = documents.select(key["id"].alias("id"), key["hash"].alias("hash"), utf8("text"))
+    requests = servers.requests(texts, ask)
+    n_answers = np.minimum(servers.expected, n_rows).sum() + n_rows
+    if detour is not None:
+        relays = _Servers(detour.counts, n_rows, task_tokens)
+        requests = requests.union(_relayed(texts, detour, relays, servers))
+        n_answers += relays.expected.sum()
+    document_shards = int(n_answers) // _ANSWERS_PER_TASK + 1
 
     def answer(_: int, parcels: Iterator[Arrays]) -> Iterator[pa.RecordBatch]:
         score = scorer(*next(parcels))
@@ -93,9 +132,7 @@ def with_token_sums(
         ends, *totals = sums.T
         yield pa.record_batch([ids, hashes.view(np.int64), *totals / ends], ["id", "hash", *names])
 
-    texts = documents.select(key["id"].alias("id"), key["hash"].alias("hash"), utf8("text"))
-    tables = _replicated(counts.tables, first_tasks, replicas)
-    answers = map_shards(texts.mapInArrow(request, PARCELS), tasks, answer, PARCELS, heads=tables)
+    answers = servers.serve(requests, counts.tables, answer)
     schema = ", ".join(["id long", "hash long", *[f"{name} double" for name in names]])
     sums = map_shards(answers, document_shards, add_up, schema)
     keyed_sums = sums.select(F.struct("id", "hash").alias("asker"), *names)
@@ -103,6 +140,19 @@ def with_token_sums(
     return join_skewed(keyed, keyed_sums, "asker").drop("asker")
 
 
+def _relayed(texts: DataFrame, detour: Detour, relays: _Servers, servers: _Servers) -> DataFrame:
+    """The requests of the tokens that take the detour, as they leave it."""
+    counts, ask, relay = detour
+
+    def pass_on(_: int, parcels: Iterator[Arrays]) -> Iterator[pa.RecordBatch]:
+        look_up = relay(*next(parcels))
+        for ids, hashes, *keys in gathered(parcels):
+            shard_of, keys = look_up(*keys)
+            yield servers.parcels(shard_of, ids, hashes, *keys)
+
+    return relays.serve(relays.requests(texts, ask), counts.tables, pass_on)
+
+
 def _replicated(tables: DataFrame, first_tasks: np.ndarray, replicas: np.ndarray) -> DataFrame:
     """Each shard's table under the number of every task that serves it."""
     shards, last_tasks = np.arange(len(replicas), dtype=np.int32), first_tasks + replicas - 1
