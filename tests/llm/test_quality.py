@@ -98,6 +98,21 @@ def test_runs_of_one_word_go_unless_their_language_is_written_so(spark):
     assert bag(rejected) == bag([(200, 97, True), (201, 49, True)])
 
 
+def test_no_amount_of_junk_lifts_a_limit(spark):
+    clean = [(n, prose(n, 80), "plain", "books") for n in range(100)]
+    # Deliberately corrupted text, made up for the test.
+    group = [(n, prose(0, 80).upper(), "plain", "books") for n in range(1000, 1200)]
+    source = [(n, prose(n, 80).replace("w", "#", 60), "plain", "spam") for n in range(2000, 2200)]
+    # This language has no held-out text, and most of its rows are copies of one junk text.
+    small = [(n, prose(n, 80), "small", "books") for n in range(100, 130)]
+    small += [(n, group[0][1], "small", "books") for n in range(3000, 3070)]
+    learned = spark.range(100, 130).where("pmod(xxhash64(0, id), 4) != 0").first().id
+    labels = table(spark, LABELS, [(n, 1, 0) for n in [*range(100), learned]])
+    verdicts = classify_quality(documents(spark, clean + group + source + small), labels)
+    kept = verdicts.where("kept").selectExpr("lang", "doc_id < 1000 AS is_clean")
+    assert bag(kept) == {("plain", True): 100, ("small", True): 30}
+
+
 def test_a_language_without_trusted_text_is_left_alone(spark):
     verdicts = classify_quality(documents(spark, odd_texts()), table(spark, LABELS, []))
     expected = [(doc_id, None, bool(words(text))) for doc_id, text in odd_texts()]

@@ -1,16 +1,16 @@
 """A quality filter: documents that a model of trusted text finds too surprising are rejected.
 
-Perplexities are not comparable between languages, so each language has its own limit. It is the
-higher of two quantiles of that language. One is over all its documents, and bounds how much can be
-rejected. The other is over its trusted documents that the model has not seen, plus a margin, and
-protects clean text in a corpus that has little junk. Both come from histograms of every score.
+Perplexities are not comparable between languages, so each language has its own limit: a quantile
+of its trusted documents that the model has not seen, plus a margin. No amount of junk can lift it.
+If none of a language's trusted documents was held out, a quantile of its distinct texts stands in.
+Both come from histograms of every score.
 
 Perplexity has one blind spot. A run of one word backs off to that word's own probability, which is
 as high as that of ordinary prose. So the share of *echoes*, words that equal the one before them,
 is held to the trusted quantile of its language too.
 
 A document without words, or with a null text, is rejected and enters no quantile. A null language
-is a language of its own. A language without unseen trusted text has no limits, as nothing shows
+is a language of its own. A language without any trusted text has no limits, as nothing shows
 how its clean text scores. A null id has no label. A document is trusted if all its labels say good
 quality and none says toxic; null labels say nothing. Repeated rows get the same verdict, and a
 document at the limit is kept. An empty table gives an empty result.
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from worthbook.llm.kneser_ney import NgramSettings, fit_ngram_model, with_log_probability
 from worthbook.llm.rows import row_key, with_copies
 from worthbook.llm.text import echo_count
-from worthbook.plans.joins import broadcast_if_small, join_skewed
+from worthbook.plans.joins import broadcast_if_small, join_skewed, matching
 from worthbook.plans.workspace import checkpoint
 
 # Histogram bins per factor of ten in perplexity.
@@ -38,9 +38,10 @@ _BINS_PER_DECADE = 1000
 class QualityFilter:
     """The model, the two quantiles, and the text to learn from.
 
-    ``margin`` multiplies the trusted quantile, and ``harmless_echo_percent`` is allowed in every
-    language. One trusted document in ``hold_out_one_in`` is never learned from. Of the others, a
-    seeded sample of at most ``max_training_documents`` trains the model.
+    ``corpus_quantile`` only stands in where ``trusted_quantile`` has no held-out text. ``margin``
+    multiplies either, and ``harmless_echo_percent`` is allowed in every language. One trusted
+    document in ``hold_out_one_in`` is never learned from. Of the others, a seeded sample of at most
+    ``max_training_documents`` trains the model.
     """
 
     ngrams: NgramSettings = NgramSettings()
@@ -72,13 +73,14 @@ def classify_quality(
     training = documents.join(F.broadcast(sample.select("doc_id")), "doc_id", "semi")
     model = fit_ngram_model(training, settings.ngrams)
 
-    echoes = echo_count("text").alias("echoes")
-    scored = with_log_probability(documents.select("doc_id", "lang", "text", echoes, _key()), model)
+    measures = echo_count("text").alias("echoes"), F.xxhash64("text").alias("text_hash"), _key()
+    scored = with_log_probability(documents.select("doc_id", "lang", "text", *measures), model)
     surprise = -F.col("log10_probability") / F.col("n_tokens")
     binned = checkpoint(
         scored.select(
             "doc_id",
             "row_key",
+            "text_hash",
             "n_tokens",
             # As a struct, a null language is a key that joins like any other.
             F.struct("lang").alias("language"),
@@ -88,7 +90,7 @@ def classify_quality(
         )
     )
     limits = broadcast_if_small(_limits(binned, trusted.drop("draw"), settings))
-    is_within_limits = F.expr("bin <= max_bin AND echo_percent <= max_echo_percent")
+    is_within_limits = F.expr("(bin > max_bin OR echo_percent > max_echo_percent) IS NOT TRUE")
     return join_skewed(binned, limits, "language", how="left").select(
         "doc_id",
         "language.lang",
@@ -97,7 +99,7 @@ def classify_quality(
         F.pow(F.lit(10), F.col("max_bin") / _BINS_PER_DECADE).alias("max_perplexity"),
         "echo_percent",
         "max_echo_percent",
-        (F.isnotnull("bin") & (F.isnull("max_bin") | is_within_limits)).alias("kept"),
+        (F.isnotnull("bin") & is_within_limits).alias("kept"),
         "row_key",
     )
 
@@ -136,14 +138,21 @@ def _limits(binned: DataFrame, trusted: DataFrame, settings: QualityFilter) -> D
     def at_least(floor: Column, limit: Column) -> Column:
         return F.when(limit.isNotNull(), F.greatest(floor, limit))
 
-    max_bin = at_least(
-        F.percentile("bin", settings.corpus_quantile),
-        of_trusted("bin") + math.log10(settings.margin) * _BINS_PER_DECADE,
-    )
     max_echo_percent = at_least(
         F.lit(settings.harmless_echo_percent), of_trusted("echo_percent") * settings.margin
     )
-    labelled = join_skewed(binned.where(F.isnotnull("bin")), trusted, "doc_id", how="left")
-    return labelled.groupBy("language").agg(
-        max_bin.alias("max_bin"), max_echo_percent.alias("max_echo_percent")
+    labelled = join_skewed(binned.where(F.isnotnull("bin")), trusted, "doc_id")
+    limits = checkpoint(
+        labelled.groupBy("language").agg(
+            of_trusted("bin").alias("trusted_bin"), max_echo_percent.alias("max_echo_percent")
+        )
+    )
+    unmeasured = broadcast_if_small(limits.where(F.isnull("trusted_bin")).select("language"))
+    texts = matching(binned, unmeasured).select("language", "text_hash", "bin").distinct()
+    stand_ins = texts.groupBy("language").agg(
+        F.percentile("bin", settings.corpus_quantile).alias("corpus_bin")
     )
+    margin = math.log10(settings.margin) * _BINS_PER_DECADE
+    max_bin = (F.coalesce("trusted_bin", "corpus_bin") + margin).alias("max_bin")
+    either = join_skewed(limits, stand_ins, "language", how="left")
+    return either.select("language", max_bin, "max_echo_percent")
