@@ -66,6 +66,17 @@ def test_sharded_scores_equal_the_textbook_estimate(spark, order):
         assert row.log10_probability == pytest.approx(plain.score(row.own), abs=1e-6)
 
 
+def test_every_word_of_a_large_vocabulary_counts(spark):
+    training = [prose(seed, 60_000, vocabulary=1_000_000) for seed in range(5)]
+    assert len({word for text in training for word in words(text)}) > 1 << 16
+    settings = NgramSettings(shard_tokens=100_000)
+    model = fit_ngram_model(documents(spark, list(enumerate(training))), settings)
+    texts, plain = [training[0], prose(9, 5000, vocabulary=1_000_000)], PlainKneserNey(training, 3)
+    rows = documents(spark, list(enumerate(texts))).select("doc_id", "text")
+    scores = [row.log10_probability for row in sorted(with_log_probability(rows, model).collect())]
+    assert scores == pytest.approx([plain.score(text) for text in texts], abs=1e-6)
+
+
 def test_each_language_has_its_own_limit(spark):
     plain = [(n, prose(n, 80, vocabulary=20), "plain") for n in range(100)]
     rich = [(n, prose(n, 80, vocabulary=2000).replace("w", "v"), None) for n in range(100, 200)]

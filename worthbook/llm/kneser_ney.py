@@ -3,11 +3,11 @@
 The estimate is that of Chen and Goodman, "An Empirical Study of Smoothing Techniques for Language
 Modeling" (1998). N-grams are sharded by their last word but one. An n-gram shares that word with
 all its contexts and all its shorter forms down to the bigram, so a single join gives a token
-everything that it needs. Only the vocabulary and its unigram probabilities go to every task, and
-``vocabulary_size`` bounds them.
+everything that it needs. Only the vocabulary, which is every word of the training text, goes to
+every task, at twenty bytes a word.
 
-Words keep their case and punctuation, and each text ends with an end token. A word outside the
-vocabulary gets an equal share of the probability of all such words.
+Words keep their case and punctuation, and each text ends with an end token. A word that the
+training text lacks has a count of zero, and so just its share of what the discounts set free.
 """
 
 from __future__ import annotations
@@ -38,7 +38,7 @@ from worthbook.llm.shards import (
     summed,
     summed_stream,
 )
-from worthbook.llm.text import END, Ragged, text_blocks, tokens, utf8
+from worthbook.llm.text import END, GOLDEN, Ragged, mixed, text_blocks, tokens, utf8
 from worthbook.llm.token_join import ShardedCounts, with_token_sums
 
 # Word numbers with a fixed meaning. The vocabulary follows: the end token, then the commonest.
@@ -51,20 +51,14 @@ _REQUESTS_PER_TRAINED_TOKEN = 8
 
 @dataclass(frozen=True)
 class NgramSettings:
-    """The n-gram length, the most word numbers, and the training tokens that make one shard."""
+    """The n-gram length, and the training tokens that make one shard."""
 
     order: int = 3
-    vocabulary_size: int = 1 << 16
     shard_tokens: int = 1_000_000
 
     def __post_init__(self) -> None:
-        if self.order < 2 or self.vocabulary_size <= _FIRST_WORD or self.order * self.bits > 64:
-            raise ValueError(f"{self} needs an order of 2 or more, and n-grams that fit 64 bits")
-
-    @property
-    def bits(self) -> int:
-        """The width of a word number."""
-        return (self.vocabulary_size - 1).bit_length()
+        if self.order < 2:
+            raise ValueError(f"{self} needs an order of 2 or more")
 
 
 class _Coding(NamedTuple):
@@ -85,81 +79,86 @@ class _Coding(NamedTuple):
     def shard_of(self, ngrams: Arrays) -> np.ndarray:
         return ngrams[-2] % self.shards
 
-    def keys(self, ngrams: Arrays) -> np.ndarray:
-        """Each n-gram as one number, its last word in the lowest bits."""
-        keys = np.zeros(len(ngrams[0]), np.uint64)
-        for words in ngrams:
-            keys = keys << self.settings.bits | words
-        return keys
-
-    def words(self, keys: np.ndarray) -> list[np.ndarray]:
-        """The inverse of ``keys``."""
-        shifts = [self.settings.bits * back for back in range(self.settings.order - 1, -1, -1)]
-        return [self.tails(keys >> shift, 1).astype(np.uint32) for shift in shifts]
+    def within_shard(self, ngrams: Arrays) -> Arrays:
+        """The n-grams without what their shard already tells about the last word but one."""
+        return [*ngrams[:-2], ngrams[-2] // self.shards, ngrams[-1]]
 
-    def tails(self, keys: np.ndarray, length: int) -> np.ndarray:
-        """The keys of the last ``length`` words."""
-        return keys & np.uint64((1 << self.settings.bits * length) - 1)
-
-    def adjusted_counts(self, *table: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """The sorted keys and counts of each order, highest first.
+    def adjusted_counts(self, *table: np.ndarray) -> Iterator[tuple[int, Arrays, np.ndarray]]:
+        """The sorted n-grams and counts of each order, highest first.
 
         A lower order counts the distinct words that precede an n-gram. One that opens a text has
         nothing before it, and keeps its plain count.
         """
-        keys, counts = self.keys(table[:-1]), table[-1]
-        yield self.settings.order, keys, counts
+        *ngrams, counts = table
+        yield self.settings.order, ngrams, counts
         for length in range(self.settings.order - 1, 0, -1):
-            keys = self.tails(keys, length)
-            opens_text = keys >> self.settings.bits * (length - 1) == _START
-            keys, counts = summed(keys, np.where(opens_text, counts, 1))
-            yield length, keys, counts
+            *ngrams, counts = summed(*ngrams[1:], np.where(ngrams[1] == _START, counts, 1))
+            yield length, ngrams, counts
 
 
 class NgramModel(NamedTuple):
-    """Sharded n-gram counts, with the discounts by order and count and each word's probability."""
+    """Sharded n-gram counts, with the discounts by order and count and each word's probability.
+
+    ``followers`` has, for each word, the marks of all words that were seen after it.
+    """
 
     counts: ShardedCounts
     coding: _Coding
     discounts: np.ndarray
     unigrams: np.ndarray
-    unknown_words: int
+    followers: np.ndarray
 
 
 def fit_ngram_model(texts: DataFrame, settings: NgramSettings = NgramSettings()) -> NgramModel:
     """Learn from the column ``text`` of all rows. Without any, all tokens are equally likely."""
     texts = stored(texts.select(utf8("text")), "training-text")
-    vocabulary, n_tokens, unknown_words = _vocabulary(texts, settings.vocabulary_size)
+    vocabulary, n_tokens = _vocabulary(texts)
     coding = _Coding(settings, vocabulary, max(1, -(-n_tokens // settings.shard_tokens)))
     tables = stored(_counted_ngrams(texts, coding), "ngram-counts")
 
-    loads, counts, spectra = _statistics(tables, coding)
+    loads, counts, followers, spectra = _statistics(tables, coding)
     spectra[1] = _spectrum(counts)
     discounts = np.array([_discounts(*spectrum) for spectrum in spectra])
     kept = (counts - discounts[1][np.minimum(counts, 3)]) / max(counts.sum(), 1)
     unigrams = kept + (1 - kept.sum()) / (len(vocabulary) + 1)
     sharded = ShardedCounts(tables, loads, texts.count())
-    return NgramModel(sharded, coding, discounts, unigrams, unknown_words)
+    return NgramModel(sharded, coding, discounts, unigrams, followers)
 
 
 def with_log_probability(documents: DataFrame, model: NgramModel) -> DataFrame:
     """Replace ``text`` by ``n_tokens`` and ``log10_probability``, in rows with a ``doc_id``."""
-    coding = model.coding
+    coding, followers = model.coding, model.followers
 
     def ask(texts: Ragged) -> tuple[Ragged, Arrays]:
         words = tokens(texts)
         ngrams = coding.ngrams(words)
-        return Ragged(coding.shard_of(ngrams), words.offsets), ngrams
+        # A word never seen before its neighbour is in no context, and packs better as unknown.
+        for earlier, later in zip(ngrams[:-2], ngrams[1:]):
+            earlier[followers[earlier] & _mark(later) == 0] = _UNKNOWN
+        return Ragged(coding.shard_of(ngrams), words.offsets), coding.within_shard(ngrams)
 
     per_task = _REQUESTS_PER_TRAINED_TOKEN * coding.settings.shard_tokens
-    scorer = partial(_scorer, coding, model.discounts, model.unigrams, model.unknown_words)
+    scorer = partial(_scorer, coding, model.discounts, model.unigrams)
     names = ["n_tokens", "log10_probability"]
     scored = with_token_sums(documents, model.counts, ask, scorer, names, per_task)
     return scored.withColumn("n_tokens", F.col("n_tokens").cast("long"))
 
 
-def _vocabulary(texts: DataFrame, size: int) -> tuple[pd.Index, int, int]:
-    """The end token and the commonest words, the number of tokens, and the words left out."""
+def _keys(ngrams: Arrays) -> np.ndarray:
+    """A 64-bit hash of each n-gram."""
+    keys = np.zeros(len(ngrams[0]), np.uint64)
+    for words in ngrams:
+        keys = mixed(keys + GOLDEN ^ words)
+    return keys
+
+
+def _mark(words: np.ndarray) -> np.ndarray:
+    """One of 32 bits for each word number."""
+    return np.uint32(1) << (words & 31)
+
+
+def _vocabulary(texts: DataFrame) -> tuple[pd.Index, int]:
+    """The end token and all words, commonest first, and the number of tokens."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, block in text_blocks(batches):
@@ -167,11 +166,10 @@ def _vocabulary(texts: DataFrame, size: int) -> tuple[pd.Index, int, int]:
             yield pa.record_batch({"word": words, "count": counts})
 
     partial_counts = texts.mapInArrow(count, "word long, count long")
-    counts = stored(partial_counts.groupBy("word").agg(F.sum("count").alias("count")), "words")
-    n_tokens, n_words = counts.agg(F.sum("count"), F.count_if(F.col("word") != int(END))).first()
-    commonest = counts.where(F.col("word") != int(END)).orderBy(F.desc("count"), "word")
-    words = commonest.limit(size - _FIRST_WORD - 1).toArrow()["word"].to_numpy().view(np.uint64)
-    return pd.Index(np.insert(words, 0, END)), n_tokens or 0, n_words - len(words)
+    counts = partial_counts.groupBy("word").agg(F.sum("count").alias("count")).toArrow()
+    counts = counts.sort_by([("count", "descending"), ("word", "ascending")])
+    words = counts["word"].to_numpy().view(np.uint64)
+    return pd.Index(np.insert(words[words != END], 0, END)), int(counts["count"].to_numpy().sum())
 
 
 def _counted_ngrams(texts: DataFrame, coding: _Coding) -> DataFrame:
@@ -179,13 +177,12 @@ def _counted_ngrams(texts: DataFrame, coding: _Coding) -> DataFrame:
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, block in text_blocks(batches):
-            keys, counts = np.unique(coding.keys(coding.ngrams(tokens(block))), return_counts=True)
-            ngrams = coding.words(keys)
+            words = tokens(block)
+            *ngrams, counts = summed(*coding.ngrams(words), np.ones(len(words.values), np.int64))
             yield dealt(coding.shards, coding.shard_of(ngrams), *ngrams, counts)
 
     def merge(shard: int, parcels: Iterator[Arrays]) -> Iterator[pa.RecordBatch]:
-        keys, counts = summed_stream((coding.keys(ngrams), counts) for *ngrams, counts in parcels)
-        yield parcel_batch([shard], [pack(*coding.words(keys), counts)])
+        yield parcel_batch([shard], [pack(*summed_stream(parcels))])
 
     types = [*[np.uint32] * coding.settings.order, np.int64]
     every_shard = empty_parcels(texts.sparkSession, coding.shards, *types)
@@ -193,10 +190,11 @@ def _counted_ngrams(texts: DataFrame, coding: _Coding) -> DataFrame:
 
 
 def _statistics(tables: DataFrame, coding: _Coding) -> Arrays:
-    """The tokens of each shard, the distinct words before each word, and each order's spectrum."""
+    """Each shard's tokens, each word's distinct predecessors and followers, and the spectra."""
     sizes = {
         "shard": coding.shards,
         "word": _FIRST_WORD + len(coding.vocabulary),
+        "followers": _FIRST_WORD + len(coding.vocabulary),
         "spectrum": 4 * (coding.settings.order + 1),
     }
 
@@ -207,18 +205,25 @@ def _statistics(tables: DataFrame, coding: _Coding) -> Arrays:
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, table in opened(batches):
             yield rows("shard", [shard], [table[-1].sum()])
-            for length, keys, counts in coding.adjusted_counts(*table):
+            for length, ngrams, counts in coding.adjusted_counts(*table):
                 if length > 1:
                     yield rows("spectrum", 4 * length + np.arange(4), _spectrum(counts))
                 else:
-                    yield rows("word", keys, counts)
+                    yield rows("word", ngrams[0], counts)
+                if length == 2:
+                    # All bigrams that start with one word lie in one shard.
+                    firsts = run_starts(ngrams[0])
+                    marks = np.bitwise_or.reduceat(_mark(ngrams[1]), firsts)
+                    yield rows("followers", ngrams[0][firsts], marks)
 
     parts = tables.mapInArrow(measure, "kind string, place long, n long")
     sums = parts.groupBy("kind", "place").agg(F.sum("n").alias("n")).toArrow().to_pandas()
     totals = {kind: np.zeros(size, np.int64) for kind, size in sizes.items()}
     for kind, of_kind in sums.groupby("kind"):
         totals[kind][of_kind["place"]] = of_kind["n"]
-    return totals["shard"], totals["word"], totals["spectrum"].reshape(-1, 4)
+    followers = totals["followers"].astype(np.uint32)
+    followers[_START] |= _mark(_START)
+    return totals["shard"], totals["word"], followers, totals["spectrum"].reshape(-1, 4)
 
 
 def _spectrum(counts: np.ndarray) -> np.ndarray:
@@ -237,31 +242,28 @@ def _discounts(*seen: int) -> list[float]:
 
 
 def _scorer(
-    coding: _Coding,
-    discounts: np.ndarray,
-    unigrams: np.ndarray,
-    unknown_words: int,
-    *table: np.ndarray,
+    coding: _Coding, discounts: np.ndarray, unigrams: np.ndarray, *table: np.ndarray
 ) -> Callable[..., Arrays]:
     """From a shard's counts, a function that counts and scores tokens given their n-grams."""
-    bits, levels = coding.settings.bits, []
-    for length, keys, counts in coding.adjusted_counts(*table):
+    levels = []
+    for length, ngrams, counts in coding.adjusted_counts(*table):
         if length == 1:
             break
-        firsts = run_starts(keys >> bits)
+        ngrams = coding.within_shard(ngrams)
+        firsts = run_starts(*ngrams[:-1])
         given_up = discounts[length][np.minimum(counts, 3)]
         totals = np.add.reduceat(counts, firsts)
-        own = (counts - given_up) / np.repeat(totals, np.diff(firsts, append=len(keys)))
+        own = (counts - given_up) / np.repeat(totals, np.diff(firsts, append=len(counts)))
         passed_on = np.add.reduceat(given_up, firsts) / totals
-        levels.insert(0, (length, pd.Index(keys), own, pd.Index(keys[firsts] >> bits), passed_on))
+        seen, contexts = pd.Index(_keys(ngrams)), pd.Index(_keys(ngrams[:-1])[firsts])
+        levels.insert(0, (length, seen, own, contexts, passed_on))
 
     def score(*ngrams: np.ndarray) -> Arrays:
-        keys, probability = coding.keys(ngrams), unigrams[ngrams[-1]]
+        probability = unigrams[ngrams[-1]]
         for length, seen, own, contexts, passed_on in levels:
-            tails = coding.tails(keys, length)
-            probability *= looked_up(passed_on, contexts.get_indexer(tails >> bits), missing=1)
-            probability += looked_up(own, seen.get_indexer(tails))
-        probability[ngrams[-1] == _UNKNOWN] /= unknown_words + 1
-        return ngrams[-1] == _FIRST_WORD, np.ones(len(keys)), np.log10(probability)
+            tails = ngrams[-length:]
+            probability *= looked_up(passed_on, contexts.get_indexer(_keys(tails[:-1])), missing=1)
+            probability += looked_up(own, seen.get_indexer(_keys(tails)))
+        return ngrams[-1] == _FIRST_WORD, np.ones(len(probability)), np.log10(probability)
 
     return score
