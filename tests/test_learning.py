@@ -254,6 +254,24 @@ def test_a_short_price_history_still_gives_an_interval(spark):
     assert -0.1 < lower < 0 < upper < 0.1
 
 
+def test_fitting_the_price_model_fetches_a_single_row(spark, monkeypatch):
+    quotes = [(TODAY - timedelta(ago), 100 + ago % 7, None, None) for ago in range(400)]
+    stocks, fetched = table(spark, QUOTE_SCHEMA, quotes), []
+
+    def counted(fetch):
+        def fetch_and_count(rows):
+            result = fetch(rows)
+            fetched.append(len(result))
+            return result
+
+        return fetch_and_count
+
+    for name in ("collect", "toArrow", "toPandas"):
+        monkeypatch.setattr(type(stocks), name, counted(getattr(type(stocks), name)))
+    assert forecast.PriceModel.fit(stocks, TODAY).error_bounds[1] > 0
+    assert sum(fetched) == 1
+
+
 def test_the_interval_covers_prices_that_came_after_the_fit(spark):
     stocks = read_table(spark, data_dir("sf0.001"), "stocks")
     signals = forecast.daily_signals(stocks, HALF_YEAR_END.as_of)

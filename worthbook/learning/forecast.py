@@ -7,6 +7,7 @@ from dataclasses import asdict, dataclass
 from datetime import date, timedelta
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -70,23 +71,31 @@ class PriceModel:
 
     @classmethod
     def fit(cls, stocks: DataFrame, as_of: date, horizon: int = HORIZON_DAYS) -> PriceModel:
-        """Learn from the quotes up to ``as_of``, fetching one row for each day.
+        """Learn from the quotes up to ``as_of``, fetching only the coefficients and the margin.
 
         Prices that span less than a horizon leave no error to measure. That model has no bounds,
         and forecasting a portfolio of stocks with it raises an error.
         """
-        days = daily_signals(stocks, as_of).toArrow().sort_by("day")
-        log_prices = days["log_price"].to_numpy()
-        if len(days) <= horizon:
+        by_day = Window.orderBy("day")
+        log_return = F.lead("log_price", horizon).over(by_day) - F.col("log_price")
+        days = daily_signals(stocks, as_of).withColumn("log_return", log_return)
+        signals = [F.lit(1.0), *map(F.col, SIGNALS)]
+        fitted = _with_expanding_fit(
+            days.where(F.isnotnull("log_return")), signals, _PRIOR_HORIZONS * horizon
+        )
+        known_fit = F.lag("fit", horizon).over(by_day)
+        expected = or_zero(sum(signal * known_fit[at] for at, signal in enumerate(signals)))
+        errors = fitted.withColumn("error", F.abs(F.col("log_return") - expected))
+
+        n_errors = F.count("*").over(Window.partitionBy())
+        level = F.least(COVERAGE * (1 + horizon / n_errors), F.lit(1.0))
+        rank = F.row_number().over(Window.orderBy("error")) - 1
+        covered = F.when(rank <= F.ceil(level * (n_errors - 1)), F.col("error"))
+        ranked = errors.withColumn("covered", covered)
+        last_fit, margin = ranked.agg(F.max_by("fit", "day"), F.max("covered")).first()
+        if last_fit is None:
             return cls(horizon, 0.0, [0.0] * len(SIGNALS), [None, None])
-        returns = log_prices[horizon:] - log_prices[:-horizon]
-        signals = np.column_stack([np.ones(len(days)), *days.select(SIGNALS).columns])[:-horizon]
-        fits = _expanding_fits(signals, returns, _PRIOR_HORIZONS * horizon)
-        known_returns = np.maximum(np.arange(len(returns)) - horizon + 1, 0)
-        errors = returns - (signals * fits[known_returns]).sum(axis=1)
-        level = min(COVERAGE * (1 + horizon / len(errors)), 1)
-        margin = float(np.quantile(np.abs(errors), level, method="higher"))
-        intercept, *weights = fits[-1].tolist()
+        intercept, *weights = last_fit
         return cls(horizon, intercept, weights, [-margin, margin])
 
     def predict(self, signals: DataFrame) -> DataFrame:
@@ -105,20 +114,30 @@ class PriceModel:
         return cls(**json.loads(read_text(spark, path)))
 
 
-def _expanding_fits(signals: np.ndarray, returns: np.ndarray, prior_days: int) -> np.ndarray:
-    """Row ``n`` has the ridge coefficients for the first ``n`` returns, from running sums.
+def _with_expanding_fit(days: DataFrame, signals: list[Column], prior_days: int) -> DataFrame:
+    """Add ``fit``: the ridge coefficients for the returns up to each day, from running sums.
 
     Each signal is penalised by its variance so far, so its unit does not matter.
     """
-    products = np.cumsum(signals[:, :, None] * signals[:, None, :], axis=0)
-    moments = np.cumsum(signals * returns[:, None], axis=0)
-    means = products / np.arange(1, len(returns) + 1)[:, None, None]
-    variances = np.diagonal(means, axis1=1, axis2=2) - means[:, 0] ** 2
-    penalties = prior_days * np.where(variances > 1e-12, variances, 1.0)
-    fits = np.linalg.solve(
-        products + penalties[:, None] * np.eye(signals.shape[1]), moments[..., None]
-    )
-    return np.vstack([np.zeros(signals.shape[1]), fits[..., 0]])
+    width = len(signals)
+
+    def solve(products: pa.Array, moments: pa.Array) -> pa.Array:
+        products = products.flatten().to_numpy().reshape(-1, width, width)
+        moments = moments.flatten().to_numpy().reshape(-1, width, 1)
+        # The first signal is the constant one, so its square counts the days.
+        means = products / products[:, :1, :1]
+        variances = np.diagonal(means, axis1=1, axis2=2) - means[:, 0] ** 2
+        penalties = prior_days * np.where(variances > 1e-12, variances, 1.0)
+        fits = np.linalg.solve(products + penalties[:, None] * np.eye(width), moments)
+        return pa.array(fits[..., 0].tolist(), pa.list_(pa.float64()))
+
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+
+    def running_sums(*factors: Column) -> Column:
+        return F.array(*[F.sum(one * other).over(so_far) for one in signals for other in factors])
+
+    sums = {"products": running_sums(*signals), "moments": running_sums(F.col("log_return"))}
+    return days.withColumns(sums).withColumn("fit", F.arrow_udf(solve, "array<double>")(*sums))
 
 
 def forecast_portfolios(book: Book, terms: Terms, model: PriceModel) -> DataFrame:
