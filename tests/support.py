@@ -6,7 +6,7 @@ import math
 import os
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager, redirect_stdout, suppress
 from datetime import datetime, timedelta
 from io import StringIO
 from pathlib import Path
@@ -93,6 +93,16 @@ def final_plan(rows: DataFrame) -> str:
     return printed.getvalue().split("\n+- == Initial Plan ==")[0]
 
 
+def shuffle_files(spark: SparkSession) -> dict[Path, int]:
+    """The sizes of the shuffle files that a local session has on disk."""
+    manager, sizes = spark._jvm.org.apache.spark.SparkEnv.get().blockManager(), {}
+    for folder in manager.getLocalDiskDirs():
+        for file in Path(folder).glob("*/shuffle_*.data"):
+            with suppress(FileNotFoundError):
+                sizes[file] = file.stat().st_size
+    return sizes
+
+
 def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
     """Rows with their multiplicities, for comparing regardless of order."""
     return Counter(tuple(row) for row in (rows.collect() if isinstance(rows, DataFrame) else rows))

@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tests.support import bag, stop_before_commit, table
+from tests.support import bag, shuffle_files, stop_before_commit, table
 from worthbook.model import schema
+from worthbook.sources import keyed_table
 from worthbook.sources.keyed_table import KeyedTable, KeySet
 
 SCHEMA = schema(key=T.LongType(), value=T.LongType())
@@ -73,6 +74,17 @@ def test_one_key_costs_only_its_own_bucket(spark, tmp_path):
     assert bag(stored.read()) == bag((key, 3 * (key == 7)) for key in range(100))
 
 
+def test_many_keys_do_not_shuffle_the_whole_table(spark, stored, as_if_large, monkeypatch):
+    monkeypatch.setattr(keyed_table, "BROADCAST_ROWS", 10)
+    stored.create(spark.range(200_000).selectExpr("id AS key", "-id AS value"))
+    wanted = range(0, 200_000, 400)
+    keys = KeySet.of(table(spark, "key int", [(key,) for key in [*wanted, 0, None, -5]]), "key")
+
+    earlier, found = shuffle_files(spark), stored.read(only=keys)
+    assert bag(found) == bag((key, -key) for key in wanted)
+    assert sum(size for file, size in shuffle_files(spark).items() if file not in earlier) < 200_000
+
+
 def test_appended_rows_all_stay(spark, stored):
     for version in (1, 2, 2, 3):
         stored.append(version, table(spark, SCHEMA, [(1, 1), (1, 1), (None, version)]))

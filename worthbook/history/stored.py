@@ -39,6 +39,7 @@ from worthbook.plans.workspace import checkpoint, side_by_side
 from worthbook.sources.config import pin_terms
 from worthbook.sources.keyed_table import KeyedTable, KeySet
 
+_OWNER_GROUPS = 1 << 15
 # A total is null without terms but may be zero with them, so each has a count of its terms.
 _TERMS = {"basis": "basis_terms", "rated_basis": "rated_terms"}
 _EXPOSURES = schema(
@@ -128,7 +129,11 @@ class StoredReport:
 
         def store_report() -> None:
             if not self._table.has(0):
-                exposures = self._exposures(assets.withColumn("sign", F.lit(1)))
+                # Partial sums are far wider than assets, so a client's assets meet first. By a hash
+                # of the id, not the id itself, so that Spark may still split a large client.
+                together = assets.withColumn("owner", F.xxhash64("client_id") % _OWNER_GROUPS)
+                together = together.hint("rebalance", "owner")
+                exposures = self._exposures(together.withColumn("sign", F.lit(1)))
                 self._table.create(
                     self._valued(per_listing(exposures, investors[list(REPORT_KEY)]))
                 )

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from worthbook.plans.workspace import checkpoint
 
 BROADCAST_ROWS = 500_000
+# A key filter that is full lets more strangers pass. It never stops a member.
+_MAX_FILTER_SLOTS = 1 << 20
 
 
 def join_skewed(rows: DataFrame, lookup: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
@@ -35,6 +39,27 @@ def matching(rows: DataFrame, keys: DataFrame | None) -> DataFrame:
     return rows if keys is None else join_skewed(rows, keys, *keys.columns, how="semi")
 
 
+def key_hash(key: str) -> Column:
+    """A hash of a column that is the same for a value in a narrower or a wider type."""
+    return F.xxhash64(F.col(key).cast("string"))
+
+
+def key_filter(keys: DataFrame, key: str, count: int) -> Callable[[DataFrame], DataFrame]:
+    """A function that drops, without a shuffle, most rows that have none of some ``count`` keys.
+
+    It is a Bloom filter, broadcast as a table of 64-bit slots in which each key sets three bits.
+    """
+    hashed = key_hash(key)
+    slot = F.pmod(hashed, F.lit(min(count // 4 + 1, _MAX_FILTER_SLOTS)))
+    one, bits = F.lit(1).cast("long"), F.lit(0)
+    for shift in (46, 52, 58):
+        place = F.shiftright(hashed, shift).bitwiseAND(63).cast("int")
+        bits = bits.bitwiseOR(F.call_function("shiftleft", one, place))
+    slots = checkpoint(keys.groupBy(slot.alias("_slot")).agg(F.bit_or(bits).alias("_bits")))
+    passes = (slot == F.col("_slot")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
+    return lambda rows: rows.join(F.broadcast(slots), passes, "semi")
+
+
 def broadcast_if_small(summary: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Compute a summary of narrow rows once, and mark it for broadcast if it turns out small.
 

@@ -6,7 +6,7 @@ import json
 import re
 import uuid
 from collections import Counter
-from collections.abc import Container, Sequence
+from collections.abc import Callable, Container, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from worthbook.plans.joins import BROADCAST_ROWS, matching
+from worthbook.plans.joins import BROADCAST_ROWS, key_filter, key_hash, matching
 from worthbook.plans.ordered import first_per_group
 from worthbook.plans.workspace import is_single_machine, shuffle_partitions
 from worthbook.sources import storage
@@ -26,7 +26,7 @@ _CONTENTS, _MARKER = "_CONTENTS", "_COMMITTED"
 
 
 def _bucket(key: str, buckets: int = MAX_BUCKETS) -> Column:
-    return F.pmod(F.xxhash64(F.col(key).cast("string")), F.lit(buckets))
+    return F.pmod(key_hash(key), F.lit(buckets))
 
 
 class KeySet(NamedTuple):
@@ -35,24 +35,32 @@ class KeySet(NamedTuple):
     buckets: frozenset[int]
     within: Column
     values: DataFrame | None
+    sift: Callable[[DataFrame], DataFrame] | None = None
 
     @classmethod
     def of(cls, batch: DataFrame, key: str) -> KeySet:
-        """The non-null keys of ``batch``, which should be stored. Few enough are broadcast."""
+        """The non-null keys of ``batch``, which should be stored. Few enough are broadcast.
+
+        More get a filter, so that a table is not shuffled whole to meet them.
+        """
         values = batch.select(key).dropna()
         found = values.groupBy(_bucket(key)).agg(F.count("*"), F.min(key), F.max(key)).collect()
         if not found:
             return cls(frozenset(), F.lit(False), None)
         buckets, counts, lowest, highest = zip(*found)
-        values = F.broadcast(values) if sum(counts) <= BROADCAST_ROWS else values.distinct()
-        return cls(frozenset(buckets), F.col(key).between(min(lowest), max(highest)), values)
+        within = F.col(key).between(min(lowest), max(highest))
+        if sum(counts) <= BROADCAST_ROWS:
+            return cls(frozenset(buckets), within, F.broadcast(values))
+        sift = key_filter(values, key, sum(counts))
+        return cls(frozenset(buckets), within, values.distinct(), sift)
 
     def roughly(self) -> KeySet:
         """Skips the same files but lets other keys in them pass, for rows that are joined next."""
         return self._replace(values=None)
 
     def select(self, rows: DataFrame) -> DataFrame:
-        return matching(rows.where(self.within), self.values)
+        rows = rows.where(self.within)
+        return matching(self.sift(rows) if self.sift else rows, self.values)
 
 
 class _Contents(NamedTuple):
