@@ -6,8 +6,18 @@ from unittest.mock import patch
 
 import pytest
 
-from tests.support import at_minute, bag, settings, small_book, stop_before_commit, table, update
+from tests.support import (
+    at_minute,
+    bag,
+    settings,
+    shuffle_files,
+    small_book,
+    stop_before_commit,
+    table,
+    update,
+)
 from worthbook.model import ASSET_SCHEMA, QUOTE_SCHEMA, UPDATE_SCHEMA, Terms
+from worthbook.sources import keyed_table
 from worthbook.streaming.intake import AssetFileIntake, QuoteMatch
 from worthbook.streaming.notices import ReviewSessions, ValueJumpAlerts
 from worthbook.streaming.settings import STATE_ON_DISK
@@ -153,3 +163,16 @@ def test_blank_headers_and_unusual_characters_cost_no_record(spark, folders, tmp
     job = AssetFileIntake(spark, *folders)
     job.catch_up()
     assert bag(job.read()) == bag([("a.csv", 1, 1, "Ca\uffffrs", 2, None), ("b.csv", *[None] * 5)])
+
+
+def test_a_large_delivery_does_not_shuffle_the_register(spark, folders, as_if_large, monkeypatch):
+    monkeypatch.setattr(keyed_table, "BROADCAST_ROWS", 10)
+    assets = table(spark, ASSET_SCHEMA, [(n, 1, "Cars", 1, DAY) for n in range(100_000)])
+    job = ClientPositions(spark, *folders, assets)
+    job.catch_up()
+
+    earlier = shuffle_files(spark)
+    positions = deliver(job, *[update(n, n, 0, 3, client_id=2) for n in range(0, 100_000, 1000)])
+
+    assert sum(size for file, size in shuffle_files(spark).items() if file not in earlier) < 200_000
+    assert bag(positions) == bag([(1, "Cars", 99_900, 99_900), (2, "Cars", 100, 300)])
