@@ -2,8 +2,9 @@
 
 from datetime import date
 
-from tests.support import bag, small_book, stop_before_commit, table, update
+from tests.support import bag, final_plan, small_book, stop_before_commit, table, update
 from worthbook.history.changelog import split_by_day
+from worthbook.history.movements import client_roll_forward
 from worthbook.history.stored import StoredRegister, StoredReport
 from worthbook.model import ASSET_SCHEMA, UPDATE_SCHEMA, Terms
 from worthbook.sources.tables import read_table
@@ -88,6 +89,22 @@ def test_a_refresh_tells_a_total_of_zero_from_no_total(spark, tmp_path):
     assert bag(totals) == bag([(1, None, None), (2, 0, 0), (3, 5, None)])
 
 
+def test_the_roll_forward_takes_all_its_lines_from_one_sum_over_assets(spark):
+    assets = table(spark, ASSET_SCHEMA, [(n, 1, "Cars", 10**n, DAY) for n in range(4)])
+    changes = [update(1, 1, 0, removed=True), update(2, 2, 0, 150, client_id=None)]
+    updates = batch(spark, *changes, update(3, 3, 0, 900), update(4, 4, 0, 7, client_id=2))
+    never_held = batch(spark, update(5, 5, 0, client_id=3, removed=True))
+
+    bridge = client_roll_forward(assets, updates.union(never_held))
+
+    assert bag(bridge) == bag(
+        [(1, 1111, 0, 10, 0, 100, -100, 901), (None, 0, 0, 0, 100, 0, 50, 150)]
+        + [(2, 0, 7, 0, 0, 0, 0, 7)]
+    )
+    assert final_plan(bridge).count("partial_sum(shiftright(") == 1
+    assert client_roll_forward(assets, never_held).collect() == [(1, 1111, 0, 0, 0, 0, 0, 1111)]
+
+
 def test_batches_hold_every_row_once_and_in_order(spark, odd_dir):
     assets = read_table(spark, odd_dir, "assets")
     batches = [rows.collect() for rows in split_by_day(assets, "date_market_value", 3)]

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from worthbook.functions.money import as_amounts, or_zero, sum_amounts, times
+from worthbook.functions.money import as_amounts, or_zero, sum_amounts, sum_money, times
 from worthbook.history.changelog import (
     LOG_ORDER,
     last_updates,
@@ -25,41 +25,52 @@ from worthbook.operators.exposures import (
 from worthbook.operators.quotes import latest_price
 from worthbook.plans.joins import join_skewed
 
-# Each line of the roll-forward: the value that it adds up, and the entries that it takes it from.
-_ROLL_FORWARD = {
-    "opening_value": ("opening.value", "NOT is_closing"),
-    "added": ("closing.value", "is_closing AND opening IS NULL"),
-    "disposed": ("opening.value", "NOT is_closing AND closing IS NULL"),
-    "transferred_in": ("opening.value", "is_closing AND changed_hands"),
-    "transferred_out": ("opening.value", "NOT is_closing AND changed_hands"),
-    "reappraised": ("closing.value", "is_closing AND opening IS NOT NULL"),
-    "closing_value": ("closing.value", "is_closing"),
-}
+# Kinds of entry. An updated asset is held at its opening value and appraised at its closing one.
+_UNTOUCHED, _DISPOSED, _GIVEN, _HELD, _RECEIVED, _ADDED, _APPRAISED = range(7)
 
 
 def client_roll_forward(assets: DataFrame, updates: DataFrame) -> DataFrame:
     """The bridge from each owner's recorded value in the register to that after all updates.
 
-    Every asset makes one entry with its opening owner and one with its closing owner. A transfer
-    moves the opening value, and a new appraisal is the closing owner's. Null is an owner too.
+    A transfer moves the opening value, and a new appraisal is the closing owner's. Null is an owner
+    too. An asset makes one entry, or up to three if it was updated. Entries go into a single sum by
+    owner and kind, and the lines are put together from those sums.
     """
     state = F.struct("client_id", or_zero("market_value").alias("value"))
     opening = opening_register(assets).select("asset_id", state.alias("opening"))
-    last = last_updates(updates).select("asset_id", "removed", state.alias("updated"))
-    removed = F.col("removed")
-    closing = F.when(removed.isNull(), F.col("opening")).when(~removed, F.col("updated"))
+    last = last_updates(updates).select("asset_id", "removed", state.alias("closing"))
+    removed, existed = F.col("removed"), F.isnotnull("opening")
     same_owner = F.equal_null("opening.client_id", "closing.client_id")
-    lines = {name: sum_amounts(value, entries) for name, (value, entries) in _ROLL_FORWARD.items()}
-    lines["reappraised"] -= sum_amounts("opening.value", "is_closing")
+    fate = F.when(removed.isNull(), _UNTOUCHED).when(removed, _DISPOSED).when(same_owner, _HELD)
+
+    def entry(kind: Column, owner: str, value: str) -> Column:
+        return F.struct(kind.alias("kind"), f"{owner}.client_id", f"{value}.value")
+
+    def line(*kinds: int) -> Column:
+        return sum_money(F.when(F.col("kind").isin(*kinds), F.col("total")))
+
+    entries = F.array(
+        entry(F.when(existed, fate.otherwise(_GIVEN)), "opening", "opening"),
+        entry(F.when(~removed & existed & ~same_owner, _RECEIVED), "closing", "opening"),
+        entry(F.when(~removed & existed, _APPRAISED).when(~removed, _ADDED), "closing", "closing"),
+    )
+    lines = as_amounts(
+        opening_value=line(_UNTOUCHED, _DISPOSED, _GIVEN, _HELD),
+        added=line(_ADDED),
+        disposed=line(_DISPOSED),
+        transferred_in=line(_RECEIVED),
+        transferred_out=line(_GIVEN),
+        reappraised=line(_APPRAISED) - line(_HELD, _RECEIVED),
+        closing_value=line(_UNTOUCHED, _ADDED, _APPRAISED),
+    )
     return (
         opening.join(last, "asset_id", "full")
-        .withColumn("closing", closing)
-        .withColumn("changed_hands", F.isnotnull("opening") & F.isnotnull("closing") & ~same_owner)
-        .withColumn("is_closing", F.explode(F.lit([False, True])))
-        .withColumn("entry", F.expr("if(is_closing, closing, opening)"))
-        .where(F.isnotnull("entry"))
-        .groupBy("entry.client_id")
-        .agg(*as_amounts(**lines))
+        .select(F.inline(entries))
+        .where(F.isnotnull("kind"))
+        .groupBy("client_id", "kind")
+        .agg(sum_amounts("value").alias("total"))
+        .groupBy("client_id")
+        .agg(*lines)
     )
 
 
