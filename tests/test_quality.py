@@ -5,8 +5,9 @@ from datetime import date
 import pytest
 from pyspark.sql import types as T
 
-from tests.support import bag, small_book, table
+from tests.support import bag, final_plan, small_book, table
 from worthbook.model import Book
+from worthbook.quality.profiling import column_profile
 from worthbook.quality.quarantine import validate_asset_lines
 from worthbook.quality.regression import (
     SchemaMismatch,
@@ -21,6 +22,17 @@ COLUMNS = "id long NOT NULL, name string, total double"
 ROWS = [(1, 'a,"b"\n', 0.1 + 0.2), (2, None, None), (3, "", 1e15)]
 
 
+def test_a_profile_counts_one_column_in_each_task(spark, tmp_path):
+    rows = [(1, " "), (1, ""), (1, "a"), (2, "A"), (None, "a"), (None, None)]
+    table(spark, "count long, value string", rows).write.parquet(f"{tmp_path}/rows")
+
+    profile = column_profile(spark.read.parquet(f"{tmp_path}/rows"))
+
+    assert bag(profile) == bag([("count", 6, 2, 0, 2, 3), ("value", 6, 1, 2, 4, 2)])
+    scans = [line for line in final_plan(profile).splitlines() if "FileScan" in line]
+    assert {scan.split("struct")[-1] for scan in scans} == {"<count:bigint>", "<value:string>"}
+
+
 def test_a_report_equals_its_stored_copy(spark, tmp_path):
     store_expected(table(spark, COLUMNS, ROWS), str(tmp_path))
     comparison = compare_with_stored(table(spark, COLUMNS, ROWS[::-1]), str(tmp_path))

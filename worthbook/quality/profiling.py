@@ -21,17 +21,14 @@ TABLE_KEYS = {"investors": "client_id", "assets": "asset_id", "stocks": "quote_d
 def column_profile(table: DataFrame) -> DataFrame:
     """For each column: its nulls, its blanks, its distinct values and the rows of the commonest.
 
-    One pass counts the values of all columns, each in its own type.
+    Each column is read and counted on its own, so a task holds only narrow values of one column.
     """
-    names = table.columns
-    value_counts = table.groupingSets([[name] for name in names], *names).agg(
-        F.count("*").alias("_rows"), *[F.grouping(name).alias(f"_not_{name}") for name in names]
-    )
 
-    def profile(name: str, kind: str) -> Column:
-        value, rows = F.col(name), F.when(F.col(f"_not_{name}") == 0, F.col("_rows"))
+    def profile(name: str, kind: str) -> DataFrame:
+        value, rows = F.col("value"), F.col("count")
         is_blank = F.trim(value) == "" if kind == "string" else F.lit(False)
-        return F.struct(
+        value_counts = table.groupBy(F.col(name).alias("value")).count()
+        return value_counts.agg(
             F.lit(name).alias("column_name"),
             or_zero(F.sum(rows)).alias("row_count"),
             or_zero(F.sum(F.when(value.isNull(), rows))).alias("null_count"),
@@ -40,8 +37,8 @@ def column_profile(table: DataFrame) -> DataFrame:
             or_zero(F.max(F.when(value.isNotNull(), rows))).alias("top_count"),
         )
 
-    profiles = F.array(*[profile(name, kind) for name, kind in table.dtypes])
-    return value_counts.agg(profiles.alias("profiles")).select(F.inline("profiles"))
+    profiles = [profile(name, kind) for name, kind in table.dtypes]
+    return reduce(lambda earlier, later: earlier.unionByName(later), profiles)
 
 
 def book_profile(book: Book) -> DataFrame:
