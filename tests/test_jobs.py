@@ -8,9 +8,10 @@ import pytest
 
 from tests.support import bag, small_book, stop_before_commit, table, update
 from worthbook.history.stored import StoredRegister, StoredReport
-from worthbook.jobs.backfill import ReportHistory
+from worthbook.jobs.backfill import ReportHistory, reports_on_days
 from worthbook.jobs.cli import main
 from worthbook.model import UPDATE_SCHEMA, YEAR_END, Rates
+from worthbook.plans import portions
 from worthbook.sources.tables import read_book
 from worthbook.streaming.totals import DailyActivity
 
@@ -142,6 +143,20 @@ def bases(history):
     return bag(history.read().select("valuation_day", "market_value"))
 
 
+def test_more_assets_make_more_tasks_even_for_a_single_client(spark, monkeypatch):
+    monkeypatch.setattr(portions, "PORTION_ROWS", 200)
+    values = range(3000)
+    book = car_book(spark, *[(day, value) for day in (JANUARY, MARCH) for value in values])
+
+    reports = reports_on_days(book, [JANUARY, FEBRUARY, MARCH], Rates())
+
+    expected = [(JANUARY, sum(values)), (FEBRUARY, sum(values)), (MARCH, 2 * sum(values))]
+    assert bag((row.valuation_day, row.market_value) for row in reports.collect()) == bag(expected)
+    assert reports.rdd.getNumPartitions() >= 20
+    sizes = portions.in_portions(book.assets, "client_id")[0].groupBy("portion").count().collect()
+    assert max(size for _, size in sizes) < 400
+
+
 def test_rebuilding_a_day_leaves_the_others_alone(spark, tmp_path):
     history = ReportHistory(spark, str(tmp_path))
     history.backfill(car_book(spark, (JANUARY, 10)), [JANUARY, FEBRUARY, MARCH], Rates())

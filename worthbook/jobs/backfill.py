@@ -30,6 +30,7 @@ from worthbook.operators.report import (
     reported_assets,
     reported_quotes,
 )
+from worthbook.plans.portions import in_portions
 from worthbook.sources import storage
 
 log = logging.getLogger(__name__)
@@ -46,10 +47,10 @@ def month_ends(year: int) -> list[date]:
 
 
 def reports_on_days(book: Book, days: Iterable[date], rates: Rates) -> DataFrame:
-    """The report for each day, over the assets dated by then, from one pass over the register.
+    """The report for each day, over the assets dated by then, in tasks of bounded size.
 
     Each asset is summed once, under the first of the days on which it counts. Running sums over a
-    client's days, of which there are no more than were asked for, carry it into the later ones.
+    client's days carry it into the later ones. A large client has a row per day and portion there.
     """
     days = sorted(set(days))
     first_day, last_day = days[0], days[-1]
@@ -60,12 +61,17 @@ def reports_on_days(book: Book, days: Iterable[date], rates: Rates) -> DataFrame
     first_period = F.when(dated <= first_day, 0)
     for period, day in enumerate(days[1:], start=1):
         first_period = first_period.when(dated <= day, period)
+    counted = book.assets.where(dated <= last_day)
+    assets, tasks = in_portions(counted["client_id", "asset", "market_value", dated], "client_id")
     added = (
-        reported_assets(book.assets.where(dated <= last_day), book.stocks, first_day)
-        .groupBy("client_id", first_period.alias("period"))
+        reported_assets(assets, book.stocks, first_day)
+        .groupBy("client_id", "portion", first_period.alias("period"))
         .agg(*exposure_sums(), *class_basis_sums())
+        .drop("portion")
+        .repartition(tasks, "client_id")
     )
-    valued = per_listing(added, book.investors.select(*REPORT_KEY), "period").withColumns(
+    clients = book.investors.select(*REPORT_KEY).repartition(tasks, "client_id")
+    valued = per_listing(added, clients, "period").withColumns(
         {"rated": rated_total(rates.signed()), "drift": daily_drift(rates.signed())}
     )
 
@@ -73,7 +79,7 @@ def reports_on_days(book: Book, days: Iterable[date], rates: Rates) -> DataFrame
     last_period = F.lead(period, 1, len(days)).over(in_order) - 1
     held = (
         running_sums(valued, in_order, "basis", "stock_units", "rated", "drift")
-        .withColumn("periods", F.sequence(period, last_period))
+        .withColumn("periods", F.when(period <= last_period, F.sequence(period, last_period)))
         .withColumn("period", F.explode("periods"))
     )
     parts = {
