@@ -6,7 +6,8 @@ from collections import Counter, defaultdict
 import pytest
 
 from tests.llm.corpus import documents, nulls_last, odd_texts
-from worthbook.llm import queries, sieve
+from tests.support import shuffle_files
+from worthbook.llm import queries, sieve, suffix_tree, token_join
 from worthbook.llm.shards import unpack
 from worthbook.llm.suffix_tree import (
     MIXTURE_WEIGHTS,
@@ -105,6 +106,20 @@ def test_sharded_scores_equal_those_of_a_plain_tree(spark, as_if_many_shards, mo
     assert sorted(actual) == [(doc_id, pytest.approx(score)) for doc_id, score in sorted(expected)]
 
 
+def test_words_without_a_rank_and_scoring_in_lots_change_no_score(spark, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "MAX_RANKED_WORDS", 3)
+    monkeypatch.setattr(token_join, "LOT_TOKENS", 4000)
+    texts = [sayings(seed) for seed in range(120)] + [None, "a"]
+    rows, plain = documents(spark, list(enumerate(texts))), PlainTree(texts[20:])
+    earlier = shuffle_files(spark)
+    scored = score_documents(rows, fit_suffix_tree(rows.where("doc_id >= 20"), SETTINGS))
+    left = [size for file, size in shuffle_files(spark).items() if file not in earlier]
+    assert sum(left) < sum(len(text or "") for text in texts)
+    for row, text in zip(sorted(scored.collect()), texts, strict=True):
+        logs = [math.log10(plain.probability(c[-1], w)) for w, c in with_contexts(text)]
+        assert row.score == pytest.approx(sum(logs))
+
+
 def test_a_passage_is_learned_however_small_its_share_of_the_corpus(spark):
     often, seldom = (" ".join(f"{letter}{n}" for n in range(20)) for letter in "pq")
     least = TreeSettings().min_count

@@ -7,15 +7,20 @@ from pyspark.sql import functions as F
 
 from worthbook.plans.joins import broadcast_if_small, join_skewed
 from worthbook.plans.ordered import ordered_groups
-from worthbook.plans.workspace import scratch_folder
+from worthbook.plans.workspace import releasing_shuffles, scratch_folder
 
 
 def stored(rows: DataFrame, label: str) -> DataFrame:
     """``rows`` as a compressed table on shared storage, for results too bulky to checkpoint."""
-    folder = scratch_folder(rows.sparkSession, label)
+    return stored_in(rows, scratch_folder(rows.sparkSession, label))
+
+
+def stored_in(rows: DataFrame, folder: str) -> DataFrame:
+    """``rows`` as a compressed table in a new folder. The shuffles that led to it are freed."""
     # The writer looks at its buffers after every row, since a single row may hold megabytes.
     limits = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
-    rows.write.options(**limits).parquet(folder, compression="zstd")
+    with releasing_shuffles(rows.sparkSession):
+        rows.write.options(**limits).parquet(folder, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -36,16 +36,19 @@ Arrays = Sequence[np.ndarray]
 ShardWork = Callable[[int, Iterator[Arrays]], Iterable[pa.RecordBatch]]
 
 _ROWS_BEFORE_FOLDING = 1 << 20
+_LEAST_HASH = 1 << 31
 
 
 def pack(*arrays: np.ndarray) -> bytes:
-    """Compress arrays. Unsigned 64-bit values are taken for hashes, and each is stored once."""
+    """Compress arrays. Large unsigned 64-bit values are taken for hashes, each stored once."""
     layout, planes = [], []
     for array in arrays:
         hashes = None
         if array.dtype == np.uint64:
-            codes, distinct = pd.factorize(array)
-            array, hashes = codes.astype(np.int32), len(distinct)
+            is_hash = array >= _LEAST_HASH
+            codes, distinct = pd.factorize(array[is_hash])
+            array, hashes = array.astype(np.int32), len(distinct)
+            array[is_hash] = ~codes
             planes += _byte_planes(distinct)
         layout.append((array.dtype.str, array.shape, hashes))
         planes += _byte_planes(array)
@@ -78,7 +81,11 @@ def unpack(payload: bytes) -> list[np.ndarray]:
     for dtype, shape, hashes in json.loads(layout):
         distinct = None if hashes is None else take(np.dtype(np.uint64), hashes)
         array = take(np.dtype(dtype), math.prod(shape)).reshape(shape)
-        arrays.append(array if distinct is None else distinct[array])
+        if distinct is not None:
+            at = np.flatnonzero(array < 0)
+            codes, array = ~array[at], array.astype(np.uint64)
+            array[at] = distinct[codes]
+        arrays.append(array)
     return arrays
 
 
@@ -176,12 +183,25 @@ def _by_shard(rows: DataFrame, shards: int, work: ShardWork, schema: str, *order
 
 def summed(*columns: np.ndarray) -> list[np.ndarray]:
     """Group by all columns but the last and add up the last. The result is sorted by its keys."""
-    order = np.lexsort(columns[-2::-1])
+    order = np.argsort(_sort_key(*columns[:-1]))
     *keys, counts = [column[order] for column in columns]
     firsts = run_starts(*keys)
     return [*[key[firsts] for key in keys], np.add.reduceat(counts, firsts)]
 
 
+def _sort_key(key: np.ndarray, *further: np.ndarray) -> np.ndarray:
+    """One number for each row of whole numbers, in the same order. It sorts much faster."""
+
+    def narrowed(column: np.ndarray) -> np.ndarray:
+        if not len(column) or int(column.max()) - int(column.min()) >= 1 << 32:
+            return np.unique(column, return_inverse=True)[1].astype(np.uint64)
+        return column.astype(np.uint64) - column.min().astype(np.uint64)
+
+    for column in map(narrowed, further):
+        key = narrowed(key) << int(column.max(initial=0)).bit_length() | column
+    return key
+
+
 def summed_stream(parcels: Iterable[Arrays]) -> list[np.ndarray]:
     """``summed`` over one or more parcels, in memory that follows the number of distinct keys."""
     held, folded, fresh = [], 0, 0

@@ -16,6 +16,9 @@ context lies in a *branch*: its shortest suffix outside the trunk, mostly its la
 that end in it. A branch is learned and kept whole in one shard, where tokens join it to find their
 state. Where the trunk ends has no bearing on the scores.
 
+Hashes do not compress. So a common word travels as its rank and only a rare one as its hash, and a
+token takes along the words before it, from which its branch works out the contexts again.
+
 The root is the add-one unigram distribution over all training words and one unknown word. Texts
 are lower-cased from A to Z, and each ends with an end token, which also stands for the start of a
 text in contexts. A null text is empty, and so has just that token. Null ids and repeated rows are
@@ -36,7 +39,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from worthbook.llm.rows import stored
+from worthbook.llm.rows import stored, stored_in
 from worthbook.llm.shards import (
     PARCELS,
     Arrays,
@@ -64,10 +67,14 @@ from worthbook.llm.text import (
     word_count,
 )
 from worthbook.llm.token_join import Detour, ShardedCounts, with_token_sums
+from worthbook.sources.storage import temporary_folder
 
 _ROOT = 0
+_CANDIDATES = "context long, parent int, total long"
 # A shard has room for this many of the largest branches, which keeps the shards even.
 _BRANCHES_PER_SHARD = 16
+# So many words go by their rank. All others keep their hash, and count just the same.
+MAX_RANKED_WORDS = 1 << 18
 # The weights that a context's own counts may have against the distribution of its suffix.
 MIXTURE_WEIGHTS = (0.01, 0.03, 0.1, 0.2, 0.4, 0.6, 0.8, 0.95)
 
@@ -115,6 +122,7 @@ class SuffixTreeModel(NamedTuple):
     """The trunk with the counts of the words that follow it, and the branches.
 
     ``frequent`` passes the candidates of each depth, and ``retained`` the states in branches.
+    ``ranked`` has the hashes of the end token and of the commonest words.
     """
 
     trunk: Trunk
@@ -122,6 +130,7 @@ class SuffixTreeModel(NamedTuple):
     branches: ShardedCounts
     frequent: Sequence[Sieve]
     retained: Sieve
+    ranked: pd.Index
     settings: TreeSettings
 
 
@@ -131,21 +140,21 @@ def fit_suffix_tree(texts: DataFrame, settings: TreeSettings = TreeSettings()) -
     lengths = texts.select(word_count("text").alias("words"))
     n_texts, n_tokens = lengths.agg(F.count("*"), F.sum(F.col("words") + 1)).first()
     shards = max(1, -(-(n_tokens or 0) // settings.shard_tokens))
-    trunk, frequent = _candidates(texts, n_tokens or 0, shards, settings)
-    tables = stored(_next_word_counts(texts, trunk, frequent, shards), "next-word-counts")
-    trunk = trunk._replace(n_words=int(_by_shard(tables, "n_words").sum()))
-
-    for depth in range(1, int(trunk.depths.max()) + 1):
-        gains = _sum_by_node(tables, trunk, len(MIXTURE_WEIGHTS), partial(_gains, trunk, depth))
-        best = _best_weights(gains, trunk.totals, settings)
-        trunk = trunk._replace(weights=np.where(trunk.depths == depth, best, trunk.weights))
-    grown = stored(_branches(texts, tables, trunk, frequent, shards, settings), "branches")
+    common = stored(_common_words(texts, shards, settings.min_count), "words")
+    ranked = _ranked(common)
+    of_one_word = _word_contexts(common, ranked)
+    with temporary_folder(texts.sparkSession, "tokens") as folder:
+        blocks = stored_in(_token_blocks(texts, ranked), f"{folder}/blocks")
+        trunk, frequent = _candidates(blocks, of_one_word, n_tokens or 0, shards, settings)
+        tables = stored(_next_word_counts(blocks, trunk, frequent, shards), "next-word-counts")
+        trunk = _weighted(trunk, tables, settings)
+        grown = stored(_branches(blocks, tables, trunk, frequent, shards, settings), "branches")
     retained = Sieve.of(grown.select(F.explode("states").alias("context")), "context")
     counts, branches = (
         ShardedCounts(own.select("shard", "payload"), _by_shard(own, "n_tokens"), n_texts)
         for own in (tables, grown)
     )
-    return SuffixTreeModel(trunk, counts, branches, frequent, retained, settings)
+    return SuffixTreeModel(trunk, counts, branches, frequent, retained, ranked, settings)
 
 
 def score_documents(documents: DataFrame, model: SuffixTreeModel) -> DataFrame:
@@ -154,18 +163,19 @@ def score_documents(documents: DataFrame, model: SuffixTreeModel) -> DataFrame:
     ``score`` is the tree's and ``base_score`` that of its root alone. Other columns are ignored.
     """
     trunk, frequent, retained = model.trunk, model.frequent, model.retained
-    state_of, shards = trunk.states(), len(model.counts.tokens)
+    state_of, shards, ranked = trunk.states(), len(model.counts.tokens), model.ranked
 
     def ask(of_branches: bool, texts: Ragged) -> tuple[Ragged, Arrays]:
-        words = tokens(lower_case(texts))
+        words = _numbered_tokens(texts, ranked)
         nodes, paths = _paths(words, trunk, frequent)
         may_be_state = paths != 0
         may_be_state[paths != 0] = retained.passes(paths[may_be_state])
         at = np.flatnonzero(may_be_state.any(axis=0) == of_branches)
-        keys, offsets = [words.values[at], state_of[nodes[at]]], np.searchsorted(at, words.offsets)
+        asked, nodes, offsets = words.values[at], nodes[at], np.searchsorted(at, words.offsets)
         if not of_branches:
-            return Ragged(keys[0] % shards, offsets), keys
-        return Ragged(paths[0, at] % shards, offsets), [*keys, *paths[:, at] * may_be_state[:, at]]
+            return Ragged(asked % shards, offsets), [asked, state_of[nodes]]
+        spelled = _spelled_paths(words, trunk, at, nodes, may_be_state.take(at, axis=1))
+        return Ragged(paths[0, at] % shards, offsets), [asked, nodes, *spelled]
 
     counts, scores = ["n_tokens", "n_known"], ["base_score", "score"]
     scored = with_token_sums(
@@ -175,7 +185,7 @@ def score_documents(documents: DataFrame, model: SuffixTreeModel) -> DataFrame:
         partial(_scorer, trunk),
         counts + scores,
         task_tokens=model.settings.shard_tokens * 3 // 2,
-        detour=Detour(model.branches, partial(ask, True), partial(_branch_relay, shards)),
+        detour=Detour(model.branches, partial(ask, True), partial(_branch_relay, trunk, shards)),
     )
     return scored.select("doc_id", *[F.col(name).cast("long") for name in counts], *scores)
 
@@ -184,6 +194,67 @@ def _by_shard(tables: DataFrame, column: str) -> np.ndarray:
     return tables.select("shard", column).toArrow().sort_by("shard")[column].to_numpy()
 
 
+def _common_words(texts: DataFrame, shards: int, min_count: int) -> DataFrame:
+    """The hash and the total of every word that occurs often enough to be a context."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, block in text_blocks(batches):
+            words, counts = np.unique(tokens(lower_case(block)).values, return_counts=True)
+            yield dealt(shards, words % shards, words, counts)
+
+    def merge(_: int, parcels: Iterator[Arrays]) -> Iterator[pa.RecordBatch]:
+        words, totals = summed_stream(parcels)
+        columns = {"word": words.view(np.int64), "total": totals}
+        yield pa.record_batch(columns).filter(totals >= min_count)
+
+    return map_shards(texts.mapInArrow(count, PARCELS), shards, merge, "word long, total long")
+
+
+def _ranked(common: DataFrame) -> pd.Index:
+    """The end token, which so keeps its value, and then the commonest words."""
+    commonest = common.orderBy(F.desc("total"), "word").limit(MAX_RANKED_WORDS)
+    words = commonest.toArrow()["word"].to_numpy().view(np.uint64)
+    return pd.Index(np.insert(words[words != END], 0, END))
+
+
+def _numbers(hashes: np.ndarray, ranked: pd.Index) -> np.ndarray:
+    """Each word's rank if it has one, and else its hash."""
+    ranks = ranked.get_indexer(hashes)
+    return np.where(ranks >= 0, ranks.view(np.uint64), hashes)
+
+
+def _numbered_tokens(texts: Ragged, ranked: pd.Index) -> Ragged:
+    hashes, offsets = tokens(lower_case(texts))
+    return Ragged(_numbers(hashes, ranked), offsets)
+
+
+def _token_blocks(texts: DataFrame, ranked: pd.Index) -> DataFrame:
+    """The numbered tokens of each block of text, so that the later passes need not split it."""
+
+    def number(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, block in text_blocks(batches):
+            yield parcel_batch([0], [pack(*_numbered_tokens(block, ranked))])
+
+    return texts.mapInArrow(number, PARCELS)
+
+
+def _opened_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Ragged]:
+    return (Ragged(*block) for _, block in opened(batches))
+
+
+def _word_contexts(common: DataFrame, ranked: pd.Index) -> DataFrame:
+    """The candidates of one word. Such a context is as frequent as its word."""
+
+    def as_contexts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = _numbers(batch["word"].to_numpy().view(np.uint64), ranked)
+            contexts = _lengthened(np.zeros_like(words), words).view(np.int64)
+            parents = np.full(len(words), _ROOT, np.int32)
+            yield pa.record_batch({"context": contexts, "parent": parents, "total": batch["total"]})
+
+    return common.mapInArrow(as_contexts, _CANDIDATES)
+
+
 def _lengthened(contexts: np.ndarray, earlier_words: np.ndarray) -> np.ndarray:
     """The hashes of contexts with one more word in front. The empty context has the hash zero."""
     return mixed((contexts + np.uint64(1)) * GOLDEN ^ earlier_words)
@@ -194,12 +265,13 @@ def _lengthen_contexts(words: Ragged, max_depth: int, goes_on: Callable[..., np.
 
     That gets the depth, the tokens' positions, and the hashes of their new contexts.
     """
-    places, at = words.places(), np.arange(len(words.values))
+    at = np.arange(len(words.values))
     shorter = np.zeros(len(at), np.uint64)
     for depth in range(1, max_depth + 1):
-        earlier = np.where(places[at] < depth, END, words.values[at - depth])
+        # Before a text comes the end of another one; before the first, that of the last.
+        earlier = words.values[at - depth]
         contexts = _lengthened(shorter, earlier)
-        going = goes_on(depth, at, contexts) & (places[at] >= depth)
+        going = np.flatnonzero(goes_on(depth, at, contexts) & (earlier != END))
         at, shorter = at[going], contexts[going]
 
 
@@ -234,14 +306,40 @@ def _paths(words: Ragged, trunk: Trunk, frequent: Sequence[Sieve]) -> tuple[np.n
     return nodes, paths
 
 
+def _spelled_paths(
+    words: Ragged, trunk: Trunk, at: np.ndarray, nodes: np.ndarray, needed: np.ndarray
+) -> Arrays:
+    """The lengths of some tokens' paths up to their last needed row, and the word of each step."""
+    lengths, steps = np.zeros(len(at), np.int32), np.zeros(needed.shape, np.uint64)
+    for level in reversed(range(len(needed))):
+        lengths += needed[level] | (lengths > 0)
+        on_path = np.flatnonzero(lengths)
+        steps[level][on_path] = words.values[at[on_path] - trunk.depths[nodes[on_path]] - level - 1]
+    return [lengths, *steps]
+
+
+def _walked_paths(
+    trunk: Trunk, nodes: np.ndarray, lengths: np.ndarray, *steps: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each step of spelled paths, the tokens that take it and the contexts that they reach."""
+    at, contexts = np.arange(len(nodes)), trunk.contexts.to_numpy()[nodes]
+    for level, earlier in enumerate(steps):
+        going = np.flatnonzero(lengths[at] > level)
+        at = at[going]
+        contexts = _lengthened(contexts[going], earlier[at])
+        yield at, contexts
+
+
 def _candidates(
-    texts: DataFrame, n_tokens: int, shards: int, settings: TreeSettings
+    blocks: DataFrame, of_one_word: DataFrame, n_tokens: int, shards: int, settings: TreeSettings
 ) -> tuple[Trunk, list[Sieve]]:
     """The trunk, and for each depth a sieve that passes all contexts that occur often enough."""
     columns = [np.array([value], np.int64) for value in (0, _ROOT, 0, n_tokens)]
     index, frequent = pd.Index(columns[0].view(np.uint64)), []
     for depth in range(1, settings.max_depth + 1):
-        totals = _context_totals(texts, index, tuple(frequent), shards, settings.min_count)
+        totals = of_one_word
+        if frequent:
+            totals = _context_totals(blocks, index, tuple(frequent), shards, settings.min_count)
         totals = stored(totals, "contexts")
         frequent.append(Sieve.of(totals, "context"))
         hot = totals.where(F.col("total") > settings.shard_tokens // _BRANCHES_PER_SHARD)
@@ -254,16 +352,16 @@ def _candidates(
 
 
 def _context_totals(
-    texts: DataFrame, trunk: pd.Index, frequent: Sequence[Sieve], shards: int, min_count: int
+    blocks: DataFrame, trunk: pd.Index, frequent: Sequence[Sieve], shards: int, min_count: int
 ) -> DataFrame:
     """The candidates of the next depth, each with its suffix's node in the trunk, or -1."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, block in text_blocks(batches):
-            *_, shorter, longer = _sifted_contexts(tokens(lower_case(block)), [*frequent, Sieve()])
+        for words in _opened_blocks(batches):
+            *_, shorter, longer = _sifted_contexts(words, [*frequent, Sieve()])
             at = np.flatnonzero(longer)
             # Without its last word, a candidate is a candidate of the token before.
-            at = at[shorter[at - 1] != 0] if frequent else at
+            at = at[shorter[at - 1] != 0]
             codes, contexts = pd.factorize(longer[at])
             suffixes = np.zeros_like(contexts)
             suffixes[codes] = shorter[at]
@@ -275,12 +373,11 @@ def _context_totals(
         columns = {"context": contexts.view(np.int64), "parent": parents, "total": totals}
         yield pa.record_batch(columns).filter(totals >= min_count)
 
-    schema = "context long, parent int, total long"
-    return map_shards(texts.mapInArrow(count, PARCELS), shards, merge, schema)
+    return map_shards(blocks.mapInArrow(count, PARCELS), shards, merge, _CANDIDATES)
 
 
 def _next_word_counts(
-    texts: DataFrame, trunk: Trunk, frequent: Sequence[Sieve], shards: int
+    blocks: DataFrame, trunk: Trunk, frequent: Sequence[Sieve], shards: int
 ) -> DataFrame:
     """For every shard, a parcel of words, nodes and counts, and its tokens and distinct words.
 
@@ -291,8 +388,7 @@ def _next_word_counts(
     hot_contexts = trunk.contexts[4 * shards * trunk.totals > trunk.totals[_ROOT]]
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, block in text_blocks(batches):
-            words = tokens(lower_case(block))
+        for words in _opened_blocks(batches):
             nodes, paths = _paths(words, trunk, frequent)
             # A fork is a node and the shard of a branch, which is ``shards`` if there is none.
             branch_shards = np.where(paths[0] != 0, paths[0] % shards, shards).astype(np.int64)
@@ -325,12 +421,22 @@ def _next_word_counts(
         row = row.append_column("n_tokens", [int(counts[nodes == _ROOT].sum())])
         yield row.append_column("n_words", [int(np.count_nonzero(nodes == _ROOT))])
 
-    every_shard = empty_parcels(texts.sparkSession, shards, np.uint64, np.int64, np.int64)
+    every_shard = empty_parcels(blocks.sparkSession, shards, np.uint64, np.int64, np.int64)
     schema = f"{PARCELS}, wanted binary, n_tokens long, n_words long"
-    combined = map_shards(texts.mapInArrow(count, PARCELS), shards, combine, PARCELS)
+    combined = map_shards(blocks.mapInArrow(count, PARCELS), shards, combine, PARCELS)
     return map_shards(combined, shards, merge, schema, every_shard)
 
 
+def _weighted(trunk: Trunk, tables: DataFrame, settings: TreeSettings) -> Trunk:
+    """The trunk with the number of words, and the weights of the contexts that it retains."""
+    trunk = trunk._replace(n_words=int(_by_shard(tables, "n_words").sum()))
+    for depth in range(1, int(trunk.depths.max()) + 1):
+        gains = _sum_by_node(tables, trunk, len(MIXTURE_WEIGHTS), partial(_gains, trunk, depth))
+        best = _best_weights(gains, trunk.totals, settings)
+        trunk = trunk._replace(weights=np.where(trunk.depths == depth, best, trunk.weights))
+    return trunk
+
+
 def _sum_by_node(
     tables: DataFrame, trunk: Trunk, width: int, terms: Callable[..., tuple[np.ndarray, Arrays]]
 ) -> np.ndarray:
@@ -393,7 +499,7 @@ def _gains(
 
 
 def _branches(
-    texts: DataFrame,
+    blocks: DataFrame,
     tables: DataFrame,
     trunk: Trunk,
     frequent: Sequence[Sieve],
@@ -411,18 +517,16 @@ def _branches(
                 yield dealt(shards, askers, words[rows], nodes[rows], left_out.view(np.uint64))
 
     def from_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, block in text_blocks(batches):
-            words = tokens(lower_case(block))
+        for words in _opened_blocks(batches):
             nodes, paths = _paths(words, trunk, frequent)
             at = np.flatnonzero(paths[0])
-            paths = paths.take(at, axis=1)
-            lengths = np.count_nonzero(paths, axis=0).astype(np.int32)
-            yield dealt(shards, paths[0] % shards, words.values[at], nodes[at], lengths, *paths)
+            spelled = _spelled_paths(words, trunk, at, nodes[at], (paths != 0).take(at, axis=1))
+            yield dealt(shards, paths[0, at] % shards, words.values[at], nodes[at], *spelled)
 
     def grow(shard: int, parcels: Iterator[Arrays]) -> Iterator[pa.RecordBatch]:
         given, seen = [], []
-        for words, nodes, values, *paths in parcels:
-            paths = [contexts[contexts != 0] for contexts in paths]
+        for words, nodes, values, *steps in parcels:
+            paths = [contexts for _, contexts in _walked_paths(trunk, nodes, values, *steps)]
             (seen if paths else given).append([words, nodes, values, *paths])
         words, nodes, lengths, *paths = map(np.concatenate, zip(*seen))
         known, known_nodes, left_out = map(np.concatenate, zip(*given or [(words, nodes, words)]))
@@ -437,8 +541,8 @@ def _branches(
         yield row.append_column("states", pa.array([table[0].view(np.int64)], pa.list_(pa.int64())))
 
     types = [np.uint64, np.int32, np.int32, *[np.uint64] * max(len(frequent), 1)]
-    every_shard = empty_parcels(texts.sparkSession, shards, *types)
-    parcels = texts.mapInArrow(from_texts, PARCELS).union(tables.mapInArrow(from_trunk, PARCELS))
+    every_shard = empty_parcels(blocks.sparkSession, shards, *types)
+    parcels = blocks.mapInArrow(from_texts, PARCELS).union(tables.mapInArrow(from_trunk, PARCELS))
     schema = f"{PARCELS}, n_tokens long, states array<long>"
     return map_shards(parcels, shards, grow, schema, every_shard)
 
@@ -480,12 +584,16 @@ def _retained(
         n_tokens += int(np.count_nonzero(kept[pair_of] & ~has_state))
         has_state |= kept[pair_of]
         states = [column[weights > 0] for column in (distinct, weights, totals)]
-        followers = vocabulary[words[examples[kept]]]
-        levels.append([*states, distinct[owners[kept]], followers, counts[kept]])
+        # Side by side, the rows of one state pack far better.
+        rows = np.flatnonzero(kept)[np.argsort(owners[kept])]
+        followers = vocabulary[words[examples[rows]]]
+        levels.append([*states, distinct[owners[rows]], followers, counts[rows]])
     return list(map(np.concatenate, zip(*levels))), n_tokens
 
 
-def _branch_relay(shards: int, *table: np.ndarray) -> Callable[..., tuple[np.ndarray, Arrays]]:
+def _branch_relay(
+    trunk: Trunk, shards: int, *table: np.ndarray
+) -> Callable[..., tuple[np.ndarray, Arrays]]:
     """From a shard's branches, a function that sends tokens on to the shards of their words.
 
     Each takes along the probability that its branch gives it, and the share left to the trunk.
@@ -493,18 +601,19 @@ def _branch_relay(shards: int, *table: np.ndarray) -> Callable[..., tuple[np.nda
     contexts, weights, totals, owners, words, counts = table
     codes, distinct = pd.factorize(words)
     vocabulary, states = pd.Index(distinct), pd.Index(contexts)
-    pairs = pd.Index(_pair_keys(states.get_indexer(owners), codes))
+    pairs, state_of = pd.Index(_pair_keys(states.get_indexer(owners), codes)), trunk.states()
 
     def relay(asked: np.ndarray, nodes: np.ndarray, *path: np.ndarray) -> tuple[np.ndarray, Arrays]:
         known = vocabulary.get_indexer(asked)
         probability, share = np.zeros(len(asked)), np.ones(len(asked))
-        for found in map(states.get_indexer, reversed(path)):
-            at = np.flatnonzero(found >= 0)
-            state = found[at]
+        for on_path, reached in reversed(list(_walked_paths(trunk, nodes, *path))):
+            found = states.get_indexer(reached)
+            at, state = on_path[found >= 0], found[found >= 0]
             seen = looked_up(counts, pairs.get_indexer(_pair_keys(state, known[at])))
             probability[at] += share[at] * weights[state] * seen / totals[state]
             share[at] *= 1 - weights[state]
-        return asked % shards, [asked, nodes, probability.view(np.uint64), share.view(np.uint64)]
+        from_branch = [column.view(np.uint64) for column in (probability, share)]
+        return asked % shards, [asked, state_of[nodes], *from_branch]
 
     return relay
 

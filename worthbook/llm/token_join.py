@@ -2,11 +2,15 @@
 
 Every token is sent to the shard of the model that holds its counts. The shards' answers are sent
 on to shards of documents and added up there, so only one row per document comes back.
+
+Tokens on their way take more room than their text. A large corpus is therefore scored in a few
+*lots* of documents, one after the other, and only one lot's shuffles are on disk at a time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from worthbook.llm.rows import row_key
+from worthbook.llm.rows import row_key, stored
 from worthbook.llm.shards import (
     PARCELS,
     Arrays,
@@ -33,6 +37,9 @@ from worthbook.plans.joins import join_skewed
 _ANSWERS_PER_TASK = 1_000_000
 # Answers are multiples of this step, so that their sum does not depend on their order.
 _STEP = 2.0**-32
+LOT_TOKENS = 50_000_000
+# Every lot reads the whole model, so from here on lots grow in size rather than in number.
+_MAX_LOTS = 8
 
 
 class ShardedCounts(NamedTuple):
@@ -42,6 +49,10 @@ class ShardedCounts(NamedTuple):
     tokens: np.ndarray
     texts: int
 
+    def expected(self, n_rows: int) -> np.ndarray:
+        """About how many tokens of so many texts belong to each shard."""
+        return self.tokens * (n_rows / max(self.texts, 1))
+
 
 class Detour(NamedTuple):
     """A second table, with other keys, that some tokens visit on the way to their own shard.
@@ -59,7 +70,7 @@ class _Servers:
     """The tasks that serve each shard: more of them where more tokens are expected."""
 
     def __init__(self, counts: ShardedCounts, n_rows: int, task_tokens: int) -> None:
-        self.expected = counts.tokens * (n_rows / max(counts.texts, 1))
+        self.expected = counts.expected(n_rows)
         self.replicas = (self.expected // task_tokens).astype(np.int32) + 1
         self.first_tasks = np.cumsum(self.replicas, dtype=np.int32) - self.replicas
         self.tasks = int(self.replicas.sum())
@@ -102,13 +113,13 @@ def with_token_sums(
     # Ids that tell all rows apart need no hash beside them, and compress far better.
     key = row_key("doc_id", "text")
     key = key.withField("hash", F.lit(0).cast("long")) if n_ids == n_rows else key
-    servers = _Servers(counts, n_rows, task_tokens)
+    lots = min(int(counts.expected(n_rows).sum()) // LOT_TOKENS + 1, _MAX_LOTS)
+    lot_rows = -(-n_rows // lots)
+    servers = _Servers(counts, lot_rows, task_tokens)
     texts = documents.select(key["id"].alias("id"), key["hash"].alias("hash"), utf8("text"))
-    requests = servers.requests(texts, ask)
-    n_answers = np.minimum(servers.expected, n_rows).sum() + n_rows
+    n_answers = np.minimum(servers.expected, lot_rows).sum() + lot_rows
     if detour is not None:
-        relays = _Servers(detour.counts, n_rows, task_tokens)
-        requests = requests.union(_relayed(texts, detour, relays, servers))
+        relays = _Servers(detour.counts, lot_rows, task_tokens)
         n_answers += relays.expected.sum()
     document_shards = int(n_answers) // _ANSWERS_PER_TASK + 1
 
@@ -132,9 +143,16 @@ def with_token_sums(
         ends, *totals = sums.T
         yield pa.record_batch([ids, hashes.view(np.int64), *totals / ends], ["id", "hash", *names])
 
-    answers = servers.serve(requests, counts.tables, answer)
-    schema = ", ".join(["id long", "hash long", *[f"{name} double" for name in names]])
-    sums = map_shards(answers, document_shards, add_up, schema)
+    def sums_of(lot: int) -> DataFrame:
+        own = texts.where(F.pmod(F.xxhash64("id", "hash"), F.lit(lots)) == lot)
+        requests = servers.requests(own, ask)
+        if detour is not None:
+            requests = requests.union(_relayed(own, detour, relays, servers))
+        answers = servers.serve(requests, counts.tables, answer)
+        schema = ", ".join(["id long", "hash long", *[f"{name} double" for name in names]])
+        return stored(map_shards(answers, document_shards, add_up, schema), "token-sums")
+
+    sums = reduce(lambda earlier, later: earlier.union(later), map(sums_of, range(lots)))
     keyed_sums = sums.select(F.struct("id", "hash").alias("asker"), *names)
     keyed = documents.withColumn("asker", key).drop("text")
     return join_skewed(keyed, keyed_sums, "asker").drop("asker")

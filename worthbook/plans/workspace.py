@@ -5,13 +5,15 @@ from __future__ import annotations
 import functools
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @functools.cache
@@ -53,6 +55,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark frees a job's shuffle files when it ends, not at some later time."""
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> None:
     """Run independent steps at once, so that a small one does not leave the cluster idle."""
     with ThreadPoolExecutor(len(steps)) as pool:
