@@ -2,12 +2,15 @@ import math
 import random
 import zlib
 from collections import Counter, defaultdict
+from contextlib import nullcontext
+from itertools import accumulate
 
 import pytest
 
 from tests.llm.corpus import documents, nulls_last, odd_texts
 from tests.support import shuffle_files
 from worthbook.llm import queries, sieve, suffix_tree, token_join
+from worthbook.llm.rows import stored
 from worthbook.llm.shards import unpack
 from worthbook.llm.suffix_tree import (
     MIXTURE_WEIGHTS,
@@ -120,6 +123,41 @@ def test_words_without_a_rank_and_scoring_in_lots_change_no_score(spark, monkeyp
         assert row.score == pytest.approx(sum(logs))
 
 
+def walk(seed):
+    """Made-up text in which each of 200 words has 40 followers, some likelier than others."""
+    strides = random.Random(seed).choices(range(1, 41), range(40, 0, -1), k=500)
+    return " ".join(f"w{place % 200}" for place in accumulate(strides))
+
+
+def test_a_token_seen_in_training_is_shuffled_once_to_be_scored(spark, monkeypatch):
+    rows = stored(documents(spark, [(seed, walk(seed)) for seed in range(400)]), "walks")
+    model = fit_suffix_tree(rows, TreeSettings(shard_tokens=70_000))
+    monkeypatch.setattr("worthbook.llm.rows.releasing_shuffles", nullcontext)
+
+    earlier, scored = shuffle_files(spark), score_documents(rows, model)
+    shuffled = sum(size for file, size in shuffle_files(spark).items() if file not in earlier)
+
+    assert shuffled < 3.5 * 400 * 501
+    assert scored.where("n_known = 501 AND score > base_score").count() == 400
+
+
+@pytest.mark.parametrize("entries, lots", [(0, 3), (10_000, 1)])
+def test_no_lot_is_smaller_than_the_model_that_it_shuffles(spark, monkeypatch, entries, lots):
+    monkeypatch.setattr(token_join, "LOT_TOKENS", 2500)
+    texts = [walk(seed) for seed in range(4)] + [sayings(seed) for seed in range(100)]
+    rows, plain = documents(spark, list(enumerate(texts))), PlainTree(texts[1:])
+    model = fit_suffix_tree(rows.where("doc_id > 0"), SETTINGS)
+    assert model.counts.entries > 0 and model.branches.entries > model.counts.entries
+    counts, branches = model.counts._replace(entries=0), model.branches._replace(entries=entries)
+
+    scored = score_documents(rows, model._replace(counts=counts, branches=branches))
+
+    assert len({file.rpartition("/")[0] for file in scored.inputFiles()}) == lots
+    for row, text in zip(sorted(scored.collect()), texts, strict=True):
+        logs = [math.log10(plain.probability(c[-1], w)) for w, c in with_contexts(text)]
+        assert row.score == pytest.approx(sum(logs))
+
+
 def test_a_passage_is_learned_however_small_its_share_of_the_corpus(spark):
     often, seldom = (" ".join(f"{letter}{n}" for n in range(20)) for letter in "pq")
     least = TreeSettings().min_count

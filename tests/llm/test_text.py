@@ -2,6 +2,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -47,6 +48,19 @@ def test_packed_arrays_come_back_unchanged():
         np.testing.assert_array_equal(returned, given_array, strict=True)
 
 
+def test_packed_runs_come_back_unchanged():
+    values = [np.array([2**64 - 1, 0, 2**64 - 1], np.uint64), np.array([-1, 2**40, 7])]
+    arrays = [np.repeat(each, [40, 1, 300]) for each in values] + [np.arange(50)]
+    for given_array, returned in zip(arrays, shards.unpack(shards.pack(*arrays)), strict=True):
+        np.testing.assert_array_equal(returned, given_array, strict=True)
+
+
+@pytest.mark.parametrize("largest", [5, 2**60 - 1, 2**60, 2**63 - 1])
+def test_keys_are_sorted_with_or_without_room_for_their_positions(largest):
+    keys = np.array([largest, 0, -largest, 3, 0, -1])
+    assert keys[shards.sort_order(keys)].tolist() == sorted(keys.tolist())
+
+
 def test_sums_are_folded_while_parcels_arrive(monkeypatch):
     monkeypatch.setattr(shards, "_ROWS_BEFORE_FOLDING", 2)
     parcels = [(np.array([3, 1, key]), np.array([1, 1, 1])) for key in (1, 2, 3, 4)]

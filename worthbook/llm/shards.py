@@ -37,20 +37,25 @@ ShardWork = Callable[[int, Iterator[Arrays]], Iterable[pa.RecordBatch]]
 
 _ROWS_BEFORE_FOLDING = 1 << 20
 _LEAST_HASH = 1 << 31
+# Runs of equal numbers are stored once from this mean length on.
+_LONG_RUN = 8
 
 
 def pack(*arrays: np.ndarray) -> bytes:
     """Compress arrays. Large unsigned 64-bit values are taken for hashes, each stored once."""
     layout, planes = [], []
     for array in arrays:
-        hashes = None
+        hashes, runs = None, _long_runs(array)
+        if runs is not None:
+            planes += _byte_planes(np.diff(runs, append=len(array)).astype(np.int32))
+            array = array[runs]
         if array.dtype == np.uint64:
             is_hash = array >= _LEAST_HASH
             codes, distinct = pd.factorize(array[is_hash])
             array, hashes = array.astype(np.int32), len(distinct)
             array[is_hash] = ~codes
             planes += _byte_planes(distinct)
-        layout.append((array.dtype.str, array.shape, hashes))
+        layout.append((array.dtype.str, array.shape, hashes, runs is not None))
         planes += _byte_planes(array)
     # Plain bytes are text, which repays a longer search for matches; numbers do not.
     level = 5 if any(array.dtype == np.uint8 for array in arrays) else 1
@@ -61,10 +66,18 @@ def pack(*arrays: np.ndarray) -> bytes:
     return b"".join([json.dumps(layout).encode(), b"\n", *blocks, stream.flush()])
 
 
+def _long_runs(array: np.ndarray) -> np.ndarray | None:
+    """Where the runs of a column of whole numbers start, if they are worth storing as runs."""
+    if array.ndim > 1 or array.dtype.kind not in "iu" or array.itemsize == 1:
+        return None
+    runs = np.count_nonzero(array[1:] != array[:-1]) + 1
+    return run_starts(array) if runs * _LONG_RUN <= len(array) else None
+
+
 def _byte_planes(array: np.ndarray) -> list[bytes]:
     """All first bytes, then all second bytes and so on, which makes small numbers compress well."""
     as_bytes = np.ascontiguousarray(array).reshape(-1).view(np.uint8)
-    return [as_bytes[byte :: array.itemsize].tobytes() for byte in range(array.itemsize)]
+    return [as_bytes[byte :: array.itemsize].copy().tobytes() for byte in range(array.itemsize)]
 
 
 def unpack(payload: bytes) -> list[np.ndarray]:
@@ -78,14 +91,15 @@ def unpack(payload: bytes) -> list[np.ndarray]:
         return np.stack(planes.reshape(dtype.itemsize, count), axis=1).reshape(-1).view(dtype)
 
     arrays = []
-    for dtype, shape, hashes in json.loads(layout):
+    for dtype, shape, hashes, in_runs in json.loads(layout):
+        lengths = take(np.dtype(np.int32), shape[0]) if in_runs else None
         distinct = None if hashes is None else take(np.dtype(np.uint64), hashes)
         array = take(np.dtype(dtype), math.prod(shape)).reshape(shape)
         if distinct is not None:
             at = np.flatnonzero(array < 0)
             codes, array = ~array[at], array.astype(np.uint64)
             array[at] = distinct[codes]
-        arrays.append(array)
+        arrays.append(np.repeat(array, lengths) if in_runs else array)
     return arrays
 
 
@@ -119,10 +133,10 @@ def run_starts(*keys: np.ndarray) -> np.ndarray:
 
 
 def gathered(parcels: Iterable[Arrays]) -> Iterator[list[np.ndarray]]:
-    """Parcels with the same number of columns, joined end to end to a few blocks' size."""
+    """Parcels with the same types of columns, joined end to end to a few blocks' size."""
     held, sizes = defaultdict(list), Counter()
     for columns in parcels:
-        kind = len(columns)
+        kind = tuple(column.dtype for column in columns)
         held[kind].append(columns)
         sizes[kind] += sum(column.nbytes for column in columns)
         if sizes[kind] > 4 * BLOCK_BYTES:
@@ -143,9 +157,18 @@ def dealt(shards: int, shard_of: np.ndarray, *columns: np.ndarray) -> pa.RecordB
     columns = columns if stride == 1 else (shard_of, *columns)
     ranges = shard_of // stride
     order = np.argsort((ranges % FAN_OUT).astype(np.uint16), kind="stable")
-    firsts = run_starts(ranges[order])
-    payloads = [pack(*[column[rows] for column in columns]) for rows in np.split(order, firsts)[1:]]
-    return parcel_batch(ranges[order[firsts]] * stride, payloads)
+    # Writing each row to its place walks through memory in order; fetching a shard's rows does not.
+    places = _placed(np.arange(len(order)), order)
+    ranges, *columns = (_placed(column, places) for column in (ranges, *columns))
+    firsts = run_starts(ranges)
+    payloads = [pack(*own) for own in zip(*[np.split(column, firsts)[1:] for column in columns])]
+    return parcel_batch(ranges[firsts] * stride, payloads)
+
+
+def _placed(column: np.ndarray, places: np.ndarray) -> np.ndarray:
+    moved = np.empty(column.shape, column.dtype)
+    moved[places] = column
+    return moved
 
 
 def delivered(parcels: DataFrame, shards: int) -> DataFrame:
@@ -183,12 +206,25 @@ def _by_shard(rows: DataFrame, shards: int, work: ShardWork, schema: str, *order
 
 def summed(*columns: np.ndarray) -> list[np.ndarray]:
     """Group by all columns but the last and add up the last. The result is sorted by its keys."""
-    order = np.argsort(_sort_key(*columns[:-1]))
+    order = sort_order(_sort_key(*columns[:-1]))
     *keys, counts = [column[order] for column in columns]
     firsts = run_starts(*keys)
     return [*[key[firsts] for key in keys], np.add.reduceat(counts, firsts)]
 
 
+def sort_order(keys: np.ndarray) -> np.ndarray:
+    """``argsort`` of whole numbers. It is much faster where they leave room for their positions."""
+    bits = len(keys).bit_length()
+    if not len(keys) or max(int(keys.max()), -int(keys.min())).bit_length() + bits > 63:
+        return np.argsort(keys)
+    order = keys.astype(np.int64)
+    order <<= bits
+    order |= np.arange(len(keys))
+    order.sort()
+    order &= (1 << bits) - 1
+    return order
+
+
 def _sort_key(key: np.ndarray, *further: np.ndarray) -> np.ndarray:
     """One number for each row of whole numbers, in the same order. It sorts much faster."""
 

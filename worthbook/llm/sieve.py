@@ -8,6 +8,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from worthbook.llm.text import piecewise
+
 # A sieve that is full lets more strangers pass. It never stops a member.
 MAX_SLOTS = 1 << 21
 _SHIFTS = (46, 52, 58)
@@ -30,6 +32,9 @@ class Sieve(NamedTuple):
 
     def passes(self, hashes: np.ndarray) -> np.ndarray:
         """True for every member, and for a few other hashes."""
+        return piecewise(self._has_bits, hashes)
+
+    def _has_bits(self, hashes: np.ndarray) -> np.ndarray:
         slots, found = self.slots[hashes.view(np.int64) & len(self.slots) - 1], 1
         for by in _SHIFTS:
             found = found & slots >> (hashes >> by & 63)

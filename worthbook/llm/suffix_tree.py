@@ -16,8 +16,11 @@ context lies in a *branch*: its shortest suffix outside the trunk, mostly its la
 that end in it. A branch is learned and kept whole in one shard, where tokens join it to find their
 state. Where the trunk ends has no bearing on the scores.
 
+A shard of branches also keeps the trunk's counts of the words seen in it, so most tokens are scored
+in one visit. Only a word that is new there goes on to its own shard for the trunk's part.
+
 Hashes do not compress. So a common word travels as its rank and only a rare one as its hash, and a
-token takes along the words before it, from which its branch works out the contexts again.
+token takes along the words before it, from which its branch works out and counts the contexts.
 
 The root is the add-one unigram distribution over all training words and one unknown word. Texts
 are lower-cased from A to Z, and each ends with an end token, which also stands for the start of a
@@ -30,7 +33,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -45,11 +48,14 @@ from worthbook.llm.shards import (
     Arrays,
     dealt,
     empty_parcels,
+    gathered,
     looked_up,
     map_shards,
     opened,
     pack,
     parcel_batch,
+    run_starts,
+    sort_order,
     summed,
     summed_stream,
     unpack,
@@ -61,18 +67,21 @@ from worthbook.llm.text import (
     Ragged,
     lower_case,
     mixed,
+    piecewise,
     text_blocks,
     tokens,
     utf8,
     word_count,
 )
-from worthbook.llm.token_join import Detour, ShardedCounts, with_token_sums
+from worthbook.llm.token_join import Detour, Relayed, ShardedCounts, lot_count, with_token_sums
 from worthbook.sources.storage import temporary_folder
 
 _ROOT = 0
 _CANDIDATES = "context long, parent int, total long"
 # A shard has room for this many of the largest branches, which keeps the shards even.
 _BRANCHES_PER_SHARD = 16
+# A task learns its branches in so many portions, and needs working memory for just one of them.
+_PORTIONS = 8
 # So many words go by their rank. All others keep their hash, and count just the same.
 MAX_RANKED_WORDS = 1 << 18
 # The weights that a context's own counts may have against the distribution of its suffix.
@@ -117,20 +126,43 @@ class Trunk(NamedTuple):
     def root_probability(self, counts: np.ndarray, left_out: int = 0) -> np.ndarray:
         return (counts - left_out + 1) / (self.totals[_ROOT] - left_out + self.n_words + 1)
 
+    def probability(self, nodes: np.ndarray, counts: Arrays, left_out: int = 0) -> np.ndarray:
+        """The probability of words after their nodes, given their ``_suffix_counts``."""
+        if len(counts) == 1:
+            return self.root_probability(counts[0], left_out)
+        in_suffix = self.probability(self.parents[nodes], counts[1:], left_out)
+        own = (counts[0] - left_out) / np.maximum(self.totals - left_out, 1)[nodes]
+        weight = self.weights[nodes]
+        return weight * own + (1 - weight) * in_suffix
+
+
+class Vocabulary(NamedTuple):
+    """The words that occur often enough to be part of a context.
+
+    ``ranked`` has the hashes of the end token and of the commonest, and ``others`` passes the rest.
+    """
+
+    ranked: pd.Index
+    others: Sieve
+
+    def may_hold(self, numbers: np.ndarray) -> np.ndarray:
+        held = numbers < len(self.ranked)
+        unranked = np.flatnonzero(~held)
+        held[unranked] = self.others.passes(numbers[unranked])
+        return held
+
 
 class SuffixTreeModel(NamedTuple):
     """The trunk with the counts of the words that follow it, and the branches.
 
-    ``frequent`` passes the candidates of each depth, and ``retained`` the states in branches.
-    ``ranked`` has the hashes of the end token and of the commonest words.
+    ``retained`` passes the states in branches, and their suffixes outside the trunk.
     """
 
     trunk: Trunk
     counts: ShardedCounts
     branches: ShardedCounts
-    frequent: Sequence[Sieve]
     retained: Sieve
-    ranked: pd.Index
+    vocabulary: Vocabulary
     settings: TreeSettings
 
 
@@ -141,20 +173,21 @@ def fit_suffix_tree(texts: DataFrame, settings: TreeSettings = TreeSettings()) -
     n_texts, n_tokens = lengths.agg(F.count("*"), F.sum(F.col("words") + 1)).first()
     shards = max(1, -(-(n_tokens or 0) // settings.shard_tokens))
     common = stored(_common_words(texts, shards, settings.min_count), "words")
-    ranked = _ranked(common)
-    of_one_word = _word_contexts(common, ranked)
+    vocabulary = _vocabulary(common)
     with temporary_folder(texts.sparkSession, "tokens") as folder:
-        blocks = stored_in(_token_blocks(texts, ranked), f"{folder}/blocks")
-        trunk, frequent = _candidates(blocks, of_one_word, n_tokens or 0, shards, settings)
-        tables = stored(_next_word_counts(blocks, trunk, frequent, shards), "next-word-counts")
+        blocks = stored_in(_token_blocks(texts, vocabulary.ranked), f"{folder}/blocks")
+        trunk = _trunk(blocks, common, vocabulary.ranked, n_tokens or 0, shards, settings)
+        paths = partial(_paths, trunk, vocabulary, settings.max_depth)
+        tables = stored(_next_word_counts(blocks, trunk, paths, shards), "next-word-counts")
         trunk = _weighted(trunk, tables, settings)
-        grown = stored(_branches(blocks, tables, trunk, frequent, shards, settings), "branches")
-    retained = Sieve.of(grown.select(F.explode("states").alias("context")), "context")
-    counts, branches = (
-        ShardedCounts(own.select("shard", "payload"), _by_shard(own, "n_tokens"), n_texts)
-        for own in (tables, grown)
-    )
-    return SuffixTreeModel(trunk, counts, branches, frequent, retained, ranked, settings)
+        # Only the tokens of one lot of shards are on disk at a time.
+        lots = np.array_split(np.arange(shards), min(lot_count(n_tokens or 0), shards))
+        learn = partial(_branches, blocks, tables, trunk, paths, shards, settings)
+        parts = [stored(learn(range(lot[0], lot[-1] + 1)), "branches") for lot in lots]
+    grown = reduce(lambda earlier, later: earlier.union(later), parts)
+    retained = Sieve.of(grown.select(F.explode("leading").alias("context")), "context")
+    counts, branches = (_sharded(own, n_texts) for own in (tables, grown))
+    return SuffixTreeModel(trunk, counts, branches, retained, vocabulary, settings)
 
 
 def score_documents(documents: DataFrame, model: SuffixTreeModel) -> DataFrame:
@@ -162,34 +195,39 @@ def score_documents(documents: DataFrame, model: SuffixTreeModel) -> DataFrame:
 
     ``score`` is the tree's and ``base_score`` that of its root alone. Other columns are ignored.
     """
-    trunk, frequent, retained = model.trunk, model.frequent, model.retained
-    state_of, shards, ranked = trunk.states(), len(model.counts.tokens), model.ranked
-
-    def ask(of_branches: bool, texts: Ragged) -> tuple[Ragged, Arrays]:
-        words = _numbered_tokens(texts, ranked)
-        nodes, paths = _paths(words, trunk, frequent)
-        may_be_state = paths != 0
-        may_be_state[paths != 0] = retained.passes(paths[may_be_state])
-        at = np.flatnonzero(may_be_state.any(axis=0) == of_branches)
-        asked, nodes, offsets = words.values[at], nodes[at], np.searchsorted(at, words.offsets)
-        if not of_branches:
-            return Ragged(asked % shards, offsets), [asked, state_of[nodes]]
-        spelled = _spelled_paths(words, trunk, at, nodes, may_be_state.take(at, axis=1))
-        return Ragged(paths[0, at] % shards, offsets), [asked, nodes, *spelled]
+    trunk, vocabulary, retained = model.trunk, model.vocabulary, model.retained
+    shards, max_depth = len(model.counts.tokens), model.settings.max_depth
+
+    def ask(texts: Ragged) -> tuple[Ragged, Arrays]:
+        words, offsets = _numbered_tokens(texts, vocabulary.ranked)
+        paths = _paths(trunk, vocabulary, max_depth, words)
+        lengths, *steps = paths.sifted(retained)
+        shard_of = _shard(np.where(lengths > 0, paths.branches, words), shards)
+        return Ragged(shard_of, offsets), [words, paths.nodes, lengths, *steps]
 
     counts, scores = ["n_tokens", "n_known"], ["base_score", "score"]
     scored = with_token_sums(
         documents.select("doc_id", "text"),
         model.counts,
-        partial(ask, False),
+        ask,
         partial(_scorer, trunk),
         counts + scores,
         task_tokens=model.settings.shard_tokens * 3 // 2,
-        detour=Detour(model.branches, partial(ask, True), partial(_branch_relay, trunk, shards)),
+        detour=Detour(model.branches, partial(_branch_relay, trunk, shards)),
     )
     return scored.select("doc_id", *[F.col(name).cast("long") for name in counts], *scores)
 
 
+def _sharded(tables: DataFrame, n_texts: int) -> ShardedCounts:
+    n_tokens, entries = (_by_shard(tables, name) for name in ("n_tokens", "entries"))
+    return ShardedCounts(tables.select("shard", "payload"), n_tokens, n_texts, int(entries.sum()))
+
+
+def _shard(keys: np.ndarray, shards: int) -> np.ndarray:
+    """The remainders of the keys. NumPy divides far faster than it takes remainders."""
+    return piecewise(lambda own: (own - own // shards * shards).view(np.int64), keys)
+
+
 def _by_shard(tables: DataFrame, column: str) -> np.ndarray:
     return tables.select("shard", column).toArrow().sort_by("shard")[column].to_numpy()
 
@@ -210,11 +248,13 @@ def _common_words(texts: DataFrame, shards: int, min_count: int) -> DataFrame:
     return map_shards(texts.mapInArrow(count, PARCELS), shards, merge, "word long, total long")
 
 
-def _ranked(common: DataFrame) -> pd.Index:
-    """The end token, which so keeps its value, and then the commonest words."""
-    commonest = common.orderBy(F.desc("total"), "word").limit(MAX_RANKED_WORDS)
-    words = commonest.toArrow()["word"].to_numpy().view(np.uint64)
-    return pd.Index(np.insert(words[words != END], 0, END))
+def _vocabulary(common: DataFrame) -> Vocabulary:
+    """The end token ranks first, and so keeps its value."""
+    commonest = common.orderBy(F.desc("total"), "word").limit(MAX_RANKED_WORDS).toArrow()
+    words = commonest["word"].to_numpy().view(np.uint64)
+    last_total = commonest["total"][-1].as_py() if len(words) == MAX_RANKED_WORDS else 0
+    others = Sieve.of(common.where(F.col("total") <= last_total), "word")
+    return Vocabulary(pd.Index(np.insert(words[words != END], 0, END)), others)
 
 
 def _numbers(hashes: np.ndarray, ranked: pd.Index) -> np.ndarray:
@@ -233,89 +273,85 @@ def _token_blocks(texts: DataFrame, ranked: pd.Index) -> DataFrame:
 
     def number(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, block in text_blocks(batches):
-            yield parcel_batch([0], [pack(*_numbered_tokens(block, ranked))])
+            yield parcel_batch([0], [pack(_numbered_tokens(block, ranked).values)])
 
     return texts.mapInArrow(number, PARCELS)
 
 
-def _opened_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Ragged]:
-    return (Ragged(*block) for _, block in opened(batches))
-
-
-def _word_contexts(common: DataFrame, ranked: pd.Index) -> DataFrame:
-    """The candidates of one word. Such a context is as frequent as its word."""
-
-    def as_contexts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words = _numbers(batch["word"].to_numpy().view(np.uint64), ranked)
-            contexts = _lengthened(np.zeros_like(words), words).view(np.int64)
-            parents = np.full(len(words), _ROOT, np.int32)
-            yield pa.record_batch({"context": contexts, "parent": parents, "total": batch["total"]})
-
-    return common.mapInArrow(as_contexts, _CANDIDATES)
+def _opened_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    return (words for _, (words,) in opened(batches))
 
 
 def _lengthened(contexts: np.ndarray, earlier_words: np.ndarray) -> np.ndarray:
     """The hashes of contexts with one more word in front. The empty context has the hash zero."""
-    return mixed((contexts + np.uint64(1)) * GOLDEN ^ earlier_words)
-
-
-def _lengthen_contexts(words: Ragged, max_depth: int, goes_on: Callable[..., np.ndarray]) -> None:
-    """Extend the context of every token backwards, a word at a time, while ``goes_on`` says so.
-
-    That gets the depth, the tokens' positions, and the hashes of their new contexts.
+    return piecewise(lambda own, words: mixed((own + 1) * GOLDEN ^ words), contexts, earlier_words)
+
+
+def _trunk_exits(trunk: Trunk, max_depth: int, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each token's deepest node in the trunk, and its next longer context, or zero."""
+    # Before a text comes the end of another one; before the first, that of the last.
+    branches = _lengthened(np.broadcast_to(np.uint64(0), words.shape), np.roll(words, 1))
+    nodes = np.maximum(trunk.contexts.get_indexer(branches).astype(np.int32), _ROOT)
+    at = np.flatnonzero(nodes != _ROOT)
+    for depth in range(2, max_depth + 1):
+        branches[at] = 0
+        at = at[words[at - depth + 1] != END]
+        branches[at] = _lengthened(trunk.contexts.to_numpy()[nodes[at]], words[at - depth])
+        found = trunk.contexts.get_indexer(branches[at])
+        at = at[found >= 0]
+        nodes[at] = found[found >= 0]
+    branches[at] = 0
+    return nodes, branches
+
+
+class _Paths(NamedTuple):
+    """For each token its node in the trunk, its branch, and how many steps it may take in that.
+
+    A step is a word of ``history``. ``first_steps`` is how far back the first lies from each node.
     """
-    at = np.arange(len(words.values))
-    shorter = np.zeros(len(at), np.uint64)
-    for depth in range(1, max_depth + 1):
-        # Before a text comes the end of another one; before the first, that of the last.
-        earlier = words.values[at - depth]
-        contexts = _lengthened(shorter, earlier)
-        going = np.flatnonzero(goes_on(depth, at, contexts) & (earlier != END))
-        at, shorter = at[going], contexts[going]
-
-
-def _sifted_contexts(words: Ragged, sieves: Sequence[Sieve]) -> np.ndarray:
-    """Row ``n`` has each token's context of ``n`` words, or zero once a sieve has stopped it."""
-    rows = np.zeros((len(sieves) + 1, len(words.values)), np.uint64)
-
-    def passes(depth: int, at: np.ndarray, contexts: np.ndarray) -> np.ndarray:
-        going = sieves[depth - 1].passes(contexts)
-        rows[depth][at] = contexts * going
-        return going
-
-    _lengthen_contexts(words, len(sieves), passes)
-    return rows
-
-
-def _paths(words: Ragged, trunk: Trunk, frequent: Sequence[Sieve]) -> tuple[np.ndarray, np.ndarray]:
-    """Each token's deepest node in the trunk, and in rows its longer contexts, then zeros."""
-    nodes = np.full(len(words.values), _ROOT, np.int32)
-    paths = np.zeros((max(len(frequent), 1), len(nodes)), np.uint64)
-
-    def follow(depth: int, at: np.ndarray, contexts: np.ndarray) -> np.ndarray:
-        going = frequent[depth - 1].passes(contexts)
-        at, contexts = at[going], contexts[going]
-        found = trunk.contexts.get_indexer(contexts)
-        nodes[at[found >= 0]] = found[found >= 0]
-        beyond = at[found < 0]
-        paths[depth - 1 - trunk.depths[nodes[beyond]], beyond] = contexts[found < 0]
-        return going
-
-    _lengthen_contexts(words, len(frequent), follow)
-    return nodes, paths
-
 
-def _spelled_paths(
-    words: Ragged, trunk: Trunk, at: np.ndarray, nodes: np.ndarray, needed: np.ndarray
-) -> Arrays:
-    """The lengths of some tokens' paths up to their last needed row, and the word of each step."""
-    lengths, steps = np.zeros(len(at), np.int32), np.zeros(needed.shape, np.uint64)
-    for level in reversed(range(len(needed))):
-        lengths += needed[level] | (lengths > 0)
-        on_path = np.flatnonzero(lengths)
-        steps[level][on_path] = words.values[at[on_path] - trunk.depths[nodes[on_path]] - level - 1]
-    return [lengths, *steps]
+    nodes: np.ndarray
+    branches: np.ndarray
+    lengths: np.ndarray
+    history: np.ndarray
+    first_steps: np.ndarray
+    levels: int
+
+    def spelled(self, at: np.ndarray) -> Arrays:
+        """The lengths of some tokens' paths, and for each level the word of that step, or zero."""
+        lengths, starts = self.lengths[at], at - self.first_steps[self.nodes[at]]
+        steps = (self.history.take(starts - level, mode="wrap") for level in range(self.levels))
+        return [lengths, *[words * (lengths > level) for level, words in enumerate(steps)]]
+
+    def sifted(self, sieve: Sieve) -> Arrays:
+        """The same for all tokens, each path ending before the first context that is stopped."""
+        lengths = np.zeros_like(self.lengths)
+        steps = np.zeros((self.levels, len(lengths)), self.history.dtype)
+        at = np.flatnonzero(sieve.passes(self.branches) & (self.lengths > 0))
+        contexts, starts = self.branches[at], at - self.first_steps[self.nodes[at]]
+        for level in range(self.levels):
+            lengths[at], steps[level][at] = level + 1, self.history[starts]
+            starts -= 1
+            contexts = _lengthened(contexts, self.history.take(starts, mode="wrap"))
+            going = np.flatnonzero(sieve.passes(contexts) & (self.lengths[at] > level + 1))
+            at, contexts, starts = at[going], contexts[going], starts[going]
+        return [lengths, *steps]
+
+
+def _paths(trunk: Trunk, vocabulary: Vocabulary, max_depth: int, words: np.ndarray) -> _Paths:
+    """A path ends at the start of its text, or before a word too rare to be in any candidate."""
+    nodes, branches = _trunk_exits(trunk, max_depth, words)
+    is_common, is_word = vocabulary.may_hold(words), words != END
+    lengths = (-trunk.depths).astype(np.min_scalar_type(-max_depth - 1))[nodes]
+    going = np.ones(len(words), bool)
+    for depth in range(1, max_depth + 1):
+        going &= np.roll(is_common, depth)
+        lengths += going
+        going &= np.roll(is_word, depth)
+    history = words * is_common
+    if history.max(initial=0) <= np.iinfo(np.uint32).max:
+        history = history.astype(np.uint32)
+    return _Paths(nodes, branches, lengths, history, trunk.depths + 1, max(max_depth, 1))
 
 
 def _walked_paths(
@@ -330,76 +366,88 @@ def _walked_paths(
         yield at, contexts
 
 
-def _candidates(
-    blocks: DataFrame, of_one_word: DataFrame, n_tokens: int, shards: int, settings: TreeSettings
-) -> tuple[Trunk, list[Sieve]]:
-    """The trunk, and for each depth a sieve that passes all contexts that occur often enough."""
-    columns = [np.array([value], np.int64) for value in (0, _ROOT, 0, n_tokens)]
-    index, frequent = pd.Index(columns[0].view(np.uint64)), []
+def _trunk(
+    blocks: DataFrame,
+    common: DataFrame,
+    ranked: pd.Index,
+    n_tokens: int,
+    shards: int,
+    settings: TreeSettings,
+) -> Trunk:
+    """The candidates that are too frequent for a branch, as yet without weights."""
+    least = max(settings.min_count, settings.shard_tokens // _BRANCHES_PER_SHARD + 1)
+    columns = [np.zeros(1, np.uint64), np.array([_ROOT]), np.array([0]), np.array([n_tokens])]
+
+    def so_far() -> Trunk:
+        contexts, parents, depths, totals = columns
+        weights = np.zeros(len(contexts))
+        return Trunk(pd.Index(contexts), parents.astype(np.int32), depths, totals, weights, 0)
+
+    # A context of one word is as frequent as that word.
+    hot = common.where(F.col("total") >= least).select("word", F.lit(_ROOT), "total")
     for depth in range(1, settings.max_depth + 1):
-        totals = of_one_word
-        if frequent:
-            totals = _context_totals(blocks, index, tuple(frequent), shards, settings.min_count)
-        totals = stored(totals, "contexts")
-        frequent.append(Sieve.of(totals, "context"))
-        hot = totals.where(F.col("total") > settings.shard_tokens // _BRANCHES_PER_SHARD)
-        found = hot.select("context", "parent", F.lit(depth), "total").toArrow().sort_by("context")
-        columns = [np.append(old, new.to_numpy()) for old, new in zip(columns, found.columns)]
-        index = pd.Index(columns[0].view(np.uint64))
-    _, parents, depths, counts = columns
-    weights = np.zeros(len(index))
-    return Trunk(index, parents.astype(np.int32), depths, counts, weights, n_words=0), frequent
-
-
-def _context_totals(
-    blocks: DataFrame, trunk: pd.Index, frequent: Sequence[Sieve], shards: int, min_count: int
+        if depth > 1:
+            hot = _hot_contexts(blocks, so_far(), depth, shards, least)
+        found = hot.toArrow().sort_by(hot.columns[0])
+        if not len(found):
+            break
+        hashes, parents, totals = (column.to_numpy() for column in found.columns)
+        contexts = hashes.view(np.uint64)
+        if depth == 1:
+            contexts = _lengthened(np.zeros_like(contexts), _numbers(contexts, ranked))
+        added = [contexts, parents, np.full(len(found), depth), totals]
+        columns = list(map(np.append, columns, added))
+    return so_far()
+
+
+def _hot_contexts(
+    blocks: DataFrame, trunk: Trunk, depth: int, shards: int, least: int
 ) -> DataFrame:
-    """The candidates of the next depth, each with its suffix's node in the trunk, or -1."""
+    """The contexts that lengthen the trunk to ``depth``, each with the node of its suffix."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words in _opened_blocks(batches):
-            *_, shorter, longer = _sifted_contexts(words, [*frequent, Sieve()])
-            at = np.flatnonzero(longer)
-            # Without its last word, a candidate is a candidate of the token before.
-            at = at[shorter[at - 1] != 0]
+            nodes, longer = _trunk_exits(trunk, depth, words)
+            # Without its last word, such a context is the node of the token before.
+            is_deepest = (trunk.depths == depth - 1)[nodes]
+            at = np.flatnonzero(is_deepest & np.roll(is_deepest, 1) & (longer != 0))
             codes, contexts = pd.factorize(longer[at])
-            suffixes = np.zeros_like(contexts)
-            suffixes[codes] = shorter[at]
-            parents = trunk.get_indexer(suffixes).astype(np.int32)
+            parents = np.zeros(len(contexts), np.int32)
+            parents[codes] = nodes[at]
             yield dealt(shards, contexts % shards, contexts, parents, np.bincount(codes))
 
     def merge(_: int, parcels: Iterator[Arrays]) -> Iterator[pa.RecordBatch]:
         contexts, parents, totals = summed_stream(parcels)
         columns = {"context": contexts.view(np.int64), "parent": parents, "total": totals}
-        yield pa.record_batch(columns).filter(totals >= min_count)
+        yield pa.record_batch(columns).filter(totals >= least)
 
     return map_shards(blocks.mapInArrow(count, PARCELS), shards, merge, _CANDIDATES)
 
 
 def _next_word_counts(
-    blocks: DataFrame, trunk: Trunk, frequent: Sequence[Sieve], shards: int
+    blocks: DataFrame, trunk: Trunk, paths: Callable[[np.ndarray], _Paths], shards: int
 ) -> DataFrame:
     """For every shard, a parcel of words, nodes and counts, and its tokens and distinct words.
 
-    ``wanted`` pairs rows of that parcel with the shards whose branches build on them. A word that
-    would take a quarter of a shard is first spread over all shards by its context, and reaches its
-    own shard only as sums.
+    ``wanted`` pairs rows of that parcel with the other shards whose branches build on them. A word
+    that would take a quarter of a shard is first spread over all shards by its context, and reaches
+    its own shard only as sums.
     """
     hot_contexts = trunk.contexts[4 * shards * trunk.totals > trunk.totals[_ROOT]]
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words in _opened_blocks(batches):
-            nodes, paths = _paths(words, trunk, frequent)
+            nodes, branches, lengths, *_ = paths(words)
             # A fork is a node and the shard of a branch, which is ``shards`` if there is none.
-            branch_shards = np.where(paths[0] != 0, paths[0] % shards, shards).astype(np.int64)
+            branch_shards = np.where(lengths > 0, _shard(branches, shards), shards)
             fork_codes, forks = pd.factorize(nodes * np.int64(shards + 1) + branch_shards)
-            codes, distinct = pd.factorize(words.values)
+            codes, distinct = pd.factorize(words)
             pairs, counts = np.unique(codes << 32 | fork_codes, return_counts=True)
             followers, forks = distinct[pairs >> 32], forks[pairs.astype(np.int32)]
             # A word is as frequent as the context that consists of it.
             is_hot = hot_contexts.get_indexer(_lengthened(np.zeros_like(distinct), distinct)) >= 0
             salted = followers + np.where(is_hot[pairs >> 32], forks, 0).astype(np.uint64)
-            yield dealt(shards, salted % shards, followers, forks, counts)
+            yield dealt(shards, _shard(salted, shards), followers, forks, counts)
 
     def combine(_: int, parcels: Iterator[Arrays]) -> Iterator[pa.RecordBatch]:
         words, forks, counts = summed_stream(parcels)
@@ -408,7 +456,8 @@ def _next_word_counts(
     def merge(shard: int, parcels: Iterator[Arrays]) -> Iterator[pa.RecordBatch]:
         words, forks, counts = summed_stream(parcels)
         nodes, askers = (part.astype(np.int32) for part in np.divmod(forks, shards + 1))
-        asked = (pd.factorize(words)[0] << 32 | nodes)[askers < shards]
+        is_asked = (askers < shards) & (askers != shard)
+        asked = (pd.factorize(words)[0] << 32 | nodes)[is_asked]
         # A token was counted under its longest context only, and also belongs to the shorter ones.
         levels = [summed(words, nodes, counts)]
         while (below_root := levels[-1][1] != _ROOT).any():
@@ -417,12 +466,13 @@ def _next_word_counts(
         words, nodes, counts = summed_stream(levels)
         wanted = np.searchsorted(pd.factorize(words)[0] << 32 | nodes, asked)
         row = parcel_batch([shard], [pack(words, nodes, counts)])
-        row = row.append_column("wanted", [pack(wanted, askers[askers < shards])])
+        row = row.append_column("wanted", [pack(wanted, askers[is_asked])])
+        row = row.append_column("entries", [len(counts)])
         row = row.append_column("n_tokens", [int(counts[nodes == _ROOT].sum())])
         yield row.append_column("n_words", [int(np.count_nonzero(nodes == _ROOT))])
 
     every_shard = empty_parcels(blocks.sparkSession, shards, np.uint64, np.int64, np.int64)
-    schema = f"{PARCELS}, wanted binary, n_tokens long, n_words long"
+    schema = f"{PARCELS}, wanted binary, entries long, n_tokens long, n_words long"
     combined = map_shards(blocks.mapInArrow(count, PARCELS), shards, combine, PARCELS)
     return map_shards(combined, shards, merge, schema, every_shard)
 
@@ -456,19 +506,19 @@ def _sum_by_node(
     return found.reindex(range(len(trunk.parents)), fill_value=0.0).to_numpy()
 
 
-def _left_out(
-    trunk: Trunk, depth: int, words: np.ndarray, nodes: np.ndarray, counts: np.ndarray
-) -> np.ndarray:
-    """The probability of each word after its node with one occurrence left out, up to ``depth``."""
-    codes = pd.factorize(words)[0] << 32
-    probability = trunk.root_probability(counts, left_out=1)
-    for level in range(1, depth + 1):
-        rows = np.flatnonzero(trunk.depths[nodes] == level)
-        suffix_rows = np.searchsorted(codes | nodes, codes[rows] | trunk.parents[nodes[rows]])
-        own = _own_share(counts[rows], trunk.totals[nodes[rows]])
-        weight = trunk.weights[nodes[rows]]
-        probability[rows] = weight * own + (1 - weight) * probability[suffix_rows]
-    return probability
+def _suffix_counts(
+    trunk: Trunk, rows: np.ndarray, words: np.ndarray, nodes: np.ndarray, counts: np.ndarray
+) -> Arrays:
+    """For some rows, their word's count after their node and after each shorter suffix.
+
+    The count at the root is always in the last column, and unused columns before it hold zeros.
+    """
+    codes, columns = pd.factorize(words)[0] << 32, []
+    suffix_rows = np.searchsorted(codes | nodes, codes | trunk.parents[nodes])
+    for _ in range(trunk.depths.max()):
+        columns.append(counts[rows] * (nodes[rows] != _ROOT))
+        rows = suffix_rows[rows]
+    return [*columns, counts[rows]]
 
 
 def _own_share(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
@@ -493,7 +543,8 @@ def _gains(
 ) -> tuple[np.ndarray, Arrays]:
     """The mixture gains of the trunk's counts at ``depth``, where no node has a weight yet."""
     rows = np.flatnonzero(trunk.depths[nodes] == depth)
-    in_suffix = _left_out(trunk, depth, words, nodes, counts)[rows]
+    along = _suffix_counts(trunk, rows, words, nodes, counts)
+    in_suffix = trunk.probability(nodes[rows], along, left_out=1)
     own = _own_share(counts[rows], trunk.totals[nodes[rows]])
     return nodes[rows], list(_mixture_gains(counts[rows], own, in_suffix))
 
@@ -502,118 +553,225 @@ def _branches(
     blocks: DataFrame,
     tables: DataFrame,
     trunk: Trunk,
-    frequent: Sequence[Sieve],
+    paths: Callable[[np.ndarray], _Paths],
     shards: int,
     settings: TreeSettings,
+    lot: range,
 ) -> DataFrame:
-    """For every shard, a parcel of what its branches retain, its states and the tokens in these."""
+    """For every shard of a lot, the table for ``_branch_relay`` and the tokens in its states.
+
+    ``leading`` has the contexts that lead to a state, the states included.
+    """
 
     def from_trunk(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for (_, table), wanted in zip(opened([batch]), batch["wanted"]):
+            for (shard, table), wanted in zip(opened([batch]), batch["wanted"]):
                 (rows, askers), (words, nodes, _) = unpack(wanted.as_py()), table
-                left_out = _left_out(trunk, int(trunk.depths.max()), *table)[rows]
-                # Probabilities repeat, and packed like hashes each is stored once.
-                yield dealt(shards, askers, words[rows], nodes[rows], left_out.view(np.uint64))
+                # Tokens without a state in any branch are scored in the shard of their word.
+                rows = np.append(rows, np.arange(len(words)))
+                askers = np.append(askers, np.full(len(words), shard)) - lot.start
+                in_lot = (askers >= 0) & (askers < len(lot))
+                rows, askers = rows[in_lot], askers[in_lot]
+                counts = _suffix_counts(trunk, rows, *table)
+                yield dealt(len(lot), askers, words[rows], nodes[rows], *counts)
 
     def from_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words in _opened_blocks(batches):
-            nodes, paths = _paths(words, trunk, frequent)
-            at = np.flatnonzero(paths[0])
-            spelled = _spelled_paths(words, trunk, at, nodes[at], (paths != 0).take(at, axis=1))
-            yield dealt(shards, paths[0, at] % shards, words.values[at], nodes[at], *spelled)
-
-    def grow(shard: int, parcels: Iterator[Arrays]) -> Iterator[pa.RecordBatch]:
-        given, seen = [], []
-        for words, nodes, values, *steps in parcels:
-            paths = [contexts for _, contexts in _walked_paths(trunk, nodes, values, *steps)]
-            (seen if paths else given).append([words, nodes, values, *paths])
-        words, nodes, lengths, *paths = map(np.concatenate, zip(*seen))
-        known, known_nodes, left_out = map(np.concatenate, zip(*given or [(words, nodes, words)]))
-        del given, seen
-        known_codes, vocabulary = pd.factorize(known)
-        codes = pd.Index(vocabulary).get_indexer(words)
-        rows = pd.Index(_pair_keys(known_nodes, known_codes)).get_indexer(_pair_keys(nodes, codes))
-        probability = left_out.view(np.float64)[rows]
-        del words, nodes, known, known_nodes, known_codes, left_out, rows
-        table, n_tokens = _retained(settings, vocabulary, codes, probability, lengths, paths)
-        row = parcel_batch([shard], [pack(*table)]).append_column("n_tokens", [n_tokens])
-        yield row.append_column("states", pa.array([table[0].view(np.int64)], pa.list_(pa.int64())))
-
-    types = [np.uint64, np.int32, np.int32, *[np.uint64] * max(len(frequent), 1)]
-    every_shard = empty_parcels(blocks.sparkSession, shards, *types)
+            own = paths(words)
+            shard_of = _shard(own.branches, shards) - lot.start
+            at = np.flatnonzero((own.lengths > 0) & (shard_of >= 0) & (shard_of < len(lot)))
+            yield dealt(len(lot), shard_of[at], words[at], own.nodes[at], *own.spelled(at))
+
+    def grow(place: int, parcels: Iterator[Arrays]) -> Iterator[pa.RecordBatch]:
+        given, portions = [], [[] for _ in range(_PORTIONS)]
+        for columns in gathered(parcels):
+            # The trunk sends wide counts where the texts send narrow lengths.
+            if columns[2].dtype == np.int64:
+                given.append(columns)
+                continue
+            # All tokens of a branch have the same first step.
+            portion_of = _shard(columns[3].astype(np.uint64), _PORTIONS)
+            for number, portion in enumerate(portions):
+                at = np.flatnonzero(portion_of == number)
+                portion.append([column[at] for column in columns])
+        nothing = [np.zeros(0, dtype) for dtype in (np.uint64, np.int32, np.int64)]
+        known = _drained(given or [nothing])
+        table, leading, n_tokens = _learned(trunk, settings, known, map(_drained, portions))
+        row = parcel_batch([lot[place]], [pack(*table, *known)])
+        row = row.append_column("entries", [len(table[-1]) + len(known[0])])
+        row = row.append_column("n_tokens", [n_tokens])
+        yield row.append_column("leading", pa.array([leading.view(np.int64)], pa.list_(pa.int64())))
+
+    types = [np.uint64, np.int32, np.int8, *[np.uint32] * max(settings.max_depth, 1)]
+    every_shard = empty_parcels(blocks.sparkSession, len(lot), *types)
     parcels = blocks.mapInArrow(from_texts, PARCELS).union(tables.mapInArrow(from_trunk, PARCELS))
-    schema = f"{PARCELS}, n_tokens long, states array<long>"
-    return map_shards(parcels, shards, grow, schema, every_shard)
+    schema = f"{PARCELS}, entries long, n_tokens long, leading array<long>"
+    return map_shards(parcels, len(lot), grow, schema, every_shard)
+
+
+def _drained(parcels: list[Arrays]) -> Arrays:
+    """The parcels joined end to end. The list is emptied, which frees them."""
+    columns = list(map(np.concatenate, zip(*parcels)))
+    parcels.clear()
+    return columns
+
+
+def _learned(
+    trunk: Trunk, settings: TreeSettings, known: Arrays, portions: Iterable[Arrays]
+) -> tuple[Arrays, np.ndarray, int]:
+    """What ``_retained`` gives, over portions of whole branches and the trunk's counts for them."""
+    index, width = pd.Index(_trunk_keys(*known[:2])), len(known[0]) + 1
+    left_out = trunk.probability(known[1], known[2:], left_out=1)
+    tables, n_states, n_tokens = [], 0, 0
+    for words, nodes, lengths, *steps in portions:
+        rows = index.get_indexer(_trunk_keys(words, nodes)).astype(np.int32)
+        levels = _counted(trunk, settings.min_count, width, rows, nodes, lengths, steps)
+        table, leading, in_states = _retained(settings, width, n_states, levels, left_out)
+        tables.append([*table, leading])
+        n_states, n_tokens = n_states + len(table[0]), n_tokens + in_states
+    *states, pairs, counts, leading = _drained(tables)
+    # The gaps between sorted pairs pack far better than the pairs.
+    return [*states, np.diff(pairs, prepend=0), counts], leading, n_tokens
 
 
-def _pair_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """One well-spread key for each pair of a context's number and a word's number."""
-    return mixed((contexts.astype(np.int64) << 32 | words).view(np.uint64))
+def _trunk_keys(words: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each word with the node before it."""
+    return piecewise(lambda own, before: before.astype(np.uint64) * GOLDEN + own, words, nodes)
+
+
+class _Level(NamedTuple):
+    """The contexts that are equally many steps from the trunk, and the words that follow them.
+
+    A *pair* is a context's number times the width, plus its word's row among the trunk's counts.
+    Pairs are sorted. ``suffix_pairs`` is where each stands in the level before, or in the trunk.
+    """
+
+    contexts: np.ndarray
+    totals: np.ndarray
+    pairs: np.ndarray
+    counts: np.ndarray
+    suffix_pairs: np.ndarray
+
+
+def _counted(
+    trunk: Trunk,
+    min_count: int,
+    width: int,
+    rows: np.ndarray,
+    nodes: np.ndarray,
+    lengths: np.ndarray,
+    steps: Arrays,
+) -> Iterator[_Level]:
+    """Count whole branches from their tokens. Each level has all of its candidates."""
+    at, contexts, pair_of = np.arange(len(rows)), trunk.contexts.to_numpy()[nodes], rows
+    for level, earlier in enumerate(steps):
+        contexts = _lengthened(contexts, earlier[at])
+        going = np.flatnonzero(_may_occur(contexts, min_count) & (lengths[at] > level))
+        at, contexts, pair_of = at[going], contexts[going], pair_of[going]
+        del going
+        pairs, distinct = pd.factorize(contexts, size_hint=len(contexts) // min_count + 1)
+        totals = np.bincount(pairs)
+        pairs *= width
+        pairs += rows[at]
+        order = sort_order(pairs)
+        pairs = pairs[order]
+        firsts = run_starts(pairs)
+        pairs, counts = pairs[firsts], np.diff(firsts, append=len(order)).astype(np.int32)
+        yield _Level(distinct, totals, pairs, counts, pair_of[order[firsts]])
+        pair_of[order] = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
+        del order, firsts
+
+
+def _may_occur(hashes: np.ndarray, times: int) -> np.ndarray:
+    """True for every hash that occurs so many times, and for a few that share a slot with one."""
+    n_slots = 1 << (len(hashes) // max(times // 4, 1)).bit_length()
+    slots = hashes.view(np.int64) & n_slots - 1
+    return (np.bincount(slots) >= times)[slots]
+
+
+def _level_weights(
+    level: _Level, owners: np.ndarray, in_suffix: np.ndarray, settings: TreeSettings
+) -> np.ndarray:
+    """The mixture weight of each context. Most words follow it just once, and these gain alike."""
+    repeated, n_contexts = np.flatnonzero(level.counts > 1), len(level.totals)
+    counts, owners = level.counts[repeated], owners[repeated]
+    terms = _mixture_gains(counts, _own_share(counts, level.totals[owners]), in_suffix[repeated])
+    gains = np.column_stack([np.bincount(owners, term, n_contexts) for term in terms])
+    singles = level.totals - np.bincount(owners, counts, n_contexts)
+    gains = gains + np.outer(singles, np.log1p(np.negative(MIXTURE_WEIGHTS)))
+    return _best_weights(gains, level.totals, settings)
 
 
 def _retained(
     settings: TreeSettings,
-    vocabulary: np.ndarray,
-    words: np.ndarray,
+    width: int,
+    first_state: int,
+    levels: Iterable[_Level],
     probability: np.ndarray,
-    lengths: np.ndarray,
-    paths: Arrays,
-) -> tuple[Arrays, int]:
-    """Learn whole branches from their tokens, given each one's left-out probability in the trunk.
+) -> tuple[Arrays, np.ndarray, int]:
+    """Learn counted branches, given the left-out probability of each row of the trunk's counts.
 
-    The result is the table for ``_branch_relay``, and the number of tokens with a state in it.
+    The result is the states with their pairs, the contexts that lead to them, and their tokens.
     """
-    levels, n_tokens, has_state = [], 0, np.zeros(len(words), bool)
-    for level, contexts in enumerate(paths):
-        words, probability, has_state, lengths = [
-            column[lengths > level] for column in (words, probability, has_state, lengths)
-        ]
-        context_of, distinct = pd.factorize(contexts)
-        pair_of = pd.factorize(_pair_keys(context_of, words))[0]
-        totals, counts = np.bincount(context_of), np.bincount(pair_of)
-        examples = np.zeros(len(counts), np.int64)
-        examples[pair_of] = np.arange(len(pair_of))
-        owners, in_suffix = context_of[examples], probability[examples]
-        own = _own_share(counts, totals[owners])
-        gains = [np.bincount(owners, gain) for gain in _mixture_gains(counts, own, in_suffix)]
-        weights = _best_weights(np.column_stack(gains), totals, settings)
-
-        weight = weights[owners]
-        probability, kept = (weight * own + (1 - weight) * in_suffix)[pair_of], weight > 0
-        n_tokens += int(np.count_nonzero(kept[pair_of] & ~has_state))
-        has_state |= kept[pair_of]
-        states = [column[weights > 0] for column in (distinct, weights, totals)]
-        # Side by side, the rows of one state pack far better.
-        rows = np.flatnonzero(kept)[np.argsort(owners[kept])]
-        followers = vocabulary[words[examples[rows]]]
-        levels.append([*states, distinct[owners[rows]], followers, counts[rows]])
-    return list(map(np.concatenate, zip(*levels))), n_tokens
-
-
-def _branch_relay(
-    trunk: Trunk, shards: int, *table: np.ndarray
-) -> Callable[..., tuple[np.ndarray, Arrays]]:
-    """From a shard's branches, a function that sends tokens on to the shards of their words.
-
-    Each takes along the probability that its branch gives it, and the share left to the trunk.
+    tables, links, n_states, n_tokens = [], [], first_state, 0
+    owners, has_state = np.zeros(len(probability), np.int64), np.zeros(len(probability), bool)
+    for level in levels:
+        contexts, totals, pairs, counts, suffix_pairs = level
+        suffixes = owners[suffix_pairs[np.searchsorted(pairs, np.arange(len(totals)) * width)]]
+        owners, in_suffix = pairs // width, probability[suffix_pairs]
+        weights = _level_weights(level, owners, in_suffix, settings)
+
+        weight, is_state = weights[owners], weights > 0
+        probability = weight * _own_share(counts, totals[owners]) + (1 - weight) * in_suffix
+        kept, had_state = weight > 0, has_state[suffix_pairs]
+        n_tokens += int(counts.sum(where=kept & ~had_state))
+        has_state = kept | had_state
+        renumbered = pairs + ((n_states - np.cumsum(~is_state)) * width)[owners]
+        n_states += np.count_nonzero(is_state)
+        states = [column[is_state] for column in (contexts, weights, totals)]
+        tables.append([*states, renumbered[kept], counts[kept]])
+        links.append((contexts, is_state, suffixes))
+
+    leading, needed = [], np.zeros(0, np.int64)
+    for contexts, leads, suffixes in reversed(links):
+        leads[needed] = True
+        leading.append(contexts[leads])
+        needed = suffixes[leads]
+    return _drained(tables), np.concatenate(leading), n_tokens
+
+
+def _branch_relay(trunk: Trunk, shards: int, *table: np.ndarray) -> Callable[..., Relayed]:
+    """From a shard's branches, a function that scores tokens given their words and paths.
+
+    A word that is new to the shard has no count in any state. Its token gets the logarithm of the
+    share that is left to the trunk, and the rest of its score in the shard of its word.
     """
-    contexts, weights, totals, owners, words, counts = table
-    codes, distinct = pd.factorize(words)
-    vocabulary, states = pd.Index(distinct), pd.Index(contexts)
-    pairs, state_of = pd.Index(_pair_keys(states.get_indexer(owners), codes)), trunk.states()
-
-    def relay(asked: np.ndarray, nodes: np.ndarray, *path: np.ndarray) -> tuple[np.ndarray, Arrays]:
-        known = vocabulary.get_indexer(asked)
-        probability, share = np.zeros(len(asked)), np.ones(len(asked))
-        for on_path, reached in reversed(list(_walked_paths(trunk, nodes, *path))):
+    contexts, weights, totals, gaps, counts, words, word_nodes, *in_trunk = table
+    known, states = pd.Index(_trunk_keys(words, word_nodes)), pd.Index(contexts)
+    pairs, width, state_of = np.cumsum(gaps), len(known) + 1, trunk.states()
+    # The last row, -1, is that of new words. No pair has it.
+    bases = np.log10(np.append(trunk.root_probability(in_trunk[-1]), 1))
+    probabilities = np.append(trunk.probability(word_nodes, in_trunk), 1)
+
+    def count_of(wanted: np.ndarray) -> np.ndarray:
+        order, found = sort_order(wanted), np.empty(len(wanted), counts.dtype)
+        wanted = wanted[order]
+        places = np.searchsorted(pairs[:-1], wanted)
+        found[order] = counts[places] * (pairs[places] == wanted)
+        return found
+
+    def relay(asked: np.ndarray, nodes: np.ndarray, *path: np.ndarray) -> Relayed:
+        rows = known.get_indexer(_trunk_keys(asked, nodes))
+        probability = probabilities[rows]
+        for on_path, reached in _walked_paths(trunk, nodes, *path):
             found = states.get_indexer(reached)
             at, state = on_path[found >= 0], found[found >= 0]
-            seen = looked_up(counts, pairs.get_indexer(_pair_keys(state, known[at])))
-            probability[at] += share[at] * weights[state] * seen / totals[state]
-            share[at] *= 1 - weights[state]
-        from_branch = [column.view(np.uint64) for column in (probability, share)]
-        return asked % shards, [asked, state_of[nodes], *from_branch]
+            own, weight = count_of(state * width + rows[at]) / totals[state], weights[state]
+            probability[at] = weight * own + (1 - weight) * probability[at]
+        is_settled, new = rows >= 0, np.flatnonzero(rows < 0)
+        counted = [is_settled & (asked == END), is_settled, is_settled]
+        values = [*counted, bases[rows], np.log10(probability)]
+        return Relayed(values, new, _shard(asked[new], shards), [asked[new], state_of[nodes[new]]])
 
     return relay
 
@@ -626,12 +784,10 @@ def _scorer(
     vocabulary, pairs = pd.Index(distinct), pd.Index(codes << 32 | nodes)
     word_counts, fallbacks = counts[nodes == _ROOT], trunk.states()[trunk.parents]
 
-    def score(asked: np.ndarray, states: np.ndarray, *from_branch: np.ndarray) -> Arrays:
+    def score(asked: np.ndarray, states: np.ndarray) -> Arrays:
         known = vocabulary.get_indexer(asked)
         base = trunk.root_probability(looked_up(word_counts, known))
         probability, share = np.zeros(len(asked)), np.ones(len(asked))
-        if from_branch:
-            probability, share = (column.view(np.float64) for column in from_branch)
         while len(at := np.flatnonzero(states != _ROOT)):
             state = states[at]
             seen = looked_up(counts, pairs.get_indexer(known[at] << 32 | state))

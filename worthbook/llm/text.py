@@ -7,6 +7,7 @@ return. A null text counts as empty everywhere.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +22,7 @@ BLOCK_BYTES = 4 << 20
 END = np.uint64(0)
 
 _LONGEST_VECTORISED_SPAN = 128
+_CACHED_VALUES = 1 << 14
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN, _FIRST_FACTOR, _SECOND_FACTOR = np.array(
@@ -149,6 +151,13 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ values >> np.uint64(31)
 
 
+def piecewise(function: Callable[..., np.ndarray], *columns: np.ndarray) -> np.ndarray:
+    """An elementwise function of columns, in pieces whose intermediate results stay in cache."""
+    firsts = range(0, max(len(columns[0]), 1), _CACHED_VALUES)
+    pieces = ([column[first : first + _CACHED_VALUES] for column in columns] for first in firsts)
+    return np.concatenate([function(*piece) for piece in pieces])
+
+
 def eight_bytes(data: np.ndarray) -> np.ndarray:
     """For each position, the eight bytes from there on as one number, with zeros past the end."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
@@ -157,7 +166,13 @@ def eight_bytes(data: np.ndarray) -> np.ndarray:
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
     """A 64-bit hash of each non-empty span of ``data``, which depends on its bytes alone."""
-    lanes, lengths = eight_bytes(data), np.broadcast_to(lengths, starts.shape)
+    hash_spans = partial(_hash_spans, data, eight_bytes(data))
+    return piecewise(hash_spans, starts, np.broadcast_to(lengths, starts.shape))
+
+
+def _hash_spans(
+    data: np.ndarray, lanes: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+) -> np.ndarray:
     hashes = lengths.astype(np.uint64) * GOLDEN
     for span in np.flatnonzero(lengths > _LONGEST_VECTORISED_SPAN):
         hashes[span] = xxhash.xxh3_64_intdigest(data[starts[span] : starts[span] + lengths[span]])

@@ -10,7 +10,7 @@ Tokens on their way take more room than their text. A large corpus is therefore
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -43,27 +43,46 @@ _MAX_LOTS = 8
 
 
 class ShardedCounts(NamedTuple):
-    """A parcel for each shard, the tokens counted in each, and the texts that these came from."""
+    """A parcel for each shard, the tokens counted in each, and the texts that these came from.
+
+    ``entries`` is the number of counts in all parcels, if that grows with the corpus.
+    """
 
     tables: DataFrame
     tokens: np.ndarray
     texts: int
+    entries: int = 0
 
     def expected(self, n_rows: int) -> np.ndarray:
         """About how many tokens of so many texts belong to each shard."""
         return self.tokens * (n_rows / max(self.texts, 1))
 
 
+class Relayed(NamedTuple):
+    """What one table adds to the values of some tokens, and which of them it cannot settle.
+
+    Those go on to ``shards`` with ``keys``.
+    """
+
+    values: Arrays
+    unsettled: np.ndarray
+    shards: np.ndarray
+    keys: Arrays
+
+
 class Detour(NamedTuple):
-    """A second table, with other keys, that some tokens visit on the way to their own shard.
+    """A second table, with other keys, that tokens visit first and that settles most of them.
 
-    ``ask`` gives those tokens' shards and keys in it. ``relay`` turns a shard's table into a
-    function from such keys to the shards and keys with which the tokens go on.
+    ``relay`` turns a shard's table into a function of such keys.
     """
 
     counts: ShardedCounts
-    ask: Callable[[Ragged], tuple[Ragged, Arrays]]
-    relay: Callable[..., Callable[..., tuple[np.ndarray, Arrays]]]
+    relay: Callable[..., Callable[..., Relayed]]
+
+
+def lot_count(n_tokens: int) -> int:
+    """In how many lots so many tokens are shuffled."""
+    return min(n_tokens // LOT_TOKENS + 1, _MAX_LOTS)
 
 
 class _Servers:
@@ -75,22 +94,25 @@ class _Servers:
         self.first_tasks = np.cumsum(self.replicas, dtype=np.int32) - self.replicas
         self.tasks = int(self.replicas.sum())
 
-    def parcels(self, shard_of: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
-        task_of = self.first_tasks + TaskContext.get().partitionId() % self.replicas
-        return dealt(self.tasks, task_of[shard_of], *columns)
+    def tasks_of(self, shards: np.ndarray) -> np.ndarray:
+        return (self.first_tasks + TaskContext.get().partitionId() % self.replicas)[shards]
 
     def requests(self, texts: DataFrame, ask: Callable[..., tuple[Ragged, Arrays]]) -> DataFrame:
         def request(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows, block in text_blocks(batches):
                 shard_of, keys = ask(block)
-                ids, hashes = (rows[name].to_numpy()[shard_of.owners()] for name in ("id", "hash"))
-                yield self.parcels(shard_of.values, ids, hashes.view(np.uint64), *keys)
+                sizes, tasks = np.diff(shard_of.offsets), self.tasks_of(shard_of.values)
+                ids, hashes = (np.repeat(rows[name].to_numpy(), sizes) for name in ("id", "hash"))
+                yield dealt(self.tasks, tasks, ids, hashes.view(np.uint64), *keys)
 
         return texts.mapInArrow(request, PARCELS)
 
-    def serve(self, requests: DataFrame, tables: DataFrame, work: ShardWork) -> DataFrame:
+    def serve(
+        self, requests: DataFrame, tables: DataFrame, work: ShardWork, helpers: int = 0
+    ) -> DataFrame:
+        """The parcels that ``work`` makes. ``helpers`` are further tasks, which get no table."""
         heads = _replicated(tables, self.first_tasks, self.replicas)
-        return map_shards(requests, self.tasks, work, PARCELS, heads)
+        return map_shards(requests, self.tasks + helpers, work, PARCELS, heads)
 
 
 def with_token_sums(
@@ -107,48 +129,51 @@ def with_token_sums(
     ``ask`` gives the shard and the keys of each token of some texts. ``scorer`` turns a shard's
     table into a function of such keys, which tells whether each token ends its text, and then its
     value for each name. A shard that can expect over ``task_tokens`` is served by several tasks,
-    which splits the shards of frequent words. ``ask`` leaves out the tokens of a ``detour``.
+    which splits the shards of frequent words. With a ``detour``, ``ask`` addresses its table.
     """
     n_rows, n_ids = documents.agg(F.count("*"), F.count_distinct("doc_id")).first()
     # Ids that tell all rows apart need no hash beside them, and compress far better.
     key = row_key("doc_id", "text")
     key = key.withField("hash", F.lit(0).cast("long")) if n_ids == n_rows else key
-    lots = min(int(counts.expected(n_rows).sum()) // LOT_TOKENS + 1, _MAX_LOTS)
+    n_tokens = int(counts.expected(n_rows).sum())
+    entries = counts.entries + (detour.counts.entries if detour else 0)
+    # A lot that is smaller than the model would shuffle more counts than tokens.
+    lots = min(lot_count(n_tokens), max(n_tokens // max(entries, 1), 1))
     lot_rows = -(-n_rows // lots)
     servers = _Servers(counts, lot_rows, task_tokens)
     texts = documents.select(key["id"].alias("id"), key["hash"].alias("hash"), utf8("text"))
     n_answers = np.minimum(servers.expected, lot_rows).sum() + lot_rows
     if detour is not None:
         relays = _Servers(detour.counts, lot_rows, task_tokens)
-        n_answers += relays.expected.sum()
+        n_answers += np.minimum(relays.expected, lot_rows).sum()
     document_shards = int(n_answers) // _ANSWERS_PER_TASK + 1
-
-    def answer(_: int, parcels: Iterator[Arrays]) -> Iterator[pa.RecordBatch]:
-        score = scorer(*next(parcels))
-
-        def by_document(ids: np.ndarray, hashes: np.ndarray, *keys: np.ndarray) -> Arrays:
-            firsts = run_starts(ids, hashes)
-            sums = [np.add.reduceat(values, firsts, dtype=np.float64) for values in score(*keys)]
-            return [ids[firsts], hashes[firsts], *np.rint(np.divide(sums, _STEP)).astype(np.int64)]
-
-        for ids, hashes, *steps in gathered(by_document(*columns) for columns in parcels):
-            shard_of = mixed(ids.view(np.uint64) ^ hashes) % document_shards
+    # What a detour has settled is added up beside the tasks that score the rest.
+    adders = document_shards if detour else 0
+
+    def answer(task: int, parcels: Iterator[Arrays]) -> Iterator[pa.RecordBatch]:
+        if task < servers.tasks:
+            score = scorer(*next(parcels))
+            answers = (_by_document(ids, hashes, score(*keys)) for ids, hashes, *keys in parcels)
+        else:
+            answers = [_added(parcels)]
+        for ids, hashes, *steps in gathered(answers):
+            shard_of = _document_shard(ids, hashes, document_shards)
             yield dealt(document_shards, shard_of, ids, hashes, *steps)
 
     def add_up(_: int, answers: Iterator[Arrays]) -> Iterator[pa.RecordBatch]:
-        ids, hashes, sums = summed_stream(
-            (ids, hashes, np.column_stack(steps) * _STEP) for ids, hashes, *steps in answers
-        )
+        ids, hashes, ends, *steps = _added(answers)
         # Repeated rows have asked under one key. Their ends tell how many share its sums.
-        ends, *totals = sums.T
-        yield pa.record_batch([ids, hashes.view(np.int64), *totals / ends], ["id", "hash", *names])
+        totals = np.divide(steps, ends)
+        yield pa.record_batch([ids, hashes.view(np.int64), *totals], ["id", "hash", *names])
 
     def sums_of(lot: int) -> DataFrame:
         own = texts.where(F.pmod(F.xxhash64("id", "hash"), F.lit(lots)) == lot)
-        requests = servers.requests(own, ask)
-        if detour is not None:
-            requests = requests.union(_relayed(own, detour, relays, servers))
-        answers = servers.serve(requests, counts.tables, answer)
+        if detour is None:
+            requests = servers.requests(own, ask)
+        else:
+            pass_on = partial(_pass_on, detour.relay, servers, adders)
+            requests = relays.serve(relays.requests(own, ask), detour.counts.tables, pass_on)
+        answers = servers.serve(requests, counts.tables, answer, adders)
         schema = ", ".join(["id long", "hash long", *[f"{name} double" for name in names]])
         return stored(map_shards(answers, document_shards, add_up, schema), "token-sums")
 
@@ -158,17 +183,43 @@ def with_token_sums(
     return join_skewed(keyed, keyed_sums, "asker").drop("asker")
 
 
-def _relayed(texts: DataFrame, detour: Detour, relays: _Servers, servers: _Servers) -> DataFrame:
-    """The requests of the tokens that take the detour, as they leave it."""
-    counts, ask, relay = detour
+def _document_shard(ids: np.ndarray, hashes: np.ndarray, shards: int) -> np.ndarray:
+    return mixed(ids.view(np.uint64) ^ hashes) % shards
+
+
+def _by_document(ids: np.ndarray, hashes: np.ndarray, values: Arrays) -> Arrays:
+    """An answer for each run of tokens from one document: its key, and its sums in steps."""
+    firsts = run_starts(ids, hashes)
+    sums = [np.add.reduceat(column, firsts, dtype=np.float64) for column in values]
+    return [ids[firsts], hashes[firsts], *np.rint(np.divide(sums, _STEP)).astype(np.int64)]
+
+
+def _added(answers: Iterable[Arrays]) -> Arrays:
+    """A single answer for each document."""
+    ids, hashes, sums = summed_stream(
+        (ids, hashes, np.stack(steps, axis=1, dtype=np.float64)) for ids, hashes, *steps in answers
+    )
+    return [ids, hashes, *sums.T]
+
+
+def _pass_on(
+    relay: Callable[..., Callable[..., Relayed]],
+    servers: _Servers,
+    adders: int,
+    _: int,
+    parcels: Iterator[Arrays],
+) -> Iterator[pa.RecordBatch]:
+    """What leaves a shard of the detour: answers for the adders, and requests for the servers."""
+    look_up = relay(*next(parcels))
 
-    def pass_on(_: int, parcels: Iterator[Arrays]) -> Iterator[pa.RecordBatch]:
-        look_up = relay(*next(parcels))
-        for ids, hashes, *keys in gathered(parcels):
-            shard_of, keys = look_up(*keys)
-            yield servers.parcels(shard_of, ids, hashes, *keys)
+    def leaving() -> Iterator[Arrays]:
+        for ids, hashes, *asked in gathered(parcels):
+            values, unsettled, shards, keys = look_up(*asked)
+            yield [servers.tasks_of(shards), ids[unsettled], hashes[unsettled], *keys]
+            answers = _by_document(ids, hashes, values)
+            yield [servers.tasks + _document_shard(*answers[:2], adders), *answers]
 
-    return relays.serve(relays.requests(texts, ask), counts.tables, pass_on)
+    return (dealt(servers.tasks + adders, *columns) for columns in gathered(leaving()))
 
 
 def _replicated(tables: DataFrame, first_tasks: np.ndarray, replicas: np.ndarray) -> DataFrame:
