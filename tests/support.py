@@ -103,6 +103,14 @@ def shuffle_files(spark: SparkSession) -> dict[Path, int]:
     return sizes
 
 
+def shuffled_bytes(spark: SparkSession) -> int:
+    """All that a local session has shuffled so far, whether or not the files are still there."""
+    context = spark.sparkContext._jsc.sc()
+    # The totals are brought up to date when the executor's last running task ends.
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
 def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
     """Rows with their multiplicities, for comparing regardless of order."""
     return Counter(tuple(row) for row in (rows.collect() if isinstance(rows, DataFrame) else rows))

@@ -11,6 +11,7 @@ from tests.support import (
     bag,
     settings,
     shuffle_files,
+    shuffled_bytes,
     small_book,
     stop_before_commit,
     table,
@@ -176,3 +177,26 @@ def test_a_large_delivery_does_not_shuffle_the_register(spark, folders, as_if_la
 
     assert sum(size for file, size in shuffle_files(spark).items() if file not in earlier) < 200_000
     assert bag(positions) == bag([(1, "Cars", 99_900, 99_900), (2, "Cars", 100, 300)])
+
+
+def test_a_large_delivery_shuffles_only_the_positions_that_it_changes(
+    spark, tmp_path, as_if_large, monkeypatch
+):
+    monkeypatch.setattr(keyed_table, "BROADCAST_ROWS", 10)
+    clients, shuffled = range(5000), []
+    for others in ([], ["Savings", "Stocks", "Property", "Other"]):
+        cars = [(n, n, "Cars", 1, DAY) for n in clients]
+        at_rest = [(None, n, name, n + len(name), DAY) for n in clients for name in others]
+        landing = tmp_path / f"landing-{len(others)}"
+        landing.mkdir()
+        assets = table(spark, ASSET_SCHEMA, cars + at_rest)
+        job = ClientPositions(spark, str(landing), f"{tmp_path}/store-{len(others)}", assets)
+        job.catch_up()
+
+        earlier = shuffled_bytes(spark)
+        positions = deliver(job, *[update(n, n, 0, 3, client_id=n) for n in clients])
+        shuffled.append(shuffled_bytes(spark) - earlier)
+
+        unchanged = [(client, name, 1, value) for _, client, name, value, _ in at_rest]
+        assert bag(positions) == bag([(n, "Cars", 1, 3) for n in clients] + unchanged)
+    assert shuffled[1] < 1.2 * shuffled[0]

@@ -88,9 +88,10 @@ class StoredAssets:
         return live.select(*ASSET_SCHEMA.names, F.col("update_id").alias("last_update_id"))
 
     def _known(self, version: int, batch: DataFrame) -> DataFrame:
+        """The stored rows of the batch's assets, and perhaps those of a few others."""
         if not self._table.has(0):
             raise ValueError(f"{self._table.folder} holds no register to merge into")
-        return self._table.read(before=version, only=KeySet.of(batch, "asset_id"))
+        return self._table.read(before=version, only=KeySet.of(batch, "asset_id").loosely())
 
 
 def _deciding_updates(known: DataFrame, batch: DataFrame) -> DataFrame:

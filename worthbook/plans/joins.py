@@ -39,17 +39,17 @@ def matching(rows: DataFrame, keys: DataFrame | None) -> DataFrame:
     return rows if keys is None else join_skewed(rows, keys, *keys.columns, how="semi")
 
 
-def key_hash(key: str) -> Column:
-    """A hash of a column that is the same for a value in a narrower or a wider type."""
-    return F.xxhash64(F.col(key).cast("string"))
+def key_hash(*key: str) -> Column:
+    """A hash of some columns that is the same for a value in a narrower or a wider type."""
+    return F.xxhash64(*[F.col(name).cast("string") for name in key])
 
 
-def key_filter(keys: DataFrame, key: str, count: int) -> Callable[[DataFrame], DataFrame]:
+def key_filter(keys: DataFrame, count: int) -> Callable[[DataFrame], DataFrame]:
     """A function that drops, without a shuffle, most rows that have none of some ``count`` keys.
 
     It is a Bloom filter, broadcast as a table of 64-bit slots in which each key sets three bits.
     """
-    hashed = key_hash(key)
+    hashed = key_hash(*keys.columns)
     slot = F.pmod(hashed, F.lit(min(count // 4 + 1, _MAX_FILTER_SLOTS)))
     one, bits = F.lit(1).cast("long"), F.lit(0)
     for shift in (46, 52, 58):

@@ -30,7 +30,7 @@ def _bucket(key: str, buckets: int = MAX_BUCKETS) -> Column:
 
 
 class KeySet(NamedTuple):
-    """The values of one key that a batch touches: their buckets, their range and themselves."""
+    """The keys that a batch touches: their buckets, their range and themselves."""
 
     buckets: frozenset[int]
     within: Column
@@ -38,12 +38,13 @@ class KeySet(NamedTuple):
     sift: Callable[[DataFrame], DataFrame] | None = None
 
     @classmethod
-    def of(cls, batch: DataFrame, key: str) -> KeySet:
+    def of(cls, batch: DataFrame, key: str, *further: str) -> KeySet:
         """The non-null keys of ``batch``, which should be stored. Few enough are broadcast.
 
-        More get a filter, so that a table is not shuffled whole to meet them.
+        More get a filter, so that a table is not shuffled whole to meet them. ``key`` is the
+        table's first key; with ``further`` ones, a row has to match in all of them.
         """
-        values = batch.select(key).dropna()
+        values = batch.select(key, *further).dropna()
         found = values.groupBy(_bucket(key)).agg(F.count("*"), F.min(key), F.max(key)).collect()
         if not found:
             return cls(frozenset(), F.lit(False), None)
@@ -51,13 +52,17 @@ class KeySet(NamedTuple):
         within = F.col(key).between(min(lowest), max(highest))
         if sum(counts) <= BROADCAST_ROWS:
             return cls(frozenset(buckets), within, F.broadcast(values))
-        sift = key_filter(values, key, sum(counts))
+        sift = key_filter(values, sum(counts))
         return cls(frozenset(buckets), within, values.distinct(), sift)
 
     def roughly(self) -> KeySet:
         """Skips the same files but lets other keys in them pass, for rows that are joined next."""
         return self._replace(values=None)
 
+    def loosely(self) -> KeySet:
+        """Never shuffles, and may let a few other keys pass, for rows that meet the batch next."""
+        return self.roughly() if self.sift else self
+
     def select(self, rows: DataFrame) -> DataFrame:
         rows = rows.where(self.within)
         return matching(self.sift(rows) if self.sift else rows, self.values)
@@ -70,6 +75,10 @@ class _Contents(NamedTuple):
     buckets: int
     folders: dict[str, list[int]]
 
+    def buckets_of(self, only: KeySet | None) -> set[int]:
+        wanted = range(MAX_BUCKETS) if only is None else only.buckets
+        return {bucket % self.buckets for bucket in wanted}
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -101,8 +110,17 @@ class KeyedTable:
         With ``only``, some values of the first key, no file of another bucket is opened.
         """
         contents = self._contents(before)
-        wanted = range(MAX_BUCKETS) if only is None else only.buckets
-        return self._read(contents, {bucket % contents.buckets for bucket in wanted}, only)
+        return self._read(contents, contents.buckets_of(only), only)
+
+    def written(self, before: int | None = None, only: KeySet | None = None) -> DataFrame:
+        """Like ``read``, but with superseded rows too, for a caller that groups by key anyway.
+
+        A key's rows with the highest ``_version`` count, unless they are ``_deleted``.
+        """
+        contents = self._contents(before)
+        rows, changes = self._pieces(contents, contents.buckets_of(only), only)
+        rows = rows.withColumns({"_deleted": F.lit(False), "_version": F.lit(0).cast("long")})
+        return rows if changes is None else rows.unionByName(changes)
 
     def create(self, rows: DataFrame) -> None:
         """Store ``rows`` as version 0, unless the table exists."""
@@ -126,18 +144,26 @@ class KeyedTable:
         compared = sides.agg(F.every("_deleted").alias("_deleted"), F.count("*").alias("_sides"))
         self._advance(version, "changes", compared.where(F.col("_sides") == 1).drop("_sides"))
 
-    def _read(
-        self, contents: _Contents, buckets: Container[int], only: KeySet | None = None
-    ) -> DataFrame:
+    def _pieces(
+        self, contents: _Contents, buckets: Container[int], only: KeySet | None
+    ) -> tuple[DataFrame, DataFrame | None]:
+        """The rows of some buckets, and the changes to them if there are any."""
         paths = {"rows": [], "changes": []}
         for name, own in contents.folders.items():
             pieces = [f"{self.folder}/{name}/bucket={each}" for each in own if each in buckets]
             paths[_FOLDER_NAME.fullmatch(name)[2]] += pieces
         rows = self._scan(paths["rows"], self.schema, only)
         if not paths["changes"]:
-            return rows
+            return rows, None
         stamped = T.StructType(list(self.schema)).add("_deleted", "boolean").add("_version", "long")
-        changes = self._scan(paths["changes"], stamped, only)
+        return rows, self._scan(paths["changes"], stamped, only)
+
+    def _read(
+        self, contents: _Contents, buckets: Container[int], only: KeySet | None = None
+    ) -> DataFrame:
+        rows, changes = self._pieces(contents, buckets, only)
+        if changes is None:
+            return rows
         changed_keys = changes.select(*[F.col(key).alias(f"_changed_{key}") for key in self.keys])
         same_key = [F.col(key).eqNullSafe(F.col(f"_changed_{key}")) for key in self.keys]
         newest = first_per_group(changes, self.keys, [F.desc("_version"), "_deleted"])

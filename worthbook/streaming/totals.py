@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from worthbook.functions.money import MONEY, as_amounts, in_range, sum_amounts, to_double
+from worthbook.functions.money import MONEY, as_amounts, in_range, or_zero, sum_amounts, to_double
 from worthbook.functions.valuation import asset_class
 from worthbook.history.stored import StoredAssets
 from worthbook.model import ASSET_SCHEMA, REPORT_SCHEMA, UPDATE_SCHEMA, Terms, schema
@@ -108,9 +108,11 @@ class ClientPositions(UpsertingJob):
         self._assets.merge_and_follow(version, batch, partial(self._add, version))
 
     def _add(self, version: int, signed_assets: DataFrame) -> None:
-        moved = checkpoint(_positions(signed_assets))
-        before = self.table.read(before=version, only=KeySet.of(moved, "client_id"))
-        after = _added(before, moved, POSITION_KEY)
+        moved = checkpoint(
+            _positions(signed_assets).where("asset_rows != 0 OR recorded_value != 0")
+        )
+        touched = KeySet.of(moved, *POSITION_KEY).loosely()
+        after = _added_to_newest(self.table.written(version, touched), moved, POSITION_KEY)
         self.table.change(version, after, deleted=F.col("asset_rows") == 0)
 
 
@@ -123,6 +125,23 @@ def _added(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFr
     )
 
 
+def _added_to_newest(written: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``_added`` over all versions of the totals, where the same shuffle picks each key's newest.
+
+    A key has at most one change and a few versions, so nothing is gained by summing before it.
+    """
+    is_change = F.isnull("_version")
+
+    def total(name: str) -> Column:
+        newest = F.max_by(F.when(~F.col("_deleted"), F.col(name)), "_version")
+        return (or_zero(newest) + F.max(F.when(is_change, F.col(name)))).alias(name)
+
+    totals = [total(name) for name in changes.columns if name not in keys]
+    both = written.unionByName(changes, allowMissingColumns=True).repartition(*keys)
+    summed = both.groupBy(*keys).agg(*totals, F.max(is_change).alias("changed"))
+    return in_range(summed.where("changed"))
+
+
 def _positions(signed_assets: DataFrame) -> DataFrame:
     return (
         signed_assets.where(F.isnotnull("client_id"))
