@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import os
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager, redirect_stdout, suppress
 from datetime import datetime, timedelta
 from io import StringIO
@@ -111,6 +111,16 @@ def shuffled_bytes(spark: SparkSession) -> int:
     return context.statusStore().executorSummary("driver").totalShuffleWrite()
 
 
+def rows_read(spark: SparkSession, step: Callable[[], object]) -> int:
+    """The number of rows that ``step`` reads from files."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().nextStageId()
+    step()
+    context.listenerBus().waitUntilEmpty()
+    stages = range(first, context.dagScheduler().nextStageId())
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
     """Rows with their multiplicities, for comparing regardless of order."""
     return Counter(tuple(row) for row in (rows.collect() if isinstance(rows, DataFrame) else rows))

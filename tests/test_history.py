@@ -1,12 +1,17 @@
 """Stored tables under late, repeated and interrupted batches of updates."""
 
 from datetime import date
+from functools import partial
+
+import pytest
 
 from tests.support import bag, final_plan, small_book, stop_before_commit, table, update
+from worthbook.history import stored
 from worthbook.history.changelog import split_by_day
 from worthbook.history.movements import client_roll_forward
-from worthbook.history.stored import StoredRegister, StoredReport
+from worthbook.history.stored import StoredAssets, StoredRegister, StoredReport
 from worthbook.model import ASSET_SCHEMA, UPDATE_SCHEMA, Terms
+from worthbook.sources import keyed_table
 from worthbook.sources.tables import read_table
 
 DAY = date(2025, 1, 1)
@@ -29,6 +34,30 @@ def test_late_and_repeated_updates_change_nothing(spark, tmp_path):
     assert bag(register.read()) == bag([(1, 1, "Cars", 50, DAY, 5), (3, 1, "Cars", 1, DAY, None)])
 
 
+@pytest.mark.parametrize("broadcast_rows, max_pieces", [(100, 16), (0, 1)])
+def test_a_merge_takes_back_just_the_rows_in_force(
+    spark, tmp_path, monkeypatch, broadcast_rows, max_pieces
+):
+    monkeypatch.setattr(keyed_table, "BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr(stored, "KeyedTable", partial(stored.KeyedTable, max_pieces=max_pieces))
+    assets = StoredAssets(spark, str(tmp_path))
+    opening = [(1, 1), (1, 1), (2, 2), (3, 3), (None, 4)]
+    assets.create(table(spark, ASSET_SCHEMA, [(n, 1, "Cars", value, DAY) for n, value in opening]))
+
+    def moved(version, *updates):
+        signed = []
+        assets.merge_and_follow(version, batch(spark, *updates), signed.append)
+        return sorted(row.sign * row.market_value for row in signed[0].collect())
+
+    first, removal = update(1, 1, 10, 11, client_id=None), update(2, 2, 10, removed=True)
+    without_ids = [update(3, None, 10, 13), update(None, 5, 10, 15)]
+    assert moved(1, first, first, removal, *without_ids) == [-2, -1, -1, 11, 13, 15]
+    assert moved(2, first, update(4, 2, 9, 22), update(5, 5, 9, 25)) == [-15, 25]
+    assert moved(3) == []
+    later = [update(10 + n, n, 10, 30 + n) for n in (1, 2, 3, 5)]
+    assert moved(4, *later) == [-25, -11, -3, 31, 32, 33, 35]
+
+
 def test_a_refresh_writes_only_the_touched_clients_and_survives_a_stop(spark, tmp_path):
     assets = [(n, n, "Cars", 10 * n, DAY) for n in (1, 2, 3)]
     book = small_book(spark, [(n, "Ada", None) for n in (1, 2, 3)], assets, [(DAY, 1)])

@@ -9,6 +9,7 @@ import pytest
 from tests.support import (
     at_minute,
     bag,
+    rows_read,
     settings,
     shuffle_files,
     shuffled_bytes,
@@ -200,3 +201,26 @@ def test_a_large_delivery_shuffles_only_the_positions_that_it_changes(
         unchanged = [(client, name, 1, value) for _, client, name, value, _ in at_rest]
         assert bag(positions) == bag([(n, "Cars", 1, 3) for n in clients] + unchanged)
     assert shuffled[1] < 1.2 * shuffled[0]
+
+
+def test_a_delivery_reads_each_stored_asset_and_update_once(spark, folders):
+    ids = range(1000)
+    assets = table(spark, ASSET_SCHEMA, [(n, 1, "Cars", 1, DAY) for n in ids])
+    job = ClientPositions(spark, *folders, assets)
+    deliver(job, *[update(n, n, 0, 2) for n in ids[1:]])
+
+    later = [update(1000 + n, n, 1, 3) for n in ids[::9]]
+    read = rows_read(spark, lambda: deliver(job, *later))
+
+    assert read < 3 * len(ids)
+    assert job.read().collect() == [(1, "Cars", 1000, 2000 + len(later))]
+
+
+def test_positions_are_kept_with_adaptive_execution_to_split_hot_keys(spark, folders):
+    job = ClientPositions(spark, *folders, table(spark, ASSET_SCHEMA, []))
+    with patch.object(job, "_apply") as applied:
+        deliver(job, update(1, 1, 0))
+
+    _, batch = applied.call_args.args
+    assert batch.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
+    assert not batch.storageLevel.useDisk

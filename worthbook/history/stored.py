@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from worthbook.functions.money import MONEY, in_range
-from worthbook.history.changelog import last_updates, live_assets, opening_register
+from worthbook.history.changelog import LOG_ORDER, last_updates, live_assets, opening_register
 from worthbook.model import (
     ASSET_SCHEMA,
     RATED_CLASSES,
@@ -34,12 +34,14 @@ from worthbook.operators.report import (
     reported_quotes,
     valued_totals,
 )
-from worthbook.plans.joins import join_skewed
+from worthbook.plans.ordered import first_per_group
 from worthbook.plans.workspace import checkpoint, side_by_side
 from worthbook.sources.config import pin_terms
 from worthbook.sources.keyed_table import KeyedTable, KeySet
 
 _OWNER_GROUPS = 1 << 15
+# Tells stored updates from opening rows. Parquet skips the files that hold only the other kind.
+_IS_UPDATE = "_version > 0 OR update_id IS NOT NULL"
 # A total is null without terms but may be zero with them, so each has a count of its terms.
 _TERMS = {"basis": "basis_terms", "rated_basis": "rated_terms"}
 _EXPOSURES = schema(
@@ -62,15 +64,19 @@ class StoredAssets:
 
     def merge(self, version: int, batch: DataFrame) -> None:
         """Insert, replace and remove the assets whose newest update is in ``batch``."""
-        self._table.change(version, _deciding_updates(self._known(version, batch), batch))
+        known = self._known(version, KeySet.of(batch, "asset_id").loosely())
+        self._table.change(version, _deciding_updates(known, batch))
 
     def merge_and_follow(
         self, version: int, batch: DataFrame, follow: Callable[[DataFrame], None]
     ) -> None:
         """Merge a batch while ``follow`` gets the rows it adds, with ``sign`` 1, and takes, -1."""
-        known = self._known(version, batch)
-        deciding = checkpoint(_deciding_updates(known, batch))
-        taken = join_skewed(live_assets(known), deciding.select("asset_id"), "asset_id", how="semi")
+        touched = KeySet.of(batch, "asset_id")
+        deciding = checkpoint(_deciding_updates(self._known(version, touched.loosely()), batch))
+        # An asset's first update takes its opening rows; a later one brings along what it replaces.
+        first_updated = touched.narrowed_to(deciding.where(F.isnull("replaced")).select("asset_id"))
+        opening = self._known(version, first_updated).where(~F.expr(_IS_UPDATE))
+        taken = live_assets(opening).unionByName(live_assets(deciding.select("replaced.*")))
         added = live_assets(deciding).withColumn("sign", F.lit(1))
         side_by_side(
             batch.sparkSession,
@@ -87,18 +93,28 @@ class StoredAssets:
         live = self._table.read().where(~F.col("removed"))
         return live.select(*ASSET_SCHEMA.names, F.col("update_id").alias("last_update_id"))
 
-    def _known(self, version: int, batch: DataFrame) -> DataFrame:
-        """The stored rows of the batch's assets, and perhaps those of a few others."""
+    def _known(self, version: int, assets: KeySet) -> DataFrame:
+        """All that was stored for some assets before ``version``, superseded rows included."""
         if not self._table.has(0):
             raise ValueError(f"{self._table.folder} holds no register to merge into")
-        return self._table.read(before=version, only=KeySet.of(batch, "asset_id").loosely())
+        return self._table.written(before=version, only=assets)
 
 
 def _deciding_updates(known: DataFrame, batch: DataFrame) -> DataFrame:
-    """Those last updates of a batch that come after what was known of their asset."""
-    earlier = known.where(F.isnotnull("update_id")).withColumn("is_known", F.lit(True))
-    both = batch.select(*UPDATE_SCHEMA.names, F.lit(False).alias("is_known")).unionByName(earlier)
-    return last_updates(both, "is_known").where(~F.col("is_known")).drop("is_known")
+    """Those last updates of a batch that come after what was known of their asset.
+
+    The struct ``replaced`` is the stored update that gives way, or null if there was none.
+    """
+    earlier = first_per_group(known.where(_IS_UPDATE), ["asset_id"], [F.desc("_version")])
+    kept = [*ASSET_SCHEMA.names, "removed", *LOG_ORDER]
+    replaced = earlier.select("asset_id", F.struct(*kept).alias("replaced"))
+    is_later = F.struct(*LOG_ORDER) > F.struct(*[f"replaced.{name}" for name in LOG_ORDER])
+    # Both sides are already partitioned and sorted by asset, so the join shuffles nothing.
+    return (
+        last_updates(batch.select(*UPDATE_SCHEMA.names))
+        .join(replaced, "asset_id", "left")
+        .where(F.isnull("replaced.update_id") | is_later)
+    )
 
 
 class StoredRegister(StoredAssets):

@@ -63,6 +63,10 @@ class KeySet(NamedTuple):
         """Never shuffles, and may let a few other keys pass, for rows that meet the batch next."""
         return self.roughly() if self.sift else self
 
+    def narrowed_to(self, values: DataFrame) -> KeySet:
+        """Just ``values``, which must be distinct and among these keys, so they need no count."""
+        return self._replace(values=values if self.sift else F.broadcast(values))
+
     def select(self, rows: DataFrame) -> DataFrame:
         rows = rows.where(self.within)
         return matching(self.sift(rows) if self.sift else rows, self.values)

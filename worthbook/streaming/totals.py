@@ -22,7 +22,7 @@ from worthbook.operators.report import (
     reported_quotes,
     valued_totals,
 )
-from worthbook.plans.workspace import checkpoint, side_by_side
+from worthbook.plans.workspace import checkpoint, kept_on_disk, side_by_side
 from worthbook.sources.config import pin_terms
 from worthbook.sources.keyed_table import KeyedTable, KeySet
 from worthbook.streaming.copies import SeenUpdates
@@ -104,6 +104,11 @@ class ClientPositions(UpsertingJob):
     def _stream(self) -> DataFrame:
         return self._landed(UPDATE_SCHEMA)
 
+    def _on_batch(self, rows: DataFrame, batch_id: int) -> None:
+        """A stream without state keeps adaptive execution, so its batch needs no stored copy."""
+        with kept_on_disk(rows):
+            self._apply(batch_id + 1, rows)
+
     def _apply(self, version: int, batch: DataFrame) -> None:
         self._assets.merge_and_follow(version, batch, partial(self._add, version))
 
