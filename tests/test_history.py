@@ -5,14 +5,14 @@ from functools import partial
 
 import pytest
 
-from tests.support import bag, final_plan, small_book, stop_before_commit, table, update
+from tests.support import bag, final_plan, rows_read, small_book, stop_before_commit, table, update
 from worthbook.history import stored
 from worthbook.history.changelog import split_by_day
 from worthbook.history.movements import client_roll_forward
 from worthbook.history.stored import StoredAssets, StoredRegister, StoredReport
 from worthbook.model import ASSET_SCHEMA, UPDATE_SCHEMA, Terms
 from worthbook.sources import keyed_table
-from worthbook.sources.tables import read_table
+from worthbook.sources.tables import read_table, store_table
 
 DAY = date(2025, 1, 1)
 
@@ -105,6 +105,40 @@ def test_a_refresh_does_not_read_the_opening_register_again(spark, tmp_path):
     assert report.read().collect() == [(1, "Ada", None, 71, 71, 0, 0)]
 
 
+def test_a_refresh_reads_its_batch_and_the_stored_report_once(spark, tmp_path):
+    ids = range(500)
+    assets = [(n, n, "Cars", 1, DAY) for n in ids]
+    book = small_book(spark, [(n, "Ada", None) for n in ids], assets, [(DAY, 1)])
+    report = StoredReport(book, Terms(DAY), f"{tmp_path}/store")
+    report.refresh(1, batch(spark, *[update(n, n, 0, 2, client_id=n) for n in ids]))
+    later = batch(spark, *[update(500 + n, n, 1, 3, client_id=n) for n in ids])
+    landed = store_table(later, f"{tmp_path}/landed")
+
+    read = rows_read(spark, lambda: report.refresh(2, landed))
+
+    # The batch, the stored updates, and the report's opening rows and changes.
+    assert read // len(ids) == 4
+    assert not landed.storageLevel.useDisk
+    assert bag(report.read()) == bag((n, "Ada", None, 3, 3, 0, 0) for n in ids)
+
+
+def test_a_refresh_counts_repeats_and_brings_back_a_client_who_had_left(spark, tmp_path):
+    clients = [(1, None, None), (1, None, None), (1, "Ada", None), (2, "", ""), (None, "Bo", None)]
+    assets = [(1, 1, "Cars", 10, DAY)] * 2 + [(2, None, "Cars", 5, DAY), (None, 2, None, 4, DAY)]
+    book = small_book(spark, clients, assets, [(DAY, 1)])
+    report = StoredReport(book, Terms(DAY), str(tmp_path))
+
+    def bases(version, *updates):
+        report.refresh(version, batch(spark, *updates))
+        return bag(report.read().select("client_id", "name", "market_value"))
+
+    assert bases(1, update(1, 1, 0, None, client_id=2)) == bag([(2, "", 4)])
+    assert bases(2, *[update(2, 2, 0, 7)] * 2) == bag([(1, None, 14), (1, "Ada", 7), (2, "", 4)])
+    expected = bag([(1, None, 16), (1, "Ada", 8), (2, "", 4)])
+    assert bases(3, update(3, 1, 1, 1)) == expected
+    assert bases(4) == expected
+
+
 def test_a_refresh_tells_a_total_of_zero_from_no_total(spark, tmp_path):
     assets = [(1, 1, "Cars", 10, DAY), (2, 2, "Cars", 10, DAY), (3, 3, "Cars", 10, DAY)]
     assets += [(4, 3, "Art", 5, DAY)]

@@ -10,11 +10,11 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from worthbook.functions.money import MONEY, in_range
+from worthbook.functions.money import MONEY, add_known, in_range
 from worthbook.history.changelog import LOG_ORDER, last_updates, live_assets, opening_register
 from worthbook.model import (
     ASSET_SCHEMA,
@@ -35,7 +35,7 @@ from worthbook.operators.report import (
     valued_totals,
 )
 from worthbook.plans.ordered import first_per_group
-from worthbook.plans.workspace import checkpoint, side_by_side
+from worthbook.plans.workspace import checkpoint, kept_on_disk, side_by_side
 from worthbook.sources.config import pin_terms
 from worthbook.sources.keyed_table import KeyedTable, KeySet
 
@@ -161,7 +161,8 @@ class StoredReport:
         """Revalue only the new and the former owners of the assets that ``batch`` changes."""
         self.create()
         if not (self._table.has(version) and self._assets.has(version)):
-            self._assets.merge_and_follow(version, batch, partial(self._add, version))
+            with kept_on_disk(batch):
+                self._assets.merge_and_follow(version, batch, partial(self._add, version))
 
     def read(self) -> DataFrame:
         return self._table.read().select(*REPORT_SCHEMA.names)
@@ -170,11 +171,7 @@ class StoredReport:
         moved = checkpoint(self._exposures(signed_assets))
         touched = KeySet.of(moved, "client_id")
         changes = per_listing(moved, touched.select(self._book.investors.select(*REPORT_KEY)))
-        exposures = (
-            changes.unionByName(self._table.read(version, touched).select(*changes.columns))
-            .groupBy(*REPORT_KEY)
-            .agg(*[F.sum(name).alias(name) for name in _EXPOSURES.names])
-        )
+        exposures = _changed_exposures(self._table.written(version, touched), changes)
         revalued = self._valued(in_range(exposures))
         self._table.change(version, revalued, deleted=F.col("holdings") == 0)
 
@@ -189,3 +186,22 @@ class StoredReport:
         known = {total: F.when(F.col(terms) > 0, F.col(total)) for total, terms in _TERMS.items()}
         quotes, kept = reported_quotes(self._book.stocks), exposures.columns
         return finish_report(valued_totals(exposures.withColumns(known), quotes, self._terms, kept))
+
+
+def _changed_exposures(written: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each report row's newest stored exposures plus its change. One shuffle finds and adds them.
+
+    A row has a few versions and at most one change, which has no version and sorts before them.
+    """
+    newest_first = Window.partitionBy(*REPORT_KEY).orderBy(F.desc_nulls_first("_version"))
+    adds_to_next = F.isnull("_version") & ~F.lead("_deleted").over(newest_first)
+    totals = {
+        name: add_known(F.col(name), F.when(adds_to_next, F.lead(name).over(newest_first)))
+        for name in _EXPOSURES.names
+    }
+    return (
+        written.unionByName(changes, allowMissingColumns=True)
+        .withColumns(totals | {"place": F.row_number().over(newest_first)})
+        .where("place = 1 AND _deleted IS NOT TRUE")
+        .select(*changes.columns)
+    )
