@@ -111,14 +111,19 @@ def shuffled_bytes(spark: SparkSession) -> int:
     return context.statusStore().executorSummary("driver").totalShuffleWrite()
 
 
-def rows_read(spark: SparkSession, step: Callable[[], object]) -> int:
-    """The number of rows that ``step`` reads from files."""
+def stages_of(spark: SparkSession, step: Callable[[], object]) -> list:
+    """Run ``step`` and return Spark's figures for each of its stages."""
     context = spark.sparkContext._jsc.sc()
     first = context.dagScheduler().nextStageId()
     step()
     context.listenerBus().waitUntilEmpty()
     stages = range(first, context.dagScheduler().nextStageId())
-    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+    return [context.statusStore().lastStageAttempt(stage) for stage in stages]
+
+
+def rows_read(spark: SparkSession, step: Callable[[], object]) -> int:
+    """The number of rows that ``step`` reads from files."""
+    return sum(stage.inputRecords() for stage in stages_of(spark, step))
 
 
 def bag(rows: DataFrame | Iterable[tuple]) -> Counter:

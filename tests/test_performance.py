@@ -1,12 +1,14 @@
 """Gains and returns on cases that are worked out by hand."""
 
+import re
 from datetime import date, datetime, timedelta
 
 import pytest
 
-from tests.support import bag, small_book, table
+from tests.support import bag, final_plan, small_book, stages_of, table
 from worthbook.history.performance import realised_gains, time_weighted_returns
 from worthbook.model import UPDATE_SCHEMA, Rates, Terms
+from worthbook.plans.portions import KeySizes
 
 RATES = Rates(inflation=0, depreciation=0.1, property_revaluation=0.25)
 
@@ -81,3 +83,58 @@ def test_a_return_leaves_out_flows_and_days_without_value(spark):
     assert {client: pytest.approx(tuple(rest), rel=1e-12) for client, *rest in found.collect()} == (
         expected
     )
+
+
+def returns(spark, assets, updates):
+    prices = [(0, 10.0), (5, 20.0)]
+    return time_weighted_returns(
+        *tables(spark, assets, updates, prices), day(0), Terms(day(8), RATES)
+    )
+
+
+def shuffle_keys(rows):
+    found = re.findall(r"Exchange hashpartitioning\((.*?)\)", final_plan(rows))
+    # Spark turns a key that is always null into a constant of that name.
+    return set(re.findall(r"(\w+)#", " ".join(found))) - {"null"}
+
+
+def test_a_return_shuffles_an_update_once_by_asset_and_once_by_client(spark):
+    updates = [change(n, n // 8, n % 8, n // 8, value=2.0 ** (n % 8)) for n in range(4000)]
+    found = returns(spark, [], updates)
+
+    shuffled = sum(stage.shuffleWriteRecords() for stage in stages_of(spark, found.collect))
+
+    assert shuffled // len(updates) == 2
+    assert sorted(found.collect()) == [(n, 8, 128) for n in range(500)]
+
+
+@pytest.mark.parametrize("clients, further_keys", [(1000, set()), (1, {"portion", "day"})])
+def test_a_return_splits_only_a_large_client(spark, clients, further_keys):
+    assets = [(n, n % clients, "Property", 1.0, day(0)) for n in range(5000)]
+    found = returns(spark, assets, [change(1, 0, 4, 0, removed=True)])
+
+    assert shuffle_keys(found) == {"asset_id", "client_id"} | further_keys
+    assert sorted(found.collect()) == [(n, 8, pytest.approx(3, rel=1e-12)) for n in range(clients)]
+
+
+def test_the_updates_of_a_busy_asset_are_cut_to_one_per_day_before_they_meet(spark):
+    found = returns(spark, [], [change(n, 1, n % 2, 1, value=1.0 + n % 2) for n in range(5000)])
+
+    assert "since" in shuffle_keys(found)
+    assert found.collect() == [(1, 8, 2.0)]
+
+
+@pytest.mark.parametrize("portions", [{}, {1: 7, 2: 3, 3: 2}])
+def test_nulls_and_repeats_give_the_same_return_in_portions(spark, monkeypatch, portions):
+    monkeypatch.setattr(KeySizes, "of", lambda rows, key: KeySizes(0, portions))
+    assets = [(1, 1, "Property", 10.0, day(0))] * 2 + [(1, 2, "Cars", 99.0, day(-1))]
+    assets += [(n, 1, "Stocks", None, None) for n in (2, 3, 4)]
+    assets += [(None, 1, "Cars", 5.0, day(0)), (5, None, "Cars", 5.0, day(0))]
+    assets += [(6, 3, None, 5.0, day(0)), (7, 3, "", 5.0, day(0)), (8, 3, "Cars", None, day(0))]
+    updates = [change(1, 5, 2, 2)] * 2 + [change(2, 5, 4, 2, value=150.0), change(3, 5, 7, None)]
+
+    assert bag(returns(spark, assets, updates)) == bag([(1, 8, 90 / 40), (2, 4, 1.5)])
+
+
+def test_an_empty_book_has_no_returns(spark):
+    assert returns(spark, [], []).collect() == []

time_weighted_return: shuffle once by asset and once by client

Symptom: The query shuffled over four times the size of its input.
Evidence: On 4.0 million assets, updates went by asset and day and then by asset (38 + 33 MB), and wide decimal sums by client and day and then by client (128 + 57 MB).
Fix: Rows go straight to their asset or client. States travel before they are valued, and most clients leave their task as one row. A sample of the keys finds large clients, which are split, and busy assets, which keep the two-step plan.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1676 -> 1530 s, shuffle 3.72 -> 2.32 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.94 GB, longest task 64 -> 9 s, peak JVM execution memory of a task 612 -> 663 MB; at 6 GB of input CPU 8948 -> 8561 s, shuffle 24.58 -> 14.02 GB, spill 0.00 -> 0.00 GB, read 4.36 -> 5.65 GB, longest task 45 -> 24 s, peak JVM execution memory of a task 474 -> 436 MB; with hot keys, at 1 GB of input CPU 1505 -> 1453 s, shuffle 3.41 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.91 GB, longest task 61 -> 12 s, peak JVM execution memory of a task 579 -> 663 MB.

@@ -7,7 +7,7 @@ from datetime import date
 from decimal import Decimal
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from worthbook.functions.money import (
@@ -21,10 +21,14 @@ from worthbook.functions.money import (
 from worthbook.functions.valuation import positive_ages, rated_value
 from worthbook.history.changelog import LOG_ORDER, opening_register
 from worthbook.history.timeline import day_end_states
-from worthbook.model import RATED_CLASSES, STOCKS, Rates, Terms
+from worthbook.model import ASSET_CLASSES, RATED_CLASSES, STOCKS, Rates, Terms
 from worthbook.operators.quotes import price_array, price_history, with_prices_on
 from worthbook.plans.fence import computed_once
 from worthbook.plans.ordered import ordered_groups
+from worthbook.plans.portions import PORTION_ROWS, KeySizes
+
+# An update changes its owner's totals on two days.
+_STATES_PER_TASK = PORTION_ROWS // 2
 
 
 def realised_gains(
@@ -90,13 +94,14 @@ def time_weighted_returns(
     prices = price_history(stocks, opening_day, terms.as_of)
     last_day = len(prices) - 1
     states = day_end_states(assets, updates, opening_day, terms.as_of)
+    owners = KeySizes.of(assets.select("client_id").union(updates.select("client_id")), "client_id")
     sign, day = F.col("sign"), F.col("day")
     changes = (
-        _counted_spans(states, prices, opening_day, terms.rates)
+        _counted_spans(_by_owner(states, owners), prices, opening_day, terms.rates)
         .withColumn("sign", F.explode(F.lit([1, -1])))
         .withColumn("day", F.expr("if(sign > 0, start, stop)"))
         .where(day < last_day)
-        .groupBy("client_id", "day")
+        .groupBy("client_id", "portion", "day")
         .agg(
             F.sum(sign).alias("counted"),
             F.sum(sign * F.col("units")).alias("units"),
@@ -104,29 +109,108 @@ def time_weighted_returns(
             sum_money(F.expr("if(sign > 0, slope, -slope)")).alias("slope"),
         )
     )
+    # These rows are sums already, so summing them before the shuffle would only take memory.
+    united = (
+        _settle_whole_clients(changes, prices)
+        .repartition("client_id", "day")
+        .groupBy("client_id", "day")
+        .agg(
+            *[F.max(name).alias(name) for name in ("settled_days", "settled_factor")],
+            *[F.sum(name).alias(name) for name in ("counted", "units")],
+            *[sum_money(name).alias(name) for name in ("level", "slope")],
+        )
+    )
     # A client has at most one row per day here.
     so_far = Window.partitionBy("client_id").orderBy("day")
-    periods = changes.withColumns(
-        {name: F.sum(name).over(so_far) for name in ("counted", "units")}
-        | {name: running_money(name, so_far) for name in ("level", "slope")}
-        | {"next_change": F.lead("day", default=last_day).over(so_far)}
+    return (
+        _with_factors(united, prices, so_far)
+        .groupBy("client_id")
+        .agg(
+            F.sum(F.coalesce("settled_days", "days")).cast("int").alias("counted_days"),
+            F.product(F.coalesce("settled_factor", "factor")).alias("growth_factor"),
+        )
+        .where(F.isnotnull("counted_days"))
     )
 
-    def total(on: Column) -> Column:
-        in_stocks = or_zero(times(F.get(price_array(prices), on), F.col("units")))
-        return to_double(F.col("level") + times("slope", on) + in_stocks)
 
-    end = F.col("next_change")
+def _by_owner(states: DataFrame, owners: KeySizes) -> DataFrame:
+    """The owned states, partitioned by ``client_id`` and, for a large client, by ``portion``.
+
+    States are far narrower than their exact values, so they travel before they are valued, with
+    only the fields that their class needs. ``previous`` is blank unless it had the same owner.
+    """
+    classes = F.lit(list(ASSET_CLASSES))
+
+    def as_columns(name: str, state: Column) -> list[Column]:
+        is_rated = state["asset"].isin(*RATED_CLASSES)
+        return [
+            (F.array_position(classes, state["asset"]) - 1).cast("int").alias(f"{name}_class"),
+            F.when(is_rated, state["market_value"]).alias(f"{name}_value"),
+            F.when(is_rated, state["date_market_value"]).alias(f"{name}_date"),
+        ]
+
+    def as_struct(name: str) -> Column:
+        return F.struct(
+            F.get(classes, f"{name}_class").alias("asset"),
+            F.col(f"{name}_value").alias("market_value"),
+            F.col(f"{name}_date").alias("date_market_value"),
+        )
+
+    narrow = states.where("state.client_id IS NOT NULL").select(
+        "since",
+        "until",
+        *as_columns("previous", F.expr("if(previous.client_id = state.client_id, previous, NULL)")),
+        *as_columns("state", F.col("state")),
+        "state.client_id",
+        owners.portion("state.client_id", spread_by="asset_id").alias("portion"),
+    )
+    cores = states.sparkSession.sparkContext.defaultParallelism
+    keys = ["client_id", "portion"] if owners.portions else ["client_id"]
+    dealt = narrow.repartition(max(cores, owners.rows // _STATES_PER_TASK + 1), *keys)
+    return dealt.withColumns({name: as_struct(name) for name in ("state", "previous")})
+
+
+def _settle_whole_clients(changes: DataFrame, prices: Sequence[Decimal | None]) -> DataFrame:
+    """Without a shuffle, reduce each whole client to ``settled_days`` and ``settled_factor``.
+
+    Clients in portions keep their daily changes instead, which have yet to meet.
+    """
+    so_far = Window.partitionBy("client_id", "portion").orderBy("day")
+    is_whole, change = F.isnull("portion"), changes.drop("client_id", "portion").columns
+    settled = {"settled_days": F.sum("days"), "settled_factor": F.product("factor")}
     return (
-        periods.where(F.col("counted") > 0)
-        .groupBy("client_id")
-        .agg(
-            F.sum(end - day).cast("int").alias("counted_days"),
-            F.product(F.try_divide(total(end), total(day))).alias("growth_factor"),
+        _with_factors(changes, prices, so_far)
+        .withColumns({name: figure.over(so_far) for name, figure in settled.items()})
+        .where(~is_whole | (F.col("next_change") == len(prices) - 1))
+        .select(
+            "client_id",
+            *[F.when(is_whole, F.col(name)).alias(name) for name in settled],
+            *[F.when(~is_whole, F.col(name)).alias(name) for name in change],
         )
     )
 
 
+def _with_factors(
+    changes: DataFrame, prices: Sequence[Decimal | None], so_far: WindowSpec
+) -> DataFrame:
+    """Add the ``days`` until the ``next_change`` and their ``factor``; nulls if no asset counts."""
+    periods = changes.withColumns(
+        {f"held_{name}": F.sum(name).over(so_far) for name in ("counted", "units")}
+        | {f"held_{name}": running_money(name, so_far) for name in ("level", "slope")}
+        | {"next_change": F.lead("day", default=len(prices) - 1).over(so_far)}
+    )
+
+    def total(on: Column) -> Column:
+        in_stocks = or_zero(times(F.get(price_array(prices), on), F.col("held_units")))
+        return to_double(F.col("held_level") + times("held_slope", on) + in_stocks)
+
+    day, end, counts = F.col("day"), F.col("next_change"), F.col("held_counted") > 0
+    factor = F.try_divide(total(end), total(day))
+    return periods.withColumns(
+        {"days": F.when(counts, end - day), "factor": F.when(counts, factor)}
+    )
+
+
 def _value(state: str, day: Column, price: Column, rates: Rates) -> Column:
     """What the asset in the struct ``state`` is worth on a day with the given price, as MONEY."""
     asset, age = F.col(f"{state}.asset"), F.datediff(day, f"{state}.date_market_value")
@@ -151,15 +235,16 @@ def _counted_spans(
     )
     # A null run stands for the one night in which the previous state gave way to this one.
     spans = (
-        states.where("state.client_id IS NOT NULL")
-        .withColumn("run", F.explode(F.concat(runs, F.array(F.lit(None)))))
+        states.withColumn("run", F.explode(F.concat(runs, F.array(F.lit(None)))))
         .selectExpr(
+            "client_id",
+            "portion",
             "state",
             "if(run IS NULL, previous, state) AS origin",
             "if(run IS NULL, since - 1, greatest(run[0], since)) AS start",
             "if(run IS NULL, since, least(run[1], until)) AS stop",
         )
-        .where("0 <= start AND start < stop AND origin.client_id = state.client_id")
+        .where("0 <= start AND start < stop AND origin.asset IS NOT NULL")
         .withColumns({name: F.col(name).cast("int") for name in ("start", "stop")})
     )
 
@@ -168,7 +253,8 @@ def _counted_spans(
         return _value(state, F.date_add(F.lit(opening_day), day), price, rates)
 
     valued = spans.select(
-        "state.client_id",
+        "client_id",
+        "portion",
         "start",
         "stop",
         ((asset == STOCKS) & (F.col("origin.asset") == STOCKS)).cast("int").alias("units"),
@@ -176,7 +262,7 @@ def _counted_spans(
         value("state", start + 1).alias("after"),
     )
     return (
-        computed_once(valued)
+        computed_once(valued, "client_id", "portion")
         .where("before > 0 AND after > 0")
         .withColumn("slope", F.expr("if(units = 0, after - before, 0)"))
         .withColumn("level", F.expr("if(units = 0, before, 0)") - times("slope", start))

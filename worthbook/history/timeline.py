@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from worthbook.history.changelog import LOG_ORDER, opening_register
 from worthbook.model import ASSET_FIELDS
 from worthbook.plans.ordered import first_per_group, ordered_groups
+from worthbook.plans.portions import KeySizes
 
 
 def version_history(updates: DataFrame) -> DataFrame:
@@ -52,6 +53,9 @@ def day_end_states(
     days, state = (last_day - first_day).days + 1, F.struct(*ASSET_FIELDS)
     since = F.greatest(F.datediff(F.col("changed_at").cast("date"), F.lit(first_day)), F.lit(0))
     in_period = updates.withColumn("since", since).where(F.col("since") < days)
+    if not KeySizes.of(updates, "asset_id").portions:
+        # One shuffle serves all steps below. A busy asset has to be cut to a row per day first.
+        in_period = in_period.repartition("asset_id")
     lasting = first_per_group(in_period, ["asset_id", "since"], [*map(F.desc, LOG_ORDER)])
     change = F.struct("since", F.when(~F.col("removed"), state).alias("state"))
     # The list has at most one entry per day, however often the asset changed.

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def computed_once(rows: DataFrame) -> DataFrame:
+def computed_once(rows: DataFrame, *partitioned_by: str) -> DataFrame:
     """The same rows, passed through a one-row generator.
 
     Spark pushes a filter, even a join's implied not-null test, below a projection by copying the
     projection's expressions into it. That would parse a line again for every mention of a field.
     Filters on a generator's output stay where they are, and nothing is shuffled or stored.
+    The columns ``partitioned_by`` come first and go past it, so that Spark keeps the partitioning.
     """
-    return rows.select(F.inline(F.array(F.struct(*rows.columns))))
+    fenced = [name for name in rows.columns if name not in partitioned_by]
+    return rows.select(*partitioned_by, F.inline(F.array(F.struct(*fenced))))

@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+from itertools import chain
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from worthbook.plans.workspace import shuffle_partitions
+
 PORTION_ROWS = 500_000
 _PROBE_FRACTION = 0.01
+# The sample cannot tell the size of a smaller key.
+_LEAST_PORTION_ROWS = 1000
 
 
 def in_portions(rows: DataFrame, key: str) -> tuple[DataFrame, int]:
@@ -25,3 +33,33 @@ def in_portions(rows: DataFrame, key: str) -> tuple[DataFrame, int]:
     is_spread = F.col(key).isin(hot_keys) | F.isnull(key)
     portion = F.when(is_spread, F.pmod(F.xxhash64(*rows.columns), F.lit(tasks))).otherwise(0)
     return rows.withColumn("portion", portion).repartition(tasks, key, "portion"), tasks
+
+
+class KeySizes(NamedTuple):
+    """About how many rows a table has, and how many portions each of its frequent keys needs."""
+
+    rows: int
+    portions: dict[object, int]
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: str) -> KeySizes:
+        """Estimated from a sample of the non-null keys, so it must decide only how rows travel.
+
+        A portion is a quarter of a shuffle partition, which bounds the number of frequent keys.
+        """
+        most = 4 * shuffle_partitions(rows.sparkSession)
+        sampled = rows.select(key).dropna().sample(_PROBE_FRACTION, seed=0)
+        sizes = sampled.rollup(key).agg((F.count("*") / _PROBE_FRACTION).alias("size"))
+        largest = dict(sizes.orderBy(F.desc("size")).take(most + 1))
+        total = largest.pop(None, 0)
+        limit = max(_LEAST_PORTION_ROWS, total / most)
+        portions = {each: math.ceil(size / limit) for each, size in largest.items() if size > limit}
+        return cls(int(total), portions)
+
+    def portion(self, key: str, spread_by: str) -> Column:
+        """The portion of its key that a row belongs to; null if the key stays whole."""
+        if not self.portions:
+            return F.lit(None).cast("long")
+        counts = F.create_map(*map(F.lit, chain(*self.portions.items())))
+        spread = F.pmod(F.xxhash64(spread_by), counts[F.col(key)])
+        return F.when(F.col(key).isin(*self.portions), spread)
